@@ -5,21 +5,9 @@ from functools import reduce
 from pyspark.sql import DataFrame
 
 from vigia.functions.expressions import columns
+from vigia.operators.joins import join_popular
 from vigia.session import checkpoint
 
-# A node's followers are spread over this many join keys, as one outage can have very many.
-_SALTS = 256
-
-
-def join_popular(rows: DataFrame, facts: DataFrame, key: str) -> DataFrame:
-    """Left-join ``facts``, unique in ``key``, to incidents of which very many may share one key.
-
-    Incidents are salted by ``numero``, and a fact is copied only for the salts that occur with its key.
-    """
-    salted = rows.select("*", *columns(_salt=f"pmod(hash(numero), {_SALTS})"))
-    copies = salted.select(key, "_salt").distinct().join(facts, key)
-    return salted.join(copies, [key, "_salt"], "left").drop("_salt")
-
 
 def find_roots(links: DataFrame) -> DataFrame:
     """Per ``numero`` of ``links`` (numero, pai), its ``raiz`` and ``profundidade``; null in a loop.

@@ -215,7 +215,7 @@ class Store:
         reader = self.spark.read.options(**CSV_FORMAT, multiLine=True, nullValue=uuid.uuid4().hex)
         return reader.schema(schema).csv(self.location(name), mode="FAILFAST")
 
-    def save_model(self, name: str, parts: dict[str, MLWritable | DataFrame], **notes) -> None:
+    def save_model(self, name: str, parts: dict[str, MLWritable | DataFrame | None], **notes) -> None:
         """Store the ``parts`` of one model under one commit, so that they are only seen together."""
         versions = self.versions(name)
         version = versions.unused()
@@ -223,7 +223,7 @@ class Store:
             target = f"{versions.path}/{version}/{label}"
             if isinstance(part, DataFrame):
                 part.write.parquet(target)
-            else:
+            elif part is not None:
                 part.save(target)
         versions.commit(version, notes=notes)
 
