@@ -107,17 +107,16 @@ def _monthly_counts(silver: DataFrame, themes: DataFrame) -> DataFrame:
 
 
 def month_over_months(silver: DataFrame, themes: DataFrame) -> DataFrame:
-    counts = checkpoint(_monthly_counts(silver, themes))
     history = columns(total="sum(count)", per_month="map_from_entries(collect_list(struct(mes, count)))")
-    values = counts.groupBy("dimensao", "valor").agg(*history)
+    values = checkpoint(_monthly_counts(silver, themes).groupBy("dimensao", "valor").agg(*history))
     shown_whole = "dimensao IN ('equipe', 'tema')"
     leaders = top(values.where(f"NOT {shown_whole}"), TREND_LEADERS, "total DESC, valor", ["dimensao"]).drop("posicao")
-    calendars = counts.groupBy("dimensao").agg(*columns(months="collect_set(mes)"))
+    shown = values.where(shown_whole).union(leaders)
+    busy_months = shown.selectExpr("dimensao", "explode(map_keys(per_month)) AS mes")
+    calendars = busy_months.groupBy("dimensao").agg(*columns(months="collect_set(mes)"))
     preceding = over(["dimensao", "valor"], "mes", f"ROWS BETWEEN {TREND_MONTHS} PRECEDING AND 1 PRECEDING")
     return (
-        values.where(shown_whole)
-        .union(leaders)
-        .join(F.broadcast(calendars), "dimensao")
+        shown.join(F.broadcast(calendars), "dimensao")
         .withColumns(assign(mes="explode(months)"))
         .select("dimensao", "valor", "mes", *columns(incidentes="coalesce(per_month[mes], 0)"))
         .withColumns(assign(media_anterior=f"if(count(*) {preceding} = {TREND_MONTHS}, avg(incidentes) {preceding}, NULL)"))
