@@ -3,6 +3,8 @@
 import pytest
 
 from vigia.catalog import jobs
+from vigia.plans.warehouse_run import warehouse_daily_run
+from vigia.warehouse.quality import QualityError
 
 # The jobs that report on a fixed list of things, and so have rows even then.
 FIXED_ROWS = {
@@ -17,10 +19,15 @@ FIXED_ROWS = {
     "publish_silver_table": 28,
     "risk_score_metrics": 4,
     "silver_quality_gate": 66,
-    "warehouse_daily_run": 7,
+    "theme_cluster_quality": 1,
 }
 
 
-@pytest.mark.parametrize("name", jobs())
+def test_the_warehouse_refuses_an_empty_export(spark, empty_dir):
+    with pytest.raises(QualityError, match="vazia"):
+        warehouse_daily_run(spark, empty_dir)
+
+
+@pytest.mark.parametrize("name", [name for name in jobs() if name != "warehouse_daily_run"])
 def test_runs_without_rows(spark, empty_dir, name):
     assert len(jobs()[name](spark, empty_dir).collect()) == FIXED_ROWS.get(name, 0)

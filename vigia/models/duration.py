@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from vigia.domain import PRIORITIES, SEED
 from vigia.functions.calendar import is_weekend
 from vigia.functions.expressions import assign, columns, literals, lookup, percent_where
-from vigia.functions.incident import HOLDOUT
+from vigia.functions.incident import HOLDOUT, lottery
 from vigia.models.encoding import ModelInputs, with_feature_vector
 from vigia.models.training import IS_TEST, IS_TRAINING, for_many_passes
 from vigia.operators.metrics import error_measures
@@ -39,6 +39,9 @@ INPUTS = ModelInputs(
 
 TOLERANCES_MINUTES = (15, 30, 60, 120)
 
+# Equal rows merge only within random bags, or one bootstrap draw could leave a common input out altogether.
+_BAG = f"pmod({lottery('bag')}, 8)"
+
 
 def forest() -> RandomForestRegressor:
     return RandomForestRegressor(numTrees=200, maxDepth=7, minInstancesPerNode=5, seed=SEED)
@@ -51,23 +54,25 @@ def duration_examples(silver: DataFrame) -> DataFrame:
 def with_predictions(examples: DataFrame, estimators: Mapping[str, Estimator]) -> DataFrame:
     """Add the training mean as ``media`` and one column of predicted logarithms per named estimator.
 
-    Training rows with equal inputs are merged into their weighted mean, which least squares cannot tell apart.
+    Training rows with equal inputs are merged into weighted means, which least squares cannot tell apart. The
+    models learn the distance from the overall mean, so a tree whose bootstrap draws nothing predicts that mean.
     """
     training = examples.where(IS_TRAINING)
     codes = INPUTS.learn_codes(training, "real")
-    means = columns(real="round(avg(real), 9)", peso="count(*)")
-    merged = for_many_passes(INPUTS.encode(training, codes, for_training=True).groupBy("inputs").agg(*means), ["inputs"])
-    mean = merged.selectExpr("sum(real * peso) / sum(peso)").first()[0]
+    bags = INPUTS.encode(training, codes, for_training=True).groupBy("inputs", *columns(bag=_BAG))
+    merged = for_many_passes(bags.agg(*columns(real="round(avg(real), 9)", peso="count(*)")), ["inputs", "bag"])
+    mean = merged.selectExpr("round(sum(real * peso) / sum(peso), 9)").first()[0]
     if mean is None:
         return examples.withColumns(dict.fromkeys(["media", *estimators], F.lit(0.0)))
+    centred = with_feature_vector(merged).withColumn("label", F.col("real") - mean)
     fits = [
-        partial(estimator.setParams(labelCol="real", weightCol="peso", predictionCol=name).fit, with_feature_vector(merged))
+        partial(estimator.setWeightCol("peso").setPredictionCol(name).fit, centred)
         for name, estimator in estimators.items()
     ]
-    predicted = with_feature_vector(INPUTS.encode(examples, codes)).withColumn("media", F.lit(mean))
+    predicted = with_feature_vector(INPUTS.encode(examples, codes))
     for model in side_by_side(examples.sparkSession, fits):
         predicted = model.transform(predicted)
-    return predicted
+    return predicted.withColumns({"media": F.lit(mean)} | {name: F.col(name) + mean for name in estimators})
 
 
 def prediction_errors(tested: DataFrame) -> DataFrame:

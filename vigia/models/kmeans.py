@@ -38,7 +38,8 @@ def fit_kmeans(points: DataFrame, k: int, starts: int = 1, init: str = "k-means|
 
     def fit(seed: int) -> KMeansModel:
         settings = {"initMode": init, "maxIter": MAX_ITERATIONS, "weightCol": "peso", "predictionCol": "cluster"}
-        return KMeans(k=k, seed=seed, **settings).fit(points)
+        # The block solver fails when there are fewer distinct points than clusters.
+        return KMeans(k=k, seed=seed, solver="row", **settings).fit(points)
 
     seeds, possible = count(SEED), min(k, points.count())
     for _ in range(MAX_ATTEMPTS):

@@ -77,7 +77,7 @@ def compare_cluster_counts(silver: DataFrame) -> DataFrame:
     total_inertia = float(incidents * space.varying_dimensions)
 
     def measure(k: int) -> tuple:
-        assigned = fit_kmeans(points, k, init=_SEEDING).transform(points)
+        assigned = fit_kmeans(points, k, STARTS, _SEEDING).transform(points)
         shapes = ClusterShapes.of(assigned, space.dimensions)
         return k, incidents, total_inertia, shapes.inertia, shapes.separation(assigned).silhouette
 

@@ -128,7 +128,7 @@ class Table:
         if not parts:
             nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in schema]
             return self.spark.range(0).select(*nulls).limit(0)
-        if self.partitioning and self.partitioning.packed:
+        if commit["packed"]:
             tagged = self._scan({_version_of(part) for part in parts}, schema.add(_PARTITION, "string"))
             return tagged.where(f"{_PARTITION} IN ({literals(parts)})").drop(_PARTITION)
         return self._scan(parts, schema)
@@ -149,7 +149,8 @@ class Table:
     def _write(self, rows: DataFrame, kept: list[str], notes: dict) -> None:
         version = self._versions.unused()
         parts = kept + self._write_files(rows, version)
-        self._versions.commit(version, schema=rows.schema.jsonValue(), parts=parts, notes=notes)
+        packed = self.partitioning is not None and self.partitioning.packed
+        self._versions.commit(version, schema=rows.schema.jsonValue(), parts=parts, packed=packed, notes=notes)
 
     def _write_files(self, rows: DataFrame, version: str) -> list[str]:
         target = f"{self.path}/{version}"
