@@ -29,7 +29,7 @@ def skewed():
     return pd.DataFrame(
         {
             "numero": [ticket(index) for index in range(ROWS)],
-            "grupo": ["alone", *draw.choice(["hot"] * 8 + ["a", "b"], ROWS - 1)],
+            "grupo": ["alone", *draw.choice(["hot"] * 8 + ["a", "b"], ROWS - 1).tolist()],
             "value": np.where(draw.random(ROWS) < 1 / 3, 7.0, values),
             "weight": draw.integers(1, 5, ROWS),
         }
