@@ -13,13 +13,16 @@ from vigia.sources.tables import INCIDENT_FIELDS
 
 INCIDENTS = 1200
 
+ODD_PRIORITIES = [None, "", " P3 ", "MÉDIA", "média", "muito baixa", "x muito baixa", "5 ou 2", " já "]
+ODD_ITEMS = [" IC1 ", "ic1", "\tIC1", None, "", " nan", "Sem IC", "-"]
+
 VALUES = {
-    "prioridade": [*PRIORITIES * 6, None, "", " P3 ", "MÉDIA", "média", "muito baixa", "x muito baixa", "5 ou 2", " já "],
+    "prioridade": [*PRIORITIES * 6, *ODD_PRIORITIES],
     "produto": [None, None, "", "mail", "Mail", "mail ", "X_MONITORING", "ｘ", "🔥"],
     "categoria": [None, None, "", "OUTROS", *(f"cat{index}" for index in range(40))],
     "subcategoria": [None, "acesso", "lentidão"],
     "grupo_designado": [*["Team01"] * 9, None, "", "team01", "Sem grupo", *(f"Team{index}" for index in range(10, 22))],
-    "item_configuracao": [*["IC1"] * 9, " IC1 ", "ic1", "\tIC1", None, "", " nan", "Sem IC", "-", *(f"IC{n}" for n in range(12))],
+    "item_configuracao": [*["IC1"] * 9, *ODD_ITEMS, *(f"IC{n}" for n in range(12))],
     "duracao": [None, 0, -5, 1, 60, 899, 900, 3600, 14400, 14401, 43200, 86400, 259200, 345601, 10**9],
     "codigo_fechamento": [None, "Outro", " outro ", "OUTRO", "outro\n", "", "Corrigido"],
     "descricao_resumida": [
@@ -56,20 +59,24 @@ STRETCHES = [
 ]
 HOURS_OPEN = [None, None, -1, 0, 0.5, 0.5, 1, 3, 4, 8, 12, 24, 48, 96, 720, 720.5]
 SCORES = [None, math.nan, math.inf, -0.1, 0.0, 0.1, 0.2, 0.25, 0.3, 0.4, 0.5, 0.6, 0.7, 0.75, 0.9, 0.9125, 1.0, 12.5]
+SCORE_TEXTS = [None, "12,5 %", "0,125", "1.250,05%", "-3", ",5", "n/d"]
+PREDICTED_SECONDS = [None, math.nan, math.inf, -1.0, 0.0, 899.5, 900.0, 3600.0, 14400.0, 3e5]
 
 
 def _incident(draw: Random, number: int) -> dict:
     start, days = draw.choice(STRETCHES)
     opened = start + timedelta(minutes=30 * draw.randrange(48 * days), microseconds=draw.choice([0] * 9 + [1]))
-    resolved, closed = (None if hours is None else opened + timedelta(hours=hours) for hours in draw.sample(HOURS_OPEN, 2))
+    hours_open = draw.sample(HOURS_OPEN, 2)
+    resolved, closed = (None if hours is None else opened + timedelta(hours=hours) for hours in hours_open)
     nearby = ticket(number + draw.randint(-2, 1))
+    parents = [None, None, None, nearby, nearby, f" {nearby} ", ticket(7), "INC?", "NÃO informado", ""]
     return {
         **{name: draw.choice(values) for name, values in VALUES.items()},
         "numero": ticket(number),
         "aberto": opened if draw.random() > 0.03 else None,
         "resolvido": resolved,
         "encerrado": closed,
-        "incidente_pai": draw.choice([None, None, None, nearby, nearby, f" {nearby} ", ticket(7), "INC?", "NÃO informado", ""]),
+        "incidente_pai": draw.choice(parents),
     }
 
 
@@ -94,7 +101,8 @@ def _with_repeats(draw: Random, rows: list[dict]) -> list[dict]:
 def _log(draw: Random, **values: list) -> list[dict]:
     def entry() -> dict:
         number = ticket(draw.randrange(INCIDENTS + 30))
-        named = {"numero": draw.choice([*[number] * 20, f" {number}  ", None, ""]), "dt_carga": datetime(2026, 1, draw.randint(1, 30))}
+        written = draw.choice([*[number] * 20, f" {number}  ", None, ""])
+        named = {"numero": written, "dt_carga": datetime(2026, 1, draw.randint(1, 30))}
         return named | {name: draw.choice(options) for name, options in values.items()}
 
     return _with_repeats(draw, [entry() for _ in range(2 * INCIDENTS)])
@@ -102,10 +110,13 @@ def _log(draw: Random, **values: list) -> list[dict]:
 
 def _change(draw: Random) -> dict:
     changed = at("2025-12-31") + timedelta(hours=6 * draw.randrange(12))
-    number = draw.choice([draw.randrange(INCIDENTS - 150, INCIDENTS + 50), 10**7 * draw.randrange(3) + draw.randrange(30)])
-    recent = {"aberto": at("2026-01-02") + timedelta(minutes=15 * draw.randrange(90)), "resolvido": None, "encerrado": None}
+    young = draw.randrange(INCIDENTS - 150, INCIDENTS + 50)
+    number = draw.choice([young, 10**7 * draw.randrange(3) + draw.randrange(30)])
+    opened = at("2026-01-02") + timedelta(minutes=15 * draw.randrange(90))
+    recent = {"aberto": opened, "resolvido": None, "encerrado": None}
     delay = timedelta(seconds=draw.choice([-0.5, 0, 3600, 3600.5, 3601, 400_000]))
-    return _incident(draw, number) | draw.choice([{}, recent]) | {"atualizado_em": changed, "extraido_em": changed + delay}
+    times = {"atualizado_em": changed, "extraido_em": changed + delay}
+    return _incident(draw, number) | draw.choice([{}, recent]) | times
 
 
 def awkward_tables(seed: int) -> dict[str, list[dict]]:
@@ -113,10 +124,12 @@ def awkward_tables(seed: int) -> dict[str, list[dict]]:
     regimes = ["Ruído automático", "RUIDO", "Rotina", " Rotina ", "Urgência", None]
     return {
         "incidents": [_incident(draw, number) for number in range(INCIDENTS)],
-        "incident_csv": [{"arquivo": f"{index // 200}.csv", "linha": index % 200 + 1, "texto": _record(draw)} for index in range(600)],
+        "incident_csv": [
+            {"arquivo": f"{index // 200}.csv", "linha": index % 200 + 1, "texto": _record(draw)} for index in range(600)
+        ],
         "incident_feed": _with_repeats(draw, [_change(draw) for _ in range(600)]),
-        "risk_log": _log(draw, probabilidade=SCORES, probabilidade_texto=[None, "12,5 %", "0,125", "1.250,05%", "-3", ",5", "n/d"]),
-        "duration_log": _log(draw, duracao_prevista=[None, math.nan, math.inf, -1.0, 0.0, 899.5, 900.0, 3600.0, 14400.0, 3e5]),
+        "risk_log": _log(draw, probabilidade=SCORES, probabilidade_texto=SCORE_TEXTS),
+        "duration_log": _log(draw, duracao_prevista=PREDICTED_SECONDS),
         "theme_labels": _log(draw, tema=[0, 0, 0, 0, 1, 1, 2, 3, 10, -1, None]),
         "regime_labels": _log(draw, regime=regimes),
         "forecast_log": _log(

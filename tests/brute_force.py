@@ -73,9 +73,10 @@ def cosine_separation(vectors: np.ndarray, labels: np.ndarray) -> tuple[float, f
     groups = [vectors[labels == label] for label in np.unique(labels)]
     centres = [group.mean(axis=0) for group in groups]
     spreads = [np.linalg.norm(group - centre, axis=1).mean() for group, centre in zip(groups, centres)]
+    shapes = list(zip(centres, spreads))
     confusions = [
-        max((own + other) / apart if (apart := np.linalg.norm(a - b)) > 1e-9 else 0 for b, other in zip(centres, spreads))
-        for a, own in zip(centres, spreads)
+        max((own + other) / apart if (apart := np.linalg.norm(a - b)) > 1e-9 else 0 for b, other in shapes)
+        for a, own in shapes
     ]
     within = sum(((group - centre) ** 2).sum() for group, centre in zip(groups, centres))
     between = ((vectors - vectors.mean(axis=0)) ** 2).sum() - within

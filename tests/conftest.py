@@ -22,9 +22,10 @@ def spark():
 
 
 @pytest.fixture
-def many_partitions(spark):
+def many_partitions(spark, monkeypatch):
     """Keep small data spread over all partitions and joins shuffled, as they are on a cluster."""
     settings = {"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    monkeypatch.setattr("vigia.operators.joins.BROADCAST_LIMIT_BYTES", -1)
     for name, value in settings.items():
         spark.conf.set(name, value)
     yield

@@ -3,7 +3,15 @@ import pandas as pd
 import pytest
 from pytest import approx
 
-from tests.brute_force import clean_words, cosine_separation, distances_to_means, silhouette, standardised, stated, tfidf
+from tests.brute_force import (
+    clean_words,
+    cosine_separation,
+    distances_to_means,
+    silhouette,
+    standardised,
+    stated,
+    tfidf,
+)
 from tests.support import assert_same_rows, at, column, rows_of
 from vigia.models.attributes import AttributeSpace, feature_scaling, with_attributes
 from vigia.models.regimes import cluster_regimes, regime_clustering, regime_k_selection, regime_pca_variance
@@ -22,13 +30,15 @@ def test_stored_points_are_the_standardised_matrix(spark, awkward_dir, store, ta
     feature_scaling(spark, awkward_dir, store.root)
     space = AttributeSpace.load(store, "modelos/espaco_atributos")
     axes, expected = space.axes.orderBy("indice").toPandas(), standardised(awkward_dir)
-    expected = expected[[name if name in expected else f"{name}_{value}" for name, value in zip(axes.atributo, axes.valor)]]
+    names = [name if name in expected else f"{name}_{value}" for name, value in zip(axes.atributo, axes.valor)]
+    expected = expected[names]
     for number, indices, values in store.read("vetores_incidentes").collect():
         point = -(axes.media / axes.desvio).to_numpy()
         point[indices] += values
         assert np.allclose(point, expected.loc[number])
 
-    later = read_silver(spark, tables(incidents=[{**OPENED, "grupo_designado": team} for team in ("Team01", "new", None)]))
+    arrivals = [{**OPENED, "grupo_designado": team} for team in ("Team01", "new", None)]
+    later = read_silver(spark, tables(incidents=arrivals))
     known, unseen, missing = column(space.encode(with_attributes(later, space.kept)), "indices")
     assert unseen == missing and len(known) == len(unseen) + 1
 
@@ -36,7 +46,8 @@ def test_stored_points_are_the_standardised_matrix(spark, awkward_dir, store, ta
 def test_regimes_converge_and_are_named_by_profile(spark, data_dir, store):
     found = regime_clustering(spark, data_dir, store.root)
     regimes = found.toPandas().set_index("numero")
-    to_own, to_nearest = distances_to_means(standardised(data_dir).loc[regimes.index].to_numpy(), regimes.cluster.to_numpy())
+    points = standardised(data_dir).loc[regimes.index].to_numpy()
+    to_own, to_nearest = distances_to_means(points, regimes.cluster.to_numpy())
     assert sorted(regimes.index) == sorted(standardised(data_dir).index) and set(regimes.cluster) == {0, 1, 2}
     assert np.allclose(regimes.distancia, to_own) and (to_nearest < to_own - 1e-9).mean() < 0.01
     high = stated("silver_incidents", data_dir).set_index("numero").prioridade == "2 - Alta"
@@ -55,7 +66,8 @@ def test_few_distinct_points_each_get_a_cluster(spark, tables, teams):
 
 
 def test_cluster_counts_are_compared_on_all_points(spark, small_dir):
-    compared, points = regime_k_selection(spark, small_dir).toPandas().set_index("k").sort_index(), standardised(small_dir)
+    compared = regime_k_selection(spark, small_dir).toPandas().set_index("k").sort_index()
+    points = standardised(small_dir)
     assert list(compared.index) == list(range(2, 11)) and set(compared.pontos) == {len(points)}
     assert compared.inercia_total.to_numpy() == approx((points**2).to_numpy().sum())
     assert compared.inercia[10] < compared.inercia[2] < compared.inercia_total[2]
@@ -85,9 +97,11 @@ def test_themes_come_from_the_best_candidate(spark, data_dir, store):
     grid = text_cluster_grid_selection(spark, data_dir).toPandas()
     (chosen,) = grid[grid.escolhido].itertuples()
     assert len(grid) == 12 and set(grid.documentos) == {len(themes)}
-    assert set(zip(themes.config, themes.k)) == {(chosen.config, chosen.k)} and themes.cluster.between(0, chosen.k - 1).all()
+    assert set(zip(themes.config, themes.k)) == {(chosen.config, chosen.k)}
+    assert themes.cluster.between(0, chosen.k - 1).all()
     vectors, labels = tfidf(themes.descricao_original, chosen.config).to_numpy(), themes.cluster.to_numpy()
-    measures = [None if pd.isna(value) else value for value in (chosen.silhueta, chosen.davies_bouldin, chosen.calinski_harabasz)]
+    reported = (chosen.silhueta, chosen.davies_bouldin, chosen.calinski_harabasz)
+    measures = [None if pd.isna(value) else value for value in reported]
     assert measures == approx(cosine_separation(vectors, labels), abs=1e-9)
     to_own, to_nearest = distances_to_means(vectors, labels)
     assert (to_nearest < to_own - 1e-9).mean() < 0.02

@@ -16,6 +16,7 @@ FIXED_ROWS = {
     "model_traffic_light": 6,
     "numeric_correlations": 55,
     "ola_classifier_comparison": 15,
+    "operation_briefing": 1,
     "publish_silver_table": 28,
     "risk_score_metrics": 4,
     "silver_quality_gate": 66,

@@ -7,7 +7,7 @@ from pytest import approx
 from tests.brute_force import stated
 from tests.support import assert_same_rows, at, column, rows_of
 from vigia.domain import HORIZONS
-from vigia.forecasting import daily, priorities, regimes, shifts
+from vigia.forecasting import daily, priorities, regimes, shifts, studies
 from vigia.forecasting.series import daily_series, shift_series
 from vigia.sources.tables import read_incidents
 
@@ -48,7 +48,8 @@ def test_daily_forecast_beats_the_mean_and_can_be_reloaded(spark, medium_dir, st
         assert reported.mae[horizon] == approx(mae(own.previsto, own.real))
         assert store.read_export(f"previsoes/{daily.TABLES[horizon]}").count() == len(test)
     later = daily_series(read_incidents(spark, medium_dir)).where("conjunto = 'teste'")
-    assert_same_rows(rows_of(daily.predict_daily_volume(store.read("modelos/volume_diario"), later)), rows_of(forecasts))
+    again = daily.predict_daily_volume(store.read("modelos/volume_diario"), later)
+    assert_same_rows(rows_of(again), rows_of(forecasts))
 
 
 def test_the_target_day_skips_empty_days(spark, tables):
@@ -62,11 +63,12 @@ def test_the_target_day_skips_empty_days(spark, tables):
 def test_a_series_without_training_days_gives_no_forecast(spark, tables):
     folder = tables(incidents=one_a_day(38))
     assert daily.daily_volume_forecast(spark, folder).isEmpty()
-    assert daily.forecast_feature_study(spark, folder).isEmpty()
+    assert studies.forecast_feature_study(spark, folder).isEmpty()
 
 
 def test_feature_study_refits_each_variant(spark, medium_dir):
-    study, series = daily.forecast_feature_study(spark, medium_dir).toPandas(), stated("daily_series_features", medium_dir)
+    study = studies.forecast_feature_study(spark, medium_dir).toPandas()
+    series = stated("daily_series_features", medium_dir)
     training, test = series[series.conjunto == "treino"], series[series.conjunto == "teste"]
     assert len(study) == 45
     assert study.groupby("variante").importancia.sum().to_numpy() == approx(1)
@@ -75,6 +77,30 @@ def test_feature_study_refits_each_variant(spark, medium_dir):
     assert study[study.variante == "base"].mae.to_numpy() == approx(mae(base, test.target_d1))
 
 
+def test_the_outlook_learns_from_all_days_and_looks_past_the_last(spark, tables):
+    first = at("2025-02-01 10:00")
+    weekly_ramp = [{"aberto": first + timedelta(days=day)} for day in range(70) for _ in range(1 + day % 7)]
+    outlook = daily.daily_volume_outlook(spark, tables(incidents=[*weekly_ramp, {"aberto": None}]))
+    last = first.date() + timedelta(days=69)
+    assert outlook.orderBy("horizonte").collect() == [
+        ("D+1", last, last + timedelta(days=1), 1, 4, -75),
+        ("D+7", last, last + timedelta(days=7), 7, 4, 75),
+    ]
+
+
+def test_learners_are_benchmarked_against_repeating_today(spark, awkward_dir):
+    ranking = studies.daily_model_benchmark(spark, awkward_dir).toPandas()
+    series = stated("daily_series_features", awkward_dir)
+    training, test = series[series.conjunto == "treino"], series[series.conjunto == "teste"]
+    assert len(ranking) == len(HORIZONS) * len(studies.LEARNERS)
+    for horizon, own in ranking.set_index("modelo").groupby("horizonte"):
+        target = f"target_d{HORIZONS[horizon]}"
+        for name, candidate in studies.LEARNERS.items():
+            assert own.mae[name] == approx(mae(learn_and_predict(candidate, training, test, target), test[target]))
+        assert list(own.ganho_pct) == approx(list(100 * (1 - own.mae / mae(test.qtd, test[target]))))
+        assert own.sort_values("posicao").mae.round(9).is_monotonic_increasing
+
+
 def test_shift_forecast_keeps_the_best_candidate(spark, medium_dir, store):
     forecasts = shifts.shift_volume_forecast(spark, medium_dir, store.root).toPandas()
     test = stated("shift_series_features", medium_dir).query("conjunto == 'teste'").merge(forecasts, how="outer")
@@ -121,7 +147,8 @@ def test_champion_is_chosen_on_folds_and_tested_blind(spark, medium_dir, store):
         own = ranking.groupby(["regime", "horizonte"]).get_group(key).set_index("candidato")
         errors, rules = own.mae_validacao, list(regimes.NAIVE_RULES)
         folds = [(training[: -30 * fold], training[-30 * fold :][:30]) for fold in range(1, 5)]
-        ridge = [mae(learn_and_predict(regimes.CHAMPION_CANDIDATES["Ridge"], a, b, target), b[target]) for a, b in folds]
+        candidate = regimes.CHAMPION_CANDIDATES["Ridge"]
+        ridge = [mae(learn_and_predict(candidate, past, fold, target), fold[target]) for past, fold in folds]
         assert len(own) == 9
         assert errors["Ridge"] == approx(np.mean(ridge))
         assert list(errors[rules]) == approx(list(naive.loc[key].mae_validacao[rules]))

@@ -41,7 +41,8 @@ def test_importances_are_shares_of_the_error_reduction(x, y):
 
 def test_robust_boosting_shrugs_off_outliers(x, y):
     spoiled = y + 5000 * (np.arange(len(y)) % 40 == 0)
-    plain, robust = (abs(Boosting(200, 2, 0.03, robust).fit(x, spoiled).predict(x) - y).mean() for robust in (False, True))
+    models = [Boosting(200, 2, 0.03, robust).fit(x, spoiled) for robust in (False, True)]
+    plain, robust = (abs(model.predict(x) - y).mean() for model in models)
     assert robust < 5 < 50 < plain
 
 

@@ -4,15 +4,16 @@ from itertools import accumulate
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 from pytest import approx
 
 from tests.brute_force import auc
 from tests.support import column, ticket
 from vigia.functions.expressions import two_decimals
 from vigia.operators.ancestry import find_roots
-from vigia.operators.joins import join_popular
+from vigia.operators.joins import broadcast_if_small, join_popular
 from vigia.operators.metrics import alert_measures
-from vigia.operators.quantiles import exact_quantiles
+from vigia.operators.quantiles import Rollup, exact_quantiles
 from vigia.operators.ranking import with_position, with_running_sums
 from vigia.session import side_by_side
 
@@ -44,13 +45,13 @@ def largest_partition_share(rows):
 @pytest.mark.parametrize("by", [[], ["grupo"]])
 def test_positions_equal_those_of_a_full_sort(spark, skewed, by):
     ordered = skewed.sort_values(["value", "numero"], ascending=[False, True]).assign(all=1)
-    numbered = with_position(spark.createDataFrame(skewed), "value DESC, numero", by)
+    numbered = with_position(spark.createDataFrame(skewed), [F.desc("value"), "numero"], by)
     assert column(numbered, "posicao") == list((ordered.groupby(by or "all").cumcount() + 1).sort_index())
     assert largest_partition_share(numbered) < 0.5
 
 
 def test_running_sums_cross_partitions(spark, skewed):
-    summed = with_running_sums(spark.createDataFrame(skewed), "numero", so_far="weight")
+    summed = with_running_sums(spark.createDataFrame(skewed), ["numero"], so_far=F.col("weight"))
     assert column(summed, "so_far") == list(accumulate(skewed.weight))
 
 
@@ -64,9 +65,19 @@ def test_quantiles_equal_those_of_numpy(spark, skewed):
     assert {group: quantiles for group, *quantiles in found.collect()} == expected
 
 
+@pytest.mark.parametrize("bucket_width", [0.001, 100])
+def test_quantiles_of_overlapping_groups(spark, skewed, bucket_width):
+    groups = F.array(F.struct(F.col("grupo").alias("name")), F.struct(F.lit("all").alias("name")))
+    rows, rollup = spark.createDataFrame(skewed), Rollup(["grupo"], groups)
+    found = exact_quantiles(rows, ["name"], "value", {"p90": 0.9}, rollup=rollup, bucket_width=bucket_width)
+    expected = {"all": skewed.value.quantile(0.9), **skewed.groupby("grupo").value.quantile(0.9)}
+    assert dict(found.collect()) == approx(expected)
+
+
 def test_auc_counts_all_pairs_with_ties_as_half(spark, skewed):
     scored = pd.DataFrame({"probabilidade": 1 / (1 + skewed.value.abs()), "real": (skewed.weight == 1).astype(int)})
-    assert alert_measures(spark.createDataFrame(scored), [50]).first().auc == approx(auc(scored.real, scored.probabilidade))
+    measured = alert_measures(spark.createDataFrame(scored), [50]).first()
+    assert measured.auc == approx(auc(scored.real, scored.probabilidade))
 
 
 def test_a_popular_key_is_spread_over_tasks(spark, skewed):
@@ -76,6 +87,14 @@ def test_a_popular_key_is_spread_over_tasks(spark, skewed):
     assert largest_partition_share(joined) < 0.2
 
 
+@pytest.mark.parametrize(("length", "is_broadcast"), [(1, True), (1000, False)])
+def test_a_side_is_broadcast_by_its_bytes(spark, monkeypatch, capsys, length, is_broadcast):
+    monkeypatch.setattr("vigia.operators.joins.BROADCAST_LIMIT_BYTES", 5000)
+    facts = spark.range(10).withColumn("text", F.lit("x" * length))
+    spark.range(100).join(broadcast_if_small(facts), "id").explain()
+    assert ("BroadcastHashJoin" in capsys.readouterr().out) == is_broadcast
+
+
 def test_roots_of_a_long_chain_beside_a_loop(spark):
     chain = [(ticket(depth), ticket(depth - 1)) for depth in range(1, 301)]
     loop = [("a", "b"), ("b", "c"), ("c", "a"), ("tail", "a")]
@@ -90,7 +109,7 @@ def test_roots_of_a_long_chain_beside_a_loop(spark):
 )
 def test_quotients_are_rounded_once(spark, dividend, divisor, expected):
     pair = spark.createDataFrame([(dividend, divisor)], "a bigint, b bigint")
-    assert str(pair.selectExpr(two_decimals("a", "b", precision=18)).first()[0]) == expected
+    assert str(pair.select(two_decimals(pair.a, pair.b, precision=18)).first()[0]) == expected
 
 
 def test_a_failure_cancels_the_actions_beside_it(spark):

@@ -6,9 +6,9 @@ from pytest import approx
 
 from tests.brute_force import auc, is_about_a_fifth, stated
 from tests.support import assert_same_rows, at, column, rows_of, sql_rows
-from vigia.models.assignment import RegimeClassifier, ThemeClassifier, regime_assignment, theme_assignment
-from vigia.models.attributes import with_attributes
-from vigia.models.duration import duration_model, duration_model_benchmark
+from vigia.models.assignment import assign_regimes, assign_themes, regime_assignment, theme_assignment
+from vigia.models.duration import DurationModels, duration_model, duration_model_benchmark
+from vigia.models.encoding import SHRINKAGE, TargetCodes, fold
 from vigia.models.risk import RiskModel, ola_classifier_comparison, ola_risk_model, risk_examples
 from vigia.models.training import stratified_split_balance, with_class_weight
 from vigia.sources.store import Store
@@ -39,10 +39,21 @@ def test_split_weights_and_undersample(spark, medium_dir, many_partitions):
 def test_one_class_gives_no_undersample_and_a_constant_score(spark, tables, store):
     folder = tables(incidents=[{**ELIGIBLE, "kpi_violado": "SIM"}] * 20)
     assert not any(column(stratified_split_balance(spark, folder), "subamostra"))
-    assert {(row.probabilidade, row.risco) for row in ola_risk_model(spark, folder, store.root).collect()} == {(1, "ALTO")}
+    scores = ola_risk_model(spark, folder, store.root).collect()
+    assert {(row.probabilidade, row.risco) for row in scores} == {(1, "ALTO")}
     assert RiskModel.load(store).constant == 1
 
 
+def test_codes_hide_a_rows_own_fold_and_need_no_broadcast(spark, awkward_dir, many_partitions):
+    examples = risk_examples(read_silver(spark, awkward_dir))
+    rows = examples.select("numero", "grupo_designado", "real", fold().alias("own"))
+    codes = TargetCodes.fit(rows, ["grupo_designado"], "real")
+    encoded = codes.encode(rows, [], for_training=True).toPandas()
+    for row in encoded.itertuples():
+        others = encoded.real[(encoded.grupo_designado == row.grupo_designado) & (encoded.own != row.own)]
+        assert row.inputs[0] == approx((others - encoded.real.mean()).sum() / (len(others) + SHRINKAGE), abs=1e-6)
+
+
 def test_scores_depend_on_neither_layout_nor_later_facts(spark, awkward_dir):
     def scores(silver):
         training = with_class_weight(risk_examples(silver).where("conjunto = 'treino'"), "real")
@@ -83,7 +94,8 @@ def test_classifiers_are_compared_on_the_same_test_set(spark, medium_dir, risk_s
     scores, alone = risk_store.read("previsoes/risco_ola").toPandas(), risk_store.read("metricas/risco_ola").first()
     assert len(compared) == 15 and (compared.auc >= 0.6).all()
     assert set(zip(compared.elegiveis, compared.violados)) == {(len(scores), scores.real.sum())}
-    assert set(zip(compared.vp + compared.fn, compared.fp + compared.vn)) == {(alone.vp + alone.fn, alone.fp + alone.vn)}
+    assert set(compared.vp + compared.fn) == {alone.vp + alone.fn}
+    assert set(compared.fp + compared.vn) == {alone.fp + alone.vn}
     assert all((own.vp + own.fp).is_monotonic_decreasing for _, own in compared.groupby("modelo"))
     boosting = compared.set_index(["modelo", "limiar_pct"]).loc["boosting", 30]
     assert (boosting.vp, boosting.fp, boosting.auc) == (alone.vp, alone.fp, approx(alone.auc))
@@ -108,9 +120,11 @@ def test_duration_models_beat_the_mean(spark, medium_dir, store):
     assert set(zip(ranking.incidentes, ranking.n_teste)) == {(len(predicted), len(test))}
 
 
-def test_equal_incidents_are_predicted_exactly(spark, tables):
+def test_equal_incidents_are_predicted_exactly_also_by_the_stored_model(spark, tables, store):
     folder = tables(incidents=[{**ELIGIBLE, "duracao": 600}] * 12 + [{"duracao": 5}, {**ELIGIBLE, "duracao": -1}])
-    assert column(duration_model(spark, folder), "duracao_prevista") == approx([600] * 12)
+    assert column(duration_model(spark, folder, store.root), "duracao_prevista") == approx([600] * 12)
+    later = read_silver(spark, tables(incidents=[{**ELIGIBLE, "produto": "unseen"}]))
+    assert column(DurationModels.load(store).predict(later), "floresta") == approx([np.log1p(600)])
 
 
 def assert_learned(assigned, label, accuracy):
@@ -126,13 +140,12 @@ def test_themes_are_learned_and_given_to_later_incidents(spark, medium_dir, stor
     assert_learned(theme_assignment(spark, medium_dir, store.root).toPandas(), "tema", accuracy=0.7)
     titles = ["Filesystem nearly full", " FILESYSTEM NEARLY FULL ", "ﬁlesystem nearly full", None, ""]
     later = read_incidents(spark, tables(incidents=[{"descricao_resumida": title} for title in titles]))
-    themes = column(ThemeClassifier.load(store).assign(later), "tema_previsto")
+    themes = column(assign_themes(later, store), "tema_previsto")
     assert themes[0] == themes[1] == themes[2] != themes[3] == themes[4] and None not in themes
 
 
 def test_regimes_are_learned_and_given_to_later_incidents(spark, medium_dir, awkward_dir, store):
     assigned = regime_assignment(spark, medium_dir, store.root).toPandas()
     assert_learned(assigned, "regime", accuracy=0.75)
-    classifier = RegimeClassifier.load(store)
-    later = classifier.assign(with_attributes(read_silver(spark, awkward_dir), classifier.space.kept))
+    later = assign_regimes(read_silver(spark, awkward_dir), store)
     assert set(column(later, "regime_previsto")) <= set(assigned.regime.dropna())

@@ -40,8 +40,10 @@ def test_the_scale_of_scores_is_decided_per_load(spark, tables):
 def test_the_scatter_sample_is_uniform_and_repeatable(spark, tables):
     incidents = [{"numero": ticket(number), "duracao": number} for number in range(1, 20_001)]
     predictions = [{"duracao_prevista": 60.0}] * len(incidents)
-    drawn = column(duration_scatter_sample(spark, tables(incidents=incidents, duration_log=predictions)), "real_h")
-    again = column(duration_scatter_sample(spark, tables(incidents=incidents[::-1], duration_log=predictions)), "real_h")
+    drawn, again = (
+        column(duration_scatter_sample(spark, tables(incidents=ordered, duration_log=predictions)), "real_h")
+        for ordered in (incidents, incidents[::-1])
+    )
     assert drawn == again and len(set(drawn)) == 4000
     assert max(abs(hours * 3600 / 20_000 - index / 4000) for index, hours in enumerate(drawn)) < 0.04
 
@@ -49,7 +51,8 @@ def test_the_scatter_sample_is_uniform_and_repeatable(spark, tables):
 def test_sketched_percentiles_stay_within_their_rank_error(spark, medium_dir):
     timed = stated("silver_incidents", medium_dir).dropna(subset=["grupo_designado", "aberto"]).query("duracao > 0")
     both = pd.concat([timed.assign(mes=timed.aberto.dt.strftime("%Y-%m")), timed.assign(mes="todos")])
-    groups, estimated = both.groupby(["grupo_designado", "mes"]).duracao, duration_percentiles_approx(spark, medium_dir).collect()
+    groups = both.groupby(["grupo_designado", "mes"]).duracao
+    estimated = duration_percentiles_approx(spark, medium_dir).collect()
     assert len(estimated) == len(groups)
     for team, month, n, *estimates in estimated:
         durations = groups.get_group((team, month))

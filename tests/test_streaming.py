@@ -63,7 +63,8 @@ def test_a_feed_folder_is_streamed_in_place_in_any_order(spark, awkward_dir, tmp
 def test_a_feed_file_that_grew_is_caught_up_with(spark, tables, store):
     for delivered in (2, 5):
         folder = tables(incident_feed=[{"aberto": at("2026-01-01 05:59")}] * delivered)
-        assert volume.stream_shift_counts(spark, folder, store.root).collect() == [(at("2026-01-01"), "Madrugada", delivered)]
+        counts = volume.stream_shift_counts(spark, folder, store.root)
+        assert counts.collect() == [(at("2026-01-01"), "Madrugada", delivered)]
 
 
 def test_a_late_opening_unites_two_storms(store, deliver):

@@ -1,9 +1,13 @@
+import sys
+import unicodedata
+
 import numpy as np
 import pytest
 from pytest import approx
 
 from tests.brute_force import clean_words, cosine_separation, stated, tfidf
 from tests.support import column, rows_of
+from vigia.functions.strings import ascii_form, to_ascii
 from vigia.text.cleaning import description_clean
 from vigia.text.terms import theme_term_labels
 from vigia.text.theme_vectors import theme_cluster_quality, theme_keywords, theme_representatives
@@ -41,6 +45,13 @@ def test_cleaning_of_odd_titles(spark, tables):
     assert [" ".join(clean_words(title)) for title in CLEANED] == list(CLEANED.values())
 
 
+def test_every_character_gets_its_ascii_form(spark):
+    characters = [one for one in map(chr, range(sys.maxunicode + 1)) if unicodedata.category(one) not in ("Cs", "Cn")]
+    texts = ["a".join(characters[start : start + 500]) for start in range(0, len(characters), 500)]
+    rows = spark.createDataFrame(enumerate(texts), "id int, text string")
+    assert column(rows.withColumn("plain", to_ascii(rows.text)), "plain", "id") == list(map(ascii_form, texts))
+
+
 def test_a_very_long_title_is_cleaned_to_its_end(spark, tables):
     title = "x" * 200_000 + " final"
     assert column(description_clean(spark, tables(incidents=[{"descricao_resumida": title}])), "texto_limpo") == [title]
@@ -100,4 +111,5 @@ def test_a_theme_without_known_terms_has_an_empty_label(spark, tables):
 
 def test_labels_fall_back_and_stay_unique(spark, tables):
     folder = themed_titles(tables, {0: ["fila cheia", "fila"], 1: ["fila"], 2: [None], 3: ["rede lenta"]})
-    assert column(theme_term_labels(spark, folder), "rotulo", "tema") == ["fila (c0)", "fila (c1)", "Cluster 2", "lenta · rede"]
+    labels = column(theme_term_labels(spark, folder), "rotulo", "tema")
+    assert labels == ["fila (c0)", "fila (c1)", "Cluster 2", "lenta · rede"]

@@ -90,7 +90,8 @@ def test_published_names_are_plain_and_unique():
 
 def test_published_silver_reads_back_under_display_names(spark, awkward_dir, store):
     publish_silver_table(spark, awkward_dir, store.root)
-    assert_same_rows(rows_of(read_published_incidents(store)), rows_of(read_silver(spark, awkward_dir).toDF(*DISPLAY_NAMES)))
+    expected = read_silver(spark, awkward_dir).toDF(*DISPLAY_NAMES)
+    assert_same_rows(rows_of(read_published_incidents(store)), rows_of(expected))
 
 
 @pytest.mark.parametrize("flags", [[1, 0, None], [1.0, 0.0, None], [True, False, None]])

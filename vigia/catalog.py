@@ -17,7 +17,8 @@ def _is_job(name: str, function: Callable) -> bool:
 
 
 def jobs() -> dict[str, Callable[..., DataFrame]]:
-    modules = [import_module(found.name) for found in walk_packages(vigia.__path__, "vigia.") if found.name.count(".") > 1]
+    names = [found.name for found in walk_packages(vigia.__path__, "vigia.")]
+    modules = [import_module(name) for name in names if name.count(".") > 1]
     return {
         name: function
         for module in modules

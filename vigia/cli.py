@@ -17,8 +17,9 @@ def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="vigia", description="Incident-operations analytics on Apache Spark.")
     commands = parser.add_subparsers(dest="job", metavar="JOB", required=True)
     for name, job in jobs().items():
-        purpose = inspect.getdoc(job)
-        command = commands.add_parser(name, help=purpose.replace("%", "%%"), description=purpose)
+        description = inspect.getdoc(job).replace("``", "")
+        purpose = description.splitlines()[0].replace("%", "%%")
+        command = commands.add_parser(name, help=purpose, description=description)
         command.add_argument("data_dir", help="the folder with the input tables")
         for parameter in list(inspect.signature(job).parameters.values())[2:]:
             option, kind = "--" + parameter.name.replace("_", "-"), _OPTION_TYPES.get(parameter.annotation, {})

@@ -1,13 +1,16 @@
 """The volume of the whole operation, one day and one week ahead."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from vigia.forecasting.fitting import apply_models, fit_models, per_candidate, per_horizon
+from vigia.forecasting.fitting import apply_models, backtest, fit_models, per_horizon, whole_forecast
 from vigia.forecasting.learners import Boosting, Candidate
-from vigia.forecasting.series import daily_series
-from vigia.functions.expressions import assign, columns, literal, literals
+from vigia.forecasting.series import daily_features, daily_series
+from vigia.functions.expressions import percent_above
 from vigia.operators.metrics import error_measures
-from vigia.session import checkpoint
+from vigia.session import checkpoint, side_by_side
 from vigia.sources.store import Store
 from vigia.sources.tables import read_incidents
 
@@ -18,23 +21,15 @@ MODELS = {
 }
 TABLES = {"D+1": "previsao_d1", "D+7": "previsao_d7"}
 
-FEATURE_SETS = {
-    "base": FEATURES,
-    "sem_mes": tuple(name for name in FEATURES if name != "mes"),
-    **{name: (*FEATURES, name) for name in ("lag_2", "media_3d", "media_14d", "media_30d", "trend_7_30", "std_7d")},
-}
-
 
 def _model_inputs(series: DataFrame) -> DataFrame:
-    return per_horizon(series, real="target", data_alvo="data").withColumns(assign(candidato="horizonte"))
+    return per_horizon(series, real="target", data_alvo="data").withColumn("candidato", F.col("horizonte"))
 
 
 def predict_daily_volume(models: DataFrame, series: DataFrame) -> DataFrame:
     """Apply stored models to days of ``daily_series``."""
     predicted = apply_models(models, _model_inputs(series), [], MODELS)
-    return predicted.select(
-        "horizonte", *columns(data_base="data"), "data_alvo", "real", *columns(previsto="bigint(round(previsto))")
-    )
+    return predicted.select("horizonte", F.col("data").alias("data_base"), "data_alvo", "real", whole_forecast())
 
 
 def forecast_daily_volume(incidents: DataFrame, store: Store) -> DataFrame:
@@ -43,33 +38,37 @@ def forecast_daily_volume(incidents: DataFrame, store: Store) -> DataFrame:
     training = _model_inputs(series.where("conjunto = 'treino'"))
     models = store.save("modelos/volume_diario", fit_models(training, [], MODELS))
     forecasts = checkpoint(predict_daily_volume(models, series.where("conjunto = 'teste'")))
-    store.report("volume_diario", error_measures(forecasts, ["horizonte"]))
-    for horizon, name in TABLES.items():
-        store.export(f"previsoes/{name}", forecasts.where(f"horizonte = {literal(horizon)}").orderBy("data_base"))
+    exports = [
+        partial(store.export, f"previsoes/{name}", forecasts.where(F.col("horizonte") == horizon).orderBy("data_base"))
+        for horizon, name in TABLES.items()
+    ]
+    report = partial(store.report, "volume_diario", error_measures(forecasts, ["horizonte"]))
+    side_by_side(store.spark, [report, *exports])
     return forecasts
 
 
 def daily_volume_forecast(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Train and backtest the forecasts of daily volume one day and seven days ahead."""
+    """Train the forecasts of daily volume one day and seven days ahead, and backtest them.
+
+    Boosted trees learn from the first 80% of the days. One row per horizon and later day (``data_base``), with the
+    day forecast, its real count and the forecast. The models, their errors and one CSV per horizon are stored.
+    """
     return forecast_daily_volume(read_incidents(spark, data_dir), Store(spark, out_dir))
 
 
-def compare_feature_sets(incidents: DataFrame) -> DataFrame:
-    variants = {name: Candidate(MODELS["D+1"].learner, features) for name, features in FEATURE_SETS.items()}
-    series = checkpoint(daily_series(incidents).withColumnRenamed("target_d1", "real"))
-    training, test = series.where("conjunto = 'treino'"), series.where("conjunto = 'teste'")
-    models = checkpoint(fit_models(per_candidate(training, variants), [], variants))
-    errors = error_measures(apply_models(models, per_candidate(test, variants), [], variants), ["candidato"])
-    names = ", ".join(f"{literal(name)}, array({literals(features)})" for name, features in FEATURE_SETS.items())
-    labels = columns(variante="candidato", atributo=f"map({names})[candidato][index]")
-    return (
-        models.selectExpr("candidato", "posexplode(importances) AS (index, importancia)")
-        .join(errors, "candidato")
-        .withColumn("dias_treino", training.selectExpr("count(*)").scalar())
-        .select(*labels, "importancia", "dias_treino", *columns(dias_teste="n"), "mae", "rmse")
-    )
-
-
-def forecast_feature_study(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare feature sets for the next-day model and show how much each feature matters."""
-    return compare_feature_sets(read_incidents(spark, data_dir))
+def project_daily_volume(incidents: DataFrame) -> DataFrame:
+    days = _model_inputs(checkpoint(daily_features(incidents).where("lag_7 IS NOT NULL")))
+    has_target, is_latest = F.isnotnull("real"), F.isnull("data_d1")
+    predicted = backtest(days.where(has_target | is_latest), [], MODELS, is_training=has_target)
+    dates = [F.col("data").alias("data_base"), F.date_add("data", "days_ahead").alias("data_alvo")]
+    projected = predicted.select("horizonte", *dates, whole_forecast(), "media_7d")
+    return projected.withColumn("vs_media_pct", percent_above("previsto", "media_7d"))
+
+
+def daily_volume_outlook(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Forecast the volume one day and seven days after the last exported day, to staff for what is coming.
+
+    The models of ``daily_volume_forecast`` are refitted on all days whose outcome is known. One row per horizon,
+    with the forecast and how far it lies above the mean of the last seven days.
+    """
+    return project_daily_volume(read_incidents(spark, data_dir))

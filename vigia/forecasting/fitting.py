@@ -9,12 +9,13 @@ from dataclasses import fields
 
 import pandas as pd
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from vigia.domain import HORIZONS
 from vigia.forecasting import learners
 from vigia.forecasting.learners import Candidate, Model
-from vigia.functions.expressions import assign, literal, literals
+from vigia.functions.expressions import one_row_each
 from vigia.session import spread
 
 # The learners travel with the tasks, so executors do not need the library installed.
@@ -29,15 +30,19 @@ _MODEL_SCHEMA = (
 def per_horizon(series: DataFrame, **prefixes: str) -> DataFrame:
     """One row per day and ``horizonte``. ``real="alvo"`` takes ``real`` from ``alvo_d1`` or ``alvo_d7``."""
     options = [
-        ", ".join([literal(name), str(days), *(f"{prefix}_d{days}" for prefix in prefixes.values())])
-        for name, days in HORIZONS.items()
+        {"horizonte": F.lit(horizon), "days_ahead": F.lit(days)}
+        | {name: F.col(f"{prefix}_d{days}") for name, prefix in prefixes.items()}
+        for horizon, days in HORIZONS.items()
     ]
-    names = ", ".join(["horizonte", "days_ahead", *prefixes])
-    return series.selectExpr("*", f"stack({len(HORIZONS)}, {', '.join(options)}) AS ({names})")
+    return series.select("*", one_row_each(options))
 
 
 def per_candidate(rows: DataFrame, names: Iterable[str]) -> DataFrame:
-    return rows.withColumns(assign(candidato=f"explode(array({literals(names)}))"))
+    return rows.withColumn("candidato", F.explode(F.lit(list(names))))
+
+
+def whole_forecast() -> Column:
+    return F.round("previsto").cast("bigint").alias("previsto")
 
 
 def fit_models(training: DataFrame, by: Sequence[str], candidates: Mapping[str, Candidate]) -> DataFrame:
@@ -51,10 +56,13 @@ def fit_models(training: DataFrame, by: Sequence[str], candidates: Mapping[str,
         return pd.DataFrame([dict(zip(keys, key)) | vars(model)])
 
     schema = f"{training.select(keys).schema.toDDL()}, {_MODEL_SCHEMA}"
-    return spread(training, *keys).groupBy(keys).applyInPandas(fit, schema)
+    # Fits differ widely in cost, so cores that finish early need further tasks to take.
+    return spread(training, *keys, tasks_per_core=3).groupBy(keys).applyInPandas(fit, schema)
 
 
-def apply_models(models: DataFrame, rows: DataFrame, by: Sequence[str], candidates: Mapping[str, Candidate]) -> DataFrame:
+def apply_models(
+    models: DataFrame, rows: DataFrame, by: Sequence[str], candidates: Mapping[str, Candidate]
+) -> DataFrame:
     """Add ``previsto`` to the rows whose group and ``candidato`` have a model; others are left out."""
     keys = [*by, "candidato"]
 
@@ -70,7 +78,7 @@ def apply_models(models: DataFrame, rows: DataFrame, by: Sequence[str], candidat
     return rows.groupBy(keys).cogroup(grouped_models).applyInPandas(predict, f"{rows.schema.toDDL()}, previsto double")
 
 
-def backtest(rows: DataFrame, by: Sequence[str], candidates: Mapping[str, Candidate], is_training: str) -> DataFrame:
+def backtest(rows: DataFrame, by: Sequence[str], candidates: Mapping[str, Candidate], is_training: Column) -> DataFrame:
     """Learn from the rows that meet ``is_training`` and return the others with ``previsto``."""
     models = fit_models(rows.where(is_training), by, candidates)
-    return apply_models(models, rows.where(f"NOT ({is_training})"), by, candidates)
+    return apply_models(models, rows.where(~is_training), by, candidates)

@@ -1,16 +1,16 @@
 """The daily volume of each priority."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
 from vigia.domain import MEDIUM_PRIORITY, PRIORITIES
 from vigia.forecasting.fitting import backtest, per_horizon
 from vigia.forecasting.learners import Boosting, Candidate, Ridge
 from vigia.forecasting.series import KEYED_FEATURES, priority_series, training_rows
-from vigia.functions.expressions import assign, columns, literals, lookup
+from vigia.functions.expressions import lookup
 from vigia.operators.grids import fill_cells
 from vigia.operators.metrics import error_measures
-from vigia.operators.ranking import over
-from vigia.session import checkpoint
+from vigia.session import checkpoint, side_by_side
 from vigia.sources.store import Store
 from vigia.sources.tables import read_incidents
 
@@ -26,26 +26,35 @@ _IS_USABLE = "lag_7 IS NOT NULL AND alvo_d7 IS NOT NULL"
 
 
 def _skipped_priorities(series: DataFrame) -> DataFrame:
-    usable = series.groupBy("prioridade").agg(*columns(dias=f"count_if({_IS_USABLE})"))
-    return fill_cells(usable, [], "prioridade", f"array({literals(PRIORITIES)})").where(f"dias < {MIN_USABLE_DAYS}")
+    usable = series.groupBy("prioridade").agg(F.count_if(F.expr(_IS_USABLE)).alias("dias"))
+    return fill_cells(usable, [], "prioridade", F.lit(list(PRIORITIES))).where(F.col("dias") < MIN_USABLE_DAYS)
 
 
 def forecast_priority_volume(incidents: DataFrame, store: Store) -> DataFrame:
-    series = checkpoint(priority_series(incidents))
-    usable_days = f"count(*) {over(['prioridade'])}"
-    roles = assign(
-        usable_days=usable_days,
-        is_training=f"row_number() {over(['prioridade'], 'data')} <= {training_rows(usable_days)}",
-        candidato=lookup("prioridade", {MEDIUM_PRIORITY: "ridge"}, "boosting"),
+    series, priority = checkpoint(priority_series(incidents)), Window.partitionBy("prioridade")
+    usable_days = F.count("*").over(priority)
+    roles = {
+        "is_long_enough": usable_days >= MIN_USABLE_DAYS,
+        "is_training": F.row_number().over(priority.orderBy("data")) <= training_rows(usable_days),
+        "candidato": lookup("prioridade", {MEDIUM_PRIORITY: "ridge"}, "boosting"),
+    }
+    days = series.where(_IS_USABLE).withColumns(roles).where("is_long_enough")
+    predicted = backtest(per_horizon(days, real="alvo"), _SERIES, MODELS, F.col("is_training"))
+    forecasts = checkpoint(predicted.select(*_SERIES, F.col("data").alias("data_base"), "real", "previsto"))
+    side_by_side(
+        store.spark,
+        [
+            lambda: store.report("volume_por_prioridade", error_measures(forecasts, _SERIES)),
+            lambda: store.report("prioridades_ignoradas", _skipped_priorities(series)),
+        ],
     )
-    days = series.where(_IS_USABLE).withColumns(roles).where(f"usable_days >= {MIN_USABLE_DAYS}")
-    predicted = backtest(per_horizon(days, real="alvo"), _SERIES, MODELS, "is_training")
-    forecasts = checkpoint(predicted.select(*_SERIES, *columns(data_base="data"), "real", "previsto"))
-    store.report("volume_por_prioridade", error_measures(forecasts, _SERIES))
-    store.report("prioridades_ignoradas", _skipped_priorities(series))
     return forecasts
 
 
 def priority_volume_forecast(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Train and backtest one-day and seven-day forecasts for each priority with enough history."""
+    """Train and backtest one-day and seven-day forecasts for each priority, since each needs different people.
+
+    One row per priority, horizon and test day. The medium priority is steady enough for a linear model; the others
+    use boosted trees. Priorities with under 40 usable days are skipped, and listed beside the stored errors.
+    """
     return forecast_priority_volume(read_incidents(spark, data_dir), Store(spark, out_dir))

@@ -4,16 +4,17 @@ Automatic alerts have little pattern to learn, so naive rules always compete wit
 """
 
 from collections.abc import Iterable, Mapping
+from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
 from vigia.forecasting.fitting import backtest, per_candidate, per_horizon
 from vigia.forecasting.learners import Boosting, Candidate, Forest, Repeat, Ridge
 from vigia.forecasting.series import KEYED_FEATURES, regime_series, regime_series_features, training_rows
-from vigia.functions.expressions import assign, columns, literal, literals, percent
-from vigia.operators.metrics import ERROR, error_measures
-from vigia.operators.ranking import over
-from vigia.session import checkpoint
+from vigia.functions.expressions import one_row_each, percent, whole_quotient
+from vigia.operators.metrics import error, error_measures, mean_absolute_error
+from vigia.session import checkpoint, side_by_side
 from vigia.sources.logs import read_regimes
 from vigia.sources.store import Store
 from vigia.sources.tables import read_incidents
@@ -49,33 +50,41 @@ CHAMPION_CANDIDATES = {
 }
 ENSEMBLE = "Ensemble"
 
-_MAE = f"avg(abs({ERROR}))"
-_FOLD_COUNT = f"int(least((training_days - {MIN_FOLD_HISTORY}) div {FOLD_DAYS}, {FOLDS}))"
+
+def _fold_count() -> Column:
+    possible = whole_quotient(F.col("training_days") - MIN_FOLD_HISTORY, FOLD_DAYS)
+    return F.least(possible, F.lit(FOLDS)).cast("int")
+
+
+def _validation_error() -> Column:
+    return mean_absolute_error().alias("mae_validacao")
 
 
 def _numbered_days(series: DataFrame) -> DataFrame:
     """Per regime and horizon, the usable days numbered from 1 in ``day``, and the last day with a null there."""
-    usable = "lag_7 IS NOT NULL AND real IS NOT NULL"
-    positions = assign(
-        day=f"if({usable}, count_if({usable}) {over(SERIES, 'data')}, NULL)",
-        usable_days=f"count_if({usable}) {over(SERIES)}",
-        training_days=training_rows(f"count_if({usable}) {over(SERIES)}"),
-        is_last=f"data = max(data) {over(SERIES)}",
-    )
+    is_usable, whole = F.expr("lag_7 IS NOT NULL AND real IS NOT NULL"), Window.partitionBy(SERIES)
+    positions = {
+        "day": F.when(is_usable, F.count_if(is_usable).over(whole.orderBy("data"))),
+        "usable_days": F.count_if(is_usable).over(whole),
+        "training_days": training_rows(F.count_if(is_usable).over(whole)),
+        "is_last": F.col("data") == F.max("data").over(whole),
+    }
     days = per_horizon(series, real="alvo").withColumns(positions).where("day IS NOT NULL OR is_last")
     return days.drop("alvo_d1", "alvo_d7")
 
 
-def _is_best(order_of_ties: Iterable[str], *within: str) -> str:
+def _is_best(order_of_ties: Iterable[str], *within: Column) -> Column:
     """Whether a candidate has the series' lowest validation error; rounding noise does not break a tie."""
-    order = f"round(mae_validacao, 9), array_position(array({literals(order_of_ties)}), candidato)"
-    return f"row_number() {over([*SERIES, *within], order)} = 1"
+    listed_order = F.array_position(F.lit(list(order_of_ties)), F.col("candidato"))
+    best_first = Window.partitionBy(*SERIES, *within).orderBy(F.round("mae_validacao", 9), listed_order)
+    return F.row_number().over(best_first) == 1
 
 
 def _predict_after(days: DataFrame, candidates: Mapping[str, Candidate]) -> DataFrame:
     """Predict the days after each ``cutoff`` from those up to it. Counts are never below zero."""
-    predicted = backtest(days, [*SERIES, "cutoff"], candidates, "(day <= cutoff) <=> true")
-    return predicted.withColumns(assign(previsto="greatest(previsto, 0)"))
+    is_training = (F.col("day") <= F.col("cutoff")).eqNullSafe(True)
+    predicted = backtest(days, [*SERIES, "cutoff"], candidates, is_training)
+    return predicted.withColumn("previsto", F.greatest("previsto", F.lit(0)))
 
 
 def _test_and_project(days: DataFrame, chosen: DataFrame, candidates: Mapping[str, Candidate]) -> DataFrame:
@@ -83,12 +92,17 @@ def _test_and_project(days: DataFrame, chosen: DataFrame, candidates: Mapping[st
 
     ``chosen`` has one row per ``candidato`` that is part of the choice; their predictions are averaged.
     """
-    refits = "stack(2, 'backtest', training_days, 'projecao', usable_days) AS (origem, cutoff)"
-    rows = days.join(chosen, SERIES).selectExpr("*", refits).where("origem = 'projecao' OR NOT is_last")
+    refits = [
+        {"origem": F.lit("backtest"), "cutoff": F.col("training_days")},
+        {"origem": F.lit("projecao"), "cutoff": F.col("usable_days")},
+    ]
+    rows = days.join(chosen, SERIES).select("*", one_row_each(refits)).where("origem = 'projecao' OR NOT is_last")
+    shown_day = F.when(F.col("is_last"), F.date_add("data", "days_ahead")).otherwise(F.col("data"))
+    forecast = F.when(F.col("origem") == "projecao", F.round(F.avg("previsto"))).otherwise(F.avg("previsto"))
     return checkpoint(
         _predict_after(rows, candidates)
-        .groupBy(*SERIES, "origem", *columns(data="if(is_last, date_add(data, days_ahead), data)"), "real", "escolhido")
-        .agg(*columns(previsto="if(origem = 'projecao', round(avg(previsto)), avg(previsto))"))
+        .groupBy(*SERIES, "origem", shown_day.alias("data"), "real", "escolhido")
+        .agg(forecast.alias("previsto"))
         .select(*SERIES, "origem", "data", "real", "previsto", "escolhido")
     )
 
@@ -99,92 +113,113 @@ def demand_errors(forecasts: DataFrame) -> DataFrame:
 
 def forecast_regime_demand(incidents: DataFrame, regimes: DataFrame, store: Store) -> DataFrame:
     """``regimes`` gives ``numero`` and ``regime``, from the label table or from a fresh clustering."""
-    series = regime_series(incidents.join(regimes, "numero"))
-    days = checkpoint(_numbered_days(series).where(f"usable_days >= {MIN_USABLE_DAYS}"))
-    validation = days.where("day <= training_days").withColumns(assign(cutoff=training_rows("training_days")))
+    days = checkpoint(_numbered_days(regime_series(incidents, regimes)).where(F.col("usable_days") >= MIN_USABLE_DAYS))
+    validation = days.where("day <= training_days").withColumn("cutoff", training_rows(F.col("training_days")))
     chosen = (
         _predict_after(per_candidate(validation, DEMAND_CANDIDATES), DEMAND_CANDIDATES)
         .groupBy(*SERIES, "candidato")
-        .agg(*columns(mae_validacao=_MAE))
-        .withColumns(assign(best=_is_best(DEMAND_CANDIDATES)))
+        .agg(_validation_error())
+        .withColumn("best", _is_best(DEMAND_CANDIDATES))
         .where("best")
-        .select(*SERIES, "candidato", *columns(escolhido="candidato"))
+        .select(*SERIES, "candidato", F.col("candidato").alias("escolhido"))
     )
     forecasts = _test_and_project(days, checkpoint(chosen), DEMAND_CANDIDATES)
-    store.report("volume_por_regime", demand_errors(forecasts))
-    for horizon, name in TABLES.items():
-        store.export(f"previsoes/{name}", forecasts.where(f"horizonte = {literal(horizon)}").orderBy("regime", "data"))
+    in_order = forecasts.orderBy("regime", "data")
+    exports = [
+        partial(store.export, f"previsoes/{name}", in_order.where(F.col("horizonte") == horizon))
+        for horizon, name in TABLES.items()
+    ]
+    side_by_side(store.spark, [partial(store.report, "volume_por_regime", demand_errors(forecasts)), *exports])
     return forecasts
 
 
 def regime_demand_forecast(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Backtest and project the volume per published regime, keeping a naive rule where it beats the model."""
-    return forecast_regime_demand(read_incidents(spark, data_dir), read_regimes(spark, data_dir), Store(spark, out_dir))
+    """Forecast the daily volume per published regime, so that work for people is not hidden in the noise.
+
+    Per regime and horizon, a boosted model and two naive rules compete on the end of the training days, and the
+    winner is named in ``escolhido``. Rows with ``origem`` 'backtest' are dated by the day the forecast was made
+    on. One further row, 'projecao', looks past the last exported day and is dated by the day it forecasts.
+    """
+    incidents, regimes = read_incidents(spark, data_dir), read_regimes(spark, data_dir)
+    return forecast_regime_demand(incidents, regimes, Store(spark, out_dir))
 
 
 def naive_backtests(series: DataFrame) -> DataFrame:
     """Folds are equally long and adjacent, so the mean of their errors is the error over all their days."""
-    rules = ", ".join(f"{literal(name)}, double({column})" for name, column in NAIVE_RULES.items())
-    in_folds = f"day > training_days - {FOLD_DAYS} * dobras AND day <= training_days"
-    errors = columns(
-        mae_validacao=f"{_MAE} FILTER (WHERE {in_folds})",
-        mae_teste=f"{_MAE} FILTER (WHERE day > training_days)",
-        projecao="max(previsto) FILTER (WHERE is_last)",
+    rules = one_row_each(
+        {"candidato": F.lit(name), "previsto": F.col(repeated).cast("double")} for name, repeated in NAIVE_RULES.items()
     )
+    days_past_training = F.col("day") - F.col("training_days")
+    in_folds = (days_past_training <= 0) & (days_past_training > -FOLD_DAYS * F.col("dobras"))
     return (
         _numbered_days(series)
-        .selectExpr("*", f"{_FOLD_COUNT} AS dobras", f"stack({len(NAIVE_RULES)}, {rules}) AS (candidato, previsto)")
+        .select("*", _fold_count().alias("dobras"), rules)
         .where("dobras > 0")
         .groupBy(*SERIES, "candidato", "dobras")
-        .agg(*errors)
-        .withColumns(assign(escolhido=_is_best(NAIVE_RULES)))
+        .agg(
+            F.avg(F.when(in_folds, F.abs(error()))).alias("mae_validacao"),
+            F.avg(F.when(days_past_training > 0, F.abs(error()))).alias("mae_teste"),
+            F.max(F.when(F.col("is_last"), F.col("previsto"))).alias("projecao"),
+        )
+        .withColumn("escolhido", _is_best(NAIVE_RULES))
         .select(*SERIES, "candidato", "dobras", "mae_validacao", "mae_teste", "escolhido", "projecao")
     )
 
 
 def rolling_origin_baselines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Backtest three naive forecasts per regime over rolling 30-day folds and pick the best."""
+    """Backtest three naive forecasts per regime, as the bar that any learned model has to clear.
+
+    The rules repeat today, yesterday or the mean of the last week. One row per regime, horizon and rule, with its
+    error over up to four 30-day folds at the end of the training days, its error on the test days and its forecast
+    from the last day. ``escolhido`` marks the best on the folds.
+    """
     return naive_backtests(regime_series_features(spark, data_dir))
 
 
 def _validate_on_folds(days: DataFrame) -> DataFrame:
     """Per series, each candidate's validation error, the ``members`` it consists of, and the ``campeao``."""
     folds = (
-        days.withColumns(assign(fold=f"explode(sequence(1, {_FOLD_COUNT}))"))
-        .withColumns(assign(cutoff=f"training_days - {FOLD_DAYS} * fold"))
-        .where(f"day <= cutoff + {FOLD_DAYS}")
+        days.withColumn("fold", F.explode(F.sequence(F.lit(1), _fold_count())))
+        .withColumn("cutoff", F.col("training_days") - FOLD_DAYS * F.col("fold"))
+        .where(F.col("day") <= F.col("cutoff") + FOLD_DAYS)
     )
     predicted = checkpoint(_predict_after(per_candidate(folds, CHAMPION_CANDIDATES), CHAMPION_CANDIDATES))
-    singles = predicted.groupBy(*SERIES, "candidato").agg(*columns(mae_validacao=_MAE, members="array(candidato)"))
-    best_of_kind = assign(best=_is_best(CHAMPION_CANDIDATES, f"candidato IN ({literals(NAIVE_RULES)})"))
+    singles = predicted.groupBy(*SERIES, "candidato").agg(_validation_error(), F.array("candidato").alias("members"))
+    best_of_kind = singles.withColumn("best", _is_best(CHAMPION_CANDIDATES, F.col("candidato").isin(*NAIVE_RULES)))
     ensembles = (
-        predicted.join(singles.withColumns(best_of_kind).where("best"), [*SERIES, "candidato"], "left_semi")
+        predicted.join(best_of_kind.where("best"), [*SERIES, "candidato"], "left_semi")
         .groupBy(*SERIES, "data", "real")
-        .agg(*columns(previsto="avg(previsto)", members="collect_list(candidato)"))
-        .groupBy(*SERIES)
-        .agg(*columns(candidato=literal(ENSEMBLE), mae_validacao=_MAE, members="first(members)"))
+        .agg(F.avg("previsto").alias("previsto"), F.collect_list("candidato").alias("members"))
+        .groupBy(SERIES)
+        .agg(F.lit(ENSEMBLE).alias("candidato"), _validation_error(), F.first("members").alias("members"))
     )
-    return singles.union(ensembles).withColumns(assign(campeao=_is_best([*CHAMPION_CANDIDATES, ENSEMBLE])))
+    return singles.union(ensembles).withColumn("campeao", _is_best([*CHAMPION_CANDIDATES, ENSEMBLE]))
 
 
 def select_champions(series: DataFrame, store: Store) -> DataFrame:
-    """Only the champion sees the test days, so its error there is an honest estimate."""
-    days = checkpoint(_numbered_days(series).where(f"{_FOLD_COUNT} > 0"))
+    days = checkpoint(_numbered_days(series).where(_fold_count() > 0))
     ranking = checkpoint(_validate_on_folds(days))
-    champions = ranking.where("campeao").select(*SERIES, *columns(escolhido="candidato", candidato="explode(members)"))
-    forecasts = _test_and_project(days, champions, CHAMPION_CANDIDATES)
+    members = [F.col("candidato").alias("escolhido"), F.explode("members").alias("candidato")]
+    forecasts = _test_and_project(days, ranking.where("campeao").select(*SERIES, *members), CHAMPION_CANDIDATES)
     for origin in ("backtest", "projecao"):
-        store.export(f"previsoes/campeoes_{origin}", forecasts.where(f"origem = '{origin}'").orderBy(*SERIES, "data"))
-    tested = demand_errors(forecasts).select(*SERIES, *columns(candidato="escolhido", mae_teste="mae"))
-    persistence = days.where("day > training_days").groupBy(SERIES).agg(*columns(mae_persistencia="avg(abs(qtd - real))"))
-    gain = columns(ganho_pct=percent("mae_persistencia - mae_teste", "mae_persistencia"))
+        own = forecasts.where(F.col("origem") == origin)
+        store.export(f"previsoes/campeoes_{origin}", own.orderBy(*SERIES, "data"))
+    tested = demand_errors(forecasts).selectExpr(*SERIES, "escolhido AS candidato", "mae AS mae_teste")
+    repeating_today = days.where("day > training_days").withColumn("previsto", F.col("qtd"))
+    persistence = repeating_today.groupBy(SERIES).agg(mean_absolute_error().alias("mae_persistencia"))
     return (
-        ranking.join(tested, [*SERIES, "candidato"], "left")
+        ranking.drop("members")
+        .join(tested, [*SERIES, "candidato"], "left")
         .join(persistence, SERIES)
-        .select(*SERIES, "candidato", "mae_validacao", "campeao", "mae_teste", "mae_persistencia", *gain)
+        .withColumn("ganho_pct", percent(F.col("mae_persistencia") - F.col("mae_teste"), "mae_persistencia"))
     )
 
 
 def forecast_champion_selection(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Choose each regime's forecaster by rolling validation, then test it blind and project with it."""
+    """Choose each regime's forecaster among naive rules, learned models and their ensemble, then test it blind.
+
+    One row per regime, horizon and candidate with its error over rolling folds. Only the champion sees the test
+    days, so its error there and its gain over repeating today's count are honest estimates. Its backtest and its
+    forecast past the last day are exported.
+    """
     return select_champions(regime_series_features(spark, data_dir), Store(spark, out_dir))

@@ -1,19 +1,21 @@
 """Incident counts as time series with lags, moving means and future targets.
 
-Incidents are counted per day before any window, so a series is as long as the calendar and no longer.
+Incidents are counted per day before any window, so a series is as long as the calendar and no longer. ``qtd``
+is a day's count, and ``tem_am`` the fraction of it that came from the application probe.
 """
 
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
 from vigia.domain import HORIZONS, PRIORITIES, SERIES_START
-from vigia.functions.calendar import SHIFT_CODES, is_weekend, midnight, shift_code, shift_name
-from vigia.functions.expressions import assign, columns, literals
-from vigia.functions.incident import IS_PROBE_ALERT
+from vigia.functions.calendar import midnight, shift_code, shift_codes, shift_name, weekend_flag
+from vigia.functions.expressions import named, whole_quotient
+from vigia.functions.incident import opening_day, probe_alert_flag
 from vigia.operators.grids import fill_cells, fill_days
-from vigia.operators.ranking import over
+from vigia.operators.ranking import all_rows
 from vigia.session import checkpoint
 from vigia.sources.logs import read_regimes
 from vigia.sources.store import Store
@@ -24,97 +26,122 @@ TRAINING_PCT = 80
 # What the models of the series per regime and per priority learn from.
 KEYED_FEATURES = ("lag_1", "lag_7", "media_7d", "tem_am", "mes", "dia_semana")
 
-_CALENDAR = {"mes": "month(data)", "dia_semana": "weekday(data)"}
 
+def in_series(incidents: DataFrame, start: date = SERIES_START) -> DataFrame:
+    """The incidents that forecasts learn from."""
+    return incidents.where(F.col("aberto") >= midnight(start))
 
-def training_rows(rows: str) -> str:
+
+def training_rows(rows: Column) -> Column:
     """How many of ``rows`` are for training; the later ones test."""
-    return f"({TRAINING_PCT} * {rows} div 100)"
+    return whole_quotient(TRAINING_PCT * rows, 100)
+
+
+def _split_in_time(*order: str) -> Column:
+    is_early = F.row_number().over(Window.orderBy(*order)) <= training_rows(F.count("*").over(all_rows()))
+    return F.when(is_early, "treino").otherwise("teste")
+
+
+def _calendar() -> dict[str, Column]:
+    return {"mes": F.month("data"), "dia_semana": F.weekday("data")}
+
+
+def _moving(aggregate: Column, entries: int, by: Sequence[str] = ()) -> Column:
+    """``aggregate`` over the last ``entries`` including this one; null until there are that many."""
+    in_order = Window.partitionBy(*by).orderBy("data")
+    return F.when(F.row_number().over(in_order) >= entries, aggregate.over(in_order.rowsBetween(1 - entries, 0)))
 
 
-def _split_in_time(order: str) -> str:
-    return f"if(row_number() {over((), order)} <= {training_rows('count(*) OVER ()')}, 'treino', 'teste')"
+def _openings(incidents: DataFrame, start: date, *keep: str) -> DataFrame:
+    return in_series(incidents, start).select(*keep, opening_day(), probe_alert_flag().alias("tem_am"))
 
 
-def _moving(aggregate: str, entries: int, by: Sequence[str] = ()) -> str:
-    """``aggregate`` of the last ``entries`` counts including this one; null until there are that many."""
-    window = over(by, "data", f"ROWS {entries - 1} PRECEDING")
-    return f"if(row_number() {over(by, 'data')} >= {entries}, {aggregate}(qtd) {window}, NULL)"
+def _daily_counts(openings: DataFrame, *by: str) -> DataFrame:
+    return openings.groupBy(*by, "data").agg(F.count("*").alias("qtd"), F.avg("tem_am").alias("tem_am"))
 
 
-def _daily_counts(incidents: DataFrame, start: date, *by: str) -> DataFrame:
-    days = incidents.where(f"aberto >= {midnight(start)}").groupBy(*by, *columns(data="date(aberto)"))
-    return days.agg(*columns(qtd="count(*)", tem_am=f"avg(int({IS_PROBE_ALERT}))"))
+def daily_features(incidents: DataFrame, start: date = SERIES_START) -> DataFrame:
+    """Every day with openings. Empty days are skipped, so ``data_d1`` and ``data_d7`` tell the targets' days."""
+    in_order = Window.orderBy("data")
+    past = {f"lag_{n}": F.lag("qtd", n).over(in_order) for n in (1, 2, 7, 14, 30)}
+    past |= {f"media_{n}d": _moving(F.avg("qtd"), n) for n in (3, 7, 14, 30)}
+    past |= {"std_7d": _moving(F.stddev("qtd"), 7)}
+    changes = {
+        "trend_7_30": F.col("media_7d") - F.col("media_30d"),
+        "variacao_1d": F.col("lag_1") - F.col("lag_2"),
+        "variacao_7d": F.col("lag_1") - F.col("lag_7"),
+    }
+    future = {f"target_d{n}": F.lead("qtd", n).over(in_order) for n in HORIZONS.values()}
+    future |= {f"data_d{n}": F.lead("data", n).over(in_order) for n in HORIZONS.values()}
+    return _daily_counts(_openings(incidents, start)).withColumns(past).withColumns(changes | _calendar() | future)
 
 
 def daily_series(incidents: DataFrame, start: date = SERIES_START) -> DataFrame:
-    """The overall series. Empty days are skipped, so ``data_d1`` and ``data_d7`` tell the targets' days."""
-    in_order = over((), "data")
-    past = {f"lag_{n}": f"lag(qtd, {n}) {in_order}" for n in (1, 2, 7, 14, 30)}
-    past |= {f"media_{n}d": _moving("avg", n) for n in (3, 7, 14, 30)} | {"std_7d": _moving("stddev", 7)}
-    changes = {"trend_7_30": "media_7d - media_30d", "variacao_1d": "lag_1 - lag_2", "variacao_7d": "lag_1 - lag_7"}
-    future = {f"target_d{n}": f"lead(qtd, {n}) {in_order}" for n in HORIZONS.values()}
-    future |= {f"data_d{n}": f"lead(data, {n}) {in_order}" for n in HORIZONS.values()}
-    return (
-        _daily_counts(incidents, start)
-        .withColumns(assign(**past))
-        .withColumns(assign(**changes, **_CALENDAR, **future))
-        .where("lag_30 IS NOT NULL AND target_d7 IS NOT NULL")
-        .withColumns(assign(conjunto=_split_in_time("data")))
-    )
+    """The days that have all features and targets, with their side of the split in ``conjunto``."""
+    complete = daily_features(incidents, start).where("lag_30 IS NOT NULL AND target_d7 IS NOT NULL")
+    return complete.withColumn("conjunto", _split_in_time("data"))
 
 
 def daily_series_features(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Build and export the daily volume series with its features, targets and split in time."""
+    """Build the daily volume series from which the overall forecasts learn, and export it as CSV.
+
+    One row per day with openings, but for the first 30 and the last 7, which lack a feature or a target. Lags,
+    moving figures and targets count such days, and moving figures include the day itself. The first 80% of the
+    rows are for training, so that a model is never tested on its own past.
+    """
     series = checkpoint(daily_series(read_incidents(spark, data_dir)).drop("data_d1", "data_d7"))
     Store(spark, out_dir).export("serie_diaria_csv", series)
     return series
 
 
 def shift_series(incidents: DataFrame, start: date = SERIES_START) -> DataFrame:
-    """One gap-free series per shift. The count is the target, so features use earlier days only."""
-    counts = (
-        incidents.where(f"aberto >= {midnight(start)}")
-        .groupBy(*columns(data="date(aberto)", turno_code=shift_code("aberto")))
-        .agg(*columns(qtd="count(*)"))
-    )
-    shift = ["turno_code"]
-    past = {f"lag_{n}": f"lag(qtd, {n}) {over(shift, 'data')}" for n in (1, 7, 14)}
-    for n in (7, 14):
-        past[f"media_{n}d"] = "avg(qtd) " + over(shift, "data", f"ROWS BETWEEN {n} PRECEDING AND 1 PRECEDING")
-    features = columns(**past, **_CALENDAR, fim_de_semana=is_weekend("data"))
+    shifts = in_series(incidents, start).groupBy(opening_day(), shift_code("aberto").alias("turno_code"))
+    counts = fill_cells(shifts.agg(F.count("*").alias("qtd")), ["data"], "turno_code", shift_codes())
+    in_order = Window.partitionBy("turno_code").orderBy("data")
+    features = {f"lag_{n}": F.lag("qtd", n).over(in_order) for n in (1, 7, 14)}
+    features |= {f"media_{n}d": F.avg("qtd").over(in_order.rowsBetween(-n, -1)) for n in (7, 14)}
+    features |= _calendar() | {"fim_de_semana": weekend_flag("data")}
     return (
-        fill_days(fill_cells(counts, ["data"], "turno_code", SHIFT_CODES), shift)
-        .select("data", *columns(turno=shift_name("turno_code")), "turno_code", "qtd", *features)
+        fill_days(counts, ["turno_code"])
+        .select("data", shift_name("turno_code").alias("turno"), "turno_code", "qtd", *named(features))
         .where("lag_14 IS NOT NULL")
-        .withColumns(assign(conjunto=_split_in_time("data, turno_code")))
+        .withColumn("conjunto", _split_in_time("data", "turno_code"))
     )
 
 
 def shift_series_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build the gap-free series of incidents per day and shift, with its features and split in time."""
+    """Build the gap-free series of incidents per day and shift from which the shift forecast learns.
+
+    One row per calendar day and shift, but for the first 14 days. A row's own count is the target, so its lags and
+    means come only from the same shift of earlier days. The first 80% of the rows are for training.
+    """
     return shift_series(read_incidents(spark, data_dir))
 
 
 def _with_lags_and_targets(days: DataFrame, key: str) -> DataFrame:
-    in_order = over([key], "data")
-    past = {f"lag_{n}": f"lag(qtd, {n}) {in_order}" for n in (1, 7)} | {"media_7d": _moving("avg", 7, [key])}
-    future = {f"alvo_d{n}": f"lead(qtd, {n}) {in_order}" for n in HORIZONS.values()}
-    return days.withColumns(assign(**past, **_CALENDAR, **future))
+    in_order = Window.partitionBy(key).orderBy("data")
+    past = {f"lag_{n}": F.lag("qtd", n).over(in_order) for n in (1, 7)} | {"media_7d": _moving(F.avg("qtd"), 7, [key])}
+    future = {f"alvo_d{n}": F.lead("qtd", n).over(in_order) for n in HORIZONS.values()}
+    return days.withColumns(past | _calendar() | future)
 
 
-def regime_series(labelled: DataFrame, start: date = SERIES_START) -> DataFrame:
-    """One series per ``regime`` of the incidents, all on the same calendar so that they can be added up."""
-    days = fill_days(_daily_counts(labelled, start, "regime"), ["regime"], shared_calendar=True)
+def regime_series(incidents: DataFrame, regimes: DataFrame, start: date = SERIES_START) -> DataFrame:
+    """Titles are reduced to their flag before the join with ``regimes``, so they are never shuffled."""
+    labelled = _openings(incidents, start, "numero").join(regimes, "numero")
+    days = fill_days(_daily_counts(labelled, "regime"), ["regime"], shared_calendar=True)
     return _with_lags_and_targets(days, "regime")
 
 
 def regime_series_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build a gap-free daily series with lags and targets for each published regime."""
-    return regime_series(read_incidents(spark, data_dir).join(read_regimes(spark, data_dir), "numero"))
+    """Build a gap-free daily series for each published regime, from which its forecasts learn.
+
+    All regimes share one calendar, so that their forecasts can be added up. One row per regime and day, with lags,
+    the mean of the last seven days and the counts one and seven days later; null where these leave the calendar.
+    """
+    return regime_series(read_incidents(spark, data_dir), read_regimes(spark, data_dir))
 
 
 def priority_series(incidents: DataFrame, start: date = SERIES_START) -> DataFrame:
     """One series per standard priority, from its own first to its own last day."""
-    standard = incidents.where(f"prioridade IN ({literals(PRIORITIES)})")
-    return _with_lags_and_targets(fill_days(_daily_counts(standard, start, "prioridade"), ["prioridade"]), "prioridade")
+    standard = _openings(incidents, start, "prioridade").where(F.col("prioridade").isin(*PRIORITIES))
+    return _with_lags_and_targets(fill_days(_daily_counts(standard, "prioridade"), ["prioridade"]), "prioridade")

@@ -3,12 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vigia.forecasting.fitting import apply_models, fit_models, per_candidate
+from vigia.forecasting.fitting import apply_models, fit_models, per_candidate, whole_forecast
 from vigia.forecasting.learners import Boosting, Candidate, Forest, Repeat
 from vigia.forecasting.series import shift_series
-from vigia.functions.expressions import assign, columns
 from vigia.operators.metrics import error_measures
-from vigia.session import checkpoint
+from vigia.session import checkpoint, side_by_side
 from vigia.sources.store import Store
 from vigia.sources.tables import read_incidents
 
@@ -28,7 +27,7 @@ CANDIDATES = {
 def predict_shift_volume(models: DataFrame, series: DataFrame) -> DataFrame:
     """Apply each of the stored ``models`` to rows of ``shift_series``."""
     predicted = apply_models(models, per_candidate(series, CANDIDATES), [], CANDIDATES)
-    return predicted.withColumns(assign(previsto="greatest(previsto, 0)"))
+    return predicted.withColumn("previsto", F.greatest("previsto", F.lit(0)))
 
 
 def forecast_shift_volume(incidents: DataFrame, store: Store) -> DataFrame:
@@ -37,15 +36,25 @@ def forecast_shift_volume(incidents: DataFrame, store: Store) -> DataFrame:
     models = checkpoint(fit_models(per_candidate(series.where("conjunto = 'treino'"), CANDIDATES), [], CANDIDATES))
     predicted = checkpoint(predict_shift_volume(models, series.where("conjunto = 'teste'")))
     comparison = store.report("candidatos_turno", error_measures(predicted, ["candidato"]))
-    is_winner = F.col("candidato") == comparison.selectExpr("min_by(candidato, struct(mae, rmse, candidato))").first()[0]
-    store.save("modelos/volume_turno", models.where(is_winner))
-    store.report("volume_turno", error_measures(predicted.where(is_winner), ["turno"]))
-    outcome = columns(previsto="bigint(round(previsto))", modelo="candidato")
-    forecasts = predicted.where(is_winner).select("data", "turno", "real", *outcome)
-    store.export("previsoes/previsao_turno", forecasts.orderBy("data", "turno_code"))
+    winner = comparison.agg(F.min_by("candidato", F.struct("mae", "rmse", "candidato"))).first()[0]
+    best = predicted.where(F.col("candidato") == winner)
+    forecasts = best.select("data", "turno", "real", whole_forecast(), F.col("candidato").alias("modelo"))
+    side_by_side(
+        store.spark,
+        [
+            lambda: store.save("modelos/volume_turno", models.where(F.col("candidato") == winner)),
+            lambda: store.report("volume_turno", error_measures(best, ["turno"])),
+            lambda: store.export("previsoes/previsao_turno", forecasts.orderBy("data", "turno_code")),
+        ],
+    )
     return forecasts
 
 
 def shift_volume_forecast(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Forecast incidents per shift with the best of several models and a repeat-yesterday baseline."""
+    """Forecast the incidents of each six-hour shift, to size its crew.
+
+    Several tree models and the rule 'as yesterday' compete on the last fifth of the shifts. Returns the winner's
+    forecast for each of those, with its name. All candidates' errors, the winner's errors per shift, its model and
+    a CSV are stored.
+    """
     return forecast_shift_volume(read_incidents(spark, data_dir), Store(spark, out_dir))

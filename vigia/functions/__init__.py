@@ -1 +1 @@
-"""Row-level rules, written as Spark SQL expressions so that they run inside generated code."""
+"""Row-level rules as Spark columns, built from built-in functions so that they run inside the JVM."""

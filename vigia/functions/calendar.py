@@ -4,11 +4,11 @@ from dataclasses import dataclass
 from datetime import date, timedelta
 from typing import Self
 
-from vigia.domain import SHIFT_HOURS, SHIFTS
-from vigia.functions.expressions import literal, literals
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
-HOURS_OF_DAY = "sequence(0, 23)"
-SHIFT_CODES = f"sequence(0, {len(SHIFTS) - 1})"
+from vigia.domain import SHIFT_HOURS, SHIFTS
+from vigia.functions.expressions import ColumnOrName, as_column
 
 
 @dataclass(frozen=True)
@@ -24,46 +24,73 @@ class Period:
             raise ValueError(f"A period has at least one day, not {days}.")
         return cls(last - timedelta(days=days - 1), last)
 
-    def holds(self, moment: str) -> str:
-        """A range test on the bare timestamp, which reaches the Parquet scan."""
-        end = self.last + timedelta(days=1)
-        return f"({moment} >= {midnight(self.first)} AND {moment} < {midnight(end)})"
+    @classmethod
+    def of_months(cls, day: date, first: int, last: int) -> Self:
+        """Whole calendar months, counted from that of ``day``: -1 is the month before, 0 its own."""
+        return cls(_first_of_month(day, first), _first_of_month(day, last + 1) - timedelta(days=1))
+
+    def holds(self, moment: str) -> Column:
+        """A range test on the bare column, which reaches the Parquet scan."""
+        return (F.col(moment) >= midnight(self.first)) & (F.col(moment) < midnight(self.last + timedelta(days=1)))
+
+    def days(self) -> Column:
+        return F.sequence(F.lit(self.first), F.lit(self.last))
+
+
+def _first_of_month(day: date, months_later: int) -> date:
+    year, month = divmod(12 * day.year + day.month - 1 + months_later, 12)
+    return date(year, month + 1, 1)
 
-    @property
-    def days(self) -> str:
-        return f"sequence({literal(self.first)}, {literal(self.last)})"
 
+def midnight(day: date) -> Column:
+    return F.lit(day.isoformat()).cast("timestamp_ntz")
 
-def midnight(day: date) -> str:
-    return f"TIMESTAMP_NTZ '{day.isoformat()} 00:00:00'"
 
+def month_start(moment: ColumnOrName) -> Column:
+    return F.trunc(F.to_date(moment), "month")
 
-def month_start(moment: str) -> str:
-    return f"trunc(date({moment}), 'MONTH')"
 
+def weekend_flag(moment: ColumnOrName) -> Column:
+    return (F.weekday(moment) >= 5).cast("int")
 
-def is_weekend(moment: str) -> str:
-    return f"int(weekday({moment}) >= 5)"
 
+def hours_of_day() -> Column:
+    return F.sequence(F.lit(0), F.lit(23))
 
-def shift_code(moment: str) -> str:
+
+def hour_label(hour: ColumnOrName) -> Column:
+    """'00' to '23'."""
+    return F.lpad(as_column(hour).cast("string"), 2, "0")
+
+
+def shift_codes(first: Column | int = 0) -> Column:
+    """The codes of a day's shifts, from ``first`` on."""
+    return F.sequence(F.lit(first), F.lit(len(SHIFTS) - 1))
+
+
+def shift_code(moment: ColumnOrName) -> Column:
     """0 to 3 for the shift in which ``moment`` lies."""
-    return f"int(hour({moment}) div {SHIFT_HOURS})"
+    return (F.hour(moment) / SHIFT_HOURS).cast("int")
+
+
+def shift_name(code: ColumnOrName) -> Column:
+    return F.elt(as_column(code) + 1, *map(F.lit, SHIFTS))
 
 
-def shift_name(code: str) -> str:
-    return f"elt({code} + 1, {literals(SHIFTS)})"
+def shift_start(day: ColumnOrName, code: Column) -> Column:
+    return as_column(day).cast("timestamp_ntz") + F.make_dt_interval(hours=SHIFT_HOURS * code)
 
 
-def shift_start(day: str, code: str) -> str:
-    return f"(CAST({day} AS TIMESTAMP_NTZ) + make_dt_interval(0, {SHIFT_HOURS} * ({code})))"
+def interval(hours: Column | int = 0, minutes: int = 0) -> Column:
+    return F.make_dt_interval(hours=F.lit(hours), mins=F.lit(minutes))
 
 
-def seconds_between(start: str, end: str) -> str:
-    return f"double(CAST({end} - {start} AS DECIMAL(18, 6)))"
+def seconds_between(start: ColumnOrName, end: ColumnOrName) -> Column:
+    """The elapsed seconds, with their fraction; negative if ``end`` comes first."""
+    return (as_column(end) - as_column(start)).cast("decimal(18, 6)").cast("double")
 
 
-def time_slot(moment: str, minutes: int) -> str:
+def time_slot(moment: str, minutes: int) -> Column:
     """The running number of the slot of ``minutes`` in which ``moment`` lies."""
-    minute = f"1440L * unix_date(date({moment})) + 60 * hour({moment}) + minute({moment})"
-    return f"floor(({minute}) / {minutes})"
+    day = F.unix_date(F.to_date(moment)).cast("bigint")
+    return F.floor((24 * 60 * day + 60 * F.hour(moment) + F.minute(moment)) / minutes)

@@ -1,100 +1,125 @@
-"""Small builders of Spark SQL expressions.
+"""General column helpers: lookups, bands, traffic lights and ratios that are safe to divide."""
 
-Rules are kept as SQL text and parsed once per output column, which is far cheaper than assembling
-them call by call through the JVM gateway. Values that come from users or from the data never pass
-through here; they enter a plan as ``lit`` columns or by a join.
-"""
-
-from collections.abc import Iterable, Mapping
-from datetime import date
+from collections.abc import Callable, Iterable, Mapping
+from functools import lru_cache, wraps
+from typing import TypeVar
 
+from pyspark import SparkContext
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-Constant = str | int | float | date | None
+T = TypeVar("T")
+
+ColumnOrName = Column | str
+Label = str | int | None
+
 
+def as_column(value: ColumnOrName) -> Column:
+    return F.col(value) if isinstance(value, str) else value
 
-def columns(**expressions: str) -> list[Column]:
-    """Named columns for ``select``, ``groupBy`` and ``agg``."""
-    return [F.expr(f"{expression} AS `{name}`") for name, expression in expressions.items()]
 
+def named(columns: Mapping[str, Column]) -> list[Column]:
+    """Each column under its key, for ``select``, ``groupBy`` and ``agg``."""
+    return [column.alias(name) for name, column in columns.items()]
 
-def assign(**expressions: str) -> dict[str, Column]:
-    """Named columns for ``withColumns``."""
-    return {name: F.expr(expression) for name, expression in expressions.items()}
 
+def one_row_each(records: Iterable[Mapping[str, Column]]) -> Column:
+    """For ``select``: turn every input row into one row per record. All records have the same keys."""
+    return F.inline(F.array(*(F.struct(*named(record)) for record in records)))
 
-def literal(value: Constant) -> str:
-    if value is None:
-        return "NULL"
-    if isinstance(value, str):
-        return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
-    if isinstance(value, date):
-        return f"DATE '{value.isoformat()}'"
-    return f"{value}D" if isinstance(value, float) else str(value)
 
+def computed_once(costly: Column) -> Column:
+    """``costly`` behind a generator, so that Spark does not copy it into each later filter on its result."""
+    return F.explode(F.array(costly))
 
-def literals(values: Iterable[Constant]) -> str:
-    """A comma-separated list, as inside ``IN (...)`` or ``array(...)``."""
-    return ", ".join(literal(value) for value in values)
+
+def built_once(rule: Callable[[], T]) -> Callable[[], T]:
+    """Keep the columns that ``rule`` builds for the life of the Spark context.
+
+    Every column operation is a call to the JVM, which adds up for the long rules that most jobs share.
+    """
+    build = lru_cache(maxsize=1)(lambda context: rule())
+    return wraps(rule)(lambda: build(SparkContext.getOrCreate()))
 
 
-def first_match(outcomes: Mapping[str, Constant], otherwise: Constant = None) -> str:
+def first_match(outcomes: Iterable[tuple[Column, Label | Column]], otherwise: Label = None) -> Column:
     """The outcome of the first condition that holds."""
-    branches = " ".join(f"WHEN {test} THEN {literal(value)}" for test, value in outcomes.items())
-    return f"CASE {branches} ELSE {literal(otherwise)} END"
+    first, *others = outcomes
+    chosen = F.when(*first)
+    for condition, outcome in others:
+        chosen = chosen.when(condition, outcome)
+    return chosen.otherwise(otherwise)
 
 
-def lookup(key: str, table: Mapping[Constant, Constant], otherwise: Constant = None) -> str:
-    return first_match({f"{key} = {literal(k)}": value for k, value in table.items()}, otherwise)
+def lookup(key: ColumnOrName, table: Mapping[Label, Label], otherwise: Label = None) -> Column:
+    """The entry of a short, fixed ``table`` for ``key``."""
+    key = as_column(key)
+    return first_match(((key == known, value) for known, value in table.items()), otherwise)
 
 
-def band(value: str, floors: Mapping[str, float], lowest: str) -> str:
+def band(value: ColumnOrName, floors: Mapping[str, float], lowest: str) -> Column:
     """The first label whose floor ``value`` reaches. Null falls in the lowest band."""
-    return first_match({f"{value} >= {literal(floor)}": name for name, floor in floors.items()}, lowest)
+    value = as_column(value)
+    return first_match(((value >= floor, label) for label, floor in floors.items()), lowest)
 
 
-def traffic_light(value: str, yellow_from: str | int, red_from: str | int) -> str:
+def traffic_light(value: ColumnOrName, yellow_from: Column | int, red_from: Column | int) -> Column:
     """Green, yellow or red for a measure in which more is worse."""
-    limits = {f"{value} < {yellow_from}": "verde", f"{value} < {red_from}": "amarelo"}
-    return first_match(limits, "vermelho")
+    value = as_column(value)
+    return F.when(value < yellow_from, "verde").when(value < red_from, "amarelo").otherwise("vermelho")
 
 
-def excess_light(count: str, past_total: str, past_days: str) -> str:
+def excess_light(count: str, past_total: str, past_days: str) -> Column:
     """Rate ``count`` against the daily mean ``past_total / past_days``, in whole numbers.
 
     Green up to the mean, yellow while the excess is below one or within a quarter of the mean.
     """
-    excess = f"({count} * {past_days} - {past_total})"
-    tolerable = f"{excess} < {past_days} OR 4 * {excess} <= {past_total}"
-    return first_match({f"{excess} <= 0": "verde", tolerable: "amarelo"}, "vermelho")
+    total, days = F.col(past_total), F.col(past_days)
+    excess = F.col(count) * days - total
+    return F.when(excess <= 0, "verde").when((excess < days) | (4 * excess <= total), "amarelo").otherwise("vermelho")
 
 
-def percent(part: str, whole: str) -> str:
+def or_zero(value: ColumnOrName) -> Column:
+    return F.coalesce(value, F.lit(0))
+
+
+def sum_where(condition: Column, amount: ColumnOrName) -> Column:
+    """Aggregate: the sum of ``amount`` over a group's rows that meet ``condition``; 0 if none does."""
+    return F.sum(F.when(condition, as_column(amount)).otherwise(0))
+
+
+def percent(part: ColumnOrName, whole: ColumnOrName) -> Column:
     """``part`` as a percentage of ``whole``; null if that is null or 0."""
-    return f"try_divide(100D * ({part}), {whole})"
+    return F.try_divide(100.0 * as_column(part), whole)
 
 
-def percent_where(condition: str) -> str:
+def percent_where(condition: Column) -> Column:
     """Aggregate: the percentage of a group's rows that meet ``condition``."""
-    return percent(f"count_if({condition})", "count(*)")
+    return percent(F.count_if(condition), F.count("*"))
+
+
+def percent_above(value: ColumnOrName, base: ColumnOrName) -> Column:
+    """By how many percent ``value`` exceeds ``base``; null if that is null or 0."""
+    return percent(as_column(value).cast("double") - as_column(base), base)
 
 
-def percent_above(value: str, base: str) -> str:
-    return percent(f"double({value}) - ({base})", base)
+def is_finite(value: ColumnOrName) -> Column:
+    """Spark orders NaN above infinity, so one comparison rules out both."""
+    return F.abs(value) < float("inf")
 
 
-def is_finite(value: str) -> str:
-    return f"(abs({value}) < double('infinity'))"
+def whole_quotient(dividend: ColumnOrName, divisor: Column | int) -> Column:
+    """Exact integer division, towards zero."""
+    return F.call_function("div", dividend, F.lit(divisor))
 
 
-def two_decimals(dividend: str, divisor: str, precision: int) -> str:
+def two_decimals(dividend: Column, divisor: Column, precision: int) -> Column:
     """The exact quotient of two whole numbers, to two decimals with halves away from zero.
 
     Decimal division would round twice, so the hundredths come from an integer division. The result
     is null if ``divisor`` is 0 or the quotient needs more than ``precision`` digits.
     """
-    size, count = f"abs(CAST({dividend} AS DECIMAL(32)))", f"CAST({divisor} AS DECIMAL(19))"
-    hundredths = f"if({dividend} < 0, -1, 1) * ((200 * {size} + {count}) div (2 * {count}))"
-    fits = f"{size} < {count} * {10 ** (precision - 2)}"
-    return f"if({fits}, try_cast({hundredths} * 0.01 AS DECIMAL({precision}, 2)), NULL)"
+    size, count = F.abs(dividend.cast("decimal(32)")), divisor.cast("decimal(19)")
+    hundredths = F.when(dividend < 0, -1).otherwise(1) * whole_quotient(200 * size + count, 2 * count)
+    quotient = (hundredths.cast("decimal(19)") / 100).try_cast(f"decimal({precision}, 2)")
+    return F.when(size < count * 10 ** (precision - 2), quotient)

@@ -1,17 +1,11 @@
 """What the columns of an incident mean: priority, shift, asset, deadline state and risk band."""
 
-from itertools import chain
-
-from vigia.domain import (
-    CLOSED_STATUSES,
-    DEADLINE_HOURS,
-    HIGH_PRIORITY,
-    SEED,
-    SELF_CLOSED,
-    SHORT_PRIORITIES,
-)
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from vigia.domain import CLOSED_STATUSES, DEADLINE_HOURS, HIGH_PRIORITY, SEED, SELF_CLOSED, SHORT_PRIORITIES
 from vigia.functions.calendar import shift_code, shift_name
-from vigia.functions.expressions import band, first_match, literal, literals, lookup
+from vigia.functions.expressions import ColumnOrName, as_column, band, built_once, lookup
 from vigia.functions.strings import contains_any_case, equals_any_case, fold
 
 # Ways to write a priority, in the order in which they are looked for.
@@ -28,9 +22,11 @@ PRIORITY_KEYS = {
     "muito baixa": "P5",
 }
 
-# What exports hold in place of a missing asset or a missing parent.
+# What exports hold in place of a missing asset.
 ITEM_PLACEHOLDERS = ("", "NAN", "NONE", "NULL", "<NA>", "-", "SEM_IC", "SEM IC")
-PARENT_PLACEHOLDERS = (
+
+# What exports hold in place of a missing parent, product or team.
+NAME_PLACEHOLDERS = (
     "",
     "nan",
     "none",
@@ -55,59 +51,97 @@ DEADLINE_STATES = {
     "sem_prazo": "Sem prazo definido",
 }
 
-IS_ELIGIBLE = "entrou_kpi = 'SIM'"
-IS_CLOSED = f"status IN ({literals(CLOSED_STATUSES)})"
-IS_SELF_CLOSED = f"(status <=> {literal(SELF_CLOSED)})"
-IS_HUMAN_WORK = f"(NOT {IS_SELF_CLOSED})"
-IS_HIGH_PRIORITY = f"(prioridade <=> {literal(HIGH_PRIORITY)})"
-IS_NOISE_REGIME = contains_any_case("regime", ["ruído", "ruido"])
-IS_PROBE_ALERT = f"({contains_any_case('descricao_resumida', ['Application Monitoring'])} <=> true)"
-OPENING_SHIFT = f"coalesce({shift_name(shift_code('aberto'))}, 'Sem horário')"
 
+def is_eligible() -> Column:
+    """The incident counts for the deadline target."""
+    return F.col("entrou_kpi") == "SIM"
+
+
+def is_closed() -> Column:
+    return F.col("status").isin(*CLOSED_STATUSES)
+
+
+def is_self_closed() -> Column:
+    """The alert cleared by itself. Every other incident, also one without status, took a person's time."""
+    return F.col("status").eqNullSafe(SELF_CLOSED)
+
+
+def is_high_priority() -> Column:
+    return F.col("prioridade").eqNullSafe(HIGH_PRIORITY)
+
+
+def is_noise(regime: ColumnOrName) -> Column:
+    """The regime is named as automatic noise, which needs no people."""
+    return contains_any_case(regime, ["ruído", "ruido"])
 
-def short_priority(label: str) -> str:
-    """P1 to P5 however the priority was typed; text that names none is kept, and null is '-'."""
-    text = fold(label)
-    meanings = f"map({literals(chain.from_iterable(PRIORITY_KEYS.items()))})"
+
+def probe_alert_flag() -> Column:
+    """1 for the alerts of the application probe, whose share of a day says much about the next days."""
+    return contains_any_case("descricao_resumida", ["Application Monitoring"]).eqNullSafe(True).cast("int")
+
+
+def opening_day() -> Column:
+    return F.to_date("aberto").alias("data")
+
+
+@built_once
+def opening_shift() -> Column:
+    return F.coalesce(shift_name(shift_code("aberto")), F.lit("Sem horário"))
+
+
+@built_once
+def short_priority() -> Column:
+    """P1 to P5 however ``prioridade`` was typed; text that names none is kept, and null is '-'.
+
+    Standard labels are settled by the first step, so only odd spellings pay for the others.
+    """
+    text = fold("prioridade")
+    meanings = F.map_from_arrays(F.lit(list(PRIORITY_KEYS)), F.lit(list(PRIORITY_KEYS.values())))
     # The first group moves up to the first listed key that occurs; the second reads that key.
     seek = "|".join(f".*(?={key})" for key in PRIORITY_KEYS)
-    contained = literal(f"(?s)^(?:{seek})({'|'.join(PRIORITY_KEYS)})")
-    return f"""coalesce(
-        {lookup(label, dict(zip(DEADLINE_HOURS, SHORT_PRIORITIES)))},
-        {meanings}[trim(substring_index({text}, '-', 1))],
-        {meanings}[regexp_extract({text}, {contained})],
-        trim({label}),
-        '-')"""
+    return F.coalesce(
+        lookup("prioridade", dict(zip(DEADLINE_HOURS, SHORT_PRIORITIES))),
+        meanings[F.trim(F.substring_index(text, "-", 1))],
+        meanings[F.regexp_extract(text, f"(?s)^(?:{seek})({'|'.join(PRIORITY_KEYS)})", 1)],
+        F.trim("prioridade"),
+        F.lit("-"),
+    )
 
 
-def deadline_hours(label: str) -> str:
-    """The deadline of a standard priority label; other labels have none."""
-    return lookup(label, DEADLINE_HOURS)
+@built_once
+def deadline_hours() -> Column:
+    """The deadline of a standard ``prioridade``; other labels have none."""
+    return lookup("prioridade", DEADLINE_HOURS)
 
 
-def short_deadline_hours(prio: str) -> str:
-    return lookup(prio, dict(zip(SHORT_PRIORITIES, DEADLINE_HOURS.values())))
+@built_once
+def short_deadline_hours() -> Column:
+    """The deadline of the short priority ``prio``."""
+    return lookup("prio", dict(zip(SHORT_PRIORITIES, DEADLINE_HOURS.values())))
 
 
-def deadline_state(used_pct: str) -> str:
-    states = {
-        f"{used_pct} IS NULL": DEADLINE_STATES["sem_prazo"],
-        f"{used_pct} >= 100": DEADLINE_STATES["estourado"],
-        f"{used_pct} >= 75": DEADLINE_STATES["perto"],
-    }
-    return first_match(states, DEADLINE_STATES["dentro"])
+def deadline_state(used_pct: ColumnOrName) -> Column:
+    """One of ``DEADLINE_STATES`` for the percentage of the deadline that has gone."""
+    used = as_column(used_pct)
+    return (
+        F.when(used.isNull(), DEADLINE_STATES["sem_prazo"])
+        .when(used >= 100, DEADLINE_STATES["estourado"])
+        .when(used >= 75, DEADLINE_STATES["perto"])
+        .otherwise(DEADLINE_STATES["dentro"])
+    )
 
 
-def names_something(text: str, placeholders: tuple[str, ...]) -> str:
-    return f"(NOT {equals_any_case(text, placeholders)})"
+def names_something(text: ColumnOrName, placeholders: tuple[str, ...]) -> Column:
+    return ~equals_any_case(text, placeholders)
 
 
-def dashboard_risk_band(score: str, scale: int = 1) -> str:
-    """The band of a score that runs from 0 to ``scale``."""
+def dashboard_risk_band(score: ColumnOrName, scale: int = 1) -> Column:
+    """The band that dashboards show for a score that runs from 0 to ``scale``."""
     return band(score, _rescaled(DASHBOARD_RISK_BANDS, scale), "Baixo")
 
 
-def model_risk_band(score: str, scale: int = 1) -> str:
+def model_risk_band(score: ColumnOrName, scale: int = 1) -> Column:
+    """The coarser band that the risk model exports."""
     return band(score, _rescaled(MODEL_RISK_BANDS, scale), "BAIXO")
 
 
@@ -115,9 +149,16 @@ def _rescaled(floors: dict[str, int], scale: int) -> dict[str, float]:
     return {name: floor * scale / 100 for name, floor in floors.items()}
 
 
-def lottery(purpose: str) -> str:
+def lottery(purpose: str) -> Column:
     """A random number per incident that survives reruns and retries and differs per ``purpose``."""
-    return f"xxhash64({SEED}, {literal(purpose)}, numero)"
+    return F.xxhash64(F.lit(SEED), F.lit(purpose), "numero")
+
+
+def random_part(purpose: str, parts: int) -> Column:
+    """A repeatable random number from 0 to ``parts - 1`` per incident."""
+    return F.pmod(lottery(purpose), F.lit(parts)).cast("int")
 
 
-HOLDOUT = f"if(pmod({lottery('holdout')}, 5) = 0, 'teste', 'treino')"
+def holdout() -> Column:
+    """'teste' for a repeatable random fifth of the incidents, else 'treino'."""
+    return F.when(random_part("holdout", 5) == 0, "teste").otherwise("treino")

@@ -1,42 +1,87 @@
-"""Comparisons of hand-typed text that ignore case or accents."""
+"""Hand-typed text: comparisons that ignore case or accents, and numbers in Brazilian notation."""
 
 import re
 import unicodedata
 from collections.abc import Iterable
+from functools import cache
 
-from vigia.functions.expressions import literal
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
+from vigia.functions.expressions import ColumnOrName, as_column
 
+_LATIN_LETTERS = [*range(0x41, 0x250), *range(0x1E00, 0x1F00)]
+
+# Characters beyond the first two Unicode planes never decompose into ASCII.
+_BEYOND_ASCII = range(0x80, 0x20000)
+
+
+@cache
 def _plain_letters() -> dict[str, str]:
     """Every capital or accented Latin letter, with the small ASCII letter it is built on."""
-    latin = map(chr, [*range(0x41, 0x250), *range(0x1E00, 0x1F00)])
-    bases = {letter: unicodedata.normalize("NFD", letter)[0].lower() for letter in latin}
+    bases = {letter: unicodedata.normalize("NFD", letter)[0].lower() for letter in map(chr, _LATIN_LETTERS)}
     return {letter: base for letter, base in bases.items() if base != letter and base.isascii()}
 
 
-_PLAIN_LETTERS = _plain_letters()
+def fold(text: ColumnOrName) -> Column:
+    """``text`` in small letters and without accents, composed or not."""
+    letters = _plain_letters()
+    return F.regexp_replace(F.translate(text, "".join(letters), "".join(letters.values())), r"\p{M}", "")
+
 
+def ascii_form(text: str) -> str:
+    """What is left of ``text`` in ASCII after Unicode decomposition (NFKD)."""
+    return unicodedata.normalize("NFKD", text).encode("ascii", "ignore").decode()
+
+
+@cache
+def _ascii_forms() -> dict[str, str]:
+    composed = filter(unicodedata.decomposition, map(chr, _BEYOND_ASCII))
+    return {character: form for character in composed if (form := ascii_form(character))}
 
-def fold(text: str) -> str:
-    """``text`` in small letters and without accents, composed or not."""
-    letters, bases = "".join(_PLAIN_LETTERS), "".join(_PLAIN_LETTERS.values())
-    return rf"regexp_replace(translate({text}, '{letters}', '{bases}'), '\\p{{M}}', '')"
 
+def to_ascii(text: Column) -> Column:
+    """``ascii_form`` for a column. Spark cannot decompose, but the rule works character by character.
 
-def any_case_pattern(fragments: Iterable[str]) -> str:
-    """A regular expression that finds any of ``fragments`` literally, in any case."""
+    Most characters become one other ('é'), a few become several ('ﬁ'), and the rest vanish.
+    """
+    single = {character: form for character, form in _ascii_forms().items() if len(form) == 1}
+    several = "\n".join(f"{character}\t{form}" for character, form in _ascii_forms().items() if len(form) > 1)
+    spelled_out = F.str_to_map(F.lit(several), F.lit("\n"), F.lit("\t"))
+
+    def in_ascii(piece: Column) -> Column:
+        return F.when(F.ascii(piece) < 128, piece).otherwise(spelled_out[piece])
+
+    translated = F.translate(text, "".join(single), "".join(single.values()))
+    pieces = F.regexp_extract_all(translated, F.lit(r"\p{ASCII}+|\P{ASCII}"), 0)
+    return F.when(F.octet_length(text) == F.length(text), text).otherwise(
+        F.array_join(F.transform(pieces, in_ascii), "")
+    )
+
+
+def _any_case(fragments: Iterable[str]) -> str:
     return "(?iu:" + "|".join(re.escape(fragment) for fragment in fragments) + ")"
 
 
-def matches(text: str, pattern: str) -> str:
+def matches(text: ColumnOrName, pattern: str) -> Column:
     """Whether the whole of ``text`` matches the regular expression."""
-    whole = rf"^(?:{pattern})\z"
-    return f"({text} RLIKE {literal(whole)})"
+    return as_column(text).rlike(rf"^(?:{pattern})\z")
+
+
+def equals_any_case(text: ColumnOrName, values: Iterable[str]) -> Column:
+    return matches(text, _any_case(values))
+
+
+def contains_any_case(text: ColumnOrName, fragments: Iterable[str]) -> Column:
+    return as_column(text).rlike(_any_case(fragments))
 
 
-def equals_any_case(text: str, values: Iterable[str]) -> str:
-    return matches(text, any_case_pattern(values))
+def read_brazilian_number(text: ColumnOrName) -> Column:
+    """The value of a text such as '1.250,5 %'; null if it is not a number."""
+    plain = F.translate(text, ",% .", ".")
+    return F.when(matches(plain, "-?[0-9]+([.][0-9]+)?"), plain.cast("double"))
 
 
-def contains_any_case(text: str, fragments: Iterable[str]) -> str:
-    return f"({text} RLIKE {literal(any_case_pattern(fragments))})"
+def show_brazilian_number(value: ColumnOrName, decimals: int) -> Column:
+    """A number as in '1.234,5'."""
+    return F.translate(F.format_number(value, decimals), ",.", ".,")

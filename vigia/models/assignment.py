@@ -3,141 +3,124 @@
 from dataclasses import dataclass
 from typing import Self
 
-from pyspark.ml import Model
-from pyspark.ml.classification import (
-    DecisionTreeClassificationModel,
-    DecisionTreeClassifier,
-    NaiveBayes,
-    NaiveBayesModel,
-)
+from pyspark.ml.classification import NaiveBayes, NaiveBayesModel
 from pyspark.ml.feature import HashingTF
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vigia.domain import SEED
-from vigia.functions.expressions import assign, columns
-from vigia.functions.incident import HOLDOUT
-from vigia.models.attributes import ATTRIBUTES, AttributeSpace, frequent_values, with_attributes
-from vigia.models.kmeans import with_sparse_vector
-from vigia.models.training import IS_TRAINING, for_many_passes
-from vigia.operators.ranking import top
-from vigia.session import materialize
+from vigia.functions.incident import holdout
+from vigia.models.attributes import ATTRIBUTES, frequent_values, with_attributes
+from vigia.models.training import IS_TRAINING
+from vigia.session import materialize, on_all_cores
 from vigia.sources.logs import read_regimes, read_themes
 from vigia.sources.store import Store
-from vigia.sources.tables import read_incidents
+from vigia.text.cleaning import read_titles
 from vigia.warehouse.silver import read_silver
 
 THEME_MODEL = "modelos/atribuicao_tema"
 REGIME_MODEL = "modelos/atribuicao_regime"
 
-# These bound the size of a model: the most frequent labels it can give, and the slots that words hash to.
-MAX_LABELS = 500
-WORD_SLOTS = 1 << 15
+# A model holds one weight per label and per slot that tokens hash to.
+MAX_LABELS = 1000
+TOKEN_SLOTS = 1 << 15
 
 
-def with_published_label(incidents: DataFrame, labels: DataFrame, label: str) -> DataFrame:
-    """Add the column ``label`` and ``conjunto``: unlabelled, held out or for training."""
-    role = assign(conjunto=f"if({label} IS NULL, 'sem_rotulo', {HOLDOUT})")
-    return materialize(incidents.join(labels, "numero", "left").withColumns(role))
-
-
-def _known_labels(training: DataFrame, label: str) -> list:
-    return sorted(row[label] for row in top(training.groupBy(label).count(), MAX_LABELS, f"count DESC, {label}").collect())
-
-
-def _with_class_index(rows: DataFrame, label: str, labels: list) -> DataFrame:
-    return rows.withColumn("label", F.array_position(F.lit(labels), F.col(label)) - 1).where("label >= 0")
-
-
-def _with_predicted_label(vectors: DataFrame, classifier: Model | None, labels: list, name: str, kind: str) -> DataFrame:
-    if classifier is None:
-        return vectors.withColumn(name, F.lit(None).cast(kind))
-    return classifier.transform(vectors).withColumn(name, F.lit(labels)[F.col("prediction").cast("int")].cast(kind))
-
-
-def _with_word_vector(incidents: DataFrame) -> DataFrame:
-    # Going through capitals also equates letters such as 'ß' and 'ss'.
-    words = assign(words=r"regexp_extract_all(lower(upper(coalesce(descricao_resumida, ''))), '\\p{L}{2,}', 0)")
-    hashing = HashingTF(numFeatures=WORD_SLOTS, binary=True, inputCol="words", outputCol="features")
-    return hashing.transform(incidents.withColumns(words))
+def _with_token_vector(rows: DataFrame, tokens: Column) -> DataFrame:
+    hashing = HashingTF(numFeatures=TOKEN_SLOTS, binary=True, inputCol="tokens", outputCol="features")
+    return hashing.transform(rows.withColumn("tokens", tokens))
 
 
 @dataclass(frozen=True)
-class ThemeClassifier:
-    """Naive Bayes on the words of the title: one pass to learn, and little troubled by wrong labels."""
+class LabelClassifier:
+    """Naive Bayes on an array of tokens: one pass to learn, and little troubled by wrong labels.
 
-    themes: list[int]
+    ``column`` names the label and ``kind`` its type. Without any training row there is no ``bayes``.
+    """
+
+    column: str
+    kind: str
+    labels: list
     bayes: NaiveBayesModel | None
 
     @classmethod
-    def fit(cls, training: DataFrame) -> Self:
-        if not (themes := _known_labels(training, "tema")):
-            return cls([], None)
-        return cls(themes, NaiveBayes(smoothing=0.1).fit(_with_word_vector(_with_class_index(training, "tema", themes))))
+    def fit(cls, training: DataFrame, column: str, tokens: Column) -> Self:
+        labels = sorted(row[0] for row in training.select(column).distinct().head(MAX_LABELS + 1))
+        if len(labels) > MAX_LABELS:
+            raise ValueError(f"{column} has more than {MAX_LABELS} values, which no clustering here produces.")
+        indexed = training.withColumn("label", F.array_position(F.lit(labels), F.col(column)) - 1)
+        bayes = NaiveBayes(smoothing=0.01).fit(_with_token_vector(indexed, tokens)) if labels else None
+        return cls(column, dict(training.dtypes)[column], labels, bayes)
 
     @classmethod
-    def load(cls, store: Store) -> Self:
-        themes = store.notes(THEME_MODEL)["themes"]
-        return cls(themes, NaiveBayesModel.load(f"{store.location(THEME_MODEL)}/bayes") if themes else None)
+    def load(cls, store: Store, name: str) -> Self:
+        notes = store.notes(name)
+        bayes = NaiveBayesModel.load(f"{store.location(name)}/bayes") if notes["labels"] else None
+        return cls(notes["column"], notes["kind"], notes["labels"], bayes)
 
-    def save(self, store: Store) -> None:
-        store.save_model(THEME_MODEL, {"bayes": self.bayes}, themes=self.themes)
+    def save(self, store: Store, name: str, **notes) -> None:
+        store.save_model(name, {"bayes": self.bayes}, column=self.column, kind=self.kind, labels=self.labels, **notes)
 
-    def assign(self, incidents: DataFrame) -> DataFrame:
-        """Add ``tema_previsto``."""
-        predicted = _with_predicted_label(_with_word_vector(incidents), self.bayes, self.themes, "tema_previsto", "bigint")
-        return predicted.select(*incidents.columns, "tema_previsto")
+    def assign(self, rows: DataFrame, tokens: Column) -> DataFrame:
+        """Add the predicted label as ``<column>_previsto``."""
+        predicted, label = rows, F.lit(None)
+        if self.bayes is not None:
+            predicted = self.bayes.transform(_with_token_vector(rows, tokens))
+            label = F.lit(self.labels)[F.col("prediction").cast("int")]
+        return predicted.select(*rows.columns, label.cast(self.kind).alias(f"{self.column}_previsto"))
 
 
-def theme_assignment(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Learn the published themes from titles, store the model and give every incident a theme."""
-    titles = read_incidents(spark, data_dir).select("numero", "descricao_resumida")
-    incidents = with_published_label(titles, read_themes(spark, data_dir), "tema")
-    classifier = ThemeClassifier.fit(incidents.where(IS_TRAINING))
-    classifier.save(Store(spark, out_dir))
-    return classifier.assign(incidents).select("numero", "tema", "conjunto", "tema_previsto")
+def _title_words() -> Column:
+    # Going through capitals also equates letters such as 'ß' and 'ss'.
+    title = F.lower(F.upper(F.nvl("descricao_resumida", F.lit(""))))
+    return F.regexp_extract_all(title, F.lit(r"\p{L}{2,}"), 0)
 
 
-@dataclass(frozen=True)
-class RegimeClassifier:
-    """A decision tree on the rows of ``with_attributes``."""
+def _attribute_tokens() -> Column:
+    return F.array(*(F.concat_ws("=", F.lit(name), name) for name in ATTRIBUTES))
 
-    space: AttributeSpace
-    regimes: list[str]
-    tree: DecisionTreeClassificationModel | None
 
-    @classmethod
-    def fit(cls, training: DataFrame, kept: dict[str, list[str]]) -> Self:
-        space = AttributeSpace.fit(training, kept)
-        if not (regimes := _known_labels(training, "regime")):
-            return cls(space, [], None)
-        merged = _with_class_index(training, "regime", regimes).groupBy(*ATTRIBUTES, "label").agg(*columns(peso="count(*)"))
-        examples = for_many_passes(space.encode(merged).drop(*ATTRIBUTES), ["indices", "valores", "label"])
-        tree = DecisionTreeClassifier(maxDepth=8, minWeightFractionPerNode=0.002, weightCol="peso", seed=SEED)
-        return cls(space, regimes, tree.fit(with_sparse_vector(examples, space.dimensions)))
+def _learn_and_assign(
+    incidents: DataFrame, labels: DataFrame, column: str, tokens: Column
+) -> tuple[LabelClassifier, DataFrame]:
+    role = F.when(F.isnull(column), "sem_rotulo").otherwise(holdout())
+    labelled = materialize(incidents.join(labels, "numero", "left").withColumn("conjunto", role))
+    classifier = LabelClassifier.fit(labelled.where(IS_TRAINING), column, tokens)
+    return classifier, classifier.assign(labelled, tokens).select("numero", column, "conjunto", f"{column}_previsto")
 
-    @classmethod
-    def load(cls, store: Store) -> Self:
-        regimes = store.notes(REGIME_MODEL)["regimes"]
-        tree = DecisionTreeClassificationModel.load(f"{store.location(REGIME_MODEL)}/arvore") if regimes else None
-        return cls(AttributeSpace.load(store, REGIME_MODEL), regimes, tree)
 
-    def save(self, store: Store) -> None:
-        self.space.save(store, REGIME_MODEL, {"arvore": self.tree}, regimes=self.regimes)
+def theme_assignment(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Give every incident one of the published themes by its title, without clustering again.
+
+    A new clustering would renumber the themes and invalidate their names. One row per incident with its published
+    theme, if any, the predicted one, and ``conjunto``: used for training, held out, or without label. The model is
+    stored for ``assign_themes``.
+    """
+    titles, themes = read_titles(spark, data_dir), read_themes(spark, data_dir)
+    classifier, assigned = _learn_and_assign(titles, themes, "tema", _title_words())
+    classifier.save(Store(spark, out_dir), THEME_MODEL)
+    return assigned
+
 
-    def assign(self, attributes: DataFrame) -> DataFrame:
-        """Add ``regime_previsto``."""
-        vectors = with_sparse_vector(self.space.encode(attributes), self.space.dimensions)
-        predicted = _with_predicted_label(vectors, self.tree, self.regimes, "regime_previsto", "string")
-        return predicted.select(*attributes.columns, "regime_previsto")
+def assign_themes(incidents: DataFrame, store: Store) -> DataFrame:
+    """Add ``tema_previsto`` to incidents that arrived after the stored model was trained."""
+    return LabelClassifier.load(store, THEME_MODEL).assign(incidents, _title_words())
 
 
 def regime_assignment(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Learn the published regimes from opening attributes, store the model and give every incident a regime."""
+    """Give every incident one of the published regimes by its opening attributes, without clustering again.
+
+    One row per incident with an opening time: its published regime, if any, the predicted one, and ``conjunto``:
+    used for training, held out, or without label. The model is stored for ``assign_regimes``.
+    """
     silver = read_silver(spark, data_dir)
     kept = frequent_values(silver)
-    attributes = with_attributes(silver, kept).select("numero", *ATTRIBUTES)
-    incidents = with_published_label(attributes, read_regimes(spark, data_dir), "regime")
-    classifier = RegimeClassifier.fit(incidents.where(IS_TRAINING), kept)
-    classifier.save(Store(spark, out_dir))
-    return classifier.assign(incidents).select("numero", "regime", "conjunto", "regime_previsto")
+    attributes = on_all_cores(with_attributes(silver, kept).select("numero", *ATTRIBUTES))
+    classifier, assigned = _learn_and_assign(attributes, read_regimes(spark, data_dir), "regime", _attribute_tokens())
+    classifier.save(Store(spark, out_dir), REGIME_MODEL, kept=kept)
+    return assigned
+
+
+def assign_regimes(silver: DataFrame, store: Store) -> DataFrame:
+    """The attributes and ``regime_previsto`` of silver rows that arrived after the stored model was trained."""
+    attributes = with_attributes(silver, store.notes(REGIME_MODEL)["kept"]).select("numero", *ATTRIBUTES)
+    return LabelClassifier.load(store, REGIME_MODEL).assign(attributes, _attribute_tokens())

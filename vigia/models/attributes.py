@@ -8,12 +8,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vigia.domain import HIGH_PRIORITY, PRIORITIES
-from vigia.functions.calendar import is_weekend
-from vigia.functions.expressions import assign, columns, literal
-from vigia.functions.incident import IS_PROBE_ALERT
+from vigia.functions.calendar import weekend_flag
+from vigia.functions.expressions import one_row_each
+from vigia.functions.incident import probe_alert_flag
 from vigia.operators.grids import by_dimension
 from vigia.operators.ranking import top, with_position
-from vigia.session import checkpoint, materialize
+from vigia.session import checkpoint, materialize, side_by_side
 from vigia.sources.store import Store
 from vigia.warehouse.silver import read_silver
 
@@ -26,14 +26,8 @@ TEXT_ATTRIBUTES = [
     "item_configuracao",
     "aberto_por",
 ]
-NUMERIC_ATTRIBUTES = {
-    "hora": "hour(aberto)",
-    "dia_semana": "weekday(aberto)",
-    "fim_de_semana": is_weekend("aberto"),
-    "mes": "month(aberto)",
-    "tem_am": f"int({IS_PROBE_ALERT})",
-}
-ATTRIBUTES = [*TEXT_ATTRIBUTES, *NUMERIC_ATTRIBUTES]
+NUMERIC_ATTRIBUTES = ["hora", "dia_semana", "fim_de_semana", "mes", "tem_am"]
+ATTRIBUTES = TEXT_ATTRIBUTES + NUMERIC_ATTRIBUTES
 
 # How many values each long-tailed attribute keeps, and what all others become.
 KEPT_VALUES = {"item_configuracao": 100, "categoria": 30, "subcategoria": 30}
@@ -43,7 +37,7 @@ OTHER = "OUTROS"
 def frequent_values(silver: DataFrame) -> dict[str, list[str]]:
     """The values that each long-tailed attribute keeps."""
     counts = by_dimension(silver.where("aberto IS NOT NULL"), list(KEPT_VALUES)).groupBy("dimensao", "valor").count()
-    leaders = top(counts, max(KEPT_VALUES.values()), "count DESC, valor", ["dimensao"]).collect()
+    leaders = top(counts, max(KEPT_VALUES.values()), [F.desc("count"), "valor"], ["dimensao"]).collect()
     return {
         name: sorted(row.valor for row in leaders if row.dimensao == name and row.posicao <= limit)
         for name, limit in KEPT_VALUES.items()
@@ -52,17 +46,47 @@ def frequent_values(silver: DataFrame) -> dict[str, list[str]]:
 
 def with_attributes(silver: DataFrame, kept: dict[str, list[str]]) -> DataFrame:
     """The dated incidents with all ``ATTRIBUTES``. The rare top priority joins the second."""
-    folded = {name: F.when(F.col(name).isin(values), F.col(name)).otherwise(OTHER) for name, values in kept.items()}
-    priority = f"if(prioridade = {literal(PRIORITIES[0])}, {literal(HIGH_PRIORITY)}, prioridade)"
-    return silver.where("aberto IS NOT NULL").withColumns(folded | assign(prioridade=priority, **NUMERIC_ATTRIBUTES))
+    priority = F.col("prioridade")
+    return silver.where("aberto IS NOT NULL").withColumns(
+        {
+            **{name: F.when(F.col(name).isin(values), F.col(name)).otherwise(OTHER) for name, values in kept.items()},
+            "prioridade": F.when(priority == PRIORITIES[0], HIGH_PRIORITY).otherwise(priority),
+            "hora": F.hour("aberto"),
+            "dia_semana": F.weekday("aberto"),
+            "fim_de_semana": weekend_flag("aberto"),
+            "mes": F.month("aberto"),
+            "tem_am": probe_alert_flag(),
+        }
+    )
 
 
 def clustering_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Prepare per-incident model inputs: rare values folded into one, calendar fields and a text flag."""
+    """Prepare the twelve attributes by which incidents are clustered into kinds of work.
+
+    One row per incident with an opening time: its classification, calendar fields and whether it is an alert of
+    the application probe. Rare assets and categories are folded into 'OUTROS', or each would pull a cluster of
+    its own.
+    """
     silver = read_silver(spark, data_dir)
     return with_attributes(silver, frequent_values(silver)).select("numero", *ATTRIBUTES)
 
 
+def _axis_moments(attributes: DataFrame) -> DataFrame:
+    """``media`` and ``desvio`` per axis. Numeric attributes are never null, so the fullest axis has all rows."""
+    entries = [{"atributo": F.lit(name), "valor": F.col(name), "x": F.lit(1)} for name in TEXT_ATTRIBUTES]
+    entries += [{"atributo": F.lit(name), "valor": F.lit(""), "x": F.col(name)} for name in NUMERIC_ATTRIBUTES]
+    weighted = F.col("peso").cast("double") * F.col("x")
+    sums = checkpoint(
+        attributes.select("peso", one_row_each(entries))
+        .where("valor IS NOT NULL")
+        .groupBy("atributo", "valor")
+        .agg(F.sum("peso").alias("rows"), F.sum(weighted).alias("total"), F.sum(weighted * F.col("x")).alias("squares"))
+    )
+    return sums.withColumn("n", sums.agg(F.max("rows")).scalar()).selectExpr(
+        "atributo", "valor", "total / n AS media", "sqrt(greatest(n * squares - total * total, 0)) / n AS desvio"
+    )
+
+
 @dataclass(frozen=True)
 class AttributeSpace:
     """One axis per value of a text attribute and per numeric attribute, each scaled to variance 1.
@@ -75,20 +99,10 @@ class AttributeSpace:
     axes: DataFrame
 
     @classmethod
-    def fit(cls, attributes: DataFrame, kept: dict[str, list[str]], weight: str = "1") -> Self:
-        """Measure the axes on rows of ``with_attributes``, each standing for ``weight`` incidents."""
-        entries = [f"{literal(name)}, {name}, 1D" for name in TEXT_ATTRIBUTES]
-        entries += [f"{literal(name)}, '', double({name})" for name in NUMERIC_ATTRIBUTES]
-        sums = checkpoint(
-            attributes.selectExpr(f"{weight} AS w", f"stack({len(entries)}, {', '.join(entries)}) AS (atributo, valor, x)")
-            .where("valor IS NOT NULL")
-            .groupBy("atributo", "valor")
-            .agg(*columns(present="sum(w)", total="sum(w * x)", squares="sum(w * x * x)"))
-        )
-        moments = columns(media="total / n", desvio="sqrt(greatest(n * squares - total * total, 0)) / n")
-        scaling = sums.withColumn("n", sums.selectExpr("max(present)").scalar()).select("atributo", "valor", *moments)
-        numbered = with_position(scaling, "atributo, valor").withColumns(assign(indice="int(posicao - 1)"))
-        return cls(kept, materialize(numbered.drop("posicao")))
+    def fit(cls, attributes: DataFrame, kept: dict[str, list[str]]) -> Self:
+        """Measure the axes on rows of ``with_attributes``, each standing for ``peso`` incidents."""
+        numbered = with_position(_axis_moments(attributes), ["atributo", "valor"])
+        return cls(kept, materialize(numbered.withColumn("indice", (F.col("posicao") - 1).cast("int")).drop("posicao")))
 
     @classmethod
     def load(cls, store: Store, name: str) -> Self:
@@ -103,31 +117,44 @@ class AttributeSpace:
         return self.axes.count()
 
     @cached_property
-    def varying_dimensions(self) -> int:
-        """The total variance, as every axis that varies has variance 1."""
-        return self.axes.where("desvio > 0").count()
+    def varying_axes(self) -> DataFrame:
+        return self.axes.where("desvio > 0")
+
+    @cached_property
+    def _numeric_axes(self) -> list:
+        return self.varying_axes.where(F.col("atributo").isin(NUMERIC_ATTRIBUTES)).collect()
 
     def encode(self, attributes: DataFrame) -> DataFrame:
         """Add each row's sparse point as ``indices`` and ``valores``. Null and unseen values add no entry."""
-        scaled = self.axes.where("desvio > 0").withColumns(assign(axis="struct(indice, 1 / desvio AS valor)"))
-        numeric = scaled.where(F.col("atributo").isin(*NUMERIC_ATTRIBUTES)).select("atributo", "axis").collect()
-        entries = {name: f"struct({axis.indice} AS indice, {name} * {literal(axis.valor)} AS valor)" for name, axis in numeric}
+        entries = {
+            name: F.struct(F.lit(index).alias("indice"), (F.col(name) / deviation).alias("valor"))
+            for name, _, _, deviation, index in self._numeric_axes
+        }
+        # All attributes join the same table, so that Spark needs to broadcast or shuffle it only once.
+        lookup = self.varying_axes.selectExpr("atributo || '=' || valor", "struct(indice, 1 / desvio AS valor)")
         encoded = attributes
         for name in TEXT_ATTRIBUTES:
-            entries[name] = f"{name}_axis"
-            own = scaled.where(f"atributo = {literal(name)}").selectExpr(f"valor AS {name}", f"axis AS {name}_axis")
-            encoded = encoded.join(own, name, "left")
+            entries[name] = F.col(f"{name}_axis")
+            keyed = encoded.withColumn("_axis", F.concat(F.lit(f"{name}="), name))
+            encoded = keyed.join(lookup.toDF("_axis", f"{name}_axis"), "_axis", "left")
         # Axes are numbered in the order of the attributes' names, and a sparse vector needs rising indices.
-        point = assign(point=f"array_compact(array({', '.join(entries[name] for name in sorted(entries))}))")
-        return encoded.withColumns(point).select(*attributes.columns, *columns(indices="point.indice", valores="point.valor"))
+        point = F.array_compact(F.array(*(entries[name] for name in sorted(entries))))
+        arrays = [F.col("point.indice").alias("indices"), F.col("point.valor").alias("valores")]
+        return encoded.withColumn("point", point).select(*attributes.columns, *arrays)
 
 
 def feature_scaling(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Store every incident's point and the space for later rows, and report the scaling of each axis."""
+    """Encode incidents as numeric points in which every attribute value weighs the same, for distance-based models.
+
+    Stores each incident's sparse point, and the space itself for rows that arrive later. Returns one row per axis
+    with its mean and population standard deviation; ``valor`` is empty for the numeric attributes.
+    """
     store, silver = Store(spark, out_dir), read_silver(spark, data_dir)
     kept = frequent_values(silver)
-    attributes = with_attributes(silver, kept)
+    attributes = with_attributes(silver, kept).select("numero", *ATTRIBUTES, F.lit(1).alias("peso"))
     space = AttributeSpace.fit(attributes, kept)
-    space.save(store, "modelos/espaco_atributos")
-    store.save("vetores_incidentes", space.encode(attributes).select("numero", "indices", "valores"))
+    points = space.encode(attributes).select("numero", "indices", "valores")
+    side_by_side(
+        spark, [lambda: space.save(store, "modelos/espaco_atributos"), lambda: store.save("vetores_incidentes", points)]
+    )
     return space.axes.drop("indice")

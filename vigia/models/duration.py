@@ -4,100 +4,147 @@ Durations run from seconds to months, so all models learn and are measured on ``
 """
 
 from collections.abc import Mapping
+from dataclasses import dataclass
 from functools import partial
+from typing import Self
 
-from pyspark.ml import Estimator
+from pyspark.ml import Estimator, PipelineModel
 from pyspark.ml.regression import GBTRegressor, LinearRegression, RandomForestRegressor
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vigia.domain import PRIORITIES, SEED
-from vigia.functions.calendar import is_weekend
-from vigia.functions.expressions import assign, columns, literals, lookup, percent_where
-from vigia.functions.incident import HOLDOUT, lottery
-from vigia.models.encoding import ModelInputs, with_feature_vector
+from vigia.functions.calendar import weekend_flag
+from vigia.functions.expressions import lookup, or_zero, percent_where
+from vigia.functions.incident import holdout
+from vigia.models.encoding import TargetCodes, fold, with_feature_vector
 from vigia.models.training import IS_TEST, IS_TRAINING, for_many_passes
 from vigia.operators.metrics import error_measures
 from vigia.operators.quantiles import exact_quantiles
 from vigia.operators.ranking import top
-from vigia.session import side_by_side
+from vigia.session import on_all_cores, side_by_side
 from vigia.sources.store import Store
 from vigia.warehouse.silver import read_silver
 
-INPUTS = ModelInputs(
-    attributes=("produto", "categoria", "grupo_designado"),
-    numbers=(
-        # A nonstandard priority counts as the middle one.
-        lookup("prioridade", {label: rank for rank, label in enumerate(PRIORITIES, start=1)}, 3),
-        "hour(aberto)",
-        is_weekend("aberto"),
-        "int(hour(aberto) < 8 OR hour(aberto) >= 18)",
-        "int(aberto_por <=> 'Monitoramento')",
-        "tem_pai",
-    ),
-)
+# With ``_numeric_inputs``, all that a model sees.
+TEXT_INPUTS = ("produto", "categoria", "grupo_designado")
 
+MODEL_NAME = "modelos/duracao"
+OFFICE_HOURS = (8, 17)
 TOLERANCES_MINUTES = (15, 30, 60, 120)
 
-# Equal rows merge only within random bags, or one bootstrap draw could leave a common input out altogether.
-_BAG = f"pmod({lottery('bag')}, 8)"
+
+def _numeric_inputs() -> list[Column]:
+    return [
+        # A nonstandard priority counts as the middle one.
+        lookup("prioridade", {label: rank for rank, label in enumerate(PRIORITIES, start=1)}, 3),
+        F.hour("aberto"),
+        weekend_flag("aberto"),
+        (~F.hour("aberto").between(*OFFICE_HOURS)).cast("int"),
+        F.col("aberto_por").eqNullSafe("Monitoramento").cast("int"),
+        F.col("tem_pai"),
+    ]
 
 
 def forest() -> RandomForestRegressor:
     return RandomForestRegressor(numTrees=200, maxDepth=7, minInstancesPerNode=5, seed=SEED)
 
 
-def duration_examples(silver: DataFrame) -> DataFrame:
-    return silver.where("aberto IS NOT NULL AND duracao >= 0").withColumns(assign(real="log1p(duracao)", conjunto=HOLDOUT))
-
+@dataclass(frozen=True)
+class DurationModels:
+    """Named regressors that share one encoding. Each predicts the distance from the training ``mean``."""
+
+    codes: TargetCodes
+    mean: float
+    names: list[str]
+    regressors: PipelineModel
+
+    @classmethod
+    def fit(cls, training: DataFrame, estimators: Mapping[str, Estimator]) -> Self:
+        """Rows with equal inputs are merged into weighted means, which least squares cannot tell apart.
+
+        They merge only within their fold, or one bootstrap draw could leave a common input out altogether.
+        """
+        codes = TargetCodes.fit(training, TEXT_INPUTS, "real")
+        merged = for_many_passes(
+            codes.encode(training, _numeric_inputs(), for_training=True)
+            .groupBy("inputs", fold().alias("fold"))
+            .agg(F.round(F.avg("real"), 9).alias("real"), F.count("*").alias("peso")),
+            ["inputs", "fold"],
+        )
+        mean = merged.selectExpr("round(sum(real * peso) / sum(peso), 9)").first()[0]
+        if mean is None:
+            return cls(codes, 0.0, list(estimators), PipelineModel([]))
+        centred = with_feature_vector(merged).withColumn("label", F.col("real") - mean)
+        fits = [
+            partial(estimator.setWeightCol("peso").setPredictionCol(name).fit, centred)
+            for name, estimator in estimators.items()
+        ]
+        return cls(codes, mean, list(estimators), PipelineModel(side_by_side(training.sparkSession, fits)))
+
+    @classmethod
+    def load(cls, store: Store) -> Self:
+        location, notes = store.location(MODEL_NAME), store.notes(MODEL_NAME)
+        codes = TargetCodes(TEXT_INPUTS, store.spark.read.parquet(f"{location}/codigos"))
+        return cls(codes, notes["mean"], notes["names"], PipelineModel.load(f"{location}/regressores"))
+
+    def save(self, store: Store) -> None:
+        parts = {"codigos": self.codes.table, "regressores": self.regressors}
+        store.save_model(MODEL_NAME, parts, mean=self.mean, names=self.names)
+
+    def predict(self, silver: DataFrame) -> DataFrame:
+        """Add one column of predicted logarithms per regressor to silver rows that have an opening time."""
+        if not self.regressors.stages:
+            return silver.withColumns(dict.fromkeys(self.names, F.lit(self.mean)))
+        predicted = self.regressors.transform(with_feature_vector(self.codes.encode(silver, _numeric_inputs())))
+        return predicted.select(*silver.columns, *((F.col(name) + self.mean).alias(name) for name in self.names))
 
-def with_predictions(examples: DataFrame, estimators: Mapping[str, Estimator]) -> DataFrame:
-    """Add the training mean as ``media`` and one column of predicted logarithms per named estimator.
 
-    Training rows with equal inputs are merged into weighted means, which least squares cannot tell apart. The
-    models learn the distance from the overall mean, so a tree whose bootstrap draws nothing predicts that mean.
-    """
-    training = examples.where(IS_TRAINING)
-    codes = INPUTS.learn_codes(training, "real")
-    bags = INPUTS.encode(training, codes, for_training=True).groupBy("inputs", *columns(bag=_BAG))
-    merged = for_many_passes(bags.agg(*columns(real="round(avg(real), 9)", peso="count(*)")), ["inputs", "bag"])
-    mean = merged.selectExpr("round(sum(real * peso) / sum(peso), 9)").first()[0]
-    if mean is None:
-        return examples.withColumns(dict.fromkeys(["media", *estimators], F.lit(0.0)))
-    centred = with_feature_vector(merged).withColumn("label", F.col("real") - mean)
-    fits = [
-        partial(estimator.setWeightCol("peso").setPredictionCol(name).fit, centred)
-        for name, estimator in estimators.items()
-    ]
-    predicted = with_feature_vector(INPUTS.encode(examples, codes))
-    for model in side_by_side(examples.sparkSession, fits):
-        predicted = model.transform(predicted)
-    return predicted.withColumns({"media": F.lit(mean)} | {name: F.col(name) + mean for name in estimators})
+def duration_examples(silver: DataFrame) -> DataFrame:
+    """The incidents with a usable duration, with its logarithm ``real`` and their side of the split."""
+    timed = silver.where("aberto IS NOT NULL AND duracao >= 0")
+    return timed.withColumns({"real": F.log1p("duracao"), "conjunto": holdout()})
 
 
 def prediction_errors(tested: DataFrame) -> DataFrame:
     """One row: the errors of the logarithms, the median error in hours and the shares within each tolerance."""
-    errors = tested.withColumns(
-        assign(real="log1p(duracao_real)", previsto="log1p(duracao_prevista)", off="abs(duracao_prevista - duracao_real)")
+    errors = tested.selectExpr(
+        "log1p(duracao_real) AS real",
+        "log1p(duracao_prevista) AS previsto",
+        "abs(duracao_prevista - duracao_real) AS off",
     )
-    within = {f"pct_ate_{minutes}min": percent_where(f"off <= {60 * minutes}") for minutes in TOLERANCES_MINUTES}
-    median = exact_quantiles(errors, ["conjunto"], "off", {"median": 0.5}).selectExpr("max(median) / 3600")
-    return error_measures(errors, **within).withColumn("erro_mediano_h", median.scalar())
+    within = [percent_where(F.col("off") <= 60 * limit).alias(f"pct_ate_{limit}min") for limit in TOLERANCES_MINUTES]
+    median = exact_quantiles(errors, [], "off", {"median": 0.5}).scalar()
+    return error_measures(errors, extras=within).withColumn("erro_mediano_h", median / 3600)
 
 
 def predict_durations(silver: DataFrame, store: Store) -> DataFrame:
-    """Train the forest, predict all incidents in seconds, and report and export the held-out ones."""
-    outcome = columns(duracao_real="duracao", conjunto="conjunto", duracao_prevista="greatest(expm1(floresta), 0)")
-    predicted = with_predictions(duration_examples(silver), {"floresta": forest()})
-    predictions = store.save("previsoes/duracao", predicted.select("numero", *outcome))
+    """Train and store the forest, predict all incidents in seconds, and report and export the held-out ones."""
+    model = DurationModels.fit(duration_examples(silver).where(IS_TRAINING), {"floresta": forest()})
+    predicted = model.predict(duration_examples(on_all_cores(silver))).selectExpr(
+        "numero", "duracao AS duracao_real", "conjunto", "greatest(expm1(floresta), 0) AS duracao_prevista"
+    )
+    predictions, _ = side_by_side(
+        store.spark, [lambda: store.save("previsoes/duracao", predicted), lambda: model.save(store)]
+    )
     tested = predictions.where(IS_TEST)
-    store.report("duracao", prediction_errors(tested))
-    store.export("previsoes/previsao_duracao", tested.orderBy(F.desc("duracao_prevista"), "numero"))
+    side_by_side(
+        store.spark,
+        [
+            lambda: store.report("duracao", prediction_errors(tested)),
+            lambda: store.export("previsoes/previsao_duracao", tested.orderBy(F.desc("duracao_prevista"), "numero")),
+        ],
+    )
     return predictions
 
 
 def duration_model(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Predict how long each incident takes to resolve."""
+    """Predict how long each incident takes to resolve, so that a shift knows what it can still finish.
+
+    A forest learns from four fifths of the incidents with a usable duration. Returns all of them with the real
+    and predicted seconds and their side of the split. The model, the held-out predictions and their errors are
+    stored.
+    """
     return predict_durations(read_silver(spark, data_dir), Store(spark, out_dir))
 
 
@@ -105,18 +152,24 @@ def compare_duration_models(silver: DataFrame) -> DataFrame:
     estimators = {
         "linear": LinearRegression(),
         "floresta": forest(),
-        "boosting": GBTRegressor(maxIter=100, maxDepth=3, stepSize=0.05, checkpointInterval=25, seed=SEED),
+        "boosting": GBTRegressor(maxIter=100, maxDepth=3, stepSize=0.05, checkpointInterval=6, seed=SEED),
     }
     names, examples = ["media", *estimators], duration_examples(silver)
-    tested = with_predictions(examples, estimators).where(IS_TEST).unpivot("real", names, "modelo", "previsto")
+    models = DurationModels.fit(examples.where(IS_TRAINING), estimators)
+    tested = models.predict(examples.where(IS_TEST)).withColumn("media", F.lit(models.mean))
     measured = (
-        examples.selectExpr(f"explode(array({literals(names)})) AS modelo", "count(*) AS incidentes")
-        .join(error_measures(tested, ["modelo"]), "modelo", "left")
-        .select("modelo", "incidentes", *columns(n_teste="coalesce(n, 0)"), "mae", "rmse", "r2")
+        examples.agg(F.count("*").alias("incidentes"))
+        .withColumn("modelo", F.explode(F.lit(names)))
+        .join(error_measures(tested.unpivot("real", names, "modelo", "previsto"), ["modelo"]), "modelo", "left")
+        .select("modelo", "incidentes", or_zero("n").alias("n_teste"), "mae", "rmse", "r2")
     )
-    return top(measured, len(names), "mae, modelo")
+    return top(measured, len(names), ["mae", "modelo"])
 
 
 def duration_model_benchmark(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Benchmark duration models against the training mean on the same held-out incidents."""
+    """Benchmark the duration forest against a linear model, boosted trees and the plain training mean.
+
+    All learn from the same incidents and are judged on the same held-out ones. One row per model with its errors
+    on the logarithm of the duration, ranked by mean absolute error.
+    """
     return compare_duration_models(read_silver(spark, data_dir))

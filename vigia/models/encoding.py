@@ -1,19 +1,23 @@
 """Turn text attributes into one number each, by how the target behaves for their values.
 
-There can be millions of assets, so one column per value would not fit a tree learner. Each value is
-replaced by its mean target relative to the overall mean, shrunk towards 0 when it is rare.
+There can be millions of assets, so one column per value would not fit a tree learner, and MLlib's encoders keep
+all values inside the model. Here the values stay in a table. Each is replaced by its mean target relative to the
+overall mean, shrunk towards 0 when it is rare; null and unseen values get 0.
 """
 
+from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import cached_property
+from typing import Self
 
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from vigia.functions.expressions import assign, columns, literal
-from vigia.functions.incident import lottery
+from vigia.functions.expressions import or_zero, sum_where
+from vigia.functions.incident import random_part
 from vigia.operators.grids import by_dimension
-from vigia.operators.ranking import top
+from vigia.operators.joins import fits_broadcast
 from vigia.session import checkpoint
 
 FOLDS = 5
@@ -21,45 +25,48 @@ FOLDS = 5
 # A value seen this many times keeps half of its effect.
 SHRINKAGE = 20
 
-# This bounds the broadcast codes. Less frequent values encode like null or unseen ones, as 0.
-VALUES_PER_ATTRIBUTE = 50_000
 
-_FOLD = f"pmod({lottery('fold')}, {FOLDS})"
+def fold() -> Column:
+    return random_part("fold", FOLDS)
+
+
+def _code_without(left_out: int) -> Column:
+    """Aggregate. Rounding removes the noise of summing in another order, so that training is repeatable."""
+    counts = F.col("fold") != left_out
+    return F.round(sum_where(counts, "excess") / (F.count_if(counts) + SHRINKAGE), 6)
 
 
 @dataclass(frozen=True)
-class ModelInputs:
-    """All that a model may see: the text columns ``attributes`` and the expressions ``numbers``."""
-
-    attributes: tuple[str, ...]
-    numbers: tuple[str, ...]
-
-    def learn_codes(self, training: DataFrame, target: str) -> DataFrame:
-        """Per attribute and value its ``codes``: one without each fold in turn, and last one from all rows."""
-        centred = (
-            training.withColumn("overall", training.selectExpr(f"avg({target})").scalar())
-            .withColumns(assign(fold=_FOLD, excess=f"{target} - overall"))
-        )
-        codes = ", ".join(
-            f"round(sum(if(fold != {fold}, excess, 0)) / (count_if(fold != {fold}) + {SHRINKAGE}), 6)"
-            for fold in range(FOLDS + 1)
-        )
-        values = (
-            by_dimension(centred, self.attributes, "fold", "excess")
-            .groupBy("dimensao", "valor")
-            .agg(*columns(count="count(*)", codes=f"array({codes})"))
-        )
-        return checkpoint(top(values, VALUES_PER_ATTRIBUTE, "count DESC, valor", ["dimensao"]).drop("count", "posicao"))
-
-    def encode(self, rows: DataFrame, codes: DataFrame, for_training: bool = False) -> DataFrame:
-        """Add the array ``inputs``. Training rows get codes learned without their fold, hiding their own target."""
+class TargetCodes:
+    """``table`` has, per attribute and value, one code learned without each fold, and last one from all rows."""
+
+    attributes: Sequence[str]
+    table: DataFrame
+
+    @classmethod
+    def fit(cls, training: DataFrame, attributes: Sequence[str], target: str) -> Self:
+        excess = F.col(target) - training.agg(F.avg(target)).scalar()
+        values = by_dimension(training.withColumns({"fold": fold(), "excess": excess}), attributes, "fold", "excess")
+        codes = F.array(*map(_code_without, range(FOLDS + 1)))
+        return cls(attributes, checkpoint(values.groupBy("dimensao", "valor").agg(codes.alias("codes"))))
+
+    @cached_property
+    def _is_small(self) -> dict[str, bool]:
+        return dict(self.table.groupBy("dimensao").agg(fits_broadcast(self.table)).collect())
+
+    def encode(self, rows: DataFrame, numbers: Sequence[Column], for_training: bool = False) -> DataFrame:
+        """Add the array ``inputs``: the attributes' codes, then ``numbers``.
+
+        Training rows get codes learned without their fold, which hides their own target. An attribute with too
+        many values to broadcast is joined by shuffle, where adaptive execution splits its popular values.
+        """
         encoded = rows
         for name in self.attributes:
-            own = codes.where(f"dimensao = {literal(name)}").selectExpr(f"valor AS {name}", f"codes AS {name}_codes")
-            encoded = encoded.join(F.broadcast(own), name, "left")
-        choice = _FOLD if for_training else FOLDS
-        inputs = [f"coalesce({name}_codes[{choice}], 0)" for name in self.attributes] + list(self.numbers)
-        return encoded.select(*rows.columns, *columns(inputs=f"array({', '.join(inputs)})"))
+            own = self.table.where(F.col("dimensao") == name).select("valor", "codes").toDF(name, f"{name}_codes")
+            encoded = encoded.join(F.broadcast(own) if self._is_small.get(name, True) else own, name, "left")
+        choice = fold() if for_training else FOLDS
+        codes = [or_zero(F.col(f"{name}_codes")[choice]) for name in self.attributes]
+        return encoded.select(*rows.columns, F.array(*codes, *numbers).alias("inputs"))
 
 
 def with_feature_vector(encoded: DataFrame) -> DataFrame:

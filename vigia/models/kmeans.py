@@ -1,17 +1,10 @@
-"""K-means on weighted sparse points, and exact measures of the clusters it finds.
+"""K-means on sparse points that each stand for ``peso`` equal incidents."""
 
-A point has the arrays ``indices`` and ``valores`` and stands for ``peso`` equal incidents. The mean squared
-distance from a point to a cluster's members is its squared distance to their mean plus their variance, so
-the silhouette of all incidents needs neither pairs of points nor a sample.
-"""
-
-from dataclasses import dataclass
 from functools import partial
 from itertools import count
-from typing import Self
+from threading import Semaphore
 
 import numpy as np
-import pyarrow as pa
 from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import DataFrame
@@ -19,112 +12,42 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from vigia.domain import SEED
-from vigia.functions.expressions import columns
+from vigia.functions.expressions import named
 from vigia.session import side_by_side
 
 MAX_ITERATIONS = 300
 MAX_ATTEMPTS = 5
 
+# Every running fit caches its own copy of the points.
+_FITS_AT_ONCE = Semaphore(6)
+
 
 def with_sparse_vector(points: DataFrame, dimensions: int) -> DataFrame:
-    """Add the MLlib vector ``features``. Its JSON form is the one way to build a sparse one within the JVM."""
-    fields = f"named_struct('type', 0, 'size', {max(dimensions, 1)}, 'indices', indices, 'values', valores)"
-    wrapped = F.from_json(F.expr(f"to_json(named_struct('vector', {fields}))"), StructType().add("vector", VectorUDT()))
-    return points.withColumn("features", wrapped["vector"])
+    """Add ``indices`` and ``valores`` as the MLlib vector ``features``.
+
+    Its JSON form is the one way to build a sparse vector without leaving the JVM.
+    """
+    parts = {"type": F.lit(0), "size": F.lit(dimensions or 1), "indices": F.col("indices"), "values": F.col("valores")}
+    as_json = F.to_json(F.struct(F.struct(*named(parts)).alias("vector")))
+    return points.withColumn("features", F.from_json(as_json, StructType().add("vector", VectorUDT()))["vector"])
 
 
 def fit_kmeans(points: DataFrame, k: int, starts: int = 1, init: str = "k-means||") -> KMeansModel:
-    """The tightest of several starts, each run to convergence. Starts that leave a cluster empty are redone."""
+    """The tightest of several starts, each run to convergence; its predictions are called ``cluster``.
+
+    Starts that leave a cluster empty are redone, unless every point already lies on a centre.
+    """
 
     def fit(seed: int) -> KMeansModel:
         settings = {"initMode": init, "maxIter": MAX_ITERATIONS, "weightCol": "peso", "predictionCol": "cluster"}
-        # The block solver fails when there are fewer distinct points than clusters.
-        return KMeans(k=k, seed=seed, solver="row", **settings).fit(points)
+        with _FITS_AT_ONCE:
+            # The block solver fails when there are fewer distinct points than clusters.
+            return KMeans(k=k, seed=seed, solver="row", **settings).fit(points)
 
-    seeds, possible = count(SEED), min(k, points.count())
+    seeds = count(SEED)
     for _ in range(MAX_ATTEMPTS):
         models = side_by_side(points.sparkSession, [partial(fit, next(seeds)) for _ in range(starts)])
         best = min(models, key=lambda model: model.summary.trainingCost)
-        if np.count_nonzero(best.summary.clusterSizes) >= possible or best.summary.trainingCost < 1e-9:
+        if best.summary.trainingCost < 1e-9 or np.count_nonzero(best.summary.clusterSizes) == k:
             break
     return best
-
-
-@dataclass(frozen=True)
-class Separation:
-    """How well clusters stand apart. None where a measure is not defined."""
-
-    silhouette: float | None = None
-    davies_bouldin: float | None = None
-    calinski_harabasz: float | None = None
-
-
-@dataclass(frozen=True)
-class ClusterShapes:
-    """Number, size, mean and variance of each cluster that has points."""
-
-    clusters: np.ndarray
-    sizes: np.ndarray
-    means: np.ndarray
-    variances: np.ndarray
-
-    @classmethod
-    def of(cls, assigned: DataFrame, dimensions: int) -> Self:
-        """One pass sums the points per cluster and axis; axis -1 counts them."""
-        entries = "inline(arrays_zip(array_append(indices, -1), array_append(valores, 1D))) AS (axis, x)"
-        sums = (
-            assigned.selectExpr("cluster", "peso", entries)
-            .groupBy("cluster", "axis")
-            .agg(*columns(total="sum(peso * x)", squares="sum(peso * x * x)"))
-            .toArrow()
-        )
-        clusters, row = np.unique(sums["cluster"], return_inverse=True)
-        totals, squares = np.zeros((2, len(clusters), dimensions + 1))
-        totals[row, sums["axis"]], squares[row, sums["axis"]] = sums["total"], sums["squares"]
-        sizes = totals[:, -1]
-        means = totals[:, :-1] / sizes[:, None]
-        mean_squares = squares[:, :-1].sum(axis=1) / sizes
-        variances = mean_squares - (means**2).sum(axis=1)
-        return cls(clusters, sizes, means, np.where(variances > 1e-12 * mean_squares, variances, 0))
-
-    @property
-    def inertia(self) -> float:
-        return float(self.sizes @ self.variances)
-
-    def with_fit(self, assigned: DataFrame) -> DataFrame:
-        """Add each point's ``distancia`` to the mean of its cluster and its ``silhueta``."""
-        shapes = assigned.sparkSession.sparkContext.broadcast((self.clusters, self.sizes, self.means, self.variances))
-
-        @F.arrow_udf("struct<distancia: double, silhueta: double>")
-        def fit(cluster: pa.Array, indices: pa.Array, values: pa.Array) -> pa.Array:
-            clusters, sizes, means, variances = shapes.value
-            point = np.arange(len(cluster))
-            owner, axis, x = point.repeat(indices.value_lengths()), np.asarray(indices.flatten()), np.asarray(values.flatten())
-            lengths = np.bincount(owner, x * x, len(point)) + (means**2).sum(axis=1)[:, None]
-            squared = lengths - 2 * np.array([np.bincount(owner, x * mean[axis], len(point)) for mean in means])
-            squared[squared < 1e-12 * lengths] = 0
-            own = np.searchsorted(clusters, cluster)
-            to_members = squared + variances[:, None]
-            inside = to_members[own, point] * sizes[own] / np.maximum(sizes[own] - 1, 1)
-            to_members[own, point] = np.inf
-            outside = to_members.min(axis=0)
-            scale = np.maximum(inside, outside)
-            defined = (sizes[own] > 1) & (scale > 0) & np.isfinite(scale)
-            silhouette = np.divide(outside - inside, scale, np.zeros(len(point)), where=defined)
-            return pa.StructArray.from_arrays([np.sqrt(squared[own, point]), silhouette], ["distancia", "silhueta"])
-
-        return assigned.withColumn("fit", fit("cluster", "indices", "valores")).select(*assigned.columns, "fit.*")
-
-    def separation(self, assigned: DataFrame) -> Separation:
-        """The silhouette is under squared Euclidean distance, which for unit vectors equals the cosine one."""
-        k, n = len(self.sizes), self.sizes.sum()
-        if k < 2:
-            return Separation()
-        sums = columns(distances="sum(peso * distancia)", silhouettes="sum(peso * silhueta)")
-        _, distances, silhouettes = np.array(sorted(self.with_fit(assigned).groupBy("cluster").agg(*sums).collect())).T
-        spreads = distances / self.sizes
-        apart = np.array([np.linalg.norm(self.means - mean, axis=1) for mean in self.means])
-        confusion = np.divide(spreads + spreads[:, None], apart, np.zeros_like(apart), where=apart > 1e-9)
-        between = self.sizes @ ((self.means - self.sizes @ self.means / n) ** 2).sum(axis=1)
-        variance_ratio = float(between * (n - k) / (self.inertia * (k - 1))) if self.inertia else None
-        return Separation(float(silhouettes.sum() / n), float(confusion.max(axis=1).mean()), variance_ratio)

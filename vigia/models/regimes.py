@@ -3,15 +3,16 @@
 from functools import partial
 
 import numpy as np
-from pyspark.ml.feature import PCA
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
-from vigia.functions.expressions import assign, columns, lookup
-from vigia.functions.incident import IS_HIGH_PRIORITY
+from vigia.functions.expressions import computed_once, lookup, or_zero
+from vigia.functions.incident import is_high_priority
 from vigia.models.attributes import ATTRIBUTES, AttributeSpace, frequent_values, with_attributes
-from vigia.models.kmeans import ClusterShapes, fit_kmeans, with_sparse_vector
+from vigia.models.kmeans import fit_kmeans, with_sparse_vector
 from vigia.models.training import for_many_passes
-from vigia.session import checkpoint, side_by_side
+from vigia.operators.clusters import ClusterShapes
+from vigia.session import checkpoint, on_all_cores, side_by_side, small_table
 from vigia.sources.store import Store
 from vigia.warehouse.silver import read_silver
 
@@ -23,6 +24,9 @@ STARTS = 4
 TRIED_KS = range(2, 11)
 KEPT_VARIANCE = 0.9
 
+# The covariance matrix is decomposed on one machine, and grows with the square of the axes.
+MAX_PCA_DIMENSIONS = 10_000
+
 # Standardising puts rare values very far out, where distance-weighted seeding would spend its centres.
 _SEEDING = "random"
 
@@ -30,16 +34,23 @@ _SEEDING = "random"
 def distinct_points(silver: DataFrame) -> tuple[AttributeSpace, DataFrame]:
     """The space and each distinct point in it, with its incidents (``peso``) and high-priority ones (``altas``)."""
     kept = frequent_values(silver)
-    attributes = with_attributes(silver.withColumns(assign(alta=IS_HIGH_PRIORITY)), kept)
-    merged = checkpoint(attributes.groupBy(ATTRIBUTES).agg(*columns(peso="count(*)", altas="count_if(alta)")))
-    space = AttributeSpace.fit(merged, kept, weight="peso")
-    points = for_many_passes(space.encode(merged).drop(*ATTRIBUTES), ["indices", "valores"])
-    return space, checkpoint(with_sparse_vector(points, space.dimensions))
+    merged = checkpoint(
+        with_attributes(silver.withColumn("alta", is_high_priority()), kept)
+        .groupBy(ATTRIBUTES)
+        .agg(F.count("*").alias("peso"), F.count_if("alta").alias("altas"))
+    )
+    space = AttributeSpace.fit(merged, kept)
+    return space, space.encode(merged).drop(*ATTRIBUTES)
+
+
+def _ready_for_kmeans(points: DataFrame, space: AttributeSpace) -> DataFrame:
+    return for_many_passes(with_sparse_vector(points, space.dimensions), ["indices", "valores"])
 
 
 def name_clusters(assigned: DataFrame) -> dict[int, str]:
     """Cluster numbers are arbitrary, so names follow from each cluster's profile."""
-    profiles = assigned.groupBy("cluster").agg(*columns(size="sum(peso)", critical="sum(altas) / sum(peso)")).collect()
+    figures = [F.sum("peso").alias("size"), (F.sum("altas") / F.sum("peso")).alias("critical")]
+    profiles = assigned.groupBy("cluster").agg(*figures).collect()
     largest, *others = sorted(profiles, key=lambda profile: (-profile.size, profile.cluster))
     others.sort(key=lambda profile: (-profile.critical, profile.cluster))
     return {profile.cluster: name for profile, name in zip([largest, *others], REGIME_NAMES)}
@@ -47,66 +58,107 @@ def name_clusters(assigned: DataFrame) -> dict[int, str]:
 
 def _assign_regimes(silver: DataFrame, store: Store) -> DataFrame:
     space, points = distinct_points(silver)
-    if points.isEmpty():
-        return silver.select("numero", *columns(cluster="0", cluster_nome="''", distancia="0D")).limit(0)
+    if not space.dimensions:
+        return silver.selectExpr("numero", "0 AS cluster", "'' AS cluster_nome", "0D AS distancia").limit(0)
+    points = _ready_for_kmeans(points, space)
     model = fit_kmeans(points, len(REGIME_NAMES), STARTS, _SEEDING)
-    shapes, names = ClusterShapes.of(model.transform(points), space.dimensions), name_clusters(model.transform(points))
+    assigned = model.transform(points)
+    shapes, names = side_by_side(
+        store.spark, [lambda: ClusterShapes.of(assigned, space.dimensions), lambda: name_clusters(assigned)]
+    )
     space.save(store, MODEL_NAME, {"centros": model}, names=names)
-    incidents = with_sparse_vector(space.encode(with_attributes(silver, space.kept)), space.dimensions)
-    assigned = shapes.with_fit(model.transform(incidents))
-    return assigned.select("numero", "cluster", *columns(cluster_nome=lookup("cluster", names)), "distancia")
+    incidents = on_all_cores(with_attributes(silver, space.kept).select("numero", *ATTRIBUTES))
+    fitted = shapes.with_fit(model.transform(with_sparse_vector(space.encode(incidents), space.dimensions)))
+    return fitted.select("numero", "cluster", lookup("cluster", names).alias("cluster_nome"), "distancia")
 
 
 def cluster_regimes(silver: DataFrame, store: Store) -> DataFrame:
     """Cluster, store the model, export every incident's regime and report the sizes."""
     assignments = store.save("previsoes/regimes", _assign_regimes(silver, store))
-    store.export("previsoes/clusters_incidentes", assignments)
-    store.report("regimes", assignments.groupBy("cluster", "cluster_nome").agg(*columns(incidentes="count(*)")))
+    sizes = assignments.groupBy("cluster", "cluster_nome").agg(F.count("*").alias("incidentes"))
+    side_by_side(
+        store.spark,
+        [lambda: store.export("previsoes/clusters_incidentes", assignments), lambda: store.report("regimes", sizes)],
+    )
     return assignments
 
 
 def regime_clustering(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Split all incidents into three kinds of work, and name each kind by its profile."""
+    """Split all incidents into three kinds of work by k-means, and name each kind by its profile.
+
+    The largest cluster is the monitoring noise, and of the others the one with more high-priority incidents is
+    the critical tail. One row per incident with an opening time: its cluster, that name, and its distance to the
+    cluster's mean, which is large for unusual incidents.
+    """
     return cluster_regimes(read_silver(spark, data_dir), Store(spark, out_dir))
 
 
 def compare_cluster_counts(silver: DataFrame) -> DataFrame:
     spark = silver.sparkSession
     space, points = distinct_points(silver)
-    distinct, incidents = points.selectExpr("count(*)", "coalesce(sum(peso), 0)").first()
-    total_inertia = float(incidents * space.varying_dimensions)
+    points = _ready_for_kmeans(points, space)
+    distinct, incidents = points.agg(F.count("*"), or_zero(F.sum("peso"))).first()
+    # Every axis that varies has variance 1.
+    total_inertia = float(incidents * space.varying_axes.count())
 
     def measure(k: int) -> tuple:
         assigned = fit_kmeans(points, k, STARTS, _SEEDING).transform(points)
         shapes = ClusterShapes.of(assigned, space.dimensions)
-        return k, incidents, total_inertia, shapes.inertia, shapes.separation(assigned).silhouette
+        return k, incidents, total_inertia, shapes.inertia, shapes.separation(assigned)["silhueta"]
 
     measured = side_by_side(spark, [partial(measure, k) for k in TRIED_KS if k <= distinct])
-    table = spark.createDataFrame(measured, "k int, pontos bigint, inercia_total double, inercia double, silhueta double")
-    return table.withColumns(assign(escolhido="row_number() OVER (ORDER BY silhueta DESC, k) = 1"))
+    table = small_table(spark, measured, "k int, pontos bigint, inercia_total double, inercia double, silhueta double")
+    return table.withColumn("escolhido", F.row_number().over(Window.orderBy(F.desc("silhueta"), "k")) == 1)
 
 
 def regime_k_selection(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare tightness and separation for two to ten clusters, and mark the best separated."""
+    """Cluster the incidents into two to ten kinds of work, to check how many there really are.
+
+    One row per number of clusters with its inertia, for an elbow plot, and the exact silhouette of all incidents.
+    ``escolhido`` marks the best separated.
+    """
     return compare_cluster_counts(read_silver(spark, data_dir))
 
 
+def covariance_matrix(points: DataFrame, dimensions: int) -> np.ndarray:
+    """The population covariance of weighted sparse points, from one pass over the products of their few entries.
+
+    An extra last axis that is 1 for every point makes the same sums yield the count and the means.
+    """
+    if dimensions > MAX_PCA_DIMENSIONS:
+        raise ValueError(f"{dimensions} axes are too many to decompose; fold more attributes in KEPT_VALUES.")
+    entries = F.arrays_zip(F.array_append("indices", dimensions), F.array_append("valores", 1.0))
+    sums = (
+        points.select("peso", computed_once(entries).alias("entries"))
+        .select("*", F.inline("entries").alias("i", "x"))
+        .select("*", F.inline("entries").alias("j", "y"))
+        .where("i <= j")
+        .groupBy("i", "j")
+        .agg(F.expr("sum(peso * x * y)").alias("total"))
+        .toArrow()
+    )
+    moments = np.zeros((dimensions + 1, dimensions + 1))
+    moments[sums["i"], sums["j"]] = moments[sums["j"], sums["i"]] = sums["total"]
+    moments /= moments[-1, -1]
+    return moments[:-1, :-1] - np.outer(moments[-1, :-1], moments[-1, :-1])
+
+
 def principal_variances(silver: DataFrame) -> DataFrame:
-    kept = frequent_values(silver)
-    attributes = with_attributes(silver, kept)
-    space = AttributeSpace.fit(attributes, kept)
-    shares = np.empty(0)
-    if space.varying_dimensions:
-        vectors = with_sparse_vector(space.encode(attributes), space.dimensions)
-        shares = PCA(k=space.dimensions, inputCol="features").fit(checkpoint(vectors.select("features"))).explainedVariance.toArray()
-    needed = np.searchsorted(shares.cumsum(), KEPT_VARIANCE + 1e-12, side="right") + 1
-    components = [
-        (number, float(share * space.varying_dimensions), float(share), float(running))
-        for number, (share, running) in enumerate(zip(shares[:needed], shares.cumsum()), start=1)
-    ]
-    return silver.sparkSession.createDataFrame(components, "componente int, variancia double, fracao double, acumulada double")
+    space, points = distinct_points(silver)
+    components = []
+    if total_variance := space.varying_axes.count():
+        variances = np.linalg.eigvalsh(covariance_matrix(points, space.dimensions))[::-1]
+        shares = variances / total_variance
+        needed = np.searchsorted(shares.cumsum(), KEPT_VARIANCE + 1e-12, side="right") + 1
+        components = list(zip(range(1, needed + 1), variances, shares, shares.cumsum()))
+    schema = "componente int, variancia double, fracao double, acumulada double"
+    return small_table(silver.sparkSession, components, schema)
 
 
 def regime_pca_variance(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find how many principal components keep 90% of the variance of the attribute space."""
+    """Find how many principal components keep 90% of the variance, to see whether reducing the space would pay.
+
+    One row per component, largest first, up to the one that passes 90%, with its variance, its share and the
+    running share. Many rows mean that the attributes are little redundant and are best clustered as they are.
+    """
     return principal_variances(read_silver(spark, data_dir))

@@ -1,27 +1,30 @@
 """Find kinds of problem (themes) by clustering incident titles."""
 
-from dataclasses import astuple, dataclass
+from dataclasses import dataclass
 from functools import partial
 from itertools import chain
 
 from pyspark.ml.clustering import KMeansModel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
-from vigia.functions.expressions import assign, columns, literal
-from vigia.models.kmeans import ClusterShapes, Separation, fit_kmeans, with_sparse_vector
+from vigia.models.kmeans import fit_kmeans, with_sparse_vector
 from vigia.models.training import for_many_passes
+from vigia.operators.clusters import SEPARATION_MEASURES, ClusterShapes
 from vigia.operators.joins import join_popular
-from vigia.session import checkpoint, side_by_side
+from vigia.operators.ranking import all_rows
+from vigia.session import checkpoint, materialize, on_all_cores, side_by_side, small_table
 from vigia.sources.store import Store
 from vigia.sources.tables import read_incidents
-from vigia.text.tfidf import REPRESENTATIONS, clean_titles, distinct_texts, learn_vocabulary, term_weights
+from vigia.text.cleaning import read_titles
+from vigia.text.tfidf import REPRESENTATIONS, distinct_texts, documents, learn_vocabulary, vectorise
 from vigia.text.theme_vectors import ThemeVectors
 
 TRIED_KS = (4, 8, 10, 12)
 MODEL_NAME = "modelos/temas"
 
-# The quality measures, each in the order from best to worst.
-_RANKINGS = {"silhueta": "DESC", "davies_bouldin": "ASC", "calinski_harabasz": "DESC"}
+# The quality measures, each with its order from best to worst.
+_BEST_FIRST = {"silhueta": F.desc, "davies_bouldin": F.asc_nulls_last, "calinski_harabasz": F.desc}
 
 
 @dataclass(frozen=True)
@@ -33,24 +36,22 @@ class TitleClustering:
     vocabulary: DataFrame
     model: KMeansModel
     assigned: DataFrame
-    separation: Separation
+    separation: dict[str, float | None]
 
 
 def _cluster_representation(texts: DataFrame, config: str) -> list[TitleClustering]:
     vocabulary = learn_vocabulary(texts, REPRESENTATIONS[config])
     dimensions = vocabulary.count()
-    weights = term_weights(texts, REPRESENTATIONS[config], vocabulary)
-    entries = weights.groupBy("numero").agg(*columns(entries="sort_array(collect_list(struct(indice, valor)))"))
-    arrays = columns(indices="coalesce(entries.indice, array())", valores="coalesce(entries.valor, array())")
-    sparse = texts.join(entries, "numero", "left").select("numero", "peso", *arrays)
-    points = checkpoint(with_sparse_vector(for_many_passes(sparse, ["numero"], fewest_rows_per_task=5000), dimensions))
+    vectors = vectorise(texts, REPRESENTATIONS[config], vocabulary)
+    points = for_many_passes(with_sparse_vector(vectors, dimensions), ["numero"])
 
     def cluster(k: int) -> TitleClustering:
         model = fit_kmeans(points, k)
-        assigned = model.transform(points)
+        assigned = model.transform(points).drop("features")
         # A title without a known term has no direction, so the cosine measures leave it out.
         directed = assigned.where("size(indices) > 0")
-        return TitleClustering(config, k, vocabulary, model, assigned, ClusterShapes.of(directed, dimensions).separation(directed))
+        separation = ClusterShapes.of(directed, dimensions).separation(directed)
+        return TitleClustering(config, k, vocabulary, model, assigned, separation)
 
     return side_by_side(texts.sparkSession, [partial(cluster, k) for k in TRIED_KS])
 
@@ -64,62 +65,78 @@ def try_clusterings(texts: DataFrame) -> list[TitleClustering]:
 
 def with_mean_rank(measured: DataFrame) -> DataFrame:
     """Add ``score_geral``, the mean relative rank on the three measures, and mark the lowest as ``escolhido``."""
-    ranks = {f"{name}_rank": f"rank() OVER (ORDER BY {name} {order} NULLS LAST)" for name, order in _RANKINGS.items()}
-    relative = " + ".join(f"{name} / max({name}) OVER ()" for name in ranks)
-    listed = f"array_position(array({', '.join(map(literal, REPRESENTATIONS))}), config)"
-    return (
-        measured.withColumns(assign(**ranks))
-        .select(*measured.columns, *columns(score_geral=f"({relative}) / {len(ranks)}"))
-        .withColumns(assign(escolhido=f"row_number() OVER (ORDER BY round(score_geral, 12), {listed}, k) = 1"))
-    )
+    ranks = {f"{name}_rank": F.rank().over(Window.orderBy(order(name))) for name, order in _BEST_FIRST.items()}
+    mean_rank = sum(F.col(name) / F.max(name).over(all_rows()) for name in ranks) / len(ranks)
+    listed_order = F.array_position(F.lit(list(REPRESENTATIONS)), F.col("config"))
+    is_best = F.row_number().over(Window.orderBy(F.round("score_geral", 12), listed_order, "k")) == 1
+    scored = measured.withColumns(ranks).withColumn("score_geral", mean_rank).drop(*ranks)
+    return scored.withColumn("escolhido", is_best)
 
 
 def compare_clusterings(texts: DataFrame, candidates: list[TitleClustering]) -> DataFrame:
-    incidents = texts.selectExpr("sum(peso)").first()[0]
-    rows = [(candidate.config, candidate.k, incidents, *astuple(candidate.separation)) for candidate in candidates]
-    schema = "config string, k int, documentos bigint, " + ", ".join(f"{name} double" for name in _RANKINGS)
-    return with_mean_rank(texts.sparkSession.createDataFrame(rows, schema))
+    incidents = texts.agg(F.sum("peso")).first()[0]
+    rows = [(one.config, one.k, incidents, *map(one.separation.get, SEPARATION_MEASURES)) for one in candidates]
+    schema = "config string, k int, documentos bigint, " + ", ".join(f"{name} double" for name in SEPARATION_MEASURES)
+    return with_mean_rank(small_table(texts.sparkSession, rows, schema))
 
 
-def _describe_themes(themed_texts: DataFrame, winner: TitleClustering, store: Store) -> None:
-    weights = checkpoint(term_weights(themed_texts, REPRESENTATIONS[winner.config], winner.vocabulary))
-    vectors = ThemeVectors.of(themed_texts, weights)
+def _describe_themes(vectors: ThemeVectors, store: Store) -> None:
     store.report("temas_palavras", vectors.keywords().withColumnRenamed("tema", "cluster"))
     store.report("temas_resumo", vectors.summary().withColumnRenamed("tema", "cluster"))
 
 
-def cluster_themes(incidents: DataFrame, store: Store) -> DataFrame:
-    """Cluster the distinct texts, keep the best candidate with its descriptions, and label all incidents by it."""
-    titles = checkpoint(clean_titles(incidents))
-    texts = distinct_texts(titles)
-    candidates = {(candidate.config, candidate.k): candidate for candidate in try_clusterings(texts)}
-    comparison = store.report("temas_candidatos", compare_clusterings(texts, list(candidates.values())))
-    titled = incidents.select("numero", *columns(descricao_original="descricao_resumida"))
-    if not candidates:
-        return titled.withColumns(assign(cluster="0", config="''", k="0")).limit(0)
-    winner = candidates[store.report("temas", comparison.where("escolhido")).select("config", "k").first()]
-    themed_texts = checkpoint(texts.join(winner.assigned.selectExpr("numero", "cluster AS tema"), "numero"))
+def _assignments(themed: DataFrame, config: str, k: int) -> DataFrame:
+    labelled = themed.selectExpr("numero", "descricao_resumida AS descricao_original", "tema AS cluster")
+    return labelled.withColumns({"config": F.lit(config), "k": F.lit(k)})
+
+
+def _store_winner(cleaned: DataFrame, texts: DataFrame, winner: TitleClustering, store: Store) -> DataFrame:
+    """Store the model, the description of each theme and the theme of every incident, and return the last."""
+    vectors = checkpoint(winner.assigned.withColumnRenamed("cluster", "tema"))
+    themed_texts = checkpoint(texts.join(vectors.select("numero", "tema"), "numero"))
 
     def label_incidents() -> DataFrame:
-        themed_titles = join_popular(titles, themed_texts.select("texto", "tema"), "texto")
-        clusters = themed_titles.select(*columns(descricao_original="descricao_resumida", cluster="tema"))
-        labelled = join_popular(titled, clusters, "descricao_original").where("cluster IS NOT NULL")
-        choice = columns(config=literal(winner.config), k=literal(winner.k))
-        assignments = store.save("previsoes/temas", labelled.select(*titled.columns, "cluster", *choice))
+        themed = join_popular(cleaned, themed_texts.select("texto", "tema"), "texto")
+        assignments = store.save("previsoes/temas", _assignments(themed, winner.config, winner.k))
         store.export("previsoes/cluster_nlp", assignments)
         return assignments
 
     parts = {"vocabulario": winner.vocabulary, "centros": winner.model}
-    save_model = partial(store.save_model, MODEL_NAME, parts, config=winner.config)
-    return side_by_side(store.spark, [label_incidents, partial(_describe_themes, themed_texts, winner, store), save_model])[0]
+    outputs = [
+        label_incidents,
+        lambda: _describe_themes(ThemeVectors.of(themed_texts, vectors, winner.vocabulary), store),
+        lambda: store.save_model(MODEL_NAME, parts, config=winner.config),
+    ]
+    return side_by_side(store.spark, outputs)[0]
+
+
+def cluster_themes(incidents: DataFrame, store: Store) -> DataFrame:
+    """Cluster the distinct texts, keep the best candidate with its descriptions, and label all incidents by it."""
+    cleaned = materialize(documents(on_all_cores(incidents.select("numero", "descricao_resumida"))))
+    texts = distinct_texts(cleaned)
+    candidates = {(candidate.config, candidate.k): candidate for candidate in try_clusterings(texts)}
+    comparison = store.report("temas_candidatos", compare_clusterings(texts, list(candidates.values())))
+    if not candidates:
+        return _assignments(cleaned.withColumn("tema", F.lit(0)), "", 0)
+    winner = store.report("temas", comparison.where("escolhido")).first()
+    return _store_winner(cleaned, texts, candidates[winner.config, winner.k], store)
 
 
 def text_theme_clustering(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Discover themes in the titles, with the best text representation and number of clusters."""
+    """Discover kinds of problem in the titles, which most automatic alerts have instead of a classification.
+
+    Keeps the winner of ``text_cluster_grid_selection``, and returns the cluster of every incident whose title has
+    a meaningful word. Each cluster's keywords, size and typical title are stored, so that people can name it, and
+    so are the vocabulary and the centres.
+    """
     return cluster_themes(read_incidents(spark, data_dir), Store(spark, out_dir))
 
 
 def text_cluster_grid_selection(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score twelve ways of clustering the titles on three quality measures and pick one by mean rank."""
-    texts = distinct_texts(clean_titles(read_incidents(spark, data_dir)))
+    """Score twelve ways of clustering the titles on three quality measures, and pick one.
+
+    One row per text representation (``config``) and number of clusters. The measures have different scales and
+    often disagree, so candidates are ranked on each and the best mean rank wins.
+    """
+    texts = distinct_texts(documents(read_titles(spark, data_dir)))
     return compare_clusterings(texts, try_clusterings(texts))

@@ -3,9 +3,9 @@
 from math import ceil
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from vigia.functions.expressions import assign, columns
-from vigia.functions.incident import HOLDOUT, IS_ELIGIBLE, lottery
+from vigia.functions.incident import holdout, is_eligible, lottery
 from vigia.operators.ranking import with_position
 from vigia.session import checkpoint
 from vigia.warehouse.silver import read_silver
@@ -13,40 +13,51 @@ from vigia.warehouse.silver import read_silver
 IS_TRAINING = "conjunto = 'treino'"
 IS_TEST = "conjunto = 'teste'"
 
-_MOST_ROWS_PER_TASK = 1_000_000
+# Little data is cut into a few tasks of at least the first size, and much data into tasks of the second.
+_FEWEST_ROWS_PER_TASK = 5_000
+_MOST_ROWS_PER_TASK = 250_000
+_FEW_TASKS = 8
 
 
-def for_many_passes(rows: DataFrame, key: list[str], fewest_rows_per_task: int = 20_000) -> DataFrame:
+def for_many_passes(rows: DataFrame, key: list[str]) -> DataFrame:
     """Checkpoint ``rows``, unique in ``key``, in a layout that depends on their content alone.
 
-    MLlib draws its random numbers per partition, so this makes training repeatable. Little data gets few
-    partitions, since every pass pays for every task, and a lost executor only rereads the checkpoint.
+    MLlib draws its random numbers per partition, so this makes training repeatable on any cluster. Little data
+    gets few partitions, since every pass pays for every task, and a lost executor only rereads the checkpoint.
     """
     rows = checkpoint(rows)
-    count, cores = rows.count(), rows.sparkSession.sparkContext.defaultParallelism
-    tasks = max(min(ceil(count / fewest_rows_per_task), cores), ceil(count / _MOST_ROWS_PER_TASK), 1)
+    count = rows.count()
+    tasks = max(min(ceil(count / _FEWEST_ROWS_PER_TASK), _FEW_TASKS), ceil(count / _MOST_ROWS_PER_TASK), 1)
     return checkpoint(rows.repartition(tasks, *key).sortWithinPartitions(key))
 
 
 def _with_class_sizes(rows: DataFrame, label: str) -> DataFrame:
-    sizes = rows.where(IS_TRAINING).selectExpr(f"array(count_if({label} = 0), count_if({label} = 1))")
+    """Add ``sizes``, the numbers of training rows whose ``label`` is 0 and 1."""
+    sizes = rows.where(IS_TRAINING).agg(F.array(*(F.count_if(F.col(label) == value) for value in (0, 1))))
     return rows.withColumn("sizes", sizes.scalar())
 
 
 def with_class_weight(rows: DataFrame, label: str) -> DataFrame:
     """Add ``peso`` to the training rows, such that both classes of the 0/1 ``label`` weigh the same in total."""
-    weight = assign(peso=f"if({IS_TRAINING}, (sizes[0] + sizes[1]) / (2 * sizes[{label}]), NULL)")
-    return _with_class_sizes(rows, label).withColumns(weight).drop("sizes")
+    sizes = F.col("sizes")
+    weight = F.when(F.expr(IS_TRAINING), (sizes[0] + sizes[1]) / (2 * sizes[F.col(label)]))
+    return _with_class_sizes(rows, label).withColumn("peso", weight).drop("sizes")
 
 
 def with_undersample(rows: DataFrame, label: str) -> DataFrame:
     """Add ``subamostra``: all training rows of the smaller class and exactly as many drawn from the other."""
-    drawn = with_position(rows.withColumns(assign(lot=lottery("undersample"))), "lot, numero", ["conjunto", label])
-    chosen = columns(subamostra=f"{IS_TRAINING} AND posicao <= array_min(sizes)")
-    return _with_class_sizes(drawn, label).select(*rows.columns, *chosen)
+    drawn = with_position(rows.withColumn("lot", lottery("undersample")), ["lot", "numero"], ["conjunto", label])
+    is_chosen = F.expr(IS_TRAINING) & (F.col("posicao") <= F.array_min("sizes"))
+    return _with_class_sizes(drawn, label).select(*rows.columns, is_chosen.alias("subamostra"))
 
 
 def stratified_split_balance(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Split eligible incidents for training, and counter the rare violations with weights and an undersample."""
-    split = read_silver(spark, data_dir).where(IS_ELIGIBLE).select("numero", *columns(classe="kpi_violado", conjunto=HOLDOUT))
+    """Split eligible incidents for training, and offer two remedies for how rare violations are.
+
+    About a fifth of each class is held out, by a hash of the ticket number, so a ticket never changes sides.
+    Training rows get a weight (``peso``) that makes both classes count the same, and ``subamostra`` marks a
+    balanced subset of them. Test rows keep the real balance.
+    """
+    eligible = read_silver(spark, data_dir).where(is_eligible())
+    split = eligible.select("numero", F.col("kpi_violado").alias("classe"), holdout().alias("conjunto"))
     return with_class_weight(with_undersample(split, "classe"), "classe").select(*split.columns, "peso", "subamostra")

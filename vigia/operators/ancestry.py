@@ -3,32 +3,37 @@
 from functools import reduce
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from vigia.functions.expressions import columns
-from vigia.operators.joins import join_popular
+from vigia.functions.expressions import or_zero
+from vigia.operators.joins import join_salted
 from vigia.session import checkpoint
 
 
+def _jump(climbing: DataFrame, nodes: DataFrame) -> DataFrame:
+    """Move each climbing node to the ancestor that its own ancestor has reached; one without link is the root."""
+    ancestors = nodes.toDF("raiz", "above", "further", "known")
+    return join_salted(climbing, ancestors, "raiz").select(
+        "numero",
+        F.coalesce("above", "raiz").alias("raiz"),
+        (F.col("profundidade") + or_zero("further")).alias("profundidade"),
+        F.coalesce("known", F.lit(True)).alias("settled"),
+    )
+
+
 def find_roots(links: DataFrame) -> DataFrame:
     """Per ``numero`` of ``links`` (numero, pai), its ``raiz`` and ``profundidade``; null in a loop.
 
-    Each pass lets every unsettled node jump to its ancestor's ancestor, so a chain of n links needs
-    about log2(n) passes. Once a pass settles nothing, the remaining nodes lead into loops.
+    Each pass doubles the distance that a node has climbed, so a chain of n links needs about log2(n)
+    passes. Once a pass settles nothing, the remaining nodes lead into loops.
     """
-    climbing = checkpoint(links.select("numero", *columns(raiz="pai", profundidade="1L", settled="false")))
+    climbing = checkpoint(links.selectExpr("numero", "pai AS raiz", "1L AS profundidade", "false AS settled"))
     settled: list[DataFrame] = []
-    while True:
-        ancestors = reduce(DataFrame.union, settled, climbing).select(
-            *columns(raiz="numero", above="raiz", further="profundidade", known="settled")
-        )
-        step = columns(
-            raiz="coalesce(above, raiz)",
-            profundidade="profundidade + coalesce(further, 0)",
-            settled="coalesce(known, true)",
-        )
-        jumped = checkpoint(join_popular(climbing, ancestors, "raiz").select("numero", *step))
+    goes_on = True
+    while goes_on:
+        jumped = checkpoint(_jump(climbing, reduce(DataFrame.union, settled, climbing)))
         settled.append(jumped.where("settled"))
         climbing = jumped.where("NOT settled")
-        if not jumped.selectExpr("any(settled) AND any(NOT settled)").first()[0]:
-            rooted = reduce(DataFrame.union, settled).drop("settled")
-            return rooted.unionByName(climbing.select("numero"), allowMissingColumns=True)
+        goes_on = jumped.selectExpr("any(settled) AND any(NOT settled)").first()[0]
+    rooted = reduce(DataFrame.union, settled).drop("settled")
+    return rooted.unionByName(climbing.select("numero"), allowMissingColumns=True)

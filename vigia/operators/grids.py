@@ -2,38 +2,46 @@
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from vigia.functions.expressions import assign, columns, literal
-from vigia.operators.ranking import over
+from vigia.functions.expressions import named, or_zero
 from vigia.session import checkpoint
 
 
-def by_dimension(rows: DataFrame, dimensions: Mapping[str, str] | Sequence[str], *keep: str) -> DataFrame:
-    """One row of ``dimensao`` and ``valor`` per input row and non-null dimension.
+def by_dimension(rows: DataFrame, dimensions: Mapping[str, Column] | Sequence[str], *keep: str) -> DataFrame:
+    """The columns ``keep`` with ``dimensao`` and ``valor``: one row per input row and non-null dimension.
 
     ``dimensions`` lists text columns, or maps names to text expressions.
     """
-    named = dimensions if isinstance(dimensions, Mapping) else {name: name for name in dimensions}
-    pairs = ", ".join(f"{literal(name)}, {value}" for name, value in named.items())
-    stacked = rows.selectExpr(*keep, f"stack({len(named)}, {pairs}) AS (dimensao, valor)")
-    return stacked.where("valor IS NOT NULL")
+    if isinstance(dimensions, Mapping):
+        rows = rows.select(*keep, *named(dimensions))
+    return rows.unpivot(list(keep), list(dimensions), "dimensao", "valor").where("valor IS NOT NULL")
 
 
-def fill_cells(counts: DataFrame, by: Sequence[str], cell: str, cells: str | Column) -> DataFrame:
+def collect_map(key: str, value: Column | str) -> Column:
+    """Aggregate: a group's rows as a map, skipping null keys. Only for keys that are few, such as days."""
+    return F.map_from_entries(F.collect_list(F.when(F.isnotnull(key), F.struct(key, value))))
+
+
+def collect_in_order(value: str) -> Column:
+    """Aggregate: the ``value`` of a group's top rows as an array, by ``posicao``."""
+    return F.sort_array(F.collect_list(F.struct("posicao", value)))[value]
+
+
+def fill_cells(counts: DataFrame, by: Sequence[str], cell: str, cells: Column) -> DataFrame:
     """Give each group of ``counts`` one row per entry of the array ``cells``, such as a day's hours.
 
     All columns but ``by`` and ``cell`` are counts, and are 0 in the added rows. A row with a null
     ``cell`` stands for a group that has no counts at all.
     """
     measures = [name for name in counts.columns if name not in (*by, cell)]
-    entries = f"collect_list(struct({cell}, struct({', '.join(measures)}))) FILTER (WHERE {cell} IS NOT NULL)"
+    found = F.col("_known")[F.col(cell)]
     return (
         counts.groupBy(*by)
-        .agg(*columns(_known=f"map_from_entries({entries})"))
-        .withColumn(cell, F.explode(F.expr(cells) if isinstance(cells, str) else cells))
-        .select(*by, cell, *columns(**{name: f"coalesce(_known[{cell}].{name}, 0)" for name in measures}))
+        .agg(collect_map(cell, F.struct(*measures)).alias("_known"))
+        .withColumn(cell, F.explode(cells))
+        .select(*by, cell, *(or_zero(found[name]).alias(name) for name in measures))
     )
 
 
@@ -41,20 +49,23 @@ def fill_days(counts: DataFrame, by: Sequence[str] = (), shared_calendar: bool =
     """Add rows of zeros for the days (``data``) missing from each series of daily counts.
 
     A series runs from its own first to its own last day, or those of all series if ``shared_calendar``.
+    Every row brings the empty days that follow it, so no calendar has to be joined.
     """
     measures = [name for name in counts.columns if name not in (*by, "data")]
     first = last = F.col("data")
     if shared_calendar:
         counts = checkpoint(counts)
-        first, last = (counts.selectExpr(f"{end}(data)").scalar() for end in ("min", "max"))
-    in_order = over(by, "data")
-    stretch = assign(
-        _from=f"if(lag(data) {in_order} IS NULL, _first, data)",
-        _to=f"coalesce(date_sub(lead(data) {in_order}, 1), _last)",
-    )
+        first, last = counts.agg(F.min("data")).scalar(), counts.agg(F.max("data")).scalar()
+    in_order = Window.partitionBy(*by).orderBy("data")
+    stretch = {
+        "_from": F.when(F.lag("data").over(in_order).isNull(), F.col("_first")).otherwise(F.col("data")),
+        "_to": F.coalesce(F.date_sub(F.lead("data").over(in_order), 1), "_last"),
+    }
+    was_counted = F.col("_day") == F.col("data")
+    filled = {name: F.when(was_counted, F.col(name)).otherwise(0) for name in measures}
     return (
         counts.withColumns({"_first": first, "_last": last})
         .withColumns(stretch)
-        .withColumns(assign(_day="explode(sequence(_from, _to))"))
-        .select(*by, *columns(data="_day", **{name: f"if(_day = data, {name}, 0)" for name in measures}))
+        .withColumn("_day", F.explode(F.sequence("_from", "_to")))
+        .select(*by, F.col("_day").alias("data"), *named(filled))
     )

@@ -1,17 +1,51 @@
-"""Joins on keys that very many rows may share."""
+"""Joins that broadcast a side only after measuring it, and that survive a key shared by very many rows."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from vigia.functions.expressions import assign
+from vigia.functions.expressions import or_zero
+from vigia.session import checkpoint
 
+BROADCAST_LIMIT_BYTES = 64 << 20
+
+_BYTES_PER_FIELD = 32
 _SALTS = 1024
 
 
+def fits_broadcast(rows: DataFrame) -> Column:
+    """Aggregate: whether a group of ``rows`` is small enough to be sent to every executor."""
+    texts = [or_zero(F.octet_length(name)) for name, kind in rows.dtypes if kind == "string"]
+    row_bytes = sum(texts, F.lit(_BYTES_PER_FIELD * len(rows.columns)))
+    return or_zero(F.sum(row_bytes)) <= BROADCAST_LIMIT_BYTES
+
+
+def _is_small(stored: DataFrame) -> bool:
+    return stored.agg(fits_broadcast(stored)).first()[0]
+
+
+def broadcast_if_small(rows: DataFrame) -> DataFrame:
+    """Compute a join side once and mark it for broadcast if it fits; a larger one is joined by shuffle.
+
+    Adaptive execution would find the size too, but only after it has shuffled the other side.
+    """
+    stored = checkpoint(rows)
+    return F.broadcast(stored) if _is_small(stored) else stored
+
+
 def join_popular(rows: DataFrame, facts: DataFrame, key: str) -> DataFrame:
     """Left-join ``facts``, unique in ``key``, to incidents of which a large share may have the same key.
 
-    Incidents are salted by ``numero``, and a fact is copied only for the salts that occur with its key.
+    Facts that fit are broadcast. Otherwise incidents are salted by ``numero``, and a fact is copied only
+    for the salts that occur with its key.
     """
-    salted = rows.withColumns(assign(_salt=f"pmod(xxhash64(numero), {_SALTS})"))
+    facts = checkpoint(facts)
+    if _is_small(facts):
+        return rows.join(F.broadcast(facts), key, "left")
+    return join_salted(rows, facts, key)
+
+
+def join_salted(rows: DataFrame, facts: DataFrame, key: str) -> DataFrame:
+    """``join_popular`` for facts that are known to be as many as the incidents."""
+    salted = rows.withColumn("_salt", F.pmod(F.xxhash64("numero"), F.lit(_SALTS)))
     copies = salted.select(key, "_salt").distinct().join(facts, key)
     return salted.join(copies, [key, "_salt"], "left").drop("_salt")

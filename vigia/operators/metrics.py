@@ -1,73 +1,95 @@
-"""Exact error measures of forecasts and of risk scores."""
+"""Exact error measures of forecasts (``previsto`` against ``real``) and of risk scores."""
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from vigia.functions.expressions import assign, columns, literal
-from vigia.operators.ranking import EARLIER_ROWS, over
+from vigia.functions.expressions import built_once, one_row_each, or_zero
+from vigia.operators.ranking import earlier_rows
 
-ERROR = "(double(previsto) - real)"
-PERCENTAGE_ERROR = f"if(real > 0, 100 * abs({ERROR}) / real, NULL)"
+_SCORE_BUCKETS = 1 << 16
 
-# Aggregates over the columns ``previsto`` and ``real``.
-ERROR_MEASURES = {
-    "n": "count(*)",
-    "mae": f"avg(abs({ERROR}))",
-    "rmse": f"greatest(sqrt(avg(pow({ERROR}, 2))), avg(abs({ERROR})))",
-    "r2": f"if(min(real) < max(real), 1 - try_divide(avg(pow({ERROR}, 2)), var_pop(real)), NULL)",
-    "mape": f"avg({PERCENTAGE_ERROR})",
-}
 
-_SCORE_BUCKETS = 1 << 16
+def error() -> Column:
+    """Positive where the forecast was too high."""
+    return F.col("previsto").cast("double") - F.col("real")
+
+
+def percentage_error() -> Column:
+    """The absolute error in percent of ``real``; null unless that is positive."""
+    return F.when(F.col("real") > 0, 100 * F.abs(error()) / F.col("real"))
+
 
+def mean_absolute_error() -> Column:
+    return F.avg(F.abs(error()))
 
-def error_measures(predictions: DataFrame, by: Sequence[str] = (), **extras: str) -> DataFrame:
-    """Count, MAE, RMSE, R² and MAPE (percent, where ``real`` is positive), and aggregates ``extras``."""
-    return predictions.groupBy(*by).agg(*columns(**ERROR_MEASURES, **extras))
+
+@built_once
+def _standard_measures() -> list[Column]:
+    mean_square = F.avg(error() ** 2)
+    return [
+        F.count("*").alias("n"),
+        mean_absolute_error().alias("mae"),
+        # With equal errors, rounding could otherwise put the RMSE a hair below the MAE.
+        F.greatest(F.sqrt(mean_square), mean_absolute_error()).alias("rmse"),
+        F.when(F.min("real") < F.max("real"), 1 - F.try_divide(mean_square, F.var_pop("real"))).alias("r2"),
+        F.avg(percentage_error()).alias("mape"),
+    ]
+
+
+def error_measures(predictions: DataFrame, by: Sequence[str] = (), extras: Sequence[Column] = ()) -> DataFrame:
+    """Per group ``n``, ``mae``, ``rmse``, ``r2`` and ``mape``, followed by the aggregates ``extras``."""
+    return predictions.groupBy(*by).agg(*_standard_measures(), *extras)
 
 
 def _add_up_ranked_pairs(cells: DataFrame, by: Sequence[str], order: str, sums: Sequence[str]) -> DataFrame:
-    """Merge each group's ordered cells, adding the pairs in which the violation lies in a later cell."""
-    lower = f"coalesce(sum(negatives) {over(by, order, EARLIER_ROWS)}, 0)"
+    """Merge each group's ordered cells, adding to ``wins`` the pairs whose violation lies in a later cell."""
+    lower = or_zero(F.sum("negatives").over(earlier_rows(by, order)))
     return (
-        cells.withColumns(assign(wins=f"wins + double(positives) * {lower}"))
+        cells.withColumn("wins", F.col("wins") + F.col("positives").cast("double") * lower)
         .groupBy(*by)
-        .agg(*columns(**{name: f"sum({name})" for name in sums}))
+        .agg(*(or_zero(F.sum(name)).alias(name) for name in sums))
     )
 
 
 def alert_measures(scored: DataFrame, thresholds_pct: Sequence[int], by: Sequence[str] = ()) -> DataFrame:
     """Judge ``probabilidade`` against the 0/1 outcome ``real``; one row per group and threshold.
 
-    AUC counts ranked pairs exactly without forming them: first within narrow score buckets, then
-    between the buckets' totals. The other measures ride along, so the input is read once.
+    ``vp``, ``fp``, ``fn`` and ``vn`` count true alerts, false alerts, missed violations and the rest. AUC
+    counts ranked pairs exactly without forming them: first within narrow score buckets, then between the
+    buckets' totals. The other measures ride along, so the input is read once.
     """
+    score, positives, negatives = F.col("probabilidade"), F.col("positives"), F.col("negatives")
     tallies = {
-        "wins": "0.5D * positives * negatives",
-        "squared_error": "positives * pow(1 - probabilidade, 2) + negatives * pow(probabilidade, 2)",
+        "wins": 0.5 * positives * negatives,
+        "squared_error": positives * (1 - score) ** 2 + negatives * score**2,
     }
     for pct in thresholds_pct:
-        tallies[f"vp_{pct}"] = f"if(probabilidade >= {literal(pct / 100)}, positives, 0)"
-        tallies[f"fp_{pct}"] = f"if(probabilidade >= {literal(pct / 100)}, negatives, 0)"
+        alerts = (score >= pct / 100).cast("int")
+        tallies |= {f"vp_{pct}": alerts * positives, f"fp_{pct}": alerts * negatives}
     scores = (
         scored.groupBy(*by, "probabilidade")
-        .agg(*columns(positives="count_if(real = 1)", negatives="count_if(real = 0)"))
-        .withColumns(assign(bucket=f"floor(probabilidade * {_SCORE_BUCKETS})", **tallies))
+        .agg(F.count_if(F.col("real") == 1).alias("positives"), F.count_if(F.col("real") == 0).alias("negatives"))
+        .withColumns({"bucket": F.floor(score * _SCORE_BUCKETS), **tallies})
     )
     sums = ["positives", "negatives", *tallies]
     buckets = _add_up_ranked_pairs(scores, [*by, "bucket"], "probabilidade", sums)
-    totals = _add_up_ranked_pairs(buckets, by, "bucket", sums).fillna(0, subset=sums)
-    alerts = ", ".join(f"{pct}, vp_{pct}, fp_{pct}" for pct in thresholds_pct)
-    measures = columns(
-        fn="positives - vp",
-        vn="negatives - fp",
-        acuracia="try_divide(vp + negatives - fp, positives + negatives)",
-        precisao="try_divide(vp, vp + fp)",
-        recall="try_divide(vp, positives)",
-        taxa_base="try_divide(positives, positives + negatives)",
-        brier="try_divide(squared_error, positives + negatives)",
-        auc="try_divide(wins, double(positives) * negatives)",
+    per_threshold = one_row_each(
+        {"limiar_pct": F.lit(pct), "vp": F.col(f"vp_{pct}"), "fp": F.col(f"fp_{pct}")} for pct in thresholds_pct
+    )
+    totals = _add_up_ranked_pairs(buckets, by, "bucket", sums).select("*", per_threshold)
+    return totals.selectExpr(
+        *by,
+        "limiar_pct",
+        "vp",
+        "fp",
+        "positives - vp AS fn",
+        "negatives - fp AS vn",
+        "try_divide(vp + negatives - fp, positives + negatives) AS acuracia",
+        "try_divide(vp, vp + fp) AS precisao",
+        "try_divide(vp, positives) AS recall",
+        "try_divide(positives, positives + negatives) AS taxa_base",
+        "try_divide(squared_error, positives + negatives) AS brier",
+        "try_divide(wins, double(positives) * negatives) AS auc",
     )
-    per_threshold = totals.selectExpr("*", f"stack({len(thresholds_pct)}, {alerts}) AS (limiar_pct, vp, fp)")
-    return per_threshold.select(*by, "limiar_pct", "vp", "fp", *measures)

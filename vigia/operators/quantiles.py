@@ -1,64 +1,91 @@
 """Exact percentiles of groups of any size.
 
-The built-in ``percentile`` gathers all distinct values of a group in one task. Here the values are
-counted in narrow logarithmic buckets first. The bucket counts tell which buckets hold the wanted
-ranks, and only those are sorted, each on its own.
+The built-in ``percentile`` gathers all distinct values of a group in one task. Here a first pass counts
+the values in narrow logarithmic buckets. The counts tell which buckets hold the wanted ranks, and a second
+pass picks out and sorts only those, each on its own.
 """
 
 from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
+from functools import reduce
+from operator import or_
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
 
-from vigia.functions.expressions import assign, columns, literal
-from vigia.operators.ranking import EARLIER_ROWS, over
+from vigia.functions.expressions import or_zero
+from vigia.operators.joins import broadcast_if_small
+from vigia.operators.ranking import earlier_rows
 
-# Buckets per factor of e: the values in one bucket differ by about a thousandth.
-_RESOLUTION = 1024
-_BUCKET = f"coalesce(floor(signum(_value) * log1p(abs(_value)) * {_RESOLUTION}), 0)"
 
+@dataclass(frozen=True)
+class Rollup:
+    """Groups that overlap, such as each priority and all priorities, or a day and the weeks that hold it.
 
-def _covers(rank: str) -> str:
-    """Whether ``rank``, counted from 0, is one of the ``_count`` that follow the first ``_before``."""
-    return f"({rank} >= _before AND {rank} < _before + _count)"
+    Rows fall into disjoint ``cells``. ``groups`` is an array of structs, computed from the cell columns,
+    that names the groups of a cell. Only what has been counted per cell is ever copied to its groups.
+    """
+
+    cells: Sequence[str]
+    groups: Column
 
+    def apply(self, per_cell: DataFrame) -> DataFrame:
+        return per_cell.select("*", F.inline(self.groups))
 
-def _neighbours(rank: str) -> tuple[str, str]:
-    return f"floor({rank})", f"ceil({rank})"
 
+def _buckets_holding(ranks: Sequence[Column], buckets: DataFrame, by: Sequence[str]) -> DataFrame:
+    """The counted buckets next to any of ``ranks``, with the group's ``_total`` and the values ``_before`` them."""
+    in_order = Window.partitionBy(*by).orderBy("_bucket")
+    placed = buckets.withColumns(
+        {
+            "_before": or_zero(F.sum("_weight").over(in_order.rangeBetween(Window.unboundedPreceding, -1))),
+            "_through": F.sum("_weight").over(in_order),
+            "_total": F.sum("_weight").over(in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)),
+        }
+    )
+    is_wanted = reduce(or_, ((rank > F.col("_before") - 1) & (rank < F.col("_through")) for rank in ranks))
+    return placed.where(is_wanted).drop("_weight", "_through")
 
-def _interpolated(rank: str) -> str:
-    below, above = (f"max(_value) FILTER (WHERE {_covers(whole)})" for whole in _neighbours(rank))
-    return f"{below} + ({above} - {below}) * max({rank} - floor({rank}))"
+
+def _value_at(rank: Column) -> Column:
+    """Aggregate: the value at a fractional ``rank``, counted from 0, between its two neighbours."""
+    below = F.max(F.when(F.col("_before") <= F.floor(rank), F.col("_value")))
+    above = F.max(F.when(F.col("_before") <= F.ceil(rank), F.col("_value")))
+    return below + (above - below) * F.max(rank - F.floor(rank))
 
 
 def exact_quantiles(
-    rows: DataFrame, by: Sequence[str], value: str, fractions: Mapping[str, float], weight: str = "1"
+    rows: DataFrame,
+    by: Sequence[str],
+    value: str,
+    fractions: Mapping[str, float],
+    weight: str | None = None,
+    rollup: Rollup | None = None,
+    bucket_width: float = 0.001,
 ) -> DataFrame:
     """One row per group with a linearly interpolated percentile of ``value`` per named fraction.
 
-    A row stands for ``weight`` equal observations. Nulls are skipped, and so is a group of only nulls.
+    ``rows`` are read twice, and each stands for ``weight`` equal observations. Null values are skipped, and
+    keys must not be null. With a ``rollup``, ``by`` names the fields of its groups. ``bucket_width`` is
+    relative to the values and affects only the cost, never the result.
     """
-    ranks = {name: f"((_total - 1) * {literal(fraction)})" for name, fraction in fractions.items()}
-    counts = (
-        rows.select(*columns(_group=f"struct({', '.join(by)})", _value=f"double({value})", _weight=weight))
-        .where("_value IS NOT NULL")
-        .groupBy("_group", "_value")
-        .agg(*columns(_count="sum(_weight)"))
-        .withColumns(assign(_bucket=_BUCKET))
-    )
-    earlier_buckets = f"coalesce(sum(_count) {over(['_group'], '_bucket', EARLIER_ROWS)}, 0)"
-    wanted = (
-        counts.groupBy("_group", "_bucket")
-        .agg(*columns(_count="sum(_count)"))
-        .withColumns(assign(_before=earlier_buckets, _total=f"sum(_count) {over(['_group'])}"))
-        .where(" OR ".join(_covers(whole) for rank in ranks.values() for whole in _neighbours(rank)))
-        .drop("_count")
+    cells = rollup.cells if rollup else by
+    ranks = {name: (F.col("_total") - 1) * fraction for name, fraction in fractions.items()}
+    number = F.col(value).cast("double")
+    values = rows.where(number.isNotNull()).select(
+        *cells,
+        number.alias("_value"),
+        (F.col(weight) if weight else F.lit(1)).alias("_weight"),
+        or_zero(F.floor(F.signum(number) * F.log1p(F.abs(number)) / bucket_width)).alias("_bucket"),
     )
-    earlier_values = f"coalesce(sum(_count) {over(['_group', '_bucket'], '_value', EARLIER_ROWS)}, 0)"
+    buckets = values.groupBy(*cells, "_bucket").agg(F.sum("_weight").alias("_weight"))
+    wanted = _buckets_holding(list(ranks.values()), rollup.apply(buckets) if rollup else buckets, by)
+    within_bucket = or_zero(F.sum("_weight").over(earlier_rows([*by, "_bucket"], "_value")))
     return (
-        counts.join(wanted, ["_group", "_bucket"])
-        .withColumns(assign(_before=f"_before + {earlier_values}"))
-        .groupBy("_group")
-        .agg(*columns(**{name: _interpolated(rank) for name, rank in ranks.items()}))
-        .select("_group.*", *fractions)
+        values.join(broadcast_if_small(wanted), [*cells, "_bucket"])
+        .groupBy(*by, "_bucket", "_before", "_total", "_value")
+        .agg(F.sum("_weight").alias("_weight"))
+        .withColumn("_before", F.col("_before") + within_bucket)
+        .groupBy(*by)
+        .agg(*(_value_at(rank).alias(name) for name, rank in ranks.items()))
     )

@@ -1,77 +1,88 @@
 """Top-k lists, positions and running sums without sorting a whole group in one task.
 
-``order`` is always the text of an SQL ``ORDER BY`` over plain columns, and must be a total order.
+Every ``order`` must be total, so that results do not depend on how rows happen to be partitioned.
 """
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from vigia.functions.expressions import assign, columns
+from vigia.functions.expressions import ColumnOrName, named, or_zero
 from vigia.session import checkpoint
 
-EARLIER_ROWS = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
-ROWS_SO_FAR = "ROWS UNBOUNDED PRECEDING"
 
+def all_rows() -> WindowSpec:
+    """The whole table as one window. Only for tables with one row per day, theme, regime or the like."""
+    return Window.partitionBy()
 
-def over(by: Sequence[str] = (), order: str = "", frame: str = "") -> str:
-    """The ``OVER`` clause of a window function."""
-    partition = f"PARTITION BY {', '.join(by)}" if by else ""
-    ordering = f"ORDER BY {order}" if order else ""
-    return f"OVER ({partition} {ordering} {frame})"
 
+def earlier_rows(by: Sequence[ColumnOrName], *order: ColumnOrName) -> WindowSpec:
+    """The rows of the same group that come before this one."""
+    return Window.partitionBy(*by).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
 
-def _sort_keys(order: str) -> list[Column]:
-    terms = [term.split() for term in order.split(",")]
-    return [F.desc(name) if direction == ["DESC"] else F.asc(name) for name, *direction in terms]
 
+def rows_so_far(by: Sequence[ColumnOrName], *order: ColumnOrName) -> WindowSpec:
+    """The rows of the same group up to and including this one."""
+    return Window.partitionBy(*by).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
 
-def top(rows: DataFrame, n: int, order: str, by: Sequence[str] = ()) -> DataFrame:
+
+def top(rows: DataFrame, n: int, order: Sequence[ColumnOrName], by: Sequence[str] = ()) -> DataFrame:
     """The first ``n`` rows of each group, numbered in ``posicao``.
 
     Every task keeps only its own first ``n`` per group before the shuffle, so a large group is cheap.
+    With groups, Spark does this for ``n`` up to 1000.
     """
     if not by:
-        rows = rows.orderBy(*_sort_keys(order)).limit(n)
-    return rows.withColumns(assign(posicao=f"row_number() {over(by, order)}")).where(f"posicao <= {n}")
+        rows = rows.orderBy(*order).limit(n)
+    position = F.row_number().over(Window.partitionBy(*by).orderBy(*order))
+    return rows.withColumn("posicao", position).where(F.col("posicao") <= n)
 
 
 def newest(rows: DataFrame, key: str) -> DataFrame:
     """The row with the greatest ``seq`` per key."""
-    return top(rows, 1, "seq DESC", [key]).drop("posicao")
+    return top(rows, 1, [F.desc("seq")], [key]).drop("posicao")
+
 
+def leader(name: str, measure: str) -> Column:
+    """Aggregate: the non-null ``name`` with the greatest ``measure``; of equals, the smallest name."""
+    return F.min_by(name, F.when(F.isnotnull(name), F.struct(F.negative(measure), name)))
 
-def _sorted_slices(rows: DataFrame, order: str, by: Sequence[str]) -> DataFrame:
+
+def _sorted_slices(rows: DataFrame, order: Sequence[ColumnOrName]) -> DataFrame:
     """Sort by ranges and tag each row with its range and a counter that rises by one within it.
 
     Spark samples the range bounds, so they are fixed by a checkpoint before anything builds on them.
     """
-    tags = assign(_slice="spark_partition_id()", _counter="monotonically_increasing_id()")
-    return checkpoint(rows.orderBy(*by, *_sort_keys(order)).withColumns(tags))
+    tags = {"_slice": F.spark_partition_id(), "_counter": F.monotonically_increasing_id()}
+    return checkpoint(rows.orderBy(*order).withColumns(tags))
 
 
-def with_position(rows: DataFrame, order: str, by: Sequence[str] = ()) -> DataFrame:
-    """Number all rows of each group from 1 in ``posicao``. The ``by`` columns must not be null.
+def with_position(rows: DataFrame, order: Sequence[ColumnOrName], by: Sequence[str] = ()) -> DataFrame:
+    """Number all rows of each group from 1 in ``posicao``, however large the group.
 
-    Only one count per sorted range meets in a task, however large the group.
+    What is broadcast is one offset per sorted range and group in it. Groups must therefore be non-null and
+    not grow with the rows: a fixed list, or the shifts of the calendar.
     """
-    sliced = _sorted_slices(rows, order, by)
-    before = f"coalesce(sum(size) {over(by, '_slice', EARLIER_ROWS)}, 0)"
+    sliced = _sorted_slices(rows, [*by, *order])
+    before = or_zero(F.sum("size").over(earlier_rows(by, "_slice")))
     offsets = (
         sliced.groupBy(*by, "_slice")
-        .agg(*columns(size="count(*)", start="min(_counter)"))
-        .select(*by, "_slice", *columns(_offset=f"{before} - start + 1"))
+        .agg(F.count("*").alias("size"), F.min("_counter").alias("start"))
+        .select(*by, "_slice", (before - F.col("start") + 1).alias("_offset"))
     )
-    joined = sliced.join(offsets, [*by, "_slice"]) if by else sliced.join(F.broadcast(offsets), "_slice")
-    return joined.select(*rows.columns, *columns(posicao="_counter + _offset"))
-
-
-def with_running_sums(rows: DataFrame, order: str, **amounts: str) -> DataFrame:
-    """Add, for each of ``amounts``, its sum over all rows up to and including this one."""
-    sliced = _sorted_slices(rows.withColumns(assign(**amounts)), order, ())
-    earlier_slices, this_slice = over((), "_slice", EARLIER_ROWS), over(["_slice"], "_counter", ROWS_SO_FAR)
-    carried = {f"_before_{name}": f"coalesce(sum(sum({name})) {earlier_slices}, 0)" for name in amounts}
-    offsets = sliced.groupBy("_slice").agg(*columns(**carried))
-    sums = {name: f"_before_{name} + sum({name}) {this_slice}" for name in amounts}
-    return sliced.join(F.broadcast(offsets), "_slice").select(*rows.columns, *columns(**sums))
+    position = F.col("_counter") + F.col("_offset")
+    return sliced.join(F.broadcast(offsets), [*by, "_slice"]).select(*rows.columns, position.alias("posicao"))
+
+
+def with_running_sums(rows: DataFrame, order: Sequence[ColumnOrName], **amounts: Column) -> DataFrame:
+    """Add, for each of ``amounts``, its sum over all rows up to and including this one.
+
+    Each sorted range is summed on its own and then lifted by the totals of the ranges before it.
+    """
+    sliced = _sorted_slices(rows.withColumns(amounts), order)
+    earlier_slices, this_slice = earlier_rows([], "_slice"), rows_so_far(["_slice"], "_counter")
+    carried = {f"_before_{name}": or_zero(F.sum(F.sum(name)).over(earlier_slices)) for name in amounts}
+    offsets = sliced.groupBy("_slice").agg(*named(carried))
+    sums = {name: F.col(f"_before_{name}") + F.sum(name).over(this_slice) for name in amounts}
+    return sliced.join(F.broadcast(offsets), "_slice").select(*rows.columns, *named(sums))

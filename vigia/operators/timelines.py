@@ -6,60 +6,69 @@ Openings are first reduced to time slots, of which an asset has no more than the
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
 
 from vigia.domain import RELAPSE_HOURS, REPEAT_HOURS, STORM_GAP_MINUTES
-from vigia.functions.calendar import time_slot
-from vigia.functions.expressions import assign, columns
-from vigia.functions.incident import ITEM_PLACEHOLDERS, names_something
-from vigia.operators.ranking import EARLIER_ROWS, ROWS_SO_FAR, over
+from vigia.functions.calendar import interval, time_slot
+from vigia.functions.incident import ITEM_PLACEHOLDERS, names_something, opening_day
+from vigia.operators.ranking import earlier_rows, rows_so_far
+
+# The stretch of an asset's distinct opening times that one task sorts.
+_SORTED_MINUTES = 5
 
 
 def with_item(incidents: DataFrame) -> DataFrame:
     """The incidents that have an opening time and name an asset, which is added as ``item``."""
-    named = incidents.withColumns(assign(item="trim(item_configuracao)"))
-    return named.where(f"aberto IS NOT NULL AND {names_something('item', ITEM_PLACEHOLDERS)}")
+    trimmed = incidents.where("aberto IS NOT NULL").withColumn("item", F.trim("item_configuracao"))
+    return trimmed.where(names_something("item", ITEM_PLACEHOLDERS))
 
 
 def with_next_opening(incidents: DataFrame) -> DataFrame:
-    """Add ``proximo``, the opening of the item's next incident by ``aberto``, then ``numero``."""
+    """Add ``proximo``, the opening of the item's next incident by ``aberto``, then ``numero``.
+
+    Of incidents opened at the same instant, all but the last are followed at that very instant.
+    """
     instants = (
         incidents.groupBy("item", "aberto")
-        .agg(*columns(_last="max(numero)"))
-        .withColumns(assign(_hour=time_slot("aberto", 60)))
+        .agg(F.max("numero").alias("_last"))
+        .withColumn("_slot", time_slot("aberto", _SORTED_MINUTES))
     )
-    # Each busy hour borrows the first opening of the next one, so hours can be sorted separately.
+    # Each busy slot borrows the first opening of the next one, so slots can be sorted separately.
     borrowed = (
-        instants.groupBy("item", "_hour")
-        .agg(*columns(aberto=f"lead(min(aberto)) {over(['item'], '_hour')}"))
+        incidents.groupBy("item", time_slot("aberto", _SORTED_MINUTES).alias("_slot"))
+        .agg(F.min("aberto").alias("aberto"))
+        .withColumn("aberto", F.lead("aberto").over(Window.partitionBy("item").orderBy("_slot")))
         .where("aberto IS NOT NULL")
     )
     followers = (
         instants.unionByName(borrowed, allowMissingColumns=True)
-        .withColumns(assign(_later=f"lead(aberto) {over(['item', '_hour'], 'aberto')}"))
+        .withColumn("_later", F.lead("aberto").over(Window.partitionBy("item", "_slot").orderBy("aberto")))
         .where("_last IS NOT NULL")
     )
-    following = columns(proximo="if(numero = _last, _later, aberto)")
-    return incidents.join(followers, ["item", "aberto"]).select(*incidents.columns, *following)
+    following = F.when(F.col("numero") == F.col("_last"), F.col("_later")).otherwise(F.col("aberto"))
+    return incidents.join(followers, ["item", "aberto"]).select(*incidents.columns, following.alias("proximo"))
 
 
 def with_relapse(incidents: DataFrame) -> DataFrame:
     """Add ``recaida``: the item's next incident opened within a day of this one's resolution."""
-    soon_after = f"proximo BETWEEN resolvido AND resolvido + INTERVAL {RELAPSE_HOURS} HOURS"
-    return with_next_opening(incidents).withColumns(assign(recaida=f"({soon_after}) <=> true"))
+    resolved = F.col("resolvido")
+    soon_after = F.col("proximo").between(resolved, resolved + interval(hours=RELAPSE_HOURS))
+    return with_next_opening(incidents).withColumn("recaida", soon_after.eqNullSafe(True))
 
 
-def daily_repeats(incidents: DataFrame, by: Sequence[str], **extras: str) -> DataFrame:
+def daily_repeats(incidents: DataFrame, by: Sequence[str], extras: Sequence[Column] = ()) -> DataFrame:
     """Per group and day, its ``incidentes``, the aggregates ``extras`` and the flag ``inedito``.
 
     An incident repeats if the group's previous one opened at most a week before. Within a day all but
     the first do; ``inedito`` is true if that first one does not.
     """
-    previous = f"lag(_latest) {over(by, 'data')}"
+    repeats_until = F.lag("_latest").over(Window.partitionBy(*by).orderBy("data")) + interval(hours=REPEAT_HOURS)
+    span = [F.min("aberto").alias("_earliest"), F.max("aberto").alias("_latest")]
     return (
-        incidents.groupBy(*by, *columns(data="date(aberto)"))
-        .agg(*columns(incidentes="count(*)", _earliest="min(aberto)", _latest="max(aberto)", **extras))
-        .withColumns(assign(inedito=f"coalesce(_earliest > {previous} + INTERVAL {REPEAT_HOURS} HOURS, true)"))
+        incidents.groupBy(*by, opening_day())
+        .agg(F.count("*").alias("incidentes"), *span, *extras)
+        .withColumn("inedito", F.coalesce(F.col("_earliest") > repeats_until, F.lit(True)))
         .drop("_earliest", "_latest")
     )
 
@@ -67,24 +76,24 @@ def daily_repeats(incidents: DataFrame, by: Sequence[str], **extras: str) -> Dat
 def storm_pieces(openings: DataFrame) -> DataFrame:
     """Reduce openings to one stretch per item and slot too short to hold a storm-ending gap."""
     return (
-        openings.groupBy("item", *columns(_slot=time_slot("aberto", STORM_GAP_MINUTES)))
-        .agg(*columns(inicio="min(aberto)", fim="max(aberto)", aberturas="count(*)"))
+        openings.groupBy("item", time_slot("aberto", STORM_GAP_MINUTES).alias("_slot"))
+        .agg(F.min("aberto").alias("inicio"), F.max("aberto").alias("fim"), F.count("*").alias("aberturas"))
         .drop("_slot")
     )
 
 
 def with_storm_start(pieces: DataFrame) -> DataFrame:
     """Add ``inicia``: more than the storm gap has passed since the item's earlier stretches ended."""
-    quiet_from = f"max(fim) {over(['item'], 'inicio', EARLIER_ROWS)} + INTERVAL {STORM_GAP_MINUTES} MINUTES"
-    return pieces.withColumns(assign(inicia=f"coalesce(inicio > {quiet_from}, true)"))
+    quiet_from = F.max("fim").over(earlier_rows(["item"], "inicio")) + interval(minutes=STORM_GAP_MINUTES)
+    return pieces.withColumn("inicia", F.coalesce(F.col("inicio") > quiet_from, F.lit(True)))
 
 
 def merge_storms(pieces: DataFrame) -> DataFrame:
     """Unite an item's stretches that overlap or follow each other within the storm gap."""
     return (
         with_storm_start(pieces)
-        .withColumns(assign(_storm=f"sum(int(inicia)) {over(['item'], 'inicio, inicia DESC', ROWS_SO_FAR)}"))
+        .withColumn("_storm", F.count_if("inicia").over(rows_so_far(["item"], "inicio", F.desc("inicia"))))
         .groupBy("item", "_storm")
-        .agg(*columns(inicio="min(inicio)", fim="max(fim)", aberturas="sum(aberturas)"))
+        .agg(F.min("inicio").alias("inicio"), F.max("fim").alias("fim"), F.sum("aberturas").alias("aberturas"))
         .drop("_storm")
     )

@@ -4,12 +4,11 @@ from collections.abc import Callable
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from vigia.domain import SERIES_START
 from vigia.forecasting import daily, regimes
+from vigia.forecasting.series import in_series
 from vigia.forecasting.shifts import forecast_shift_volume
-from vigia.functions.calendar import midnight
-from vigia.functions.expressions import columns, literal
 from vigia.models.duration import predict_durations
 from vigia.models.regimes import cluster_regimes
 from vigia.models.risk import predict_risk
@@ -41,20 +40,16 @@ PUBLISHED_KEYS = {
 Outcome = tuple[DataFrame, dict[str, DataFrame]]
 
 
-def _in_series(silver: DataFrame) -> DataFrame:
-    return silver.where(f"aberto >= {midnight(SERIES_START)}")
-
-
 def _by_horizon(forecasts: DataFrame, tables: dict[str, str]) -> dict[str, DataFrame]:
-    return {name: forecasts.where(f"horizonte = {literal(horizon)}") for horizon, name in tables.items()}
+    return {name: forecasts.where(F.col("horizonte") == horizon) for horizon, name in tables.items()}
 
 
 def daily_volume_job(silver: DataFrame, store: Store) -> Outcome:
-    return _in_series(silver), _by_horizon(daily.forecast_daily_volume(silver, store), daily.TABLES)
+    return in_series(silver), _by_horizon(daily.forecast_daily_volume(silver, store), daily.TABLES)
 
 
 def shift_volume_job(silver: DataFrame, store: Store) -> Outcome:
-    return _in_series(silver), {"previsao_turno": forecast_shift_volume(silver, store)}
+    return in_series(silver), {"previsao_turno": forecast_shift_volume(silver, store)}
 
 
 def risk_job(silver: DataFrame, store: Store) -> Outcome:
@@ -81,7 +76,7 @@ def regime_demand_job(silver: DataFrame, store: Store) -> Outcome:
     fresh = store.read("a_publicar/clusters_incidentes").selectExpr("numero", "cluster_nome AS regime")
     forecasts = regimes.forecast_regime_demand(silver, fresh, store)
     errors = {"metricas_previsao_por_cluster": regimes.demand_errors(forecasts)}
-    return _in_series(silver), _by_horizon(forecasts, regimes.TABLES) | errors
+    return in_series(silver), _by_horizon(forecasts, regimes.TABLES) | errors
 
 
 def _model_stage(job: Callable[[DataFrame, Store], Outcome], store: Store) -> dict[str, int]:
@@ -94,13 +89,19 @@ def _model_stage(job: Callable[[DataFrame, Store], Outcome], store: Store) -> di
 
 def _publish_stage(store: Store) -> dict[str, int]:
     published = store.child("publicado")
-    copies = [partial(published.save, name, store.read(f"a_publicar/{name}")) for name in PUBLISHED_KEYS if name != "incidentes"]
+    predictions = [name for name in PUBLISHED_KEYS if name != "incidentes"]
+    copies = [partial(published.save, name, store.read(f"a_publicar/{name}")) for name in predictions]
     side_by_side(store.spark, [partial(publish_silver, store.read("silver"), published), *copies])
     return {}
 
 
 def daily_model_batch_run(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Clean the incidents, run all model jobs and publish. Rerun with the same ``out_dir`` to resume."""
+    """Clean the incidents, train and apply all seven models, and publish silver and the predictions.
+
+    All models read the same stored silver. Nothing reaches ``publicado`` unless every job succeeded, and a
+    rerun with the same ``out_dir`` repeats only what is unfinished. Returns one row per published table: the
+    incidents its job worked on (``entrada``), its stored rows and its repeated keys, which must be 0.
+    """
     store = Store(spark, out_dir)
     independent = [risk_job, theme_job, duration_job, regime_job, shift_volume_job, daily_volume_job]
     steps = [
@@ -112,7 +113,9 @@ def daily_model_batch_run(spark: SparkSession, data_dir: str, out_dir: str | Non
     journal = run_stages(store, table_path(data_dir, "incidents"), steps)
     inputs = {name: count for counts in journal.values() for name, count in counts.items()}
     summaries = [
-        key_census(store.read(f"publicado/{name}"), key).select(*columns(tabela=literal(name), entrada=f"{inputs[name]}L"), "*")
+        key_census(store.read(f"publicado/{name}"), key).select(
+            F.lit(name).alias("tabela"), F.lit(inputs[name]).cast("bigint").alias("entrada"), "*"
+        )
         for name, key in PUBLISHED_KEYS.items()
     ]
     return reduce(DataFrame.union, summaries)

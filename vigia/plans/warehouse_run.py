@@ -2,28 +2,28 @@
 
 from functools import partial, reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from vigia.functions.expressions import assign, columns, literal
+from vigia.functions.expressions import or_zero
+from vigia.operators.joins import broadcast_if_small
 from vigia.plans.stages import run_stages
-from vigia.session import materialize, side_by_side
+from vigia.session import side_by_side
 from vigia.sources.store import Store
 from vigia.sources.tables import read_table, table_path
 from vigia.warehouse.bronze import load_bronze
 from vigia.warehouse.controls import check_count, with_audit_columns
 from vigia.warehouse.gold import GOLD_TABLES, load_gold
-from vigia.warehouse.quality import ROW_RULES, broken_rule_names, enforce_quality
+from vigia.warehouse.quality import enforce_quality, row_rules
 from vigia.warehouse.silver import SILVER_COLUMNS, to_silver
 
 RETRIES = 2
 
-QUARANTINE_RULES = {"nulo:numero": "numero IS NULL", "substituido": "seq < last_seq", **ROW_RULES}
-
 # Per stored table, the aggregates that give the incidents and the violations it accounts for.
 _CONTROL_TOTALS = {
-    "bronze": None,
-    "rejeitados": None,
-    "quarentena": None,
+    "bronze": (None, None),
+    "rejeitados": (None, None),
+    "quarentena": (None, None),
     "silver": ("count(*)", "sum(kpi_violado)"),
     "kpi_por_equipe": ("sum(total_incidentes)", "sum(total_violacoes)"),
     "kpi_por_prioridade": ("sum(total_incidentes)", "sum(total_violacoes)"),
@@ -33,10 +33,11 @@ _CONTROL_TOTALS = {
 
 def screen(bronze: DataFrame) -> DataFrame:
     """Bronze as silver rows with the ``motivos`` that keep each out of silver; empty if there are none."""
-    deliveries = bronze.groupBy("numero").agg(*columns(last_seq="max(seq)", deliveries="count(*)"))
-    redelivered = materialize(deliveries.where("deliveries > 1").drop("deliveries"))
-    rows = to_silver(bronze, "seq").join(redelivered, "numero", "left")
-    return rows.withColumns(assign(motivos=broken_rule_names(QUARANTINE_RULES))).drop("last_seq")
+    deliveries = bronze.groupBy("numero").agg(F.max("seq").alias("last_seq"), F.count("*").alias("deliveries"))
+    redelivered = broadcast_if_small(deliveries.where("deliveries > 1").drop("deliveries"))
+    rules = {"nulo:numero": F.isnull("numero"), "substituido": F.col("seq") < F.col("last_seq"), **row_rules()}
+    reasons = F.concat_ws(",", *(F.when(is_broken, name) for name, is_broken in rules.items()))
+    return to_silver(bronze, "seq").join(redelivered, "numero", "left").withColumn("motivos", reasons).drop("last_seq")
 
 
 def silver_stage(store: Store) -> dict[str, int]:
@@ -65,18 +66,32 @@ def gold_stage(store: Store) -> dict[str, int]:
     return dict(zip(GOLD_TABLES, side_by_side(store.spark, loads)))
 
 
+def _total(aggregate: str | None) -> Column:
+    return or_zero(F.expr(aggregate)) if aggregate else F.lit(None).cast("bigint")
+
+
 def control_totals(store: Store) -> DataFrame:
     """Rows, incidents and violations of every stored table, by which the layers can be reconciled."""
-    summaries = []
-    for name, totals in _CONTROL_TOTALS.items():
-        incidents, violations = [f"coalesce({total}, 0)" for total in totals] if totals else ["bigint(NULL)"] * 2
-        summary = columns(tabela=literal(name), linhas="count(*)", incidentes=incidents, violacoes=violations)
-        summaries.append(store.read(name).agg(*summary))
+    summaries = [
+        store.read(name).agg(
+            F.lit(name).alias("tabela"),
+            F.count("*").alias("linhas"),
+            _total(incidents).alias("incidentes"),
+            _total(violations).alias("violacoes"),
+        )
+        for name, (incidents, violations) in _CONTROL_TOTALS.items()
+    ]
     return reduce(DataFrame.union, summaries)
 
 
 def warehouse_daily_run(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Load the text export through to gold. Rerun with the same ``out_dir`` to resume after a stop."""
+    """Load the text export through bronze, silver and validation to the three gold tables.
+
+    Rows that break a quality rule, lack a ticket number or were delivered again later go to ``quarentena``
+    with their reasons. If stored silver still fails validation, the run stops and gold stays as it was. A
+    failed stage is tried twice more, and a rerun with the same ``out_dir`` goes on from where it stopped.
+    Returns one row of control totals per stored table.
+    """
     store = Store(spark, out_dir)
     steps = [
         {"bronze": partial(load_bronze, read_table(spark, data_dir, "incident_csv"), store)},

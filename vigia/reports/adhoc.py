@@ -4,10 +4,11 @@ from functools import reduce
 
 from pyspark.errors import ParseException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from vigia.functions.expressions import columns, literal
 from vigia.reports.base import read_base
 from vigia.reports.forecast_accuracy import with_actuals
+from vigia.session import small_table
 from vigia.sources.logs import read_forecasts, read_predicted_durations, read_regimes, read_risk_scores, read_themes
 
 # Each question selects a label, a count and a value.
@@ -67,7 +68,7 @@ def register_views(spark: SparkSession, data_dir: str, with_labels: bool = True)
         views["regimes"] = read_regimes(spark, data_dir)
     views["previsao_volume"] = with_actuals(read_forecasts(spark, data_dir), base, views.get("regimes"))
     listing = [(name, column, kind) for name, view in views.items() for column, kind in view.dtypes]
-    views["colunas"] = spark.createDataFrame(listing, "visao string, coluna string, tipo string")
+    views["colunas"] = small_table(spark, listing, "visao string, coluna string, tipo string")
     for name, view in views.items():
         view.createOrReplaceTempView(name)
     return views
@@ -87,18 +88,26 @@ def run_read_only(spark: SparkSession, statement: str) -> DataFrame:
 
 
 def adhoc_sql_questions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Answer the standard analyst questions from SQL over the views."""
+    """Answer the standard analyst questions with SQL over the views, as examples to build on.
+
+    One row per question of ``STANDARD_QUESTIONS`` and label, with a count ``n`` and, for risk and forecasts, a
+    ``valor``. 'The last 24 hours' end at the latest opening in the data, so an old export still has an answer.
+    """
     register_views(spark, data_dir, with_labels=False)
     answers = [
         spark.sql(statement)
         .toDF("rotulo", "n", "valor")
-        .select(*columns(pergunta=literal(name)), "rotulo", "n", *columns(valor="double(valor)"))
+        .select(F.lit(name).alias("pergunta"), "rotulo", "n", F.col("valor").cast("double"))
         for name, statement in STANDARD_QUESTIONS.items()
     ]
     return reduce(DataFrame.union, answers)
 
 
 def adhoc_sql_console(spark: SparkSession, data_dir: str, statement: str = OVERVIEW) -> DataFrame:
-    """Run an analyst's SQL over the views, refusing anything that writes. Start with SELECT * FROM colunas."""
+    """Run an analyst's SQL over silver and the current predictions, refusing anything that writes.
+
+    ``SELECT * FROM colunas`` lists the views and their columns. Without a statement, the answer is an overview of
+    volume, violations, risk and predicted duration per regime and theme.
+    """
     register_views(spark, data_dir)
     return run_read_only(spark, statement)

@@ -3,30 +3,43 @@
 from itertools import pairwise
 from math import sqrt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from vigia.domain import MAX_RESOLUTION_HOURS
 from vigia.functions.calendar import seconds_between
-from vigia.functions.expressions import assign, columns, first_match, literal
-from vigia.functions.incident import IS_CLOSED, OPENING_SHIFT, short_deadline_hours, short_priority
+from vigia.functions.expressions import built_once, first_match
+from vigia.functions.incident import is_closed, opening_shift, short_deadline_hours, short_priority
 from vigia.warehouse.silver import read_silver
 
 # Seconds per unit of ``duracao`` that an export may use, and the fewest rows from which one is inferred.
 DURATION_UNITS = (1, 60, 3600)
 MIN_ROWS_FOR_UNIT = 20
 
-# Closed with a usable time to resolve; it is a resolution unless that time is implausibly long.
-IS_TIMED = f"({IS_CLOSED} AND resolvido IS NOT NULL AND horas > 0)"
-IS_RESOLUTION = f"({IS_TIMED} AND horas <= {MAX_RESOLUTION_HOURS})"
 
-_ELAPSED = seconds_between("aberto", "resolvido")
+def is_timed() -> Column:
+    """Closed, with a usable time to resolve."""
+    return is_closed() & F.isnotnull("resolvido") & (F.col("horas") > 0)
 
 
-def _median_ratio_at_most(limit: float) -> str:
+def is_resolution() -> Column:
+    """Timed, and not so long that the ticket must have been forgotten."""
+    return is_timed() & (F.col("horas") <= MAX_RESOLUTION_HOURS)
+
+
+def _median_at_most(value: Column, limit: float) -> Column:
     """Aggregate: counts on either side of ``limit`` decide, or on a tie the two values next to it."""
-    low = f"ratio <= {literal(limit)}"
-    middle = f"(max(ratio) FILTER (WHERE {low}) + min(ratio) FILTER (WHERE NOT {low})) / 2"
-    return f"if(2 * count_if({low}) = count(*), {middle} <= {literal(limit)}, 2 * count_if({low}) > count(*))"
+    is_low = value <= limit
+    lead = 2 * F.count_if(is_low) - F.count("*")
+    middle = (F.max(F.when(is_low, value)) + F.min(F.when(~is_low, value))) / 2
+    return F.when(lead == 0, middle <= limit).otherwise(lead > 0)
+
+
+@built_once
+def _nearest_unit() -> Column:
+    too_few, ratio = (F.count("*") < MIN_ROWS_FOR_UNIT, DURATION_UNITS[0]), F.col("ratio")
+    nearest = [(_median_at_most(ratio, sqrt(unit * larger)), unit) for unit, larger in pairwise(DURATION_UNITS)]
+    return first_match([too_few, *nearest], DURATION_UNITS[-1])
 
 
 def duration_unit(silver: DataFrame) -> DataFrame:
@@ -34,23 +47,25 @@ def duration_unit(silver: DataFrame) -> DataFrame:
 
     It is enough to know on which side of each midpoint the median lies, so nothing is sorted.
     """
-    nearest = {_median_ratio_at_most(sqrt(unit * larger)): unit for unit, larger in pairwise(DURATION_UNITS)}
-    choice = first_match({f"count(*) < {MIN_ROWS_FOR_UNIT}": DURATION_UNITS[0], **nearest}, DURATION_UNITS[-1])
-    ratios = silver.where("resolvido > aberto AND duracao > 0").select(*columns(ratio=f"{_ELAPSED} / duracao"))
-    return ratios.agg(*columns(fator=choice))
+    ratio = seconds_between("aberto", "resolvido") / F.col("duracao")
+    ratios = silver.where("resolvido > aberto AND duracao > 0").select(ratio.alias("ratio"))
+    return ratios.agg(_nearest_unit().alias("fator"))
 
 
 def with_short_priority(incidents: DataFrame) -> DataFrame:
-    return incidents.withColumns(assign(prio=short_priority("prioridade")))
+    return incidents.withColumn("prio", short_priority())
+
+
+@built_once
+def _derived_columns() -> dict[str, Column]:
+    seconds = F.coalesce(seconds_between("aberto", "resolvido"), F.col("duracao").cast("double") * F.col("fator"))
+    return {"limite_h": short_deadline_hours(), "turno": opening_shift(), "segundos": seconds, "horas": seconds / 3600}
 
 
 def with_dashboard_columns(silver: DataFrame) -> DataFrame:
     """Add ``prio``, ``limite_h``, ``turno``, ``fator``, and the time to resolve in ``segundos`` and ``horas``."""
-    seconds = f"coalesce({_ELAPSED}, double(duracao) * fator)"
-    derived = assign(
-        limite_h=short_deadline_hours("prio"), turno=OPENING_SHIFT, segundos=seconds, horas=f"{seconds} / 3600"
-    )
-    return with_short_priority(silver).withColumn("fator", duration_unit(silver).scalar()).withColumns(derived)
+    inferred = {"prio": short_priority(), "fator": duration_unit(silver).scalar()}
+    return silver.withColumns(inferred).withColumns(_derived_columns())
 
 
 def read_base(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -59,5 +74,10 @@ def read_base(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def dashboard_incident_base(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give every incident its short priority, deadline, opening shift and hours to resolve."""
+    """Give every incident its short priority, deadline, opening shift and hours to resolve.
+
+    ``prio`` is P1 to P5 however the priority was typed, and ``limite_h`` its deadline. ``horas`` runs from
+    opening to resolution. Where a timestamp is missing it comes from ``duracao``, whose unit exports do not
+    state; ``fator`` is that unit in seconds, inferred from the incidents that have both.
+    """
     return read_base(spark, data_dir).select("numero", "prio", "limite_h", "turno", "fator", "horas")

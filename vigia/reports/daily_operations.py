@@ -1,44 +1,49 @@
-"""The operator's view of each day: headline figures, leading products and the queue hour by hour."""
+"""The operator's view of each day: headline figures, leading products and the queue by hour and by day."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
 from vigia.domain import SHORT_PRIORITIES
-from vigia.functions.calendar import HOURS_OF_DAY, SHIFT_CODES, shift_code, shift_name
-from vigia.functions.expressions import assign, columns, literals, percent, percent_above, traffic_light
-from vigia.functions.incident import IS_HUMAN_WORK, IS_SELF_CLOSED
-from vigia.operators.grids import fill_cells
-from vigia.operators.ranking import EARLIER_ROWS, ROWS_SO_FAR, over
-from vigia.reports.base import with_short_priority
+from vigia.functions.calendar import hours_of_day, interval, shift_code, shift_codes, shift_name
+from vigia.functions.expressions import named, one_row_each, percent, percent_above, sum_where, traffic_light
+from vigia.functions.incident import is_self_closed, opening_day
+from vigia.operators.grids import fill_cells, fill_days
+from vigia.operators.ranking import earlier_rows, rows_so_far
+from vigia.reports.base import read_base, with_short_priority
 from vigia.sources.logs import read_forecasts, read_risk_scores
 from vigia.sources.tables import read_incidents
 from vigia.warehouse.silver import read_silver
 
-IS_NEAR_VIOLATION = "probabilidade > 0.75"
-IS_CRITICAL_RISK = "probabilidade > 0.9"
+# The risk scores above which an incident counts as a near violation, and as a critical one.
+NEAR_VIOLATION = 0.75
+CRITICAL_RISK = 0.9
 
 
 def next_day_totals(forecasts: DataFrame) -> DataFrame:
     """``data`` and ``previsto`` of the one-day-ahead forecast for the whole operation."""
-    return forecasts.where("tipo = 'total' AND horizonte = 'D+1'").select(*columns(data="data_alvo"), "previsto")
+    return forecasts.where("tipo = 'total' AND horizonte = 'D+1'").selectExpr("data_alvo AS data", "previsto")
 
 
 def day_cards(incidents: DataFrame, scores: DataFrame, forecasts: DataFrame) -> DataFrame:
-    counts = columns(
-        abertos="count(*)",
-        criticos="count_if(prio IN ('P1', 'P2'))",
-        automaticos=f"count_if({IS_SELF_CLOSED})",
-        humanos=f"count_if({IS_HUMAN_WORK})",
-        quase_violacoes=f"count_if({IS_NEAR_VIOLATION})",
-        risco_critico=f"count_if({IS_CRITICAL_RISK})",
-    )
-    comparisons = assign(
-        vs_previsto_pct=percent_above("abertos", "previsto"),
-        media_historica=f"avg(abertos) {over((), 'data', EARLIER_ROWS)}",
+    opened = with_short_priority(incidents.where("aberto IS NOT NULL")).select(
+        "numero", opening_day(), F.col("prio").isin("P1", "P2").alias("critical"), is_self_closed().alias("automatic")
     )
+    score = F.col("probabilidade")
+    counts = [
+        F.count("*").alias("abertos"),
+        F.count_if("critical").alias("criticos"),
+        F.count_if("automatic").alias("automaticos"),
+        F.count_if(~F.col("automatic")).alias("humanos"),
+        F.count(score).alias("quase_violacoes"),
+        F.count_if(score > CRITICAL_RISK).alias("risco_critico"),
+    ]
+    comparisons = {
+        "vs_previsto_pct": percent_above("abertos", "previsto"),
+        "media_historica": F.avg("abertos").over(earlier_rows([], "data")),
+    }
     return (
-        with_short_priority(incidents.where("aberto IS NOT NULL"))
-        .join(scores.where(IS_NEAR_VIOLATION), "numero", "left")
-        .groupBy(*columns(data="date(aberto)"))
+        opened.join(scores.where(score > NEAR_VIOLATION), "numero", "left")
+        .groupBy("data")
         .agg(*counts)
         .join(next_day_totals(forecasts), "data", "left")
         .withColumns(comparisons)
@@ -46,78 +51,139 @@ def day_cards(incidents: DataFrame, scores: DataFrame, forecasts: DataFrame) ->
 
 
 def operations_day_cards(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give each day's volume against forecast and history, its critical incidents and near violations."""
-    return day_cards(read_incidents(spark, data_dir), read_risk_scores(spark, data_dir), read_forecasts(spark, data_dir))
+    """Give each day's headline figures, to tell at a glance whether it was an ordinary one.
+
+    One row per day with openings: all incidents, the P1 and P2 ones, those that cleared by themselves or took
+    a person, and those scored above 75% and 90% risk. Volume is set against the next-day forecast and against
+    the mean of all earlier days.
+    """
+    scores, forecasts = read_risk_scores(spark, data_dir), read_forecasts(spark, data_dir)
+    return day_cards(read_incidents(spark, data_dir), scores, forecasts)
 
 
 def daily_pareto(silver: DataFrame) -> DataFrame:
-    whole_day, so_far = over(["data"]), over(["data"], "incidentes DESC, produto", ROWS_SO_FAR)
-    running = assign(
-        posicao=f"row_number() {so_far}",
-        covered=f"sum(incidentes) {so_far}",
-        total=f"sum(incidentes) {whole_day}",
-        largest=f"max(incidentes) {whole_day}",
-    )
-    shares = columns(
-        acumulado_pct=percent("covered", "total"),
-        no_top_80="5 * (covered - incidentes) < 4 * total",
-        nivel=traffic_light("3 * incidentes", "largest", "2 * largest"),
-    )
-    return (
-        silver.where("aberto IS NOT NULL")
-        .groupBy(*columns(data="date(aberto)"), "produto")
-        .agg(*columns(incidentes="count(*)"))
-        .withColumns(running)
-        .select("data", "produto", "incidentes", "posicao", *shares)
+    whole_day, so_far = Window.partitionBy("data"), rows_so_far(["data"], F.desc("incidentes"), "produto")
+    count = F.col("incidentes")
+    covered, total, largest = F.sum(count).over(so_far), F.sum(count).over(whole_day), F.max(count).over(whole_day)
+    products = silver.where("aberto IS NOT NULL").groupBy(opening_day(), "produto")
+    return products.agg(F.count("*").alias("incidentes")).withColumns(
+        {
+            "posicao": F.row_number().over(so_far),
+            "acumulado_pct": percent(covered, total),
+            "no_top_80": 100 * (covered - count) < 80 * total,
+            "nivel": traffic_light(3 * count, largest, 2 * largest),
+        }
     )
 
 
 def product_pareto(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show for every day which few products make up 80% of its incidents."""
+    """Show for every day which few products make up 80% of its incidents.
+
+    One row per day and product, busiest first, with the running share. ``no_top_80`` marks the products needed
+    to reach 80%. ``nivel`` is yellow from a third of the day's largest count and red from two thirds.
+    """
     return daily_pareto(read_silver(spark, data_dir))
 
 
+def _is_far_above_the_days_mean() -> Column:
+    """More than two sample standard deviations, in whole numbers so that an hour on the limit is not flagged."""
+    whole_day, count = Window.partitionBy("data"), F.col("abertos").cast("decimal(12)")
+    total = F.sum("abertos").over(whole_day).cast("decimal(13)")
+    # The excess is 24 times the distance to the mean, and the spread 24 * 23 times the variance.
+    excess, spread = 24 * count - total, 24 * F.sum(count * count).over(whole_day) - total * total
+    return (excess > 0) & (23 * excess * excess > 4 * 24 * spread)
+
+
 def hourly_flow(silver: DataFrame) -> DataFrame:
-    same_day_hour = "if(date(resolvido) = date(aberto), hour(resolvido), NULL)"
-    events = f"stack(2, hour(aberto), 1, 0, {same_day_hour}, 0, 1) AS (hora, opened, resolved)"
+    same_day_hour = F.when(F.to_date("resolvido") == F.to_date("aberto"), F.hour("resolvido"))
+    events = one_row_each(
+        [{"hora": F.hour("aberto"), "is_opening": F.lit(True)}, {"hora": same_day_hour, "is_opening": F.lit(False)}]
+    )
     hourly = (
         silver.where("aberto IS NOT NULL")
-        .selectExpr("date(aberto) AS data", events)
+        .select(opening_day(), events)
         .where("hora IS NOT NULL")
         .groupBy("data", "hora")
-        .agg(*columns(abertos="sum(opened)", resolvidos="sum(resolved)"))
-    )
-    whole_day = over(["data"])
-    # In whole numbers: excess is 24 times the distance to the mean, spread 24 * 23 times the variance.
-    count, total = "CAST(abertos AS DECIMAL(12))", f"CAST(sum(abertos) {whole_day} AS DECIMAL(13))"
-    running = assign(
-        fila=f"sum(abertos - resolvidos) {over(['data'], 'hora', ROWS_SO_FAR)}",
-        excess=f"24 * {count} - {total}",
-        spread=f"24 * sum({count} * {count}) {whole_day} - {total} * {total}",
+        .agg(F.count_if("is_opening").alias("abertos"), F.count_if(~F.col("is_opening")).alias("resolvidos"))
     )
-    flags = columns(
-        pico=f"fila > 0 AND row_number() {over(['data'], 'fila DESC, hora')} = 1",
-        anomalia="excess > 0 AND 23 * excess * excess > 4 * 24 * spread",
+    queue = F.sum(F.col("abertos") - F.col("resolvidos")).over(rows_so_far(["data"], "hora"))
+    is_longest = F.row_number().over(rows_so_far(["data"], F.desc("fila"), "hora")) == 1
+    return (
+        fill_cells(hourly, ["data"], "hora", hours_of_day())
+        .withColumn("fila", queue)
+        .withColumns({"pico": is_longest & (F.col("fila") > 0), "anomalia": _is_far_above_the_days_mean()})
     )
-    day = fill_cells(hourly, ["data"], "hora", HOURS_OF_DAY)
-    return day.withColumns(running).select(*day.columns, "fila", *flags)
 
 
 def hourly_flow_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Trace each day's queue by hour; flag its peak and hours two standard deviations above its mean."""
+    """Trace each day's queue hour by hour, to see when the team fell behind.
+
+    24 rows per day with openings. ``fila`` is the number of that day's incidents not yet resolved, and ``pico``
+    marks the first hour at which it was longest. ``anomalia`` marks hours whose openings lie more than two
+    standard deviations above the day's mean.
+    """
     return hourly_flow(read_silver(spark, data_dir))
 
 
+def backlog_by_day(base: DataFrame) -> DataFrame:
+    """An incident becomes three dated events instead of a row for each day on which it was open."""
+    done_on = F.when(F.isnotnull("resolvido"), F.to_date(F.greatest("aberto", "resolvido")))
+    due_on = F.to_date(F.col("aberto") + interval(hours=F.col("limite_h")))
+    outlasts_due_day = F.coalesce(due_on < done_on, due_on.isNotNull())
+    events = one_row_each(
+        [
+            {"data": F.to_date("aberto"), "event": F.lit("opened"), "overdue": F.lit(0)},
+            {"data": F.when(outlasts_due_day, due_on), "event": F.lit("due"), "overdue": F.lit(1)},
+            {"data": done_on, "event": F.lit("done"), "overdue": -outlasts_due_day.cast("int")},
+        ]
+    )
+    daily = (
+        base.where("aberto IS NOT NULL")
+        .select(events)
+        .where(F.col("data") <= base.agg(F.to_date(F.max("aberto"))).scalar())
+        .groupBy("data")
+        .agg(
+            F.count_if(F.col("event") == "opened").alias("abertos"),
+            F.count_if(F.col("event") == "done").alias("resolvidos"),
+            F.sum("overdue").alias("overdue"),
+        )
+    )
+    so_far = rows_so_far([], "data")
+    return fill_days(daily).select(
+        "data",
+        "abertos",
+        "resolvidos",
+        F.sum(F.col("abertos") - F.col("resolvidos")).over(so_far).alias("em_aberto"),
+        F.sum("overdue").over(so_far).alias("vencidos"),
+    )
+
+
+def open_backlog_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Follow the backlog from day to day, to see whether work piles up across days and how much of it is late.
+
+    One row per day from the first to the last opening: incidents opened and resolved on it, those still open
+    at its end (``em_aberto``), and those of them that have used up their deadline (``vencidos``). A resolution
+    dated before its opening counts on the opening day.
+    """
+    return backlog_by_day(read_base(spark, data_dir))
+
+
 def priorities_by_shift(incidents: DataFrame) -> DataFrame:
-    cells = {prio.lower(): f"sum(if(prio = '{prio}', count, 0))" for prio in SHORT_PRIORITIES}
-    cells["outras"] = f"sum(if(prio IN ({literals(SHORT_PRIORITIES)}), 0, count))"
-    shift = columns(data="date(aberto)", ordem=shift_code("aberto"))
+    """Spellings are counted first, so each is read once per shift and not once per incident."""
+    prio = F.col("prio")
+    cells = {short.lower(): sum_where(prio == short, "count") for short in SHORT_PRIORITIES}
+    cells["outras"] = sum_where(~prio.isin(*SHORT_PRIORITIES), "count")
+    shift = [opening_day(), shift_code("aberto").alias("ordem")]
     spellings = incidents.where("aberto IS NOT NULL").groupBy(*shift, "prioridade").count()
-    counts = with_short_priority(spellings).repartition("data").groupBy("data", "ordem").agg(*columns(**cells))
-    matrix = fill_cells(counts, ["data"], "ordem", SHIFT_CODES)
-    return matrix.select("data", *columns(turno=shift_name("ordem")), "ordem", *cells)
+    counts = with_short_priority(spellings).repartition("data").groupBy("data", "ordem").agg(*named(cells))
+    matrix = fill_cells(counts, ["data"], "ordem", shift_codes())
+    return matrix.select("data", shift_name("ordem").alias("turno"), "ordem", *cells)
 
 
 def shift_priority_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count each day's incidents by shift and priority."""
+    """Count each day's incidents by shift and priority, to see when the urgent work arrives.
+
+    Four rows per day with openings, empty shifts included, with one column per priority and ``outras`` for
+    incidents whose priority cannot be read.
+    """
     return priorities_by_shift(read_incidents(spark, data_dir))

@@ -7,53 +7,66 @@ from pyspark.sql import functions as F
 
 from vigia.domain import REFERENCE_DAY
 from vigia.functions.calendar import Period
-from vigia.functions.expressions import columns
-from vigia.functions.incident import PARENT_PLACEHOLDERS, names_something
-from vigia.operators.ancestry import find_roots, join_popular
+from vigia.functions.incident import NAME_PLACEHOLDERS, names_something
+from vigia.operators.ancestry import find_roots
+from vigia.operators.joins import join_salted
 from vigia.operators.ranking import top
 from vigia.session import checkpoint
 from vigia.sources.tables import read_incidents
 
+LARGEST_STORMS = 10
+
 
 def _named_parents(incidents: DataFrame) -> DataFrame:
-    return incidents.select("numero", *columns(pai="trim(incidente_pai)")).where("pai != numero")
+    return incidents.select("numero", F.trim("incidente_pai").alias("pai")).where("pai != numero")
 
 
-def largest_storms(incidents: DataFrame, period: Period, n: int = 10) -> DataFrame:
-    """Only the ``n`` chosen parents are looked up, by a broadcast, so the incidents are never shuffled."""
+def largest_storms(incidents: DataFrame, period: Period) -> DataFrame:
+    """Only the chosen parents are looked up, by a broadcast, so the incidents are never shuffled."""
     parents = (
         _named_parents(incidents.where(period.holds("aberto")))
-        .where(names_something("pai", PARENT_PLACEHOLDERS))
+        .where(names_something("pai", NAME_PLACEHOLDERS))
         .groupBy("pai")
-        .agg(*columns(filhos="count(*)"))
+        .agg(F.count("*").alias("filhos"))
+    )
+    storms = checkpoint(top(parents, LARGEST_STORMS, [F.desc("filhos"), "pai"]).select("pai", "posicao", "filhos"))
+    details = incidents.selectExpr(
+        "numero AS pai", "true AS conhecido", "aberto AS aberto_pai", "grupo_designado AS grupo_pai"
     )
-    storms = checkpoint(top(parents, n, "filhos DESC, pai").select("pai", "posicao", "filhos"))
-    details = incidents.select(*columns(pai="numero", conhecido="true", aberto_pai="aberto", grupo_pai="grupo_designado"))
     known = details.join(F.broadcast(storms), "pai", "left_semi")
     return storms.join(F.broadcast(known), "pai", "left").fillna({"conhecido": False})
 
 
 def parent_storms(spark: SparkSession, data_dir: str, day: date = REFERENCE_DAY, days: int = 30) -> DataFrame:
-    """Find the ten incidents that recently spawned the most duplicate tickets."""
+    """Find the ten incidents that recently spawned the most duplicate tickets.
+
+    ``filhos`` counts the direct children opened in the ``days`` up to ``day``. A parent that the export does
+    not hold is ranked too, with ``conhecido`` false; the others come with their opening time and team.
+    """
     return largest_storms(read_incidents(spark, data_dir), Period.ending(day, days))
 
 
 def families(incidents: DataFrame) -> DataFrame:
     """Only incidents with a known parent take part in the search; all others are their own root."""
-    existing = incidents.select(*columns(pai="numero", found="true"))
-    links = join_popular(_named_parents(incidents), existing, "pai").where("found").select("numero", "pai")
+    existing = incidents.selectExpr("numero AS pai", "true AS found")
+    links = join_salted(_named_parents(incidents), existing, "pai").where("found").select("numero", "pai")
     descendants = find_roots(links)
-    sizes = descendants.groupBy("raiz").agg(*columns(familia="count(*) + 1"))
+    sizes = descendants.groupBy("raiz").agg((F.count("*") + 1).alias("familia"))
     roots = (
         incidents.join(descendants, "numero", "left_anti")
-        .select("numero", *columns(raiz="numero", profundidade="0"))
+        .selectExpr("numero", "numero AS raiz", "0 AS profundidade")
         .join(sizes, "raiz", "left")
         .fillna({"familia": 1})
     )
-    members = roots.unionByName(join_popular(descendants, sizes, "raiz"))
-    return members.select("numero", "raiz", *columns(profundidade="int(profundidade)", em_ciclo="raiz IS NULL"), "familia")
+    return roots.unionByName(join_salted(descendants, sizes, "raiz")).select(
+        "numero", "raiz", F.col("profundidade").cast("int"), F.isnull("raiz").alias("em_ciclo"), "familia"
+    )
 
 
 def incident_root_parents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Follow parent links to the originating incident, so that a family of duplicates can be closed together."""
+    """Follow parent links to the originating incident, so that a family of duplicates can be closed together.
+
+    One row per incident with its root (``raiz``), the links up to it and the size of its family. A missing or
+    unknown parent ends a chain. Incidents whose links run into a loop have ``em_ciclo`` and no root.
+    """
     return families(read_incidents(spark, data_dir))

@@ -1,20 +1,20 @@
 """How long incidents take, and how well that was predicted."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vigia.domain import PRIORITIES
 from vigia.functions.calendar import month_start
-from vigia.functions.expressions import assign, columns, literals, percent_where
+from vigia.functions.expressions import first_match, named, percent_where, sum_where
 from vigia.functions.incident import lottery
 from vigia.operators.quantiles import exact_quantiles
-from vigia.operators.ranking import top
 from vigia.session import checkpoint
 from vigia.sources.logs import read_predicted_durations
 from vigia.sources.tables import read_incidents
 
 RANGE_CUTS_HOURS = (0.25, 1, 4, 12, 24, 72)
 PERCENTILES = {"p25": 0.25, "p50": 0.5, "p75": 0.75, "p90": 0.9, "p95": 0.95, "p99": 0.99}
+SKETCHED_PERCENTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 HISTOGRAM_BINS = 20
 SAMPLE_SIZE = 4000
 
@@ -22,102 +22,129 @@ SAMPLE_SIZE = 4000
 SKETCH_ACCURACY = 2000
 
 
-def _duration_range(seconds: str) -> str:
-    return " + ".join(f"int({seconds} >= {round(3600 * cut)})" for cut in RANGE_CUTS_HOURS)
+def _duration_range(seconds: str) -> Column:
+    below_cut = ((F.col(seconds) < round(3600 * cut), index) for index, cut in enumerate(RANGE_CUTS_HOURS))
+    return first_match(below_cut, len(RANGE_CUTS_HOURS))
 
 
 def duration_pairs(incidents: DataFrame, predictions: DataFrame) -> DataFrame:
     """Real and predicted seconds per incident, the real range (``faixa``) and how many ranges it is ``off``."""
     real, predicted = _duration_range("duracao"), _duration_range("duracao_prevista")
-    ranges = columns(faixa=real, off=f"({predicted}) - ({real})")
     pairs = incidents.join(predictions, "numero").where("duracao >= 0 AND duracao_prevista >= 0")
-    return pairs.select("numero", "duracao", "duracao_prevista", *ranges)
+    return pairs.select("numero", "duracao", "duracao_prevista", real.alias("faixa"), (predicted - real).alias("off"))
 
 
 def read_duration_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     return duration_pairs(read_incidents(spark, data_dir), read_predicted_durations(spark, data_dir))
 
 
-def range_accuracy(pairs: DataFrame) -> DataFrame:
-    """Hit rates and medians per range of the real duration; range -1 stands for all pairs."""
-    ranged = checkpoint(pairs.drop("numero")).withColumns(assign(faixa="explode(array(-1, faixa))"))
-    hits = columns(
-        n="count(*)",
-        pct_certa=percent_where("off = 0"),
-        pct_errou_1=percent_where("abs(off) = 1"),
-        pct_errou_2=percent_where("abs(off) >= 2"),
-        pct_subestimado=percent_where("off < 0"),
-    )
+def _median_hours(ranged: DataFrame) -> DataFrame:
     seconds = {
-        "mediana_real_h": "double(duracao)",
-        "mediana_prevista_h": "duracao_prevista",
-        "erro_mediano_h": "abs(duracao_prevista - duracao)",
+        "mediana_real_h": F.col("duracao").cast("double"),
+        "mediana_prevista_h": F.col("duracao_prevista"),
+        "erro_mediano_h": F.abs(F.col("duracao_prevista") - F.col("duracao")),
     }
-    observations = ranged.select("faixa", *columns(**seconds)).unpivot("faixa", None, "measure", "seconds")
-    medians = (
-        exact_quantiles(observations, ["faixa", "measure"], "seconds", {"median": 0.5})
-        .groupBy("faixa")
-        .agg(*columns(**{name: f"max(median) FILTER (WHERE measure = '{name}') / 3600" for name in seconds}))
+    observations = ranged.select("faixa", *named(seconds)).unpivot("faixa", None, "measure", "seconds")
+    medians = exact_quantiles(observations, ["faixa", "measure"], "seconds", {"median": 0.5})
+    hours = {name: F.max(F.when(F.col("measure") == name, F.col("median"))) / 3600 for name in seconds}
+    return medians.groupBy("faixa").agg(*named(hours))
+
+
+def range_accuracy(pairs: DataFrame) -> DataFrame:
+    ranged = checkpoint(pairs.drop("numero")).withColumn("faixa", F.explode(F.array(F.lit(-1), "faixa")))
+    hits = ranged.groupBy("faixa").agg(
+        F.count("*").alias("n"),
+        percent_where(F.col("off") == 0).alias("pct_certa"),
+        percent_where(F.abs("off") == 1).alias("pct_errou_1"),
+        percent_where(F.abs("off") >= 2).alias("pct_errou_2"),
+        percent_where(F.col("off") < 0).alias("pct_subestimado"),
     )
-    return ranged.groupBy("faixa").agg(*hits).join(F.broadcast(medians), "faixa")
+    return hits.join(F.broadcast(_median_hours(ranged)), "faixa")
 
 
 def duration_bucket_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Check whether predicted durations land in the right time range, and where they fall short."""
+    """Check whether predicted durations land in the right time range, and where they fall short.
+
+    Planning needs the order of magnitude, not the minute, so durations are cut into seven ranges from under
+    15 minutes to over three days. One row per real range (``faixa``; -1 for all) with the shares of predictions
+    that hit it, miss by one, miss by more and lie too low, and the median real, predicted and error hours.
+    """
     return range_accuracy(read_duration_pairs(spark, data_dir))
 
 
-def scatter_sample(pairs: DataFrame, size: int = SAMPLE_SIZE) -> DataFrame:
-    drawn = top(pairs.withColumns(assign(lot=lottery("scatter"))), size, "lot, numero")
-    return drawn.select("numero", *columns(real_h="duracao / 3600", previsto_h="duracao_prevista / 3600"))
+def scatter_sample(pairs: DataFrame, size: int) -> DataFrame:
+    drawn = pairs.orderBy(lottery("scatter"), "numero").limit(size)
+    return drawn.selectExpr("numero", "duracao / 3600 AS real_h", "duracao_prevista / 3600 AS previsto_h")
+
 
+def duration_scatter_sample(spark: SparkSession, data_dir: str, size: int = SAMPLE_SIZE) -> DataFrame:
+    """Draw a uniform sample of real and predicted hours, small enough for a scatter plot.
 
-def duration_scatter_sample(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Draw a repeatable uniform sample of predicted and real durations for plotting."""
-    return scatter_sample(read_duration_pairs(spark, data_dir))
+    The draw depends on the ticket numbers alone, so the plot looks the same on every run.
+    """
+    return scatter_sample(read_duration_pairs(spark, data_dir), size)
+
+
+def _distribution_figures() -> list[Column]:
+    """Aggregates over counted durations that carry their group's percentiles."""
+    duration, count, n = F.col("duracao"), F.col("count"), F.sum("count")
+    # Measuring from the median keeps the variance precise when durations are large and close together.
+    offset = duration - F.col("p50")
+    squares = F.greatest(F.sum(count * offset**2) - F.sum(count * offset) ** 2 / n, F.lit(0))
+    reach = 1.5 * (F.col("p75") - F.col("p25"))
+    return [
+        n.alias("n"),
+        (F.sum(count * duration.cast("double")) / n).alias("media"),
+        F.sqrt(F.try_divide(squares, n - 1)).alias("desvio"),
+        F.min(duration).alias("minimo"),
+        *(F.max(name).alias(name) for name in PERCENTILES),
+        F.max(duration).alias("maximo"),
+        F.min(F.when(duration >= F.col("p25") - reach, duration)).alias("bigode_inf"),
+        F.max(F.when(duration <= F.col("p75") + reach, duration)).alias("bigode_sup"),
+        F.array(*(sum_where(F.col("bin") == index, count) for index in range(HISTOGRAM_BINS))).alias("histograma"),
+    ]
 
 
 def distribution(incidents: DataFrame) -> DataFrame:
     """The incidents are read once, into counts per priority and duration, from which all figures follow."""
-    standard = f"if(prioridade IN ({literals(PRIORITIES)}), prioridade, NULL)"
-    counts = checkpoint(incidents.where("duracao > 0").groupBy(*columns(grupo=standard), "duracao").count())
-    grouped = counts.withColumns(assign(grupo="explode(array('Todas', grupo))")).where("grupo IS NOT NULL")
+    standard = F.when(F.col("prioridade").isin(*PRIORITIES), F.col("prioridade"))
+    counts = checkpoint(incidents.where("duracao > 0").groupBy(standard.alias("grupo"), "duracao").count())
+    grouped = counts.withColumn("grupo", F.explode(F.array(F.lit("Todas"), "grupo"))).where("grupo IS NOT NULL")
     percentiles = exact_quantiles(grouped, ["grupo"], "duracao", PERCENTILES, weight="count")
-    # Measuring from the median keeps the variance precise when durations are large and close together.
-    per_value = assign(offset="duracao - p50", bin=f"least(floor(log1p(duracao)), {HISTOGRAM_BINS - 1})")
-    squares = "greatest(sum(count * offset * offset) - pow(sum(count * offset), 2) / sum(count), 0)"
-    bins = ", ".join(f"sum(if(bin = {index}, count, 0))" for index in range(HISTOGRAM_BINS))
-    figures = columns(
-        n="sum(count)",
-        media="sum(count * double(duracao)) / sum(count)",
-        desvio=f"sqrt(try_divide({squares}, sum(count) - 1))",
-        minimo="min(duracao)",
-        **{name: f"max({name})" for name in PERCENTILES},
-        maximo="max(duracao)",
-        bigode_inf="min(duracao) FILTER (WHERE duracao >= p25 - 1.5 * (p75 - p25))",
-        bigode_sup="max(duracao) FILTER (WHERE duracao <= p75 + 1.5 * (p75 - p25))",
-        histograma=f"array({bins})",
+    return (
+        grouped.join(F.broadcast(percentiles), "grupo")
+        .withColumn("bin", F.least(F.floor(F.log1p("duracao")), F.lit(HISTOGRAM_BINS - 1)))
+        .groupBy("grupo")
+        .agg(*_distribution_figures())
     )
-    return grouped.join(F.broadcast(percentiles), "grupo").withColumns(per_value).groupBy("grupo").agg(*figures)
 
 
 def duration_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Describe durations exactly per priority: percentiles, box-plot whiskers and a logarithmic histogram."""
+    """Describe the long-tailed durations exactly, per standard priority and for all incidents ('Todas').
+
+    Over positive durations, in seconds: mean, deviation, extremes, percentiles, and the whiskers of a box plot.
+    Entry i of ``histograma`` counts the durations whose ln(1 + duration) lies between i and i + 1.
+    """
     return distribution(read_incidents(spark, data_dir))
 
 
 def sketched_percentiles(incidents: DataFrame) -> DataFrame:
-    sketch = f"percentile_approx(duracao, array(0.5, 0.9, 0.99), {SKETCH_ACCURACY})"
-    month = columns(mes="coalesce(date_format(mes, 'yyyy-MM'), 'todos')")
+    sketch = F.percentile_approx("duracao", list(SKETCHED_PERCENTILES.values()), SKETCH_ACCURACY)
+    month = F.coalesce(F.date_format("month", "yyyy-MM"), F.lit("todos"))
+    estimates = [F.col("found")[index].alias(name) for index, name in enumerate(SKETCHED_PERCENTILES)]
     return (
         incidents.where("grupo_designado IS NOT NULL AND aberto IS NOT NULL AND duracao > 0")
-        .withColumns(assign(mes=f"explode(array({month_start('aberto')}, NULL))"))
-        .groupBy("grupo_designado", "mes")
-        .agg(*columns(n="count(*)", found=sketch))
-        .select("grupo_designado", *month, "n", *columns(p50="found[0]", p90="found[1]", p99="found[2]"))
+        .withColumn("month", F.explode(F.array(month_start("aberto"), F.lit(None))))
+        .groupBy("grupo_designado", "month")
+        .agg(F.count("*").alias("n"), sketch.alias("found"))
+        .select("grupo_designado", month.alias("mes"), "n", *estimates)
     )
 
 
 def duration_percentiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate median and tail durations per team and month from mergeable sketches, in one pass."""
+    """Estimate median and tail durations per team and month, in one pass over the whole history.
+
+    One row per team and opening month, and one per team for all months ('todos'), in seconds. Each estimate is
+    a real duration whose rank is off by at most 0.05% of the group.
+    """
     return sketched_percentiles(read_incidents(spark, data_dir))

@@ -1,14 +1,14 @@
 """Published volume forecasts beside the incidents that really came."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from vigia.functions.calendar import shift_code, shift_name
-from vigia.functions.expressions import assign, columns, first_match, literal, percent, percent_above, percent_where
-from vigia.functions.incident import IS_NOISE_REGIME
+from vigia.functions.expressions import or_zero, percent, percent_above, percent_where
+from vigia.functions.incident import is_noise
 from vigia.operators.grids import by_dimension
-from vigia.operators.metrics import ERROR, error_measures
-from vigia.operators.ranking import EARLIER_ROWS, over
+from vigia.operators.metrics import error, error_measures
+from vigia.operators.ranking import earlier_rows
 from vigia.sources.logs import FORECAST_SERIES, read_forecasts, read_regimes
 from vigia.sources.tables import read_incidents
 
@@ -24,95 +24,120 @@ def with_actuals(forecasts: DataFrame, incidents: DataFrame, regimes: DataFrame
 
     Without ``regimes`` the forecasts per regime are left out, which saves the join with all labels.
     """
-    series = {"total": "'total'", "turno": shift_name("shift")}
-    first_forecast = forecasts.selectExpr("CAST(min(data_alvo) AS TIMESTAMP_NTZ)").scalar()
+    first_forecast = forecasts.agg(F.min("data_alvo").cast("timestamp_ntz")).scalar()
     opened = incidents.where(F.col("aberto") >= first_forecast)
-    cells = columns(data_alvo="date(aberto)", shift=shift_code("aberto"))
+    cell = [F.to_date("aberto").alias("data_alvo"), shift_code("aberto").alias("shift")]
+    series = {"total": F.lit("total"), "turno": shift_name("shift")}
     if regimes is None:
-        forecasts, counts = forecasts.where("tipo != 'regime'"), opened.groupBy(*cells).count()
+        forecasts, counts = forecasts.where("tipo != 'regime'"), opened.groupBy(*cell).count()
     else:
-        series["regime"] = "regime"
-        counts = opened.join(regimes, "numero", "left").groupBy(*cells, "regime").count()
+        series["regime"] = F.col("regime")
+        counts = opened.join(regimes, "numero", "left").groupBy(*cell, "regime").count()
+    key = ["tipo", "serie", "data_alvo"]
     actuals = (
         by_dimension(counts, series, "data_alvo", "count")
-        .groupBy(*columns(tipo="dimensao", serie="valor"), "data_alvo")
-        .agg(*columns(counted="sum(count)"))
+        .withColumnsRenamed({"dimensao": "tipo", "valor": "serie"})
+        .groupBy(key)
+        .agg(F.sum("count").alias("counted"))
     )
-    real = columns(real="if(data_alvo <= last_day, coalesce(counted, 0), NULL)")
-    return (
-        forecasts.join(actuals, ["tipo", "serie", "data_alvo"], "left")
-        .withColumn("last_day", incidents.selectExpr("date(max(aberto))").scalar())
-        .select(*FORECAST_SERIES, "data_alvo", "previsto", *real)
+    is_exported = F.col("data_alvo") <= incidents.agg(F.to_date(F.max("aberto"))).scalar()
+    return forecasts.join(actuals, key, "left").select(
+        *FORECAST_SERIES, "data_alvo", "previsto", F.when(is_exported, or_zero("counted")).alias("real")
     )
 
 
 def forecast_vs_actual(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Set the counted incidents beside the current forecast of every series and day."""
-    return with_actuals(read_forecasts(spark, data_dir), read_incidents(spark, data_dir), read_regimes(spark, data_dir))
+    """Set the counted incidents beside the current forecast of every series, horizon and day.
+
+    A series is the whole operation, a shift or a regime. Of forecasts that were loaded several times, the last
+    counts. ``real`` is null for days after the last exported opening.
+    """
+    forecasts, regimes = read_forecasts(spark, data_dir), read_regimes(spark, data_dir)
+    return with_actuals(forecasts, read_incidents(spark, data_dir), regimes)
 
 
 def accuracy(compared: DataFrame) -> DataFrame:
-    """Error measures per series and weekday; weekday -1 stands for all days."""
-    close = percent_where(f"real > 0 AND 10 * abs({ERROR}) <= real")
-    weekdays = assign(dia_semana="explode(array(-1, weekday(data_alvo)))")
-    pairs = compared.dropna(subset=["previsto", "real"]).withColumns(weekdays)
-    by = [*FORECAST_SERIES, "dia_semana"]
-    measured = error_measures(pairs, by, vies=f"avg({ERROR})", dentro10=f"if(max(real) > 0, {close}, NULL)")
-    return measured.select(*by, "n", "mae", "rmse", "vies", "mape", "dentro10", "r2")
+    real, by = F.col("real"), [*FORECAST_SERIES, "dia_semana"]
+    weekdays = F.explode(F.array(F.lit(-1), F.weekday("data_alvo")))
+    pairs = compared.dropna(subset=["previsto", "real"]).withColumn("dia_semana", weekdays)
+    close = percent_where((real > 0) & (10 * F.abs(error()) <= real))
+    extras = [F.avg(error()).alias("vies"), F.when(F.max(real) > 0, close).alias("dentro10")]
+    return error_measures(pairs, by, extras).select(*by, "n", "mae", "rmse", "vies", "mape", "dentro10", "r2")
 
 
 def volume_forecast_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure the error of each published volume forecast, overall and by weekday."""
+    """Measure the error of each published volume forecast, overall and by weekday.
+
+    One row per series, horizon and weekday (Monday 0; -1 for all days). Beside the usual measures, ``vies`` is
+    the mean error, positive if the forecast runs high, and ``dentro10`` the share of days it got within 10%.
+    """
     return accuracy(forecast_vs_actual(spark, data_dir))
 
 
-def error_band(compared: DataFrame, days: int = BAND_DAYS) -> DataFrame:
-    """A band as wide as the series' mean relative error around its latest ``days`` of forecasts."""
-    typical = f"nullif(avg(try_divide(abs({ERROR}), real)) {over(FORECAST_SERIES)}, 0)"
-    width = f"coalesce({typical}, {literal(DEFAULT_BAND)})"
-    history = assign(
-        banda=f"least(greatest({width}, {literal(NARROWEST_BAND)}), {literal(WIDEST_BAND)})",
-        earlier_mean=f"avg(real) {over(FORECAST_SERIES, 'data_alvo', EARLIER_ROWS)}",
-        last_day=f"max(data_alvo) {over(FORECAST_SERIES)}",
-    )
-    verdicts = columns(
-        fora="real < inferior - 1e-6 OR real > superior + 1e-6", vs_media_pct=percent_above("previsto", "earlier_mean")
-    )
+def against_earlier_days() -> Column:
+    """By how many percent a forecast exceeds the mean real volume of its series' earlier days."""
+    return percent_above("previsto", F.avg("real").over(earlier_rows(FORECAST_SERIES, "data_alvo")))
+
+
+def error_band(compared: DataFrame, days: int) -> DataFrame:
+    series = Window.partitionBy(FORECAST_SERIES)
+    typical = F.avg(F.try_divide(F.abs(error()), "real")).over(series)
+    width = F.when(typical > 0, typical).otherwise(DEFAULT_BAND)
+    history = {
+        "banda": F.least(F.greatest(width, F.lit(NARROWEST_BAND)), F.lit(WIDEST_BAND)),
+        "vs_media_pct": against_earlier_days(),
+        "age": F.datediff(F.max("data_alvo").over(series), "data_alvo"),
+    }
+    bounds = {"inferior": F.expr("previsto * (1 - banda)"), "superior": F.expr("previsto * (1 + banda)")}
+    is_outside = F.expr("real < inferior - 1e-6 OR real > superior + 1e-6")
     return (
         compared.where("previsto IS NOT NULL")
         .withColumns(history)
-        .where(f"datediff(last_day, data_alvo) <= {days}")
-        .withColumns(assign(inferior="previsto * (1 - banda)", superior="previsto * (1 + banda)"))
-        .select(*compared.columns, "banda", "inferior", "superior", *verdicts)
+        .where(F.col("age") <= days)
+        .withColumns(bounds)
+        .select(*compared.columns, "banda", *bounds, is_outside.alias("fora"), "vs_media_pct")
     )
 
 
-def forecast_error_band(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Put an error band around the latest forecasts and flag the days that fell outside it."""
-    return error_band(forecast_vs_actual(spark, data_dir))
+def forecast_error_band(spark: SparkSession, data_dir: str, days: int = BAND_DAYS) -> DataFrame:
+    """Put an error band around the latest forecasts and flag the days that fell outside it.
+
+    The band is as wide as the series' own mean relative error, within 3% to 60%, so a flagged day (``fora``)
+    is one that the forecast's usual error does not explain. One row per series, horizon and recent day.
+    """
+    return error_band(forecast_vs_actual(spark, data_dir), days)
 
 
 def regime_rollup(compared: DataFrame) -> DataFrame:
-    sums = columns(
-        regimes="count_if(tipo = 'regime')",
-        soma_prevista="sum(previsto) FILTER (WHERE tipo = 'regime')",
-        soma_real="sum(real) FILTER (WHERE tipo = 'regime')",
-        humano=f"coalesce(sum(previsto) FILTER (WHERE tipo = 'regime' AND NOT {IS_NOISE_REGIME}), 0)",
-        previsto_total="max(previsto) FILTER (WHERE tipo = 'total')",
-        erro_total="max(abs(previsto - real)) FILTER (WHERE tipo = 'total')",
+    is_regime, is_total = F.col("tipo") == "regime", F.col("tipo") == "total"
+    predicted, real = F.col("previsto"), F.col("real")
+    days = compared.groupBy("horizonte", "data_alvo").agg(
+        F.bool_or(is_regime).alias("has_regimes"),
+        F.sum(F.when(is_regime, predicted)).alias("soma_prevista"),
+        F.sum(F.when(is_regime, real)).alias("soma_real"),
+        or_zero(F.sum(F.when(is_regime & ~is_noise("serie"), predicted))).alias("humano"),
+        F.max(F.when(is_total, predicted)).alias("previsto_total"),
+        F.max(F.when(is_total, F.abs(predicted - real))).alias("erro_total"),
     )
-    better = columns(melhor=first_match({"erro_soma < erro_total": "soma", "erro_soma >= erro_total": "total"}))
-    summed = ["soma_prevista", "soma_real", "humano", "humano_pct"]
-    return (
-        compared.withColumnRenamed("serie", "regime")
-        .groupBy("horizonte", "data_alvo")
-        .agg(*sums)
-        .where("regimes > 0")
-        .withColumns(assign(humano_pct=percent("humano", "soma_prevista"), erro_soma="abs(soma_prevista - soma_real)"))
-        .select("horizonte", "data_alvo", *summed, "previsto_total", "erro_soma", "erro_total", *better)
+    summed_error, total_error = F.abs(F.col("soma_prevista") - F.col("soma_real")), F.col("erro_total")
+    return days.where("has_regimes").select(
+        "horizonte",
+        "data_alvo",
+        "soma_prevista",
+        "soma_real",
+        "humano",
+        percent("humano", "soma_prevista").alias("humano_pct"),
+        "previsto_total",
+        summed_error.alias("erro_soma"),
+        total_error,
+        F.when(summed_error < total_error, "soma").when(summed_error >= total_error, "total").alias("melhor"),
     )
 
 
 def regime_forecast_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Add up the forecasts per regime, show the share that needs people, and compare with the overall forecast."""
+    """Add up the forecasts per regime, show the part that needs people, and compare with the overall forecast.
+
+    One row per horizon and day. ``humano`` leaves out the noise regimes and is the figure to staff for.
+    ``melhor`` tells whether the sum or the single overall forecast came closer.
+    """
     return regime_rollup(forecast_vs_actual(spark, data_dir))

@@ -1,18 +1,20 @@
 """What one shift tells the next: the incidents still open, who holds them and how the shift went."""
 
-from pyspark.sql import DataFrame, SparkSession
-
-from vigia.domain import SHIFTS
-from vigia.functions.calendar import seconds_between, shift_code, shift_name, shift_start
-from vigia.functions.expressions import assign, columns, excess_light, first_match, literal, lookup
-from vigia.functions.incident import DEADLINE_STATES, deadline_state
-from vigia.operators.ranking import EARLIER_ROWS, over, top, with_position
+from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+
+from vigia.functions.calendar import seconds_between, shift_code, shift_codes, shift_name, shift_start
+from vigia.functions.expressions import ColumnOrName, as_column, excess_light, lookup, named, or_zero, percent
+from vigia.functions.incident import DEADLINE_STATES, deadline_state, opening_day
+from vigia.functions.strings import show_brazilian_number
+from vigia.operators.ranking import earlier_rows, leader, top, with_position
 from vigia.reports.base import read_base
-from vigia.reports.daily_operations import IS_NEAR_VIOLATION
+from vigia.reports.daily_operations import NEAR_VIOLATION
 from vigia.sources.logs import read_forecasts, read_predicted_durations, read_risk_scores
 from vigia.sources.tables import read_incidents
 
 SHIFT = ["data", "turno"]
+LISTED_TEAMS = 10
 
 # A shift met its forecast if it is off by no more than this many incidents, or by this share.
 FORECAST_SLACK = 5
@@ -22,136 +24,170 @@ FORECAST_SLACK_PCT = 10
 def still_open(base: DataFrame) -> DataFrame:
     """One row per incident and shift of its opening day at whose end it was unresolved."""
     age = seconds_between("aberto", "shift_end")
-    at_the_end = columns(
-        turno=shift_name("shift"),
-        herdado=f"shift > {shift_code('aberto')}",
-        idade_h=f"{age} / 3600",
-        prazo_pct=f"100 * {age} / (3600 * limite_h)",
-    )
+    used = percent(age, 3600 * F.col("limite_h"))
     return (
         base.where("aberto IS NOT NULL")
-        .withColumns(assign(data="date(aberto)", shift=f"explode(sequence({shift_code('aberto')}, {len(SHIFTS) - 1}))"))
-        .withColumns(assign(shift_end=shift_start("data", "shift + 1")))
+        .withColumn("shift", F.explode(shift_codes(first=shift_code("aberto"))))
+        .withColumn("shift_end", shift_start(F.to_date("aberto"), F.col("shift") + 1))
         .where("resolvido IS NULL OR resolvido > shift_end")
-        .select("data", "numero", "grupo_designado", *at_the_end)
-        .withColumns(assign(situacao=deadline_state("prazo_pct")))
+        .select(
+            opening_day(),
+            shift_name("shift").alias("turno"),
+            "numero",
+            "grupo_designado",
+            (F.col("shift") > shift_code("aberto")).alias("herdado"),
+            (age / 3600).alias("idade_h"),
+            used.alias("prazo_pct"),
+            deadline_state(used).alias("situacao"),
+        )
     )
 
 
 def handover_list(base: DataFrame, scores: DataFrame, durations: DataFrame) -> DataFrame:
-    outlook = columns(
-        risco_pct="100 * probabilidade",
-        restante_h="if(duracao_prevista IS NULL, NULL, greatest(duracao_prevista / 3600 - idade_h, 0))",
-    )
+    hours_left = F.col("duracao_prevista") / 3600 - F.col("idade_h")
+    outlook = {
+        "risco_pct": 100 * F.col("probabilidade"),
+        "restante_h": F.when(hours_left < 0, 0.0).otherwise(hours_left),
+    }
     listed = (
         still_open(base)
         .join(scores, "numero", "left")
         .join(durations, "numero", "left")
-        .select(*SHIFT, "numero", "herdado", "idade_h", "prazo_pct", "situacao", *outlook)
+        .select(*SHIFT, "numero", "herdado", "idade_h", "prazo_pct", "situacao", *named(outlook))
     )
-    return with_position(listed, "prazo_pct DESC, risco_pct DESC, numero", SHIFT)
+    return with_position(listed, [F.desc("prazo_pct"), F.desc("risco_pct"), "numero"], SHIFT)
 
 
 def shift_handover_list(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the incidents open at the end of every shift, nearest to their deadline first."""
+    """List the incidents open at the end of every shift, in the order in which the next shift should take them.
+
+    One row per incident and shift of its opening day that it outlasted; ``herdado`` marks those that an earlier
+    shift already passed on. Each has its age, the share of its deadline used, its risk score and the predicted
+    hours left. ``posicao`` puts those nearest to their deadline first, then the riskiest.
+    """
     scores, durations = read_risk_scores(spark, data_dir), read_predicted_durations(spark, data_dir)
     return handover_list(read_base(spark, data_dir), scores, durations)
 
 
-def open_by_team(base: DataFrame, n: int = 10) -> DataFrame:
-    counts = {"abertos": "count(*)", "herdados": "count_if(herdado)"}
-    counts |= {name: f"count_if(situacao = {literal(state)})" for name, state in DEADLINE_STATES.items()}
-    team = columns(equipe="coalesce(grupo_designado, 'Sem grupo')")
-    teams = still_open(base).groupBy(*SHIFT, *team).agg(*columns(**counts))
-    return top(teams, n, "abertos DESC, equipe", SHIFT).select(*SHIFT, "equipe", "posicao", *counts)
+def open_by_team(base: DataFrame) -> DataFrame:
+    counts = {"abertos": F.count("*"), "herdados": F.count_if("herdado")}
+    counts |= {name: F.count_if(F.col("situacao") == state) for name, state in DEADLINE_STATES.items()}
+    team = F.coalesce("grupo_designado", F.lit("Sem grupo"))
+    teams = still_open(base).groupBy(*SHIFT, team.alias("equipe")).agg(*named(counts))
+    return top(teams, LISTED_TEAMS, [F.desc("abertos"), "equipe"], SHIFT).select(*SHIFT, "equipe", "posicao", *counts)
 
 
 def handover_by_team(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show for every shift the ten teams handing over the most open incidents, by deadline state."""
+    """Show for every shift the ten teams that hand over the most open incidents.
+
+    Each team's incidents are split by deadline state: overdue, past three quarters, in time, or without one.
+    """
     return open_by_team(read_base(spark, data_dir))
 
 
 def _shift_volume(opened: DataFrame) -> DataFrame:
-    busiest = "min_by(grupo_designado, struct(-count, grupo_designado)) FILTER (WHERE grupo_designado IS NOT NULL)"
     teams = opened.groupBy(*SHIFT, "grupo_designado").count()
-    return teams.groupBy(*SHIFT).agg(*columns(registrados="sum(count)", equipe=busiest))
+    busiest = leader("grupo_designado", "count")
+    return teams.groupBy(SHIFT).agg(F.sum("count").alias("registrados"), busiest.alias("equipe"))
 
 
 def _shift_risk(scored: DataFrame) -> DataFrame:
+    score = F.col("probabilidade")
     return (
         scored.groupBy(*SHIFT, "produto")
-        .agg(*columns(risky=f"count_if({IS_NEAR_VIOLATION})", mean_pct="round(avg(100 * probabilidade), 6)"))
-        .groupBy(*SHIFT)
-        .agg(*columns(risco_alto="sum(risky)", produto="min_by(produto, struct(-mean_pct, produto))"))
+        .agg(F.count_if(score > NEAR_VIOLATION).alias("risky"), F.round(F.avg(100 * score), 6).alias("mean_pct"))
+        .groupBy(SHIFT)
+        .agg(F.sum("risky").alias("risco_alto"), leader("produto", "mean_pct").alias("produto"))
+    )
+
+
+def _verdict() -> Column:
+    counted, expected = F.col("registrados"), F.col("previsto").cast("double")
+    gap = F.abs(counted - expected)
+    return (
+        F.when(or_zero(expected) == 0, "sem previsão")
+        .when((gap <= FORECAST_SLACK) | (100 * gap <= FORECAST_SLACK_PCT * expected), "dentro")
+        .when(counted > expected, "acima")
+        .otherwise("abaixo")
     )
 
 
-def _written_summary() -> str:
-    """A sentence with a null in it is null, and is skipped when the sentences are joined."""
+def _sentence(subject: str, value: ColumnOrName) -> Column:
+    """Null if the value is, so that the sentence is left out."""
+    return F.concat(F.lit(f"{subject}: "), as_column(value).cast("string"), F.lit("."))
+
+
+def _written_summary() -> Column:
     against = lookup("veredito", {"dentro": "dentro do", "acima": "acima do", "abaixo": "abaixo do"})
-    return f"""concat_ws(' ',
-        'Turno ' || turno || ' de ' || date_format(data, 'dd/MM/yyyy') || ':',
-        registrados || ' incidente(s) registrado(s),',
-        coalesce({against} || ' previsto (' || previsto || ').', 'sem previsão.'),
-        'Média histórica do turno: ' || translate(format_number(media_historica, 1), ',.', '.,') || '.',
-        'Incidentes com risco alto: ' || risco_alto || '.',
-        'Equipe mais acionada: ' || equipe || '.',
-        'Produto de maior risco: ' || produto || '.',
-        'Passam em aberto para o próximo turno: ' || passam || '.')"""
+    comparison = F.when(against.isNull(), "sem previsão").otherwise(
+        F.format_string("%s previsto (%d)", against, "previsto")
+    )
+    day = F.date_format("data", "dd/MM/yyyy")
+    return F.concat_ws(
+        " ",
+        F.format_string("Turno %s de %s: %d incidente(s) registrado(s), %s.", "turno", day, "registrados", comparison),
+        _sentence("Média histórica do turno", show_brazilian_number("media_historica", 1)),
+        _sentence("Incidentes com risco alto", "risco_alto"),
+        _sentence("Equipe mais acionada", "equipe"),
+        _sentence("Produto de maior risco", "produto"),
+        _sentence("Passam em aberto para o próximo turno", "passam"),
+    )
 
 
 def shift_summaries(base: DataFrame, scores: DataFrame, forecasts: DataFrame) -> DataFrame:
-    opened = base.where("aberto IS NOT NULL").withColumns(assign(data="date(aberto)"))
+    opened = base.where("aberto IS NOT NULL").withColumn("data", opening_day())
     expected = forecasts.where("tipo = 'turno' AND horizonte = 'D+1'")
-    gap = "abs(registrados - double(previsto))"
-    verdicts = {
-        "coalesce(previsto, 0) = 0": "sem previsão",
-        f"{gap} <= {FORECAST_SLACK} OR 100 * {gap} <= {FORECAST_SLACK_PCT} * double(previsto)": "dentro",
-        "registrados > previsto": "acima",
-    }
-    comparisons = assign(
-        veredito=first_match(verdicts, "abaixo"),
-        media_historica=f"avg(registrados) {over(['turno'], 'data', EARLIER_ROWS)}",
-    )
-    volume = ["registrados", "previsto", "veredito", "media_historica"]
+    usual = F.avg("registrados").over(earlier_rows(["turno"], "data"))
+    figures = ["registrados", "previsto", "veredito", "media_historica", "risco_alto", "equipe", "produto", "passam"]
     return (
         _shift_volume(opened)
-        .join(expected.select(*columns(data="data_alvo", turno="serie"), "previsto"), SHIFT, "left")
+        .join(expected.selectExpr("data_alvo AS data", "serie AS turno", "previsto"), SHIFT, "left")
         .join(_shift_risk(opened.join(scores, "numero")), SHIFT, "left")
-        .join(still_open(base).groupBy(*SHIFT).agg(*columns(passam="count(*)")), SHIFT, "left")
+        .join(still_open(base).groupBy(SHIFT).agg(F.count("*").alias("passam")), SHIFT, "left")
         .fillna(0, subset=["risco_alto", "passam"])
-        .withColumns(comparisons)
-        .select(*SHIFT, *volume, "risco_alto", "equipe", "produto", "passam", *columns(resumo=_written_summary()))
+        .withColumns({"veredito": _verdict(), "media_historica": usual})
+        .select(*SHIFT, *figures, _written_summary().alias("resumo"))
     )
 
 
 def shift_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write the hand-over summary of every shift, in figures and as Portuguese text."""
-    return shift_summaries(read_base(spark, data_dir), read_risk_scores(spark, data_dir), read_forecasts(spark, data_dir))
+    """Write the hand-over summary of every shift, in figures and as Portuguese text (``resumo``).
 
+    One row per shift with openings: its volume against the forecast and against the same shift of earlier days,
+    its high-risk incidents, its busiest team, its riskiest product, and how many incidents it passes on.
+    """
+    scores, forecasts = read_risk_scores(spark, data_dir), read_forecasts(spark, data_dir)
+    return shift_summaries(read_base(spark, data_dir), scores, forecasts)
 
-def team_deviations(incidents: DataFrame, n: int = 10) -> DataFrame:
-    """A team's normal is its mean over the earlier days on which that shift had any incident."""
-    history = assign(
-        past_days=f"greatest(dense_rank() {over(['shift'], 'data')} - 1, 1)",
-        past_total=f"coalesce(sum(incidentes) {over(['shift', 'grupo_designado'], 'data', EARLIER_ROWS)}, 0)",
-    )
+
+def team_deviations(incidents: DataFrame) -> DataFrame:
+    history = {
+        "past_days": F.greatest(F.dense_rank().over(Window.partitionBy("shift").orderBy("data")) - 1, F.lit(1)),
+        "past_total": or_zero(F.sum("incidentes").over(earlier_rows(["shift", "grupo_designado"], "data"))),
+    }
     teams = (
         incidents.where("aberto IS NOT NULL")
-        .groupBy(*columns(data="date(aberto)", shift=shift_code("aberto")), "grupo_designado")
-        .agg(*columns(incidentes="count(*)"))
+        .groupBy(opening_day(), shift_code("aberto").alias("shift"), "grupo_designado")
+        .agg(F.count("*").alias("incidentes"))
         .withColumns(history)
         .where("grupo_designado IS NOT NULL")
     )
-    deviation = columns(
-        media="past_total / past_days",
-        desvio="incidentes - past_total / past_days",
-        cor=excess_light("incidentes", "past_total", "past_days"),
+    normal = F.col("past_total") / F.col("past_days")
+    return top(teams, LISTED_TEAMS, [F.desc("incidentes"), "grupo_designado"], ["data", "shift"]).select(
+        "data",
+        shift_name("shift").alias("turno"),
+        "grupo_designado",
+        "incidentes",
+        normal.alias("media"),
+        (F.col("incidentes") - normal).alias("desvio"),
+        excess_light("incidentes", "past_total", "past_days").alias("cor"),
     )
-    busiest = top(teams, n, "incidentes DESC, grupo_designado", ["data", "shift"])
-    return busiest.select("data", *columns(turno=shift_name("shift")), "grupo_designado", "incidentes", *deviation)
 
 
 def team_shift_deviation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Flag, for every shift, the busiest teams that got more incidents than is normal for them."""
+    """Flag, for every shift, the busiest teams that got more incidents than is normal for them.
+
+    Ten rows at most per shift. A team's normal (``media``) is its mean in the same shift over the earlier days
+    on which that shift had any incident, so a large team is not flagged merely for being large.
+    """
     return team_deviations(read_incidents(spark, data_dir))

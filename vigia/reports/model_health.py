@@ -1,9 +1,10 @@
 """One traffic light per published prediction."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from vigia.functions.expressions import assign, band, columns, literal, percent_where, traffic_light
-from vigia.operators.metrics import PERCENTAGE_ERROR, alert_measures
+from vigia.functions.expressions import band, one_row_each, or_zero, percent_where, sum_where, traffic_light
+from vigia.operators.metrics import alert_measures, percentage_error
 from vigia.reports.durations import read_duration_pairs
 from vigia.reports.forecast_accuracy import forecast_vs_actual
 from vigia.reports.risk import ALERT_THRESHOLDS_PCT, read_scored_outcomes
@@ -17,40 +18,48 @@ POOLED_FORECASTS = {
 }
 
 
-def _rated(measured: DataFrame, light: str) -> DataFrame:
-    return measured.withColumns(assign(cor=f"if(valor IS NULL, 'cinza', {light})"))
+def _rated(measured: DataFrame, light: Column) -> DataFrame:
+    rating = F.when(F.isnull("valor"), "cinza").otherwise(light)
+    return measured.toDF("modelo", "n", "valor").withColumn("cor", rating)
+
+
+def _pooled(name: str, is_own: Column) -> dict[str, Column]:
+    mean_error = F.try_divide(sum_where(is_own, "summed"), sum_where(is_own, "rated"))
+    return {"modelo": F.lit(name), "n": or_zero(sum_where(is_own, "pairs")), "valor": mean_error}
 
 
 def rate_volume_models(compared: DataFrame) -> DataFrame:
     """By percentage error. Regimes differ widely in size, so theirs is the median over the series."""
-    errors = columns(pairs="count(*)", rated=f"count({PERCENTAGE_ERROR})", summed=f"sum({PERCENTAGE_ERROR})")
-    series = compared.dropna(subset=["previsto", "real"]).groupBy(*FORECAST_SERIES).agg(*errors)
-    models = [
-        f"{literal(name)}, coalesce(sum(pairs) FILTER (WHERE {own}), 0),"
-        f" try_divide(sum(summed) FILTER (WHERE {own}), sum(rated) FILTER (WHERE {own}))"
-        for name, own in POOLED_FORECASTS.items()
-    ]
-    regime_error = "if(tipo = 'regime', try_divide(summed, rated), NULL)"
-    models.append(f"'regime', count({regime_error}), median({regime_error})")
-    measured = series.selectExpr(f"stack({len(models)}, {', '.join(models)}) AS (modelo, n, valor)")
-    return _rated(measured, traffic_light("valor", 10, 20))
+    error = percentage_error()
+    series = (
+        compared.dropna(subset=["previsto", "real"])
+        .groupBy(FORECAST_SERIES)
+        .agg(F.count("*").alias("pairs"), F.count(error).alias("rated"), F.sum(error).alias("summed"))
+    )
+    regime_error = F.when(F.col("tipo") == "regime", F.try_divide("summed", "rated"))
+    models = [_pooled(name, F.expr(is_own)) for name, is_own in POOLED_FORECASTS.items()]
+    models.append({"modelo": F.lit("regime"), "n": F.count(regime_error), "valor": F.median(regime_error)})
+    return _rated(series.select(one_row_each(models)), traffic_light("valor", 10, 20))
 
 
 def rate_risk_model(outcomes: DataFrame) -> DataFrame:
     """By the area under the ROC curve, which is the same at any alert threshold."""
-    area = columns(modelo="'risco'", n="vp + fp + fn + vn", valor="auc")
-    measured = alert_measures(outcomes, ALERT_THRESHOLDS_PCT[:1]).select(*area)
+    measured = alert_measures(outcomes, ALERT_THRESHOLDS_PCT[:1]).selectExpr("'risco'", "vp + fp + fn + vn", "auc")
     return _rated(measured, band("valor", {"verde": 0.8, "amarelo": 0.7}, "vermelho"))
 
 
 def rate_duration_model(pairs: DataFrame) -> DataFrame:
     """By the share of predictions that are at most one range off."""
-    measured = pairs.agg(*columns(modelo="'duracao'", n="count(*)", valor=percent_where("abs(off) <= 1")))
+    measured = pairs.agg(F.lit("duracao"), F.count("*"), percent_where(F.abs("off") <= 1))
     return _rated(measured, band("valor", {"verde": 80, "amarelo": 60}, "vermelho"))
 
 
 def model_traffic_light(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rate the six published predictions green, yellow or red; grey if one cannot be judged yet."""
+    """Rate the six published predictions green, yellow or red, so that operators know which to trust.
+
+    ``valor`` is the percentage error of a volume forecast, the AUC of the risk scores, or the share of predicted
+    durations at most one time range off. A prediction that cannot be judged yet is grey.
+    """
     return (
         rate_volume_models(forecast_vs_actual(spark, data_dir))
         .union(rate_risk_model(read_scored_outcomes(spark, data_dir)))

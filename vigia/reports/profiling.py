@@ -1,15 +1,15 @@
 """What the data itself looks like: gaps, repeated rows, value frequencies and correlations."""
 
-from itertools import combinations
+from collections.abc import Sequence
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from vigia.functions.expressions import assign, columns, literal, literals, percent
+from vigia.functions.expressions import named, or_zero, percent
 from vigia.operators.grids import by_dimension, fill_cells
 from vigia.operators.ranking import with_position
-from vigia.session import checkpoint
-from vigia.sources.tables import INCIDENT_FIELDS, read_table
+from vigia.sources.tables import INCIDENT_FIELDS, read_incidents, read_table
 from vigia.warehouse.silver import SILVER_FLAGS, read_silver
 
 CATEGORICAL_COLUMNS = [
@@ -27,83 +27,163 @@ CATEGORICAL_COLUMNS = [
     "kpi_violado_texto",
 ]
 
+# The raw columns whose gaps silver fills, and the columns that may explain why they are empty.
+FILLED_COLUMNS = [
+    "produto",
+    "categoria",
+    "subcategoria",
+    "item_configuracao",
+    "resolvido",
+    "codigo_fechamento",
+    "solucao",
+    "kpi_violado",
+]
+GAP_DIMENSIONS = ["aberto_por", "status", "entrou_kpi"]
+
+_PAIR = ["variavel_a", "variavel_b"]
+
 
 def _distinct_values(rows: DataFrame) -> DataFrame:
-    """Per column, its non-null rows (``filled``) and exact ``distintos``, in one pass over ``rows``.
+    """Per column, its non-null rows (``filled``) and exact ``distintos``.
 
-    Values are stacked in one slot per data type, so none is turned into text for the shuffle.
+    Columns of one type are counted together, so each is read once and none is turned into text.
     """
-    kinds = sorted({kind for _, kind in rows.dtypes})
-    slots = [f"value_{index}" for index in range(len(kinds))]
-    cells = [
-        ", ".join([str(index), *(name if slot == kind else "NULL" for slot in kinds)])
-        for index, (name, kind) in enumerate(rows.dtypes)
-    ]
-    counts = (
-        rows.selectExpr(f"stack({len(cells)}, {', '.join(cells)}) AS (index, {', '.join(slots)})")
-        .dropna(how="all", subset=slots)
-        .groupBy("index", *slots)
+    per_type = [
+        rows.unpivot([], [name for name, own in rows.dtypes if own == kind], "coluna", "value")
+        .where("value IS NOT NULL")
+        .groupBy("coluna", "value")
         .count()
-        .groupBy(*columns(coluna=f"elt(index + 1, {literals(rows.columns)})"))
-        .agg(*columns(filled="sum(count)", distintos="count(*)"))
-    )
-    return fill_cells(counts, [], "coluna", f"array({literals(rows.columns)})")
+        .drop("value")
+        for kind in sorted({kind for _, kind in rows.dtypes})
+    ]
+    values = reduce(DataFrame.union, per_type)
+    counts = values.groupBy("coluna").agg(F.sum("count").alias("filled"), F.count("*").alias("distintos"))
+    return fill_cells(counts, [], "coluna", F.lit(rows.columns))
 
 
 def profile_columns(rows: DataFrame, name: str, has_unique_key: bool = False) -> DataFrame:
     """A table with a unique key has no repeated rows, which saves comparing whole rows."""
-    copies = rows.selectExpr("1L AS count") if has_unique_key else rows.groupBy(rows.columns).count()
-    size = "struct(coalesce(sum(count), 0) AS linhas, coalesce(sum(count - 1), 0) AS repetidas)"
-    gaps = columns(nulos="size.linhas - filled", nulos_pct=percent("size.linhas - filled", "size.linhas"))
-    profile = _distinct_values(rows).withColumns({"tabela": F.lit(name), "size": copies.selectExpr(size).scalar()})
-    return profile.select("tabela", "coluna", "size.*", *gaps, "distintos")
+    copies = rows.select(F.lit(1).alias("count")) if has_unique_key else rows.groupBy(rows.columns).count()
+    size = {"linhas": or_zero(F.sum("count")), "repetidas": or_zero(F.sum(F.col("count") - 1))}
+    profile = _distinct_values(rows).withColumn("size", copies.agg(F.struct(*named(size))).scalar())
+    missing = F.col("size.linhas") - F.col("filled")
+    gaps = {"nulos": missing, "nulos_pct": percent(missing, "size.linhas")}
+    return profile.select(F.lit(name).alias("tabela"), "coluna", "size.*", *named(gaps), "distintos")
 
 
 def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Profile the raw export and the feed: nulls and distinct values per column, and repeated rows."""
-    export, feed = (read_table(spark, data_dir, name).select(*INCIDENT_FIELDS) for name in ("incidents", "incident_feed"))
+    """Profile the raw export and the feed before cleaning, to notice when a delivery changes character.
+
+    One row per table and incident field with its nulls and its exact number of distinct values, beside the
+    table's rows and how many of them repeat another row entirely.
+    """
+    export = read_incidents(spark, data_dir).select(*INCIDENT_FIELDS)
+    feed = read_table(spark, data_dir, "incident_feed").select(*INCIDENT_FIELDS)
     return profile_columns(export, "incidents", has_unique_key=True).union(profile_columns(feed, "incident_feed"))
 
 
+def gaps_by_dimension(incidents: DataFrame) -> DataFrame:
+    missing = {name: F.count_if(F.isnull(name)) for name in FILLED_COLUMNS}
+    combinations = incidents.groupBy(GAP_DIMENSIONS).agg(F.count("*").alias("count"), *named(missing))
+    return (
+        by_dimension(combinations, GAP_DIMENSIONS, "count", *missing)
+        .unpivot(["dimensao", "valor", "count"], FILLED_COLUMNS, "coluna", "missing")
+        .groupBy("coluna", "dimensao", "valor")
+        .agg(F.sum("count").alias("incidentes"), F.sum("missing").alias("nulos"))
+        .withColumn("nulos_pct", percent("nulos", "incidentes"))
+    )
+
+
+def missing_value_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show where the gaps in the raw export come from, to check that silver's fill rules still fit.
+
+    Silver assumes, for one, that a product is mostly missing because monitoring opened the ticket. One row per
+    filled column and per origin, status or eligibility (``dimensao``, ``valor``), with its share of nulls.
+    """
+    return gaps_by_dimension(read_incidents(spark, data_dir))
+
+
 def frequencies(silver: DataFrame) -> DataFrame:
     counts = (
         by_dimension(silver, CATEGORICAL_COLUMNS, "tem_resolucao")
-        .groupBy(*columns(coluna="dimensao"), "valor")
-        .agg(*columns(incidentes="count(*)", resolved="sum(tem_resolucao)"))
+        .groupBy(F.col("dimensao").alias("coluna"), "valor")
+        .agg(F.count("*").alias("incidentes"), F.sum("tem_resolucao").alias("resolved"))
     )
-    ranked = with_position(counts, "incidentes DESC, valor", ["coluna"])
-    totals = ranked.groupBy("coluna").agg(*columns(total="sum(incidentes)"))
-    shares = columns(pct=percent("incidentes", "total"), resolucao_pct=percent("resolved", "incidentes"))
-    return ranked.join(F.broadcast(totals), "coluna").select("coluna", "valor", "incidentes", *shares, "posicao")
+    ranked = with_position(counts, [F.desc("incidentes"), "valor"], ["coluna"])
+    totals = ranked.groupBy("coluna").agg(F.sum("incidentes").alias("total"))
+    shares = {"pct": percent("incidentes", "total"), "resolucao_pct": percent("resolved", "incidentes")}
+    return ranked.join(F.broadcast(totals), "coluna").select("coluna", "valor", "incidentes", *named(shares), "posicao")
 
 
 def value_frequencies(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count every value of silver's categorical columns, for rankings and for lists of filter options."""
+    """Count every value of silver's categorical columns, for rankings and for lists of filter options.
+
+    One row per column and value, with its share of the column, its rank, and the share of its incidents that a
+    person resolved (``resolucao_pct``).
+    """
     return frequencies(read_silver(spark, data_dir))
 
 
-def correlations(variables: DataFrame) -> DataFrame:
-    """Pearson's coefficient for every pair of columns, over the rows where both are present."""
-    pairs = list(combinations(sorted(variables.columns), 2))
-    stacked = ", ".join(f"{index}, double({a}), double({b})" for index, (a, b) in enumerate(pairs))
-    coefficient = "try_divide(covar_pop(a, b), stddev_pop(a) * stddev_pop(b))"
-    moments = columns(n="count(a)", correlacao=f"if(min(a) < max(a) AND min(b) < max(b), {coefficient}, NULL)")
-    names = columns(
-        variavel_a=f"elt(pair + 1, {literals(a for a, _ in pairs)})",
-        variavel_b=f"elt(pair + 1, {literals(b for _, b in pairs)})",
+def _cell_moments(rows: DataFrame, flags: Sequence[str], measures: tuple[str, str]) -> DataFrame:
+    """Per combination of flags and of missing measures: its size, and the moments of every variable in it."""
+    constant = [
+        {"name": F.lit(name), **dict.fromkeys(["mean", "low", "high"], F.col(name)), "variance": F.lit(0.0)}
+        for name in flags
+    ]
+    varying = [
+        {"name": F.lit(name), "mean": F.avg(name), "low": F.min(name), "high": F.max(name), "variance": F.var_pop(name)}
+        for name in measures
+    ]
+    variables = F.array(*(F.struct(*named(moments)) for moments in constant + varying))
+    # A row of nulls counts for no pair, but makes all pairs appear even if there are no other rows.
+    padded = rows.unionByName(rows.sparkSession.range(1, numPartitions=1).select(), allowMissingColumns=True)
+    return padded.groupBy(*flags, *map(F.isnull, measures)).agg(
+        F.count("*").alias("size"), F.covar_pop(*measures).alias("covariance"), variables.alias("variables")
     )
-    no_rows = variables.sparkSession.range(len(pairs)).selectExpr("int(id) AS pair")
+
+
+def _offset(variable: Column) -> Column:
+    """How far a cell's mean lies from the mean over all rows that count for the pair."""
+    pair = Window.partitionBy(_PAIR)
+    return variable["mean"] - F.sum(F.col("size") * variable["mean"]).over(pair) / F.sum("size").over(pair)
+
+
+def _spread(variable: Column, offset: Column) -> Column:
+    """Aggregate: the root of a variable's summed squared deviations; null if it is constant."""
+    size = F.col("size")
+    varies = F.min(F.when(size > 0, variable["low"])) < F.max(F.when(size > 0, variable["high"]))
+    return F.when(varies, F.sqrt(F.sum(size * (variable["variance"] + offset**2))))
+
+
+def correlations(rows: DataFrame, flags: Sequence[str], measures: tuple[str, str]) -> DataFrame:
+    """Pearson's coefficient for every pair of variables, over the rows where both are present.
+
+    Flags take few combinations, so rows are reduced to a small table of cells in one pass. Each covariance is
+    then the covariance within the cells plus that between their means.
+    """
+    a, b, size, offset_a, offset_b = map(F.col, ["a", "b", "size", "offset_a", "offset_b"])
+    within = F.when(F.least(a["variance"], b["variance"]) > 0, F.col("covariance")).otherwise(0)
+    together = F.sum(size * (within + offset_a * offset_b))
+    coefficient = F.try_divide(together, _spread(a, offset_a) * _spread(b, offset_b))
     return (
-        variables.selectExpr(f"stack({len(pairs)}, {stacked}) AS (pair, a, b)")
-        .dropna()
-        .unionByName(no_rows, allowMissingColumns=True)
-        .groupBy("pair")
-        .agg(*moments)
-        .select(*names, "n", "correlacao")
+        _cell_moments(rows, flags, measures)
+        .withColumn("a", F.explode("variables"))
+        .withColumn("b", F.explode("variables"))
+        .where("a.name < b.name")
+        .withColumns({"variavel_a": a["name"], "variavel_b": b["name"]})
+        .withColumn("size", F.when(a["mean"].isNotNull() & b["mean"].isNotNull(), size))
+        .withColumns({"offset_a": _offset(a), "offset_b": _offset(b)})
+        .groupBy(_PAIR)
+        .agg(or_zero(F.sum(size)).alias("n"), coefficient.alias("correlacao"))
     )
 
 
 def numeric_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Correlate duration and the silver flags pairwise, to find redundant or leaking model inputs."""
-    logarithm = columns(duracao_log="if(duracao >= 0, log1p(duracao), NULL)")
-    return correlations(read_silver(spark, data_dir).select("duracao", *logarithm, *SILVER_FLAGS))
+    """Correlate duration and the silver flags pairwise, to find redundant or leaking model inputs.
+
+    One row per pair of the nine flags, the duration and its logarithm. The coefficient is null where either
+    variable is constant.
+    """
+    logarithm = F.when(F.col("duracao") >= 0, F.log1p("duracao"))
+    variables = read_silver(spark, data_dir).select("duracao", logarithm.alias("duracao_log"), *SILVER_FLAGS)
+    return correlations(variables, SILVER_FLAGS, ("duracao", "duracao_log"))

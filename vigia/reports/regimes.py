@@ -2,15 +2,16 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
 from vigia.domain import REFERENCE_DAY
-from vigia.functions.calendar import HOURS_OF_DAY, Period
-from vigia.functions.expressions import assign, columns, literal, percent
-from vigia.functions.incident import IS_HIGH_PRIORITY, IS_NOISE_REGIME
-from vigia.operators.grids import by_dimension, fill_cells
+from vigia.functions.calendar import Period, hour_label, hours_of_day
+from vigia.functions.expressions import percent, sum_where
+from vigia.functions.incident import is_high_priority, is_noise, opening_day
+from vigia.operators.grids import by_dimension, collect_in_order, fill_cells
 from vigia.operators.quantiles import exact_quantiles
-from vigia.operators.ranking import over, top
+from vigia.operators.ranking import all_rows, top
 from vigia.reports.base import read_base
 from vigia.session import checkpoint
 from vigia.sources.logs import read_regimes
@@ -19,57 +20,75 @@ from vigia.sources.tables import read_incidents
 LEADING_CATEGORIES = 3
 BUSIEST_TEAMS = 10
 
+_LABEL = ["visao", "rotulo"]
 
-def profiles(labelled_base: DataFrame) -> DataFrame:
+
+def profiles(base: DataFrame, regimes: DataFrame) -> DataFrame:
     """The joined incidents are read once, into counts per regime and category and per regime and duration."""
-    tallies = columns(count="count(*)", high=f"count_if({IS_HIGH_PRIORITY})", manual="count_if(aberto_por = 'Manual')")
-    breakdowns = [["regime", "categoria"], ["regime", "segundos"]]
-    counts = checkpoint(labelled_base.groupingSets(breakdowns, "regime", "categoria", "segundos").agg(*tallies))
-    categories = counts.where("categoria IS NOT NULL")
-    figures = columns(
-        incidentes="sum(count)",
-        pct_volume=percent("sum(count)", "sum(sum(count)) OVER ()"),
-        pct_p2=percent("sum(high)", "sum(count)"),
-        pct_manual=percent("sum(manual)", "sum(count)"),
+    traits = [is_high_priority().alias("high"), (F.col("aberto_por") == "Manual").alias("manual")]
+    counts = checkpoint(
+        base.select("numero", "categoria", "segundos", *traits)
+        .join(regimes, "numero")
+        .groupingSets([["regime", "categoria"], ["regime", "segundos"]], "regime", "categoria", "segundos")
+        .agg(F.count("*").alias("count"), F.count_if("high").alias("high"), F.count_if("manual").alias("manual"))
+    )
+    categories, size = counts.where("categoria IS NOT NULL"), F.sum("count")
+    volume = categories.groupBy("regime").agg(
+        size.alias("incidentes"),
+        percent(size, F.sum(size).over(all_rows())).alias("pct_volume"),
+        percent(F.sum("high"), size).alias("pct_p2"),
+        percent(F.sum("manual"), size).alias("pct_manual"),
     )
     medians = exact_quantiles(counts, ["regime"], "segundos", {"median": 0.5}, weight="count")
+    hours = medians.selectExpr("regime", "median / 3600 AS mediana_h")
     leading = (
-        top(categories, LEADING_CATEGORIES, "count DESC, categoria", ["regime"])
+        top(categories, LEADING_CATEGORIES, [F.desc("count"), "categoria"], ["regime"])
         .groupBy("regime")
-        .agg(*columns(categorias="sort_array(collect_list(struct(posicao, categoria))).categoria"))
-    )
-    return (
-        categories.groupBy("regime")
-        .agg(*figures)
-        .join(medians.select("regime", *columns(mediana_h="median / 3600")), "regime", "left")
-        .join(leading, "regime")
+        .agg(collect_in_order("categoria").alias("categorias"))
     )
+    return volume.join(hours, "regime", "left").join(leading, "regime")
 
 
 def regime_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Describe each regime by volume, criticality, manual share, resolution time and leading categories."""
-    return profiles(read_base(spark, data_dir).join(read_regimes(spark, data_dir), "numero"))
+    """Describe each published regime, to tell automatic noise from work that needs people.
+
+    One row per regime: its incidents and share of the volume, the shares of high-priority and of manually
+    opened ones, the median hours to resolve, and its three most frequent categories.
+    """
+    return profiles(read_base(spark, data_dir), read_regimes(spark, data_dir))
+
+
+def _shown_labels(cells: DataFrame, period: Period) -> DataFrame:
+    """All days and all hours, also the empty ones, and the busiest teams."""
+    explode = cells.sparkSession.tvf.explode
+    days = explode(period.days()).select(F.lit("dia"), F.col("col").cast("string"))
+    hours = explode(hours_of_day()).select(F.lit("hora"), hour_label("col"))
+    teams = cells.where("visao = 'equipe'").groupBy(_LABEL).agg(F.sum("count").alias("count"))
+    return top(teams, BUSIEST_TEAMS, [F.desc("count"), "rotulo"]).select(_LABEL).union(days).union(hours)
 
 
 def workload(labelled: DataFrame, period: Period) -> DataFrame:
-    hour = f"if(date(aberto) = {literal(period.last)}, hour(aberto), NULL)"
-    cell = columns(data="date(aberto)", hour=hour)
-    counts = checkpoint(labelled.where(period.holds("aberto")).groupBy("regime", "grupo_designado", *cell).count())
-    views = {"dia": "string(data)", "hora": "lpad(hour, 2, '0')", "equipe": "grupo_designado"}
-    label = ["visao", "rotulo"]
-    cells = by_dimension(counts, views, "regime", "count").withColumnsRenamed({"dimensao": "visao", "valor": "rotulo"})
-    teams = cells.where("visao = 'equipe'").groupBy(*label).agg(*columns(count="sum(count)"))
-    calendar = labelled.sparkSession.sql(
-        f"""SELECT 'dia', string(col) FROM explode({period.days})
-            UNION ALL SELECT 'hora', lpad(col, 2, '0') FROM explode({HOURS_OF_DAY})"""
+    hour = F.when(F.to_date("aberto") == period.last, F.hour("aberto"))
+    recent = labelled.where(period.holds("aberto"))
+    counts = checkpoint(recent.groupBy("regime", "grupo_designado", opening_day(), hour.alias("hour")).count())
+    views = {"dia": F.col("data").cast("string"), "hora": hour_label("hour"), "equipe": F.col("grupo_designado")}
+    cells = by_dimension(counts, views, "regime", "count").toDF("regime", "count", *_LABEL)
+    shown = (
+        _shown_labels(cells, period)
+        .join(cells, _LABEL, "left")
+        .groupBy(*_LABEL, "regime")
+        .agg(F.sum("count").alias("incidentes"))
     )
-    labels = top(teams, BUSIEST_TEAMS, "count DESC, rotulo").select(label).union(calendar)
-    shown = labels.join(cells, label, "left").groupBy(*label, "regime").agg(*columns(incidentes="sum(count)"))
-    grid = fill_cells(shown, label, "regime", counts.selectExpr("collect_set(regime)").scalar())
-    return grid.withColumns(assign(fora_do_ruido=f"sum(if({IS_NOISE_REGIME}, 0, incidentes)) {over(label)}"))
+    grid = fill_cells(shown, _LABEL, "regime", counts.agg(F.collect_set("regime")).scalar())
+    for_people = sum_where(~is_noise("regime"), "incidentes").over(Window.partitionBy(_LABEL))
+    return grid.withColumn("fora_do_ruido", for_people)
 
 
 def regime_workload(spark: SparkSession, data_dir: str, day: date = REFERENCE_DAY, days: int = 30) -> DataFrame:
-    """Show how each regime spread over recent days, the hours of the last one and the ten busiest teams."""
+    """Show when and where each regime arrived recently, to staff for the work and not for the noise.
+
+    Three views (``visao``): each of the ``days`` up to ``day``, the hours of that day, and the ten busiest teams.
+    One row per view, label and regime, zeros included. ``fora_do_ruido`` sums the regimes that are not noise.
+    """
     labelled = read_incidents(spark, data_dir).join(read_regimes(spark, data_dir), "numero")
     return workload(labelled, Period.ending(day, days))

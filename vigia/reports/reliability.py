@@ -1,21 +1,29 @@
-"""Assets that keep failing: recurrence, relapses after a fix and time between failures."""
+"""Assets that keep failing: recurrence, relapses after a fix and time between failures.
+
+Incidents that name no asset, or only a placeholder, are left out of all of these.
+"""
 
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
 from vigia.domain import REFERENCE_DAY, REPEAT_HOURS
 from vigia.functions.calendar import Period, seconds_between
-from vigia.functions.expressions import assign, columns, literal, percent, traffic_light
-from vigia.functions.incident import IS_HUMAN_WORK
-from vigia.operators.ranking import over, top, with_position
+from vigia.functions.expressions import band, named, or_zero, percent, traffic_light
+from vigia.functions.incident import is_self_closed, opening_day
+from vigia.operators.grids import collect_map
+from vigia.operators.ranking import top, with_position
 from vigia.operators.timelines import daily_repeats, storm_pieces, with_item, with_relapse, with_storm_start
 from vigia.sources.tables import read_incidents
 from vigia.warehouse.silver import read_silver
 
+# With fewer failures or fewer handled incidents than these, a median or a rate says nothing.
 MIN_EPISODES = 3
 MIN_HANDLED = 10
 
+MOST_FAILING_ITEMS = 8
+
 # Sketches of 2^14 registers count distinct items with a standard error below 1%.
 SKETCH_BITS = 14
 
@@ -27,115 +35,142 @@ def failures(incidents: DataFrame, period: Period) -> DataFrame:
 
 def recurrence(silver: DataFrame, period: Period) -> DataFrame:
     figures = {
-        "incidentes": "count(*)",
-        "dias": "bigint(size(collect_set(date(aberto))))",
-        "recaidas": "count_if(recaida)",
-        "produto": "mode(produto, true)",
-        "equipe": "mode(grupo_designado, true)",
+        "incidentes": F.count("*"),
+        "dias": F.size(F.collect_set(F.to_date("aberto"))).cast("bigint"),
+        "recaidas": F.count_if("recaida"),
+        "produto": F.mode("produto", deterministic=True),
+        "equipe": F.mode("grupo_designado", deterministic=True),
     }
-    items = with_relapse(failures(silver, period)).groupBy("item").agg(*columns(**figures))
-    return with_position(items, "incidentes DESC, item").select("item", "posicao", *figures)
+    items = with_relapse(failures(silver, period)).groupBy("item").agg(*named(figures))
+    return with_position(items, [F.desc("incidentes"), "item"]).select("item", "posicao", *figures)
 
 
 def item_recurrence(spark: SparkSession, data_dir: str, day: date = REFERENCE_DAY, days: int = 30) -> DataFrame:
-    """Rank assets by how often they failed recently, with relapses and their usual product and team."""
+    """Rank assets by how often they failed recently, to pick candidates for a permanent fix.
+
+    One row per asset over the ``days`` up to ``day``: its incidents, the days on which it failed, its usual
+    product and team, and its relapses, in which the next incident opened within a day of the resolution.
+    """
     return recurrence(read_silver(spark, data_dir), Period.ending(day, days))
 
 
 def time_between_failures(incidents: DataFrame, period: Period) -> DataFrame:
     """An item has at most one episode per storm gap, so the calendar bounds the input of its median."""
-    gap = seconds_between(f"lag(inicio) {over(['item'], 'inicio')}", "inicio")
+    previous_start = F.lag("inicio").over(Window.partitionBy("item").orderBy("inicio"))
     return (
         with_storm_start(storm_pieces(failures(incidents, period)))
         .where("inicia")
-        .withColumns(assign(gap=gap))
+        .withColumn("gap", seconds_between(previous_start, "inicio"))
         .groupBy("item")
-        .agg(*columns(episodios="count(*)", mtbf_h="median(gap) / 3600"))
-        .where(f"episodios >= {MIN_EPISODES}")
-        .withColumns(assign(cor="CASE WHEN mtbf_h < 24 THEN 'vermelho' WHEN mtbf_h < 72 THEN 'amarelo' ELSE 'verde' END"))
+        .agg(F.count("*").alias("episodios"), (F.median("gap") / 3600).alias("mtbf_h"))
+        .where(F.col("episodios") >= MIN_EPISODES)
+        .withColumn("cor", band("mtbf_h", {"verde": 72, "amarelo": 24}, "vermelho"))
     )
 
 
 def item_mtbf(spark: SparkSession, data_dir: str, day: date = REFERENCE_DAY, days: int = 30) -> DataFrame:
-    """Measure the median time between failures per asset, counting a burst of alerts as one failure."""
+    """Measure the median time between failures per asset.
+
+    Alerts that follow each other within thirty minutes are one episode, or every burst would look like an asset
+    that fails every minute. One row per asset with at least three episodes; red if it fails more than daily.
+    """
     return time_between_failures(read_incidents(spark, data_dir), Period.ending(day, days))
 
 
 def weekly_repeats(incidents: DataFrame, period: Period) -> DataFrame:
     """The week before ``period`` is read too, as the history of its first days."""
     with_history = Period(period.first - timedelta(hours=REPEAT_HOURS), period.last)
-    days = daily_repeats(
-        failures(incidents, with_history),
-        ["item"],
-        humanos=f"count_if({IS_HUMAN_WORK})",
-        first_is_human=f"min_by({IS_HUMAN_WORK}, struct(aberto, numero))",
-    )
-    rates = columns(
-        incidentes="sum(incidentes)",
-        repeticao_pct=percent("sum(incidentes) - count_if(inedito)", "sum(incidentes)"),
-        humanos="sum(humanos)",
-        repeticao_humana_pct=percent("sum(humanos) - count_if(inedito AND first_is_human)", "sum(humanos)"),
+    is_human = ~is_self_closed()
+    first_is_human = F.min_by(is_human, F.struct("aberto", "numero"))
+    extras = [F.count_if(is_human).alias("humanos"), first_is_human.alias("first_is_human")]
+    total, human = F.sum("incidentes"), F.sum("humanos")
+    new_human = F.count_if(F.col("inedito") & F.col("first_is_human"))
+    return (
+        daily_repeats(failures(incidents, with_history), ["item"], extras)
+        .where(F.col("data") >= period.first)
+        .groupBy(F.trunc("data", "week").alias("semana"))
+        .agg(
+            total.alias("incidentes"),
+            percent(total - F.count_if("inedito"), total).alias("repeticao_pct"),
+            human.alias("humanos"),
+            percent(human - new_human, human).alias("repeticao_humana_pct"),
+        )
     )
-    return days.where(f"data >= {literal(period.first)}").groupBy(*columns(semana="trunc(data, 'WEEK')")).agg(*rates)
 
 
 def weekly_repeat_rate(spark: SparkSession, data_dir: str, day: date = REFERENCE_DAY, days: int = 84) -> DataFrame:
-    """Track week by week the share of incidents that repeat on the same asset within seven days."""
+    """Track week by week the share of incidents that repeat on the same asset within seven days.
+
+    A share that does not fall means that symptoms are treated and causes stay. One row per week, by its Monday,
+    for all incidents and for those that took a person.
+    """
     return weekly_repeats(read_incidents(spark, data_dir), Period.ending(day, days))
 
 
 def relapses_by_team(silver: DataFrame, period: Period) -> DataFrame:
-    rate = assign(
-        recaida_pct=percent("recaidas", "tratados"),
-        cor=traffic_light("100 * recaidas", "10 * tratados", "25 * tratados"),
-    )
+    handled, relapsed = F.col("tratados"), F.col("recaidas")
+    rate = {"recaida_pct": percent(relapsed, handled), "cor": traffic_light(100 * relapsed, 10 * handled, 25 * handled)}
     return (
         with_relapse(failures(silver, period))
-        .where(f"resolvido IS NOT NULL AND grupo_designado IS NOT NULL AND {IS_HUMAN_WORK}")
+        .where(F.isnotnull("resolvido") & F.isnotnull("grupo_designado") & ~is_self_closed())
         .groupBy("grupo_designado")
-        .agg(*columns(tratados="count(*)", recaidas="count_if(recaida)"))
-        .where(f"tratados >= {MIN_HANDLED}")
+        .agg(F.count("*").alias("tratados"), F.count_if("recaida").alias("recaidas"))
+        .where(handled >= MIN_HANDLED)
         .withColumns(rate)
     )
 
 
 def team_relapse_rate(spark: SparkSession, data_dir: str, day: date = REFERENCE_DAY, days: int = 30) -> DataFrame:
-    """Show per team how often an asset failed again within a day of being fixed by a person."""
+    """Show per team how often an asset failed again within a day of being fixed by a person.
+
+    The relapse counts against the team that made the fix, whoever gets the next incident. One row per team with
+    at least ten such fixes; yellow from 10% and red from 25%.
+    """
     return relapses_by_team(read_silver(spark, data_dir), Period.ending(day, days))
 
 
-def failure_calendar(incidents: DataFrame, period: Period, n: int = 8) -> DataFrame:
+def failure_calendar(incidents: DataFrame, period: Period) -> DataFrame:
     items = (
         failures(incidents, period)
-        .groupBy("item", *columns(data="date(aberto)"))
+        .groupBy("item", opening_day())
         .count()
         .groupBy("item")
-        .agg(*columns(total="sum(count)", per_day="map_from_entries(collect_list(struct(data, count)))"))
+        .agg(F.sum("count").alias("total"), collect_map("data", "count").alias("per_day"))
+    )
+    return (
+        top(items, MOST_FAILING_ITEMS, [F.desc("total"), "item"])
+        .withColumn("data", F.explode(period.days()))
+        .select("item", "data", "posicao", or_zero(F.col("per_day")[F.col("data")]).alias("incidentes"))
     )
-    calendar = top(items, n, "total DESC, item").withColumns(assign(data=f"explode({period.days})"))
-    return calendar.select("item", "data", "posicao", *columns(incidentes="coalesce(per_day[data], 0)"))
 
 
 def item_day_matrix(spark: SparkSession, data_dir: str, day: date = REFERENCE_DAY, days: int = 14) -> DataFrame:
-    """Show on which days the eight most failing assets failed, to tell chronic faults from outbreaks."""
+    """Show on which days the eight most failing assets failed, to tell chronic faults from outbreaks.
+
+    One row per asset and each of the ``days`` up to ``day``, zeros included, with the asset's rank.
+    """
     return failure_calendar(read_incidents(spark, data_dir), Period.ending(day, days))
 
 
 def trailing_distinct_items(incidents: DataFrame, days: int) -> DataFrame:
     """Each day is reduced to one sketch, and only sketches are copied to the periods that hold the day."""
-    estimate = "least(hll_sketch_estimate(hll_union_agg(sketch)), sum(opened))"
+    estimate = F.least(F.hll_sketch_estimate(F.hll_union_agg("sketch")), F.sum("opened"))
     return (
         with_item(incidents)
-        .groupBy(*columns(opened_on="date(aberto)"))
-        .agg(*columns(opened="count(*)", sketch=f"hll_sketch_agg(item, {SKETCH_BITS})"))
-        .withColumns(assign(data=f"explode(sequence(opened_on, date_add(opened_on, {days - 1})))"))
+        .groupBy(F.to_date("aberto").alias("opened_on"))
+        .agg(F.count("*").alias("opened"), F.hll_sketch_agg("item", SKETCH_BITS).alias("sketch"))
+        .withColumn("data", F.explode(F.sequence("opened_on", F.date_add("opened_on", days - 1))))
         .groupBy("data")
-        .agg(*columns(incidentes="sum(opened)", itens=estimate, last_opening="max(opened_on)"))
+        .agg(F.sum("opened").alias("incidentes"), estimate.alias("itens"), F.max("opened_on").alias("last_opening"))
         .where("last_opening = data")
         .drop("last_opening")
     )
 
 
 def failing_items_approx(spark: SparkSession, data_dir: str, days: int = 30) -> DataFrame:
-    """Estimate for every day how many different assets failed in the period ending with it."""
+    """Estimate for every day how many different assets failed lately, to tell wider trouble from repeated alerts.
+
+    One row per day with failures: the exact number of incidents in the ``days`` ending with it, and an estimate
+    of the distinct assets among them that is typically within 1%.
+    """
     return trailing_distinct_items(read_incidents(spark, data_dir), days)

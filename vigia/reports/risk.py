@@ -1,14 +1,26 @@
 """Published risk scores: on one scale, as a work queue, per team and product, and against what happened."""
 
-from pyspark.sql import DataFrame, SparkSession
-
-from vigia.functions.expressions import assign, columns, first_match, is_finite, literal, percent
-from vigia.functions.incident import IS_ELIGIBLE, dashboard_risk_band, model_risk_band
-from vigia.functions.strings import matches
+from itertools import pairwise
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from vigia.functions.expressions import first_match, is_finite, named, percent
+from vigia.functions.incident import (
+    NAME_PLACEHOLDERS,
+    dashboard_risk_band,
+    is_eligible,
+    model_risk_band,
+    names_something,
+)
+from vigia.functions.strings import read_brazilian_number, show_brazilian_number
 from vigia.operators.grids import by_dimension
+from vigia.operators.joins import broadcast_if_small
 from vigia.operators.metrics import alert_measures
+from vigia.operators.quantiles import exact_quantiles
 from vigia.operators.ranking import with_position, with_running_sums
 from vigia.reports.base import read_base
+from vigia.session import checkpoint
 from vigia.sources.logs import read_risk_scores
 from vigia.sources.tables import read_table
 from vigia.warehouse.silver import read_silver
@@ -16,124 +28,175 @@ from vigia.warehouse.silver import read_silver
 ALERT_THRESHOLDS_PCT = (20, 30, 40, 75)
 CALIBRATION_CUTS_PCT = (0, 10, 25, 50, 75, 90, 100)
 CURVE_POINTS = 200
-RISKIEST_FIRST = "probabilidade DESC, numero"
 
+# A load wrote fractions, not percentages, if more than this share of its values is at most 1.
+FRACTION_SHARE_PCT = 90
 
-def read_brazilian_number(text: str) -> str:
-    """The value of a text such as '1.250,5 %'; null if it is not a number."""
-    plain = f"translate({text}, ',% .', '.')"
-    readable = matches(plain, "-?[0-9]+([.][0-9]+)?")
-    return f"if({readable}, double({plain}), NULL)"
+_BAND_COLUMNS = {"critico": "Crítico", "alto": "Alto", "medio": "Médio", "baixo": "Baixo"}
 
 
-def show_brazilian_number(value: str, decimals: int) -> str:
-    """A number as in '1.234,5', with halves away from zero."""
-    return f"translate(format_number(round({value}, {decimals}), {decimals}), ',.', '.,')"
+def riskiest_first() -> list[Column]:
+    return [F.desc("probabilidade"), F.asc("numero")]
 
 
 def normalise_scores(log: DataFrame) -> DataFrame:
-    """Every logged score in percent. A load in which over 90% of values are at most 1 wrote fractions."""
-    value = f"if({is_finite('probabilidade')}, probabilidade, {read_brazilian_number('probabilidade_texto')})"
-    scores = log.select("seq", "dt_carga", *columns(value=value)).distinct()
-    scales = scores.groupBy("dt_carga").agg(*columns(scale="if(10 * count_if(value <= 1) > 9 * count(value), 100, 1)"))
-    shown = columns(
-        faixa=dashboard_risk_band("settled", scale=100),
-        risco=model_risk_band("settled", scale=100),
-        exibido=f"{show_brazilian_number('settled', 1)} || '%'",
+    written = read_brazilian_number("probabilidade_texto")
+    value = F.when(is_finite("probabilidade"), F.col("probabilidade")).otherwise(written)
+    scores = checkpoint(log.select("seq", "dt_carga", value.alias("value")).distinct())
+    wrote_fractions = 100 * F.count_if(F.col("value") <= 1) > FRACTION_SHARE_PCT * F.count("value")
+    scales = scores.groupBy("dt_carga").agg(F.when(wrote_fractions, 100).otherwise(1).alias("scale"))
+    pct = F.col("value") * F.col("scale")
+    # Scaling leaves rounding noise, which must not move a score that lies on a border into the band below.
+    settled = F.round(pct, 6)
+    return scores.join(broadcast_if_small(scales), "dt_carga").select(
+        "seq",
+        pct.alias("pct"),
+        dashboard_risk_band(settled, scale=100).alias("faixa"),
+        model_risk_band(settled, scale=100).alias("risco"),
+        F.concat(show_brazilian_number(F.round(settled, 1), 1), F.lit("%")).alias("exibido"),
     )
-    scaled = scores.join(scales, "dt_carga").withColumns(assign(pct="value * scale", settled="round(value * scale, 6)"))
-    return scaled.select("seq", "pct", *shown)
 
 
 def risk_score_normalise(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Bring numeric and textual risk scores to one percent scale and band them."""
+    """Bring all logged risk scores to one percent scale, and give them both sets of risk bands.
+
+    Loads wrote numbers or Brazilian text ('12,5%'), and fractions or percentages. The scale is decided per load
+    and not per value, so that a true 0.5% is not read as 50%. One row per logged score, with the dashboards' band
+    (``faixa``), the model's band (``risco``) and the text to display.
+    """
     return normalise_scores(read_table(spark, data_dir, "risk_log"))
 
 
 def work_queue(base: DataFrame, scores: DataFrame) -> DataFrame:
     details = ["prio", "grupo_designado", "produto", "aberto", "turno"]
-    queue = with_position(scores, RISKIEST_FIRST).join(base.select("numero", *details), "numero", "left")
-    risk = columns(pct="100 * probabilidade", faixa=dashboard_risk_band("probabilidade"))
-    return queue.select("numero", "posicao", *risk, *details)
+    queue = with_position(scores, riskiest_first()).join(base.select("numero", *details), "numero", "left")
+    risk = {"pct": 100 * F.col("probabilidade"), "faixa": dashboard_risk_band("probabilidade")}
+    return queue.select("numero", "posicao", *named(risk), *details)
 
 
 def risk_work_queue(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List all scored tickets, riskiest first, including those the export does not know yet."""
+    """List all scored tickets in the order in which they should be worked on, riskiest first.
+
+    Each has its risk band, priority, team, product and opening. A ticket that the export does not know yet keeps
+    its place in the queue, without those details.
+    """
     return work_queue(read_base(spark, data_dir), read_risk_scores(spark, data_dir))
 
 
 def exposure(base: DataFrame, scores: DataFrame) -> DataFrame:
-    banded = scores.withColumns(assign(faixa=dashboard_risk_band("probabilidade")))
+    scored = base.join(scores.withColumn("faixa", dashboard_risk_band("probabilidade")), "numero", "left")
     dimensions = ["grupo_designado", "produto", "categoria", "prio"]
-    measures = columns(
-        incidentes="count(*)",
-        violacoes="sum(kpi_violado)",
-        pontuados="count(probabilidade)",
-        risco_medio_pct="100 * avg(probabilidade)",
-        critico="count_if(faixa = 'Crítico')",
-        alto="count_if(faixa = 'Alto')",
-        medio="count_if(faixa = 'Médio')",
-        baixo="count_if(faixa = 'Baixo')",
-    )
     per_value = (
-        by_dimension(base.join(banded, "numero", "left"), dimensions, "kpi_violado", "probabilidade", "faixa")
+        by_dimension(scored, dimensions, "kpi_violado", "probabilidade", "faixa")
         .groupBy("dimensao", "valor")
-        .agg(*measures)
-        .withColumns(assign(urgent="critico + alto"))
+        .agg(
+            F.count("*").alias("incidentes"),
+            F.sum("kpi_violado").alias("violacoes"),
+            F.count("probabilidade").alias("pontuados"),
+            (100 * F.avg("probabilidade")).alias("risco_medio_pct"),
+            *(F.count_if(F.col("faixa") == label).alias(name) for name, label in _BAND_COLUMNS.items()),
+        )
     )
-    return with_position(per_value, "urgent DESC, medio DESC, valor", ["dimensao"]).drop("urgent")
+    most_exposed_first = [F.desc(F.col("critico") + F.col("alto")), F.desc("medio"), "valor"]
+    return with_position(per_value, most_exposed_first, ["dimensao"])
 
 
 def risk_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rank teams, products, categories and priorities by predicted risk, beside their real violations."""
+    """Rank teams, products, categories and priorities by predicted risk, beside their real violations.
+
+    One row per dimension and value with its incidents, violations, mean score and scored incidents per band.
+    The rank goes by the number of critical and high scores, so a few risky tickets do not outrank many.
+    """
     return exposure(read_base(spark, data_dir), read_risk_scores(spark, data_dir))
 
 
+def volume_risk_quadrants(silver: DataFrame, scores: DataFrame) -> DataFrame:
+    products = checkpoint(
+        silver.join(scores, "numero", "left")
+        .groupBy(F.trim("produto").alias("produto"))
+        .agg(
+            F.count("*").alias("incidentes"),
+            F.count("probabilidade").alias("pontuados"),
+            F.round(100 * F.avg("probabilidade"), 6).alias("risco_medio_pct"),
+        )
+        .where("pontuados > 0")
+    ).where(names_something("produto", NAME_PLACEHOLDERS))
+    is_busy, is_risky = (
+        F.col(measure) > exact_quantiles(products, [], measure, {"median": 0.5}).scalar()
+        for measure in ("incidentes", "risco_medio_pct")
+    )
+    actions = [(is_busy & is_risky, "Priorizar"), (is_risky, "Vigiar"), (is_busy, "Automatizar")]
+    return products.withColumn("quadrante", first_match(actions, "Manter"))
+
+
+def product_risk_quadrants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Place every scored product by volume and mean risk, to decide what kind of attention it needs.
+
+    Each is compared with the median product. Above it in both is 'Priorizar', in risk only 'Vigiar', in volume
+    only 'Automatizar', and in neither 'Manter'. Names are trimmed, and placeholders such as '-' are left out.
+    """
+    return volume_risk_quadrants(read_silver(spark, data_dir), read_risk_scores(spark, data_dir))
+
+
 def read_scored_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     """``numero``, ``probabilidade`` and the outcome ``real`` of every scored incident that counts for the OLA."""
-    outcomes = read_silver(spark, data_dir).where(IS_ELIGIBLE).select("numero", *columns(real="kpi_violado"))
+    outcomes = read_silver(spark, data_dir).where(is_eligible()).selectExpr("numero", "kpi_violado AS real")
     return outcomes.join(read_risk_scores(spark, data_dir), "numero")
 
 
 def risk_score_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Judge the published scores by AUC, Brier score and the confusion counts at each alert threshold."""
+    """Judge the published scores against the real violations, to choose an alert threshold.
+
+    One row per threshold with its confusion counts, accuracy, precision and recall. The share of violations, the
+    Brier score and the exact AUC do not depend on the threshold and repeat in every row.
+    """
     return alert_measures(read_scored_outcomes(spark, data_dir), ALERT_THRESHOLDS_PCT)
 
 
 def calibration(outcomes: DataFrame) -> DataFrame:
-    edges = zip(CALIBRATION_CUTS_PCT, CALIBRATION_CUTS_PCT[1:])
-    ranges = {f"probabilidade <= {literal(high / 100)}": f"{low}-{high}%" for low, high in edges}
-    return outcomes.groupBy(*columns(faixa=first_match(ranges))).agg(
-        *columns(
-            n="count(*)",
-            violacoes="sum(real)",
-            taxa_pct=percent("sum(real)", "count(*)"),
-            previsto_pct="100 * avg(probabilidade)",
-        )
+    score = F.col("probabilidade")
+    score_range = first_match((score <= high / 100, f"{low}-{high}%") for low, high in pairwise(CALIBRATION_CUTS_PCT))
+    return outcomes.groupBy(score_range.alias("faixa")).agg(
+        F.count("*").alias("n"),
+        F.sum("real").alias("violacoes"),
+        percent(F.sum("real"), F.count("*")).alias("taxa_pct"),
+        (100 * F.avg(score)).alias("previsto_pct"),
     )
 
 
 def risk_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show how often incidents in each score range really missed their deadline."""
+    """Show how often incidents in each score range really missed their deadline.
+
+    Scores can be read as probabilities only if the real rate (``taxa_pct``) is near the mean score
+    (``previsto_pct``). A score on the border of two ranges belongs to the lower.
+    """
     return calibration(read_scored_outcomes(spark, data_dir))
 
 
 def gain_curve(outcomes: DataFrame, points: int = CURVE_POINTS) -> DataFrame:
-    """Evenly spaced points of the curve, and the one at which 80% of the violations are caught."""
-    queue = with_running_sums(outcomes, RISKIEST_FIRST, posicao="1", capturadas="real")
-    totals = queue.selectExpr("struct(count(*) AS incidents, sum(real) AS violations)").scalar()
-    reaches = "5 * capturadas >= 4 * total.violations AND 5 * (capturadas - real) < 4 * total.violations"
-    shares = columns(
-        fila_pct=percent("posicao", "total.incidents"), captura_pct=percent("capturadas", "total.violations")
-    )
+    queue = with_running_sums(outcomes, riskiest_first(), posicao=F.lit(1), capturadas=F.col("real"))
+    totals = queue.agg(F.struct(F.count("*").alias("incidents"), F.sum("real").alias("violations"))).scalar()
+    incidents, violations, caught = F.col("total.incidents"), F.col("total.violations"), F.col("capturadas")
+    reaches_80 = (100 * caught >= 80 * violations) & (100 * (caught - F.col("real")) < 80 * violations)
+    is_on_grid = (F.col("posicao") - 1) % F.greatest(F.floor(incidents / points), F.lit(1)) == 0
     return (
         queue.withColumn("total", totals)
-        .withColumns(assign(alcanca_80=reaches, step=f"greatest(total.incidents div {points}, 1)"))
-        .where("total.violations > 0 AND (alcanca_80 OR (posicao - 1) % step = 0)")
-        .select("posicao", "numero", "capturadas", *shares, "alcanca_80")
+        .where((violations > 0) & (reaches_80 | is_on_grid))
+        .select(
+            "posicao",
+            "numero",
+            caught,
+            percent("posicao", incidents).alias("fila_pct"),
+            percent(caught, violations).alias("captura_pct"),
+            reaches_80.alias("alcanca_80"),
+        )
     )
 
 
 def risk_gain_curve(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show what share of violations is caught by reviewing the riskiest incidents first."""
+    """Show what share of violations is caught by reviewing the riskiest incidents first.
+
+    About 200 evenly spaced points of the queue, each with the share reviewed (``fila_pct``) and the share of
+    violations caught, and the point at which 80% are caught, which tells how much review that takes.
+    """
     return gain_curve(read_scored_outcomes(spark, data_dir))

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from vigia.domain import REFERENCE_DAY
 from vigia.functions.calendar import Period
-from vigia.functions.strings import any_case_pattern
+from vigia.functions.strings import contains_any_case
 from vigia.reports.base import read_base
 from vigia.sources.store import Store
 
@@ -40,7 +40,7 @@ def search_text(rows: DataFrame, text: str) -> DataFrame:
     """Keep rows in which ``text`` occurs literally, in any case. The empty text filters nothing."""
     if not text:
         return rows
-    return rows.where(reduce(or_, (F.col(name).rlike(any_case_pattern([text])) for name in SEARCHED_COLUMNS)))
+    return rows.where(reduce(or_, (contains_any_case(name, [text]) for name in SEARCHED_COLUMNS)))
 
 
 def incident_search_export(
@@ -54,7 +54,11 @@ def incident_search_export(
     teams: Sequence[str] = (),
     text: str = "monitoring",
 ) -> DataFrame:
-    """Filter incidents by period, priorities, shifts, teams and a text, and export the matches as CSV."""
+    """Filter incidents by period, priorities, shifts, teams and a text, and export the matches as CSV.
+
+    An incident must have been opened in the ``days`` up to ``day`` and pass every filter; an empty list or text
+    filters nothing. The text is looked for, in any case, in product, category, asset and title.
+    """
     store = Store(spark, out_dir)
     recent = read_base(spark, data_dir).where(Period.ending(day, days).holds("aberto"))
     sliced = apply_slicers(recent, {"prio": priorities, "turno": shifts, "grupo_designado": teams})

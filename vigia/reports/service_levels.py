@@ -1,8 +1,12 @@
-"""The operation against its targets for deadlines and for time to resolve."""
+"""The operation against its targets for deadlines and for time to resolve.
 
-from datetime import date
+A resolution is a closed incident with a positive time to resolve of at most thirty days.
+"""
 
-from pyspark.sql import DataFrame, SparkSession
+from datetime import date, timedelta
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
 from vigia.domain import (
     COMPLIANCE_TARGET_PCT,
@@ -12,18 +16,20 @@ from vigia.domain import (
     SHORT_PRIORITIES,
 )
 from vigia.functions.calendar import Period, midnight, month_start
-from vigia.functions.expressions import assign, columns, literal, literals, percent, percent_where, traffic_light
-from vigia.functions.incident import IS_CLOSED, IS_ELIGIBLE, IS_SELF_CLOSED
+from vigia.functions.expressions import named, or_zero, percent, percent_where, sum_where, traffic_light
+from vigia.functions.incident import is_closed, is_eligible, is_self_closed, opening_day
 from vigia.operators.grids import fill_cells, fill_days
-from vigia.operators.quantiles import exact_quantiles
-from vigia.operators.ranking import ROWS_SO_FAR, over, top
-from vigia.reports.base import IS_RESOLUTION, IS_TIMED, read_base
+from vigia.operators.quantiles import Rollup, exact_quantiles
+from vigia.operators.ranking import rows_so_far, top
+from vigia.reports.base import is_resolution, is_timed, read_base
 from vigia.reports.daily_operations import next_day_totals
 from vigia.session import checkpoint
 from vigia.sources.logs import read_forecasts, read_risk_scores
-from vigia.warehouse.silver import read_silver
+from vigia.sources.tables import read_incidents
+from vigia.warehouse.silver import read_silver, took_too_long
 
 MTTR_PERIOD_DAYS = (1, 7)
+COSTLIEST_CATEGORIES = 10
 
 # Health scores where there is nothing to compare with, and the weight of today's risk in the history.
 DAY_VOLUME_WITHOUT_FORECAST = 70
@@ -31,177 +37,254 @@ HISTORY_VOLUME = 75
 RISK_WITHOUT_SCORES = 40
 HISTORY_RISK_WEIGHT = 0.9
 
+_PERIOD = ["data", "dias", "prio"]
 
-def resolution_times(base: DataFrame) -> DataFrame:
-    """Incidents are counted per day, priority and duration first; only those counts fan out to periods."""
-    cell = columns(
-        resolved_on="date(resolvido)",
-        prio=f"if(prio IN ({literals(SHORT_PRIORITIES)}), prio, NULL)",
-        segundos=f"if(horas <= {MAX_RESOLUTION_HOURS}, segundos, NULL)",
-    )
-    endings = ", ".join(f"{days}, {later}" for days in MTTR_PERIOD_DAYS for later in range(days))
-    periods = (
-        checkpoint(base.where(IS_TIMED).groupBy(*cell).count())
-        .withColumns(assign(prio="explode(array('Todas', prio))"))
-        .where("prio IS NOT NULL")
-        .selectExpr("*", f"stack({sum(MTTR_PERIOD_DAYS)}, {endings}) AS (dias, later)")
-        .withColumns(assign(data="date_add(resolved_on, later)"))
-    )
-    key = ["data", "dias", "prio"]
-    sums = columns(
-        n="sum(count) FILTER (WHERE segundos IS NOT NULL)",
-        seconds="sum(count * segundos)",
-        descartados="sum(if(segundos IS NULL, count, 0))",
-    )
-    totals = (
-        periods.groupBy(*key)
-        .agg(*sums)
-        .where("n > 0")
-        .withColumns(assign(day_has_resolutions=f"any(dias = 1) {over(['data'])}"))
+
+def _is_in_time() -> Column:
+    return is_eligible() & (F.col("kpi_violado") == 0)
+
+
+def _trailing_periods() -> Rollup:
+    """A day's resolutions count in every period that holds the day, under their priority and under 'Todas'."""
+    endings = [
+        [F.date_add("resolved_on", later).alias("data"), F.lit(days).alias("dias")]
+        for days in MTTR_PERIOD_DAYS
+        for later in range(days)
+    ]
+    priorities = [F.col("own_prio").alias("prio"), F.lit("Todas").alias("prio")]
+    groups = [F.struct(*ending, priority) for ending in endings for priority in priorities]
+    return Rollup(["resolved_on", "own_prio"], F.array(*groups))
+
+
+def _period_totals(counts: DataFrame, periods: Rollup) -> DataFrame:
+    """Per period that ends on a day with resolutions, their number and seconds, and the discarded tickets."""
+    sums = {
+        "n": sum_where(F.isnotnull("segundos"), "count"),
+        "seconds": F.sum(F.col("count") * F.col("segundos")),
+        "descartados": sum_where(F.isnull("segundos"), "count"),
+    }
+    return (
+        periods.apply(counts.groupBy(*periods.cells).agg(*named(sums)))
+        .groupBy(_PERIOD)
+        .agg(*(F.sum(name).alias(name) for name in sums))
+        .where("n > 0 AND prio != 'Outras'")
+        .withColumn("day_has_resolutions", F.bool_or(F.col("dias") == 1).over(Window.partitionBy("data")))
         .where("day_has_resolutions")
     )
-    percentiles = exact_quantiles(periods, key, "segundos", {"p50": 0.5, "p90": 0.9}, weight="count")
-    hours = columns(
-        media_h="seconds / n / 3600",
-        mediana_h="p50 / 3600",
-        p90_h="p90 / 3600",
-        acima_da_meta=f"seconds > {3600 * MTTR_TARGET_HOURS} * n",
+
+
+def resolution_times(base: DataFrame) -> DataFrame:
+    """Incidents are counted per day, priority and duration first; only summaries of those fan out to periods."""
+    cell = {
+        "resolved_on": F.to_date("resolvido"),
+        "own_prio": F.when(F.col("prio").isin(*SHORT_PRIORITIES), F.col("prio")).otherwise("Outras"),
+        "segundos": F.when(F.col("horas") <= MAX_RESOLUTION_HOURS, F.col("segundos")),
+    }
+    counts, periods = checkpoint(base.where(is_timed()).groupBy(*named(cell)).count()), _trailing_periods()
+    percentiles = exact_quantiles(
+        counts, _PERIOD, "segundos", {"p50": 0.5, "p90": 0.9}, weight="count", rollup=periods, bucket_width=0.25
     )
-    return totals.join(percentiles, key).select(*key, "n", *hours, "descartados")
+    seconds, resolutions = F.col("seconds"), F.col("n")
+    hours = {
+        "media_h": seconds / resolutions / 3600,
+        "mediana_h": F.col("p50") / 3600,
+        "p90_h": F.col("p90") / 3600,
+        "acima_da_meta": seconds > 3600 * MTTR_TARGET_HOURS * resolutions,
+    }
+    totals = _period_totals(counts, periods)
+    return totals.join(percentiles, _PERIOD).select(*_PERIOD, "n", *named(hours), "descartados")
 
 
 def mttr_by_priority(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Report mean, median and 90th-percentile time to resolve per day and trailing week, by priority."""
+    """Report the time to resolve for every day and trailing week, by priority, against the 48-hour target.
+
+    Incidents count on the day they were resolved; by opening day, recent figures would look too good, because
+    slow incidents are still open. One row per day, period length (``dias``) and priority, with 'Todas' for all:
+    the mean, exact median and 90th percentile in hours, and the tickets left out as forgotten (``descartados``).
+    """
     return resolution_times(read_base(spark, data_dir))
 
 
 def monthly_scorecard(silver: DataFrame) -> DataFrame:
     counts = {
-        "incidentes": "count(*)",
-        "automaticos": f"count_if({IS_SELF_CLOSED})",
-        "elegiveis": f"count_if({IS_ELIGIBLE})",
-        "violacoes": "sum(kpi_violado)",
-        "in_time": f"count_if({IS_ELIGIBLE} AND kpi_violado = 0)",
-        "closed": f"count_if({IS_CLOSED})",
-        "documented": f"count_if({IS_CLOSED} AND tem_resolucao = 1)",
+        "incidentes": F.count("*"),
+        "automaticos": F.count_if(is_self_closed()),
+        "elegiveis": F.count_if(is_eligible()),
+        "violacoes": F.sum("kpi_violado"),
+        "in_time": F.count_if(_is_in_time()),
+        "closed": F.count_if(is_closed()),
+        "documented": sum_where(is_closed(), "tem_resolucao"),
     }
     monthly = (
         silver.where("aberto IS NOT NULL")
-        .groupBy(*columns(data="date(aberto)"))
-        .agg(*columns(**counts))
-        .groupBy(*columns(mes=month_start("data")))
-        .agg(*columns(days="count(*)", **{name: f"sum({name})" for name in counts}))
+        .groupBy(opening_day())
+        .agg(*named(counts))
+        .groupBy(month_start("data").alias("mes"))
+        .agg(F.count("*").alias("days"), *(F.sum(name).alias(name) for name in counts))
     )
     compliance = percent("in_time", "elegiveis")
-    month_before = over((), "12 * year(mes) + month(mes)", "RANGE BETWEEN 1 PRECEDING AND 1 PRECEDING")
-    figures = columns(
-        incidentes="incidentes",
-        media_diaria="incidentes / days",
-        automaticos="automaticos",
-        humanos="incidentes - automaticos",
-        elegiveis="elegiveis",
-        violacoes="violacoes",
-        cumprimento_pct=compliance,
-        solucao_pct=percent("documented", "closed"),
-        delta_violacoes=f"violacoes - coalesce(max(violacoes) {month_before}, 0)",
-        delta_cumprimento=f"{compliance} - max({compliance}) {month_before}",
+    month_before = Window.orderBy(12 * F.year("mes") + F.month("mes")).rangeBetween(-1, -1)
+    return monthly.select(
+        "mes",
+        "incidentes",
+        (F.col("incidentes") / F.col("days")).alias("media_diaria"),
+        "automaticos",
+        (F.col("incidentes") - F.col("automaticos")).alias("humanos"),
+        "elegiveis",
+        "violacoes",
+        compliance.alias("cumprimento_pct"),
+        percent("documented", "closed").alias("solucao_pct"),
+        (F.col("violacoes") - or_zero(F.max("violacoes").over(month_before))).alias("delta_violacoes"),
+        (compliance - F.max(compliance).over(month_before)).alias("delta_cumprimento"),
     )
-    return monthly.select("mes", *figures)
 
 
 def monthly_ola_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Summarise each month: volume, human share, deadline compliance and change from the month before."""
+    """Summarise each month for managers: volume, human share, deadline compliance and the change since the last.
+
+    One row per opening month. ``cumprimento_pct`` is the share of eligible incidents that met their deadline,
+    and ``solucao_pct`` the share of closed ones with a recorded resolution.
+    """
     return monthly_scorecard(read_silver(spark, data_dir))
 
 
 def budget_burn(silver: DataFrame) -> DataFrame:
-    """A burn of 1 spends the violations that the compliance target allows exactly as they accrue."""
     daily = (
-        silver.where(f"{IS_ELIGIBLE} AND aberto IS NOT NULL")
-        .groupBy(*columns(data="date(aberto)"))
-        .agg(*columns(elegiveis="count(*)", violacoes="sum(kpi_violado)"))
+        silver.where(is_eligible() & F.isnotnull("aberto"))
+        .groupBy(opening_day())
+        .agg(F.count("*").alias("elegiveis"), F.sum("kpi_violado").alias("violacoes"))
     )
-    spent, allowed = "100 * violacoes", f"{100 - COMPLIANCE_TARGET_PCT} * elegiveis"
-    burn = f"coalesce(try_divide({spent}, {allowed}), 0)"
-    month_so_far = over([month_start("data")], "data", ROWS_SO_FAR)
-    trailing = assign(
-        consumo_mes_pct=percent(f"sum({spent}) {month_so_far}", f"sum({allowed}) {month_so_far}"),
-        dias_ruins_30=f"int(count_if(cor = 'vermelho') {over((), 'data', 'ROWS 29 PRECEDING')})",
-    )
-    return fill_days(daily).withColumns(assign(burn=burn, cor=traffic_light(burn, 1, 2))).withColumns(trailing)
+    spent, allowed = 100 * F.col("violacoes"), (100 - COMPLIANCE_TARGET_PCT) * F.col("elegiveis")
+    burn = or_zero(F.try_divide(spent, allowed))
+    month_so_far, last_30_days = rows_so_far([month_start("data")], "data"), Window.orderBy("data").rowsBetween(-29, 0)
+    trailing = {
+        "consumo_mes_pct": percent(F.sum(spent).over(month_so_far), F.sum(allowed).over(month_so_far)),
+        "dias_ruins_30": F.count_if(F.col("cor") == "vermelho").over(last_30_days).cast("int"),
+    }
+    return fill_days(daily).withColumns({"burn": burn, "cor": traffic_light(burn, 1, 2)}).withColumns(trailing)
 
 
 def error_budget_burn(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Track how fast each day burns the error budget of the deadline target, and the month's use so far."""
+    """Track how fast each day burns the error budget, to act before the month's target is lost.
+
+    The 95% target allows one eligible incident in twenty to miss its deadline. A ``burn`` of 1 spends exactly
+    that, and from 2 the day is red. One row per calendar day, with the share of the month's budget used so far
+    and the red days among the last thirty.
+    """
     return budget_burn(read_silver(spark, data_dir))
 
 
+def verdict_agreement(incidents: DataFrame) -> DataFrame:
+    too_long, missed, met = took_too_long(), F.col("kpi_violado") == "SIM", F.col("kpi_violado") == "NAO"
+    only_source, only_duration = F.count_if(missed & ~too_long), F.count_if(met & too_long)
+    return (
+        incidents.where(is_eligible() & too_long.isNotNull())
+        .groupBy("prioridade")
+        .agg(
+            F.count_if(missed | met).alias("com_veredito"),
+            only_source.alias("so_na_origem"),
+            only_duration.alias("so_pela_duracao"),
+            percent(only_source + only_duration, F.count_if(missed | met)).alias("divergencia_pct"),
+            F.count_if(F.isnull("kpi_violado")).alias("sem_veredito"),
+            F.count_if(F.isnull("kpi_violado") & too_long).alias("violacoes_inferidas"),
+        )
+    )
+
+
+def deadline_verdict_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Compare the ticket system's deadline verdicts with the durations, to judge those that silver infers.
+
+    Over eligible incidents with a duration, one row per standard priority: how many have a verdict, how many are
+    violations by the ticket system only or by the duration only, and how many have none and are counted as
+    violations by silver. A high ``divergencia_pct`` means that the deadlines here no longer match the system's.
+    """
+    return verdict_agreement(read_incidents(spark, data_dir))
+
+
 def _resolved_in(base: DataFrame, period: Period) -> DataFrame:
-    return base.where(f"{period.holds('resolvido')} AND {IS_RESOLUTION}")
+    return base.where(period.holds("resolvido") & is_resolution())
 
 
 def deadline_shares(base: DataFrame, period: Period) -> DataFrame:
-    shares = columns(
-        n="count(*)",
-        pct_no_prazo=percent_where("horas <= limite_h"),
-        pct_ate_2x=percent_where("horas > limite_h AND horas <= 2 * limite_h"),
-        pct_acima_2x=percent_where("horas > 2 * limite_h"),
-        has_deadline="count(limite_h) > 0",
-    )
-    return _resolved_in(base, period).groupBy("prio").agg(*shares).where("has_deadline").drop("has_deadline")
+    hours, limit = F.col("horas"), F.col("limite_h")
+    shares = {
+        "n": F.count(limit),
+        "pct_no_prazo": percent_where(hours <= limit),
+        "pct_ate_2x": percent_where((hours > limit) & (hours <= 2 * limit)),
+        "pct_acima_2x": percent_where(hours > 2 * limit),
+    }
+    return _resolved_in(base, period).groupBy("prio").agg(*named(shares)).where("n > 0")
 
 
 def deadline_bands(spark: SparkSession, data_dir: str, day: date = REFERENCE_DAY, days: int = 30) -> DataFrame:
-    """Show per priority what share of recent resolutions met the deadline, took up to double, or longer."""
+    """Show per priority whether deadlines are missed narrowly or by far.
+
+    Over the resolutions of the ``days`` up to ``day``: the shares that met the deadline, took up to twice as
+    long, and took longer still.
+    """
     return deadline_shares(read_base(spark, data_dir), Period.ending(day, days))
 
 
-def costliest_categories(base: DataFrame, period: Period, n: int = 10) -> DataFrame:
+def costliest_categories(base: DataFrame, period: Period) -> DataFrame:
     # Seconds add up exactly where hours would not, so equal efforts really tie.
-    sums = columns(seconds="round(sum(segundos), 6)", incidentes="count(*)")
-    ranked = top(_resolved_in(base, period).groupBy("categoria").agg(*sums), n, "seconds DESC, categoria")
-    return ranked.select("categoria", "posicao", *columns(horas="seconds / 3600"), "incidentes")
+    sums = [F.round(F.sum("segundos"), 6).alias("seconds"), F.count("*").alias("incidentes")]
+    categories = _resolved_in(base, period).groupBy("categoria").agg(*sums)
+    ranked = top(categories, COSTLIEST_CATEGORIES, [F.desc("seconds"), "categoria"])
+    return ranked.selectExpr("categoria", "posicao", "seconds / 3600 AS horas", "incidentes")
 
 
 def category_effort(spark: SparkSession, data_dir: str, day: date = REFERENCE_DAY, days: int = 30) -> DataFrame:
-    """Find the ten categories that recently consumed the most resolution hours."""
+    """Find the ten categories that recently consumed the most resolution hours.
+
+    These are where a fix saves most time, and they are often not those with the most incidents. Covers the
+    resolutions of the ``days`` up to ``day``.
+    """
     return costliest_categories(read_base(spark, data_dir), Period.ending(day, days))
 
 
+def _health_axes() -> dict[str, Column]:
+    is_day, is_empty, forecast = F.col("periodo") == "dia", F.col("opened") == 0, F.col("forecast")
+    compliance, full_marks = percent("in_time", "eligible"), F.lit(100)
+    expected = F.coalesce(percent(F.when(forecast != 0, forecast), "opened"), F.lit(DAY_VOLUME_WITHOUT_FORECAST))
+    return {
+        "sla": or_zero(compliance),
+        "mttr": F.when(is_empty, 0).otherwise(F.least(percent(F.lit(MTTR_TARGET_HOURS), "mean_hours"), full_marks)),
+        "volume": F.when(is_day, F.least(F.greatest(expected, F.lit(0)), full_marks)).otherwise(HISTORY_VOLUME),
+        "violacoes": F.when(is_empty, 0).otherwise(F.coalesce(compliance, full_marks)),
+        "risco": 100 - F.col("risk") * F.when(is_day, 1.0).otherwise(HISTORY_RISK_WEIGHT),
+    }
+
+
 def health_scores(base: DataFrame, scores: DataFrame, forecasts: DataFrame, day: date) -> DataFrame:
-    sums = columns(
-        opened="count(*)",
-        eligible=f"count_if({IS_ELIGIBLE})",
-        in_time=f"count_if({IS_ELIGIBLE} AND kpi_violado = 0)",
-        mean_hours=f"avg(horas) FILTER (WHERE {IS_RESOLUTION})",
-    )
     totals = (
-        base.where(f"date(aberto) <= {literal(day)}")
-        .groupBy(*columns(periodo=f"if(aberto < {midnight(day)}, 'historico', 'dia')"))
-        .agg(*sums)
+        base.where(F.col("aberto") < midnight(day + timedelta(days=1)))
+        .groupBy(F.when(F.col("aberto") < midnight(day), "historico").otherwise("dia").alias("periodo"))
+        .agg(
+            F.count("*").alias("opened"),
+            F.count_if(is_eligible()).alias("eligible"),
+            F.count_if(_is_in_time()).alias("in_time"),
+            F.avg(F.when(is_resolution(), F.col("horas"))).alias("mean_hours"),
+        )
     )
     context = {
-        "forecast": next_day_totals(forecasts).where(f"data = {literal(day)}").selectExpr("max(previsto)").scalar(),
-        "risk": scores.selectExpr(f"coalesce(avg(100 * probabilidade), {RISK_WITHOUT_SCORES})").scalar(),
-    }
-    compliance, expected = percent("in_time", "eligible"), percent("nullif(forecast, 0)", "opened")
-    day_volume = f"least(greatest(coalesce({expected}, {DAY_VOLUME_WITHOUT_FORECAST}), 0), 100)"
-    axes = {
-        "sla": f"coalesce({compliance}, 0)",
-        "mttr": f"if(opened = 0, 0, least({percent(str(MTTR_TARGET_HOURS), 'mean_hours')}, 100))",
-        "volume": f"if(periodo = 'dia', {day_volume}, {HISTORY_VOLUME})",
-        "violacoes": f"if(opened = 0, 0, coalesce({compliance}, 100))",
-        "risco": f"100 - if(periodo = 'dia', risk, {literal(HISTORY_RISK_WEIGHT)} * risk)",
+        "forecast": next_day_totals(forecasts).where(F.col("data") == day).agg(F.max("previsto")).scalar(),
+        "risk": scores.agg(F.coalesce(F.avg(100 * F.col("probabilidade")), F.lit(RISK_WITHOUT_SCORES))).scalar(),
     }
+    axes = _health_axes()
     return (
-        fill_cells(totals, [], "periodo", "array('dia', 'historico')")
+        fill_cells(totals, [], "periodo", F.lit(["dia", "historico"]))
         .withColumns(context)
-        .select("periodo", *columns(**axes))
-        .withColumns(assign(eficiencia=f"({' + '.join(axes)}) / {len(axes)}"))
+        .select("periodo", *named(axes))
+        .withColumn("eficiencia", sum(map(F.col, axes)) / len(axes))
     )
 
 
 def health_index(spark: SparkSession, data_dir: str, day: date = REFERENCE_DAY) -> DataFrame:
-    """Score the operation from 0 to 100 on five axes, for one day against all history before it."""
+    """Score the operation from 0 to 100 on five axes, for one day against all history before it.
+
+    Two rows for a radar chart, on which more is better throughout: deadline compliance, time to resolve against
+    its target, volume against the forecast, absence of violations and absence of predicted risk. ``eficiencia``
+    is their mean.
+    """
     base, scores = read_base(spark, data_dir), read_risk_scores(spark, data_dir)
     return health_scores(base, scores, read_forecasts(spark, data_dir), day)

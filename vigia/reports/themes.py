@@ -1,231 +1,210 @@
-"""Kinds of problem (themes): how large, how critical, where they grow and what to do about them."""
+"""Kinds of problem (themes): how large and how critical they are, who handles them and where they grow.
+
+Only incidents that currently have a theme take part.
+"""
 
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
 from vigia.domain import REFERENCE_DAY
-from vigia.functions.calendar import HOURS_OF_DAY, Period
-from vigia.functions.expressions import (
-    assign,
-    band,
-    columns,
-    excess_light,
-    literal,
-    percent,
-    percent_above,
-    percent_where,
-)
-from vigia.functions.incident import IS_ELIGIBLE, IS_HIGH_PRIORITY
-from vigia.operators.grids import by_dimension
+from vigia.functions.calendar import Period, hour_label, hours_of_day
+from vigia.functions.expressions import excess_light, named, or_zero, percent, percent_above, sum_where
+from vigia.functions.incident import is_eligible, is_high_priority, opening_day, short_priority
+from vigia.operators.grids import by_dimension, collect_map
 from vigia.operators.quantiles import exact_quantiles
-from vigia.operators.timelines import daily_repeats, with_item
-from vigia.reports.base import read_base, with_short_priority
-from vigia.session import checkpoint, materialize
-from vigia.sources.logs import read_regimes, read_themes
-from vigia.sources.store import Store
-from vigia.sources.tables import read_incidents, read_table
-from vigia.warehouse.silver import read_silver
+from vigia.operators.ranking import all_rows, leader
+from vigia.reports.base import read_base
+from vigia.session import checkpoint
+from vigia.sources.logs import read_regimes, read_themed_incidents, read_themes
+from vigia.sources.tables import read_table
 
 # Rates over fewer incidents than this say nothing and are left null.
 MIN_FOR_RATE = 10
 
-# Each action of the backlog, the points it adds and when it is called for.
-BACKLOG_RULES = {
-    "ola": (3, "violacao_pct > 10"),
-    "causa_raiz": (3, "repeticao_pct > 60"),
-    "agrupar": (2, "pct_com_pai > 30"),
-    "capacidade": (2, "saturacao"),
-    "escalonar": (2, "p12_pct > 20"),
-    "em_alta": (2, "crescimento_pct > 50"),
-    "suprimir": (1, "muito_volume AND p12_pct < 5"),
-}
-BACKLOG_PRIORITIES = {"Alta": 5, "Média": 3}
-
-_IS_VIOLATION = f"{IS_ELIGIBLE} AND kpi_violado = 1"
+RECENT_DAYS = 30
 
 
-def _rate(part: str, whole: str) -> str:
-    return f"if({whole} >= {MIN_FOR_RATE}, {percent(part, whole)}, NULL)"
+def reliable_rate(part: Column, whole: Column) -> Column:
+    return F.when(whole >= MIN_FOR_RATE, percent(part, whole))
 
 
-def _above_median(measure: str) -> str:
+def is_above_median(measure: str) -> Column:
     """For a table with one row per theme."""
-    return f"{measure} > median({measure}) OVER ()"
+    return F.col(measure) > F.median(measure).over(all_rows())
 
 
 def with_theme_names(per_theme: DataFrame, names: DataFrame) -> DataFrame:
-    defaults = assign(nome="coalesce(nome, 'Tema ' || tema)", saturacao="coalesce(saturacao, false)")
-    return per_theme.join(names, "tema", "left").withColumns(defaults)
-
+    """Add ``nome`` and ``saturacao``. A theme that nobody has named yet is 'Tema N' and no saturation."""
+    name = F.coalesce("nome", F.format_string("Tema %d", "tema"))
+    return per_theme.join(names, "tema", "left").withColumn("nome", name).fillna({"saturacao": False})
 
-def read_themed_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_incidents(spark, data_dir).join(read_themes(spark, data_dir), "numero")
 
-
-def profiles(themed_base: DataFrame, names: DataFrame) -> DataFrame:
+def profiles(base: DataFrame, themes: DataFrame, names: DataFrame) -> DataFrame:
     """The joined incidents are read once, into counts per theme and duration."""
-    tallies = columns(
-        count="count(*)",
-        high=f"count_if({IS_HIGH_PRIORITY})",
-        children="sum(tem_pai)",
-        eligible=f"count_if({IS_ELIGIBLE})",
-        late=f"count_if({_IS_VIOLATION})",
+    traits = {
+        "high": is_high_priority(),
+        "children": F.col("tem_pai") == 1,
+        "eligible": is_eligible(),
+        "late": is_eligible() & (F.col("kpi_violado") == 1),
+    }
+    counts = checkpoint(
+        base.select("numero", "segundos", *named(traits))
+        .join(themes, "numero")
+        .groupBy("tema", "segundos")
+        .agg(F.count("*").alias("count"), *(F.count_if(name).alias(name) for name in traits))
     )
-    counts = checkpoint(themed_base.groupBy("tema", "segundos").agg(*tallies))
-    figures = columns(
-        incidentes="sum(count)",
-        pct_p2=percent("sum(high)", "sum(count)"),
-        pct_com_pai=percent("sum(children)", "sum(count)"),
-        elegiveis="sum(eligible)",
-        violacao_pct=_rate("sum(late)", "sum(eligible)"),
+    figures = counts.groupBy("tema").agg(
+        F.sum("count").alias("incidentes"),
+        percent(F.sum("high"), F.sum("count")).alias("pct_p2"),
+        percent(F.sum("children"), F.sum("count")).alias("pct_com_pai"),
+        F.sum("eligible").alias("elegiveis"),
+        reliable_rate(F.sum("late"), F.sum("eligible")).alias("violacao_pct"),
     )
     medians = exact_quantiles(counts, ["tema"], "segundos", {"median": 0.5}, weight="count")
-    hours = "coalesce(median / 3600, 0)"
-    effort = columns(mediana_h=hours, horas_estimadas=f"incidentes * {hours}")
-    quadrant = columns(muito_volume=_above_median("incidentes"), muito_risco=_above_median("pct_p2"))
-    per_theme = with_theme_names(counts.groupBy("tema").agg(*figures).join(medians, "tema", "left"), names)
-    volume = ["incidentes", "pct_p2", "pct_com_pai"]
-    return per_theme.select("tema", "nome", "saturacao", *volume, *effort, "elegiveis", "violacao_pct", *quadrant)
+    hours = or_zero(F.col("median") / 3600)
+    return with_theme_names(figures.join(medians, "tema", "left"), names).select(
+        "tema",
+        "nome",
+        "saturacao",
+        "incidentes",
+        "pct_p2",
+        "pct_com_pai",
+        hours.alias("mediana_h"),
+        (F.col("incidentes") * hours).alias("horas_estimadas"),
+        "elegiveis",
+        "violacao_pct",
+        is_above_median("incidentes").alias("muito_volume"),
+        is_above_median("pct_p2").alias("muito_risco"),
+    )
 
 
 def theme_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Profile each theme by volume, criticality, effort and violations, and place it in a quadrant."""
-    themed = read_base(spark, data_dir).join(read_themes(spark, data_dir), "numero")
-    return profiles(themed, read_table(spark, data_dir, "theme_names"))
+    """Profile each theme by volume, criticality, effort and violations, to decide which deserves a project.
 
+    Effort is the number of incidents times their median hours, which a few forgotten tickets cannot distort.
+    ``muito_volume`` and ``muito_risco`` place a theme in a quadrant: above the median theme in incidents, and in
+    the share of high-priority ones.
+    """
+    names = read_table(spark, data_dir, "theme_names")
+    return profiles(read_base(spark, data_dir), read_themes(spark, data_dir), names)
 
-def mix(themed: DataFrame, regimes: DataFrame) -> DataFrame:
-    """A full crosstab per dimension. Each value carries its counts by theme and is spread over the themes."""
-    dimensions = {"prio": "prio", "equipe": "grupo_designado", "regime": "regime", "hora": "lpad(hour, 2, '0')"}
+
+def _counts_by_dimension(themed: DataFrame, regimes: DataFrame) -> DataFrame:
     combinations = (
         themed.join(regimes, "numero", "left")
-        .groupBy("tema", "prioridade", "grupo_designado", "regime", *columns(hour="hour(aberto)"))
+        .groupBy("tema", "prioridade", "grupo_designado", "regime", F.hour("aberto").alias("hour"))
         .count()
     )
-    cells = by_dimension(with_short_priority(combinations), dimensions, "tema", "count")
-    counts = checkpoint(cells.groupBy("dimensao", "valor", "tema").agg(*columns(count="sum(count)")))
-    by_theme = "map_from_entries(collect_list(struct(tema, count)) FILTER (WHERE tema IS NOT NULL))"
+    dimensions = {
+        "prio": short_priority(),
+        "equipe": F.col("grupo_designado"),
+        "regime": F.col("regime"),
+        "hora": hour_label("hour"),
+    }
+    cells = by_dimension(combinations, dimensions, "tema", "count")
+    return cells.groupBy("dimensao", "valor", "tema").agg(F.sum("count").alias("count"))
+
+
+def mix(themed: DataFrame, regimes: DataFrame) -> DataFrame:
+    """Each value carries its counts by theme and is then spread over all themes of its dimension."""
+    counts = checkpoint(_counts_by_dimension(themed, regimes))
     totals = (
         counts.groupBy("dimensao", "tema")
-        .agg(*columns(count="sum(count)"))
+        .agg(F.sum("count").alias("count"))
         .groupBy("dimensao")
-        .agg(*columns(totals=by_theme))
+        .agg(collect_map("tema", "count").alias("totals"))
+    )
+    all_hours = themed.sparkSession.tvf.explode(hours_of_day()).select(
+        F.lit("hora").alias("dimensao"), hour_label("col").alias("valor")
     )
-    all_hours = themed.sparkSession.sql(f"SELECT 'hora' AS dimensao, lpad(col, 2, '0') AS valor FROM explode({HOURS_OF_DAY})")
-    count = "coalesce(known[tema], 0)"
+    count = or_zero(F.col("known")[F.col("tema")])
     return (
         counts.unionByName(all_hours, allowMissingColumns=True)
         .groupBy("dimensao", "valor")
-        .agg(*columns(known=by_theme))
+        .agg(collect_map("tema", "count").alias("known"))
         .join(totals, "dimensao")
-        .selectExpr("dimensao", "valor", "known", "explode(totals) AS (tema, total)")
-        .select("tema", "dimensao", "valor", *columns(incidentes=count, pct=percent(count, "total")))
+        .select("dimensao", "valor", "known", F.explode("totals").alias("tema", "total"))
+        .select("tema", "dimensao", "valor", count.alias("incidentes"), percent(count, "total").alias("pct"))
     )
 
 
 def theme_mix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Break each theme down by priority, team, regime and hour of day."""
+    """Break each theme down by priority, team, regime and hour of day.
+
+    A full crosstab per dimension, zeros included, in long form. ``pct`` sums to 100 per theme and dimension, so
+    that small and large themes can be compared in one heat map.
+    """
     return mix(read_themed_incidents(spark, data_dir), read_regimes(spark, data_dir))
 
 
-def _last_week(day: date) -> Period:
+def team_concentration(themed: DataFrame) -> DataFrame:
+    teams = themed.where("grupo_designado IS NOT NULL").groupBy("tema", "grupo_designado").count()
+    total = F.sum("count")
+    return teams.groupBy("tema").agg(
+        total.alias("incidentes"),
+        F.count("*").alias("equipes"),
+        leader("grupo_designado", "count").alias("equipe_lider"),
+        percent(F.max("count"), total).alias("lider_pct"),
+        (total**2 / F.sum(F.col("count") ** 2)).alias("equipes_efetivas"),
+    )
+
+
+def theme_team_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show how much each theme depends on a single team, to find a natural owner or a bottleneck.
+
+    One row per theme: the teams that handle it, the leading one and its share. ``equipes_efetivas`` is the number
+    of equally loaded teams that would be as concentrated (the inverse Herfindahl index).
+    """
+    return team_concentration(read_themed_incidents(spark, data_dir))
+
+
+def last_week(day: date) -> Period:
     return Period.ending(day, 7)
 
 
-def _three_weeks_before(day: date) -> Period:
+def three_weeks_before(day: date) -> Period:
     return Period.ending(day - timedelta(days=7), 21)
 
 
-def _growth(last_week: str, three_weeks_before: str) -> str:
-    return percent_above(f"3 * {last_week}", three_weeks_before)
+def weekly_growth(in_last_week: Column, in_three_weeks_before: Column) -> Column:
+    """By how many percent the daily rate of the last week exceeds that of the three before."""
+    return percent_above(3 * in_last_week, in_three_weeks_before)
 
 
 def trends(themed: DataFrame, period: Period) -> DataFrame:
-    """The last day of ``period`` against the days before it on which any theme had an incident."""
-    day = literal(period.last)
-    daily = themed.where(period.holds("aberto")).groupBy("tema", *columns(data="date(aberto)")).count()
-    sums = columns(
-        no_dia=f"sum(if(data = {day}, count, 0))",
-        past_total=f"sum(if(data < {day}, count, 0))",
-        past_days=f"greatest(max(max(if(data < {day}, day_number, 0))) OVER (), 1)",
-        recent=f"sum(if({_last_week(period.last).holds('data')}, count, 0))",
-        before=f"sum(if({_three_weeks_before(period.last).holds('data')}, count, 0))",
-    )
-    comparison = columns(
-        media="past_total / past_days",
-        cor=excess_light("no_dia", "past_total", "past_days"),
-        ultimos_7="recent / 7",
-        anteriores_21="before / 21",
-        crescimento_pct=_growth("recent", "before"),
-    )
-    numbered = daily.withColumns(assign(day_number="dense_rank() OVER (ORDER BY data)"))
-    return numbered.groupBy("tema").agg(*sums).select("tema", "no_dia", *comparison)
-
-
-def theme_trend(spark: SparkSession, data_dir: str, day: date = REFERENCE_DAY) -> DataFrame:
-    """Spot themes that run above normal on one day or grew in the week up to it."""
-    return trends(read_themed_incidents(spark, data_dir), Period.ending(day, 30))
-
-
-def backlog(themed_silver: DataFrame, names: DataFrame, period: Period) -> DataFrame:
-    needed = ["tema", "aberto", "item_configuracao", "prio", "entrou_kpi", "kpi_violado", "tem_pai"]
-    recent = materialize(with_short_priority(themed_silver.where(period.holds("aberto"))).select(needed))
-    weeks = (f"count_if({span(period.last).holds('aberto')})" for span in (_last_week, _three_weeks_before))
-    symptoms = columns(
-        incidentes="count(*)",
-        violacao_pct=_rate(f"count_if({_IS_VIOLATION})", f"count_if({IS_ELIGIBLE})"),
-        pct_com_pai=percent_where("tem_pai = 1"),
-        p12_pct=percent_where("prio IN ('P1', 'P2')"),
-        crescimento_pct=_growth(*weeks),
-    )
-    repeats = (
-        daily_repeats(with_item(recent), ["tema", "item"])
+    is_past = F.col("data") < period.last
+    busy_days = F.max(F.max(F.when(is_past, F.col("day_number")))).over(all_rows())
+    per_theme = (
+        themed.where(period.holds("aberto"))
+        .groupBy("tema", opening_day())
+        .count()
+        .withColumn("day_number", F.dense_rank().over(Window.orderBy("data")))
         .groupBy("tema")
-        .agg(*columns(repeticao_pct=_rate("sum(incidentes) - count_if(inedito)", "sum(incidentes)")))
+        .agg(
+            sum_where(~is_past, "count").alias("no_dia"),
+            sum_where(is_past, "count").alias("past_total"),
+            F.coalesce(busy_days, F.lit(1)).alias("past_days"),
+            sum_where(last_week(period.last).holds("data"), "count").alias("recent"),
+            sum_where(three_weeks_before(period.last).holds("data"), "count").alias("before"),
+        )
     )
-    score = " + ".join(f"if({rule}, {points}, 0)" for points, rule in BACKLOG_RULES.values())
-    fired = ", ".join(f"if({rule}, {literal(action)}, NULL)" for action, (_, rule) in BACKLOG_RULES.items())
-    advice = columns(score=score, prioridade=band(score, BACKLOG_PRIORITIES, "Baixa"), acoes=f"array_compact(array({fired}))")
-    evidence = ["violacao_pct", "repeticao_pct", "pct_com_pai", "saturacao", "p12_pct", "crescimento_pct"]
-    return (
-        with_theme_names(recent.groupBy("tema").agg(*symptoms).join(repeats, "tema", "left"), names)
-        .withColumns(assign(muito_volume=_above_median("incidentes")))
-        .select("tema", "incidentes", *evidence, *advice)
+    return per_theme.select(
+        "tema",
+        "no_dia",
+        (F.col("past_total") / F.col("past_days")).alias("media"),
+        excess_light("no_dia", "past_total", "past_days").alias("cor"),
+        (F.col("recent") / 7).alias("ultimos_7"),
+        (F.col("before") / 21).alias("anteriores_21"),
+        weekly_growth(F.col("recent"), F.col("before")).alias("crescimento_pct"),
     )
 
 
-def problem_backlog(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, day: date = REFERENCE_DAY
-) -> DataFrame:
-    """Score each theme as a root-cause problem, suggest actions and export the list, highest score first."""
-    store = Store(spark, out_dir)
-    themed = read_silver(spark, data_dir).join(read_themes(spark, data_dir), "numero")
-    problems = checkpoint(backlog(themed, read_table(spark, data_dir, "theme_names"), Period.ending(day, 30)))
-    as_text = problems.withColumns(assign(acoes="array_join(acoes, ' · ')"))
-    store.export("backlog_csv", as_text.orderBy(["score", "tema"], ascending=[False, True]))
-    return problems
-
-
-def removable_volume(themed: DataFrame, names: DataFrame) -> DataFrame:
-    """The steps of a waterfall. Incidents in both groups are subtracted twice, so they are also shown."""
-    per_theme = themed.groupBy("tema").agg(*columns(count="count(*)", children="count(incidente_pai)"))
-    steps = {
-        "total": "count",
-        "saturacao": "if(saturacao, count, 0)",
-        "duplicados": "children",
-        "restante": "if(saturacao, 0, count) - children",
-        "ambos": "if(saturacao, children, 0)",
-    }
-    sums = {name: f"coalesce(sum({amount}), 0)" for name, amount in steps.items()}
-    return (
-        with_theme_names(per_theme, names)
-        .agg(*columns(whole="sum(count)", **sums))
-        .unpivot("whole", None, "etapa", "incidentes")
-        .select("etapa", "incidentes", *columns(pct=percent("incidentes", "whole")))
-    )
-
+def theme_trend(spark: SparkSession, data_dir: str, day: date = REFERENCE_DAY) -> DataFrame:
+    """Spot themes that run above normal on one day, or that grew in the week up to it.
 
-def addressable_volume(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate how much of the volume could be removed as resource saturation or duplicate tickets."""
-    return removable_volume(read_themed_incidents(spark, data_dir), read_table(spark, data_dir, "theme_names"))
+    One row per theme of the last thirty days. ``no_dia`` is rated against the theme's mean over the earlier days
+    on which any theme had an incident. Growth compares the daily rate of the last week with the three before.
+    """
+    return trends(read_themed_incidents(spark, data_dir), Period.ending(day, RECENT_DAYS))

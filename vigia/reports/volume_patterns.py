@@ -1,27 +1,18 @@
-"""Where the volume comes from: a sudden jump, monthly trends and the weekly rhythm."""
+"""The rhythm of the volume: monthly trends, the weekly cycle and what fills its peaks."""
 
-from datetime import date
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from vigia.functions.calendar import Period, month_start
-from vigia.functions.expressions import assign, columns, literals, lookup, percent, percent_above
-from vigia.operators.grids import by_dimension, fill_cells
-from vigia.operators.ranking import over, top
-from vigia.reports.base import with_short_priority
+from vigia.functions.calendar import month_start
+from vigia.functions.expressions import lookup, or_zero, percent, percent_above
+from vigia.functions.incident import short_priority
+from vigia.operators.grids import by_dimension, collect_map, fill_cells
+from vigia.operators.ranking import top
 from vigia.session import checkpoint
 from vigia.sources.logs import read_themes
 from vigia.sources.tables import read_incidents
 from vigia.warehouse.silver import read_silver
 
-# The month in which volume jumped, and the quarters around it.
-BEFORE_JUMP = Period(date(2025, 6, 1), date(2025, 8, 31))
-JUMP = Period(date(2025, 9, 1), date(2025, 9, 30))
-AFTER_JUMP = Period(date(2025, 10, 1), date(2025, 12, 31))
-
-PROFILE = ["produto", "grupo_designado", "categoria", "status", "aberto_por"]
-
 TREND_MONTHS = 3
 TREND_LEADERS = 6
 
@@ -29,151 +20,117 @@ TREND_LEADERS = 6
 PEAK_WHOLE = ["aberto_por", "prioridade"]
 PEAK_LEADERS = {"produto": 5, "categoria": 5, "grupo_designado": 5, "descricao_resumida": 10}
 
-
-def jump_attribution(silver: DataFrame, before: Period, during: Period, after: Period) -> DataFrame:
-    periods = {"antes": before.holds("aberto"), "durante": during.holds("aberto"), "depois": after.holds("aberto")}
-    profiles = (
-        silver.where(" OR ".join(periods.values()))
-        .groupBy(*PROFILE)
-        .agg(*columns(**{name: f"count_if({test})" for name, test in periods.items()}))
-    )
-    # Null values stay until the end: with them, every dimension adds up to the growth of all incidents.
-    values = (
-        profiles.unpivot(list(periods), PROFILE, "dimensao", "valor")
-        .groupBy("dimensao", "valor")
-        .agg(*columns(**{name: f"sum({name})" for name in periods}))
-    )
-    dimension = over(["dimensao"])
-    named = {name: f"sum(if(valor IS NULL, 0, {name})) {dimension}" for name in periods}
-    shares = assign(**{f"pct_{name}": f"coalesce({percent(name, total)}, 0)" for name, total in named.items()})
-    growth = assign(
-        ganho_pp="pct_durante - pct_antes",
-        explicado_pct=percent("durante - antes", f"sum(durante - antes) {dimension}"),
-    )
-    return values.withColumns(shares).withColumns(growth).where("valor IS NOT NULL")
-
-
-def volume_jump_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Explain the jump in volume by product, category, team, status and origin."""
-    return jump_attribution(read_silver(spark, data_dir), BEFORE_JUMP, JUMP, AFTER_JUMP)
-
-
-def jump_profile(silver: DataFrame, before: Period, during: Period, n: int = 10) -> DataFrame:
-    was_before, was_during, attributes = before.holds("aberto"), during.holds("aberto"), ", ".join(PROFILE)
-    complete = " AND ".join(f"{name} IS NOT NULL" for name in PROFILE)
-    leader = f"min_by(struct({attributes}, count), struct(-count, {attributes})) FILTER (WHERE {complete})"
-    profiles = silver.where(was_during).groupBy(*PROFILE).count()
-    dominant = checkpoint(profiles.selectExpr(f"struct({leader} AS profile, sum(count) AS total)")).scalar()
-    in_profile = " AND ".join(f"{name} = jump.profile.{name}" for name in PROFILE)
-    counts = {
-        "no_perfil": f"count_if({was_during} AND {in_profile})",
-        "antes": f"count_if({was_before})",
-        "durante": f"count_if({was_during})",
-    }
-    titles = (
-        silver.where(f"descricao_resumida IS NOT NULL AND ({was_before} OR {was_during})")
-        .withColumn("jump", dominant)
-        .groupBy(*columns(descricao="descricao_resumida"))
-        .agg(*columns(**counts))
-        .where("no_perfil > 0")
-    )
-    described = columns(
-        **{name: f"jump.profile.{name}" for name in PROFILE},
-        perfil_n="jump.profile.count",
-        perfil_pct=percent("jump.profile.count", "jump.total"),
-    )
-    leading = top(titles, n, "no_perfil DESC, descricao").withColumn("jump", dominant)
-    return leading.select("descricao", "posicao", *counts, *described)
-
-
-def volume_jump_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Isolate the incident profile that dominates the jump, and check whether its top alerts existed before."""
-    return jump_profile(read_silver(spark, data_dir), BEFORE_JUMP, JUMP)
+# Stands for all weekdays or all hours in a subtotal.
+ALL = -1
 
 
 def _monthly_counts(silver: DataFrame, themes: DataFrame) -> DataFrame:
     """Only ticket number and month go through the join with the themes; the other dimensions need none."""
-    dated = silver.where("aberto IS NOT NULL").withColumns(assign(mes=month_start("aberto")))
+    dated = silver.where("aberto IS NOT NULL").withColumn("mes", month_start("aberto"))
     combinations = dated.groupBy("mes", "grupo_designado", "prioridade", "produto", "categoria").count()
-    dimensions = {"equipe": "grupo_designado"}
-    dimensions |= {name: f"if(prio IN ('P2', 'P3'), {name}, NULL)" for name in ("produto", "categoria")}
+    is_p2_or_p3 = short_priority().isin("P2", "P3")
+    dimensions = {
+        "equipe": F.col("grupo_designado"),
+        "produto": F.when(is_p2_or_p3, F.col("produto")),
+        "categoria": F.when(is_p2_or_p3, F.col("categoria")),
+    }
     themed = dated.join(themes, "numero").groupBy("mes", "tema").count()
     return (
-        by_dimension(with_short_priority(combinations), dimensions, "mes", "count")
-        .union(by_dimension(themed, {"tema": "string(tema)"}, "mes", "count"))
+        by_dimension(combinations, dimensions, "mes", "count")
+        .union(by_dimension(themed, {"tema": F.col("tema").cast("string")}, "mes", "count"))
         .groupBy("dimensao", "valor", "mes")
-        .agg(*columns(count="sum(count)"))
+        .agg(F.sum("count").alias("count"))
     )
 
 
 def month_over_months(silver: DataFrame, themes: DataFrame) -> DataFrame:
-    history = columns(total="sum(count)", per_month="map_from_entries(collect_list(struct(mes, count)))")
+    history = [F.sum("count").alias("total"), collect_map("mes", "count").alias("per_month")]
     values = checkpoint(_monthly_counts(silver, themes).groupBy("dimensao", "valor").agg(*history))
-    shown_whole = "dimensao IN ('equipe', 'tema')"
-    leaders = top(values.where(f"NOT {shown_whole}"), TREND_LEADERS, "total DESC, valor", ["dimensao"]).drop("posicao")
-    shown = values.where(shown_whole).union(leaders)
-    busy_months = shown.selectExpr("dimensao", "explode(map_keys(per_month)) AS mes")
-    calendars = busy_months.groupBy("dimensao").agg(*columns(months="collect_set(mes)"))
-    preceding = over(["dimensao", "valor"], "mes", f"ROWS BETWEEN {TREND_MONTHS} PRECEDING AND 1 PRECEDING")
+    is_shown_whole = F.col("dimensao").isin("equipe", "tema")
+    leaders = top(values.where(~is_shown_whole), TREND_LEADERS, [F.desc("total"), "valor"], ["dimensao"])
+    shown = values.where(is_shown_whole).union(leaders.drop("posicao"))
+    busy_months = shown.select("dimensao", F.explode(F.map_keys("per_month")).alias("mes"))
+    calendars = busy_months.groupBy("dimensao").agg(F.collect_set("mes").alias("months"))
+    preceding = Window.partitionBy("dimensao", "valor").orderBy("mes").rowsBetween(-TREND_MONTHS, -1)
+    usual = F.when(F.count("*").over(preceding) == TREND_MONTHS, F.avg("incidentes").over(preceding))
     return (
         shown.join(F.broadcast(calendars), "dimensao")
-        .withColumns(assign(mes="explode(months)"))
-        .select("dimensao", "valor", "mes", *columns(incidentes="coalesce(per_month[mes], 0)"))
-        .withColumns(assign(media_anterior=f"if(count(*) {preceding} = {TREND_MONTHS}, avg(incidentes) {preceding}, NULL)"))
-        .withColumns(assign(variacao_pct=percent_above("incidentes", "media_anterior")))
+        .withColumn("mes", F.explode("months"))
+        .select("dimensao", "valor", "mes", or_zero(F.col("per_month")[F.col("mes")]).alias("incidentes"))
+        .withColumn("media_anterior", usual)
+        .withColumn("variacao_pct", percent_above("incidentes", "media_anterior"))
     )
 
 
 def monthly_trend(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare each month with the three before it, per team, theme and leading P2/P3 product and category."""
+    """Compare each month with the three before it, to catch slow growth that daily figures hide.
+
+    One row per month and per team, per theme, and per each of the six leading products and categories among P2
+    and P3 incidents (``dimensao``, ``valor``). A month counts if its dimension has any incident in it.
+    """
     return month_over_months(read_silver(spark, data_dir), read_themes(spark, data_dir))
 
 
+def _slot(weekday: Column, hour: Column) -> Column:
+    return F.struct(weekday.alias("dia_semana"), hour.alias("hora"))
+
+
+def _all_slots() -> Column:
+    weekdays, hours = F.sequence(F.lit(ALL), F.lit(6)), F.sequence(F.lit(ALL), F.lit(23))
+    return F.flatten(F.transform(weekdays, lambda weekday: F.transform(hours, lambda hour: _slot(weekday, hour))))
+
+
 def seasonality(incidents: DataFrame) -> DataFrame:
-    """Subtotals are built from the counted cells, not from the incidents; -1 and 'todos' stand for all."""
-    slot = columns(month=month_start("aberto"), weekday="weekday(aberto)", hour="hour(aberto)")
-    keys = columns(
-        mes="coalesce(date_format(month, 'yyyy-MM'), 'todos')",
-        slot="struct(coalesce(weekday, -1) AS dia_semana, coalesce(hour, -1) AS hora)",
-    )
+    """Subtotals are built from the counted cells, not from the incidents."""
+    cell = [month_start("aberto").alias("month"), F.weekday("aberto").alias("weekday"), F.hour("aberto").alias("hour")]
+    month = F.coalesce(F.date_format("month", "yyyy-MM"), F.lit("todos"))
     counts = (
         incidents.where("aberto IS NOT NULL")
-        .groupBy(*slot)
+        .groupBy(*cell)
         .count()
         .cube("month", "weekday", "hour")
-        .agg(*columns(incidentes="sum(count)"))
-        .select(*keys, "incidentes")
-    )
-    week = "flatten(transform(sequence(-1, 6), d -> transform(sequence(-1, 23), h -> struct(d AS dia_semana, h AS hora))))"
-    busiest_first = over(["mes"], "least(dia_semana, hora) < 0, incidentes DESC, dia_semana, hora")
-    shares = assign(
-        pct_do_mes=percent("incidentes", f"max(incidentes) {over(['mes'])}"), pico=f"row_number() {busiest_first} = 1"
+        .agg(F.sum("count").alias("incidentes"))
+        .fillna(ALL, subset=["weekday", "hour"])
+        .select(month.alias("mes"), _slot(F.col("weekday"), F.col("hour")).alias("slot"), "incidentes")
     )
-    return fill_cells(counts, ["mes"], "slot", week).select("mes", "slot.*", "incidentes").withColumns(shares)
+    whole_month, is_subtotal = Window.partitionBy("mes"), F.least("dia_semana", "hora") == ALL
+    busiest_first = whole_month.orderBy(is_subtotal, F.desc("incidentes"), "dia_semana", "hora")
+    shares = {
+        "pct_do_mes": percent("incidentes", F.max("incidentes").over(whole_month)),
+        "pico": F.row_number().over(busiest_first) == 1,
+    }
+    return fill_cells(counts, ["mes"], "slot", _all_slots()).select("mes", "slot.*", "incidentes").withColumns(shares)
 
 
 def seasonality_grid(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Map volume over month, weekday and hour, with all subtotals, to plan on-call staffing."""
+    """Map volume over month, weekday and hour, with all subtotals, to plan on-call staffing.
+
+    Every month with incidents, and 'todos' for all of them, has one row per weekday (Monday 0) and hour, where
+    -1 stands for all. ``pico`` marks the month's busiest single weekday and hour.
+    """
     return seasonality(read_incidents(spark, data_dir))
 
 
 def slot_breakdown(silver: DataFrame, weekday: int, start_hour: int, end_hour: int) -> DataFrame:
-    slot = silver.where(f"weekday(aberto) = {weekday:d} AND hour(aberto) >= {start_hour:d} AND hour(aberto) < {end_hour:d}")
-    dimensions = {name: name for name in [*PEAK_WHOLE, *PEAK_LEADERS]} | {"total": "''"}
-    counts = checkpoint(by_dimension(slot, dimensions).groupBy("dimensao", "valor").agg(*columns(incidentes="count(*)")))
-    order = "incidentes DESC, valor"
-    whole = counts.where(f"dimensao IN ({literals(PEAK_WHOLE)})")
-    leaders = top(counts.where(f"dimensao IN ({literals(PEAK_LEADERS)})"), max(PEAK_LEADERS.values()), order, ["dimensao"])
-    return (
-        whole.withColumns(assign(posicao=f"row_number() {over(['dimensao'], order)}"))
-        .union(leaders.where(f"posicao <= {lookup('dimensao', PEAK_LEADERS)}"))
-        .withColumn("total", counts.where("dimensao = 'total'").selectExpr("max(incidentes)").scalar())
-        .select("dimensao", "valor", "posicao", "incidentes", *columns(pct=percent("incidentes", "total")))
-    )
+    slot = silver.where((F.weekday("aberto") == weekday) & F.hour("aberto").between(start_hour, end_hour - 1))
+    dimensions = {name: F.col(name) for name in [*PEAK_WHOLE, *PEAK_LEADERS]} | {"total": F.lit("")}
+    values = by_dimension(slot, dimensions).groupBy("dimensao", "valor")
+    counts, dimension = checkpoint(values.agg(F.count("*").alias("incidentes"))), F.col("dimensao")
+    order = [F.desc("incidentes"), "valor"]
+    position = F.row_number().over(Window.partitionBy(dimension).orderBy(*order))
+    whole = counts.where(dimension.isin(PEAK_WHOLE)).withColumn("posicao", position)
+    leaders = top(counts.where(dimension.isin(*PEAK_LEADERS)), max(PEAK_LEADERS.values()), order, ["dimensao"])
+    total = counts.where(dimension == "total").agg(F.max("incidentes")).scalar()
+    shown = whole.union(leaders.where(F.col("posicao") <= lookup(dimension, PEAK_LEADERS)))
+    return shown.select("dimensao", "valor", "posicao", "incidentes", percent("incidentes", total).alias("pct"))
 
 
 def peak_slot_drilldown(
     spark: SparkSession, data_dir: str, weekday: int = 1, start_hour: int = 9, end_hour: int = 11
 ) -> DataFrame:
-    """Show what fills a recurring weekly peak, by default Tuesdays from 09:00 to 11:00."""
+    """Show what fills a recurring weekly peak, by default Tuesdays from 09:00 to 11:00.
+
+    A peak that one title or product fills is usually a scheduled job. Lists all origins and priorities of the
+    slot, its five leading products, categories and teams and its ten leading titles, each with its share.
+    """
     return slot_breakdown(read_silver(spark, data_dir), weekday, start_hour, end_hour)

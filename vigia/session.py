@@ -7,8 +7,11 @@ from concurrent.futures import ThreadPoolExecutor, as_completed, wait
 from pathlib import Path
 from typing import TypeVar
 
+import pyarrow as pa
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 T = TypeVar("T")
 
@@ -66,14 +69,29 @@ def materialize(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
-def spread(rows: DataFrame, *keys: str) -> DataFrame:
+def small_table(spark: SparkSession, rows: Iterable[tuple], schema: str) -> DataFrame:
+    """A few rows, such as one per trained model, as a table that needs no Python on the executors."""
+    fields = to_arrow_schema(StructType.fromDDL(schema))
+    return spark.createDataFrame(pa.Table.from_pylist([dict(zip(fields.names, row)) for row in rows], fields))
+
+
+def spread(rows: DataFrame, *keys: str, tasks_per_core: int = 1) -> DataFrame:
     """Partition by ``keys`` over all cores, for steps whose cost is computation, not bytes.
 
     The explicit count stops adaptive execution from merging the small partitions again.
     """
     spark = rows.sparkSession
     configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return rows.repartition(max(configured, spark.sparkContext.defaultParallelism), *keys)
+    return rows.repartition(max(configured, tasks_per_core * spark.sparkContext.defaultParallelism), *keys)
+
+
+def on_all_cores(scan: DataFrame) -> DataFrame:
+    """Deal out the incidents of a ``scan`` with fewer splits than there are cores, ahead of costly per-row work.
+
+    A large table has splits enough and is not shuffled.
+    """
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    return scan if scan.select().rdd.getNumPartitions() >= cores else scan.repartition(cores, "numero")
 
 
 def side_by_side(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:

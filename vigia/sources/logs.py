@@ -1,10 +1,11 @@
 """The current predictions, read from logs to which every load only appends."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from vigia.functions.expressions import assign, columns, first_match, is_finite
+from vigia.functions.expressions import first_match, is_finite
 from vigia.functions.strings import fold
-from vigia.sources.tables import read_table
+from vigia.sources.tables import read_incidents, read_table
 
 # Each per-incident log and the column that holds its prediction.
 PREDICTION_LOGS = {
@@ -26,12 +27,12 @@ SHIFT_FRAGMENTS = {
 FORECAST_SERIES = ["tipo", "serie", "horizonte"]
 
 
-def current_values(log: DataFrame, value: str, **extras: str) -> DataFrame:
-    """The last ``value`` written per ticket number, even if null, beside aggregates ``extras``."""
+def current_values(log: DataFrame, value: str, *extras: Column) -> DataFrame:
+    """The last ``value`` written per ticket number, even if null, beside the aggregates ``extras``."""
     return (
         log.where("numero IS NOT NULL")
-        .groupBy(*columns(numero="trim(numero)"))
-        .agg(*columns(**{value: f"max_by({value}, seq)"}, **extras))
+        .groupBy(F.trim("numero").alias("numero"))
+        .agg(F.max_by(value, "seq").alias(value), *extras)
     )
 
 
@@ -40,7 +41,7 @@ def read_current(spark: SparkSession, data_dir: str, log: str) -> DataFrame:
 
 
 def read_risk_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """``numero`` and ``probabilidade`` where the current score is a probability."""
+    """``numero`` and ``probabilidade`` where the current score is a probability; no older one stands in."""
     return read_current(spark, data_dir, "risk_log").where("probabilidade BETWEEN 0 AND 1")
 
 
@@ -50,10 +51,17 @@ def read_predicted_durations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def read_themes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``numero`` and ``tema`` of the tickets that currently have a theme."""
     return read_current(spark, data_dir, "theme_labels").where("tema IS NOT NULL")
 
 
+def read_themed_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The raw incidents that currently have a theme, with their ``tema``."""
+    return read_incidents(spark, data_dir).join(read_themes(spark, data_dir), "numero")
+
+
 def read_regimes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``numero`` and ``regime`` of the tickets that currently have a regime."""
     return read_current(spark, data_dir, "regime_labels").where("regime IS NOT NULL")
 
 
@@ -62,15 +70,18 @@ def current_forecasts(log: DataFrame) -> DataFrame:
 
     A series is a shift, a regime or the whole operation (``tipo``); unknown shifts are left out.
     """
-    shift = first_match({f"contains(turno, '{part}')": name for part, name in SHIFT_FRAGMENTS.items()})
-    kind = first_match({"turno IS NOT NULL": "turno", "regime IS NOT NULL": "regime"}, "total")
-    series = f"if(turno IS NOT NULL, {shift}, coalesce(trim(regime), 'total'))"
+    names_shift, names_regime, written = F.isnotnull("turno"), F.isnotnull("regime"), F.col("turno")
+    shift = first_match((written.contains(fragment), name) for fragment, name in SHIFT_FRAGMENTS.items())
+    series = {
+        "tipo": F.when(names_shift, "turno").when(names_regime, "regime").otherwise("total"),
+        "serie": F.when(names_shift, shift).when(names_regime, F.trim("regime")).otherwise("total"),
+    }
     return (
-        log.withColumns(assign(turno=fold("turno")))
-        .withColumns(assign(tipo=kind, serie=series))
+        log.withColumn("turno", fold("turno"))
+        .withColumns(series)
         .dropna(subset=["serie", "horizonte", "data_alvo"])
         .groupBy(*FORECAST_SERIES, "data_alvo")
-        .agg(*columns(previsto="max_by(previsto, seq)"))
+        .agg(F.max_by("previsto", "seq").alias("previsto"))
     )
 
 

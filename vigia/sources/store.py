@@ -12,16 +12,16 @@ from dataclasses import dataclass
 from typing import Self
 
 from pyspark.ml.util import MLWritable
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from vigia.functions.expressions import literals
 from vigia.session import new_work_dir
 from vigia.sources.files import Folder
 
 _COMMIT = "_commit.json"
 _PARTITION = "particao"
+_WRITERS_PER_PARTITION = 16
 
 # RFC 4180 quoting with text kept as it is. Null is an empty field and the empty text is "".
 CSV_FORMAT = {
@@ -76,11 +76,21 @@ class Partitioning:
     expression: str
     packed: bool = False
 
+    def name(self) -> Column:
+        """The partition of each row."""
+        return F.expr(self.expression).cast("string")
+
     def touched_by(self, rows: DataFrame) -> set[str]:
-        return {row[0] for row in rows.selectExpr(f"string({self.expression})").distinct().collect()}
+        return {row[0] for row in rows.select(self.name()).distinct().collect()}
+
 
-    def within(self, partitions: Collection[str]) -> str:
-        return f"string({self.expression}) IN ({literals(partitions)})" if partitions else "false"
+def _gathered(rows: DataFrame) -> DataFrame:
+    """Bring each partition's rows to a few tasks, or every task would leave a small file in every folder.
+
+    Adaptive execution merges what is small and splits what is still too large.
+    """
+    writer = F.pmod(F.xxhash64(rows.columns[0]), F.lit(_WRITERS_PER_PARTITION))
+    return rows.withColumn("_writer", writer).hint("rebalance", _PARTITION, "_writer").drop("_writer")
 
 
 def _partition_of(part: str) -> str:
@@ -130,7 +140,8 @@ class Table:
             return self.spark.range(0).select(*nulls).limit(0)
         if commit["packed"]:
             tagged = self._scan({_version_of(part) for part in parts}, schema.add(_PARTITION, "string"))
-            return tagged.where(f"{_PARTITION} IN ({literals(parts)})").drop(_PARTITION)
+            current = F.split(F.lit(",".join(parts)), ",")
+            return tagged.where(F.array_contains(current, F.col(_PARTITION))).drop(_PARTITION)
         return self._scan(parts, schema)
 
     def replace(self, rows: DataFrame, **notes) -> None:
@@ -157,13 +168,12 @@ class Table:
         if self.partitioning is None:
             rows.write.parquet(target)
             return [version]
-        partition = F.expr(self.partitioning.expression)
         if self.partitioning.packed:
-            part = F.concat(F.lit(f"{version}/{_PARTITION}="), partition.cast("string"))
+            part = F.concat(F.lit(f"{version}/{_PARTITION}="), self.partitioning.name())
             rows.withColumn(_PARTITION, part).write.parquet(target)
             written = self._scan([version], StructType().add(_PARTITION, "string")).distinct()
             return sorted(row[0] for row in written.collect())
-        rows.withColumn(_PARTITION, partition).write.partitionBy(_PARTITION).parquet(target)
+        _gathered(rows.withColumn(_PARTITION, self.partitioning.name())).write.partitionBy(_PARTITION).parquet(target)
         names = self._versions.folder.names(version)
         return [f"{version}/{name}" for name in names if name.startswith(_PARTITION)]
 

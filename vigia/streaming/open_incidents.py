@@ -3,11 +3,13 @@
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from vigia.functions.calendar import seconds_between
-from vigia.functions.expressions import assign, columns, literal
+from vigia.functions.expressions import percent
 from vigia.functions.incident import deadline_hours, deadline_state
-from vigia.models.risk import IS_SCORABLE, MODEL_NAME, RiskModel, train_risk_model
+from vigia.models.risk import MODEL_NAME, RiskModel, is_scorable, train_risk_model
+from vigia.session import checkpoint, side_by_side
 from vigia.sources.store import Store
 from vigia.streaming.feed import catch_up
 from vigia.streaming.merges import CHANGE_RANGES, append_unseen, upsert_newest
@@ -19,18 +21,27 @@ IS_OPEN = "resolvido IS NULL AND encerrado IS NULL"
 _TICKET = ["numero", "prioridade", "grupo_designado", "aberto"]
 
 
+def _clock_after(changes: DataFrame, before: str | None) -> str | None:
+    latest = F.greatest(F.max("atualizado_em"), F.lit(before).cast("timestamp_ntz"))
+    return changes.agg(latest.cast("string")).first()[0]
+
+
+def _rated_at(tickets: DataFrame, now: str | None) -> DataFrame:
+    age = seconds_between("aberto", F.lit(now).cast("timestamp_ntz"))
+    used = percent(age, 3600 * deadline_hours())
+    return tickets.withColumns({"idade_h": age / 3600, "prazo_pct": used, "situacao": deadline_state(used)})
+
+
 def update_open_list(changes: DataFrame, store: Store) -> None:
-    """The clock is the latest change seen. Closed tickets are remembered, so a late version cannot reopen one."""
+    """Closed tickets are remembered in ``versoes``, so a late version cannot reopen one."""
     versions, listed = store.table("versoes", TICKET_RANGES), store.table("abertos")
-    touched = upsert_newest(versions, changes.select("seq", *_TICKET, *columns(em_aberto=IS_OPEN)))
+    touched = upsert_newest(versions, changes.select("seq", *_TICKET, F.expr(IS_OPEN).alias("em_aberto")))
     tickets = versions.read(touched).where("em_aberto").select(_TICKET)
     if listed.exists():
-        tickets = tickets.union(listed.read().where(f"NOT ({TICKET_RANGES.within(touched)})").select(_TICKET))
-    before = f"CAST({literal(listed.notes().get('now'))} AS TIMESTAMP_NTZ)"
-    now = changes.selectExpr(f"string(greatest(max(atualizado_em), {before}))").first()[0]
-    age = seconds_between("aberto", f"CAST({literal(now)} AS TIMESTAMP_NTZ)")
-    used = f"100 * {age} / (3600 * {deadline_hours('prioridade')})"
-    listed.replace(tickets.withColumns(assign(idade_h=f"{age} / 3600", prazo_pct=used, situacao=deadline_state(used))), now=now)
+        untouched = listed.read().where(~TICKET_RANGES.name().isin(touched))
+        tickets = tickets.union(untouched.select(_TICKET))
+    now = _clock_after(changes, listed.notes().get("now"))
+    listed.replace(_rated_at(tickets, now), now=now)
 
 
 def read_open_list(store: Store) -> DataFrame:
@@ -39,28 +50,44 @@ def read_open_list(store: Store) -> DataFrame:
 
 
 def stream_open_deadlines(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Keep a live list of open incidents and how much of its deadline each has used."""
+    """Keep a live list of open incidents and how much of its deadline each has used.
+
+    One row per incident whose newest version is neither resolved nor closed, with its age in hours, that age
+    as a percentage of the deadline, and a state. The clock is the latest change seen, so a replay gives the
+    same list, and every batch ages the unchanged incidents too.
+    """
     store = Store(spark, out_dir).child("fluxo_prazos")
     catch_up(spark, data_dir, store, update_open_list)
     return read_open_list(store)
 
 
 def update_risk_scores(model: RiskModel, changes: DataFrame, store: Store) -> None:
-    versions = to_silver(changes.where(f"{IS_SCORABLE} AND {IS_OPEN}"), "seq", "atualizado_em")
-    scored = model.score(versions).select("seq", "numero", "atualizado_em", "probabilidade", "risco")
-    append_unseen(store.table("pontuacoes", CHANGE_RANGES), scored.withColumns(assign(pontuado_em="now()")), ["seq"])
-    upsert_newest(store.table("versoes", TICKET_RANGES), changes.select("seq", "numero"))
+    versions = to_silver(changes.where(is_scorable()).where(IS_OPEN), "seq", "atualizado_em")
+    scored = model.score(versions).select(
+        "seq", "numero", "atualizado_em", "probabilidade", "risco", F.current_timestamp().alias("pontuado_em")
+    )
+    side_by_side(
+        store.spark,
+        [
+            lambda: append_unseen(store.table("pontuacoes", CHANGE_RANGES), checkpoint(scored), ["seq"]),
+            lambda: upsert_newest(store.table("versoes", TICKET_RANGES), changes.select("seq", "numero")),
+        ],
+    )
 
 
 def read_live_risk_scores(store: Store) -> DataFrame:
     """All scores; ``atual`` marks those of a ticket's newest version."""
-    newest = store.read("versoes").select("seq", *columns(atual="true"))
+    newest = store.read("versoes").select("seq", F.lit(True).alias("atual"))
     marked = store.read("pontuacoes").join(newest, "seq", "left").fillna({"atual": False})
     return marked.select("seq", "numero", "atualizado_em", "atual", "probabilidade", "risco")
 
 
 def stream_open_risk_rescore(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Score open incidents again at every change, with the risk model in ``out_dir``; one is trained if missing."""
+    """Score the deadline risk of open incidents again whenever they change, say to another team.
+
+    One row per open version of an incident that counts for the target; ``atual`` marks a ticket's newest
+    version. Scores come from the risk model stored in ``out_dir``, and one is trained first if there is none.
+    """
     root = Store(spark, out_dir)
     if not root.versions(MODEL_NAME).latest():
         train_risk_model(read_silver(spark, data_dir)).save(root)

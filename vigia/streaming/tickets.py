@@ -1,9 +1,9 @@
 """The current state of every ticket, and the history of its versions."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from vigia.functions.calendar import seconds_between
-from vigia.functions.expressions import columns
 from vigia.sources.store import Store
 from vigia.streaming.feed import catch_up
 from vigia.streaming.merges import CHANGE_RANGES, append_unseen, upsert_newest
@@ -18,20 +18,28 @@ def update_silver(changes: DataFrame, store: Store) -> None:
 
 
 def stream_silver_upsert(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Keep one cleaned row per incident: its newest version, in whatever order versions arrive."""
+    """Keep one cleaned row per incident current from the stream of ticket changes.
+
+    Returns each ticket's newest version with its ``seq`` and the silver columns, unfinished tickets included.
+    An older version that arrives late never replaces a newer one.
+    """
     store = Store(spark, out_dir).child("fluxo_silver")
     catch_up(spark, data_dir, store, update_silver)
     return store.read("silver")
 
 
 def update_history(changes: DataFrame, store: Store) -> None:
-    delay = f"floor({seconds_between('atualizado_em', 'extraido_em')})"
-    versions = changes.select("*", *columns(atraso_s=delay, atrasado=f"{delay} > {LATE_AFTER_SECONDS}"))
+    delay = F.floor(seconds_between("atualizado_em", "extraido_em"))
+    versions = changes.withColumns({"atraso_s": delay, "atrasado": delay > LATE_AFTER_SECONDS})
     append_unseen(store.table("historico", CHANGE_RANGES), versions, ["seq"])
 
 
 def stream_feed_dedup(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Turn the at-least-once feed into a history with every version exactly once, and how late it came."""
+    """Turn the at-least-once feed into a history that holds every version exactly once.
+
+    One row per change (``seq``), however much later a repeat comes. ``atraso_s`` is the time from the change
+    to its delivery, and ``atrasado`` marks deliveries that took more than an hour.
+    """
     store = Store(spark, out_dir).child("fluxo_historico")
     catch_up(spark, data_dir, store, update_history)
     return store.read("historico").select("seq", "numero", "status", "atualizado_em", "atraso_s", "atrasado")

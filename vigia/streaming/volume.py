@@ -5,10 +5,10 @@ the new ones into its result.
 """
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from vigia.domain import STORM_GAP_MINUTES
-from vigia.functions.calendar import shift_code, shift_name, shift_start
-from vigia.functions.expressions import assign, columns
+from vigia.functions.calendar import interval, shift_code, shift_name, shift_start
 from vigia.operators.timelines import merge_storms, storm_pieces, with_item
 from vigia.session import checkpoint
 from vigia.sources.store import Partitioning, Store, Table
@@ -16,8 +16,8 @@ from vigia.streaming.feed import catch_up
 from vigia.streaming.merges import append_unseen, fold_appended
 from vigia.warehouse.incremental import TICKET_RANGES
 
-WINDOW_MINUTES = 60
-SLIDE_MINUTES = 15
+WINDOW = "60 minutes"
+SLIDE = "15 minutes"
 
 STORM_WEEKS = Partitioning("unix_date(date(fim)) div 7")
 
@@ -28,40 +28,52 @@ def _remember(openings: DataFrame, store: Store) -> Table:
     return counted
 
 
-def _added_to(counts: Table, increments: DataFrame) -> tuple[DataFrame, set[str]]:
-    """Add up the last column of both. There is one row per period of the calendar, so all are rewritten."""
-    *period, measure = increments.columns
+def _counted_into(counts: Table, periods: DataFrame, measure: str) -> tuple[DataFrame, set[str]]:
+    """Add 1 to ``measure`` for each row of ``periods``. The calendar bounds the table, so all is rewritten."""
+    increments = periods.withColumn(measure, F.lit(1))
     if counts.exists():
-        increments = increments.union(counts.read())
-    return increments.groupBy(period).agg(*columns(**{measure: f"sum({measure})"})), counts.partitions()
+        increments = increments.unionByName(counts.read())
+    return increments.groupBy(periods.columns).agg(F.sum(measure).alias(measure)), counts.partitions()
+
+
+def _shifts_of(openings: DataFrame) -> DataFrame:
+    return openings.select("inicio", shift_name(shift_code("inicio")).alias("turno"))
 
 
 def update_shift_counts(changes: DataFrame, store: Store) -> None:
-    shift = columns(inicio=shift_start("date(aberto)", shift_code("aberto")))
-    counted, counts = _remember(changes.where("aberto IS NOT NULL").select("numero", *shift), store), store.table("contagens")
-    increment = columns(turno=shift_name(shift_code("inicio")), incidentes="1L")
-    fold_appended(counted, counts, lambda openings: _added_to(counts, openings.select("inicio", *increment)))
+    start = shift_start(F.to_date("aberto"), shift_code("aberto"))
+    counted = _remember(changes.where("aberto IS NOT NULL").select("numero", start.alias("inicio")), store)
+    counts = store.table("contagens")
+    fold_appended(counted, counts, lambda openings: _counted_into(counts, _shifts_of(openings), "incidentes"))
 
 
 def stream_shift_counts(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Count the incidents opened in each six-hour shift as changes stream in."""
+    """Count the incidents opened in each six-hour shift as changes stream in.
+
+    One row per shift with openings, by its start (``inicio``). A ticket counts once per shift; if its opening
+    time is corrected into another shift, it counts there too and published counts never fall.
+    """
     store = Store(spark, out_dir).child("fluxo_turnos")
     catch_up(spark, data_dir, store, update_shift_counts)
     return store.read("contagens")
 
 
-def _per_sliding_window(openings: DataFrame) -> DataFrame:
-    windows = assign(period=f"window(aberto, '{WINDOW_MINUTES} minutes', '{SLIDE_MINUTES} minutes')")
-    return openings.withColumns(windows).select(*columns(inicio="period.start", fim="period.end", aberturas="1L"))
+def _windows_of(openings: DataFrame) -> DataFrame:
+    return openings.select(F.window("aberto", WINDOW, SLIDE)).selectExpr("window.start AS inicio", "window.end AS fim")
 
 
 def update_sliding_volume(changes: DataFrame, store: Store) -> None:
-    counted, counts = _remember(changes.select("numero", "aberto").dropna(), store), store.table("contagens")
-    fold_appended(counted, counts, lambda openings: _added_to(counts, _per_sliding_window(openings)))
+    counted = _remember(changes.where("aberto IS NOT NULL").select("numero", "aberto"), store)
+    counts = store.table("contagens")
+    fold_appended(counted, counts, lambda openings: _counted_into(counts, _windows_of(openings), "aberturas"))
 
 
 def stream_sliding_volume(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Track the last hour's openings every fifteen minutes."""
+    """Track the last hour's openings every fifteen minutes, to see a surge while it builds up.
+
+    One row per hour from ``inicio`` up to ``fim`` that holds an opening, so each opening counts in four rows.
+    Late changes update the hours they belong to.
+    """
     store = Store(spark, out_dir).child("fluxo_ultima_hora")
     catch_up(spark, data_dir, store, update_sliding_volume)
     return store.read("contagens")
@@ -70,7 +82,7 @@ def stream_sliding_volume(spark: SparkSession, data_dir: str, out_dir: str | Non
 def _extended_storms(storms: Table, openings: DataFrame) -> tuple[DataFrame, set[str]]:
     """Storms that ended more than the gap before the earliest new opening cannot change, and are not read."""
     pieces = checkpoint(storm_pieces(openings))
-    reach = pieces.selectExpr(f"min(inicio) - INTERVAL {STORM_GAP_MINUTES} MINUTES AS fim")
+    reach = pieces.agg((F.min("inicio") - interval(minutes=STORM_GAP_MINUTES)).alias("fim"))
     first_week = reach.selectExpr(STORM_WEEKS.expression).first()[0]
     weeks = {week for week in storms.partitions() if first_week is not None and int(week) >= first_week}
     return merge_storms(pieces.union(storms.read(weeks)) if weeks else pieces), weeks
@@ -83,7 +95,11 @@ def update_storms(changes: DataFrame, store: Store) -> None:
 
 
 def stream_alert_storms(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Group openings on one asset into storms separated by thirty quiet minutes; a late one may unite two."""
+    """Group the openings on one asset into storms, so that a burst of alerts is handled as one failure.
+
+    A storm ends after more than thirty quiet minutes. One row per storm, running ones included, with its first
+    and last opening and their number. An opening that arrives late may unite two stored storms.
+    """
     store = Store(spark, out_dir).child("fluxo_tempestades")
     catch_up(spark, data_dir, store, update_storms)
     return store.read("tempestades")

@@ -1,12 +1,11 @@
 """Reduce incident titles to their meaningful words."""
 
-import unicodedata
-
-import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vigia.functions.expressions import assign, columns, literal
+from vigia.functions.expressions import computed_once
+from vigia.functions.strings import to_ascii
+from vigia.session import on_all_cores
 from vigia.sources.tables import read_incidents
 
 # Portuguese and English filler words, and the boilerplate that monitoring puts in every alert.
@@ -22,33 +21,36 @@ ID_PREFIXES = ("inc", "ic", "team", "vm", "srv", "host", "id")
 _WORD = r"[\p{L}\p{N}_]"
 _BLANKS = r"\p{IsWhite_Space}\x1c-\x1f"
 _BOUNDARY = f"(?:(?<={_WORD})(?!{_WORD})|(?<!{_WORD})(?={_WORD}))"
-_IDENTIFIER = rf"(?<!{_WORD})(?:{'|'.join(ID_PREFIXES)})[{_BLANKS}_-]*\p{{Nd}}+[a-z0-9_-]*{_BOUNDARY}"
+# Testing the first letter before looking behind spares most positions the costlier test.
+_ID_START = f"(?=[{''.join(prefix[0] for prefix in ID_PREFIXES)}])(?<!{_WORD})(?:{'|'.join(ID_PREFIXES)})"
+_IDENTIFIER = rf"{_ID_START}[{_BLANKS}_-]*\p{{Nd}}+[a-z0-9_-]*{_BOUNDARY}"
 # An e-mail address is only tried from the start of a token, which keeps long tokens linear.
 _ADDRESS = f"https?://[^{_BLANKS}]+|(?<![^{_BLANKS}])[^{_BLANKS}]+@[^{_BLANKS}]+"
-_MEANINGFUL_WORD = f"(?<![a-z])(?!(?:{'|'.join(STOP_WORDS)})(?![a-z]))[a-z]{{3,}}"
-
 
-def _to_ascii(text: Column) -> Column:
-    """Decompose to NFKD and drop what is not ASCII. Only texts that need it are sent to Python."""
 
-    @F.pandas_udf("string")
-    def decompose(texts: pd.Series) -> pd.Series:
-        return texts.map(
-            lambda one: unicodedata.normalize("NFKD", one).encode("ascii", "ignore").decode(), na_action="ignore"
-        )
+def read_titles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``numero`` and ``descricao_resumida`` of all incidents."""
+    return on_all_cores(read_incidents(spark, data_dir).select("numero", "descricao_resumida"))
 
-    return F.coalesce(decompose(F.when(F.octet_length(text) > F.length(text), text)), text)
 
-
-def with_clean_words(rows: DataFrame, title: str = "descricao_resumida") -> DataFrame:
+def with_clean_words(rows: DataFrame) -> DataFrame:
     """Add ``words``: the title's words in order, without identifiers, addresses, accents or stop words."""
-    without_ids = F.regexp_replace(F.lower(F.coalesce(title, F.lit(""))), _IDENTIFIER, " ")
-    plain = rows.withColumn("words", _to_ascii(F.regexp_replace(without_ids, _ADDRESS, " ")))
-    # Behind a generator the cleaning runs once, instead of again in each filter on its result.
-    return plain.withColumns(assign(words=f"explode(array(regexp_extract_all(words, {literal(_MEANINGFUL_WORD)}, 0)))"))
+    text = F.col("words")
+    may_hold_address = text.contains("@") | text.contains("://")
+    meaningful = F.filter(F.regexp_extract_all(text, F.lit("[a-z]{3,}"), 0), lambda word: ~word.isin(STOP_WORDS))
+    return (
+        rows.withColumn("words", F.regexp_replace(F.lower(F.nvl("descricao_resumida", F.lit(""))), _IDENTIFIER, " "))
+        .withColumn("words", F.when(may_hold_address, F.regexp_replace(text, _ADDRESS, " ")).otherwise(text))
+        .withColumn("words", to_ascii(text))
+        .withColumn("words", computed_once(meaningful))
+    )
 
 
 def description_clean(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give every incident its cleaned title and the number of words in it."""
-    cleaned = with_clean_words(read_incidents(spark, data_dir))
-    return cleaned.select("numero", *columns(texto_limpo="array_join(words, ' ')", palavras="size(words)"))
+    """Reduce every title to its meaningful words, so that the same problem reads the same on any machine.
+
+    One row per incident with the cleaned text, in small unaccented letters, and its number of words. Identifiers,
+    web and e-mail addresses, words under three letters and ``STOP_WORDS`` are removed; nothing is stemmed.
+    """
+    cleaned = with_clean_words(read_titles(spark, data_dir))
+    return cleaned.select("numero", F.array_join("words", " ").alias("texto_limpo"), F.size("words").alias("palavras"))

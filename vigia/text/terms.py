@@ -2,15 +2,18 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
 from vigia.domain import REFERENCE_DAY
-from vigia.functions.expressions import assign, columns, literal, literals, percent_above
-from vigia.functions.strings import matches
-from vigia.operators.ranking import over, top, with_position
-from vigia.reports.themes import read_themed_incidents
+from vigia.functions.expressions import named, percent_above, sum_where
+from vigia.functions.incident import opening_day
+from vigia.operators.grids import collect_in_order
+from vigia.operators.joins import broadcast_if_small
+from vigia.operators.ranking import all_rows, top, with_position
 from vigia.session import checkpoint
-from vigia.sources.tables import read_incidents
+from vigia.sources.logs import read_themed_incidents
+from vigia.text.cleaning import read_titles
 
 # Words too common to label anything.
 LABEL_STOP_WORDS = """
@@ -29,19 +32,23 @@ _TERM = "[a-z0-9à-ÿ]{3,}"
 
 def title_terms(titles: DataFrame) -> DataFrame:
     """One row per row of ``titles`` and distinct ``termo`` of its ``descricao_resumida``, accents kept."""
-    found = f"explode(array_distinct(regexp_extract_all(lower(descricao_resumida), {literal(_TERM)}, 0)))"
-    telling = f"termo NOT IN ({literals(LABEL_STOP_WORDS)}) AND NOT {matches('termo', '[0-9]+')}"
-    return titles.withColumns(assign(termo=found)).where(telling)
+    found, term = F.regexp_extract_all(F.lower("descricao_resumida"), F.lit(_TERM), 0), F.col("termo")
+    is_telling = ~term.isin(LABEL_STOP_WORDS) & term.rlike("[^0-9]")
+    return titles.withColumn("termo", F.explode(F.array_distinct(found))).where(is_telling)
 
 
 def term_ranking(incidents: DataFrame) -> DataFrame:
-    counts = title_terms(incidents).groupBy("termo").agg(*columns(incidentes="count(*)"))
-    return with_position(counts, "incidentes DESC, termo")
+    counts = title_terms(incidents).groupBy("termo").agg(F.count("*").alias("incidentes"))
+    return with_position(counts, [F.desc("incidentes"), "termo"])
 
 
 def top_description_terms(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rank the words of incident titles by the number of incidents that use them."""
-    return term_ranking(read_incidents(spark, data_dir))
+    """Rank all words of incident titles by the number of incidents that use them.
+
+    A word counts once per incident, so a pasted log cannot push its words to the top. Words keep their accents,
+    since people read this list; plain numbers, short words and ``LABEL_STOP_WORDS`` are left out.
+    """
+    return term_ranking(read_titles(spark, data_dir))
 
 
 def distinctive_terms(titles: DataFrame) -> DataFrame:
@@ -49,50 +56,57 @@ def distinctive_terms(titles: DataFrame) -> DataFrame:
 
     A theme in which no term has enough support gets its most frequent terms instead.
     """
-    sizes = titles.groupBy("tema").agg(*columns(titles="sum(count)", all_titles="sum(sum(count)) OVER ()"))
+    size, uses = F.sum("count"), F.col("uses")
+    sizes = titles.groupBy("tema").agg(size.alias("titles"), F.sum(size).over(all_rows()).alias("all_titles"))
+    all_uses = F.sum(uses).over(Window.partitionBy("termo"))
     # The difference of the two shares, multiplied by both denominators so that it compares exactly.
-    lift = f"CAST(uses AS DECIMAL(17)) * all_titles - CAST(sum(uses) {over(['termo'])} AS DECIMAL(17)) * titles"
-    supported = f"uses >= {MIN_SUPPORT} AND 100 * uses >= {MIN_SUPPORT_PCT} * titles"
+    lift = uses.cast("decimal(17)") * F.col("all_titles") - all_uses.cast("decimal(17)") * F.col("titles")
+    is_supported = (uses >= MIN_SUPPORT) & (100 * uses >= MIN_SUPPORT_PCT * F.col("titles"))
     rated = (
         title_terms(titles)
         .groupBy("tema", "termo")
-        .agg(*columns(uses="sum(count)"))
-        .join(sizes, "tema")
-        .withColumns(assign(supported=supported, merit=f"if({supported}, {lift}, uses)"))
+        .agg(size.alias("uses"))
+        .join(broadcast_if_small(sizes), "tema")
+        .withColumns({"supported": is_supported, "merit": F.when(is_supported, lift).otherwise(uses)})
     )
-    ranked = "sort_array(collect_list(struct(posicao, termo, supported)))"
     return (
-        top(rated, LABEL_TERMS, "supported DESC, merit DESC, termo", ["tema"])
+        top(rated, LABEL_TERMS, [F.desc("supported"), F.desc("merit"), "termo"], ["tema"])
+        .withColumn("any_supported", F.bool_or("supported").over(Window.partitionBy("tema")))
+        .where("supported = any_supported")
         .groupBy("tema")
-        .agg(*columns(ranked=ranked))
-        .select("tema", *columns(terms="filter(ranked, term -> term.supported = ranked[0].supported).termo"))
+        .agg(collect_in_order("termo").alias("terms"))
     )
 
 
 def label_themes(themed: DataFrame, day: date) -> DataFrame:
     """The joined incidents are read once, into counts per theme and title and per theme and day."""
-    breakdowns = [["tema", "descricao_resumida"], ["tema", "data"]]
     counts = checkpoint(
-        themed.withColumns(assign(data="date(aberto)"))
-        .groupingSets(breakdowns, "tema", "descricao_resumida", "data")
-        .agg(*columns(count="count(*)", per_day="grouping(data) = 0"))
+        themed.select("tema", "descricao_resumida", opening_day())
+        .groupingSets([["tema", "descricao_resumida"], ["tema", "data"]], "tema", "descricao_resumida", "data")
+        .agg(F.count("*").alias("count"), (F.grouping("data") == 0).alias("per_day"))
     )
     volume = {
-        "volume": "sum(count)",
-        "no_dia": f"sum(if(data = {literal(day)}, count, 0))",
-        "media_dia": f"avg(count) FILTER (WHERE data < {literal(day)})",
+        "volume": F.sum("count"),
+        "no_dia": sum_where(F.col("data") == day, "count"),
+        "media_dia": F.avg(F.when(F.col("data") < day, F.col("count"))),
     }
-    unique_label = f"if(count(*) {over(['label'])} > 1, label || ' (c' || tema || ')', label)"
+    label = F.coalesce(F.array_join("terms", " · "), F.format_string("Cluster %d", "tema"))
+    is_shared = F.count("*").over(Window.partitionBy(label)) > 1
+    unique_label = F.when(is_shared, F.format_string("%s (c%d)", label, "tema")).otherwise(label)
     return (
         counts.where("per_day")
         .groupBy("tema")
-        .agg(*columns(**volume))
+        .agg(*named(volume))
         .join(distinctive_terms(counts.where("descricao_resumida IS NOT NULL")), "tema", "left")
-        .withColumns(assign(label="coalesce(array_join(terms, ' · '), 'Cluster ' || tema)"))
-        .select("tema", *columns(rotulo=unique_label), *volume, *columns(tendencia_pct=percent_above("no_dia", "media_dia")))
+        .select("tema", unique_label.alias("rotulo"), *volume)
+        .withColumn("tendencia_pct", percent_above("no_dia", "media_dia"))
     )
 
 
 def theme_term_labels(spark: SparkSession, data_dir: str, day: date = REFERENCE_DAY) -> DataFrame:
-    """Label each theme with the three words that set it apart, and show whether it is rising on ``day``."""
+    """Label each theme with the three words that set it apart, and show whether it is rising on ``day``.
+
+    The words are those whose share of the theme's titles most exceeds their share of all titles, which gives a
+    readable name to a theme that nobody has named. The day's count is set against the theme's earlier days.
+    """
     return label_themes(read_themed_incidents(spark, data_dir), day)

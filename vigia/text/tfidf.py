@@ -1,7 +1,8 @@
 """TF-IDF vectors of cleaned titles.
 
 Alerts repeat the same title very many times. All work is therefore done once per distinct text, which
-stands for ``peso`` incidents and is identified by the smallest ticket number among them.
+stands for ``peso`` incidents and is identified by the smallest ticket number among them. MLlib's
+vectorisers cannot weigh rows that way, so terms are counted with plain aggregations.
 """
 
 from collections.abc import Sequence
@@ -10,8 +11,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vigia.functions.expressions import assign, columns
-from vigia.operators.ranking import over, top
+from vigia.functions.expressions import computed_once
+from vigia.operators.ranking import top
 from vigia.session import checkpoint, spread
 from vigia.text.cleaning import with_clean_words
 
@@ -28,20 +29,26 @@ class Representation:
     min_incidents: int = 2
     max_incidents_pct: int = 98
 
-    def terms(self, texts: DataFrame) -> DataFrame:
-        """One row per text and occurrence of a ``termo``. Character n-grams stay within padded words."""
+    def term_counts(self, texts: DataFrame, keep: Sequence[str]) -> DataFrame:
+        """Per text, its columns ``keep`` and the ``count`` of each ``termo``.
+
+        Character n-grams stay within padded words. Texts are partitioned before they are cut up, so that
+        neither this nor any later step per text has to shuffle terms.
+        """
+        unit, start, n = F.col("unit"), F.col("start"), F.col("n")
+        units = spread(texts.select(*keep, "texto"), "numero").withColumn("unit", F.split("texto", " "))
         if self.of_characters:
-            units = texts.withColumns(assign(unit="explode(split(texto, ' '))"))
-            units, length = units.withColumns(assign(unit="' ' || unit || ' '")), "length(unit)"
-            gram = "substr(unit, start, n)"
+            padded = F.concat(F.lit(" "), unit, F.lit(" "))
+            units = units.withColumn("unit", F.explode(unit)).withColumn("unit", padded)
+            length, gram = F.length(unit), unit.substr(start, n)
         else:
-            units, length = texts.withColumns(assign(unit="split(texto, ' ')")), "size(unit)"
-            gram = "array_join(slice(unit, start, n), ' ')"
+            length, gram = F.size(unit), F.array_join(F.slice(unit, start, n), " ")
         return (
-            units.withColumns(assign(n=f"explode(sequence({self.shortest}, {self.longest}))"))
-            .where(f"n <= {length}")
-            .withColumns(assign(start=f"explode(sequence(1, {length} - n + 1))"))
-            .select(*texts.columns, *columns(termo=gram))
+            units.withColumn("n", F.explode(F.sequence(F.lit(self.shortest), F.lit(self.longest))))
+            .where(n <= length)
+            .withColumn("start", F.explode(F.sequence(F.lit(1), length - n + 1)))
+            .groupBy(*keep, gram.alias("termo"))
+            .count()
         )
 
 
@@ -52,45 +59,54 @@ REPRESENTATIONS = {
 }
 
 
-def clean_titles(incidents: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """Each distinct title per group that keeps a word, with its cleaned ``texto``, ``peso`` and first ``numero``."""
-    titles = incidents.groupBy(*by, "descricao_resumida").agg(*columns(peso="count(*)", numero="min(numero)"))
-    cleaned = with_clean_words(titles).where("size(words) > 0")
-    return cleaned.select(*titles.columns, *columns(texto="array_join(words, ' ')"))
+def documents(incidents: DataFrame) -> DataFrame:
+    """The incidents whose title keeps a word, with its cleaned ``texto``."""
+    cleaned = with_clean_words(incidents).where("size(words) > 0")
+    return cleaned.select(*incidents.columns, F.array_join("words", " ").alias("texto"))
 
 
-def distinct_texts(titles: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """Merge the rows of ``clean_titles`` whose cleaned text is equal."""
-    merged = columns(peso="sum(peso)", numero="min(numero)", descricao="min_by(descricao_resumida, numero)")
-    return checkpoint(spread(titles.groupBy(*by, "texto").agg(*merged), "numero"))
+def distinct_texts(cleaned: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Merge the ``documents`` of a group whose text is equal; ``descricao`` is the first one's title."""
+    return checkpoint(
+        cleaned.groupBy(*by, "texto").agg(
+            F.count("*").alias("peso"),
+            F.min("numero").alias("numero"),
+            F.min_by("descricao_resumida", "numero").alias("descricao"),
+        )
+    )
 
 
 def learn_vocabulary(texts: DataFrame, representation: Representation) -> DataFrame:
     """The most used terms, with their ``indice`` from 0 and their smoothed ``idf``."""
-    common_enough = f"incidents >= {representation.min_incidents}"
-    rare_enough = f"100 * incidents <= {representation.max_incidents_pct} * total"
+    incidents, total = F.col("incidents"), F.col("total")
     usage = (
-        _term_counts(texts.select("numero", "peso", "texto"), representation)
+        representation.term_counts(texts, ["numero", "peso"])
         .groupBy("termo")
-        .agg(*columns(incidents="sum(peso)", occurrences="sum(peso * count)"))
-        .withColumn("total", texts.selectExpr("sum(peso)").scalar())
-        .where(f"{common_enough} AND {rare_enough}")
+        .agg(F.sum("peso").alias("incidents"), F.sum(F.col("peso") * F.col("count")).alias("occurrences"))
+        .withColumn("total", texts.agg(F.sum("peso")).scalar())
+        .where(incidents >= representation.min_incidents)
+        .where(100 * incidents <= representation.max_incidents_pct * total)
     )
-    entry = columns(indice="posicao - 1", idf="1 + ln((1 + total) / (1 + incidents))")
-    return checkpoint(top(usage, VOCABULARY_SIZE, "occurrences DESC, termo").select("termo", *entry))
+    entry = [(F.col("posicao") - 1).alias("indice"), (1 + F.ln((1 + total) / (1 + incidents))).alias("idf")]
+    return checkpoint(top(usage, VOCABULARY_SIZE, [F.desc("occurrences"), "termo"]).select("termo", *entry))
 
 
-def term_weights(texts: DataFrame, representation: Representation, vocabulary: DataFrame) -> DataFrame:
-    """Each text as a vector of length 1: one row per known term, with ``termo``, ``indice`` and ``valor``."""
-    weight = "(1 + ln(count)) * idf"
+def vectorise(
+    texts: DataFrame, representation: Representation, vocabulary: DataFrame, by: Sequence[str] = ()
+) -> DataFrame:
+    """Each text as a sparse vector of length 1 in ``indices`` and ``valores``; empty if no term is known.
+
+    Repeats of a term within a text count logarithmically, so a pasted log does not drown its title.
+    """
+    keep, weights = [*by, "numero", "peso"], F.col("entries.weight")
+    entry = F.struct("indice", ((1 + F.ln("count")) * F.col("idf")).alias("weight"))
+    length = F.sqrt(F.aggregate(weights, F.lit(0.0), lambda total, weight: total + weight * weight))
+    scaled = F.transform(weights, lambda weight: weight / F.col("length"))
     return (
-        _term_counts(texts, representation)
-        .join(F.broadcast(vocabulary), "termo")
-        .withColumns(assign(valor=f"{weight} / sqrt(sum(pow({weight}, 2)) {over(['numero'])})"))
-        .drop("count", "idf")
+        representation.term_counts(texts, keep)
+        .join(F.broadcast(vocabulary), "termo", "left")
+        .groupBy(keep)
+        .agg(F.sort_array(F.collect_list(F.when(F.isnotnull("indice"), entry))).alias("entries"))
+        .withColumn("length", computed_once(length))
+        .select(*keep, F.col("entries.indice").alias("indices"), scaled.alias("valores"))
     )
-
-
-def _term_counts(texts: DataFrame, representation: Representation) -> DataFrame:
-    occurrences = representation.terms(texts).drop("texto", "descricao")
-    return occurrences.groupBy(occurrences.columns).count()

@@ -3,140 +3,123 @@
 from dataclasses import dataclass
 from typing import Self
 
-from pyspark.sql import DataFrame, SparkSession
-
-from vigia.functions.expressions import assign, columns, percent
-from vigia.operators.ranking import top
-from vigia.reports.themes import read_themed_incidents
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+
+from vigia.functions.expressions import or_zero, percent
+from vigia.operators.clusters import ClusterShapes
+from vigia.operators.grids import collect_in_order
+from vigia.operators.joins import broadcast_if_small
+from vigia.operators.ranking import all_rows, top
 from vigia.session import checkpoint
-from vigia.text.tfidf import REPRESENTATIONS, clean_titles, distinct_texts, learn_vocabulary, term_weights
+from vigia.sources.logs import read_themes
+from vigia.text.cleaning import read_titles
+from vigia.text.tfidf import REPRESENTATIONS, distinct_texts, documents, learn_vocabulary, vectorise
 
 KEYWORDS = 15
 LABEL_KEYWORDS = 5
 SIMILARITY_TOLERANCE = 1e-9
 
 
-def _without_noise(squared_distance: str) -> str:
-    """Distances come from differences of dot products, which leave rounding noise where they should be 0."""
-    return f"if({squared_distance} < 1e-12, 0D, {squared_distance})"
+def _entries(vectors: DataFrame) -> DataFrame:
+    """One row per text and term; a text without terms keeps one row of nulls."""
+    entry = F.inline_outer(F.arrays_zip("indices", "valores")).alias("indice", "valor")
+    return vectors.select("tema", "numero", "peso", entry)
 
 
 @dataclass(frozen=True)
 class ThemeVectors:
-    """Distinct ``texts`` per theme, their term ``weights``, and each theme's mean vector in ``centres``."""
+    """Distinct ``texts`` per theme, their ``vectors``, and each theme's mean vector in ``centres``."""
 
     texts: DataFrame
-    weights: DataFrame
+    vectors: DataFrame
     centres: DataFrame
 
     @classmethod
-    def of(cls, texts: DataFrame, weights: DataFrame) -> Self:
-        sizes = texts.groupBy("tema").agg(*columns(size="sum(peso)"))
-        sums = weights.groupBy("tema", "termo").agg(*columns(total="sum(peso * valor)"))
-        centres = sums.join(sizes, "tema").select("tema", "termo", *columns(score="total / size"))
-        return cls(texts, weights, checkpoint(centres))
+    def of(cls, texts: DataFrame, vectors: DataFrame, vocabulary: DataFrame) -> Self:
+        sizes = texts.groupBy("tema").agg(F.sum("peso").alias("size"))
+        centres = (
+            _entries(vectors)
+            .groupBy("tema", "indice")
+            .agg(F.sum(F.col("peso") * F.col("valor")).alias("total"))
+            .join(F.broadcast(vocabulary), "indice")
+            .join(sizes, "tema")
+            .selectExpr("tema", "indice", "termo AS palavra", "total / size AS score")
+        )
+        return cls(texts, vectors, checkpoint(centres))
 
     def keywords(self, n: int = KEYWORDS) -> DataFrame:
-        ranked = top(self.centres.withColumns(assign(merit="round(score, 9)")), n, "merit DESC, termo", ["tema"])
-        return ranked.select("tema", *columns(palavra="termo"), "posicao", "score")
+        """Scores that differ only by rounding noise are a tie."""
+        ranked = top(self.centres, n, [F.desc(F.round("score", 9)), "palavra"], ["tema"])
+        return ranked.select("tema", "palavra", "posicao", "score")
+
+    def _similarities(self) -> DataFrame:
+        """Per text, the cosine between its vector and the centre of its theme."""
+        length = F.sqrt(F.sum(F.col("score") ** 2).over(Window.partitionBy("tema")))
+        directions = self.centres.select("tema", "indice", (F.col("score") / length).alias("direction"))
+        return checkpoint(
+            _entries(self.vectors)
+            .join(broadcast_if_small(directions), ["tema", "indice"], "left")
+            .groupBy("tema", "numero", "peso")
+            .agg(or_zero(F.sum(F.col("valor") * F.col("direction"))).alias("similaridade"))
+        )
 
     def summary(self) -> DataFrame:
         """Per theme its size, a label of keywords and the title nearest in angle to its centre."""
-        lengths = self.centres.groupBy("tema").agg(*columns(length="sqrt(sum(score * score))"))
-        products = self.weights.join(self.centres, ["tema", "termo"]).groupBy("numero")
-        similar = checkpoint(
-            self.texts.drop("texto")
-            .join(products.agg(*columns(product="sum(valor * score)")), "numero", "left")
-            .join(lengths, "tema", "left")
-            .withColumns(assign(similaridade="coalesce(product / length, 0)"))
+        similar, size = self._similarities(), F.sum("peso")
+        themes = similar.groupBy("tema").agg(
+            size.alias("quantidade"),
+            percent(size, F.sum(size).over(all_rows())).alias("percentual"),
+            (F.max("similaridade") - SIMILARITY_TOLERANCE).alias("near_enough"),
         )
-        sizes = columns(
-            quantidade="sum(peso)", percentual=percent("sum(peso)", "sum(sum(peso)) OVER ()"), best="max(similaridade)"
-        )
-        label = columns(rotulo="array_join(sort_array(collect_list(struct(posicao, palavra))).palavra, ' | ')")
-        nearest = similar.join(similar.groupBy("tema").agg(*sizes), "tema")
+        nearest = similar.join(broadcast_if_small(themes), "tema").where("similaridade >= near_enough")
+        label = F.array_join(collect_in_order("palavra"), " | ").alias("rotulo")
         return (
-            top(nearest.where(f"similaridade >= best - {SIMILARITY_TOLERANCE}"), 1, "numero", ["tema"])
-            .join(self.keywords(LABEL_KEYWORDS).groupBy("tema").agg(*label), "tema", "left")
+            broadcast_if_small(top(nearest, 1, ["numero"], ["tema"]))
+            .join(self.texts.select("numero", "descricao"), "numero")
+            .join(self.keywords(LABEL_KEYWORDS).groupBy("tema").agg(label), "tema", "left")
             .fillna({"rotulo": ""})
             .select("tema", "quantidade", "percentual", "rotulo", "numero", "descricao", "similaridade")
         )
 
-    def separation(self) -> DataFrame:
-        """Cosine silhouette, Davies-Bouldin and Calinski-Harabasz, for texts that all have a vector.
-
-        A unit vector's mean cosine to a group is its dot product with the group's centre. All three
-        measures follow exactly from those products, so no two texts are ever compared.
-        """
-        products = checkpoint(
-            self.weights.join(self.centres.withColumnRenamed("tema", "other"), "termo")
-            .groupBy("numero", "tema", "peso", "other")
-            .agg(*columns(product="sum(valor * score)"))
-        )
-        groups = checkpoint(_group_figures(products))
-        overall = (
-            self.weights.groupBy("termo").agg(*columns(total="sum(peso * valor)")).selectExpr("sum(total * total)")
-        )
-        between, within = "greatest(sum(size * square) - max(overall) / sum(size), 0)", "sum(size * variance)"
-        measures = {
-            "silhueta": "sum(silhouettes) / sum(size)",
-            "davies_bouldin": "avg(confusion)",
-            "calinski_harabasz": f"try_divide({between} * (sum(size) - count(*)), {within} * (count(*) - 1))",
-        }
-        guarded = {name: f"if(count(*) > 1, {measure}, NULL)" for name, measure in measures.items()}
-        return (
-            groups.join(_worst_confusion(groups, products), "tema")
-            .withColumn("overall", overall.scalar())
-            .agg(*columns(documentos="coalesce(sum(size), 0)", temas="count(*)", **guarded))
-        )
-
 
-def _group_figures(products: DataFrame) -> DataFrame:
-    """Per theme its size, the squared length of its centre, its variance, spread and summed silhouettes."""
-    texts = products.groupBy("numero", "tema", "peso").agg(
-        *columns(own="max(product) FILTER (WHERE other = tema)", rival="max(if(other = tema, 0, product))")
-    )
-    groups = texts.groupBy("tema").agg(*columns(size="sum(peso)", square="sum(peso * own) / sum(peso)"))
-    distances = assign(a=f"try_divide(size * {_without_noise('1 - own')}, size - 1)", b=_without_noise("1 - rival"))
-    figures = columns(
-        variance=_without_noise("1 - square"),
-        spread=f"sum(peso * sqrt({_without_noise('1 - 2 * own + square')})) / size",
-        silhouettes="sum(peso * coalesce(try_divide(b - a, greatest(a, b)), 0))",
-    )
-    return texts.join(groups, "tema").withColumns(distances).groupBy("tema", "size", "square").agg(*figures)
-
-
-def _worst_confusion(groups: DataFrame, products: DataFrame) -> DataFrame:
-    """Per theme, the greatest ratio of its own and another theme's spread to the distance of their centres."""
-    shared = (
-        products.groupBy("tema", "other")
-        .agg(*columns(total="sum(peso * product)"))
-        .groupBy("tema")
-        .agg(*columns(shared="map_from_entries(collect_list(struct(other, total)))"))
-    )
-    distance = _without_noise("square + rival.square - 2 * coalesce(shared[rival.tema], 0) / size")
-    worst = f"array_max(transform(rivals, rival -> coalesce(try_divide(spread + rival.spread, sqrt({distance})), 0)))"
-    rivals = groups.selectExpr("collect_list(struct(tema, square, spread))").scalar()
-    return groups.join(shared, "tema").withColumn("rivals", rivals).select("tema", *columns(confusion=worst))
-
-
-def _vectorise(themed: DataFrame) -> tuple[DataFrame, DataFrame]:
+def _published_themes(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The distinct texts of the themed incidents, their vectors of words and word pairs, and the vocabulary."""
     representation = REPRESENTATIONS["word_1_2"]
-    texts = distinct_texts(clean_titles(themed, ["tema"]), ["tema"])
-    return texts, checkpoint(term_weights(texts, representation, learn_vocabulary(texts, representation)))
+    themed = read_titles(spark, data_dir).join(read_themes(spark, data_dir), "numero")
+    texts = distinct_texts(documents(themed), ["tema"])
+    vocabulary = learn_vocabulary(texts, representation)
+    return texts, vectorise(texts, representation, vocabulary, ["tema"]), vocabulary
 
 
 def theme_keywords(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find each published theme's keywords by the mean TF-IDF weight of its titles."""
-    return ThemeVectors.of(*_vectorise(read_themed_incidents(spark, data_dir))).keywords()
+    """Find each published theme's fifteen keywords, to see what kind of problem it stands for.
+
+    Keywords are words or pairs of words. ``score`` is the mean TF-IDF weight over the theme's titles, which is
+    high for terms that are common in the theme and rare elsewhere.
+    """
+    return ThemeVectors.of(*_published_themes(spark, data_dir)).keywords()
 
 
 def theme_representatives(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Summarise each published theme by its size, a keyword label and its most typical title."""
-    return ThemeVectors.of(*_vectorise(read_themed_incidents(spark, data_dir))).summary()
+    """Summarise each published theme by its size, a label of five keywords and its most typical incident.
+
+    The typical incident is the one whose title is nearest, by cosine, to the mean of the theme's titles; of
+    equally near ones, that with the smallest ticket number.
+    """
+    texts, vectors, vocabulary = _published_themes(spark, data_dir)
+    return ThemeVectors.of(texts, checkpoint(vectors), vocabulary).summary()
 
 
 def theme_cluster_quality(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure how well the published themes separate the titles that have a known term."""
-    texts, weights = _vectorise(read_themed_incidents(spark, data_dir))
-    return ThemeVectors.of(texts.join(weights, "numero", "left_semi"), weights).separation()
+    """Measure how well the published themes still separate the titles, to know when to cluster anew.
+
+    One row over all titles with a known term: the cosine silhouette and the Calinski-Harabasz index, for which
+    more is better, and the Davies-Bouldin index, for which less is. They are null with fewer than two themes.
+    """
+    _, vectors, vocabulary = _published_themes(spark, data_dir)
+    assigned = checkpoint(vectors.withColumnRenamed("tema", "cluster")).where("size(indices) > 0")
+    shapes = ClusterShapes.of(assigned, vocabulary.count())
+    measures = [F.lit(value).cast("double").alias(name) for name, value in shapes.separation(assigned).items()]
+    sizes = [or_zero(F.sum("peso")).alias("documentos"), F.count_distinct("cluster").alias("temas")]
+    return assigned.agg(*sizes, *measures)

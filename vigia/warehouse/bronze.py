@@ -1,8 +1,13 @@
-"""Bronze: the semicolon-separated export, typed but otherwise as delivered."""
+"""Bronze: the semicolon-separated export, typed but otherwise as delivered.
 
-from pyspark.sql import DataFrame, SparkSession
+Spark's CSV reader repairs wrong quoting without telling, so records are split by a pattern instead. That
+way each unreadable record can be set aside with its reason.
+"""
 
-from vigia.functions.expressions import assign, columns, first_match, literal
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from vigia.functions.expressions import built_once, computed_once
 from vigia.functions.strings import matches
 from vigia.session import side_by_side
 from vigia.sources.store import Store
@@ -18,42 +23,52 @@ _SPELLINGS = {
     "bigint": "-?[0-9]+",
 }
 
+_IS_NO_HEADER = "linha != 1"
+
 
-def _typed(texts: DataFrame) -> DataFrame:
-    """Give the text fields their declared types; an unreadable value becomes null."""
-    casts = {
-        name: f"if({matches(name, _SPELLINGS[kind])}, try_cast({name} AS {kind}), NULL)"
+@built_once
+def _typed_values() -> dict[str, Column]:
+    """The fields that are not text, in their declared types; an unreadable value becomes null."""
+    return {
+        name: F.when(matches(name, _SPELLINGS[kind]), F.col(name).try_cast(kind))
         for name, kind in INCIDENT_FIELDS.items()
         if kind in _SPELLINGS
     }
-    return texts.withColumns(assign(**casts))
 
 
-def _unquoted(field: str) -> str:
-    inner = f"""replace(substr({field}, 2, length({field}) - 2), '""', '"')"""
-    return f"""if({field} IN ('', '""'), NULL, if(startswith({field}, '"'), {inner}, {field}))"""
+def _unquoted(field: Column) -> Column:
+    inner = F.replace(field.substr(F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
+    return F.when(field.startswith('"'), inner).otherwise(field)
+
+
+@built_once
+def _fields() -> Column:
+    """The fields of the record ``texto``; null if it is wrongly quoted. Most records need a plain split only."""
+    quoted_fields = F.regexp_extract_all(F.concat("texto", F.lit(";")), F.lit(rf"\G({_FIELD});"))
+    is_plain, is_well_quoted = matches("texto", r'[^"\r\n]*+'), matches("texto", f"{_FIELD}(?:;{_FIELD})*+")
+    return F.when(is_plain, F.split("texto", ";")).when(is_well_quoted, F.transform(quoted_fields, _unquoted))
+
+
+@built_once
+def _fields_by_name() -> list[Column]:
+    fields, empty = F.col("campos"), F.lit("")
+    return [F.nullif(fields[position], empty).alias(name) for position, name in enumerate(INCIDENT_FIELDS)]
 
 
 def _split_records(records: DataFrame) -> DataFrame:
     """Add to each record but the headers its ``campos`` and, if it cannot be loaded, the ``motivo``."""
-    next_field = literal(rf"\G({_FIELD});")
-    plain, well_quoted = matches("texto", r'[^"\r\n]*+'), matches("texto", f"{_FIELD}(?:;{_FIELD})*+")
-    fields = f"""CASE WHEN {plain} THEN split(texto, ';')
-                      WHEN {well_quoted} THEN regexp_extract_all(texto || ';', {next_field}) END"""
-    reasons = {
-        "texto IS NULL": "registro nulo",
-        "campos IS NULL": "aspas incorretas",
-        f"size(campos) != {len(INCIDENT_FIELDS)}": "número de campos incorreto",
-    }
-    # Behind a generator the split runs once, instead of again in each filter on its result.
-    split = records.where("linha != 1").withColumns(assign(campos=f"explode(array({fields}))"))
-    return split.withColumns(assign(motivo=first_match(reasons)))
+    reason = (
+        F.when(F.isnull("texto"), "registro nulo")
+        .when(F.isnull("campos"), "aspas incorretas")
+        .when(F.size("campos") != len(INCIDENT_FIELDS), "número de campos incorreto")
+    )
+    return records.where(_IS_NO_HEADER).withColumn("campos", computed_once(_fields())).withColumn("motivo", reason)
 
 
 def parse_records(records: DataFrame) -> DataFrame:
     """``seq`` and the typed fields of every readable record."""
-    fields = {name: _unquoted(f"campos[{position}]") for position, name in enumerate(INCIDENT_FIELDS)}
-    return _typed(_split_records(records).where("motivo IS NULL").select("seq", *columns(**fields)))
+    readable = _split_records(records).where("motivo IS NULL")
+    return readable.select("seq", *_fields_by_name()).withColumns(_typed_values())
 
 
 def rejected_records(records: DataFrame) -> DataFrame:
@@ -65,7 +80,7 @@ def read_export_files(spark: SparkSession, path: str) -> DataFrame:
     """Typed incidents straight from export files, by position. A malformed record fails the read."""
     as_text = ddl(dict.fromkeys(INCIDENT_FIELDS, "string"))
     reader = spark.read.options(sep=";", escape='"', header=True, multiLine=True, mode="FAILFAST")
-    return _typed(reader.schema(as_text).csv(path))
+    return reader.schema(as_text).csv(path).withColumns(_typed_values())
 
 
 def load_bronze(records: DataFrame, store: Store) -> dict[str, int]:
@@ -75,7 +90,7 @@ def load_bronze(records: DataFrame, store: Store) -> dict[str, int]:
         [
             lambda: store.save("bronze", with_audit_columns(parse_records(records))).count(),
             lambda: store.save("rejeitados", rejected_records(records)).count(),
-            records.where("linha != 1").count,
+            records.where(_IS_NO_HEADER).count,
         ],
     )
     check_count("bronze", loaded, delivered - rejected)
@@ -83,7 +98,12 @@ def load_bronze(records: DataFrame, store: Store) -> dict[str, int]:
 
 
 def bronze_csv_load(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Load the text export into a typed table, setting unreadable records aside."""
+    """Load the text export into a typed table, setting unreadable records aside.
+
+    Returns the table ``bronze``: one row per readable record, repeated tickets included, with text exactly as
+    delivered. Empty fields, impossible dates and unreadable numbers become null without costing the record.
+    Records that are missing, wrongly quoted or have the wrong number of fields go to ``rejeitados``.
+    """
     store = Store(spark, out_dir)
     load_bronze(read_table(spark, data_dir, "incident_csv"), store)
     return store.read("bronze").drop(*AUDIT_COLUMNS)

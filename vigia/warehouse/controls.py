@@ -3,9 +3,7 @@
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame
-
-from vigia.functions.expressions import assign
-from vigia.sources.store import Store
+from pyspark.sql import functions as F
 
 AUDIT_COLUMNS = ("dt_carga", "usuario_carga")
 
@@ -16,17 +14,10 @@ class LoadError(RuntimeError):
 
 def with_audit_columns(rows: DataFrame) -> DataFrame:
     """Add the load time in UTC, fixed now so that every output of ``rows`` agrees, and the loading user."""
-    now = f"TIMESTAMP_NTZ '{datetime.now(UTC):%Y-%m-%d %H:%M:%S.%f}'"
-    return rows.withColumns(assign(dt_carga=now, usuario_carga="current_user()"))
+    now = F.lit(f"{datetime.now(UTC):%Y-%m-%d %H:%M:%S.%f}").cast("timestamp_ntz")
+    return rows.withColumns({"dt_carga": now, "usuario_carga": F.current_user()})
 
 
 def check_count(name: str, stored: int, expected: int) -> None:
     if stored != expected:
         raise LoadError(f"{name} holds {stored} rows instead of {expected}.")
-
-
-def save_counted(store: Store, name: str, rows: DataFrame, expected: int) -> DataFrame:
-    """Replace a table, check that it holds ``expected`` rows and return them."""
-    stored = store.save(name, rows)
-    check_count(name, stored.count(), expected)
-    return stored

@@ -1,52 +1,55 @@
-"""Gold: daily volume and deadline violations, overall and per team and priority."""
+"""Gold: daily volume and deadline violations, overall and per team and priority.
+
+An incident counts on its opening day (``data_referencia``). ``pct_violacao`` relates violations to all
+incidents of the row, whether or not they count for the target, and has two decimals.
+"""
 
 import logging
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
+from pyspark.sql import functions as F
 
-from vigia.functions.expressions import columns, two_decimals
-from vigia.functions.incident import IS_CLOSED
+from vigia.functions.expressions import two_decimals
+from vigia.functions.incident import is_closed
 from vigia.sources.store import Store
 from vigia.warehouse.silver import read_silver
 
 log = logging.getLogger(__name__)
 
-_VIOLATION_PCT = two_decimals("100 * sum(kpi_violado)", "count(*)", precision=8)
+
+def _per_day(silver: DataFrame, *by: str) -> GroupedData:
+    return silver.where("aberto IS NOT NULL").groupBy(*by, F.to_date("aberto").alias("data_referencia"))
 
 
-def _daily(silver: DataFrame, *by: str, **measures: str) -> DataFrame:
-    dated = silver.where(" AND ".join(f"{name} IS NOT NULL" for name in (*by, "aberto")))
-    return dated.groupBy(*by, *columns(data_referencia="date(aberto)")).agg(*columns(**measures))
+def _violation_pct() -> Column:
+    return two_decimals(100 * F.sum("kpi_violado"), F.count("*"), precision=8).alias("pct_violacao")
 
 
 def kpi_by_team(silver: DataFrame) -> DataFrame:
-    return _daily(
-        silver,
-        "grupo_designado",
-        total_incidentes="count(*)",
-        total_violacoes="sum(kpi_violado)",
-        pct_violacao=_VIOLATION_PCT,
-        duracao_media_seg=two_decimals("sum(CAST(duracao AS DECIMAL(22)))", "count(duracao)", precision=18),
+    # A decimal sum cannot overflow, whatever a corrupt duration holds.
+    seconds = F.sum(F.col("duracao").cast("decimal(22)"))
+    return _per_day(silver.where("grupo_designado IS NOT NULL"), "grupo_designado").agg(
+        F.count("*").alias("total_incidentes"),
+        F.sum("kpi_violado").alias("total_violacoes"),
+        _violation_pct(),
+        two_decimals(seconds, F.count("duracao"), precision=18).alias("duracao_media_seg"),
     )
 
 
 def kpi_by_priority(silver: DataFrame) -> DataFrame:
-    return _daily(
-        silver,
-        "prioridade",
-        total_incidentes="count(*)",
-        total_violacoes="sum(kpi_violado)",
-        pct_violacao=_VIOLATION_PCT,
+    return _per_day(silver.where("prioridade IS NOT NULL"), "prioridade").agg(
+        F.count("*").alias("total_incidentes"),
+        F.sum("kpi_violado").alias("total_violacoes"),
+        _violation_pct(),
     )
 
 
 def daily_volume(silver: DataFrame) -> DataFrame:
-    return _daily(
-        silver,
-        total_abertos="count(*)",
-        total_encerrados=f"count_if({IS_CLOSED})",
-        total_violacoes_kpi="sum(kpi_violado)",
-        pct_violacao=_VIOLATION_PCT,
+    return _per_day(silver).agg(
+        F.count("*").alias("total_abertos"),
+        F.count_if(is_closed()).alias("total_encerrados"),
+        F.sum("kpi_violado").alias("total_violacoes_kpi"),
+        _violation_pct(),
     )
 
 
@@ -71,15 +74,26 @@ def _rebuild(spark: SparkSession, data_dir: str, out_dir: str | None, name: str)
 
 
 def gold_kpi_team_daily(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Build the table of volume, violations and mean duration per team and day."""
+    """Build the table of volume, violations and mean duration per team and day.
+
+    Replaces and returns ``kpi_por_equipe``. Incidents without a team or an opening time are left out. The
+    mean is in seconds, over all known durations.
+    """
     return _rebuild(spark, data_dir, out_dir, "kpi_por_equipe")
 
 
 def gold_kpi_priority_daily(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Build the table of volume and violations per priority and day."""
+    """Build the table of volume and violations per priority and day.
+
+    Replaces and returns ``kpi_por_prioridade``. Labels are not normalised, so odd spellings stay visible.
+    """
     return _rebuild(spark, data_dir, out_dir, "kpi_por_prioridade")
 
 
 def gold_daily_volume(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Build the table of incidents opened, closed and in violation per day."""
+    """Build the table of incidents opened, closed and in violation per day.
+
+    Replaces and returns ``incidentes_diarios``. ``total_encerrados`` tells how many of the incidents opened
+    on that day are closed by now, not how many were closed on it.
+    """
     return _rebuild(spark, data_dir, out_dir, "incidentes_diarios")

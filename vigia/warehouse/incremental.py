@@ -5,9 +5,9 @@ from collections.abc import Collection
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from vigia.functions.calendar import Period
-from vigia.functions.expressions import assign, columns, literals
 from vigia.operators.ranking import newest
 from vigia.session import materialize, side_by_side
 from vigia.sources.store import Partitioning, Store, Table
@@ -28,13 +28,13 @@ GOLD_DAYS = Partitioning("data_referencia", packed=True)
 def pending_changes(table: Table, feed: DataFrame) -> DataFrame:
     """The feed's newest versions that ``table`` lacks, with their ``acao`` and the opening they replace."""
     stored = table.read(TICKET_RANGES.touched_by(feed))
-    known = stored.select("numero", *columns(carga_anterior="dt_carga", aberto_anterior="aberto"))
-    outcome = columns(dt_carga="atualizado_em", acao="if(carga_anterior IS NULL, 'inserido', 'atualizado')")
+    known = stored.selectExpr("numero", "dt_carga AS carga_anterior", "aberto AS aberto_anterior")
+    action = F.when(F.isnull("carga_anterior"), "inserido").otherwise("atualizado")
     return materialize(
         newest(feed, "numero")
         .join(known, "numero", "left")
         .where("carga_anterior IS NULL OR atualizado_em > carga_anterior")
-        .select(*INCIDENT_FIELDS, *outcome, "aberto_anterior")
+        .select(*INCIDENT_FIELDS, F.col("atualizado_em").alias("dt_carga"), action.alias("acao"), "aberto_anterior")
     )
 
 
@@ -54,26 +54,30 @@ def _stored_incidents(store: Store, export: DataFrame) -> Table:
 
 
 def incident_feed_upsert(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Merge the feed into the stored incidents; ``acao`` tells what this merge did with each."""
+    """Merge the feed of changes into the stored incidents, so that no full export is needed to stay current.
+
+    Only a ticket's newest version counts, and only if it changed after the stored row was loaded, so late and
+    repeated deliveries do no harm. Returns the table ``incidentes_atuais`` with ``acao``, which tells whether
+    this merge inserted, updated or kept each row.
+    """
     table = _stored_incidents(Store(spark, out_dir), read_incidents(spark, data_dir))
     changes = pending_changes(table, read_table(spark, data_dir, "incident_feed"))
     apply_changes(table, changes)
     merged = table.read()
-    done = dict(changes.groupBy("acao").count().collect())
-    log.info("Feed merged: %s", {"inserido": 0, "atualizado": 0, **done, "mantido": merged.count() - sum(done.values())})
-    actions = changes.select("numero", "acao")
-    return merged.join(actions, "numero", "left").withColumns(assign(acao="coalesce(acao, 'mantido')"))
+    done = {"inserido": 0, "atualizado": 0} | dict(changes.groupBy("acao").count().collect())
+    log.info("Feed merged: %s", done | {"mantido": merged.count() - sum(done.values())})
+    return merged.join(changes.select("numero", "acao"), "numero", "left").fillna({"acao": "mantido"})
 
 
 def _touched_days(changes: DataFrame) -> set[str]:
     """The opening days that gain, lose or change an incident."""
-    days = changes.selectExpr("explode(array(date(aberto), date(aberto_anterior))) AS data_referencia")
-    return GOLD_DAYS.touched_by(days.dropna())
+    days = F.array(F.to_date("aberto"), F.to_date("aberto_anterior"))
+    return GOLD_DAYS.touched_by(changes.select(F.explode(days).alias("data_referencia")).dropna())
 
 
 def _opened_on(incidents: DataFrame, days: Collection[str]) -> DataFrame:
     dates = sorted(map(date.fromisoformat, days))
-    return incidents.where(f"{Period(dates[0], dates[-1]).holds('aberto')} AND date(aberto) IN ({literals(dates)})")
+    return incidents.where(Period(dates[0], dates[-1]).holds("aberto") & F.to_date("aberto").isin(dates))
 
 
 def refresh_gold(store: Store, export: DataFrame, feed: DataFrame) -> DataFrame:
@@ -82,13 +86,13 @@ def refresh_gold(store: Store, export: DataFrame, feed: DataFrame) -> DataFrame:
     The days are noted before the merge and cleared after gold is written. A refresh that stops in
     between finds no changes when restarted, but still knows which days it owes.
     """
+    incidents = _stored_incidents(store, export)
     gold, owed = store.table("kpi_por_equipe_atual", GOLD_DAYS), store.versions("dias_pendentes")
 
     def start_gold() -> None:
         if not gold.exists():
             gold.replace(kpi_by_team(to_silver(incidents.read())))
 
-    incidents = _stored_incidents(store, export)
     changes, _ = side_by_side(store.spark, [lambda: pending_changes(incidents, feed), start_gold])
     days = _touched_days(changes) | set(owed.latest().get("days", []))
     owed.commit(owed.unused(), days=sorted(days))
@@ -100,6 +104,10 @@ def refresh_gold(store: Store, export: DataFrame, feed: DataFrame) -> DataFrame:
 
 
 def gold_incremental_refresh(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Bring the gold team table up to date with the feed; the result equals a full rebuild."""
+    """Bring the gold team table up to date with the feed, recomputing only the days that changed.
+
+    Returns the whole table, which equals a full rebuild from the merged incidents. An incident that moved to
+    another team or day leaves its old row, and a row left without incidents disappears.
+    """
     feed = read_table(spark, data_dir, "incident_feed")
     return refresh_gold(Store(spark, out_dir).child("gold_incremental"), read_incidents(spark, data_dir), feed)

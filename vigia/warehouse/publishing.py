@@ -1,7 +1,6 @@
 """Publish silver and the current predictions to the tables that dashboards read."""
 
 import re
-import unicodedata
 from collections.abc import Iterable, Sequence
 from functools import partial, reduce
 from itertools import count
@@ -9,7 +8,8 @@ from itertools import count
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vigia.functions.expressions import columns, literal
+from vigia.functions.expressions import or_zero
+from vigia.functions.strings import ascii_form
 from vigia.session import side_by_side
 from vigia.sources.logs import PREDICTION_LOGS, current_values
 from vigia.sources.store import Store
@@ -56,8 +56,7 @@ REQUIRED_DISPLAY_COLUMNS = {
 
 
 def _words(name: str) -> list[str]:
-    ascii_only = unicodedata.normalize("NFKD", name).encode("ascii", "ignore").decode()
-    return re.findall("[a-z0-9]+", ascii_only.lower())
+    return re.findall("[a-z0-9]+", ascii_form(name).lower())
 
 
 def plain_names(names: Iterable[str]) -> list[str]:
@@ -103,19 +102,27 @@ def read_published_incidents(store: Store) -> DataFrame:
 
 
 def publish_silver_table(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Publish silver under plain column names and report, per column, what arrived."""
+    """Publish silver under plain column names and report, per column, what arrived.
+
+    One row per column of the serving table ``incidentes``: its display name (``origem``), its published name
+    (``coluna``), and the rows and non-null values read back. ``read_published_incidents`` restores the
+    display names.
+    """
     published = publish_silver(read_silver(spark, data_dir), Store(spark, out_dir))
-    arrived = ", ".join(
-        f"{position}, {literal(display)}, {literal(plain)}, count(*), count({plain})"
-        for position, (display, plain) in enumerate(zip(DISPLAY_NAMES, published.columns), start=1)
+    counts = published.agg(F.count("*").alias("linhas"), F.array(*map(F.count, published.columns)).alias("filled"))
+    index = F.col("index")
+    return counts.select("linhas", F.posexplode("filled").alias("index", "preenchidos")).select(
+        (index + 1).alias("posicao"),
+        F.lit(DISPLAY_NAMES)[index].alias("origem"),
+        F.lit(published.columns)[index].alias("coluna"),
+        "linhas",
+        "preenchidos",
     )
-    report = f"stack({len(DISPLAY_NAMES)}, {arrived}) AS (posicao, origem, coluna, linhas, preenchidos)"
-    return published.selectExpr(report)
 
 
 def key_census(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     """One row: the number of rows (``linhas``) and of keys stored more than once (``chaves_repetidas``)."""
-    totals = columns(linhas="coalesce(sum(count), 0)", chaves_repetidas="count_if(count > 1)")
+    totals = [or_zero(F.sum("count")).alias("linhas"), F.count_if(F.col("count") > 1).alias("chaves_repetidas")]
     return rows.groupBy(*key).count().agg(*totals)
 
 
@@ -123,7 +130,8 @@ def publish_log(log: DataFrame, name: str, store: Store) -> DataFrame:
     """Publish the current row per ticket of one of ``PREDICTION_LOGS`` as a table and as CSV."""
     value = PREDICTION_LOGS[name]
     versions = log.select("seq", "numero", value).distinct()
-    published = store.save(name, current_values(versions, value, seq="max(seq)", versoes="count(*)"))
+    current = current_values(versions, value, F.max("seq").alias("seq"), F.count("*").alias("versoes"))
+    published = store.save(name, current)
     if repeated := key_census(published, ["numero"]).first().chaves_repetidas:
         raise LoadError(f"{name} holds {repeated} tickets more than once.")
     store.export(f"{name}_csv", published)
@@ -131,7 +139,11 @@ def publish_log(log: DataFrame, name: str, store: Store) -> DataFrame:
 
 
 def publish_prediction_tables(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Reduce the appended prediction logs to one current row per ticket and publish them."""
+    """Reduce the appended prediction logs to one current row per ticket, and publish them as tables and CSV.
+
+    Dashboards would count a ticket once per load otherwise. Returns all four tables together, told apart by
+    ``tabela``. The last value written wins, even a null, and ``versoes`` tells how many were written.
+    """
     store = Store(spark, out_dir)
     jobs = [partial(publish_log, read_table(spark, data_dir, name), name, store) for name in PREDICTION_LOGS]
     published = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), side_by_side(spark, jobs))

@@ -1,10 +1,11 @@
 """The data dictionary of silver as rules, a report on them and a gate that stops a bad load."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vigia.domain import PRIORITIES, STATUSES
-from vigia.functions.expressions import columns, literal, literals
+from vigia.functions.expressions import built_once, named
+from vigia.operators.ranking import all_rows
 from vigia.sources.store import Store
 from vigia.sources.tables import read_table
 from vigia.warehouse.bronze import parse_records
@@ -18,14 +19,6 @@ DOMAINS = {
     "kpi_violado_texto": ("SIM", "NAO", "NAO_APLICAVEL"),
 }
 
-# Each rule that a single row can break, with the condition under which it does.
-ROW_RULES = {
-    **{f"nulo:{name}": f"{name} IS NULL" for name in REQUIRED_COLUMNS},
-    **{f"dominio:{name}": f"{name} NOT IN ({literals(values)})" for name, values in DOMAINS.items()},
-    **{f"flag:{name}": f"{name} NOT IN (0, 1)" for name in SILVER_FLAGS},
-    "datas": "encerrado < aberto",
-}
-
 
 class QualityError(RuntimeError):
     """Silver breaks the data dictionary. ``broken`` has the number of violations per rule."""
@@ -35,18 +28,24 @@ class QualityError(RuntimeError):
         self.broken = broken
 
 
-def broken_rule_names(rules: dict[str, str]) -> str:
-    """The names of the ``rules`` that a row breaks, separated by commas; empty for a good row."""
-    names = ", ".join(f"if({broken}, {literal(name)}, NULL)" for name, broken in rules.items())
-    return f"concat_ws(',', {names})"
+@built_once
+def row_rules() -> dict[str, Column]:
+    """Each rule that a single row can break, with the condition under which it does."""
+    return {
+        **{f"nulo:{name}": F.isnull(name) for name in REQUIRED_COLUMNS},
+        **{f"dominio:{name}": ~F.col(name).isin(*values) for name, values in DOMAINS.items()},
+        **{f"flag:{name}": ~F.col(name).isin(0, 1) for name in SILVER_FLAGS},
+        "datas": F.col("encerrado") < F.col("aberto"),
+    }
 
 
 def count_violations(silver: DataFrame) -> DataFrame:
     """``regra`` and ``violacoes`` for every rule. All but the key check share one scan and no shuffle of rows."""
-    counts = {"vazia": "bigint(count(*) = 0)"} | {name: f"count_if({test})" for name, test in ROW_RULES.items()}
-    per_rule = silver.agg(*columns(**counts)).unpivot([], None, "regra", "violacoes")
+    counts = {"vazia": (F.count("*") == 0).cast("bigint")}
+    counts |= {name: F.count_if(is_broken) for name, is_broken in row_rules().items()}
+    per_rule = silver.agg(*named(counts)).unpivot([], None, "regra", "violacoes")
     repeated = silver.groupBy("numero").count().where("count > 1")
-    return per_rule.union(repeated.agg(*columns(regra="'duplicados'", violacoes="count(*)")))
+    return per_rule.union(repeated.agg(F.lit("duplicados"), F.count("*")))
 
 
 def enforce_quality(silver: DataFrame) -> None:
@@ -56,12 +55,17 @@ def enforce_quality(silver: DataFrame) -> None:
 
 
 def quality_report(silver: DataFrame, source: str) -> DataFrame:
-    verdict = columns(aprovado="every(violacoes = 0) OVER ()")
-    return count_violations(silver).select(F.lit(source).alias("fonte"), "regra", "violacoes", *verdict)
+    passed = F.every(F.col("violacoes") == 0).over(all_rows())
+    return count_violations(silver).select(F.lit(source).alias("fonte"), "*", passed.alias("aprovado"))
 
 
 def silver_quality_gate(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Report every quality rule for both exports. ``enforce_quality`` is the gate that fails a job."""
+    """Check both exports against the data dictionary and report every rule, broken or not.
+
+    One row per export (``fonte``) and rule: not empty, unique ticket numbers, required columns, allowed
+    values, 0/1 flags and no closing before the opening. ``aprovado`` tells whether the export passed them all.
+    This job only reports, to ``relatorio_qualidade``; a load that must stop calls ``enforce_quality``.
+    """
     typed = quality_report(read_silver(spark, data_dir), "incidents")
     text = quality_report(to_silver(parse_records(read_table(spark, data_dir, "incident_csv"))), "incident_csv")
     return Store(spark, out_dir).save("relatorio_qualidade", typed.union(text))

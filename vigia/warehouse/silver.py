@@ -1,69 +1,93 @@
 """Silver: incidents with their gaps filled, flags for what was present and a settled deadline verdict.
 
+Most gaps have a meaning: automatic alerts carry no classification, and alerts that clear by themselves no
+resolution. Each is filled with a value that says why it is empty, and a ``tem_...`` flag keeps the fact.
+
 All rules are row by row, so silver costs no shuffle, and filters and column lists of whatever reads it
 still reach the scan of the raw table.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from vigia.domain import AUTO_CLOSED, SELF_CLOSED
-from vigia.functions.expressions import assign, columns, lookup
-from vigia.functions.incident import IS_SELF_CLOSED, deadline_hours
+from vigia.functions.expressions import built_once, lookup
+from vigia.functions.incident import deadline_hours, is_self_closed
 from vigia.functions.strings import equals_any_case
 from vigia.session import side_by_side
 from vigia.sources.store import Store
 from vigia.sources.tables import INCIDENT_FIELDS, read_incidents
-from vigia.warehouse.controls import AUDIT_COLUMNS, check_count, save_counted, with_audit_columns
+from vigia.warehouse.controls import AUDIT_COLUMNS, check_count, with_audit_columns
 
+# Each flag and the raw column whose presence it records.
 PRESENCE_FLAGS = {
-    "tem_resolucao": "int(resolvido IS NOT NULL)",
-    "tem_pai": "int(incidente_pai IS NOT NULL)",
-    "tem_produto": "int(produto IS NOT NULL)",
-    "tem_categoria": "int(categoria IS NOT NULL)",
-    "tem_subcategoria": "int(subcategoria IS NOT NULL)",
-    "tem_item_config": "int(item_configuracao IS NOT NULL)",
-    "tem_cf": "if(codigo_fechamento != 'Outro', 1, 0)",
+    "tem_resolucao": "resolvido",
+    "tem_pai": "incidente_pai",
+    "tem_produto": "produto",
+    "tem_categoria": "categoria",
+    "tem_subcategoria": "subcategoria",
+    "tem_item_config": "item_configuracao",
 }
+
+# The closing code of a ticket for which nobody chose one, by its status.
+AUTOMATIC_CLOSING_CODES = {SELF_CLOSED: "AUTO_SEM_INTERVENCAO", AUTO_CLOSED: "AUTO_ENCERRADO"}
+
 SILVER_VALUES = [*(name for name in INCIDENT_FIELDS if name != "kpi_violado"), "kpi_violado_texto"]
-SILVER_FLAGS = [*PRESENCE_FLAGS, "kpi_violado", "kpi_nao_aplicavel"]
+SILVER_FLAGS = [*PRESENCE_FLAGS, "tem_cf", "kpi_violado", "kpi_nao_aplicavel"]
 SILVER_COLUMNS = SILVER_VALUES + SILVER_FLAGS
 
 
-def _fills(closing_code: str) -> dict[str, str]:
+def _flag(condition: Column) -> Column:
+    return condition.eqNullSafe(True).cast("int")
+
+
+def _presence_flags() -> dict[str, Column]:
+    flags = {flag: F.isnotnull(source).cast("int") for flag, source in PRESENCE_FLAGS.items()}
+    return flags | {"tem_cf": _flag(F.col("codigo_fechamento") != "Outro")}
+
+
+def _fills(closing_code: Column) -> dict[str, Column]:
     """The filled value of each column. A code counts as not chosen where ``closing_code`` reads 'outro'."""
-    resolved = "coalesce(resolvido, encerrado)"
-    product = "coalesce(produto, if(aberto_por = 'Monitoramento', 'MONITORING_AUTO', 'MANUAL_NAO_CLASSIFICADO'))"
-    monitored = f"contains({product}, 'MONITORING')"
-    category = f"coalesce(categoria, if({monitored}, 'INFRA_Monitoramento', 'NAO_CLASSIFICADO_OUTROS'))"
-    closed_by = {SELF_CLOSED: "AUTO_SEM_INTERVENCAO", AUTO_CLOSED: "AUTO_ENCERRADO"}
-    chosen = f"NOT {equals_any_case(closing_code, ['outro'])}"
-    unsolved = f"{IS_SELF_CLOSED} OR {resolved} IS NULL"
+    resolved = F.coalesce("resolvido", "encerrado")
+    is_alert = F.col("aberto_por") == "Monitoramento"
+    product = F.coalesce("produto", F.when(is_alert, "MONITORING_AUTO").otherwise("MANUAL_NAO_CLASSIFICADO"))
+    is_monitored = product.contains("MONITORING")
+    category = F.coalesce("categoria", F.when(is_monitored, "INFRA_Monitoramento").otherwise("NAO_CLASSIFICADO_OUTROS"))
+    chosen_code = F.when(~equals_any_case(closing_code, ["outro"]), F.col("codigo_fechamento"))
+    is_unsolved = is_self_closed() | resolved.isNull()
     return {
         "resolvido": resolved,
         "produto": product,
         "categoria": category,
-        "subcategoria": f"coalesce(subcategoria, {category} || '_Geral')",
-        "item_configuracao": "coalesce(item_configuracao, 'SEM_IC')",
-        "codigo_fechamento": f"if({chosen}, codigo_fechamento, {lookup('status', closed_by, 'NAO_DOCUMENTADO')})",
-        "solucao": f"coalesce(solucao, if({unsolved}, 'SEM_SOLUCAO', 'NAO_DOCUMENTADA'))",
+        "subcategoria": F.coalesce("subcategoria", F.concat(category, F.lit("_Geral"))),
+        "item_configuracao": F.coalesce("item_configuracao", F.lit("SEM_IC")),
+        "codigo_fechamento": F.coalesce(chosen_code, lookup("status", AUTOMATIC_CLOSING_CODES, "NAO_DOCUMENTADO")),
+        "solucao": F.coalesce("solucao", F.when(is_unsolved, "SEM_SOLUCAO").otherwise("NAO_DOCUMENTADA")),
     }
 
 
-def to_silver(raw: DataFrame, *keep: str) -> DataFrame:
-    """The silver columns of raw incidents, after the columns ``keep``.
+def took_too_long() -> Column:
+    """``duracao`` exceeds the deadline; null without a duration or a standard priority."""
+    return F.col("duracao") > 3600 * deadline_hours()
 
-    The ticket system's verdict on the deadline stands; where it gave none, the duration decides.
-    """
-    overdue = f"if(duracao > 3600 * {deadline_hours('prioridade')}, 'SIM', 'NAO')"
-    verdict = f"if(entrou_kpi = 'NAO', 'NAO_APLICAVEL', coalesce(kpi_violado, {overdue}))"
+
+@built_once
+def _silver_columns() -> list[Column]:
+    own_or_computed = F.coalesce("kpi_violado", F.when(took_too_long(), "SIM").otherwise("NAO"))
+    verdict = F.when(F.col("entrou_kpi") == "NAO", "NAO_APLICAVEL").otherwise(own_or_computed)
     rules = {
-        **_fills(closing_code="trim(codigo_fechamento)"),
-        **PRESENCE_FLAGS,
+        **_fills(closing_code=F.trim("codigo_fechamento")),
+        **_presence_flags(),
         "kpi_violado_texto": verdict,
-        "kpi_violado": f"int({verdict} = 'SIM')",
-        "kpi_nao_aplicavel": f"int({verdict} = 'NAO_APLICAVEL')",
+        "kpi_violado": _flag(verdict == "SIM"),
+        "kpi_nao_aplicavel": _flag(verdict == "NAO_APLICAVEL"),
     }
-    return raw.select(*keep, *columns(**{name: rules.get(name, name) for name in SILVER_COLUMNS}))
+    return [rules[name].alias(name) if name in rules else F.col(name) for name in SILVER_COLUMNS]
+
+
+def to_silver(raw: DataFrame, *keep: str) -> DataFrame:
+    """The silver columns of raw incidents, after the columns ``keep``."""
+    return raw.select(*keep, *_silver_columns())
 
 
 def read_silver(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -73,33 +97,54 @@ def read_silver(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def load_silver(raw: DataFrame, store: Store) -> DataFrame:
     """Replace the table ``silver``, check that no incident is lost, and return its silver columns."""
-    return save_counted(store, "silver", with_audit_columns(to_silver(raw)), raw.count()).drop(*AUDIT_COLUMNS)
+    stored = store.save("silver", with_audit_columns(to_silver(raw)))
+    check_count("silver", *side_by_side(store.spark, [stored.count, raw.count]))
+    return stored.drop(*AUDIT_COLUMNS)
 
 
 def silver_incidents(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Clean the raw incidents into the silver table."""
+    """Clean the raw incidents into the silver table on which all reports and models agree.
+
+    One row per incident. ``kpi_violado_texto`` tells whether it missed its deadline: 'NAO_APLICAVEL' outside
+    the target, else the ticket system's verdict, and where that gave none, the duration decides. The stored
+    table also holds the load time and the loading user.
+    """
     return load_silver(read_incidents(spark, data_dir), Store(spark, out_dir))
 
 
 def with_derived_columns(raw: DataFrame) -> DataFrame:
-    """Fills and flags for consumers that want the ticket system's own verdicts and untrimmed codes."""
-    derived = assign(
-        **_fills(closing_code="codigo_fechamento"),
-        **PRESENCE_FLAGS,
-        kpi_violado="int(kpi_violado <=> 'SIM')",
-        kpi_nao_aplicavel="int(entrou_kpi <=> 'NAO')",
-        ano_abertura="year(aberto)",
-        mes_abertura="month(aberto)",
-    )
+    derived = {
+        **_fills(closing_code=F.col("codigo_fechamento")),
+        **_presence_flags(),
+        "kpi_violado": _flag(F.col("kpi_violado") == "SIM"),
+        "kpi_nao_aplicavel": _flag(F.col("entrou_kpi") == "NAO"),
+        "ano_abertura": F.year("aberto"),
+        "mes_abertura": F.month("aberto"),
+    }
     return with_audit_columns(raw.withColumns(derived))
 
 
 def derived_columns_two_sinks(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Deliver enriched incidents as a table and as CSV, and return what reads back from the CSV."""
-    store = Store(spark, out_dir)
-    stored = store.save("incidentes_derivados", with_derived_columns(read_incidents(spark, data_dir)))
-    store.export("incidentes_derivados_csv", stored)
-    exported = store.read_export("incidentes_derivados_csv")
-    check_count("incidentes_derivados_csv", *side_by_side(spark, [exported.count, stored.count]))
-    verdicts, opening = ["kpi_violado", "kpi_nao_aplicavel"], ["ano_abertura", "mes_abertura"]
-    return exported.select("numero", "produto", "codigo_fechamento", "descricao_resumida", *verdicts, *opening)
+    """Deliver enriched incidents both as a table and as CSV, for tools that read only one of the two.
+
+    Gaps are filled as in silver, but no deadline is recomputed and closing codes are not trimmed, because
+    these consumers reconcile with the ticket system. Returns the main columns as they read back from the CSV.
+    """
+    store, enriched = Store(spark, out_dir), with_derived_columns(read_incidents(spark, data_dir))
+
+    def export() -> int:
+        store.export("incidentes_derivados_csv", enriched)
+        return store.read_export("incidentes_derivados_csv").count()
+
+    exported, stored = side_by_side(spark, [export, lambda: store.save("incidentes_derivados", enriched).count()])
+    check_count("incidentes_derivados_csv", exported, stored)
+    return store.read_export("incidentes_derivados_csv").select(
+        "numero",
+        "produto",
+        "codigo_fechamento",
+        "descricao_resumida",
+        "kpi_violado",
+        "kpi_nao_aplicavel",
+        "ano_abertura",
+        "mes_abertura",
+    )
