@@ -12,6 +12,9 @@ def spark():
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "6g",
         "spark.ui.showConsoleProgress": "false",
+        # Thousands of tiny queries never repay the JVM's optimising compiler.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
+        "spark.sql.codegen.cache.maxEntries": "2000",
         # A zone with daylight saving exposes any rule that is not pure wall-clock arithmetic.
         "spark.sql.session.timeZone": "America/New_York",
     }

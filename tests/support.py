@@ -1,8 +1,10 @@
 """Build small tables, run plain SQL on a folder of tables, and compare results."""
 
+import io
 import math
 import os
 from collections.abc import Iterable, Sequence
+from contextlib import redirect_stdout
 from datetime import datetime
 from pathlib import Path
 
@@ -74,6 +76,12 @@ def column(frame: DataFrame, name: str, order: str | Sequence[str] = "numero") -
     return [row[name] for row in frame.orderBy(order).collect()]
 
 
+def plan_of(frame: DataFrame) -> str:
+    with redirect_stdout(io.StringIO()) as printed:
+        frame.explain("formatted")
+    return printed.getvalue()
+
+
 def _same(got, expected) -> bool:
     if isinstance(got, float) and isinstance(expected, float):
         return math.isclose(got, expected, rel_tol=1e-9, abs_tol=1e-9) or (math.isnan(got) and math.isnan(expected))

@@ -2,12 +2,15 @@
 
 import pytest
 
-from tests.support import assert_same_rows, rows_of, sql_rows
+from tests.support import assert_same_rows, plan_of, rows_of, sql_rows
 from vigia.catalog import jobs
 from vigia.plain_sql import plain_sql, stated_in_sql
 
 STATED = [name for name in jobs() if name in stated_in_sql()]
 
+# Steps that pair every row with every other, or that send rows to Python one by one.
+UNSCALABLE_STEPS = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython")
+
 
 @pytest.mark.parametrize("name", STATED)
 def test_on_sample_tables(spark, small_dir, name):
@@ -18,4 +21,6 @@ def test_on_sample_tables(spark, small_dir, name):
 def test_on_awkward_rows_spread_over_partitions(spark, many_partitions, awkward_dir, name):
     expected = sql_rows(plain_sql(name), awkward_dir)
     assert expected
-    assert_same_rows(rows_of(jobs()[name](spark, awkward_dir)), expected)
+    result = jobs()[name](spark, awkward_dir)
+    assert_same_rows(rows_of(result), expected)
+    assert not [step for step in UNSCALABLE_STEPS if step in plan_of(result)]

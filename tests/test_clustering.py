@@ -14,8 +14,14 @@ from tests.brute_force import (
 )
 from tests.support import assert_same_rows, at, column, rows_of
 from vigia.models.attributes import AttributeSpace, feature_scaling, with_attributes
-from vigia.models.regimes import cluster_regimes, regime_clustering, regime_k_selection, regime_pca_variance
-from vigia.models.themes import text_cluster_grid_selection, text_theme_clustering, with_mean_rank
+from vigia.models.regimes import (
+    apply_regime_clusters,
+    cluster_regimes,
+    regime_clustering,
+    regime_k_selection,
+    regime_pca_variance,
+)
+from vigia.models.themes import apply_title_clusters, text_cluster_grid_selection, text_theme_clustering, with_mean_rank
 from vigia.warehouse.silver import read_silver
 
 OPENED = {"aberto": at("2025-12-01 10:00")}
@@ -55,6 +61,8 @@ def test_regimes_converge_and_are_named_by_profile(spark, data_dir, store):
     assert regimes.cluster_nome.value_counts().idxmax() == "Ruído de monitoramento"
     assert critical["Cauda crítica"] >= critical["Operação geral"]
     assert_same_rows(rows_of(cluster_regimes(read_silver(spark, data_dir).repartition(7), store)), rows_of(found))
+    from_stored_model = apply_regime_clusters(read_silver(spark, data_dir), store)
+    assert_same_rows(rows_of(from_stored_model), rows_of(found.drop("distancia")))
 
 
 @pytest.mark.parametrize("teams", [1, 2, 3])
@@ -106,6 +114,7 @@ def test_themes_come_from_the_best_candidate(spark, data_dir, store):
     to_own, to_nearest = distances_to_means(vectors, labels)
     assert (to_nearest < to_own - 1e-9).mean() < 0.02
     assert sum(column(store.read("metricas/temas_resumo"), "quantidade")) == len(themes)
+    assert dict(apply_title_clusters(read_silver(spark, data_dir), store).collect()) == themes.cluster.to_dict()
 
 
 @pytest.mark.slow

@@ -9,12 +9,14 @@ from tests.brute_force import stated
 from tests.support import at, column, sql_rows, ticket
 from vigia.cli import main
 from vigia.plain_sql import plain_sql
-from vigia.reports.adhoc import StatementRefused, adhoc_sql_console
+from vigia.reports.adhoc import StatementRefused, adhoc_sql_chart, adhoc_sql_console
 from vigia.reports.base import dashboard_incident_base
+from vigia.reports.daily_operations import open_backlog_daily
 from vigia.reports.durations import duration_percentiles_approx, duration_scatter_sample
 from vigia.reports.reliability import failing_items_approx
 from vigia.reports.risk import risk_score_normalise
 from vigia.reports.search import incident_search_export
+from vigia.reports.volume_jump import volume_jump_attribution, volume_level_shifts
 
 OPENED = at("2025-12-01 10:00")
 
@@ -71,6 +73,29 @@ def test_distinct_items_are_estimated_within_five_percent(spark, medium_dir):
         assert incidents == len(period) and abs(items - period.nunique()) <= max(0.05 * period.nunique(), 2)
 
 
+def test_the_backlog_carries_incidents_over_and_lets_them_fall_due(spark, tables):
+    incidents = [
+        {"aberto": OPENED, "prioridade": "4 - Baixa", "resolvido": OPENED + timedelta(days=2)},
+        {"aberto": OPENED, "prioridade": "unknown"},
+        {"aberto": OPENED + timedelta(days=3), "prioridade": "2 - Alta", "encerrado": OPENED},
+    ]
+    days = open_backlog_daily(spark, tables(incidents=incidents)).orderBy("data").drop("data")
+    assert days.collect() == [(2, 0, 2, 0), (0, 0, 2, 1), (0, 1, 1, 0), (1, 1, 1, 0)]
+
+
+def test_a_jump_is_found_and_explained_across_the_turn_of_the_year(spark, tables):
+    first, jump = at("2023-12-01 10:00"), date(2024, 1, 1)
+    steady = [{"aberto": first + timedelta(days=day), "produto": "old"} for day in range(70)]
+    added = [{**incident, "produto": "new"} for incident in steady[31:]] * 4
+    folder = tables(incidents=steady + added)
+    assert volume_level_shifts(spark, folder).collect() == [(jump, 1, 5, 400)]
+    products = volume_jump_attribution(spark, folder, month=jump).where("dimensao = 'produto'").orderBy("valor")
+    assert products.select("antes", "durante", "depois", "explicado_pct").collect() == [
+        (0, 124, 32, 100),
+        (31, 31, 8, 0),
+    ]
+
+
 def test_search_takes_its_filters_as_parameters(spark, tables):
     incidents = [
         {"aberto": OPENED, "grupo_designado": "O'Team", "descricao_resumida": "CONEXÃO (50%)"},
@@ -94,6 +119,14 @@ def test_the_console_answers_queries_over_all_views(spark, small_dir):
     assert ("temas", "tema", "bigint") in adhoc_sql_console(spark, small_dir, "SELECT * FROM colunas").collect()
 
 
+def test_a_chart_counts_rows_where_there_is_nothing_to_sum(spark, tables):
+    folder = tables(incidents=[{"status": status} for status in ("b", "a", "b", None)])
+    bars = adhoc_sql_chart(spark, folder, "SELECT status FROM incidentes")
+    assert sorted(bars.collect()) == [("a", 1, 2), ("b", 2, 1)]
+    with pytest.raises(ValueError, match="labels"):
+        adhoc_sql_chart(spark, folder, "SELECT duracao FROM incidentes")
+
+
 @pytest.mark.parametrize(
     "statement",
     [

@@ -45,6 +45,22 @@ def test_appended_rows_can_be_read_by_version(spark, store):
     assert (table.read().count(), table.notes()) == (5, {"origin": "second"})
 
 
+def test_only_crowded_partitions_are_compacted(spark, store, monkeypatch):
+    monkeypatch.setattr("vigia.sources.store.PARTS_TO_COMPACT", 3)
+    table = store.table("numbers", Partitioning("id div 10"))
+    for number in (1, 2, 3, 10, 11):
+        table.append(spark.range(number, number + 1), origin=number)
+    table.compact()
+    assert table.parts() == ["v00000004/particao=1", "v00000005/particao=1", "v00000006/particao=0"]
+    assert (column(table.read(), "id", "id"), table.notes()) == ([1, 2, 3, 10, 11], {"origin": 11})
+
+
+def test_unsorted_rows_do_not_leave_a_file_per_task_and_partition(spark, store):
+    table = store.table("numbers", Partitioning("id % 10"))
+    table.replace(spark.range(1000, numPartitions=40))
+    assert table.read().count() == 1000 and len(table.read().inputFiles()) == 10
+
+
 def test_reading_a_table_that_was_never_stored_fails(store):
     with pytest.raises(FileNotFoundError):
         store.read("numbers")

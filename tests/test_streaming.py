@@ -50,6 +50,12 @@ def test_a_stream_stopped_within_a_batch_resumes_exactly(spark, awkward_dir, sto
     assert_same_rows(rows_of(job(spark, awkward_dir, store.root)), sql_rows(plain_sql(job.__name__), awkward_dir))
 
 
+@pytest.mark.parametrize("job", [volume.stream_sliding_volume, tickets.stream_feed_dedup], ids=lambda job: job.__name__)
+def test_compacting_between_batches_counts_nothing_twice(spark, awkward_dir, monkeypatch, job):
+    monkeypatch.setattr("vigia.sources.store.PARTS_TO_COMPACT", 2)
+    assert_same_rows(rows_of(job(spark, awkward_dir)), sql_rows(plain_sql(job.__name__), awkward_dir))
+
+
 def test_a_feed_folder_is_streamed_in_place_in_any_order(spark, awkward_dir, tmp_path, store):
     newest_first = sorted(awkward_tables(seed=1)["incident_feed"], key=lambda change: -change["seq"])
     (tmp_path / "incident_feed.parquet").mkdir()

@@ -4,6 +4,7 @@ import pytest
 
 from tests.support import LOADED, assert_same_rows, at, column, rows_of, ticket
 from vigia.sources.store import Table
+from vigia.sources.tables import read_catalog_table, read_incidents
 from vigia.warehouse import incremental
 from vigia.warehouse.bronze import bronze_csv_load, read_export_files
 from vigia.warehouse.publishing import (
@@ -45,6 +46,13 @@ def test_rejected_records_keep_their_place_and_reason(spark, tables, store):
     }
 
 
+def test_a_catalog_table_is_read_in_the_declared_types(spark, awkward_dir):
+    incidents = read_incidents(spark, awkward_dir)
+    as_text = [incidents[name].cast("string").alias(name.upper()) for name in reversed(incidents.columns)]
+    incidents.select(as_text).createOrReplaceTempView("foreign_incidents")
+    assert_same_rows(rows_of(read_catalog_table(spark, "foreign_incidents", "incidents")), rows_of(incidents))
+
+
 def test_export_files_are_read_by_position(spark, tmp_path):
     record = 'INC1;;;;;;;2025-12-01 10:00:00;2025-02-30 10:00:00;;12;;"duas\nlinhas; ""citadas""";;;;;;SIM'
     (tmp_path / "export.csv").write_text(";".join(DISPLAY_NAMES[:19]) + f"\n{record}\n", encoding="utf-8-sig")

@@ -152,7 +152,7 @@ def compare_duration_models(silver: DataFrame) -> DataFrame:
     estimators = {
         "linear": LinearRegression(),
         "floresta": forest(),
-        "boosting": GBTRegressor(maxIter=100, maxDepth=3, stepSize=0.05, checkpointInterval=6, seed=SEED),
+        "boosting": GBTRegressor(maxIter=100, maxDepth=3, stepSize=0.05, seed=SEED),
     }
     names, examples = ["media", *estimators], duration_examples(silver)
     models = DurationModels.fit(examples.where(IS_TRAINING), estimators)

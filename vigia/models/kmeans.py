@@ -32,6 +32,11 @@ def with_sparse_vector(points: DataFrame, dimensions: int) -> DataFrame:
     return points.withColumn("features", F.from_json(as_json, StructType().add("vector", VectorUDT()))["vector"])
 
 
+def _cost(model: KMeansModel) -> float:
+    """To nine digits, so that rounding noise never decides between starts that found the same clusters."""
+    return float(f"{model.summary.trainingCost:.9g}")
+
+
 def fit_kmeans(points: DataFrame, k: int, starts: int = 1, init: str = "k-means||") -> KMeansModel:
     """The tightest of several starts, each run to convergence; its predictions are called ``cluster``.
 
@@ -47,7 +52,7 @@ def fit_kmeans(points: DataFrame, k: int, starts: int = 1, init: str = "k-means|
     seeds = count(SEED)
     for _ in range(MAX_ATTEMPTS):
         models = side_by_side(points.sparkSession, [partial(fit, next(seeds)) for _ in range(starts)])
-        best = min(models, key=lambda model: model.summary.trainingCost)
-        if best.summary.trainingCost < 1e-9 or np.count_nonzero(best.summary.clusterSizes) == k:
+        best = min(models, key=_cost)
+        if _cost(best) < 1e-9 or np.count_nonzero(best.summary.clusterSizes) == k:
             break
     return best

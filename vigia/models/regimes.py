@@ -3,6 +3,7 @@
 from functools import partial
 
 import numpy as np
+from pyspark.ml.clustering import KMeansModel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -56,6 +57,12 @@ def name_clusters(assigned: DataFrame) -> dict[int, str]:
     return {profile.cluster: name for profile, name in zip([largest, *others], REGIME_NAMES)}
 
 
+def _nearest_regime(silver: DataFrame, space: AttributeSpace, model: KMeansModel, names: dict[int, str]) -> DataFrame:
+    points = space.encode(with_attributes(silver, space.kept).select("numero", *ATTRIBUTES))
+    assigned = model.transform(with_sparse_vector(points, space.dimensions))
+    return assigned.withColumn("cluster_nome", lookup("cluster", names))
+
+
 def _assign_regimes(silver: DataFrame, store: Store) -> DataFrame:
     space, points = distinct_points(silver)
     if not space.dimensions:
@@ -66,10 +73,9 @@ def _assign_regimes(silver: DataFrame, store: Store) -> DataFrame:
     shapes, names = side_by_side(
         store.spark, [lambda: ClusterShapes.of(assigned, space.dimensions), lambda: name_clusters(assigned)]
     )
-    space.save(store, MODEL_NAME, {"centros": model}, names=names)
-    incidents = on_all_cores(with_attributes(silver, space.kept).select("numero", *ATTRIBUTES))
-    fitted = shapes.with_fit(model.transform(with_sparse_vector(space.encode(incidents), space.dimensions)))
-    return fitted.select("numero", "cluster", lookup("cluster", names).alias("cluster_nome"), "distancia")
+    space.save(store, MODEL_NAME, {"centros": model}, names=list(names.items()))
+    fitted = shapes.with_fit(_nearest_regime(on_all_cores(silver), space, model, names))
+    return fitted.select("numero", "cluster", "cluster_nome", "distancia")
 
 
 def cluster_regimes(silver: DataFrame, store: Store) -> DataFrame:
@@ -93,6 +99,13 @@ def regime_clustering(spark: SparkSession, data_dir: str, out_dir: str | None =
     return cluster_regimes(read_silver(spark, data_dir), Store(spark, out_dir))
 
 
+def apply_regime_clusters(silver: DataFrame, store: Store) -> DataFrame:
+    """``numero``, ``cluster`` and ``cluster_nome`` of later silver rows, by the stored clustering."""
+    space, names = AttributeSpace.load(store, MODEL_NAME), dict(store.notes(MODEL_NAME)["names"])
+    model = KMeansModel.load(f"{store.location(MODEL_NAME)}/centros")
+    return _nearest_regime(silver, space, model, names).select("numero", "cluster", "cluster_nome")
+
+
 def compare_cluster_counts(silver: DataFrame) -> DataFrame:
     spark = silver.sparkSession
     space, points = distinct_points(silver)

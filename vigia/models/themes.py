@@ -132,6 +132,14 @@ def text_theme_clustering(spark: SparkSession, data_dir: str, out_dir: str | Non
     return cluster_themes(read_incidents(spark, data_dir), Store(spark, out_dir))
 
 
+def apply_title_clusters(incidents: DataFrame, store: Store) -> DataFrame:
+    """``numero`` and ``cluster`` of later incidents whose title has a meaningful word, by the stored clustering."""
+    location, representation = store.location(MODEL_NAME), REPRESENTATIONS[store.notes(MODEL_NAME)["config"]]
+    vocabulary, model = store.spark.read.parquet(f"{location}/vocabulario"), KMeansModel.load(f"{location}/centros")
+    vectors = vectorise(documents(incidents).withColumn("peso", F.lit(1)), representation, vocabulary)
+    return model.transform(with_sparse_vector(vectors, vocabulary.count())).select("numero", "cluster")
+
+
 def text_cluster_grid_selection(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score twelve ways of clustering the titles on three quality measures, and pick one.
 

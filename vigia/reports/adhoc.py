@@ -5,7 +5,9 @@ from functools import reduce
 from pyspark.errors import ParseException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType
 
+from vigia.operators.ranking import top
 from vigia.reports.base import read_base
 from vigia.reports.forecast_accuracy import with_actuals
 from vigia.session import small_table
@@ -47,6 +49,10 @@ OVERVIEW = """
     LEFT JOIN previsao_duracao USING (numero)
     GROUP BY regime, tema"""
 
+# What is charted when no statement is given, and how many bars a chart has.
+VIOLATIONS_BY_PRODUCT = "SELECT produto, kpi_violado FROM incidentes"
+CHART_BARS = 15
+
 # Parts of a plan by which a query could run a shell command or any Java method.
 _SIDE_EFFECTS = ("logical.ScriptTransformation", "expressions.CallMethodViaReflection", "expressions.TryReflect")
 
@@ -111,3 +117,22 @@ def adhoc_sql_console(spark: SparkSession, data_dir: str, statement: str = OVERV
     """
     register_views(spark, data_dir)
     return run_read_only(spark, statement)
+
+
+def largest_bars(answer: DataFrame) -> DataFrame:
+    is_number = [isinstance(field.dataType, NumericType) for field in answer.schema]
+    if all(is_number):
+        raise ValueError("A chart needs a column of labels, but the answer holds only numbers.")
+    label = answer[is_number.index(False)].cast("string")
+    height = F.sum(answer[is_number.index(True)]) if any(is_number) else F.count("*")
+    bars = answer.where(label.isNotNull()).groupBy(label.alias("rotulo")).agg(height.cast("double").alias("valor"))
+    return top(bars, CHART_BARS, [F.desc("valor"), "rotulo"])
+
+
+def adhoc_sql_chart(spark: SparkSession, data_dir: str, statement: str = VIOLATIONS_BY_PRODUCT) -> DataFrame:
+    """Reduce the answer to an analyst's SQL, however long, to the fifteen largest bars of a chart.
+
+    The answer's first column that is not a number gives the labels. Its first numeric column is summed per label,
+    and without one the rows are counted.
+    """
+    return largest_bars(adhoc_sql_console(spark, data_dir, statement))

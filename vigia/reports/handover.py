@@ -21,21 +21,29 @@ FORECAST_SLACK = 5
 FORECAST_SLACK_PCT = 10
 
 
+def _shift_end(code: Column) -> Column:
+    return shift_start(F.to_date("aberto"), code + 1)
+
+
+def _is_open_at(moment: Column) -> Column:
+    return F.isnull("resolvido") | (F.col("resolvido") > moment)
+
+
 def still_open(base: DataFrame) -> DataFrame:
     """One row per incident and shift of its opening day at whose end it was unresolved."""
-    age = seconds_between("aberto", "shift_end")
+    first_shift, age = shift_code("aberto"), seconds_between("aberto", "shift_end")
     used = percent(age, 3600 * F.col("limite_h"))
     return (
-        base.where("aberto IS NOT NULL")
-        .withColumn("shift", F.explode(shift_codes(first=shift_code("aberto"))))
-        .withColumn("shift_end", shift_start(F.to_date("aberto"), F.col("shift") + 1))
-        .where("resolvido IS NULL OR resolvido > shift_end")
+        base.where(F.isnotnull("aberto") & _is_open_at(_shift_end(first_shift)))
+        .withColumn("shift", F.explode(shift_codes(first_shift)))
+        .withColumn("shift_end", _shift_end(F.col("shift")))
+        .where(_is_open_at(F.col("shift_end")))
         .select(
             opening_day(),
             shift_name("shift").alias("turno"),
             "numero",
             "grupo_designado",
-            (F.col("shift") > shift_code("aberto")).alias("herdado"),
+            (F.col("shift") > first_shift).alias("herdado"),
             (age / 3600).alias("idade_h"),
             used.alias("prazo_pct"),
             deadline_state(used).alias("situacao"),

@@ -14,11 +14,11 @@ from vigia.functions.incident import (
     names_something,
 )
 from vigia.functions.strings import read_brazilian_number, show_brazilian_number
-from vigia.operators.grids import by_dimension
+from vigia.operators.grids import by_dimension, fill_cells
 from vigia.operators.joins import broadcast_if_small
 from vigia.operators.metrics import alert_measures
 from vigia.operators.quantiles import exact_quantiles
-from vigia.operators.ranking import with_position, with_running_sums
+from vigia.operators.ranking import all_rows, with_position, with_running_sums
 from vigia.reports.base import read_base
 from vigia.session import checkpoint
 from vigia.sources.logs import read_risk_scores
@@ -28,6 +28,7 @@ from vigia.warehouse.silver import read_silver
 ALERT_THRESHOLDS_PCT = (20, 30, 40, 75)
 CALIBRATION_CUTS_PCT = (0, 10, 25, 50, 75, 90, 100)
 CURVE_POINTS = 200
+HISTOGRAM_STEP_PCT = 5
 
 # A load wrote fractions, not percentages, if more than this share of its values is at most 1.
 FRACTION_SHARE_PCT = 90
@@ -67,6 +68,27 @@ def risk_score_normalise(spark: SparkSession, data_dir: str) -> DataFrame:
     return normalise_scores(read_table(spark, data_dir, "risk_log"))
 
 
+def score_histogram(scores: DataFrame) -> DataFrame:
+    step = HISTOGRAM_STEP_PCT
+    last_start, settled = F.lit(100 - step), F.round(100 * F.col("probabilidade"), 6)
+    start = F.least(step * F.floor(settled / step), last_start).cast("int")
+    counts = scores.groupBy(start.alias("de_pct")).agg(F.count("*").alias("incidentes"))
+    return fill_cells(counts, [], "de_pct", F.sequence(F.lit(0), last_start, F.lit(step))).select(
+        "de_pct",
+        (F.col("de_pct") + step).alias("ate_pct"),
+        "incidentes",
+        percent("incidentes", F.sum("incidentes").over(all_rows())).alias("pct"),
+    )
+
+
+def risk_score_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show how the current scores are spread, to notice a drifting model before any outcome is known.
+
+    Twenty equal bins, empty ones included, each from ``de_pct`` up to ``ate_pct``; the last also takes 100%.
+    """
+    return score_histogram(read_risk_scores(spark, data_dir))
+
+
 def work_queue(base: DataFrame, scores: DataFrame) -> DataFrame:
     details = ["prio", "grupo_designado", "produto", "aberto", "turno"]
     queue = with_position(scores, riskiest_first()).join(base.select("numero", *details), "numero", "left")

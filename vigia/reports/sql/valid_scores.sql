@@ -1,2 +1,4 @@
 -- The current risk score of each ticket, where it is a probability.
-SELECT numero, probabilidade AS p FROM current_rows(risk_log) WHERE probabilidade BETWEEN 0 AND 1
+-- Parquet statistics ignore NaN, so a range test alone may be optimised away and let it through.
+SELECT numero, probabilidade AS p FROM current_rows(risk_log)
+WHERE isfinite(probabilidade) AND probabilidade BETWEEN 0 AND 1

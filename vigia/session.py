@@ -21,7 +21,10 @@ SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     # Split a hot join key even where that costs the following step a shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Ticket numbers share long prefixes and sort slowly, so join by hashing where the partitions allow it.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     "spark.checkpoint.compress": "true",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording the Python call site of each column makes building a plan several times slower.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
@@ -86,12 +89,12 @@ def spread(rows: DataFrame, *keys: str, tasks_per_core: int = 1) -> DataFrame:
 
 
 def on_all_cores(scan: DataFrame) -> DataFrame:
-    """Deal out the incidents of a ``scan`` with fewer splits than there are cores, ahead of costly per-row work.
+    """Deal out the incidents of a ``scan`` whose splits would leave most cores idle, ahead of costly per-row work.
 
     A large table has splits enough and is not shuffled.
     """
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan if scan.select().rdd.getNumPartitions() >= cores else scan.repartition(cores, "numero")
+    return scan if 2 * scan.select().rdd.getNumPartitions() >= cores else scan.repartition(cores, "numero")
 
 
 def side_by_side(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:

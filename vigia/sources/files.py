@@ -18,9 +18,6 @@ class Folder:
     def _child(self, name: str):
         return self._path_class(self._root, name)
 
-    def is_file(self) -> bool:
-        return self._system.getFileStatus(self._root).isFile()
-
     def has(self, name: str) -> bool:
         return self._system.exists(self._child(name))
 

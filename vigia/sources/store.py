@@ -7,6 +7,7 @@ A table has one writer at a time.
 """
 
 import uuid
+from collections import Counter
 from collections.abc import Collection
 from dataclasses import dataclass
 from typing import Self
@@ -21,8 +22,14 @@ from vigia.sources.files import Folder
 
 _COMMIT = "_commit.json"
 _PARTITION = "particao"
+
+# A write to more partitions than this first brings each partition's rows to a few tasks.
+_FEW_PARTITIONS = 4
 _WRITERS_PER_PARTITION = 16
 
+# Every append adds a part to the partitions it touches. From this many on they are worth merging.
+PARTS_TO_COMPACT = 50
+
 # RFC 4180 quoting with text kept as it is. Null is an empty field and the empty text is "".
 CSV_FORMAT = {
     "header": True,
@@ -145,25 +152,32 @@ class Table:
         return self._scan(parts, schema)
 
     def replace(self, rows: DataFrame, **notes) -> None:
-        self._write(rows, [], notes)
+        self._write(rows, None, [], notes)
 
-    def append(self, rows: DataFrame, **notes) -> None:
-        self._write(rows, self.parts(), notes)
+    def append(self, rows: DataFrame, partitions: Collection[str] | None = None, **notes) -> None:
+        """Add ``rows``. Naming the ``partitions`` in which they lie saves a pass over them."""
+        self._write(rows, partitions, self.parts(), notes)
 
     def replace_partitions(self, rows: DataFrame, partitions: Collection[str], **notes) -> None:
         """Put ``rows`` in place of ``partitions``; one that gets no rows disappears."""
-        self._write(rows, [part for part in self.parts() if _partition_of(part) not in partitions], notes)
+        self._write(rows, partitions, [part for part in self.parts() if _partition_of(part) not in partitions], notes)
+
+    def compact(self) -> None:
+        """Rewrite each partition that has grown to many parts as a single one. No row changes."""
+        parts = Counter(map(_partition_of, self.parts()))
+        if crowded := {partition for partition, count in parts.items() if count >= PARTS_TO_COMPACT}:
+            self.replace_partitions(self.read(crowded), crowded, **self.notes())
 
     def _scan(self, folders: Collection[str], schema: StructType) -> DataFrame:
         return self.spark.read.schema(schema).parquet(*(f"{self.path}/{name}" for name in folders))
 
-    def _write(self, rows: DataFrame, kept: list[str], notes: dict) -> None:
+    def _write(self, rows: DataFrame, partitions: Collection[str] | None, kept: list[str], notes: dict) -> None:
         version = self._versions.unused()
-        parts = kept + self._write_files(rows, version)
+        parts = kept + self._write_files(rows, partitions, version)
         packed = self.partitioning is not None and self.partitioning.packed
         self._versions.commit(version, schema=rows.schema.jsonValue(), parts=parts, packed=packed, notes=notes)
 
-    def _write_files(self, rows: DataFrame, version: str) -> list[str]:
+    def _write_files(self, rows: DataFrame, partitions: Collection[str] | None, version: str) -> list[str]:
         target = f"{self.path}/{version}"
         if self.partitioning is None:
             rows.write.parquet(target)
@@ -173,7 +187,9 @@ class Table:
             rows.withColumn(_PARTITION, part).write.parquet(target)
             written = self._scan([version], StructType().add(_PARTITION, "string")).distinct()
             return sorted(row[0] for row in written.collect())
-        _gathered(rows.withColumn(_PARTITION, self.partitioning.name())).write.partitionBy(_PARTITION).parquet(target)
+        touched = self.partitioning.touched_by(rows) if partitions is None else partitions
+        tagged = rows.withColumn(_PARTITION, self.partitioning.name())
+        (_gathered(tagged) if len(touched) > _FEW_PARTITIONS else tagged).write.partitionBy(_PARTITION).parquet(target)
         names = self._versions.folder.names(version)
         return [f"{version}/{name}" for name in names if name.startswith(_PARTITION)]
 

@@ -1,6 +1,7 @@
 """The input tables and their declared schemas."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 # The fields of an incident as the ticket system exports them, in order.
 INCIDENT_FIELDS = {
@@ -63,5 +64,10 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(ddl(SCHEMAS[name])).parquet(table_path(data_dir, name))
 
 
+def read_catalog_table(spark: SparkSession, table: str, name: str) -> DataFrame:
+    """Read the input ``name`` from a table or view of any catalog, such as a database's, in its declared types."""
+    return spark.table(table).select(*(F.col(field).cast(kind).alias(field) for field, kind in SCHEMAS[name].items()))
+
+
 def read_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "incidents")

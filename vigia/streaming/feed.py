@@ -18,11 +18,13 @@ from vigia.sources.tables import SCHEMAS, ddl, read_table, table_path
 # Applies one batch of changes to the tables in a store. Applying a batch again must change nothing.
 Update = Callable[[DataFrame, Store], None]
 
+# A backlog is worked off in at least this many batches, so that a stop never costs all of the work.
 CATCH_UP_BATCHES = 3
+MAX_FILES_PER_BATCH = 10_000
 
 
 def follow_feed(
-    landing_dir: str, store: Store, update: Update, files_per_batch: int = 1000, every: str | None = None
+    landing_dir: str, store: Store, update: Update, files_per_batch: int = MAX_FILES_PER_BATCH, every: str | None = None
 ) -> StreamingQuery:
     """Apply the Parquet files in ``landing_dir`` batch by batch, resuming from the progress saved in ``store``.
 
@@ -37,15 +39,14 @@ def follow_feed(
 def _landing(spark: SparkSession, data_dir: str, store: Store) -> tuple[str, int]:
     """Where to stream the feed table from, and how many files make a batch.
 
-    A folder is streamed in place. A single file is first cut into deliveries by extraction time.
+    A folder of deliveries is streamed in place. One or two files are first cut up by extraction time.
     """
     path, feed = table_path(data_dir, "incident_feed"), read_table(spark, data_dir, "incident_feed")
-    source = Folder(spark, path)
-    if not source.is_file():
-        return path, max(ceil(len(feed.inputFiles()) / CATCH_UP_BATCHES), 1)
-    deliveries = store.table("entregas")
-    if deliveries.notes().get("source") != source.fingerprint():
-        deliveries.replace(feed.repartitionByRange(CATCH_UP_BATCHES, "extraido_em", "seq"), source=source.fingerprint())
+    if (files := len(feed.inputFiles())) >= CATCH_UP_BATCHES:
+        return path, min(ceil(files / CATCH_UP_BATCHES), MAX_FILES_PER_BATCH)
+    deliveries, source = store.table("entregas"), Folder(spark, path).fingerprint()
+    if deliveries.notes().get("source") != source:
+        deliveries.replace(feed.repartitionByRange(CATCH_UP_BATCHES, "extraido_em", "seq"), source=source)
     return f"{deliveries.path}/v*", 1
 
 
@@ -53,6 +54,3 @@ def catch_up(spark: SparkSession, data_dir: str, store: Store, update: Update) -
     """Stream all of the feed table that ``store`` has not seen yet, and wait until that is done."""
     landing_dir, files_per_batch = _landing(spark, data_dir, store)
     follow_feed(landing_dir, store, update, files_per_batch).awaitTermination()
-    if not Folder(spark, store.path("progresso")).names("commits"):
-        # A feed without files starts no batch, but readers still expect the tables.
-        update(read_table(spark, data_dir, "incident_feed").limit(0), store)

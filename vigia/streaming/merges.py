@@ -3,6 +3,7 @@
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from vigia.operators.ranking import newest
 from vigia.sources.store import Partitioning, Table
@@ -10,6 +11,9 @@ from vigia.sources.store import Partitioning, Table
 # Change numbers only rise, so new changes and their repeats lie in the last few ranges.
 CHANGE_RANGES = Partitioning("pmod(seq div 10000000, 4096)")
 
+# Turns a table and rows that are new to it into new content for some of its partitions.
+Fold = Callable[[Table, DataFrame], tuple[DataFrame, set[str]]]
+
 
 def upsert_newest(table: Table, versions: DataFrame) -> set[str]:
     """Keep the version with the greatest ``seq`` per ``numero``; return the partitions that were rewritten."""
@@ -21,18 +25,22 @@ def upsert_newest(table: Table, versions: DataFrame) -> set[str]:
 
 
 def append_unseen(table: Table, rows: DataFrame, key: list[str]) -> None:
-    """Append one row per ``key`` that the table does not hold yet."""
-    unseen = rows.dropDuplicates(key)
+    """Append one row per ``key`` that the table does not hold yet. Rows with an equal key must be copies."""
+    unseen, touched = rows.distinct(), table.partitioning.touched_by(rows)
     if table.exists():
-        unseen = unseen.join(table.read(table.partitioning.touched_by(rows)), key, "left_anti")
-    table.append(unseen.select(rows.columns))
+        unseen = unseen.join(table.read(touched), key, "left_anti")
+    table.append(unseen.select(rows.columns), touched)
+    table.compact()
 
 
-def fold_appended(source: Table, target: Table, fold: Callable[[DataFrame], tuple[DataFrame, set[str]]]) -> None:
-    """Fold each row appended to ``source`` into ``target`` exactly once.
+def fold_unseen(rows: DataFrame, seen: Table, target: Table, fold: Fold) -> None:
+    """Fold each distinct row into ``target`` exactly once, in however many batches it comes.
 
-    ``fold`` turns the new rows into new content for some partitions of ``target``. How far ``source`` has
-    been read is committed together with that content, so a stop between the two tables loses nothing.
+    New rows are first appended to ``seen``, stamped with the version they follow. How far ``seen`` has been
+    folded is committed together with the new content of ``target``, so a stop between the two loses nothing.
     """
-    rows, partitions = fold(source.read(after=target.notes().get("folded_up_to", "")))
-    target.replace_partitions(rows, partitions, folded_up_to=source.version())
+    stamped = rows.withColumn("apos_versao", F.lit(seen.version() if seen.exists() else ""))
+    append_unseen(seen, stamped, rows.columns)
+    folded = target.notes().get("folded_up_to", "")
+    content, partitions = fold(target, seen.read(after=folded).where(F.col("apos_versao") >= folded))
+    target.replace_partitions(content, partitions, folded_up_to=seen.version())

@@ -13,7 +13,7 @@ from vigia.operators.timelines import merge_storms, storm_pieces, with_item
 from vigia.session import checkpoint
 from vigia.sources.store import Partitioning, Store, Table
 from vigia.streaming.feed import catch_up
-from vigia.streaming.merges import append_unseen, fold_appended
+from vigia.streaming.merges import fold_unseen
 from vigia.warehouse.incremental import TICKET_RANGES
 
 WINDOW = "60 minutes"
@@ -22,10 +22,8 @@ SLIDE = "15 minutes"
 STORM_WEEKS = Partitioning("unix_date(date(fim)) div 7")
 
 
-def _remember(openings: DataFrame, store: Store) -> Table:
-    counted = store.table("aberturas", TICKET_RANGES)
-    append_unseen(counted, openings, openings.columns)
-    return counted
+def _counted_openings(store: Store) -> Table:
+    return store.table("aberturas", TICKET_RANGES)
 
 
 def _counted_into(counts: Table, periods: DataFrame, measure: str) -> tuple[DataFrame, set[str]]:
@@ -36,15 +34,15 @@ def _counted_into(counts: Table, periods: DataFrame, measure: str) -> tuple[Data
     return increments.groupBy(periods.columns).agg(F.sum(measure).alias(measure)), counts.partitions()
 
 
-def _shifts_of(openings: DataFrame) -> DataFrame:
-    return openings.select("inicio", shift_name(shift_code("inicio")).alias("turno"))
+def _add_to_shifts(counts: Table, openings: DataFrame) -> tuple[DataFrame, set[str]]:
+    shifts = openings.select("inicio", shift_name(shift_code("inicio")).alias("turno"))
+    return _counted_into(counts, shifts, "incidentes")
 
 
 def update_shift_counts(changes: DataFrame, store: Store) -> None:
     start = shift_start(F.to_date("aberto"), shift_code("aberto"))
-    counted = _remember(changes.where("aberto IS NOT NULL").select("numero", start.alias("inicio")), store)
-    counts = store.table("contagens")
-    fold_appended(counted, counts, lambda openings: _counted_into(counts, _shifts_of(openings), "incidentes"))
+    openings = changes.where("aberto IS NOT NULL").select("numero", start.alias("inicio"))
+    fold_unseen(openings, _counted_openings(store), store.table("contagens"), _add_to_shifts)
 
 
 def stream_shift_counts(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -58,14 +56,14 @@ def stream_shift_counts(spark: SparkSession, data_dir: str, out_dir: str | None
     return store.read("contagens")
 
 
-def _windows_of(openings: DataFrame) -> DataFrame:
-    return openings.select(F.window("aberto", WINDOW, SLIDE)).selectExpr("window.start AS inicio", "window.end AS fim")
+def _add_to_hours(counts: Table, openings: DataFrame) -> tuple[DataFrame, set[str]]:
+    hours = openings.select(F.window("aberto", WINDOW, SLIDE)).selectExpr("window.start AS inicio", "window.end AS fim")
+    return _counted_into(counts, hours, "aberturas")
 
 
 def update_sliding_volume(changes: DataFrame, store: Store) -> None:
-    counted = _remember(changes.where("aberto IS NOT NULL").select("numero", "aberto"), store)
-    counts = store.table("contagens")
-    fold_appended(counted, counts, lambda openings: _counted_into(counts, _windows_of(openings), "aberturas"))
+    openings = changes.where("aberto IS NOT NULL").select("numero", "aberto")
+    fold_unseen(openings, _counted_openings(store), store.table("contagens"), _add_to_hours)
 
 
 def stream_sliding_volume(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -85,13 +83,13 @@ def _extended_storms(storms: Table, openings: DataFrame) -> tuple[DataFrame, set
     reach = pieces.agg((F.min("inicio") - interval(minutes=STORM_GAP_MINUTES)).alias("fim"))
     first_week = reach.selectExpr(STORM_WEEKS.expression).first()[0]
     weeks = {week for week in storms.partitions() if first_week is not None and int(week) >= first_week}
-    return merge_storms(pieces.union(storms.read(weeks)) if weeks else pieces), weeks
+    merged = merge_storms(pieces.union(storms.read(weeks)) if weeks else pieces)
+    return merged, weeks | STORM_WEEKS.touched_by(pieces)
 
 
 def update_storms(changes: DataFrame, store: Store) -> None:
-    counted = _remember(with_item(changes).select("numero", "item", "aberto"), store)
-    storms = store.table("tempestades", STORM_WEEKS)
-    fold_appended(counted, storms, lambda openings: _extended_storms(storms, openings))
+    openings = with_item(changes).select("numero", "item", "aberto")
+    fold_unseen(openings, _counted_openings(store), store.table("tempestades", STORM_WEEKS), _extended_storms)
 
 
 def stream_alert_storms(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
