@@ -126,21 +126,23 @@ class AttributeSpace:
 
     def encode(self, attributes: DataFrame) -> DataFrame:
         """Add each row's sparse point as ``indices`` and ``valores``. Null and unseen values add no entry."""
-        entries = {
-            name: F.struct(F.lit(index).alias("indice"), (F.col(name) / deviation).alias("valor"))
-            for name, _, _, deviation, index in self._numeric_axes
-        }
+        indices, values = {}, {}
+        for axis in self._numeric_axes:
+            indices[axis.atributo] = F.array(F.lit(axis.indice))
+            values[axis.atributo] = F.array(F.col(axis.atributo) / axis.desvio)
         # All attributes join the same table, so that Spark needs to broadcast or shuffle it only once.
-        lookup = self.varying_axes.selectExpr("atributo || '=' || valor", "struct(indice, 1 / desvio AS valor)")
+        entries = self.varying_axes.selectExpr("atributo || '=' || valor", "array(indice)", "array(1 / desvio)")
         encoded = attributes
         for name in TEXT_ATTRIBUTES:
-            entries[name] = F.col(f"{name}_axis")
             keyed = encoded.withColumn("_axis", F.concat(F.lit(f"{name}="), name))
-            encoded = keyed.join(lookup.toDF("_axis", f"{name}_axis"), "_axis", "left")
+            encoded = keyed.join(entries.toDF("_axis", f"{name}_index", f"{name}_value"), "_axis", "left")
+            indices[name], values[name] = F.nvl(f"{name}_index", F.array()), F.nvl(f"{name}_value", F.array())
         # Axes are numbered in the order of the attributes' names, and a sparse vector needs rising indices.
-        point = F.array_compact(F.array(*(entries[name] for name in sorted(entries))))
-        arrays = [F.col("point.indice").alias("indices"), F.col("point.valor").alias("valores")]
-        return encoded.withColumn("point", point).select(*attributes.columns, *arrays)
+        return encoded.select(
+            *attributes.columns,
+            F.concat(*(indices[name] for name in sorted(indices))).alias("indices"),
+            F.concat(*(values[name] for name in sorted(values))).alias("valores"),
+        )
 
 
 def feature_scaling(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

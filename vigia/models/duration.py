@@ -19,10 +19,11 @@ from vigia.functions.expressions import lookup, or_zero, percent_where
 from vigia.functions.incident import holdout
 from vigia.models.encoding import TargetCodes, fold, with_feature_vector
 from vigia.models.training import IS_TEST, IS_TRAINING, for_many_passes
+from vigia.operators.joins import join_popular
 from vigia.operators.metrics import error_measures
 from vigia.operators.quantiles import exact_quantiles
 from vigia.operators.ranking import top
-from vigia.session import on_all_cores, side_by_side
+from vigia.session import side_by_side, spread
 from vigia.sources.store import Store
 from vigia.warehouse.silver import read_silver
 
@@ -93,11 +94,17 @@ class DurationModels:
         store.save_model(MODEL_NAME, parts, mean=self.mean, names=self.names)
 
     def predict(self, silver: DataFrame) -> DataFrame:
-        """Add one column of predicted logarithms per regressor to silver rows that have an opening time."""
+        """Add one column of predicted logarithms per regressor to silver rows that have an opening time.
+
+        Inputs take far fewer combinations than there are incidents, so each goes through the trees only once.
+        """
         if not self.regressors.stages:
             return silver.withColumns(dict.fromkeys(self.names, F.lit(self.mean)))
-        predicted = self.regressors.transform(with_feature_vector(self.codes.encode(silver, _numeric_inputs())))
-        return predicted.select(*silver.columns, *((F.col(name) + self.mean).alias(name) for name in self.names))
+        encoded = self.codes.encode(silver, _numeric_inputs())
+        combinations = with_feature_vector(spread(encoded.select("inputs").distinct(), "inputs"))
+        logarithms = [(F.col(name) + self.mean).alias(name) for name in self.names]
+        predicted = self.regressors.transform(combinations).select("inputs", *logarithms)
+        return join_popular(encoded, predicted, "inputs").drop("inputs")
 
 
 def duration_examples(silver: DataFrame) -> DataFrame:
@@ -120,8 +127,9 @@ def prediction_errors(tested: DataFrame) -> DataFrame:
 
 def predict_durations(silver: DataFrame, store: Store) -> DataFrame:
     """Train and store the forest, predict all incidents in seconds, and report and export the held-out ones."""
-    model = DurationModels.fit(duration_examples(silver).where(IS_TRAINING), {"floresta": forest()})
-    predicted = model.predict(duration_examples(on_all_cores(silver))).selectExpr(
+    examples = duration_examples(silver)
+    model = DurationModels.fit(examples.where(IS_TRAINING), {"floresta": forest()})
+    predicted = model.predict(examples).selectExpr(
         "numero", "duracao AS duracao_real", "conjunto", "greatest(expm1(floresta), 0) AS duracao_prevista"
     )
     predictions, _ = side_by_side(

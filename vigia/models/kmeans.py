@@ -5,14 +5,13 @@ from itertools import count
 from threading import Semaphore
 
 import numpy as np
+import pyarrow as pa
 from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from vigia.domain import SEED
-from vigia.functions.expressions import named
 from vigia.session import side_by_side
 
 MAX_ITERATIONS = 300
@@ -25,11 +24,15 @@ _FITS_AT_ONCE = Semaphore(6)
 def with_sparse_vector(points: DataFrame, dimensions: int) -> DataFrame:
     """Add ``indices`` and ``valores`` as the MLlib vector ``features``.
 
-    Its JSON form is the one way to build a sparse vector without leaving the JVM.
+    No built-in function makes a sparse vector, but in Arrow it is a plain struct that only needs its type declared.
     """
-    parts = {"type": F.lit(0), "size": F.lit(dimensions or 1), "indices": F.col("indices"), "values": F.col("valores")}
-    as_json = F.to_json(F.struct(F.struct(*named(parts)).alias("vector")))
-    return points.withColumn("features", F.from_json(as_json, StructType().add("vector", VectorUDT()))["vector"])
+
+    @F.arrow_udf(VectorUDT())
+    def as_vector(parts: pa.Array) -> pa.Array:
+        return parts
+
+    header = [F.lit(0).cast("tinyint").alias("type"), F.lit(max(dimensions, 1)).alias("size")]
+    return points.withColumn("features", as_vector(F.struct(*header, "indices", F.col("valores").alias("values"))))
 
 
 def _cost(model: KMeansModel) -> float:

@@ -15,7 +15,8 @@ _SALTS = 1024
 def fits_broadcast(rows: DataFrame) -> Column:
     """Aggregate: whether a group of ``rows`` is small enough to be sent to every executor."""
     texts = [or_zero(F.octet_length(name)) for name, kind in rows.dtypes if kind == "string"]
-    row_bytes = sum(texts, F.lit(_BYTES_PER_FIELD * len(rows.columns)))
+    numbers = [8 * or_zero(F.array_size(name)) for name, kind in rows.dtypes if kind == "array<double>"]
+    row_bytes = sum(texts + numbers, F.lit(_BYTES_PER_FIELD * len(rows.columns)))
     return or_zero(F.sum(row_bytes)) <= BROADCAST_LIMIT_BYTES
 
 

@@ -2,16 +2,19 @@
 
 Alerts repeat the same title very many times. All work is therefore done once per distinct text, which
 stands for ``peso`` incidents and is identified by the smallest ticket number among them. MLlib's
-vectorisers cannot weigh rows that way, so terms are counted with plain aggregations.
+vectorisers can neither weigh rows that way nor damp repeated terms, so they are not used.
 """
 
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from vigia.functions.expressions import computed_once
+from vigia.functions.expressions import one_row_each
 from vigia.operators.ranking import top
 from vigia.session import checkpoint, spread
 from vigia.text.cleaning import with_clean_words
@@ -29,27 +32,14 @@ class Representation:
     min_incidents: int = 2
     max_incidents_pct: int = 98
 
-    def term_counts(self, texts: DataFrame, keep: Sequence[str]) -> DataFrame:
-        """Per text, its columns ``keep`` and the ``count`` of each ``termo``.
-
-        Character n-grams stay within padded words. Texts are partitioned before they are cut up, so that
-        neither this nor any later step per text has to shuffle terms.
-        """
-        unit, start, n = F.col("unit"), F.col("start"), F.col("n")
-        units = spread(texts.select(*keep, "texto"), "numero").withColumn("unit", F.split("texto", " "))
-        if self.of_characters:
-            padded = F.concat(F.lit(" "), unit, F.lit(" "))
-            units = units.withColumn("unit", F.explode(unit)).withColumn("unit", padded)
-            length, gram = F.length(unit), unit.substr(start, n)
-        else:
-            length, gram = F.size(unit), F.array_join(F.slice(unit, start, n), " ")
-        return (
-            units.withColumn("n", F.explode(F.sequence(F.lit(self.shortest), F.lit(self.longest))))
-            .where(n <= length)
-            .withColumn("start", F.explode(F.sequence(F.lit(1), length - n + 1)))
-            .groupBy(*keep, gram.alias("termo"))
-            .count()
-        )
+    def _pattern(self, n: int) -> str:
+        """An n-gram inside a lookahead, so that matches may overlap. Character n-grams stay within padded words."""
+        return f"(?=(.[a-z]{{{n - 2}}}.))" if self.of_characters else f" (?=([a-z]++(?: [a-z]++){{{n - 1}}}))"
+
+    def terms(self) -> Column:
+        """All n-grams of the cleaned ``texto``, with their repeats."""
+        padded, lengths = F.concat(F.lit(" "), "texto", F.lit(" ")), range(self.shortest, self.longest + 1)
+        return F.concat(*(F.regexp_extract_all(padded, F.lit(self._pattern(n))) for n in lengths))
 
 
 REPRESENTATIONS = {
@@ -67,23 +57,28 @@ def documents(incidents: DataFrame) -> DataFrame:
 
 def distinct_texts(cleaned: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Merge the ``documents`` of a group whose text is equal; ``descricao`` is the first one's title."""
-    return checkpoint(
-        cleaned.groupBy(*by, "texto").agg(
-            F.count("*").alias("peso"),
-            F.min("numero").alias("numero"),
-            F.min_by("descricao_resumida", "numero").alias("descricao"),
-        )
+    merged = cleaned.groupBy("texto", *by).agg(
+        F.count("*").alias("peso"),
+        F.min("numero").alias("numero"),
+        F.min_by("descricao_resumida", "numero").alias("descricao"),
     )
+    return checkpoint(spread(merged, "numero"))
 
 
 def learn_vocabulary(texts: DataFrame, representation: Representation) -> DataFrame:
     """The most used terms, with their ``indice`` from 0 and their smoothed ``idf``."""
-    incidents, total = F.col("incidents"), F.col("total")
+    weight, incidents, total = F.col("peso"), F.col("incidents"), F.col("total")
+    tallies = [
+        {"counted": F.col("terms"), "occurrences": weight, "incidents": F.lit(0)},
+        {"counted": F.array_distinct("terms"), "occurrences": F.lit(0), "incidents": weight},
+    ]
     usage = (
-        representation.term_counts(texts, ["numero", "peso"])
+        texts.withColumn("terms", representation.terms())
+        .select(one_row_each(tallies))
+        .select(F.explode("counted").alias("termo"), "occurrences", "incidents")
         .groupBy("termo")
-        .agg(F.sum("peso").alias("incidents"), F.sum(F.col("peso") * F.col("count")).alias("occurrences"))
-        .withColumn("total", texts.agg(F.sum("peso")).scalar())
+        .agg(F.sum("occurrences").alias("occurrences"), F.sum(incidents).alias("incidents"))
+        .withColumn("total", texts.agg(F.sum(weight)).scalar())
         .where(incidents >= representation.min_incidents)
         .where(100 * incidents <= representation.max_incidents_pct * total)
     )
@@ -96,17 +91,23 @@ def vectorise(
 ) -> DataFrame:
     """Each text as a sparse vector of length 1 in ``indices`` and ``valores``; empty if no term is known.
 
-    Repeats of a term within a text count logarithmically, so a pasted log does not drown its title.
+    Repeats of a term within a text count logarithmically, so a pasted log does not drown its title. The
+    vocabulary is bounded and travels to the tasks, so no term is ever shuffled.
     """
-    keep, weights = [*by, "numero", "peso"], F.col("entries.weight")
-    entry = F.struct("indice", ((1 + F.ln("count")) * F.col("idf")).alias("weight"))
-    length = F.sqrt(F.aggregate(weights, F.lit(0.0), lambda total, weight: total + weight * weight))
-    scaled = F.transform(weights, lambda weight: weight / F.col("length"))
-    return (
-        representation.term_counts(texts, keep)
-        .join(F.broadcast(vocabulary), "termo", "left")
-        .groupBy(keep)
-        .agg(F.sort_array(F.collect_list(F.when(F.isnotnull("indice"), entry))).alias("entries"))
-        .withColumn("length", computed_once(length))
-        .select(*keep, F.col("entries.indice").alias("indices"), scaled.alias("valores"))
-    )
+    in_order = vocabulary.toArrow().sort_by("indice")
+    shared = texts.sparkSession.sparkContext.broadcast((in_order["termo"].combine_chunks(), in_order["idf"].to_numpy()))
+
+    @F.arrow_udf("struct<indices: array<int>, valores: array<double>>")
+    def weigh(terms: pa.Array) -> pa.Array:
+        known, idf = shared.value
+        index = pc.index_in(terms.flatten(), known).fill_null(-1).to_numpy()
+        text = np.arange(len(terms)).repeat(terms.value_lengths())
+        cells, count = np.unique((text * len(known) + index)[index >= 0], return_counts=True)
+        text, index = np.divmod(cells, len(known))
+        weight = (1 + np.log(count)) * idf[index]
+        weight /= np.sqrt(np.bincount(text, weight**2))[text]
+        starts = pa.array(np.searchsorted(text, np.arange(len(terms) + 1)), pa.int32())
+        arrays = [pa.ListArray.from_arrays(starts, values) for values in (index.astype(np.int32), weight)]
+        return pa.StructArray.from_arrays(arrays, ["indices", "valores"])
+
+    return texts.withColumn("vector", weigh(representation.terms())).select(*by, "numero", "peso", "vector.*")
