@@ -16,11 +16,12 @@ from vigia.domain import HORIZONS
 from vigia.forecasting import learners
 from vigia.forecasting.learners import Candidate, Model
 from vigia.functions.expressions import one_row_each
-from vigia.session import spread
 
 # The learners travel with the tasks, so executors do not need the library installed.
 cloudpickle.register_pickle_by_value(learners)
 
+_MOST_TASKS = 1000
+
 _MODEL_SCHEMA = (
     "intercept double, weights array<double>, depth int, split_features array<int>,"
     " split_values array<double>, leaves array<double>, importances array<double>"
@@ -56,8 +57,9 @@ def fit_models(training: DataFrame, by: Sequence[str], candidates: Mapping[str,
         return pd.DataFrame([dict(zip(keys, key)) | vars(model)])
 
     schema = f"{training.select(keys).schema.toDDL()}, {_MODEL_SCHEMA}"
-    # Fits differ widely in cost, so cores that finish early need further tasks to take.
-    return spread(training, *keys, tasks_per_core=3).groupBy(keys).applyInPandas(fit, schema)
+    # The rows are so few that adaptive execution would run all fits in one task, and fits differ widely in cost.
+    tasks = min(3 * training.sparkSession.sparkContext.defaultParallelism, _MOST_TASKS)
+    return training.repartition(tasks, *keys).groupBy(keys).applyInPandas(fit, schema)
 
 
 def apply_models(

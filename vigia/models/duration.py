@@ -23,7 +23,7 @@ from vigia.operators.joins import join_popular
 from vigia.operators.metrics import error_measures
 from vigia.operators.quantiles import exact_quantiles
 from vigia.operators.ranking import top
-from vigia.session import side_by_side, spread
+from vigia.session import checkpoint, on_all_cores, side_by_side
 from vigia.sources.store import Store
 from vigia.warehouse.silver import read_silver
 
@@ -101,7 +101,7 @@ class DurationModels:
         if not self.regressors.stages:
             return silver.withColumns(dict.fromkeys(self.names, F.lit(self.mean)))
         encoded = self.codes.encode(silver, _numeric_inputs())
-        combinations = with_feature_vector(spread(encoded.select("inputs").distinct(), "inputs"))
+        combinations = with_feature_vector(on_all_cores(checkpoint(encoded.select("inputs").distinct()), "inputs"))
         logarithms = [(F.col(name) + self.mean).alias(name) for name in self.names]
         predicted = self.regressors.transform(combinations).select("inputs", *logarithms)
         return join_popular(encoded, predicted, "inputs").drop("inputs")

@@ -23,6 +23,9 @@ from vigia.text.theme_vectors import ThemeVectors
 TRIED_KS = (4, 8, 10, 12)
 MODEL_NAME = "modelos/temas"
 
+# A text becomes a vector of about a hundred character n-grams, so a task holds fewer than it would incidents.
+_TEXTS_PER_TASK = 100_000
+
 # The quality measures, each with its order from best to worst.
 _BEST_FIRST = {"silhueta": F.desc, "davies_bouldin": F.asc_nulls_last, "calinski_harabasz": F.desc}
 
@@ -43,7 +46,7 @@ def _cluster_representation(texts: DataFrame, config: str) -> list[TitleClusteri
     vocabulary = learn_vocabulary(texts, REPRESENTATIONS[config])
     dimensions = vocabulary.count()
     vectors = vectorise(texts, REPRESENTATIONS[config], vocabulary)
-    points = for_many_passes(with_sparse_vector(vectors, dimensions), ["numero"])
+    points = checkpoint(with_sparse_vector(vectors, dimensions))
 
     def cluster(k: int) -> TitleClustering:
         model = fit_kmeans(points, k)
@@ -59,7 +62,8 @@ def _cluster_representation(texts: DataFrame, config: str) -> list[TitleClusteri
 def try_clusterings(texts: DataFrame) -> list[TitleClustering]:
     if texts.isEmpty():
         return []
-    attempts = [partial(_cluster_representation, texts, config) for config in REPRESENTATIONS]
+    laid_out = for_many_passes(texts.drop("descricao"), ["numero"], _TEXTS_PER_TASK)
+    attempts = [partial(_cluster_representation, laid_out, config) for config in REPRESENTATIONS]
     return list(chain.from_iterable(side_by_side(texts.sparkSession, attempts)))
 
 

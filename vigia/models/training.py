@@ -1,6 +1,6 @@
 """Prepare incidents for MLlib: hold-out splits, class balance and a layout fit for many passes."""
 
-from math import ceil
+from math import ceil, log
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,21 +13,19 @@ from vigia.warehouse.silver import read_silver
 IS_TRAINING = "conjunto = 'treino'"
 IS_TEST = "conjunto = 'teste'"
 
-# Little data is cut into a few tasks of at least the first size, and much data into tasks of the second.
-_FEWEST_ROWS_PER_TASK = 5_000
-_MOST_ROWS_PER_TASK = 250_000
-_FEW_TASKS = 8
+_ROWS_FOR_ONE_TASK = 2_000
 
 
-def for_many_passes(rows: DataFrame, key: list[str]) -> DataFrame:
+def for_many_passes(rows: DataFrame, key: list[str], most_rows_per_task: int = 1_000_000) -> DataFrame:
     """Checkpoint ``rows``, unique in ``key``, in a layout that depends on their content alone.
 
-    MLlib draws its random numbers per partition, so this makes training repeatable on any cluster. Little data
-    gets few partitions, since every pass pays for every task, and a lost executor only rereads the checkpoint.
+    MLlib draws its random numbers per partition, so this makes training repeatable on any cluster, and a lost
+    executor only rereads the checkpoint. Every pass pays for every task, so tasks double as rows quadruple.
     """
     rows = checkpoint(rows)
     count = rows.count()
-    tasks = max(min(ceil(count / _FEWEST_ROWS_PER_TASK), _FEW_TASKS), ceil(count / _MOST_ROWS_PER_TASK), 1)
+    doublings = ceil(log(max(count / _ROWS_FOR_ONE_TASK, 1), 4))
+    tasks = max(2**doublings, ceil(count / most_rows_per_task))
     return checkpoint(rows.repartition(tasks, *key).sortWithinPartitions(key))
 
 

@@ -8,7 +8,7 @@ from vigia.functions.expressions import or_zero, percent, percent_above, percent
 from vigia.functions.incident import is_noise
 from vigia.operators.grids import by_dimension
 from vigia.operators.metrics import error, error_measures
-from vigia.operators.ranking import earlier_rows
+from vigia.operators.ranking import all_rows, earlier_rows
 from vigia.sources.logs import FORECAST_SERIES, read_forecasts, read_regimes
 from vigia.sources.tables import read_incidents
 
@@ -40,9 +40,12 @@ def with_actuals(forecasts: DataFrame, incidents: DataFrame, regimes: DataFrame
         .groupBy(key)
         .agg(F.sum("count").alias("counted"))
     )
-    is_exported = F.col("data_alvo") <= incidents.agg(F.to_date(F.max("aberto"))).scalar()
-    return forecasts.join(actuals, key, "left").select(
-        *FORECAST_SERIES, "data_alvo", "previsto", F.when(is_exported, or_zero("counted")).alias("real")
+    # Counted days without a forecast stay in the join until they have told where the export ends.
+    is_exported = F.col("data_alvo") <= F.max(F.when(F.isnotnull("counted"), F.col("data_alvo"))).over(all_rows())
+    return (
+        forecasts.join(actuals, key, "full")
+        .select(*FORECAST_SERIES, "data_alvo", "previsto", F.when(is_exported, or_zero("counted")).alias("real"))
+        .where("horizonte IS NOT NULL")
     )
 
 

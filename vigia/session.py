@@ -78,23 +78,13 @@ def small_table(spark: SparkSession, rows: Iterable[tuple], schema: str) -> Data
     return spark.createDataFrame(pa.Table.from_pylist([dict(zip(fields.names, row)) for row in rows], fields))
 
 
-def spread(rows: DataFrame, *keys: str, tasks_per_core: int = 1) -> DataFrame:
-    """Partition by ``keys`` over all cores, for steps whose cost is computation, not bytes.
+def on_all_cores(stored: DataFrame, key: str = "numero") -> DataFrame:
+    """Deal out a scan or checkpoint whose few partitions would leave most cores idle, ahead of costly per-row work.
 
-    The explicit count stops adaptive execution from merging the small partitions again.
+    A large table has partitions enough and is not shuffled.
     """
-    spark = rows.sparkSession
-    configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return rows.repartition(max(configured, tasks_per_core * spark.sparkContext.defaultParallelism), *keys)
-
-
-def on_all_cores(scan: DataFrame) -> DataFrame:
-    """Deal out the incidents of a ``scan`` whose splits would leave most cores idle, ahead of costly per-row work.
-
-    A large table has splits enough and is not shuffled.
-    """
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan if 2 * scan.select().rdd.getNumPartitions() >= cores else scan.repartition(cores, "numero")
+    cores = stored.sparkSession.sparkContext.defaultParallelism
+    return stored if 2 * stored.select().rdd.getNumPartitions() >= cores else stored.repartition(cores, key)
 
 
 def side_by_side(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:

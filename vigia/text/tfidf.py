@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from vigia.functions.expressions import one_row_each
 from vigia.operators.ranking import top
-from vigia.session import checkpoint, spread
+from vigia.session import checkpoint, on_all_cores
 from vigia.text.cleaning import with_clean_words
 
 VOCABULARY_SIZE = 30_000
@@ -62,7 +62,7 @@ def distinct_texts(cleaned: DataFrame, by: Sequence[str] = ()) -> DataFrame:
         F.min("numero").alias("numero"),
         F.min_by("descricao_resumida", "numero").alias("descricao"),
     )
-    return checkpoint(spread(merged, "numero"))
+    return on_all_cores(checkpoint(merged))
 
 
 def learn_vocabulary(texts: DataFrame, representation: Representation) -> DataFrame:
