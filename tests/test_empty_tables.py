@@ -2,7 +2,9 @@
 
 import pytest
 
+from tests.support import assert_same_rows, rows_of, sql_rows
 from vigia.catalog import jobs
+from vigia.plain_sql import plain_sql, stated_in_sql
 from vigia.plans.warehouse_run import warehouse_daily_run
 from vigia.warehouse.quality import QualityError
 
@@ -32,4 +34,7 @@ def test_the_warehouse_refuses_an_empty_export(spark, empty_dir):
 
 @pytest.mark.parametrize("name", [name for name in jobs() if name != "warehouse_daily_run"])
 def test_runs_without_rows(spark, empty_dir, name):
-    assert len(jobs()[name](spark, empty_dir).collect()) == FIXED_ROWS.get(name, 0)
+    rows = rows_of(jobs()[name](spark, empty_dir))
+    assert len(rows) == FIXED_ROWS.get(name, 0)
+    if name in stated_in_sql():
+        assert_same_rows(rows, sql_rows(plain_sql(name), empty_dir))

@@ -9,6 +9,7 @@ from vigia.plans import model_batch, warehouse_run
 from vigia.plans.stages import run_stages
 from vigia.warehouse.quality import QualityError
 
+# An export record made up for the tests.
 RECORD = "INC1;2 - Alta;;;;Team01;;2025-12-01 10:00:00;;2025-12-01 11:00:00;3600;;Fila cheia;;Manual;;Encerrado;SIM;"
 
 
@@ -61,7 +62,7 @@ def test_a_failing_model_job_publishes_nothing(spark, empty_dir, store, monkeypa
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
         patch.setattr(model_batch, "predict_durations", stop)
         model_batch.daily_model_batch_run(spark, empty_dir, store.root)
-    assert not any(store.table(f"publicado/{name}").exists() for name in model_batch.PUBLISHED_KEYS)
+    assert not any(store.table(f"publicado/{name}").exists() for name in model_batch.PUBLISHED)
     monkeypatch.setattr(model_batch, "load_silver", stop)
     assert model_batch.daily_model_batch_run(spark, empty_dir, store.root).count() == 11
 

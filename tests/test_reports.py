@@ -127,6 +127,7 @@ def test_a_chart_counts_rows_where_there_is_nothing_to_sum(spark, tables):
         adhoc_sql_chart(spark, folder, "SELECT duracao FROM incidentes")
 
 
+# Harmful statements made up for the test.
 @pytest.mark.parametrize(
     "statement",
     [

@@ -67,6 +67,7 @@ def test_reading_a_table_that_was_never_stored_fails(store):
 
 
 def test_any_text_survives_a_csv_export(spark, store):
+    # Scraps of text made up for the test.
     pieces = ["", "a", " ", '"', ",", ";", "\\", "\n", "\r", "\t", "#", "﻿", "🔥", "\\N"]
     texts = [None, *map("".join, product(pieces, repeat=3))]
     rows = [(text, index, at("2025-03-09 02:30:00.000001"), text) for index, text in enumerate(texts)]

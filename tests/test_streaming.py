@@ -73,6 +73,15 @@ def test_a_feed_file_that_grew_is_caught_up_with(spark, tables, store):
         assert counts.collect() == [(at("2026-01-01"), "Madrugada", delivered)]
 
 
+def test_a_feed_folder_is_followed_from_its_first_day(spark, tmp_path, store):
+    feed = tmp_path / "incident_feed.parquet"
+    feed.mkdir()
+    for delivered in (0, 1, 4):
+        for number in range(len(list(feed.iterdir())), delivered):
+            write_table(feed / f"{number}.parquet", "incident_feed", [{"seq": number}])
+        assert tickets.stream_feed_dedup(spark, str(tmp_path), store.root).count() == delivered
+
+
 def test_a_late_opening_unites_two_storms(store, deliver):
     first, late, last = at("2025-12-31 23:40"), at("2026-01-01 00:10"), at("2026-01-01 00:40")
     deliver(volume.update_storms, *({"item_configuracao": "IC1", "aberto": moment} for moment in (first, last)))

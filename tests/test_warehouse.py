@@ -54,6 +54,7 @@ def test_a_catalog_table_is_read_in_the_declared_types(spark, awkward_dir):
 
 
 def test_export_files_are_read_by_position(spark, tmp_path):
+    # A record with an impossible date, made up for the test.
     record = 'INC1;;;;;;;2025-12-01 10:00:00;2025-02-30 10:00:00;;12;;"duas\nlinhas; ""citadas""";;;;;;SIM'
     (tmp_path / "export.csv").write_text(";".join(DISPLAY_NAMES[:19]) + f"\n{record}\n", encoding="utf-8-sig")
     (row,) = read_export_files(spark, str(tmp_path)).collect()

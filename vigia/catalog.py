@@ -17,6 +17,7 @@ def _is_job(name: str, function: Callable) -> bool:
 
 
 def jobs() -> dict[str, Callable[..., DataFrame]]:
+    """Every job of the subject packages by name."""
     names = [found.name for found in walk_packages(vigia.__path__, "vigia.")]
     modules = [import_module(name) for name in names if name.count(".") > 1]
     return {

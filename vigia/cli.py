@@ -14,6 +14,7 @@ _OPTION_TYPES = {date: {"type": date.fromisoformat}, int: {"type": int}, Sequenc
 
 
 def build_parser() -> argparse.ArgumentParser:
+    """Options and help come from each job's signature and docstring."""
     parser = argparse.ArgumentParser(prog="vigia", description="Incident-operations analytics on Apache Spark.")
     commands = parser.add_subparsers(dest="job", metavar="JOB", required=True)
     for name, job in jobs().items():
@@ -30,6 +31,7 @@ def build_parser() -> argparse.ArgumentParser:
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
+    """Run the job named on the command line and print the first rows of its result."""
     options = vars(build_parser().parse_args(arguments))
     name, save_in, shown = options.pop("job"), options.pop("save"), options.pop("show")
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")

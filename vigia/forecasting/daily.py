@@ -37,7 +37,7 @@ def forecast_daily_volume(incidents: DataFrame, store: Store) -> DataFrame:
     series = checkpoint(daily_series(incidents))
     training = _model_inputs(series.where("conjunto = 'treino'"))
     models = store.save("modelos/volume_diario", fit_models(training, [], MODELS))
-    forecasts = checkpoint(predict_daily_volume(models, series.where("conjunto = 'teste'")))
+    forecasts = store.save("previsoes/volume_diario", predict_daily_volume(models, series.where("conjunto = 'teste'")))
     exports = [
         partial(store.export, f"previsoes/{name}", forecasts.where(F.col("horizonte") == horizon).orderBy("data_base"))
         for horizon, name in TABLES.items()
@@ -57,6 +57,7 @@ def daily_volume_forecast(spark: SparkSession, data_dir: str, out_dir: str | Non
 
 
 def project_daily_volume(incidents: DataFrame) -> DataFrame:
+    """``daily_volume_outlook`` for any incidents; no rows if the series is too short to learn from."""
     days = _model_inputs(checkpoint(daily_features(incidents).where("lag_7 IS NOT NULL")))
     has_target, is_latest = F.isnotnull("real"), F.isnull("data_d1")
     predicted = backtest(days.where(has_target | is_latest), [], MODELS, is_training=has_target)

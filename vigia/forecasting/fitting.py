@@ -39,10 +39,12 @@ def per_horizon(series: DataFrame, **prefixes: str) -> DataFrame:
 
 
 def per_candidate(rows: DataFrame, names: Iterable[str]) -> DataFrame:
+    """One copy of every row per ``candidato``."""
     return rows.withColumn("candidato", F.explode(F.lit(list(names))))
 
 
 def whole_forecast() -> Column:
+    """``previsto`` as a whole number of incidents."""
     return F.round("previsto").cast("bigint").alias("previsto")
 
 

@@ -110,6 +110,8 @@ class Repeat:
 
 @dataclass(frozen=True)
 class Ridge:
+    """Least squares with a penalty on the squared weights, but not on the intercept."""
+
     penalty: float = 1.0
 
     def fit(self, x: np.ndarray, y: np.ndarray) -> Model:

@@ -31,6 +31,7 @@ def _skipped_priorities(series: DataFrame) -> DataFrame:
 
 
 def forecast_priority_volume(incidents: DataFrame, store: Store) -> DataFrame:
+    """``priority_volume_forecast`` for any incidents."""
     series, priority = checkpoint(priority_series(incidents)), Window.partitionBy("prioridade")
     usable_days = F.count("*").over(priority)
     roles = {

@@ -99,7 +99,7 @@ def _test_and_project(days: DataFrame, chosen: DataFrame, candidates: Mapping[st
     rows = days.join(chosen, SERIES).select("*", one_row_each(refits)).where("origem = 'projecao' OR NOT is_last")
     shown_day = F.when(F.col("is_last"), F.date_add("data", "days_ahead")).otherwise(F.col("data"))
     forecast = F.when(F.col("origem") == "projecao", F.round(F.avg("previsto"))).otherwise(F.avg("previsto"))
-    return checkpoint(
+    return (
         _predict_after(rows, candidates)
         .groupBy(*SERIES, "origem", shown_day.alias("data"), "real", "escolhido")
         .agg(forecast.alias("previsto"))
@@ -108,6 +108,7 @@ def _test_and_project(days: DataFrame, chosen: DataFrame, candidates: Mapping[st
 
 
 def demand_errors(forecasts: DataFrame) -> DataFrame:
+    """Per regime and horizon, the winner and its errors on the test days."""
     return error_measures(forecasts.where("origem = 'backtest'"), [*SERIES, "escolhido"])
 
 
@@ -123,7 +124,8 @@ def forecast_regime_demand(incidents: DataFrame, regimes: DataFrame, store: Stor
         .where("best")
         .select(*SERIES, "candidato", F.col("candidato").alias("escolhido"))
     )
-    forecasts = _test_and_project(days, checkpoint(chosen), DEMAND_CANDIDATES)
+    projected = _test_and_project(days, checkpoint(chosen), DEMAND_CANDIDATES)
+    forecasts = store.save("previsoes/volume_por_regime", projected)
     in_order = forecasts.orderBy("regime", "data")
     exports = [
         partial(store.export, f"previsoes/{name}", in_order.where(F.col("horizonte") == horizon))
@@ -197,10 +199,12 @@ def _validate_on_folds(days: DataFrame) -> DataFrame:
 
 
 def select_champions(series: DataFrame, store: Store) -> DataFrame:
+    """``forecast_champion_selection`` for rows of ``regime_series``."""
     days = checkpoint(_numbered_days(series).where(_fold_count() > 0))
     ranking = checkpoint(_validate_on_folds(days))
     members = [F.col("candidato").alias("escolhido"), F.explode("members").alias("candidato")]
-    forecasts = _test_and_project(days, ranking.where("campeao").select(*SERIES, *members), CHAMPION_CANDIDATES)
+    champions = ranking.where("campeao").select(*SERIES, *members)
+    forecasts = checkpoint(_test_and_project(days, champions, CHAMPION_CANDIDATES))
     for origin in ("backtest", "projecao"):
         own = forecasts.where(F.col("origem") == origin)
         store.export(f"previsoes/campeoes_{origin}", own.orderBy(*SERIES, "data"))

@@ -95,6 +95,7 @@ def daily_series_features(spark: SparkSession, data_dir: str, out_dir: str | Non
 
 
 def shift_series(incidents: DataFrame, start: date = SERIES_START) -> DataFrame:
+    """``shift_series_features`` for any incidents."""
     shifts = in_series(incidents, start).groupBy(opening_day(), shift_code("aberto").alias("turno_code"))
     counts = fill_cells(shifts.agg(F.count("*").alias("qtd")), ["data"], "turno_code", shift_codes())
     in_order = Window.partitionBy("turno_code").orderBy("data")

@@ -43,6 +43,7 @@ def forecast_shift_volume(incidents: DataFrame, store: Store) -> DataFrame:
         store.spark,
         [
             lambda: store.save("modelos/volume_turno", models.where(F.col("candidato") == winner)),
+            lambda: store.save("previsoes/volume_turno", forecasts),
             lambda: store.report("volume_turno", error_measures(best, ["turno"])),
             lambda: store.export("previsoes/previsao_turno", forecasts.orderBy("data", "turno_code")),
         ],

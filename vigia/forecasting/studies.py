@@ -34,6 +34,7 @@ LEARNERS = {
 
 
 def target_correlations(series: DataFrame) -> DataFrame:
+    """``forecast_feature_correlations`` for rows of ``daily_series``."""
     values = per_horizon(series, real="target").unpivot(["horizonte", "real"], list(ALL_FEATURES), "atributo", "value")
     both_vary = (F.min("value") < F.max("value")) & (F.min("real") < F.max("real"))
     coefficient = F.try_divide(F.covar_pop("value", "real"), F.stddev_pop("value") * F.stddev_pop("real"))
@@ -52,6 +53,7 @@ def forecast_feature_correlations(spark: SparkSession, data_dir: str) -> DataFra
 
 
 def compare_feature_sets(incidents: DataFrame) -> DataFrame:
+    """``forecast_feature_study`` for any incidents."""
     variants = {name: Candidate(MODELS["D+1"].learner, features) for name, features in FEATURE_SETS.items()}
     series = checkpoint(daily_series(incidents).withColumnRenamed("target_d1", "real"))
     training, test = series.where("conjunto = 'treino'"), series.where("conjunto = 'teste'")
@@ -76,6 +78,7 @@ def forecast_feature_study(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def compare_learners(incidents: DataFrame) -> DataFrame:
+    """``daily_model_benchmark`` for any incidents."""
     days = per_candidate(per_horizon(checkpoint(daily_series(incidents)), real="target"), LEARNERS)
     predicted = backtest(days, ["horizonte"], LEARNERS, is_training=F.col("conjunto") == "treino")
     measured = error_measures(predicted.withColumnRenamed("candidato", "modelo"), ["horizonte", "modelo"])

@@ -78,6 +78,7 @@ def shift_name(code: ColumnOrName) -> Column:
 
 
 def shift_start(day: ColumnOrName, code: Column) -> Column:
+    """When shift ``code`` of ``day`` begins; code 4 is the next midnight."""
     return as_column(day).cast("timestamp_ntz") + F.make_dt_interval(hours=SHIFT_HOURS * code)
 
 

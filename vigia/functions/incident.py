@@ -81,11 +81,13 @@ def probe_alert_flag() -> Column:
 
 
 def opening_day() -> Column:
+    """The day of ``aberto``, named ``data``."""
     return F.to_date("aberto").alias("data")
 
 
 @built_once
 def opening_shift() -> Column:
+    """The name of the shift of ``aberto``, also for incidents without one."""
     return F.coalesce(shift_name(shift_code("aberto")), F.lit("Sem horário"))
 
 
@@ -132,6 +134,7 @@ def deadline_state(used_pct: ColumnOrName) -> Column:
 
 
 def names_something(text: ColumnOrName, placeholders: tuple[str, ...]) -> Column:
+    """``text`` is none of the ``placeholders``, in any case; null for null."""
     return ~equals_any_case(text, placeholders)
 
 

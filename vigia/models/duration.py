@@ -157,6 +157,7 @@ def duration_model(spark: SparkSession, data_dir: str, out_dir: str | None = Non
 
 
 def compare_duration_models(silver: DataFrame) -> DataFrame:
+    """``duration_model_benchmark`` for any silver rows."""
     estimators = {
         "linear": LinearRegression(),
         "floresta": forest(),

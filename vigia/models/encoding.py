@@ -27,6 +27,7 @@ SHRINKAGE = 20
 
 
 def fold() -> Column:
+    """The fold of each incident."""
     return random_part("fold", FOLDS)
 
 
@@ -70,4 +71,5 @@ class TargetCodes:
 
 
 def with_feature_vector(encoded: DataFrame) -> DataFrame:
+    """Add ``inputs`` as the MLlib vector ``features``."""
     return encoded.withColumn("features", array_to_vector("inputs"))

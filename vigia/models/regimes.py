@@ -21,7 +21,6 @@ from vigia.warehouse.silver import read_silver
 REGIME_NAMES = ("Ruído de monitoramento", "Cauda crítica", "Operação geral")
 
 MODEL_NAME = "modelos/regimes"
-STARTS = 4
 TRIED_KS = range(2, 11)
 KEPT_VARIANCE = 0.9
 
@@ -31,6 +30,10 @@ MAX_PCA_DIMENSIONS = 10_000
 # Standardising puts rare values very far out, where distance-weighted seeding would spend its centres.
 _SEEDING = "random"
 
+# Even so, most starts end with all but one cluster tiny. The clustering that is published gets the most tries.
+PUBLISHED_STARTS = 10
+OTHER_STARTS = 4
+
 
 def distinct_points(silver: DataFrame) -> tuple[AttributeSpace, DataFrame]:
     """The space and each distinct point in it, with its incidents (``peso``) and high-priority ones (``altas``)."""
@@ -48,6 +51,10 @@ def _ready_for_kmeans(points: DataFrame, space: AttributeSpace) -> DataFrame:
     return for_many_passes(with_sparse_vector(points, space.dimensions), ["indices", "valores"])
 
 
+def _fit(points: DataFrame, k: int) -> KMeansModel:
+    return fit_kmeans(points, k, PUBLISHED_STARTS if k == len(REGIME_NAMES) else OTHER_STARTS, _SEEDING)
+
+
 def name_clusters(assigned: DataFrame) -> dict[int, str]:
     """Cluster numbers are arbitrary, so names follow from each cluster's profile."""
     figures = [F.sum("peso").alias("size"), (F.sum("altas") / F.sum("peso")).alias("critical")]
@@ -68,7 +75,7 @@ def _assign_regimes(silver: DataFrame, store: Store) -> DataFrame:
     if not space.dimensions:
         return silver.selectExpr("numero", "0 AS cluster", "'' AS cluster_nome", "0D AS distancia").limit(0)
     points = _ready_for_kmeans(points, space)
-    model = fit_kmeans(points, len(REGIME_NAMES), STARTS, _SEEDING)
+    model = _fit(points, len(REGIME_NAMES))
     assigned = model.transform(points)
     shapes, names = side_by_side(
         store.spark, [lambda: ClusterShapes.of(assigned, space.dimensions), lambda: name_clusters(assigned)]
@@ -107,6 +114,7 @@ def apply_regime_clusters(silver: DataFrame, store: Store) -> DataFrame:
 
 
 def compare_cluster_counts(silver: DataFrame) -> DataFrame:
+    """``regime_k_selection`` for any silver rows."""
     spark = silver.sparkSession
     space, points = distinct_points(silver)
     points = _ready_for_kmeans(points, space)
@@ -115,7 +123,7 @@ def compare_cluster_counts(silver: DataFrame) -> DataFrame:
     total_inertia = float(incidents * space.varying_axes.count())
 
     def measure(k: int) -> tuple:
-        assigned = fit_kmeans(points, k, STARTS, _SEEDING).transform(points)
+        assigned = _fit(points, k).transform(points)
         shapes = ClusterShapes.of(assigned, space.dimensions)
         return k, incidents, total_inertia, shapes.inertia, shapes.separation(assigned)["silhueta"]
 
@@ -157,6 +165,7 @@ def covariance_matrix(points: DataFrame, dimensions: int) -> np.ndarray:
 
 
 def principal_variances(silver: DataFrame) -> DataFrame:
+    """``regime_pca_variance`` for any silver rows."""
     space, points = distinct_points(silver)
     components = []
     if total_variance := space.varying_axes.count():

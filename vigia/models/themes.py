@@ -60,6 +60,7 @@ def _cluster_representation(texts: DataFrame, config: str) -> list[TitleClusteri
 
 
 def try_clusterings(texts: DataFrame) -> list[TitleClustering]:
+    """Cluster ``distinct_texts`` in every representation into every number of clusters."""
     if texts.isEmpty():
         return []
     laid_out = for_many_passes(texts.drop("descricao"), ["numero"], _TEXTS_PER_TASK)
@@ -78,6 +79,7 @@ def with_mean_rank(measured: DataFrame) -> DataFrame:
 
 
 def compare_clusterings(texts: DataFrame, candidates: list[TitleClustering]) -> DataFrame:
+    """One row of measures per candidate, with the winner marked."""
     incidents = texts.agg(F.sum("peso")).first()[0]
     rows = [(one.config, one.k, incidents, *map(one.separation.get, SEPARATION_MEASURES)) for one in candidates]
     schema = "config string, k int, documentos bigint, " + ", ".join(f"{name} double" for name in SEPARATION_MEASURES)
@@ -121,7 +123,7 @@ def cluster_themes(incidents: DataFrame, store: Store) -> DataFrame:
     candidates = {(candidate.config, candidate.k): candidate for candidate in try_clusterings(texts)}
     comparison = store.report("temas_candidatos", compare_clusterings(texts, list(candidates.values())))
     if not candidates:
-        return _assignments(cleaned.withColumn("tema", F.lit(0)), "", 0)
+        return store.save("previsoes/temas", _assignments(cleaned.withColumn("tema", F.lit(0)), "", 0))
     winner = store.report("temas", comparison.where("escolhido")).first()
     return _store_winner(cleaned, texts, candidates[winner.config, winner.k], store)
 

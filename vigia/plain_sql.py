@@ -12,6 +12,7 @@ _SOURCE = re.compile(r"\b(FROM|JOIN) (\w+)(?:\((\w+)\))?")
 
 
 def stated_in_sql() -> dict[str, Path]:
+    """The file of every statement by name."""
     return {path.stem: path for path in sorted(Path(__file__).parent.glob("*/sql/*.sql"))}
 
 

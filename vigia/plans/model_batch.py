@@ -1,12 +1,14 @@
 """The daily model batch: silver, seven model jobs, and the publication of their tables."""
 
 from collections.abc import Callable
+from dataclasses import dataclass
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vigia.forecasting import daily, regimes
+from vigia.forecasting.daily import forecast_daily_volume
+from vigia.forecasting.regimes import forecast_regime_demand
 from vigia.forecasting.series import in_series
 from vigia.forecasting.shifts import forecast_shift_volume
 from vigia.models.duration import predict_durations
@@ -21,80 +23,62 @@ from vigia.sources.tables import read_incidents, table_path
 from vigia.warehouse.publishing import key_census, publish_silver
 from vigia.warehouse.silver import load_silver
 
-# The published tables and their keys.
-PUBLISHED_KEYS = {
-    "incidentes": ["numero"],
-    "previsao_d1": ["data_base"],
-    "previsao_d7": ["data_base"],
-    "previsao_turno": ["data", "turno"],
-    "previsao_sla": ["numero"],
-    "previsao_duracao": ["numero"],
-    "clusters_incidentes": ["numero"],
-    "cluster_nlp": ["numero"],
-    "previsao_d1_por_cluster": ["regime", "origem", "data"],
-    "previsao_d7_por_cluster": ["regime", "origem", "data"],
-    "metricas_previsao_por_cluster": ["regime", "horizonte"],
-}
-
-# What a job returns: the incidents it worked on, and the tables it offers for publication.
-Outcome = tuple[DataFrame, dict[str, DataFrame]]
-
-
-def _by_horizon(forecasts: DataFrame, tables: dict[str, str]) -> dict[str, DataFrame]:
-    return {name: forecasts.where(F.col("horizonte") == horizon) for horizon, name in tables.items()}
-
-
-def daily_volume_job(silver: DataFrame, store: Store) -> Outcome:
-    return in_series(silver), _by_horizon(daily.forecast_daily_volume(silver, store), daily.TABLES)
-
 
-def shift_volume_job(silver: DataFrame, store: Store) -> Outcome:
-    return in_series(silver), {"previsao_turno": forecast_shift_volume(silver, store)}
+@dataclass(frozen=True)
+class Publication:
+    """The ``rows`` of a job's stored table ``source`` that are published, and their key."""
 
+    source: str
+    key: tuple[str, ...] = ("numero",)
+    rows: str = "true"
 
-def risk_job(silver: DataFrame, store: Store) -> Outcome:
-    scores = predict_risk(silver, store)
-    return scores, {"previsao_sla": scores.where(IS_TEST)}
+    def worked_on(self, store: Store) -> DataFrame:
+        """The incidents behind the table: its source's own, or for a forecast those of the series."""
+        return store.read(self.source) if "numero" in self.key else in_series(store.read("silver"))
 
 
-def duration_job(silver: DataFrame, store: Store) -> Outcome:
-    predictions = predict_durations(silver, store)
-    return predictions, {"previsao_duracao": predictions.where(IS_TEST)}
+_REGIME_DAY = ("regime", "origem", "data")
 
-
-def theme_job(silver: DataFrame, store: Store) -> Outcome:
-    themes = cluster_themes(silver, store)
-    return themes, {"cluster_nlp": themes}
-
-
-def regime_job(silver: DataFrame, store: Store) -> Outcome:
-    clusters = cluster_regimes(silver, store)
-    return clusters, {"clusters_incidentes": clusters}
+PREDICTIONS = {
+    "previsao_d1": Publication("previsoes/volume_diario", ("data_base",), "horizonte = 'D+1'"),
+    "previsao_d7": Publication("previsoes/volume_diario", ("data_base",), "horizonte = 'D+7'"),
+    "previsao_turno": Publication("previsoes/volume_turno", ("data", "turno")),
+    "previsao_sla": Publication("previsoes/risco_ola", rows=IS_TEST),
+    "previsao_duracao": Publication("previsoes/duracao", rows=IS_TEST),
+    "clusters_incidentes": Publication("previsoes/regimes"),
+    "cluster_nlp": Publication("previsoes/temas"),
+    "previsao_d1_por_cluster": Publication("previsoes/volume_por_regime", _REGIME_DAY, "horizonte = 'D+1'"),
+    "previsao_d7_por_cluster": Publication("previsoes/volume_por_regime", _REGIME_DAY, "horizonte = 'D+7'"),
+    "metricas_previsao_por_cluster": Publication("metricas/volume_por_regime", ("regime", "horizonte")),
+}
+PUBLISHED = {"incidentes": Publication("silver"), **PREDICTIONS}
 
 
-def regime_demand_job(silver: DataFrame, store: Store) -> Outcome:
-    fresh = store.read("a_publicar/clusters_incidentes").selectExpr("numero", "cluster_nome AS regime")
-    forecasts = regimes.forecast_regime_demand(silver, fresh, store)
-    errors = {"metricas_previsao_por_cluster": regimes.demand_errors(forecasts)}
-    return in_series(silver), _by_horizon(forecasts, regimes.TABLES) | errors
+def forecast_fresh_regimes(silver: DataFrame, store: Store) -> DataFrame:
+    """The demand per regime, for the regimes that this run has just found."""
+    fresh = store.read("previsoes/regimes").selectExpr("numero", "cluster_nome AS regime")
+    return forecast_regime_demand(silver, fresh, store)
 
 
-def _model_stage(job: Callable[[DataFrame, Store], Outcome], store: Store) -> dict[str, int]:
-    """Run a job on the stored silver and hold its tables back until all jobs have succeeded."""
-    worked_on, tables = job(store.read("silver"), store)
-    for name, rows in tables.items():
-        store.save(f"a_publicar/{name}", rows)
-    return dict.fromkeys(tables, worked_on.count())
+def _model_stage(job: Callable[[DataFrame, Store], DataFrame], store: Store) -> dict[str, int]:
+    return {"previsoes": job(store.read("silver"), store).count()}
 
 
 def _publish_stage(store: Store) -> dict[str, int]:
     published = store.child("publicado")
-    predictions = [name for name in PUBLISHED_KEYS if name != "incidentes"]
-    copies = [partial(published.save, name, store.read(f"a_publicar/{name}")) for name in predictions]
-    side_by_side(store.spark, [partial(publish_silver, store.read("silver"), published), *copies])
+    copies = [partial(publish_silver, store.read("silver"), published)]
+    for name, publication in PREDICTIONS.items():
+        copies.append(partial(published.save, name, store.read(publication.source).where(publication.rows)))
+    side_by_side(store.spark, copies)
     return {}
 
 
+def _summary(name: str, publication: Publication, store: Store) -> DataFrame:
+    worked_on = publication.worked_on(store).agg(F.count("*")).scalar()
+    census = key_census(store.read(f"publicado/{name}"), publication.key)
+    return census.select(F.lit(name).alias("tabela"), worked_on.alias("entrada"), "*")
+
+
 def daily_model_batch_run(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Clean the incidents, train and apply all seven models, and publish silver and the predictions.
 
@@ -103,19 +87,19 @@ def daily_model_batch_run(spark: SparkSession, data_dir: str, out_dir: str | Non
     incidents its job worked on (``entrada``), its stored rows and its repeated keys, which must be 0.
     """
     store = Store(spark, out_dir)
-    independent = [risk_job, theme_job, duration_job, regime_job, shift_volume_job, daily_volume_job]
+    independent = {
+        "risk": predict_risk,
+        "themes": cluster_themes,
+        "durations": predict_durations,
+        "regimes": cluster_regimes,
+        "shift_volume": forecast_shift_volume,
+        "daily_volume": forecast_daily_volume,
+    }
     steps = [
-        {"silver": lambda: {"incidentes": load_silver(read_incidents(spark, data_dir), store).count()}},
-        {job.__name__: partial(_model_stage, job, store) for job in independent},
-        {"regime_demand_job": partial(_model_stage, regime_demand_job, store)},
+        {"silver": lambda: {"silver": load_silver(read_incidents(spark, data_dir), store).count()}},
+        {name: partial(_model_stage, job, store) for name, job in independent.items()},
+        {"regime_demand": partial(_model_stage, forecast_fresh_regimes, store)},
         {"publish": partial(_publish_stage, store)},
     ]
-    journal = run_stages(store, table_path(data_dir, "incidents"), steps)
-    inputs = {name: count for counts in journal.values() for name, count in counts.items()}
-    summaries = [
-        key_census(store.read(f"publicado/{name}"), key).select(
-            F.lit(name).alias("tabela"), F.lit(inputs[name]).cast("bigint").alias("entrada"), "*"
-        )
-        for name, key in PUBLISHED_KEYS.items()
-    ]
-    return reduce(DataFrame.union, summaries)
+    run_stages(store, table_path(data_dir, "incidents"), steps)
+    return reduce(DataFrame.union, (_summary(name, publication, store) for name, publication in PUBLISHED.items()))

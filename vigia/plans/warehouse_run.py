@@ -41,6 +41,7 @@ def screen(bronze: DataFrame) -> DataFrame:
 
 
 def silver_stage(store: Store) -> dict[str, int]:
+    """Split stored bronze into silver and quarantine, and check that no row is lost."""
     bronze = store.read("bronze")
     screened = screen(bronze)
     clean = with_audit_columns(screened.where("motivos = ''").select(SILVER_COLUMNS))
@@ -57,11 +58,13 @@ def silver_stage(store: Store) -> dict[str, int]:
 
 
 def validation_stage(store: Store) -> dict[str, int]:
+    """Stop the run if stored silver breaks any quality rule."""
     enforce_quality(store.read("silver"))
     return {}
 
 
 def gold_stage(store: Store) -> dict[str, int]:
+    """Rebuild the three gold tables from stored silver."""
     loads = [partial(load_gold, store.read("silver"), store, name) for name in GOLD_TABLES]
     return dict(zip(GOLD_TABLES, side_by_side(store.spark, loads)))
 

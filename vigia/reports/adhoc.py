@@ -120,6 +120,7 @@ def adhoc_sql_console(spark: SparkSession, data_dir: str, statement: str = OVERV
 
 
 def largest_bars(answer: DataFrame) -> DataFrame:
+    """``adhoc_sql_chart`` for any table."""
     is_number = [isinstance(field.dataType, NumericType) for field in answer.schema]
     if all(is_number):
         raise ValueError("A chart needs a column of labels, but the answer holds only numbers.")

@@ -53,6 +53,7 @@ def duration_unit(silver: DataFrame) -> DataFrame:
 
 
 def with_short_priority(incidents: DataFrame) -> DataFrame:
+    """Add ``prio``."""
     return incidents.withColumn("prio", short_priority())
 
 

@@ -37,6 +37,7 @@ def _outlook(compared: DataFrame, day: date) -> Column:
 
 
 def briefing(silver: DataFrame, forecasts: DataFrame, day: date) -> DataFrame:
+    """``operation_briefing`` for any silver rows and current forecasts."""
     daily = silver.groupBy(opening_day()).agg(
         F.count("*").alias("count"),
         F.count_if(is_eligible()).alias("eligible"),

@@ -25,6 +25,7 @@ def next_day_totals(forecasts: DataFrame) -> DataFrame:
 
 
 def day_cards(incidents: DataFrame, scores: DataFrame, forecasts: DataFrame) -> DataFrame:
+    """Incidents are reduced to a day and two flags before the join, and only high scores take part in it."""
     opened = with_short_priority(incidents.where("aberto IS NOT NULL")).select(
         "numero", opening_day(), F.col("prio").isin("P1", "P2").alias("critical"), is_self_closed().alias("automatic")
     )
@@ -62,6 +63,7 @@ def operations_day_cards(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def daily_pareto(silver: DataFrame) -> DataFrame:
+    """The windows run over a day's counted products, not over its incidents."""
     whole_day, so_far = Window.partitionBy("data"), rows_so_far(["data"], F.desc("incidentes"), "produto")
     count = F.col("incidentes")
     covered, total, largest = F.sum(count).over(so_far), F.sum(count).over(whole_day), F.max(count).over(whole_day)
@@ -95,6 +97,7 @@ def _is_far_above_the_days_mean() -> Column:
 
 
 def hourly_flow(silver: DataFrame) -> DataFrame:
+    """Openings and resolutions are counted in the same pass, as two events per incident."""
     same_day_hour = F.when(F.to_date("resolvido") == F.to_date("aberto"), F.hour("resolvido"))
     events = one_row_each(
         [{"hora": F.hour("aberto"), "is_opening": F.lit(True)}, {"hora": same_day_hour, "is_opening": F.lit(False)}]

@@ -51,6 +51,7 @@ def _median_hours(ranged: DataFrame) -> DataFrame:
 
 
 def range_accuracy(pairs: DataFrame) -> DataFrame:
+    """``duration_bucket_accuracy`` for rows of ``duration_pairs``."""
     ranged = checkpoint(pairs.drop("numero")).withColumn("faixa", F.explode(F.array(F.lit(-1), "faixa")))
     hits = ranged.groupBy("faixa").agg(
         F.count("*").alias("n"),
@@ -73,6 +74,7 @@ def duration_bucket_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def scatter_sample(pairs: DataFrame, size: int) -> DataFrame:
+    """The ``size`` pairs with the lowest lottery numbers; each task passes on no more than that many."""
     drawn = pairs.orderBy(lottery("scatter"), "numero").limit(size)
     return drawn.selectExpr("numero", "duracao / 3600 AS real_h", "duracao_prevista / 3600 AS previsto_h")
 
@@ -129,6 +131,7 @@ def duration_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sketched_percentiles(incidents: DataFrame) -> DataFrame:
+    """Each task sketches its own rows, so a large team costs the shuffle no more than a small one."""
     sketch = F.percentile_approx("duracao", list(SKETCHED_PERCENTILES.values()), SKETCH_ACCURACY)
     month = F.coalesce(F.date_format("month", "yyyy-MM"), F.lit("todos"))
     estimates = [F.col("found")[index].alias(name) for index, name in enumerate(SKETCHED_PERCENTILES)]

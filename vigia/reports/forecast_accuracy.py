@@ -60,6 +60,7 @@ def forecast_vs_actual(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def accuracy(compared: DataFrame) -> DataFrame:
+    """``volume_forecast_accuracy`` for rows of ``with_actuals``."""
     real, by = F.col("real"), [*FORECAST_SERIES, "dia_semana"]
     weekdays = F.explode(F.array(F.lit(-1), F.weekday("data_alvo")))
     pairs = compared.dropna(subset=["previsto", "real"]).withColumn("dia_semana", weekdays)
@@ -83,6 +84,7 @@ def against_earlier_days() -> Column:
 
 
 def error_band(compared: DataFrame, days: int) -> DataFrame:
+    """``forecast_error_band`` for rows of ``with_actuals``."""
     series = Window.partitionBy(FORECAST_SERIES)
     typical = F.avg(F.try_divide(F.abs(error()), "real")).over(series)
     width = F.when(typical > 0, typical).otherwise(DEFAULT_BAND)
@@ -112,6 +114,7 @@ def forecast_error_band(spark: SparkSession, data_dir: str, days: int = BAND_DAY
 
 
 def regime_rollup(compared: DataFrame) -> DataFrame:
+    """``regime_forecast_rollup`` for rows of ``with_actuals``."""
     is_regime, is_total = F.col("tipo") == "regime", F.col("tipo") == "total"
     predicted, real = F.col("previsto"), F.col("real")
     days = compared.groupBy("horizonte", "data_alvo").agg(

@@ -52,6 +52,7 @@ def still_open(base: DataFrame) -> DataFrame:
 
 
 def handover_list(base: DataFrame, scores: DataFrame, durations: DataFrame) -> DataFrame:
+    """An outage can put a large share of all incidents into one shift, so no window numbers the list."""
     hours_left = F.col("duracao_prevista") / 3600 - F.col("idade_h")
     outlook = {
         "risco_pct": 100 * F.col("probabilidade"),
@@ -78,6 +79,7 @@ def shift_handover_list(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def open_by_team(base: DataFrame) -> DataFrame:
+    """``handover_by_team`` for rows of ``with_dashboard_columns``."""
     counts = {"abertos": F.count("*"), "herdados": F.count_if("herdado")}
     counts |= {name: F.count_if(F.col("situacao") == state) for name, state in DEADLINE_STATES.items()}
     team = F.coalesce("grupo_designado", F.lit("Sem grupo"))
@@ -143,6 +145,7 @@ def _written_summary() -> Column:
 
 
 def shift_summaries(base: DataFrame, scores: DataFrame, forecasts: DataFrame) -> DataFrame:
+    """``shift_report`` for rows of ``with_dashboard_columns``; all parts are counted per shift before they meet."""
     opened = base.where("aberto IS NOT NULL").withColumn("data", opening_day())
     expected = forecasts.where("tipo = 'turno' AND horizonte = 'D+1'")
     usual = F.avg("registrados").over(earlier_rows(["turno"], "data"))
@@ -169,6 +172,7 @@ def shift_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def team_deviations(incidents: DataFrame) -> DataFrame:
+    """The windows run over counts per shift and team, not over incidents."""
     history = {
         "past_days": F.greatest(F.dense_rank().over(Window.partitionBy("shift").orderBy("data")) - 1, F.lit(1)),
         "past_total": or_zero(F.sum("incidentes").over(earlier_rows(["shift", "grupo_designado"], "data"))),

@@ -67,6 +67,7 @@ def _advice() -> dict[str, Column]:
 
 
 def backlog(silver: DataFrame, themes: DataFrame, names: DataFrame, period: Period) -> DataFrame:
+    """``problem_backlog`` for any silver rows and period. The join with the themes is done once."""
     traits = {"eligible": is_eligible(), "critical": short_priority().isin("P1", "P2")}
     recent = checkpoint(
         silver.where(period.holds("aberto"))
@@ -98,6 +99,7 @@ def problem_backlog(
 
 
 def removable_volume(themed: DataFrame, names: DataFrame) -> DataFrame:
+    """``addressable_volume`` for incidents with their ``tema``."""
     per_theme = themed.groupBy("tema").agg(F.count("*").alias("count"), F.count("incidente_pai").alias("children"))
     total, saturation, duplicates = F.sum("count"), sum_where(F.col("saturacao"), "count"), F.sum("children")
     steps = {

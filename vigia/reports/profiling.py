@@ -83,6 +83,7 @@ def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def gaps_by_dimension(incidents: DataFrame) -> DataFrame:
+    """Gaps are counted per combination of all dimensions first; only those counts are fanned out."""
     missing = {name: F.count_if(F.isnull(name)) for name in FILLED_COLUMNS}
     combinations = incidents.groupBy(GAP_DIMENSIONS).agg(F.count("*").alias("count"), *named(missing))
     return (
@@ -104,6 +105,7 @@ def missing_value_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def frequencies(silver: DataFrame) -> DataFrame:
+    """There can be millions of assets, so no window ranks a column's values."""
     counts = (
         by_dimension(silver, CATEGORICAL_COLUMNS, "tem_resolucao")
         .groupBy(F.col("dimensao").alias("coluna"), "valor")

@@ -68,6 +68,7 @@ def _shown_labels(cells: DataFrame, period: Period) -> DataFrame:
 
 
 def workload(labelled: DataFrame, period: Period) -> DataFrame:
+    """``regime_workload`` for incidents with their ``regime``. All three views come from one table of counts."""
     hour = F.when(F.to_date("aberto") == period.last, F.hour("aberto"))
     recent = labelled.where(period.holds("aberto"))
     counts = checkpoint(recent.groupBy("regime", "grupo_designado", opening_day(), hour.alias("hour")).count())

@@ -34,6 +34,7 @@ def failures(incidents: DataFrame, period: Period) -> DataFrame:
 
 
 def recurrence(silver: DataFrame, period: Period) -> DataFrame:
+    """``item_recurrence`` for any silver rows and period."""
     figures = {
         "incidentes": F.count("*"),
         "dias": F.size(F.collect_set(F.to_date("aberto"))).cast("bigint"),
@@ -108,6 +109,7 @@ def weekly_repeat_rate(spark: SparkSession, data_dir: str, day: date = REFERENCE
 
 
 def relapses_by_team(silver: DataFrame, period: Period) -> DataFrame:
+    """``team_relapse_rate`` for any silver rows and period."""
     handled, relapsed = F.col("tratados"), F.col("recaidas")
     rate = {"recaida_pct": percent(relapsed, handled), "cor": traffic_light(100 * relapsed, 10 * handled, 25 * handled)}
     return (
@@ -130,6 +132,7 @@ def team_relapse_rate(spark: SparkSession, data_dir: str, day: date = REFERENCE_
 
 
 def failure_calendar(incidents: DataFrame, period: Period) -> DataFrame:
+    """Each item carries its daily counts into the ranking, so the incidents are read only once."""
     items = (
         failures(incidents, period)
         .groupBy("item", opening_day())

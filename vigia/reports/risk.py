@@ -41,6 +41,7 @@ def riskiest_first() -> list[Column]:
 
 
 def normalise_scores(log: DataFrame) -> DataFrame:
+    """``risk_score_normalise`` for rows of the risk log, repeats included."""
     written = read_brazilian_number("probabilidade_texto")
     value = F.when(is_finite("probabilidade"), F.col("probabilidade")).otherwise(written)
     scores = checkpoint(log.select("seq", "dt_carga", value.alias("value")).distinct())
@@ -69,6 +70,7 @@ def risk_score_normalise(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def score_histogram(scores: DataFrame) -> DataFrame:
+    """``risk_score_histogram`` for any ``probabilidade`` from 0 to 1."""
     step = HISTOGRAM_STEP_PCT
     last_start, settled = F.lit(100 - step), F.round(100 * F.col("probabilidade"), 6)
     start = F.least(step * F.floor(settled / step), last_start).cast("int")
@@ -90,6 +92,7 @@ def risk_score_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def work_queue(base: DataFrame, scores: DataFrame) -> DataFrame:
+    """The narrow scores are numbered first, so that the incidents' details are not sorted with them."""
     details = ["prio", "grupo_designado", "produto", "aberto", "turno"]
     queue = with_position(scores, riskiest_first()).join(base.select("numero", *details), "numero", "left")
     risk = {"pct": 100 * F.col("probabilidade"), "faixa": dashboard_risk_band("probabilidade")}
@@ -106,6 +109,7 @@ def risk_work_queue(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def exposure(base: DataFrame, scores: DataFrame) -> DataFrame:
+    """``risk_exposure`` for rows of ``with_dashboard_columns`` and their current scores."""
     scored = base.join(scores.withColumn("faixa", dashboard_risk_band("probabilidade")), "numero", "left")
     dimensions = ["grupo_designado", "produto", "categoria", "prio"]
     per_value = (
@@ -133,6 +137,7 @@ def risk_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def volume_risk_quadrants(silver: DataFrame, scores: DataFrame) -> DataFrame:
+    """``product_risk_quadrants`` for any silver rows and their current scores."""
     products = checkpoint(
         silver.join(scores, "numero", "left")
         .groupBy(F.trim("produto").alias("produto"))
@@ -176,6 +181,7 @@ def risk_score_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def calibration(outcomes: DataFrame) -> DataFrame:
+    """``risk_calibration`` for any ``probabilidade`` and outcome ``real``."""
     score = F.col("probabilidade")
     score_range = first_match((score <= high / 100, f"{low}-{high}%") for low, high in pairwise(CALIBRATION_CUTS_PCT))
     return outcomes.groupBy(score_range.alias("faixa")).agg(
@@ -196,6 +202,7 @@ def risk_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def gain_curve(outcomes: DataFrame, points: int = CURVE_POINTS) -> DataFrame:
+    """``risk_gain_curve`` for any ``numero``, ``probabilidade`` and outcome ``real``."""
     queue = with_running_sums(outcomes, riskiest_first(), posicao=F.lit(1), capturadas=F.col("real"))
     totals = queue.agg(F.struct(F.count("*").alias("incidents"), F.sum("real").alias("violations"))).scalar()
     incidents, violations, caught = F.col("total.incidents"), F.col("total.violations"), F.col("capturadas")

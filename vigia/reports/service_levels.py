@@ -38,6 +38,7 @@ RISK_WITHOUT_SCORES = 40
 HISTORY_RISK_WEIGHT = 0.9
 
 _PERIOD = ["data", "dias", "prio"]
+_VALUES_PER_BUCKET = 1_000_000
 
 
 def _is_in_time() -> Column:
@@ -81,8 +82,10 @@ def resolution_times(base: DataFrame) -> DataFrame:
         "segundos": F.when(F.col("horas") <= MAX_RESOLUTION_HOURS, F.col("segundos")),
     }
     counts, periods = checkpoint(base.where(is_timed()).groupBy(*named(cell)).count()), _trailing_periods()
+    # Every bucket is copied to sixteen groups, so they are only as narrow as the number of values requires.
+    width = min(max(_VALUES_PER_BUCKET / max(counts.count(), 1), 0.001), 0.5)
     percentiles = exact_quantiles(
-        counts, _PERIOD, "segundos", {"p50": 0.5, "p90": 0.9}, weight="count", rollup=periods, bucket_width=0.25
+        counts, _PERIOD, "segundos", {"p50": 0.5, "p90": 0.9}, weight="count", rollup=periods, bucket_width=width
     )
     seconds, resolutions = F.col("seconds"), F.col("n")
     hours = {
@@ -106,6 +109,7 @@ def mttr_by_priority(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def monthly_scorecard(silver: DataFrame) -> DataFrame:
+    """Counting per day first gives a month's days with incidents without a distinct count."""
     counts = {
         "incidentes": F.count("*"),
         "automaticos": F.count_if(is_self_closed()),
@@ -149,6 +153,7 @@ def monthly_ola_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def budget_burn(silver: DataFrame) -> DataFrame:
+    """``error_budget_burn`` for any silver rows."""
     daily = (
         silver.where(is_eligible() & F.isnotnull("aberto"))
         .groupBy(opening_day())
@@ -175,6 +180,7 @@ def error_budget_burn(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def verdict_agreement(incidents: DataFrame) -> DataFrame:
+    """``deadline_verdict_audit`` for raw incidents; silver no longer tells which verdicts were given."""
     too_long, missed, met = took_too_long(), F.col("kpi_violado") == "SIM", F.col("kpi_violado") == "NAO"
     only_source, only_duration = F.count_if(missed & ~too_long), F.count_if(met & too_long)
     return (
@@ -206,6 +212,7 @@ def _resolved_in(base: DataFrame, period: Period) -> DataFrame:
 
 
 def deadline_shares(base: DataFrame, period: Period) -> DataFrame:
+    """``deadline_bands`` for rows of ``with_dashboard_columns``."""
     hours, limit = F.col("horas"), F.col("limite_h")
     shares = {
         "n": F.count(limit),
@@ -226,6 +233,7 @@ def deadline_bands(spark: SparkSession, data_dir: str, day: date = REFERENCE_DAY
 
 
 def costliest_categories(base: DataFrame, period: Period) -> DataFrame:
+    """``category_effort`` for rows of ``with_dashboard_columns``."""
     # Seconds add up exactly where hours would not, so equal efforts really tie.
     sums = [F.round(F.sum("segundos"), 6).alias("seconds"), F.count("*").alias("incidentes")]
     categories = _resolved_in(base, period).groupBy("categoria").agg(*sums)
@@ -256,6 +264,7 @@ def _health_axes() -> dict[str, Column]:
 
 
 def health_scores(base: DataFrame, scores: DataFrame, forecasts: DataFrame, day: date) -> DataFrame:
+    """``health_index`` for rows of ``with_dashboard_columns`` and the current scores and forecasts."""
     totals = (
         base.where(F.col("aberto") < midnight(day + timedelta(days=1)))
         .groupBy(F.when(F.col("aberto") < midnight(day), "historico").otherwise("dia").alias("periodo"))

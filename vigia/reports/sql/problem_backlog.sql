@@ -12,7 +12,8 @@ WITH repeats AS (
             AS violacao_pct,
         any_value(repeticao_pct) AS repeticao_pct, 100 * sum(tem_pai) / count(*) AS pct_com_pai,
         coalesce(any_value(saturacao), false) AS saturacao,
-        100 * count(*) FILTER (prio IN ('P1', 'P2')) / count(*) AS p12_pct, any_value(crescimento_pct) AS crescimento_pct
+        100 * count(*) FILTER (prio IN ('P1', 'P2')) / count(*) AS p12_pct,
+        any_value(crescimento_pct) AS crescimento_pct
     FROM themed_rows JOIN theme_trend USING (tema) LEFT JOIN theme_names USING (tema) LEFT JOIN repeats USING (tema)
     WHERE data BETWEEN '2025-11-10' AND '2025-12-09'
     GROUP BY tema

@@ -6,7 +6,8 @@ WITH ranked AS (
     FROM ranked
 ), confusion AS (
     SELECT limiar_pct,
-        count(*) FILTER (y = 1 AND p >= limiar_pct / 100) AS vp, count(*) FILTER (y = 0 AND p >= limiar_pct / 100) AS fp,
+        count(*) FILTER (y = 1 AND p >= limiar_pct / 100) AS vp,
+        count(*) FILTER (y = 0 AND p >= limiar_pct / 100) AS fp,
         count(*) FILTER (y = 1 AND p < limiar_pct / 100) AS fn, count(*) FILTER (y = 0 AND p < limiar_pct / 100) AS vn
     FROM (SELECT unnest([20, 30, 40, 75]) AS limiar_pct) LEFT JOIN scored_outcomes ON true
     GROUP BY limiar_pct

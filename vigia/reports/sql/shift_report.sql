@@ -22,7 +22,8 @@ WITH scored AS (
 )
 SELECT *, concat_ws(' ',
     format('Turno {} de {}: {} incidente(s) registrado(s),', turno, strftime(data, '%d/%m/%Y'), registrados),
-    CASE WHEN veredito = 'sem previsão' THEN 'sem previsão.' ELSE format('{} do previsto ({}).', veredito, previsto) END,
+    CASE WHEN veredito = 'sem previsão' THEN 'sem previsão.'
+    ELSE format('{} do previsto ({}).', veredito, previsto) END,
     'Média histórica do turno: ' || translate(format('{:,.1f}', media_historica), ',.', '.,') || '.',
     'Incidentes com risco alto: ' || risco_alto || '.',
     'Equipe mais acionada: ' || equipe || '.',

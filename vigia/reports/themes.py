@@ -27,6 +27,7 @@ RECENT_DAYS = 30
 
 
 def reliable_rate(part: Column, whole: Column) -> Column:
+    """A percentage, or null if ``whole`` is too small for one."""
     return F.when(whole >= MIN_FOR_RATE, percent(part, whole))
 
 
@@ -140,6 +141,7 @@ def theme_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def team_concentration(themed: DataFrame) -> DataFrame:
+    """``theme_team_concentration`` for incidents with their ``tema``."""
     teams = themed.where("grupo_designado IS NOT NULL").groupBy("tema", "grupo_designado").count()
     total = F.sum("count")
     return teams.groupBy("tema").agg(
@@ -174,6 +176,7 @@ def weekly_growth(in_last_week: Column, in_three_weeks_before: Column) -> Column
 
 
 def trends(themed: DataFrame, period: Period) -> DataFrame:
+    """``theme_trend`` for incidents with their ``tema``, on the last day of ``period``."""
     is_past = F.col("data") < period.last
     busy_days = F.max(F.max(F.when(is_past, F.col("day_number")))).over(all_rows())
     per_theme = (

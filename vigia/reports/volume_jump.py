@@ -29,6 +29,7 @@ MIN_LEVEL_DEVIATIONS = 5
 
 
 def level_shifts(incidents: DataFrame, days: int) -> DataFrame:
+    """``volume_level_shifts`` for any incidents. The windows run over daily counts."""
     daily = fill_days(incidents.where("aberto IS NOT NULL").groupBy(opening_day()).count())
     calendar = Window.orderBy("data")
     sums = {
@@ -70,6 +71,7 @@ def _periods_around(month: date) -> dict[str, Column]:
 
 
 def jump_attribution(silver: DataFrame, month: date) -> DataFrame:
+    """Incidents are counted per combination of all dimensions first; only those counts are fanned out."""
     periods = _periods_around(month)
     # Null values stay until the end: with them, every dimension adds up to the growth of all incidents.
     values = checkpoint(
@@ -107,6 +109,7 @@ def _dominant_profile(incidents: DataFrame) -> Column:
 
 
 def jump_profile(silver: DataFrame, month: date) -> DataFrame:
+    """``volume_jump_profile`` for any silver rows."""
     was_before, was_during, _ = _periods_around(month).values()
     dominant, profile = _dominant_profile(silver.where(was_during)), F.col("profile")
     in_profile = reduce(and_, (F.col(name) == profile[name] for name in PROFILE))

@@ -44,6 +44,7 @@ def _monthly_counts(silver: DataFrame, themes: DataFrame) -> DataFrame:
 
 
 def month_over_months(silver: DataFrame, themes: DataFrame) -> DataFrame:
+    """Each value carries its counts by month and is then spread over the months of its dimension."""
     history = [F.sum("count").alias("total"), collect_map("mes", "count").alias("per_month")]
     values = checkpoint(_monthly_counts(silver, themes).groupBy("dimensao", "valor").agg(*history))
     is_shown_whole = F.col("dimensao").isin("equipe", "tema")
@@ -112,6 +113,7 @@ def seasonality_grid(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def slot_breakdown(silver: DataFrame, weekday: int, start_hour: int, end_hour: int) -> DataFrame:
+    """``peak_slot_drilldown`` for any silver rows. The slot's total is counted as one more dimension."""
     slot = silver.where((F.weekday("aberto") == weekday) & F.hour("aberto").between(start_hour, end_hour - 1))
     dimensions = {name: F.col(name) for name in [*PEAK_WHOLE, *PEAK_LEADERS]} | {"total": F.lit("")}
     values = by_dimension(slot, dimensions).groupBy("dimensao", "valor")

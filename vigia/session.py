@@ -2,7 +2,7 @@
 
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Sequence
 from concurrent.futures import ThreadPoolExecutor, as_completed, wait
 from pathlib import Path
 from typing import TypeVar
@@ -10,7 +10,6 @@ from typing import TypeVar
 import pyarrow as pa
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 T = TypeVar("T")
@@ -72,10 +71,11 @@ def materialize(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
-def small_table(spark: SparkSession, rows: Iterable[tuple], schema: str) -> DataFrame:
+def small_table(spark: SparkSession, rows: Sequence[tuple], schema: str) -> DataFrame:
     """A few rows, such as one per trained model, as a table that needs no Python on the executors."""
-    fields = to_arrow_schema(StructType.fromDDL(schema))
-    return spark.createDataFrame(pa.Table.from_pylist([dict(zip(fields.names, row)) for row in rows], fields))
+    fields = StructType.fromDDL(schema)
+    columns = {name: [row[index] for row in rows] for index, name in enumerate(fields.names)}
+    return spark.createDataFrame(pa.table(columns), fields)
 
 
 def on_all_cores(stored: DataFrame, key: str = "numero") -> DataFrame:

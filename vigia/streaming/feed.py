@@ -5,6 +5,7 @@ drop them, and without one Spark's state store would grow for ever. The jobs the
 partitioned tables, of which each batch reads and rewrites only the part that it touches.
 """
 
+import uuid
 from collections.abc import Callable
 from math import ceil
 
@@ -28,12 +29,14 @@ def follow_feed(
 ) -> StreamingQuery:
     """Apply the Parquet files in ``landing_dir`` batch by batch, resuming from the progress saved in ``store``.
 
-    The stream stops once it has caught up, or with ``every="5 minutes"`` keeps looking for new files.
+    The stream stops once it has caught up, or with ``every="5 minutes"`` keeps looking for new files. Progress
+    is kept per folder; another folder is read from its start, and whatever it repeats changes nothing.
     """
     source = store.spark.readStream.schema(ddl(SCHEMAS["incident_feed"])).option("maxFilesPerTrigger", files_per_batch)
     sink = source.parquet(landing_dir).writeStream.foreachBatch(lambda changes, _: update(changes, store))
     trigger = {"processingTime": every} if every else {"availableNow": True}
-    return sink.option("checkpointLocation", store.path("progresso")).trigger(**trigger).start()
+    progress = store.path(f"progresso/{uuid.uuid5(uuid.NAMESPACE_URL, landing_dir)}")
+    return sink.option("checkpointLocation", progress).trigger(**trigger).start()
 
 
 def _landing(spark: SparkSession, data_dir: str, store: Store) -> tuple[str, int]:

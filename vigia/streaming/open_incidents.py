@@ -62,6 +62,7 @@ def stream_open_deadlines(spark: SparkSession, data_dir: str, out_dir: str | Non
 
 
 def update_risk_scores(model: RiskModel, changes: DataFrame, store: Store) -> None:
+    """Score the open versions of a batch, and note every ticket's newest change, open or not."""
     versions = to_silver(changes.where(is_scorable()).where(IS_OPEN), "seq", "atualizado_em")
     scored = model.score(versions).select(
         "seq", "numero", "atualizado_em", "probabilidade", "risco", F.current_timestamp().alias("pontuado_em")

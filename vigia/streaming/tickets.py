@@ -14,6 +14,7 @@ LATE_AFTER_SECONDS = 3600
 
 
 def update_silver(changes: DataFrame, store: Store) -> None:
+    """Apply one batch of changes to the table ``silver``."""
     upsert_newest(store.table("silver", TICKET_RANGES), to_silver(changes, "seq"))
 
 
@@ -29,6 +30,7 @@ def stream_silver_upsert(spark: SparkSession, data_dir: str, out_dir: str | None
 
 
 def update_history(changes: DataFrame, store: Store) -> None:
+    """Add the unseen versions of one batch to the table ``historico``."""
     delay = F.floor(seconds_between("atualizado_em", "extraido_em"))
     versions = changes.withColumns({"atraso_s": delay, "atrasado": delay > LATE_AFTER_SECONDS})
     append_unseen(store.table("historico", CHANGE_RANGES), versions, ["seq"])

@@ -40,6 +40,7 @@ def _add_to_shifts(counts: Table, openings: DataFrame) -> tuple[DataFrame, set[s
 
 
 def update_shift_counts(changes: DataFrame, store: Store) -> None:
+    """Apply one batch of changes to the counts per shift."""
     start = shift_start(F.to_date("aberto"), shift_code("aberto"))
     openings = changes.where("aberto IS NOT NULL").select("numero", start.alias("inicio"))
     fold_unseen(openings, _counted_openings(store), store.table("contagens"), _add_to_shifts)
@@ -62,6 +63,7 @@ def _add_to_hours(counts: Table, openings: DataFrame) -> tuple[DataFrame, set[st
 
 
 def update_sliding_volume(changes: DataFrame, store: Store) -> None:
+    """Apply one batch of changes to the counts per sliding hour."""
     openings = changes.where("aberto IS NOT NULL").select("numero", "aberto")
     fold_unseen(openings, _counted_openings(store), store.table("contagens"), _add_to_hours)
 
@@ -88,6 +90,7 @@ def _extended_storms(storms: Table, openings: DataFrame) -> tuple[DataFrame, set
 
 
 def update_storms(changes: DataFrame, store: Store) -> None:
+    """Apply one batch of changes to the table of storms."""
     openings = with_item(changes).select("numero", "item", "aberto")
     fold_unseen(openings, _counted_openings(store), store.table("tempestades", STORM_WEEKS), _extended_storms)
 

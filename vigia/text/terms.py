@@ -38,6 +38,7 @@ def title_terms(titles: DataFrame) -> DataFrame:
 
 
 def term_ranking(incidents: DataFrame) -> DataFrame:
+    """``top_description_terms`` for any incidents."""
     counts = title_terms(incidents).groupBy("termo").agg(F.count("*").alias("incidentes"))
     return with_position(counts, [F.desc("incidentes"), "termo"])
 

@@ -19,5 +19,6 @@ def with_audit_columns(rows: DataFrame) -> DataFrame:
 
 
 def check_count(name: str, stored: int, expected: int) -> None:
+    """Raise a ``LoadError`` unless the table ``name`` holds as many rows as expected."""
     if stored != expected:
         raise LoadError(f"{name} holds {stored} rows instead of {expected}.")

@@ -26,6 +26,7 @@ def _violation_pct() -> Column:
 
 
 def kpi_by_team(silver: DataFrame) -> DataFrame:
+    """The rows of ``kpi_por_equipe``."""
     # A decimal sum cannot overflow, whatever a corrupt duration holds.
     seconds = F.sum(F.col("duracao").cast("decimal(22)"))
     return _per_day(silver.where("grupo_designado IS NOT NULL"), "grupo_designado").agg(
@@ -37,6 +38,7 @@ def kpi_by_team(silver: DataFrame) -> DataFrame:
 
 
 def kpi_by_priority(silver: DataFrame) -> DataFrame:
+    """The rows of ``kpi_por_prioridade``."""
     return _per_day(silver.where("prioridade IS NOT NULL"), "prioridade").agg(
         F.count("*").alias("total_incidentes"),
         F.sum("kpi_violado").alias("total_violacoes"),
@@ -45,6 +47,7 @@ def kpi_by_priority(silver: DataFrame) -> DataFrame:
 
 
 def daily_volume(silver: DataFrame) -> DataFrame:
+    """The rows of ``incidentes_diarios``."""
     return _per_day(silver).agg(
         F.count("*").alias("total_abertos"),
         F.count_if(is_closed()).alias("total_encerrados"),

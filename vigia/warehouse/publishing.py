@@ -98,6 +98,7 @@ def publish_silver(silver: DataFrame, store: Store) -> DataFrame:
 
 
 def read_published_incidents(store: Store) -> DataFrame:
+    """The serving table under the names that people know."""
     return with_display_names(store.read("incidentes"))
 
 

@@ -55,6 +55,7 @@ def enforce_quality(silver: DataFrame) -> None:
 
 
 def quality_report(silver: DataFrame, source: str) -> DataFrame:
+    """The violations of every rule under the name ``source``, and whether there are none at all."""
     passed = F.every(F.col("violacoes") == 0).over(all_rows())
     return count_violations(silver).select(F.lit(source).alias("fonte"), "*", passed.alias("aprovado"))
 

@@ -113,6 +113,7 @@ def silver_incidents(spark: SparkSession, data_dir: str, out_dir: str | None = N
 
 
 def with_derived_columns(raw: DataFrame) -> DataFrame:
+    """Raw incidents with silver's fills and flags, the opening's year and month, and the audit columns."""
     derived = {
         **_fills(closing_code=F.col("codigo_fechamento")),
         **_presence_flags(),
