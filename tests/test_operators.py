@@ -8,13 +8,14 @@ from pyspark.sql import functions as F
 from pytest import approx
 
 from tests.brute_force import auc
-from tests.support import column, ticket
+from tests.support import at, column, ticket
 from vigia.functions.expressions import two_decimals
 from vigia.operators.ancestry import find_roots
 from vigia.operators.joins import broadcast_if_small, join_popular
 from vigia.operators.metrics import alert_measures
 from vigia.operators.quantiles import Rollup, exact_quantiles
 from vigia.operators.ranking import with_position, with_running_sums
+from vigia.operators.timelines import with_next_opening
 from vigia.session import side_by_side
 
 pytestmark = pytest.mark.usefixtures("many_partitions")
@@ -87,6 +88,21 @@ def test_a_popular_key_is_spread_over_tasks(spark, skewed):
     assert largest_partition_share(joined) < 0.2
 
 
+def test_incidents_without_a_key_are_spread_too(spark, skewed):
+    rows = spark.createDataFrame(skewed).replace("hot", None)
+    joined = join_popular(rows, spark.createDataFrame([("a", 2), (None, 9)], "grupo string, fact int"), "grupo")
+    assert column(joined, "fact") == [{"a": 2}.get(group) for group in skewed.grupo]
+    assert largest_partition_share(joined.checkpoint()) < 0.2
+
+
+def test_a_burst_at_one_instant_is_spread_over_tasks(spark):
+    burst, later = at("2025-12-01 10:00"), at("2025-12-03")
+    rows = [(ticket(number), "IC1", burst if number else later) for number in range(ROWS)]
+    followed = with_next_opening(spark.createDataFrame(rows, "numero string, item string, aberto timestamp_ntz"))
+    assert column(followed, "proximo") == [None, *[burst] * (ROWS - 2), later]
+    assert largest_partition_share(followed.checkpoint()) < 0.2
+
+
 @pytest.mark.parametrize(("length", "is_broadcast"), [(1, True), (1000, False)])
 def test_a_side_is_broadcast_by_its_bytes(spark, monkeypatch, capsys, length, is_broadcast):
     monkeypatch.setattr("vigia.operators.joins.BROADCAST_LIMIT_BYTES", 5000)

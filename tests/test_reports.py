@@ -155,3 +155,9 @@ def test_the_command_line_passes_options_and_stores_the_result(spark, tables, st
     main(["item_day_matrix", folder, "--day", "2025-12-02", "--days", "3", "--save", store.root])
     assert "IC1" in capsys.readouterr().out
     assert column(store.read("item_day_matrix"), "incidentes", "data") == [0, 1, 0]
+
+
+def test_the_command_line_ends_with_the_reason_of_a_refusal(spark, empty_dir, monkeypatch):
+    monkeypatch.setattr("vigia.cli.build_session", lambda: spark)
+    with pytest.raises(SystemExit, match="Only a single query"):
+        main(["adhoc_sql_console", empty_dir, "--statement", "DROP VIEW incidentes"])

@@ -7,8 +7,10 @@ from collections.abc import Sequence
 from datetime import date
 
 from vigia.catalog import jobs
+from vigia.reports.adhoc import StatementRefused
 from vigia.session import build_session
 from vigia.sources.store import Store
+from vigia.warehouse.quality import QualityError
 
 _OPTION_TYPES = {date: {"type": date.fromisoformat}, int: {"type": int}, Sequence[str]: {"nargs": "*"}}
 
@@ -20,7 +22,8 @@ def build_parser() -> argparse.ArgumentParser:
     for name, job in jobs().items():
         description = inspect.getdoc(job).replace("``", "")
         purpose = description.splitlines()[0].replace("%", "%%")
-        command = commands.add_parser(name, help=purpose, description=description)
+        layout = argparse.RawDescriptionHelpFormatter
+        command = commands.add_parser(name, help=purpose, description=description, formatter_class=layout)
         command.add_argument("data_dir", help="the folder with the input tables")
         for parameter in list(inspect.signature(job).parameters.values())[2:]:
             option, kind = "--" + parameter.name.replace("_", "-"), _OPTION_TYPES.get(parameter.annotation, {})
@@ -37,7 +40,10 @@ def main(arguments: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("vigia").setLevel(logging.INFO)
     spark = build_session()
-    result = jobs()[name](spark, **options)
+    try:
+        result = jobs()[name](spark, **options)
+    except (QualityError, StatementRefused) as refusal:
+        raise SystemExit(f"{name}: {refusal}") from None
     if save_in:
         result = Store(spark, save_in).save(name, result)
     result.show(shown, truncate=60)

@@ -14,7 +14,7 @@ WITH counted AS (
     FROM counted
     WINDOW w AS (ORDER BY data)
 )
-SELECT *, CASE WHEN 5 * row_number() OVER (ORDER BY data) <= 4 * count(*) OVER () THEN 'treino'
-    ELSE 'teste' END AS conjunto
+SELECT *,
+    CASE WHEN 5 * row_number() OVER (ORDER BY data) <= 4 * count(*) OVER () THEN 'treino' ELSE 'teste' END AS conjunto
 FROM featured
 WHERE lag_30 IS NOT NULL AND target_d7 IS NOT NULL

@@ -1,8 +1,8 @@
 WITH guesses AS (
     SELECT regime, horizonte, data, lag_7, target, unnest([1, 2, 3]) AS listed,
         unnest(['Naive_hoje', 'Naive_lag_1', 'Naive_media_7d']) AS candidato, unnest([qtd, lag_1, media_7d]) AS guess
-    FROM (SELECT *, unnest(['D+1', 'D+7']) AS horizonte,
-        unnest([alvo_d1, alvo_d7]) AS target FROM regime_series_features)
+    FROM (SELECT *, unnest(['D+1', 'D+7']) AS horizonte, unnest([alvo_d1, alvo_d7]) AS target
+          FROM regime_series_features)
 ), usable AS (
     SELECT *, abs(guess - target) AS e, row_number() OVER (w ORDER BY data) AS i, 4 * count(*) OVER w // 5 AS t
     FROM guesses WHERE lag_7 IS NOT NULL AND target IS NOT NULL

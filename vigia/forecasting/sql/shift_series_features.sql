@@ -8,8 +8,8 @@ WITH recent AS (
         avg(qtd) OVER (w ROWS BETWEEN 7 PRECEDING AND 1 PRECEDING) AS media_7d,
         avg(qtd) OVER (w ROWS BETWEEN 14 PRECEDING AND 1 PRECEDING) AS media_14d,
         month(data)::INT AS mes, (isodow(data) - 1)::INT AS dia_semana, (isodow(data) > 5)::INT AS fim_de_semana
-    FROM (SELECT data, turno, turno_code, count(numero) AS qtd FROM shifts LEFT JOIN recent USING (data, turno)
-        GROUP BY ALL)
+    FROM (SELECT data, turno, turno_code, count(numero) AS qtd
+          FROM shifts LEFT JOIN recent USING (data, turno) GROUP BY ALL)
     WINDOW w AS (PARTITION BY turno ORDER BY data)
 )
 SELECT *,

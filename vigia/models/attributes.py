@@ -12,6 +12,7 @@ from vigia.functions.calendar import weekend_flag
 from vigia.functions.expressions import one_row_each
 from vigia.functions.incident import probe_alert_flag
 from vigia.operators.grids import by_dimension
+from vigia.operators.joins import broadcast_if_small
 from vigia.operators.ranking import top, with_position
 from vigia.session import checkpoint, materialize, side_by_side
 from vigia.sources.store import Store
@@ -131,7 +132,8 @@ class AttributeSpace:
             indices[axis.atributo] = F.array(F.lit(axis.indice))
             values[axis.atributo] = F.array(F.col(axis.atributo) / axis.desvio)
         # All attributes join the same table, so that Spark needs to broadcast or shuffle it only once.
-        entries = self.varying_axes.selectExpr("atributo || '=' || valor", "array(indice)", "array(1 / desvio)")
+        entry = ["atributo || '=' || valor AS axis", "array(indice) AS index", "array(1 / desvio) AS value"]
+        entries = broadcast_if_small(self.varying_axes.selectExpr(*entry))
         encoded = attributes
         for name in TEXT_ATTRIBUTES:
             keyed = encoded.withColumn("_axis", F.concat(F.lit(f"{name}="), name))

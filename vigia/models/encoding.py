@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from vigia.functions.expressions import or_zero, sum_where
 from vigia.functions.incident import random_part
 from vigia.operators.grids import by_dimension
-from vigia.operators.joins import fits_broadcast
+from vigia.operators.joins import fits_broadcast, join_salted, popular_keys
 from vigia.session import checkpoint
 
 FOLDS = 5
@@ -59,12 +59,15 @@ class TargetCodes:
         """Add the array ``inputs``: the attributes' codes, then ``numbers``.
 
         Training rows get codes learned without their fold, which hides their own target. An attribute with too
-        many values to broadcast is joined by shuffle, where adaptive execution splits its popular values.
+        many values to broadcast is joined with salt.
         """
         encoded = rows
         for name in self.attributes:
             own = self.table.where(F.col("dimensao") == name).select("valor", "codes").toDF(name, f"{name}_codes")
-            encoded = encoded.join(F.broadcast(own) if self._is_small.get(name, True) else own, name, "left")
+            if self._is_small.get(name, True):
+                encoded = encoded.join(F.broadcast(own), name, "left")
+            else:
+                encoded = join_salted(encoded, own, name, popular_keys(rows, name))
         choice = fold() if for_training else FOLDS
         codes = [or_zero(F.col(f"{name}_codes")[choice]) for name in self.attributes]
         return encoded.select(*rows.columns, F.array(*codes, *numbers).alias("inputs"))

@@ -1,7 +1,6 @@
 SELECT atributo, valor, count(*) / (SELECT count(*) FROM clustering_features) AS media,
-    sqrt(count(*) * ((SELECT count(*) FROM clustering_features) - count(*))) / (SELECT count(*)
-        FROM clustering_features)
-        AS desvio
+    sqrt(count(*) * ((SELECT count(*) FROM clustering_features) - count(*)))
+        / (SELECT count(*) FROM clustering_features) AS desvio
 FROM clustering_features UNPIVOT (valor FOR atributo IN (
     prioridade, produto, categoria, subcategoria, grupo_designado, item_configuracao, aberto_por))
 GROUP BY atributo, valor

@@ -9,7 +9,9 @@ from vigia.session import checkpoint
 BROADCAST_LIMIT_BYTES = 64 << 20
 
 _BYTES_PER_FIELD = 32
-_SALTS = 1024
+_POPULAR_KEYS = 1000
+_SALTS = 4096
+_FEWEST_ROWS_PER_SALT = 20
 
 
 def fits_broadcast(rows: DataFrame) -> Column:
@@ -33,20 +35,29 @@ def broadcast_if_small(rows: DataFrame) -> DataFrame:
     return F.broadcast(stored) if _is_small(stored) else stored
 
 
-def join_popular(rows: DataFrame, facts: DataFrame, key: str) -> DataFrame:
-    """Left-join ``facts``, unique in ``key``, to incidents of which a large share may have the same key.
+def popular_keys(rows: DataFrame, key: str) -> DataFrame:
+    """The most frequent values of ``key``, each with the number of ``_salts`` that its rows call for.
 
-    Facts that fit are broadcast. Otherwise incidents are salted by ``numero``, and a fact is copied only
-    for the salts that occur with its key.
+    No other value can hold more than a thousandth of the rows.
     """
-    facts = checkpoint(facts)
-    if _is_small(facts):
-        return rows.join(F.broadcast(facts), key, "left")
-    return join_salted(rows, facts, key)
+    leaders = rows.groupBy(key).count().orderBy(F.desc("count"), key).limit(_POPULAR_KEYS)
+    return leaders.select(key, F.least(F.ceil(F.col("count") / _FEWEST_ROWS_PER_SALT), F.lit(_SALTS)).alias("_salts"))
+
+
+def join_salted(rows: DataFrame, facts: DataFrame, key: str, popular: DataFrame | None = None) -> DataFrame:
+    """Left-join any number of ``facts``, unique in ``key``, to incidents of which many may have the same key.
+
+    The incidents of a ``popular`` key are spread over its salts by their ``numero``, and its fact is copied once
+    per salt. Incidents without a key are spread too; they match nothing anyway.
+    """
+    popular = F.broadcast(popular_keys(rows, key) if popular is None else popular)
+    salts = F.when(F.isnull(key), _SALTS).otherwise(F.coalesce("_salts", F.lit(1)))
+    salted = rows.join(popular, key, "left").withColumn("_salt", F.pmod(F.xxhash64("numero"), salts))
+    copies = facts.join(popular, key, "left").withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    return salted.drop("_salts").join(copies.drop("_salts"), [key, "_salt"], "left").drop("_salt")
 
 
-def join_salted(rows: DataFrame, facts: DataFrame, key: str) -> DataFrame:
-    """``join_popular`` for facts that are known to be as many as the incidents."""
-    salted = rows.withColumn("_salt", F.pmod(F.xxhash64("numero"), F.lit(_SALTS)))
-    copies = salted.select(key, "_salt").distinct().join(facts, key)
-    return salted.join(copies, [key, "_salt"], "left").drop("_salt")
+def join_popular(rows: DataFrame, facts: DataFrame, key: str) -> DataFrame:
+    """``join_salted``, unless the ``facts`` turn out to be small enough for a broadcast."""
+    facts = checkpoint(facts)
+    return rows.join(F.broadcast(facts), key, "left") if _is_small(facts) else join_salted(rows, facts, key)

@@ -27,7 +27,8 @@ def with_item(incidents: DataFrame) -> DataFrame:
 def with_next_opening(incidents: DataFrame) -> DataFrame:
     """Add ``proximo``, the opening of the item's next incident by ``aberto``, then ``numero``.
 
-    Of incidents opened at the same instant, all but the last are followed at that very instant.
+    Of incidents opened at the same instant, all but the last are followed at that very instant. Only the last is
+    looked up, by its ticket number, so even a burst at a single instant is spread over all tasks.
     """
     instants = (
         incidents.groupBy("item", "aberto")
@@ -45,9 +46,10 @@ def with_next_opening(incidents: DataFrame) -> DataFrame:
         instants.unionByName(borrowed, allowMissingColumns=True)
         .withColumn("_later", F.lead("aberto").over(Window.partitionBy("item", "_slot").orderBy("aberto")))
         .where("_last IS NOT NULL")
+        .selectExpr("_last AS numero", "true AS _is_last", "_later")
     )
-    following = F.when(F.col("numero") == F.col("_last"), F.col("_later")).otherwise(F.col("aberto"))
-    return incidents.join(followers, ["item", "aberto"]).select(*incidents.columns, following.alias("proximo"))
+    following = F.when(F.col("_is_last"), F.col("_later")).otherwise(F.col("aberto"))
+    return incidents.join(followers, "numero", "left").select(*incidents.columns, following.alias("proximo"))
 
 
 def with_relapse(incidents: DataFrame) -> DataFrame:

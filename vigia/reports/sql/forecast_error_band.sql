@@ -1,8 +1,7 @@
 WITH banded AS (
     SELECT *, max(data_alvo) OVER series AS last_day,
-        least(0.6, greatest(0.03, coalesce(nullif(avg(abs(previsto - "real") / nullif("real", 0)) OVER series, 0),
-            0.12)))
-            AS banda,
+        least(0.6, greatest(0.03,
+            coalesce(nullif(avg(abs(previsto - "real") / nullif("real", 0)) OVER series, 0), 0.12))) AS banda,
         avg("real") OVER (series ORDER BY data_alvo ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS earlier
     FROM forecast_vs_actual
     WHERE previsto IS NOT NULL

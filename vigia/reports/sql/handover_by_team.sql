@@ -1,5 +1,5 @@
-SELECT data, turno, equipe, (row_number() OVER (PARTITION BY data, turno ORDER BY count(*) DESC,
-    equipe))::INT AS posicao,
+SELECT data, turno, equipe,
+    (row_number() OVER (PARTITION BY data, turno ORDER BY count(*) DESC, equipe))::INT AS posicao,
     count(*) AS abertos, count(*) FILTER (herdado) AS herdados,
     count(*) FILTER (prazo_pct >= 100) AS estourado, count(*) FILTER (prazo_pct >= 75 AND prazo_pct < 100) AS perto,
     count(*) FILTER (prazo_pct < 75) AS dentro, count(*) FILTER (prazo_pct IS NULL) AS sem_prazo

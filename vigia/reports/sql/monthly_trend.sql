@@ -7,8 +7,8 @@ WITH stacked AS (
     ) WHERE mes IS NOT NULL AND valor IS NOT NULL AND (dimensao IN ('equipe', 'tema') OR prio IN ('P2', 'P3'))
 ), shown AS (
     SELECT dimensao, valor FROM stacked GROUP BY dimensao, valor
-    QUALIFY dimensao IN ('equipe', 'tema') OR row_number()
-    OVER (PARTITION BY dimensao ORDER BY count(*) DESC, valor) <= 6
+    QUALIFY dimensao IN ('equipe', 'tema')
+        OR row_number() OVER (PARTITION BY dimensao ORDER BY count(*) DESC, valor) <= 6
 ), counted AS (
     SELECT dimensao, valor, mes, count(numero) AS incidentes
     FROM shown JOIN (SELECT DISTINCT dimensao, mes FROM stacked JOIN shown USING (dimensao, valor)) USING (dimensao)

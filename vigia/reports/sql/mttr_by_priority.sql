@@ -1,6 +1,6 @@
 WITH periods AS (
-    SELECT data, unnest([1, 7]) AS dias FROM (SELECT DISTINCT resolvido::DATE AS data FROM dashboard_rows
-        WHERE resolution)
+    SELECT data, unnest([1, 7]) AS dias
+    FROM (SELECT DISTINCT resolvido::DATE AS data FROM dashboard_rows WHERE resolution)
 ), closed AS (
     SELECT resolvido::DATE AS resolved_on, CASE WHEN resolution THEN horas END AS h,
         unnest(['Todas', CASE WHEN limite_h IS NOT NULL THEN prio END]) AS prio

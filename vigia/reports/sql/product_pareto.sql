@@ -1,6 +1,6 @@
 WITH counted AS (
-    SELECT aberto::DATE AS data, produto, count(*) AS incidentes FROM silver_incidents WHERE aberto IS NOT NULL
-        GROUP BY ALL
+    SELECT aberto::DATE AS data, produto, count(*) AS incidentes
+    FROM silver_incidents WHERE aberto IS NOT NULL GROUP BY ALL
 )
 SELECT *, (row_number() OVER ranked)::INT AS posicao,
     100 * sum(incidentes) OVER ranked / sum(incidentes) OVER whole AS acumulado_pct,

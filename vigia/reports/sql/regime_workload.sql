@@ -2,8 +2,8 @@ WITH recent AS (
     SELECT * FROM regime_rows WHERE data BETWEEN '2025-11-10' AND '2025-12-09'
 ), stacked AS (
     SELECT numero, regime, unnest(['dia', 'hora', 'equipe']) AS visao,
-        unnest([data::VARCHAR, CASE WHEN data = '2025-12-09' THEN strftime(aberto, '%H') END,
-            grupo_designado]) AS rotulo
+        unnest([data::VARCHAR, CASE WHEN data = '2025-12-09' THEN strftime(aberto, '%H') END, grupo_designado])
+            AS rotulo
     FROM recent
 ), shown (visao, rotulo) AS (
     SELECT 'dia', (DATE '2025-11-10' + unnest(range(30))::INT)::VARCHAR

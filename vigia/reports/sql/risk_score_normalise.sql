@@ -7,8 +7,8 @@ WITH written AS (
                    WHEN regexp_full_match(digits, '-?[0-9]+(\.[0-9]+)?') THEN digits::DOUBLE END AS v
     FROM written
 ), scaled AS (
-    SELECT seq, v * CASE WHEN 10 * count(*) FILTER (v <= 1) OVER batch > 9 * count(v) OVER batch THEN 100
-        ELSE 1 END AS pct
+    SELECT seq,
+        v * CASE WHEN 10 * count(*) FILTER (v <= 1) OVER batch > 9 * count(v) OVER batch THEN 100 ELSE 1 END AS pct
     FROM numbers
     WINDOW batch AS (PARTITION BY dt_carga)
 )

@@ -7,8 +7,8 @@ WITH september AS (
     WHERE grupo_designado IS NOT NULL AND status IS NOT NULL AND aberto_por IS NOT NULL
     GROUP BY 1, 2, 3, 4, 5 ORDER BY perfil_n DESC, 1, 2, 3, 4, 5 LIMIT 1
 ), titles AS (
-    SELECT descricao_resumida AS descricao, (row_number()
-        OVER (ORDER BY count(*) DESC, descricao_resumida))::INT AS posicao,
+    SELECT descricao_resumida AS descricao,
+        (row_number() OVER (ORDER BY count(*) DESC, descricao_resumida))::INT AS posicao,
         count(*) AS no_perfil
     FROM september JOIN dominant USING (produto, grupo_designado, categoria, status, aberto_por)
     WHERE descricao_resumida IS NOT NULL
