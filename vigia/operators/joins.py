@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from vigia.functions.expressions import or_zero
 from vigia.session import checkpoint
 
-BROADCAST_LIMIT_BYTES = 64 << 20
+BROADCAST_LIMIT_BYTES = 32 << 20
 
 _BYTES_PER_FIELD = 32
 _POPULAR_KEYS = 1000

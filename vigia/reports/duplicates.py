@@ -9,7 +9,7 @@ from vigia.domain import REFERENCE_DAY
 from vigia.functions.calendar import Period
 from vigia.functions.incident import NAME_PLACEHOLDERS, names_something
 from vigia.operators.ancestry import find_roots
-from vigia.operators.joins import join_salted
+from vigia.operators.joins import broadcast_if_small, join_popular, join_salted
 from vigia.operators.ranking import top
 from vigia.session import checkpoint
 from vigia.sources.tables import read_incidents
@@ -17,14 +17,15 @@ from vigia.sources.tables import read_incidents
 LARGEST_STORMS = 10
 
 
-def _named_parents(incidents: DataFrame) -> DataFrame:
-    return incidents.select("numero", F.trim("incidente_pai").alias("pai")).where("pai != numero")
+def _with_named_parent(incidents: DataFrame) -> DataFrame:
+    """``numero`` and ``pai``, which is null for an incident that names none or itself."""
+    return incidents.select("numero", F.nullif(F.trim("incidente_pai"), "numero").alias("pai"))
 
 
 def largest_storms(incidents: DataFrame, period: Period) -> DataFrame:
     """Only the chosen parents are looked up, by a broadcast, so the incidents are never shuffled."""
     parents = (
-        _named_parents(incidents.where(period.holds("aberto")))
+        _with_named_parent(incidents.where(period.holds("aberto")))
         .where(names_something("pai", NAME_PLACEHOLDERS))
         .groupBy("pai")
         .agg(F.count("*").alias("filhos"))
@@ -46,21 +47,42 @@ def parent_storms(spark: SparkSession, data_dir: str, day: date = REFERENCE_DAY,
     return largest_storms(read_incidents(spark, data_dir), Period.ending(day, days))
 
 
+def _known_parents(tickets: DataFrame) -> DataFrame:
+    """The tickets that others name as their parent, with the number of those (``filhos``)."""
+    named = tickets.where("pai IS NOT NULL").groupBy(F.col("pai").alias("numero")).agg(F.count("*").alias("filhos"))
+    return checkpoint(tickets.join(broadcast_if_small(named), "numero"))
+
+
+def _rooted(parents: DataFrame) -> DataFrame:
+    """Add each parent's ``raiz`` and ``profundidade``. A parent's own parent exists only if it is one of them."""
+    links = join_salted(parents, parents.selectExpr("numero AS pai", "true AS found"), "pai").where("found")
+    climbed = find_roots(links).withColumn("linked", F.lit(True))
+    is_root = F.isnull("linked")
+    own = {
+        "raiz": F.when(is_root, F.col("numero")).otherwise(F.col("raiz")),
+        "profundidade": F.when(is_root, 0).otherwise(F.col("profundidade")),
+    }
+    return checkpoint(parents.drop("pai").join(climbed, "numero", "left").withColumns(own))
+
+
 def families(incidents: DataFrame) -> DataFrame:
-    """Only incidents with a known parent take part in the search; all others are their own root."""
-    existing = incidents.selectExpr("numero AS pai", "true AS found")
-    links = join_salted(_named_parents(incidents), existing, "pai").where("found").select("numero", "pai")
-    descendants = find_roots(links)
-    sizes = descendants.groupBy("raiz").agg((F.count("*") + 1).alias("familia"))
-    roots = (
-        incidents.join(descendants, "numero", "left_anti")
-        .selectExpr("numero", "numero AS raiz", "0 AS profundidade")
-        .join(sizes, "raiz", "left")
-        .fillna({"familia": 1})
-    )
-    return roots.unionByName(join_salted(descendants, sizes, "raiz")).select(
-        "numero", "raiz", F.col("profundidade").cast("int"), F.isnull("raiz").alias("em_ciclo"), "familia"
+    """Chains are followed among the parents alone, which are far fewer; each child then looks up its parent."""
+    tickets = _with_named_parent(incidents)
+    parents = _rooted(_known_parents(tickets))
+    sizes = parents.groupBy("raiz").agg((F.sum("filhos") + 1).alias("familia"))
+    inherited = join_salted(parents, sizes, "raiz").selectExpr(
+        "numero AS pai", "raiz", "int(profundidade + 1) AS profundidade", "raiz IS NULL AS em_ciclo", "familia"
     )
+    as_root = {
+        "raiz": F.col("numero"),
+        "profundidade": F.lit(0),
+        "em_ciclo": F.lit(False),
+        "familia": F.coalesce("own_family", F.lit(1)),
+    }
+    has_no_link = F.isnull("em_ciclo")
+    answers = [F.when(has_no_link, value).otherwise(F.col(name)).alias(name) for name, value in as_root.items()]
+    own_sizes = broadcast_if_small(sizes.toDF("numero", "own_family"))
+    return join_popular(tickets, inherited, "pai").join(own_sizes, "numero", "left").select("numero", *answers)
 
 
 def incident_root_parents(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -19,7 +19,7 @@ from vigia.sources.tables import SCHEMAS, ddl, read_table, table_path
 # Applies one batch of changes to the tables in a store. Applying a batch again must change nothing.
 Update = Callable[[DataFrame, Store], None]
 
-# A backlog is worked off in at least this many batches, so that a stop never costs all of the work.
+# A backlog is worked off in about this many batches, so that a stop never costs all of the work.
 CATCH_UP_BATCHES = 3
 MAX_FILES_PER_BATCH = 10_000
 
@@ -39,18 +39,25 @@ def follow_feed(
     return sink.option("checkpointLocation", progress).trigger(**trigger).start()
 
 
+def _files_per_batch(files: int) -> int:
+    return min(ceil(files / CATCH_UP_BATCHES), MAX_FILES_PER_BATCH)
+
+
 def _landing(spark: SparkSession, data_dir: str, store: Store) -> tuple[str, int]:
     """Where to stream the feed table from, and how many files make a batch.
 
-    A folder of deliveries is streamed in place. One or two files are first cut up by extraction time.
+    A folder of deliveries is streamed in place. A batch takes whole files, so one or two are first cut up.
     """
     path, feed = table_path(data_dir, "incident_feed"), read_table(spark, data_dir, "incident_feed")
     if (files := len(feed.inputFiles())) >= CATCH_UP_BATCHES:
-        return path, min(ceil(files / CATCH_UP_BATCHES), MAX_FILES_PER_BATCH)
-    deliveries, source = store.table("entregas"), Folder(spark, path).fingerprint()
-    if deliveries.notes().get("source") != source:
-        deliveries.replace(feed.repartitionByRange(CATCH_UP_BATCHES, "extraido_em", "seq"), source=source)
-    return f"{deliveries.path}/v*", 1
+        return path, _files_per_batch(files)
+    deliveries, source = store.versions("entregas"), Folder(spark, path).fingerprint()
+    if deliveries.latest().get("source") != source:
+        version, rows_per_file = deliveries.unused(), ceil(feed.count() / CATCH_UP_BATCHES)
+        feed.write.option("maxRecordsPerFile", rows_per_file).parquet(f"{deliveries.path}/{version}")
+        deliveries.commit(version, source=source)
+    pieces = spark.read.schema(feed.schema).parquet(store.location("entregas")).inputFiles()
+    return f"{deliveries.path}/v*", _files_per_batch(len(pieces))
 
 
 def catch_up(spark: SparkSession, data_dir: str, store: Store, update: Update) -> None:
