@@ -9,7 +9,7 @@ from dataclasses import fields
 
 import pandas as pd
 from pyspark import cloudpickle
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from vigia.domain import HORIZONS
@@ -48,20 +48,20 @@ def whole_forecast() -> Column:
     return F.round("previsto").cast("bigint").alias("previsto")
 
 
+def _one_fit_each(rows: DataFrame, keys: Sequence[str]) -> GroupedData:
+    """The rows are so few that adaptive execution would run all fits in one task, and fits differ widely in cost."""
+    tasks = min(3 * rows.sparkSession.sparkContext.defaultParallelism, _MOST_TASKS)
+    return rows.repartition(tasks, *keys).groupBy(*keys)
+
+
 def fit_models(training: DataFrame, by: Sequence[str], candidates: Mapping[str, Candidate]) -> DataFrame:
-    """One model of the column ``real`` per group and ``candidato``, whatever the order of the rows."""
+    """One model of the column ``real`` per group and ``candidato``."""
     keys = [*by, "candidato"]
 
     def fit(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
-        candidate = candidates[key[-1]]
-        rows = rows.sort_values([*candidate.features, "real"])
-        model = candidate.learner.fit(rows[list(candidate.features)].to_numpy(float), rows["real"].to_numpy(float))
-        return pd.DataFrame([dict(zip(keys, key)) | vars(model)])
+        return pd.DataFrame([dict(zip(keys, key)) | vars(candidates[key[-1]].fit(rows))])
 
-    schema = f"{training.select(keys).schema.toDDL()}, {_MODEL_SCHEMA}"
-    # The rows are so few that adaptive execution would run all fits in one task, and fits differ widely in cost.
-    tasks = min(3 * training.sparkSession.sparkContext.defaultParallelism, _MOST_TASKS)
-    return training.repartition(tasks, *keys).groupBy(keys).applyInPandas(fit, schema)
+    return _one_fit_each(training, keys).applyInPandas(fit, f"{training.select(keys).schema.toDDL()}, {_MODEL_SCHEMA}")
 
 
 def apply_models(
@@ -70,12 +70,11 @@ def apply_models(
     """Add ``previsto`` to the rows whose group and ``candidato`` have a model; others are left out."""
     keys = [*by, "candidato"]
 
-    def predict(own_rows: pd.DataFrame, stored: pd.DataFrame) -> pd.DataFrame:
+    def predict(key: tuple, own_rows: pd.DataFrame, stored: pd.DataFrame) -> pd.DataFrame:
         if stored.empty or own_rows.empty:
             return own_rows.head(0).assign(previsto=0.0)
         model = Model(**{part.name: stored.at[0, part.name] for part in fields(Model)})
-        features = list(candidates[stored.at[0, "candidato"]].features)
-        return own_rows.assign(previsto=model.predict(own_rows[features].to_numpy(float)))
+        return own_rows.assign(previsto=model.predict(candidates[key[-1]].inputs(own_rows)))
 
     # Renaming gives the models columns of their own, as both sides usually stem from the same series.
     grouped_models = models.toDF(*models.columns).groupBy(keys)
@@ -83,6 +82,13 @@ def apply_models(
 
 
 def backtest(rows: DataFrame, by: Sequence[str], candidates: Mapping[str, Candidate], is_training: Column) -> DataFrame:
-    """Learn from the rows that meet ``is_training`` and return the others with ``previsto``."""
-    models = fit_models(rows.where(is_training), by, candidates)
-    return apply_models(models, rows.where(~is_training), by, candidates)
+    """Learn from the rows that meet ``is_training`` and return the others with ``previsto``; no model is kept."""
+
+    def fit_and_predict(key: tuple, days: pd.DataFrame) -> pd.DataFrame:
+        candidate, trains = candidates[key[-1]], days.pop("_trains")
+        if trains.all() or not trains.any():
+            return days.head(0).assign(previsto=0.0)
+        return days[~trains].assign(previsto=candidate.fit(days[trains]).predict(candidate.inputs(days[~trains])))
+
+    groups = _one_fit_each(rows.withColumn("_trains", is_training), [*by, "candidato"])
+    return groups.applyInPandas(fit_and_predict, f"{rows.schema.toDDL()}, previsto double")

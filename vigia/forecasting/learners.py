@@ -7,6 +7,7 @@ hundred rows each. These fits therefore run inside tasks, many side by side; see
 from dataclasses import dataclass, field
 
 import numpy as np
+import pandas as pd
 
 from vigia.domain import SEED
 
@@ -168,3 +169,11 @@ class Candidate:
 
     learner: Repeat | Ridge | Boosting | Forest
     features: tuple[str, ...]
+
+    def inputs(self, rows: pd.DataFrame) -> np.ndarray:
+        return rows[list(self.features)].to_numpy(float)
+
+    def fit(self, rows: pd.DataFrame) -> Model:
+        """A model of the column ``real`` that does not depend on the order of the rows."""
+        rows = rows.sort_values([*self.features, "real"])
+        return self.learner.fit(self.inputs(rows), rows["real"].to_numpy(float))

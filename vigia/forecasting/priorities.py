@@ -55,7 +55,7 @@ def forecast_priority_volume(incidents: DataFrame, store: Store) -> DataFrame:
 def priority_volume_forecast(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Train and backtest one-day and seven-day forecasts for each priority, since each needs different people.
 
-    One row per priority, horizon and test day. The medium priority is steady enough for a linear model; the others
-    use boosted trees. Priorities with under 40 usable days are skipped, and listed beside the stored errors.
+    One row per priority, horizon and test day. The medium priority uses ridge regression and the others boosted
+    trees. Priorities with under 40 usable days are skipped, and listed beside the stored errors.
     """
     return forecast_priority_volume(read_incidents(spark, data_dir), Store(spark, out_dir))

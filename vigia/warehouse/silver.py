@@ -128,8 +128,8 @@ def with_derived_columns(raw: DataFrame) -> DataFrame:
 def derived_columns_two_sinks(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Deliver enriched incidents both as a table and as CSV, for tools that read only one of the two.
 
-    Gaps are filled as in silver, but no deadline is recomputed and closing codes are not trimmed, because
-    these consumers reconcile with the ticket system. Returns the main columns as they read back from the CSV.
+    Gaps are filled as in silver, but no deadline is recomputed and closing codes are not trimmed, so the
+    violations are the ticket system's own. Returns the main columns as they read back from the CSV.
     """
     store, enriched = Store(spark, out_dir), with_derived_columns(read_incidents(spark, data_dir))
 
