@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from vigia.session import new_work_dir
+from vigia.session import new_work_dir, small_table
 from vigia.sources.files import Folder
 
 _COMMIT = "_commit.json"
@@ -77,7 +77,8 @@ class Partitioning:
     """How a table is cut into partitions that can be rewritten one by one.
 
     ``expression`` gives a non-null date or number with at most some thousand values. Each partition
-    has its own folder unless ``packed``, which suits partitions of only a few rows.
+    has its own folder unless ``packed``: then a write puts all of its partitions into the same files, and
+    readers skip the rows of those replaced since. That suits calendars, of which mostly the end changes.
     """
 
     expression: str
@@ -147,8 +148,8 @@ class Table:
             return self.spark.range(0).select(*nulls).limit(0)
         if commit["packed"]:
             tagged = self._scan({_version_of(part) for part in parts}, schema.add(_PARTITION, "string"))
-            current = F.split(F.lit(",".join(parts)), ",")
-            return tagged.where(F.array_contains(current, F.col(_PARTITION))).drop(_PARTITION)
+            current = small_table(self.spark, [(part,) for part in parts], f"{_PARTITION} string")
+            return tagged.join(F.broadcast(current), _PARTITION, "left_semi").drop(_PARTITION)
         return self._scan(parts, schema)
 
     def replace(self, rows: DataFrame, **notes) -> None:

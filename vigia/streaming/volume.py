@@ -19,7 +19,7 @@ from vigia.warehouse.incremental import TICKET_RANGES
 WINDOW = "60 minutes"
 SLIDE = "15 minutes"
 
-STORM_WEEKS = Partitioning("unix_date(date(fim)) div 7")
+STORM_WEEKS = Partitioning("unix_date(date(fim)) div 7", packed=True)
 
 
 def _counted_openings(store: Store) -> Table:
@@ -85,8 +85,7 @@ def _extended_storms(storms: Table, openings: DataFrame) -> tuple[DataFrame, set
     reach = pieces.agg((F.min("inicio") - interval(minutes=STORM_GAP_MINUTES)).alias("fim"))
     first_week = reach.selectExpr(STORM_WEEKS.expression).first()[0]
     weeks = {week for week in storms.partitions() if first_week is not None and int(week) >= first_week}
-    merged = merge_storms(pieces.union(storms.read(weeks)) if weeks else pieces)
-    return merged, weeks | STORM_WEEKS.touched_by(pieces)
+    return merge_storms(pieces.union(storms.read(weeks)) if weeks else pieces), weeks
 
 
 def update_storms(changes: DataFrame, store: Store) -> None:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from vigia.functions.calendar import Period
 from vigia.operators.ranking import newest
-from vigia.session import materialize, side_by_side
+from vigia.session import materialize, side_by_side, small_table
 from vigia.sources.store import Partitioning, Store, Table
 from vigia.sources.tables import INCIDENT_FIELDS, read_incidents, read_table
 from vigia.warehouse.gold import kpi_by_team
@@ -77,7 +77,9 @@ def _touched_days(changes: DataFrame) -> set[str]:
 
 def _opened_on(incidents: DataFrame, days: Collection[str]) -> DataFrame:
     dates = sorted(map(date.fromisoformat, days))
-    return incidents.where(Period(dates[0], dates[-1]).holds("aberto") & F.to_date("aberto").isin(dates))
+    wanted = small_table(incidents.sparkSession, [(day,) for day in dates], "day date")
+    within_reach = incidents.where(Period(dates[0], dates[-1]).holds("aberto"))
+    return within_reach.join(F.broadcast(wanted), F.to_date("aberto") == F.col("day"), "left_semi")
 
 
 def refresh_gold(store: Store, export: DataFrame, feed: DataFrame) -> DataFrame:
