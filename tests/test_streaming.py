@@ -82,6 +82,22 @@ def test_a_feed_folder_is_followed_from_its_first_day(spark, tmp_path, store):
         assert tickets.stream_feed_dedup(spark, str(tmp_path), store.root).count() == delivered
 
 
+def test_a_running_stream_picks_up_new_deliveries(tmp_path, store):
+    landing = tmp_path / "landing"
+    landing.mkdir()
+    running = follow_feed(str(landing), store, tickets.update_history, every="1 second")
+    try:
+        for number in (1, 2):
+            write_table(tmp_path / "incoming.parquet", "incident_feed", [{"seq": number, "numero": ticket(1)}] * 2)
+            (tmp_path / "incoming.parquet").rename(landing / f"{number}.parquet")
+            # The first wait may end with a look at the folder that began before the file arrived.
+            running.processAllAvailable()
+            running.processAllAvailable()
+            assert store.read("historico").count() == number
+    finally:
+        running.stop()
+
+
 def test_a_late_opening_unites_two_storms(store, deliver):
     first, late, last = at("2025-12-31 23:40"), at("2026-01-01 00:10"), at("2026-01-01 00:40")
     deliver(volume.update_storms, *({"item_configuracao": "IC1", "aberto": moment} for moment in (first, last)))
