@@ -3,11 +3,11 @@
 import inspect
 from collections.abc import Callable
 from importlib import import_module
-from pkgutil import walk_packages
+from pkgutil import iter_modules
 
 from pyspark.sql import DataFrame
 
-import vigia
+_SUBJECTS = ("forecasting", "models", "plans", "reports", "streaming", "text", "warehouse")
 
 
 def _is_job(name: str, function: Callable) -> bool:
@@ -18,8 +18,9 @@ def _is_job(name: str, function: Callable) -> bool:
 
 def jobs() -> dict[str, Callable[..., DataFrame]]:
     """Every job of the subject packages by name."""
-    names = [found.name for found in walk_packages(vigia.__path__, "vigia.")]
-    modules = [import_module(name) for name in names if name.count(".") > 1]
+    packages = [import_module(f"vigia.{subject}") for subject in _SUBJECTS]
+    names = [found.name for package in packages for found in iter_modules(package.__path__, f"{package.__name__}.")]
+    modules = [import_module(name) for name in names]
     return {
         name: function
         for module in modules

@@ -9,6 +9,7 @@ from vigia.session import checkpoint
 BROADCAST_LIMIT_BYTES = 32 << 20
 
 _BYTES_PER_FIELD = 32
+_NUMBER_LISTS = ("array<double>", "array<bigint>", "array<int>")
 _POPULAR_KEYS = 1000
 _SALTS = 4096
 _FEWEST_ROWS_PER_SALT = 20
@@ -17,7 +18,7 @@ _FEWEST_ROWS_PER_SALT = 20
 def fits_broadcast(rows: DataFrame) -> Column:
     """Aggregate: whether a group of ``rows`` is small enough to be sent to every executor."""
     texts = [or_zero(F.octet_length(name)) for name, kind in rows.dtypes if kind == "string"]
-    numbers = [8 * or_zero(F.array_size(name)) for name, kind in rows.dtypes if kind == "array<double>"]
+    numbers = [8 * or_zero(F.array_size(name)) for name, kind in rows.dtypes if kind in _NUMBER_LISTS]
     row_bytes = sum(texts + numbers, F.lit(_BYTES_PER_FIELD * len(rows.columns)))
     return or_zero(F.sum(row_bytes)) <= BROADCAST_LIMIT_BYTES
 
@@ -36,28 +37,38 @@ def broadcast_if_small(rows: DataFrame) -> DataFrame:
 
 
 def popular_keys(rows: DataFrame, key: str) -> DataFrame:
-    """The most frequent values of ``key``, each with the number of ``_salts`` that its rows call for.
+    """The ``_hash`` of the most frequent values of ``key``, each with the number of ``_salts`` that its rows call for.
 
-    No other value can hold more than a thousandth of the rows.
+    No other value can hold more than a thousandth of the rows. Hashes keep the list small however long the keys are.
     """
-    leaders = rows.groupBy(key).count().orderBy(F.desc("count"), key).limit(_POPULAR_KEYS)
-    return leaders.select(key, F.least(F.ceil(F.col("count") / _FEWEST_ROWS_PER_SALT), F.lit(_SALTS)).alias("_salts"))
+    counts = rows.groupBy(F.xxhash64(key).alias("_hash")).count()
+    salts = F.least(F.ceil(F.col("count") / _FEWEST_ROWS_PER_SALT), F.lit(_SALTS))
+    return counts.orderBy(F.desc("count"), "_hash").limit(_POPULAR_KEYS).select("_hash", salts.alias("_salts"))
 
 
-def join_salted(rows: DataFrame, facts: DataFrame, key: str, popular: DataFrame | None = None) -> DataFrame:
-    """Left-join any number of ``facts``, unique in ``key``, to incidents of which many may have the same key.
+def join_salted(
+    rows: DataFrame, facts: DataFrame, key: str, popular: DataFrame | None = None, spread: str = "numero"
+) -> DataFrame:
+    """Left-join any number of ``facts``, unique in ``key``, to rows of which many may have the same key.
 
-    The incidents of a ``popular`` key are spread over its salts by their ``numero``, and its fact is copied once
-    per salt. Incidents without a key are spread too; they match nothing anyway.
+    The rows of a ``popular`` key are dealt over its salts by their column ``spread``, and its fact is copied once
+    per salt. Rows without a key are dealt out too; they match nothing anyway.
     """
     popular = F.broadcast(popular_keys(rows, key) if popular is None else popular)
     salts = F.when(F.isnull(key), _SALTS).otherwise(F.coalesce("_salts", F.lit(1)))
-    salted = rows.join(popular, key, "left").withColumn("_salt", F.pmod(F.xxhash64("numero"), salts))
-    copies = facts.join(popular, key, "left").withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-    return salted.drop("_salts").join(copies.drop("_salts"), [key, "_salt"], "left").drop("_salt")
 
+    def with_salt(side: DataFrame, salt: Column) -> DataFrame:
+        counted = side.withColumn("_hash", F.xxhash64(key)).join(popular, "_hash", "left")
+        return counted.withColumn("_salt", salt).drop("_hash", "_salts")
 
-def join_popular(rows: DataFrame, facts: DataFrame, key: str) -> DataFrame:
+    salted = with_salt(rows, F.pmod(F.xxhash64(spread), salts))
+    copies = with_salt(facts, F.explode(F.sequence(F.lit(0), salts - 1)))
+    return salted.join(copies, [key, "_salt"], "left").drop("_salt")
+
+
+def join_popular(rows: DataFrame, facts: DataFrame, key: str, spread: str = "numero") -> DataFrame:
     """``join_salted``, unless the ``facts`` turn out to be small enough for a broadcast."""
     facts = checkpoint(facts)
-    return rows.join(F.broadcast(facts), key, "left") if _is_small(facts) else join_salted(rows, facts, key)
+    if _is_small(facts):
+        return rows.join(F.broadcast(facts), key, "left")
+    return join_salted(rows, facts, key, spread=spread)

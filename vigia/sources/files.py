@@ -5,6 +5,9 @@ import uuid
 
 from pyspark.sql import SparkSession
 
+# The paths that this process made up itself. Nothing else is ever deleted.
+_OWN_PATHS: set[str] = set()
+
 
 class Folder:
     """A folder on HDFS, an object store or the local disk."""
@@ -28,6 +31,19 @@ class Folder:
         entries = self._system.listStatus(self._child(subfolder))
         return sorted(entry.getPath().getName() for entry in entries)
 
+    def new_name(self, prefix: str) -> str:
+        """The name of an entry that does not exist yet, and that this process may later ``discard``."""
+        name = f"{prefix}-{uuid.uuid4().hex}"
+        _OWN_PATHS.add(self._child(name).toString())
+        return name
+
+    def discard(self, name: str) -> None:
+        """Delete an entry if this process named it with ``new_name``; any other is left alone."""
+        path = self._child(name)
+        if path.toString() in _OWN_PATHS:
+            self._system.delete(path, True)
+            _OWN_PATHS.remove(path.toString())
+
     def fingerprint(self) -> str:
         """A text that changes when the content is delivered anew."""
         status = self._system.getFileStatus(self._root)
