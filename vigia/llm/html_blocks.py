@@ -15,7 +15,7 @@ FEATURES = (
     "heading",
     "in_furniture",
     "in_article",
-    "page_has_article",
+    "beside_article",
 )
 
 # Elements by what they do to text: run on within a block, have no content, or show none of theirs.
@@ -148,9 +148,9 @@ def text_blocks(html: str) -> list[dict]:
     parser.feed(html)
     parser.close()
     blocks, edge = parser.blocks, {"words": 0, "link_density": 0.0}
-    has_article = int(any(block["in_article"] and not block["in_furniture"] for block in blocks))
+    has_article = any(block["in_article"] and not block["in_furniture"] for block in blocks)
     for previous, block, following in zip([edge, *blocks], blocks, [*blocks[1:], edge]):
-        block["page_has_article"] = has_article
+        block["beside_article"] = int(has_article and not block["in_article"])
         for measure in edge:
             block[f"previous_{measure}"], block[f"next_{measure}"] = previous[measure], following[measure]
     return blocks

@@ -19,7 +19,7 @@ from vigia.llm.html_blocks import FEATURES, text_blocks
 from vigia.llm.labelled_pages import labelled_pages
 from vigia.session import checkpoint, new_work_dir, small_table
 
-TREE_DEPTH = 7
+TREE_DEPTH = 9
 MAX_TRAINING_BLOCKS = 10_000
 
 _SMALLEST_LEAF = 3
@@ -58,7 +58,9 @@ class BlockTree:
         examples = checkpoint(drawn.orderBy("draw", "label").limit(max_blocks))
         if examples.isEmpty():
             return cls(keep=True)
-        learner = DecisionTreeClassifier(maxDepth=depth, minInstancesPerNode=_SMALLEST_LEAF, maxBins=128, seed=0)
+        learner = DecisionTreeClassifier(
+            impurity="entropy", maxDepth=depth, minInstancesPerNode=_SMALLEST_LEAF, maxBins=128, seed=0
+        )
         path = new_work_dir(labelled.sparkSession)
         learner.fit(VectorAssembler(inputCols=list(FEATURES), outputCol="features").transform(examples)).save(path)
         nodes = {node.id: node for node in labelled.sparkSession.read.parquet(f"{path}/data").collect()}

@@ -1,7 +1,7 @@
 """A small table of made-up pages with their main text, from which the default block classifier learns.
 
-Each page sets an article of random length among furniture, in one of three styles of markup: semantic elements,
-class names, or none at all. Only the counts of words and links matter to the classifier, so the words are filler.
+Each page sets an article of random length among furniture, marked by semantic elements, by class names,
+in part or not at all. Only the counts of words and links matter to the classifier, so the words are filler.
 """
 
 from random import Random
@@ -11,6 +11,7 @@ _STYLES = (
     {"top": "header", "menu": "nav", "story": "article", "side": "aside", "bottom": "footer"},
     {"top": 'div id="masthead"', "menu": 'div class="menu"', "story": 'div class="post"', "side": 'div id="sidebar"'},
     {"story": "main"},
+    {"story": 'div id="content"', "menu": "nav"},
     {"menu": "nav", "side": "aside", "bottom": "footer"},
     {},
 )
@@ -49,30 +50,37 @@ class _PageMaker:
         link = self._words(1, 4)
         return _wrap("p", f'{text} <a href="/">{link}</a>'), f"{text} {link}"
 
+    def _sometimes(self, chance: float) -> bool:
+        return self._random.random() < chance
+
     def _article(self) -> list[tuple[str, str]]:
-        headline, subheading = self._words(1, 12), self._words(1, 6)
-        shortest = 1 if "story" in self._style else 15
-        blocks = [(_wrap("h1", headline), headline)]
+        """Pairs of markup and text. Only an article that is marked as such can be made of very short blocks."""
+        headline, subheading, source = self._words(1, 12), self._words(1, 6), self._words(1, 8)
+        shown = _wrap('a href="/"', headline) if self._sometimes(0.3) else headline
+        is_marked = "story" in self._style
+        blocks = [(_wrap("h1", shown), headline)] * self._sometimes(0.7)
         for section in range(self._random.randint(1, 4)):
-            blocks += [(_wrap("h2", subheading), subheading)] if section == 2 else []
-            blocks += [self._paragraph(1, 8) for _ in range(self._random.randint(0, 1 if shortest > 1 else 4))]
-            blocks += [self._paragraph(shortest, self._random.choice([shortest + 5, 40, 120]))]
+            blocks += [(_wrap("h2", subheading), subheading)] * (section == 2)
+            blocks += [(_wrap("p", _wrap('a href="/"', source)), source)] * (section == 3 and is_marked)
+            short = self._random.randint(0, 4 if is_marked else min(section, 1))
+            blocks += [self._paragraph(1, 8) for _ in range(short)]
+            blocks += [self._paragraph(1 if is_marked else 15, self._random.choice([20, 40, 120]))]
         return blocks
 
     def page(self) -> tuple[str, str]:
         markup, texts = map(list, zip(*self._article()))
-        markup.insert(self._random.randint(1, len(markup)), self._insert())
-        parts = [
-            self._part("top", self._aside_text("top")),
-            self._part("menu", self._links(2)),
-            self._insert() * self._random.randint(0, 1),
-            self._part("story", "".join(markup) + self._links(6) * (self._random.random() < 0.3)),
-            self._part("side", self._links(8) + self._aside_text("side")) * self._random.randint(0, 1),
+        markup.insert(self._random.randint(1, len(markup)), self._insert() * self._sometimes(0.6))
+        above = [self._part("top", self._aside_text("top")), self._part("menu", self._links(2)), self._insert()]
+        below = [
+            self._part("side", self._aside_text("side")),
+            self._part("side", self._links(8) + self._aside_text("side")),
             self._part("bottom", self._links(3) + self._aside_text("bottom")),
         ]
-        return _wrap("html", _wrap("body", "".join(parts))), "\n".join(texts)
+        before, after = ("".join(part for part in parts if self._sometimes(0.6)) for parts in (above, below))
+        story = self._part("story", "".join(markup) + self._links(6) * self._sometimes(0.3))
+        return _wrap("html", _wrap("body", before + story + after)), "\n".join(texts)
 
 
-def labelled_pages(count: int = 100) -> list[tuple[str, str]]:
+def labelled_pages(count: int = 300) -> list[tuple[str, str]]:
     """Pairs of a page's HTML and its main text, one block per line. They are the same on every call."""
     return [_PageMaker(seed).page() for seed in range(count)]
