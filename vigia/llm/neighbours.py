@@ -128,7 +128,7 @@ class GraphIndex:
         Returns ``query_id``, ``rank`` from 1, ``vec_id`` and as ``score`` the exact distance in double precision.
         Ties go to the smaller id. A wider beam finds more of the true neighbours.
         """
-        return self._nearest(queries, k, block_queries, lambda *shard: search_graph(*shard, max(width, k + 1)))
+        return self._nearest(queries, k, block_queries, lambda *shard: search_graph(*shard, max(width, 2 * k + 2)))
 
     def recall(self, queries: DataFrame, k: int = NEIGHBOURS, width: int = SEARCH_WIDTH) -> float | None:
         """The share of the true neighbours, by comparing ``queries`` with every row, that ``search`` finds."""

@@ -11,6 +11,7 @@ import numpy as np
 # Searches start at all of the first nodes, so that none is caught in a tight cluster around a single entry.
 _ENTRIES = 16
 _BATCH = 256
+_NEAR_COPY = 1.001
 
 
 def _distances(vectors: np.ndarray, nodes: np.ndarray, targets: np.ndarray, wanted: np.ndarray) -> np.ndarray:
@@ -37,6 +38,9 @@ def _beam_search(vectors: np.ndarray, edges: np.ndarray, targets: np.ndarray, wi
         distances = np.hstack([distances, _distances(vectors, offered, targets, fresh)])
         nearest = np.argsort(distances, axis=1, kind="stable")[:, :width]
         beam, distances = beam[rows, nearest], distances[rows, nearest]
+        # Near copies of one vector may fill only half of the beam, or they would end the search around them.
+        crowding = distances[:, width // 2 :] <= _NEAR_COPY * distances[:, : -(width // 2)]
+        distances[:, width // 2 :][crowding] = np.inf
         waiting = ~expanded[rows, beam]
         if not waiting.any():
             return beam, np.hstack(trail)
