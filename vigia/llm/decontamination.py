@@ -18,6 +18,7 @@ from xxhash import xxh3_64_intdigest
 
 from vigia.functions.expressions import or_zero
 from vigia.llm.batches import Words, as_bytes, records, sliced_udf
+from vigia.llm.bit_filter import bit_filter, passes
 from vigia.llm.corpus import document_key, keyed_rows, words_of
 from vigia.operators.joins import broadcast_if_small
 from vigia.operators.ranking import earlier_rows, rows_so_far
@@ -33,11 +34,6 @@ _FINGERPRINTED = (
 )
 _MIXER = np.uint64(0x9E3779B97F4A7C15)
 
-# The bit filter never exceeds 16 MB. A larger benchmark only lets more fingerprints through to the exact join.
-_MOST_FILTER_BITS = 1 << 27
-_FILTER_BITS_PER_FINGERPRINT = 256
-_PROBE_SHIFTS = (0, 27)
-
 
 def _winnow(words: Words, word_hashes: np.ndarray, span: int, gram: int) -> tuple[np.ndarray, np.ndarray]:
     """The first word and the hash of the smallest run of ``gram`` words in every ``span`` words of a text."""
@@ -53,12 +49,7 @@ def _winnow(words: Words, word_hashes: np.ndarray, span: int, gram: int) -> tupl
     return kept, hashes[kept].view(np.int64)
 
 
-def _passes(fingerprints: np.ndarray, bit_filter: np.ndarray) -> np.ndarray:
-    bits = np.stack([fingerprints >> shift for shift in _PROBE_SHIFTS]) & (64 * len(bit_filter) - 1)
-    return (bit_filter[bits >> 6] >> (bits & 63) & 1).all(axis=0)
-
-
-def _fingerprint(texts: pa.Array, spans: Sequence[int], gram: int, bit_filter: np.ndarray | None = None) -> pa.Array:
+def _fingerprint(texts: pa.Array, spans: Sequence[int], gram: int, known_bits: np.ndarray | None = None) -> pa.Array:
     """Every text's anchors: a fingerprint, and the words before and after it that a span around it can reach."""
     words = Words.of(texts)
     coded = words.values.dictionary_encode()
@@ -66,8 +57,8 @@ def _fingerprint(texts: pa.Array, spans: Sequence[int], gram: int, bit_filter: n
     places, anchors = [], []
     for span in spans:
         at, fingerprints = _winnow(words, word_hashes, span, min(gram, span))
-        if bit_filter is not None:
-            known = _passes(fingerprints, bit_filter)
+        if known_bits is not None:
+            known = passes(fingerprints, known_bits)
             at, fingerprints = at[known], fingerprints[known]
         text = words.text_of(at)
         first, end = words.bounds[text], words.bounds[text + 1]
@@ -84,21 +75,6 @@ def _fingerprint(texts: pa.Array, spans: Sequence[int], gram: int, bit_filter: n
     return records(n_words=words.counts, anchors=words.per_text(np.concatenate(places), pa.concat_arrays(anchors)))
 
 
-def _bit_filter(anchors: DataFrame) -> np.ndarray:
-    """A Bloom filter of the fingerprints, as words of 64 bits."""
-    size = min(1 << (_FILTER_BITS_PER_FINGERPRINT * (anchors.count() + 1)).bit_length(), _MOST_FILTER_BITS)
-    probes = F.array(*(F.shiftright("fingerprint", shift).bitwiseAND(size - 1) for shift in _PROBE_SHIFTS))
-    filled = (
-        anchors.select(F.explode(probes).alias("bit"))
-        .groupBy(F.shiftright("bit", 6).alias("word"))
-        .agg(F.bit_or(F.expr("shiftleft(1L, int(bit & 63))")).alias("bits"))
-        .toArrow()
-    )
-    bit_filter = np.zeros(size // 64, np.int64)
-    bit_filter[filled["word"].to_numpy()] = filled["bits"].to_numpy()
-    return bit_filter
-
-
 def _agreeing(ours: Column, theirs: Column) -> Column:
     """How many leading words two lists have in common."""
     same = F.zip_with(ours, theirs, lambda one, other: F.coalesce((one == other) & (one != ""), F.lit(False)))
@@ -166,7 +142,7 @@ def find_contamination(
         .distinct()
     )
 
-    shared = documents.sparkSession.sparkContext.broadcast(_bit_filter(item_anchors))
+    shared = documents.sparkSession.sparkContext.broadcast(bit_filter(item_anchors.select("fingerprint")))
     of_document = sliced_udf(_FINGERPRINTED, lambda texts: _fingerprint(texts, spans, gram_words, shared.value))
     scanned = materialize(documents.select(document_key(), of_document("text").alias("text")))
     hits = _extended_hits(scanned.select("document", F.inline("text.anchors")), item_anchors)

@@ -17,9 +17,9 @@ from pyspark.sql import functions as F
 
 from vigia.functions.expressions import ColumnOrName, or_zero
 from vigia.llm.batches import Words, records, sliced_udf
+from vigia.llm.bit_filter import likely_to_join
 from vigia.llm.corpus import words_of
 from vigia.llm.fuzzy_trie import FuzzyTrie
-from vigia.operators.joins import broadcast_if_small
 from vigia.session import materialize
 
 THRESHOLD = 0.7
@@ -193,8 +193,8 @@ class ToxicityModel:
         the model is the ``seeds`` with a default curve.
         """
         verdicts = labels.where(F.isnotnull("toxic")).groupBy("doc_id").agg((F.max("toxic") > 0).alias("toxic"))
-        labelled = documents.select("doc_id", "text").join(broadcast_if_small(verdicts), "doc_id")
-        labelled = materialize(labelled.select("text", "toxic"))
+        candidates = likely_to_join(documents.select("doc_id", "text"), labels, "doc_id")
+        labelled = materialize(candidates.join(verdicts, "doc_id").select("text", "toxic"))
         lexicon = learn_lexicon(labelled, seeds)
         return cls(lexicon, _fit_curve(labelled, lexicon))
 
