@@ -92,12 +92,9 @@ def _links_within(buckets: DataFrame, radius: int) -> DataFrame:
 
 def _covered(rows: DataFrame, masks: Iterable[int], radius: int) -> DataFrame:
     """Put each fingerprint into one bucket for every mask that refines its present ``mask``."""
-    families = [(mask, finer) for mask in masks for finer in set(covering_masks(radius, mask))]
-    finer = small_table(rows.sparkSession, families, "mask bigint, finer bigint")
-    bucket = F.col("fingerprint").bitwiseAND(F.col("finer"))
-    return rows.join(F.broadcast(finer), "mask").select(
-        "fingerprint", F.col("finer").alias("mask"), bucket.alias("bucket")
-    )
+    families = (f"{mask}L, array({', '.join(f'{finer}L' for finer in covering_masks(radius, mask))})" for mask in masks)
+    finer = rows.select("fingerprint", F.explode(F.expr(f"map({', '.join(families)})[mask]")).alias("mask"))
+    return finer.withColumn("bucket", F.col("fingerprint").bitwiseAND(F.col("mask")))
 
 
 def near_links(fingerprints: DataFrame, radius: int = MAX_DISTANCE, bucket_rows: int = BUCKET_ROWS) -> DataFrame:
