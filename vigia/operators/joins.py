@@ -1,6 +1,6 @@
 """Joins that broadcast a side only after measuring it, and that survive a key shared by very many rows."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vigia.functions.expressions import or_zero
@@ -15,12 +15,19 @@ _SALTS = 4096
 _FEWEST_ROWS_PER_SALT = 20
 
 
+def _broadcast_limit(spark: SparkSession) -> int:
+    """The library's limit, or the session's own threshold where that was set lower."""
+    if spark.conf.get("spark.sql.autoBroadcastJoinThreshold", None) is None:
+        return BROADCAST_LIMIT_BYTES
+    return min(BROADCAST_LIMIT_BYTES, spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold())
+
+
 def fits_broadcast(rows: DataFrame) -> Column:
     """Aggregate: whether a group of ``rows`` is small enough to be sent to every executor."""
     texts = [or_zero(F.octet_length(name)) for name, kind in rows.dtypes if kind == "string"]
     numbers = [8 * or_zero(F.array_size(name)) for name, kind in rows.dtypes if kind in _NUMBER_LISTS]
     row_bytes = sum(texts + numbers, F.lit(_BYTES_PER_FIELD * len(rows.columns)))
-    return or_zero(F.sum(row_bytes)) <= BROADCAST_LIMIT_BYTES
+    return or_zero(F.sum(row_bytes)) <= _broadcast_limit(rows.sparkSession)
 
 
 def _is_small(stored: DataFrame) -> bool:
