@@ -29,6 +29,8 @@ _ARROW_TYPES = {
 
 
 def sample_dir(scale: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        raise RuntimeError("Set TEST_DATA_DIR to the folder that holds the sample tables sf0.001 and sf0.01.")
     return str(Path(os.environ["TEST_DATA_DIR"]) / scale)
 
 
@@ -68,6 +70,15 @@ def sql_rows(statement: str, data_dir: str) -> list[dict]:
         return [dict(zip(result.columns, row)) for row in result.fetchall()]
 
 
+def stored_rows(folder: str) -> dict[Path, int]:
+    """The number of rows in every Parquet file below ``folder``."""
+    return {file: pq.read_metadata(file).num_rows for file in Path(folder).rglob("*.parquet")}
+
+
+def rows_written_since(before: dict[Path, int], folder: str) -> int:
+    return sum(rows for file, rows in stored_rows(folder).items() if file not in before)
+
+
 def rows_of(frame: DataFrame) -> list[dict]:
     return [row.asDict() for row in frame.collect()]
 

@@ -60,9 +60,13 @@ def test_regimes_converge_and_are_named_by_profile(spark, data_dir, store):
     critical = high.groupby(regimes.cluster_nome).mean()
     assert regimes.cluster_nome.value_counts().idxmax() == "Ruído de monitoramento"
     assert critical["Cauda crítica"] >= critical["Operação geral"]
-    assert_same_rows(rows_of(cluster_regimes(read_silver(spark, data_dir).repartition(7), store)), rows_of(found))
-    from_stored_model = apply_regime_clusters(read_silver(spark, data_dir), store)
-    assert_same_rows(rows_of(from_stored_model), rows_of(found.drop("distancia")))
+    reshuffled = cluster_regimes(read_silver(spark, data_dir).repartition(7), store.child("again"))
+    assert_same_rows(rows_of(reshuffled), rows_of(found))
+    assert_same_rows(rows_of(apply_regime_clusters(read_silver(spark, data_dir), store)), rows_of(found))
+
+
+def test_no_regime_is_a_handful_of_rare_values(spark, medium_dir):
+    assert regime_clustering(spark, medium_dir).toPandas().cluster.value_counts(normalize=True).min() > 0.05
 
 
 @pytest.mark.parametrize("teams", [1, 2, 3])

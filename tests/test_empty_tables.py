@@ -20,6 +20,7 @@ FIXED_ROWS = {
     "ola_classifier_comparison": 15,
     "operation_briefing": 1,
     "publish_silver_table": 28,
+    "published_dashboard_refresh": 6,
     "risk_score_histogram": 20,
     "risk_score_metrics": 4,
     "silver_quality_gate": 66,

@@ -11,6 +11,7 @@ from tests.brute_force import auc
 from tests.support import at, column, ticket
 from vigia.functions.expressions import two_decimals
 from vigia.operators.ancestry import find_roots
+from vigia.operators.eigenvalues import eigenvalues
 from vigia.operators.joins import broadcast_if_small, join_popular
 from vigia.operators.metrics import alert_measures
 from vigia.operators.quantiles import Rollup, exact_quantiles
@@ -136,3 +137,11 @@ def test_a_failure_cancels_the_actions_beside_it(spark):
     endless = spark.range(10**15).selectExpr("max(hash(id))")
     with pytest.raises(ValueError, match="first"):
         side_by_side(spark, [endless.collect, fail])
+
+
+def test_eigenvalues_of_a_matrix_too_large_for_one_task(spark, monkeypatch):
+    monkeypatch.setattr("vigia.operators.eigenvalues.CELLS_PER_TASK", 80)
+    factors = np.random.default_rng(1).normal(size=(12, 9))
+    columns = spark.createDataFrame(list(enumerate((factors @ factors.T).tolist())), "j int, values array<double>")
+    found = column(eigenvalues(columns, 12), "eigenvalue", "eigenvalue")
+    assert found == approx(list(np.linalg.eigvalsh(factors @ factors.T)), abs=1e-6)

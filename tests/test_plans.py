@@ -2,12 +2,19 @@ from collections import Counter
 
 import pytest
 
-from tests.brute_force import stated
-from tests.support import assert_same_rows, rows_of, sql_rows
+from tests.brute_force import clean_words, stated
+from tests.support import assert_same_rows, at, rows_of, sql_rows, ticket
+from vigia.models.risk import boosted_trees
 from vigia.plain_sql import plain_sql
 from vigia.plans import model_batch, warehouse_run
+from vigia.plans.dashboards import published_dashboard_refresh, published_inputs
 from vigia.plans.stages import run_stages
+from vigia.plans.triage import new_ticket_triage, triage
+from vigia.reports.adhoc import adhoc_sql_console
+from vigia.sources.tables import INCIDENT_FIELDS, read_incidents, read_table
+from vigia.warehouse.controls import LoadError
 from vigia.warehouse.quality import QualityError
+from vigia.warehouse.silver import read_silver, silver_incidents
 
 # An export record made up for the tests.
 RECORD = "INC1;2 - Alta;;;;Team01;;2025-12-01 10:00:00;;2025-12-01 11:00:00;3600;;Fila cheia;;Manual;;Encerrado;SIM;"
@@ -22,7 +29,7 @@ def test_stages_are_retried_and_resumed(store, tmp_path):
     source.write_text("first")
 
     def stage(name, failures=0):
-        def run():
+        def run(_):
             calls[name] += 1
             return stop() if calls[name] <= failures else {name: calls[name]}
 
@@ -30,15 +37,44 @@ def test_stages_are_retried_and_resumed(store, tmp_path):
 
     steps = [stage("load"), stage("flaky", failures=4), stage("publish")]
     with pytest.raises(InterruptedError):
-        run_stages(store, str(source), steps, retries=2)
+        run_stages(store, "daily", str(source), steps, retries=2)
     assert calls == {"load": 1, "flaky": 3}
-    assert run_stages(store, str(source), steps, retries=2)["flaky"] == {"flaky": 5}
+    assert run_stages(store, "daily", str(source), steps, retries=2)["flaky"] == {"flaky": 5}
     assert calls == {"load": 1, "flaky": 5, "publish": 1}
     source.write_text("the next day")
-    run_stages(store, str(source), steps)
+    run_stages(store, "daily", str(source), steps)
     assert calls == {"load": 2, "flaky": 6, "publish": 2}
 
 
+def test_a_run_is_resumed_only_while_its_delivery_and_tables_are_untouched(spark, store, tmp_path):
+    delivered, loads = tmp_path / "delivery" / "month" / "export", []
+    delivered.parent.mkdir(parents=True)
+    delivered.write_text("wrong")
+
+    def load(own):
+        loads.append(own.save("loaded", spark.range(1)).count())
+        return {}
+
+    def stopped_run():
+        with pytest.raises(InterruptedError):
+            run_stages(store, "daily", str(tmp_path / "delivery"), [{"load": load}, {"publish": stop}])
+        return len(loads)
+
+    assert stopped_run() == stopped_run() == 1
+    delivered.write_text("right")
+    assert stopped_run() == 2
+    store.save("loaded", spark.range(5))
+    assert stopped_run() == 3
+
+
+def test_a_rerun_replaces_what_another_job_wrote_meanwhile(spark, small_dir, store):
+    first = rows_of(warehouse_run.warehouse_daily_run(spark, small_dir, store.root))
+    silver_incidents(spark, small_dir, store.root)
+    with pytest.raises(LoadError):
+        warehouse_run.reconcile(warehouse_run.control_totals(store))
+    assert_same_rows(rows_of(warehouse_run.warehouse_daily_run(spark, small_dir, store.root)), first)
+
+
 def test_a_stopped_warehouse_run_goes_on_from_its_stage(spark, awkward_dir, store, monkeypatch):
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
         patch.setattr(warehouse_run, "gold_stage", stop)
@@ -62,7 +98,7 @@ def test_a_failing_model_job_publishes_nothing(spark, empty_dir, store, monkeypa
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
         patch.setattr(model_batch, "predict_durations", stop)
         model_batch.daily_model_batch_run(spark, empty_dir, store.root)
-    assert not any(store.table(f"publicado/{name}").exists() for name in model_batch.PUBLISHED)
+    assert not any(store.exists(f"publicado/{name}") for name in model_batch.PUBLISHED)
     monkeypatch.setattr(model_batch, "load_silver", stop)
     assert model_batch.daily_model_batch_run(spark, empty_dir, store.root).count() == 11
 
@@ -80,3 +116,39 @@ def test_the_model_batch_publishes_all_tables(spark, awkward_dir, store):
     assert published.entrada["previsao_duracao"] == (dated.duracao >= 0).sum()
     assert published.linhas["previsao_d7"] == (stated("daily_series_features", awkward_dir).conjunto == "teste").sum()
     assert published.linhas["metricas_previsao_por_cluster"] == 6
+
+    shown = published_dashboard_refresh(spark, "unused", store.root, train=False).toPandas().set_index("relatorio")
+    scores = store.read("publicado/previsao_sla").toPandas().set_index("numero").probabilidade
+    assert shown.loc["risk_work_queue"].set_index("rotulo").valor.to_dict() == (100 * scores).to_dict()
+    assert shown.n["regime_profile"].sum() == len(dated)
+    assert shown.n["theme_profile"].sum() == silver.descricao_resumida.map(clean_words).astype(bool).sum()
+    ratings = shown.loc["model_traffic_light"].set_index("rotulo")
+    assert ratings.valor.notna().all() and ratings.n["volume_d7"] == published.linhas["previsao_d7"]
+    paired = "SELECT horizonte, sum(real) FROM previsao_volume WHERE tipo = 'regime' GROUP BY 1"
+    backtests = store.read("previsoes/volume_por_regime").groupBy("horizonte").sum("real")
+    assert dict(adhoc_sql_console(spark, published_inputs(store), paired).collect()) == dict(backtests.collect())
+
+
+@pytest.mark.slow
+def test_new_tickets_get_the_results_of_equal_exported_ones(spark, small_dir, tables, store, monkeypatch):
+    monkeypatch.setattr("vigia.models.risk.boosted_trees", lambda: boosted_trees().setMaxIter(5))
+    fed = {row.numero for row in read_table(spark, small_dir, "incident_feed").collect()}
+    exported = rows_of(read_incidents(spark, small_dir).select(*INCIDENT_FIELDS))
+    arrivals = new_ticket_triage(spark, small_dir, store.root).collect()
+    assert sorted(row.numero for row in arrivals) == sorted(fed - {row["numero"] for row in exported})
+
+    blank = [{"numero": "undated", "entrou_kpi": "SIM"}, {"numero": "exempt", "aberto": at("2026-01-02")}]
+    folder = tables(incidents=[{"numero": ticket(0)}], incident_feed=[*exported, *blank, {"numero": ticket(0)}])
+    again = new_ticket_triage(spark, folder, store.root, train=False).drop("seq")
+    expected = triage(read_silver(spark, small_dir).selectExpr("*", "0 AS seq"), store).drop("seq")
+    assert_same_rows(rows_of(again.where("numero LIKE 'INC%'")), rows_of(expected))
+    published = store.read("previsoes/temas").select("numero", "cluster")
+    assert dict(again.select("numero", "cluster_titulo").dropna().collect()) == dict(published.collect())
+    filled = {row["numero"]: [name for name in row if row[name] is not None] for row in rows_of(again)}
+    assert filled["undated"] == ["numero", "tema"]
+    assert filled["exempt"] == ["numero", "duracao_prevista", "tema", "regime", "cluster_nome"]
+
+
+def test_models_without_training_rows_say_nothing(spark, tables):
+    arrival = {"aberto": at("2026-01-02"), "entrou_kpi": "SIM", "descricao_resumida": "Fila cheia"}
+    assert new_ticket_triage(spark, tables(incident_feed=[arrival])).collect() == [(ticket(1), 1, *[None] * 6)]

@@ -1,3 +1,6 @@
+from itertools import islice, product
+from string import ascii_lowercase
+
 import numpy as np
 import pytest
 from pyspark.ml.classification import GBTClassifier
@@ -10,7 +13,7 @@ from vigia.models.assignment import assign_regimes, assign_themes, regime_assign
 from vigia.models.duration import DurationModels, duration_model, duration_model_benchmark
 from vigia.models.encoding import SHRINKAGE, TargetCodes, fold
 from vigia.models.risk import RiskModel, ola_classifier_comparison, ola_risk_model, risk_examples
-from vigia.models.training import stratified_split_balance, with_class_weight
+from vigia.models.training import drawn_per_class, stratified_split_balance, with_class_weight
 from vigia.sources.store import Store
 from vigia.sources.tables import read_incidents, read_table
 from vigia.streaming.open_incidents import stream_open_risk_rescore
@@ -144,6 +147,23 @@ def test_themes_are_learned_and_given_to_later_incidents(spark, medium_dir, stor
     assert themes[0] == themes[1] == themes[2] != themes[3] == themes[4] and None not in themes
 
 
+def test_fourteen_hundred_themes_are_told_apart(spark, tables):
+    words = ["".join(letters) for letters in islice(product(ascii_lowercase, repeat=3), 1400)] * 8
+    incidents = [{"descricao_resumida": f"falha {word}"} for word in words]
+    folder = tables(incidents=incidents, theme_labels=[{"tema": index % 1400} for index in range(len(words))])
+    assert theme_assignment(spark, folder).where("tema = tema_previsto").count() == len(words)
+
+
+def test_a_bounded_draw_weighs_both_classes_alike_and_still_scores_every_row(spark, medium_dir, monkeypatch):
+    monkeypatch.setattr("vigia.models.risk.boosted_trees", lambda: GBTClassifier(maxIter=10, maxDepth=3, seed=1))
+    examples = risk_examples(read_silver(spark, medium_dir))
+    drawn = with_class_weight(drawn_per_class(examples.where("conjunto = 'treino'"), "real", 200), "real").toPandas()
+    assert drawn.real.value_counts().between(150, 250).all() and drawn.groupby("real").peso.sum().std() < 1e-9
+    scores, again = (ola_risk_model(spark, medium_dir, rows_per_class=200).orderBy("numero").toPandas() for _ in "12")
+    test = scores[scores.conjunto == "teste"]
+    assert len(scores) == examples.count() and scores.equals(again) and auc(test.real, test.probabilidade) >= 0.65
+
+
 def test_regimes_are_learned_and_given_to_later_incidents(spark, medium_dir, awkward_dir, store):
     assigned = regime_assignment(spark, medium_dir, store.root).toPandas()
     assert_learned(assigned, "regime", accuracy=0.75)

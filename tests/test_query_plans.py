@@ -4,7 +4,7 @@ import re
 
 import pytest
 
-from tests.support import plan_of
+from tests.support import at, plan_of
 from vigia.catalog import jobs
 from vigia.sources.tables import read_incidents
 from vigia.text.cleaning import with_clean_words
@@ -37,6 +37,13 @@ def test_a_recent_period_reaches_the_scan(spark, small_dir, name):
     assert "GreaterThanOrEqual(aberto" in pushed and "LessThan(aberto" in pushed
 
 
+@pytest.mark.parametrize("name", ["deadline_bands", "category_effort"])
+def test_a_period_of_resolutions_reaches_the_only_scan(spark, tables, name):
+    plan = plan_of(jobs()[name](spark, tables(incidents=[{"aberto": at("2025-12-01"), "encerrado": at("2025-12-02")}])))
+    (pushed,) = re.findall(r"PushedFilters: .*", plan)
+    assert all(f"{test}({end}," in pushed for test in ("GreaterThanOrEqual", "LessThan") for end in ("resolvido", "encerrado"))
+
+
 @pytest.mark.parametrize(
     "name",
     [

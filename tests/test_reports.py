@@ -11,11 +11,14 @@ from vigia.cli import main
 from vigia.plain_sql import plain_sql
 from vigia.reports.adhoc import StatementRefused, adhoc_sql_chart, adhoc_sql_console
 from vigia.reports.base import dashboard_incident_base
-from vigia.reports.daily_operations import open_backlog_daily
+from vigia.reports.daily_operations import open_backlog_daily, operations_day_cards
 from vigia.reports.durations import duration_percentiles_approx, duration_scatter_sample
+from vigia.reports.handover import shift_handover_list
+from vigia.reports.reassignments import ticket_reassignments
 from vigia.reports.reliability import failing_items_approx
-from vigia.reports.risk import risk_score_normalise
+from vigia.reports.risk import risk_score_normalise, risk_work_queue
 from vigia.reports.search import incident_search_export
+from vigia.reports.slicer_cards import dashboard_slicer_cards
 from vigia.reports.volume_jump import volume_jump_attribution, volume_level_shifts
 
 OPENED = at("2025-12-01 10:00")
@@ -96,6 +99,46 @@ def test_a_jump_is_found_and_explained_across_the_turn_of_the_year(spark, tables
     ]
 
 
+@pytest.mark.parametrize("quiet_days", [10, 90])
+def test_a_jump_near_either_end_of_the_calendar_gets_its_own_day(spark, tables, quiet_days):
+    days = [at("2025-01-01 10:00") + timedelta(days=day) for day in range(100)]
+    folder = tables(incidents=[{"aberto": day} for day in days * 10 + days[quiet_days:] * 40])
+    assert volume_level_shifts(spark, folder).collect() == [(days[quiet_days].date(), 10, 50, 400)]
+
+
+def test_slicers_narrow_the_incidents_and_their_scores(spark, tables):
+    incidents = [
+        {"aberto": OPENED, "prioridade": "2 - Alta", "grupo_designado": "A"},
+        {"aberto": OPENED, "prioridade": "alta", "grupo_designado": "B"},
+        {"aberto": at("2025-12-01 20:00"), "prioridade": "4 - Baixa", "grupo_designado": "A"},
+    ]
+    folder = tables(incidents=incidents, risk_log=[{"probabilidade": score} for score in (0.8, 0.9, 0.95, 1.0)])
+    cards = operations_day_cards(spark, folder, teams=["A"]).select("abertos", "criticos", "risco_critico")
+    queue = risk_work_queue(spark, folder, priorities=["P1", "P2"], shifts=["Manhã"])
+    assert cards.collect() == [(2, 1, 1)] and column(queue, "posicao") == [2, 1]
+    assert risk_work_queue(spark, folder, teams=[]).count() == 4
+    assert set(column(shift_handover_list(spark, folder, shifts=["Noite"]), "numero")) == {ticket(3)}
+
+
+def test_cards_fall_back_to_all_history_only_on_an_empty_day(spark, tables):
+    folder = tables(incidents=[{"aberto": OPENED}, {"aberto": OPENED - timedelta(days=1)}, {}])
+
+    def overall(**options):
+        cards = dashboard_slicer_cards(spark, folder, **options).where("turno = 'Todos'")
+        return tuple(cards.select("dia_vazio", "abertos").first())
+
+    assert [overall(), overall(fall_back=False), overall(day=OPENED.date())] == [(True, 3), (True, 0), (False, 1)]
+
+
+def test_moves_are_counted_across_gaps_repeats_and_stretches(spark, tables, monkeypatch):
+    monkeypatch.setattr("vigia.reports.reassignments.CHANGES_PER_STRETCH", 2)
+    closed = {"status": "Encerrado", "aberto": OPENED, "encerrado": OPENED + timedelta(hours=9)}
+    moving = [closed | {"seq": seq, "numero": "x", "grupo_designado": team} for seq, team in enumerate([*"AA", None, *"BA"])]
+    direct = closed | {"seq": 9, "resolvido": OPENED + timedelta(hours=1)}
+    costs = ticket_reassignments(spark, tables(incident_feed=[*moving[::-1], moving[3], direct]))
+    assert sorted(costs.collect()) == [(0, 1, 50, 1, 1, 1, None), (2, 1, 50, 1, 9, 9, 4)]
+
+
 def test_search_takes_its_filters_as_parameters(spark, tables):
     incidents = [
         {"aberto": OPENED, "grupo_designado": "O'Team", "descricao_resumida": "CONEXÃO (50%)"},
@@ -123,8 +166,30 @@ def test_a_chart_counts_rows_where_there_is_nothing_to_sum(spark, tables):
     folder = tables(incidents=[{"status": status} for status in ("b", "a", "b", None)])
     bars = adhoc_sql_chart(spark, folder, "SELECT status FROM incidentes")
     assert sorted(bars.collect()) == [("a", 1, 2), ("b", 2, 1)]
-    with pytest.raises(ValueError, match="labels"):
-        adhoc_sql_chart(spark, folder, "SELECT duracao FROM incidentes")
+    by_number = adhoc_sql_chart(spark, folder, "SELECT tem_pai, count(*) FROM incidentes GROUP BY 1")
+    assert by_number.collect() == [("0", 4, 1)]
+
+
+@pytest.mark.parametrize(
+    "statement",
+    [
+        "SELECT * FROM text.`{file}`",
+        "SELECT (SELECT max(value) FROM text.`{file}`) FROM incidentes",
+        "WITH temas AS (SELECT * FROM text.`{file}`) SELECT * FROM temas",
+        "SELECT * FROM IDENTIFIER('text.`{file}`')",
+        "SELECT * FROM incidentes WHERE EXISTS (SELECT 1 FROM private_view)",
+    ],
+)
+def test_the_console_reads_nothing_but_its_views(spark, empty_dir, tmp_path, statement):
+    (tmp_path / "private").write_text("not for analysts")
+    spark.range(1).createOrReplaceTempView("private_view")
+    with pytest.raises(StatementRefused, match="only read"):
+        adhoc_sql_console(spark, empty_dir, statement.format(file=tmp_path / "private"))
+
+
+def test_the_console_allows_rows_that_a_query_makes_up(spark, empty_dir):
+    statement = "SELECT * FROM VALUES (1) UNION ALL SELECT * FROM range(2) UNION ALL SELECT * FROM explode(array(3))"
+    assert adhoc_sql_console(spark, empty_dir, statement).count() == 4
 
 
 # Harmful statements made up for the test.
@@ -157,6 +222,15 @@ def test_the_command_line_passes_options_and_stores_the_result(spark, tables, st
     assert column(store.read("item_day_matrix"), "incidentes", "data") == [0, 1, 0]
 
 
+def test_the_command_line_slices_a_catalog_table(spark, tables, empty_dir, store, monkeypatch):
+    monkeypatch.setattr("vigia.cli.build_session", lambda: spark)
+    folder = tables(incidents=[{"aberto": OPENED, "grupo_designado": team} for team in "AAB"])
+    spark.read.parquet(f"{folder}/incidents.parquet").createOrReplaceTempView("site_incidents")
+    options = ["--table", "incidents", "site_incidents", "--teams", "A", "--save", store.root]
+    main(["operations_day_cards", empty_dir, *options])
+    assert store.read("operations_day_cards").first().abertos == 2
+
+
 def test_the_command_line_ends_with_the_reason_of_a_refusal(spark, empty_dir, monkeypatch):
     monkeypatch.setattr("vigia.cli.build_session", lambda: spark)
     with pytest.raises(SystemExit, match="Only a single query"):

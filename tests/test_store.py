@@ -6,13 +6,11 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import at, column
+from tests.support import at, column, plan_of, rows_written_since, stored_rows, ticket
 from vigia.session import shared_dir
-from vigia.sources.store import Partitioning, Store
-
-
-def files_under(path):
-    return {file: file.stat().st_mtime_ns for file in Path(path).rglob("*") if file.is_file()}
+from vigia.sources.changes import ChangingTable, near_tickets
+from vigia.sources.files import Folder
+from vigia.sources.store import Store
 
 
 def test_a_failed_write_leaves_the_earlier_table(spark, store):
@@ -23,42 +21,61 @@ def test_a_failed_write_leaves_the_earlier_table(spark, store):
     assert column(store.save("numbers", store.read("numbers").selectExpr("id + 1 AS id")), "id", "id") == [1, 2, 3]
 
 
-@pytest.mark.parametrize("packed", [False, True])
-def test_only_the_named_partitions_are_rewritten(spark, store, packed):
-    table = store.table("numbers", Partitioning("id div 10", packed))
-    table.replace(spark.range(0, 30, 5))
-    before = files_under(table.path)
-    table.replace_partitions(spark.range(11, 42, 30), {"1", "2", "4"})
-    assert column(table.read(), "id", "id") == [0, 5, 11, 41]
-    assert column(table.read({"0", "2"}), "id", "id") == [0, 5]
-    assert table.parts() == ["v00000001/particao=0", "v00000002/particao=1", "v00000002/particao=4"]
-    assert before.items() <= files_under(table.path).items()
+def test_a_replaced_table_is_plain_parquet_at_a_fixed_path(spark, store):
+    for size in (5, 3):
+        store.save("gold/numbers", spark.range(size))
+    assert spark.read.parquet(f"{store.root}/gold/numbers").count() == sum(stored_rows(store.root).values()) == 3
+
+
+def test_a_swap_stopped_between_its_renames_is_undone(spark, store, monkeypatch):
+    store.save("numbers", spark.range(3), origin="first")
+    move = Folder.move
+
+    def stop_before_moving_in(folder, name, new_name):
+        if new_name == "numbers":
+            raise InterruptedError
+        move(folder, name, new_name)
+
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(Folder, "move", stop_before_moving_in)
+        store.save("numbers", spark.range(9), origin="second")
+    assert (store.read("numbers").count(), store.notes("numbers")) == (3, {"origin": "first"})
+
+
+def test_only_what_this_process_wrote_is_ever_deleted(spark, store, monkeypatch):
+    store.save("numbers", spark.range(5))
+    monkeypatch.setattr("vigia.sources.files._OWN_NAMES", set())
+    assert store.save("numbers", spark.range(3)).count() == 3 and sum(stored_rows(store.root).values()) == 8
+    spark.range(2).write.parquet(store.path("foreign"))
+    with pytest.raises(FileExistsError):
+        store.save("foreign", spark.range(3))
 
 
-def test_appended_rows_can_be_read_by_version(spark, store):
-    table = store.table("numbers", Partitioning("id div 10"))
-    table.append(spark.range(2))
-    first = table.version()
-    table.append(spark.range(8, 11), origin="second")
-    assert column(table.read(after=first), "id", "id") == [8, 9, 10]
-    assert table.read(after=table.version()).isEmpty()
-    assert (table.read().count(), table.notes()) == (5, {"origin": "second"})
+def test_a_batch_replaces_or_removes_all_rows_of_its_keys(spark, store):
+    table = ChangingTable(store, "pairs", ["key"], removal="value IS NULL")
+    for rows in ([(1, 1), (1, 2), (2, 1), (3, 1)], [(1, 3), (4, 1)], [(2, None), (4, 2), (4, 3)]):
+        table.append(spark.createDataFrame(rows, "key int, value int"))
+    assert sorted(table.read().collect()) == [(1, 3), (3, 1), (4, 2), (4, 3)]
+    assert set(table.changed_since(2).collect()) == {(2, None), (4, 2), (4, 3)} and table.changed_since(3).isEmpty()
 
 
-def test_only_crowded_partitions_are_compacted(spark, store, monkeypatch):
-    monkeypatch.setattr("vigia.sources.store.PARTS_TO_COMPACT", 3)
-    table = store.table("numbers", Partitioning("id div 10"))
-    for number in (1, 2, 3, 10, 11):
-        table.append(spark.range(number, number + 1), origin=number)
-    table.compact()
-    assert table.parts() == ["v00000004/particao=1", "v00000005/particao=1", "v00000006/particao=0"]
-    assert (column(table.read(), "id", "id"), table.notes()) == ([1, 2, 3, 10, 11], {"origin": 11})
+@pytest.mark.parametrize("size", [20, 2000])
+def test_disk_use_stays_level_over_twenty_batches(spark, store, size):
+    table, written = ChangingTable(store, "numbers", ["id"]), 0
+    table.append(spark.range(size).withColumn("batch", F.lit(0)))
+    for batch in range(1, 21):
+        before = stored_rows(store.root)
+        table.append(spark.range(10, numPartitions=1).withColumn("batch", F.lit(batch)))
+        table.tidy()
+        written += rows_written_since(before, store.root)
+        assert sum(stored_rows(store.root).values()) <= size + 80
+    assert column(table.read(), "batch", "id") == [20] * 10 + [0] * (size - 10) and written < 300
 
 
-def test_unsorted_rows_do_not_leave_a_file_per_task_and_partition(spark, store):
-    table = store.table("numbers", Partitioning("id % 10"))
-    table.replace(spark.range(1000, numPartitions=40))
-    assert table.read().count() == 1000 and len(table.read().inputFiles()) == 10
+def test_an_old_ticket_in_a_batch_does_not_widen_the_scan(spark, store):
+    stored = store.save("tickets", spark.createDataFrame([(ticket(n * 10**6),) for n in range(9)], ["numero"]))
+    nearby = stored.where(near_tickets(spark.createDataFrame([(ticket(0),), (ticket(8 * 10**6),)], ["numero"])))
+    assert nearby.count() == 2 and "GreaterThanOrEqual(numero" in plan_of(nearby)
 
 
 def test_reading_a_table_that_was_never_stored_fails(store):
@@ -77,7 +94,7 @@ def test_any_text_survives_a_csv_export(spark, store):
 
 def test_a_sorted_export_is_plain_csv_in_order(spark, store, many_partitions):
     store.export("numbers", spark.range(50).orderBy(F.desc("id")))
-    files = sorted(Path(store.location("numbers")).glob("*.csv"))
+    files = sorted(Path(store.path("numbers")).glob("*.csv"))
     exported = [int(row["id"]) for file in files for row in csv.DictReader(file.read_text().splitlines())]
     assert len(files) > 1 and exported == list(reversed(range(50)))
 

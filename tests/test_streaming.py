@@ -1,11 +1,27 @@
+from datetime import date, timedelta
+from itertools import count
+
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests.awkward import awkward_tables
-from tests.support import assert_same_rows, at, rows_of, sql_rows, ticket, write_table
+from tests.support import (
+    LOADED,
+    assert_same_rows,
+    at,
+    column,
+    rows_of,
+    rows_written_since,
+    sql_rows,
+    stored_rows,
+    ticket,
+    write_table,
+)
 from vigia.plain_sql import plain_sql
-from vigia.sources.store import Versions
-from vigia.streaming import open_incidents, tickets, volume
+from vigia.reports.adhoc import adhoc_sql_console
+from vigia.reports.daily_operations import operations_day_cards
+from vigia.sources.store import Store
+from vigia.streaming import dashboard, open_incidents, tickets, volume
 from vigia.streaming.feed import follow_feed
 
 # Each job and the last table that it writes in a batch.
@@ -16,6 +32,7 @@ JOBS = {
     volume.stream_sliding_volume: "contagens",
     volume.stream_alert_storms: "tempestades",
     open_incidents.stream_open_deadlines: "abertos",
+    dashboard.live_dashboard_refresh: "dias",
 }
 
 
@@ -35,24 +52,24 @@ def deliver(tmp_path, store):
 @pytest.mark.parametrize("job", JOBS, ids=lambda job: job.__name__)
 @pytest.mark.parametrize("committed", [False, True], ids=["before_commit", "after_commit"])
 def test_a_stream_stopped_within_a_batch_resumes_exactly(spark, awkward_dir, store, monkeypatch, job, committed):
-    commit = Versions.commit
+    save, writes = Store.save, count(1)
 
-    def stop_in_second_batch(versions, version, **facts):
-        stops = versions.path.endswith(f"/{JOBS[job]}") and version == "v00000002"
+    def stop_in_second_batch(target, name, rows, **notes):
+        stops = name.startswith(JOBS[job]) and next(writes) == 2
         if committed or not stops:
-            commit(versions, version, **facts)
+            save(target, name, rows, **notes)
         if stops:
             raise InterruptedError("stopped")
 
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
-        patch.setattr(Versions, "commit", stop_in_second_batch)
+        patch.setattr(Store, "save", stop_in_second_batch)
         job(spark, awkward_dir, store.root)
     assert_same_rows(rows_of(job(spark, awkward_dir, store.root)), sql_rows(plain_sql(job.__name__), awkward_dir))
 
 
-@pytest.mark.parametrize("job", [volume.stream_sliding_volume, tickets.stream_feed_dedup], ids=lambda job: job.__name__)
+@pytest.mark.parametrize("job", JOBS, ids=lambda job: job.__name__)
 def test_compacting_between_batches_counts_nothing_twice(spark, awkward_dir, monkeypatch, job):
-    monkeypatch.setattr("vigia.sources.store.PARTS_TO_COMPACT", 2)
+    monkeypatch.setattr("vigia.sources.changes.BATCHES_TO_MERGE", 1)
     assert_same_rows(rows_of(job(spark, awkward_dir)), sql_rows(plain_sql(job.__name__), awkward_dir))
 
 
@@ -63,7 +80,7 @@ def test_a_feed_folder_is_streamed_in_place_in_any_order(spark, awkward_dir, tmp
         write_table(tmp_path / f"incident_feed.parquet/{start}.parquet", "incident_feed", newest_first[start:][:100])
     storms = volume.stream_alert_storms(spark, str(tmp_path), store.root)
     assert_same_rows(rows_of(storms), sql_rows(plain_sql("stream_alert_storms"), awkward_dir))
-    assert store.table("fluxo_tempestades/tempestades").version() == "v00000003"
+    assert volume.storms(store.child("fluxo_tempestades")).last_batch() == 3
 
 
 def test_a_feed_file_that_grew_is_caught_up_with(spark, tables, store):
@@ -80,6 +97,7 @@ def test_a_feed_folder_is_followed_from_its_first_day(spark, tmp_path, store):
         for number in range(len(list(feed.iterdir())), delivered):
             write_table(feed / f"{number}.parquet", "incident_feed", [{"seq": number}])
         assert tickets.stream_feed_dedup(spark, str(tmp_path), store.root).count() == delivered
+    assert len(store.folder.names("fluxo_historico/progresso")) == 1
 
 
 def test_a_running_stream_picks_up_new_deliveries(tmp_path, store):
@@ -93,7 +111,7 @@ def test_a_running_stream_picks_up_new_deliveries(tmp_path, store):
             # The first wait may end with a look at the folder that began before the file arrived.
             running.processAllAvailable()
             running.processAllAvailable()
-            assert store.read("historico").count() == number
+            assert tickets.history(store).read().count() == number
     finally:
         running.stop()
 
@@ -101,9 +119,9 @@ def test_a_running_stream_picks_up_new_deliveries(tmp_path, store):
 def test_a_late_opening_unites_two_storms(store, deliver):
     first, late, last = at("2025-12-31 23:40"), at("2026-01-01 00:10"), at("2026-01-01 00:40")
     deliver(volume.update_storms, *({"item_configuracao": "IC1", "aberto": moment} for moment in (first, last)))
-    assert store.read("tempestades").count() == 2
+    assert volume.storms(store).read().count() == 2
     deliver(volume.update_storms, {"item_configuracao": " IC1", "aberto": late})
-    assert store.read("tempestades").collect() == [("IC1", first, last, 3)]
+    assert volume.storms(store).read().collect() == [("IC1", first, last, 3)]
 
 
 def test_the_open_list_ages_closes_and_reopens(store, deliver):
@@ -118,3 +136,36 @@ def test_the_open_list_ages_closes_and_reopens(store, deliver):
     assert change(4, hour=11, resolvido=at("2026-01-01 11:00")) == []
     assert change(3, hour=10) == []
     assert change(5, hour=12) == [(4, "Prazo estourado")]
+
+
+@pytest.mark.parametrize(
+    "update",
+    [tickets.update_silver, tickets.update_history, volume.update_shift_counts, volume.update_storms],
+    ids=lambda update: update.__name__,
+)
+def test_a_batch_writes_only_what_it_changes(store, deliver, update):
+    def change(number, seq):
+        opened = at("2026-01-01") + timedelta(seconds=seq)
+        return {"seq": seq, "numero": ticket(number), "item_configuracao": f"IC{number}", "aberto": opened}
+
+    deliver(update, *(change(number, number) for number in range(100_000)))
+    small_batch, before = [change(number, number + 10) for number in range(99_995, 100_005)], stored_rows(store.root)
+    deliver(update, *small_batch)
+    assert 0 < rows_written_since(before, store.root) <= 25
+    before = stored_rows(store.root)
+    deliver(update, *small_batch)
+    assert stored_rows(store.root) == before
+
+
+def test_the_live_dashboard_moves_tickets_and_feeds_other_reports(spark, tables, store):
+    exported, later = [{"aberto": at("2025-12-01 10:00"), "status": "exported"}] * 2, at("2026-01-02")
+    moved = {"aberto": at("2025-12-03 10:00"), "status": "moved", "atualizado_em": later}
+    folder = tables(incidents=exported, incident_feed=[moved, moved])
+    assert column(dashboard.live_dashboard_refresh(spark, folder, store.root), "data", "data") == [date(2025, 12, 3)]
+
+    stale = {"seq": 9, "numero": ticket(1), "status": "stale", "atualizado_em": LOADED}
+    write_table(f"{folder}/incident_feed.parquet", "incident_feed", [moved, moved, stale])
+    assert column(dashboard.live_dashboard_refresh(spark, folder, store.root), "abertos", "data") == [1, 1]
+    live = dashboard.live_inputs(store, folder)
+    assert column(adhoc_sql_console(spark, live, "SELECT * FROM incidentes"), "status") == ["exported", "moved"]
+    assert column(operations_day_cards(spark, live), "abertos", "data") == [1, 1]

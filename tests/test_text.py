@@ -1,5 +1,7 @@
 import sys
 import unicodedata
+from itertools import islice, product
+from string import ascii_lowercase
 
 import numpy as np
 import pytest
@@ -9,6 +11,7 @@ from tests.brute_force import clean_words, cosine_separation, stated, tfidf
 from tests.support import column, rows_of
 from vigia.functions.strings import ascii_form, to_ascii
 from vigia.text.cleaning import description_clean
+from vigia.text.latent import title_latent_vectors
 from vigia.text.terms import theme_term_labels
 from vigia.text.theme_vectors import theme_cluster_quality, theme_keywords, theme_representatives
 
@@ -98,6 +101,23 @@ def themed_titles(tables, titles_by_theme):
     )
 
 
+def test_six_hundred_themes_on_a_full_vocabulary(spark, tables):
+    words = ["zq" + "".join(letters) for letters in islice(product(ascii_lowercase, repeat=4), 600 * 30)]
+    folder = themed_titles(tables, {theme: [" ".join(words[theme::600])] * 2 for theme in range(600)})
+    assert tuple(theme_cluster_quality(spark, folder).first()) == (1200, 600, approx(1), 0.0, None)
+
+
+@pytest.mark.parametrize("dimensions", [5, 100])
+def test_latent_vectors_keep_almost_all_that_as_many_axes_can(spark, small_dir, dimensions):
+    latent = title_latent_vectors(spark, small_dir, dimensions).toPandas().set_index("numero").sort_index()
+    titles = stated("silver_incidents", small_dir).set_index("numero").sort_index().descricao_resumida
+    vectors = tfidf(titles[titles.map(clean_words).astype(bool)])
+    squares, best = np.stack(latent.vetor) ** 2, np.linalg.svd(vectors, compute_uv=False)[:dimensions] ** 2
+    assert latent.termos.to_dict() == (vectors > 0).sum(axis=1).to_dict() and squares.shape[1] == len(best)
+    assert 0.99 * best.sum() <= squares.sum() <= best.sum() + 1e-9 and (np.diff(squares.sum(axis=0)) <= 1e-9).all()
+    assert np.allclose(latent.retido, squares.sum(axis=1)) and latent.retido.max() <= 1 + 1e-9
+
+
 def test_themes_of_equal_titles_separate_perfectly(spark, tables):
     folder = themed_titles(tables, {0: ["fila cheia hoje"] * 3, 1: ["rede lenta agora"] * 7, 2: ["rede lenta agora"]})
     assert tuple(theme_cluster_quality(spark, folder).first()) == (11, 3, approx(3 / 11), 0.0, None)

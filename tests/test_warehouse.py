@@ -2,11 +2,13 @@ from datetime import date
 
 import pytest
 
-from tests.support import LOADED, assert_same_rows, at, column, rows_of, ticket
-from vigia.sources.store import Table
-from vigia.sources.tables import read_catalog_table, read_incidents
+from tests.support import LOADED, assert_same_rows, at, column, rows_of, stored_rows, ticket
+from vigia.sources.store import Store
+from vigia.sources.tables import INCIDENT_FIELDS, read_catalog_table, read_incidents
 from vigia.warehouse import incremental
-from vigia.warehouse.bronze import bronze_csv_load, read_export_files
+from vigia.warehouse.bronze import bronze_csv_load
+from vigia.warehouse.catalog_intake import conformed_incidents, load_catalog_table
+from vigia.warehouse.export_files import load_export_folder
 from vigia.warehouse.publishing import (
     DISPLAY_NAMES,
     plain_names,
@@ -16,7 +18,7 @@ from vigia.warehouse.publishing import (
     with_display_names,
 )
 from vigia.warehouse.quality import QualityError, enforce_quality
-from vigia.warehouse.silver import read_silver, silver_incidents
+from vigia.warehouse.silver import read_silver, silver_incidents, stored_silver, to_silver
 
 GOOD = {
     "prioridade": "2 - Alta",
@@ -53,15 +55,63 @@ def test_a_catalog_table_is_read_in_the_declared_types(spark, awkward_dir):
     assert_same_rows(rows_of(read_catalog_table(spark, "foreign_incidents", "incidents")), rows_of(incidents))
 
 
-def test_export_files_are_read_by_position(spark, tmp_path):
+def test_export_files_are_read_by_position(spark, tmp_path, store):
     # A record with an impossible date, made up for the test.
     record = 'INC1;;;;;;;2025-12-01 10:00:00;2025-02-30 10:00:00;;12;;"duas\nlinhas; ""citadas""";;;;;;SIM'
     (tmp_path / "export.csv").write_text(";".join(DISPLAY_NAMES[:19]) + f"\n{record}\n", encoding="utf-8-sig")
-    (row,) = read_export_files(spark, str(tmp_path)).collect()
+    load_export_folder(spark, str(tmp_path), store.root)
+    (row,) = store.read("bronze").collect()
     assert (row.aberto, row.resolvido, row.duracao) == (at("2025-12-01 10:00"), None, 12)
     assert (row.descricao_resumida, row.kpi_violado) == ('duas\nlinhas; "citadas"', "SIM")
 
 
+def test_every_export_file_is_accounted_for_and_bad_records_are_quarantined(spark, tmp_path, store):
+    # Odd and broken records made up for the test.
+    titles = ['"a\n\nb"', '"\n"', '"x\r\n""\n;""y"', 'stray " quote', "plain", '"closed"early']
+    records = [f"INC{number};;;;;;;;;;;;{title};;;;;;" for number, title in enumerate(titles)]
+    contents = {"a b+c.csv": "\n".join(["head", *records, "", "too;short", '"cut\noff']), "empty.csv": "head\n"}
+    contents["windows.csv"] = "\r\n".join(["head", records[4], "", records[4], ""])
+    (tmp_path / "files").mkdir()
+    for name, content in contents.items():
+        (tmp_path / "files" / name).write_bytes(content.encode("utf-8-sig"))
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "40")
+    try:
+        for _ in range(2):
+            accounts = sorted(load_export_folder(spark, str(tmp_path / "files"), store.root).collect())
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    assert accounts == [
+        ("a b+c.csv", 4, 4, 4, 4, None, 18),
+        ("empty.csv", 0, 0, 0, 0, None, 0),
+        ("windows.csv", 2, 0, 1, 2, None, 10),
+    ]
+    assert column(store.read("rejeitados"), "texto", "linha") == [records[3], records[5], "too;short", '"cut\noff']
+
+
+def test_a_catalog_table_becomes_a_silver_table(spark, awkward_dir, store):
+    source = read_incidents(spark, awkward_dir).where("nvl(kpi_violado, 'SIM') IN ('SIM', 'NAO')")
+    named = source.select(*INCIDENT_FIELDS).toDF(*(name.upper() for name in DISPLAY_NAMES[:19]))
+    named.select(named.columns[::-1]).createOrReplaceTempView("foreign_incidents")
+    for _ in range(2):
+        load_catalog_table(spark, "foreign_incidents", "clean_incidents", store.root)
+    assert_same_rows(rows_of(spark.table("clean_incidents").drop("veredito_origem")), rows_of(to_silver(source)))
+    with pytest.raises(ValueError, match="Status"):
+        conformed_incidents(named.drop("status"))
+
+
+@pytest.mark.parametrize("verdicts", [[" sim", "NÃO"], ["TRUE", ""], ["1", "0"], [1, 2], [1.0, 0.0], [True, False]])
+def test_verdicts_of_any_type_are_conformed(spark, verdicts):
+    source = spark.createDataFrame(zip("abc", [*verdicts, None]), ["numero", "KPI.violado"])
+    source = source.selectExpr("*", *(f"NULL AS {name}" for name in list(INCIDENT_FIELDS)[1:-1]))
+    assert column(conformed_incidents(source), "kpi_violado") == ["SIM", "NAO", None]
+
+
+def test_stored_silver_stands_in_for_the_raw_incidents(spark, awkward_dir):
+    silver = read_silver(spark, awkward_dir)
+    restored = to_silver(stored_silver(silver)["incidents"])
+    assert_same_rows(rows_of(restored), rows_of(silver))
+
+
 @pytest.mark.parametrize(
     ("changes", "verdict"),
     [
@@ -103,7 +153,7 @@ def test_published_silver_reads_back_under_display_names(spark, awkward_dir, sto
     assert_same_rows(rows_of(read_published_incidents(store)), rows_of(expected))
 
 
-@pytest.mark.parametrize("flags", [[1, 0, None], [1.0, 0.0, None], [True, False, None]])
+@pytest.mark.parametrize("flags", [[1, 0, None], [1.0, 0.0, None], [True, False, None], ["TRUE", "0", " false"]])
 def test_the_reader_completes_a_foreign_table(spark, flags):
     foreign = spark.createDataFrame(zip("abc", "xyz", flags), ["NÚMERO", "grupo.designado", "KPI-violado"])
     restored = with_display_names(foreign)
@@ -120,30 +170,32 @@ def test_predictions_are_exported_as_published(spark, awkward_dir, store):
 def test_merging_a_feed_twice_changes_nothing(spark, tables, store):
     feed = [{"atualizado_em": LATER}, {"atualizado_em": LOADED}, {"numero": "other", "atualizado_em": LOADED}]
     folder = tables(incidents=[GOOD, GOOD, GOOD | {"numero": ticket(10**9)}], incident_feed=feed)
-    first, second = (incremental.incident_feed_upsert(spark, folder, store.root) for _ in range(2))
+    first = incremental.incident_feed_upsert(spark, folder, store.root)
+    stored = stored_rows(store.root)
+    second = incremental.incident_feed_upsert(spark, folder, store.root)
     assert column(first, "acao") == ["atualizado", "mantido", "mantido", "inserido"]
     assert column(first, "status") == [None, "Encerrado", "Encerrado", None]
     assert set(column(second, "acao")) == {"mantido"}
     assert_same_rows(rows_of(second.drop("acao")), rows_of(first.drop("acao")))
-    assert "v00000001/particao=100" in store.table("incidentes_atuais").parts()
+    assert stored_rows(store.root) == stored and sum(stored.values()) == 3 + 2
 
 
 def test_a_refresh_stopped_after_the_merge_still_rewrites_its_days(spark, tables, store, monkeypatch):
     moved = GOOD | {"aberto": at("2025-12-03"), "atualizado_em": LATER}
     folder = tables(incidents=[GOOD, GOOD | {"aberto": at("2025-12-02")}], incident_feed=[moved])
-    write = Table.replace_partitions
+    save = Store.save
 
-    def stop_before_gold(table, *arguments):
-        if table.partitioning is incremental.GOLD_DAYS:
+    def stop_before_gold(target, name, rows, **notes):
+        if name.startswith("kpi_por_equipe_atual_alteracoes"):
             raise InterruptedError
-        write(table, *arguments)
+        save(target, name, rows, **notes)
 
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-        patch.setattr(Table, "replace_partitions", stop_before_gold)
+        patch.setattr(Store, "save", stop_before_gold)
         incremental.gold_incremental_refresh(spark, folder, store.root)
     for _ in range(2):
         gold = incremental.gold_incremental_refresh(spark, folder, store.root)
         assert column(gold, "data_referencia", "data_referencia") == [date(2025, 12, 2), date(2025, 12, 3)]
-    stored = store.table("gold_incremental/kpi_por_equipe_atual")
-    assert stored.parts() == ["v00000001/particao=2025-12-02", "v00000002/particao=2025-12-03"]
-    assert stored.read().count() == 2
+    rewritten = spark.read.parquet(store.path("gold_incremental/kpi_por_equipe_atual_alteracoes"))
+    assert column(rewritten, "total_incidentes", "data_referencia") == [None, 1]
+    assert column(rewritten, "data_referencia", "data_referencia") == [date(2025, 12, 1), date(2025, 12, 3)]

@@ -3,31 +3,67 @@
 import argparse
 import inspect
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import date
 
+from pyspark.sql import SparkSession
+
 from vigia.catalog import jobs
+from vigia.plans.dashboards import published_inputs
 from vigia.reports.adhoc import StatementRefused
 from vigia.session import build_session
 from vigia.sources.store import Store
+from vigia.sources.tables import Inputs, read_catalog_table
+from vigia.streaming.dashboard import live_inputs
+from vigia.warehouse.catalog_intake import load_catalog_table
+from vigia.warehouse.export_files import load_export_folder
 from vigia.warehouse.quality import QualityError
 
-_OPTION_TYPES = {date: {"type": date.fromisoformat}, int: {"type": int}, Sequence[str]: {"nargs": "*"}}
+_OPTION_TYPES = {
+    bool: {"action": argparse.BooleanOptionalAction},
+    date: {"type": date.fromisoformat},
+    int: {"type": int},
+    Sequence[str]: {"nargs": "*"},
+}
+
+
+def commands() -> dict[str, Callable]:
+    """The jobs over a folder of tables, and the two loads that start elsewhere."""
+    return jobs() | {load.__name__: load for load in (load_export_folder, load_catalog_table)}
+
+
+def _add_input_options(command: argparse.ArgumentParser) -> None:
+    stored = command.add_mutually_exclusive_group()
+    stored.add_argument("--published", metavar="DIR", help="read what the model batch published in DIR instead")
+    stored.add_argument("--live", metavar="DIR", help="take the incidents from the live silver in DIR")
+    about = "take an input table from the catalog"
+    command.add_argument("--table", nargs=2, metavar=("INPUT", "NAME"), action="append", default=[], help=about)
+
+
+def _inputs(spark: SparkSession, options: dict) -> Inputs:
+    published, live, tables = options.pop("published"), options.pop("live"), options.pop("table")
+    inputs = published_inputs(Store(spark, published)) if published else Inputs.of(options["data_dir"])
+    inputs = live_inputs(Store(spark, live), inputs) if live else inputs
+    return inputs.replacing(**{name: read_catalog_table(spark, table, name) for name, table in tables})
 
 
 def build_parser() -> argparse.ArgumentParser:
-    """Options and help come from each job's signature and docstring."""
+    """Arguments, options and help come from each job's signature and docstring."""
     parser = argparse.ArgumentParser(prog="vigia", description="Incident-operations analytics on Apache Spark.")
-    commands = parser.add_subparsers(dest="job", metavar="JOB", required=True)
-    for name, job in jobs().items():
-        description = inspect.getdoc(job).replace("``", "")
+    subparsers = parser.add_subparsers(dest="job", metavar="JOB", required=True)
+    for name, job in commands().items():
+        description, parameters = inspect.getdoc(job).replace("``", ""), inspect.signature(job).parameters
         purpose = description.splitlines()[0].replace("%", "%%")
         layout = argparse.RawDescriptionHelpFormatter
-        command = commands.add_parser(name, help=purpose, description=description, formatter_class=layout)
-        command.add_argument("data_dir", help="the folder with the input tables")
-        for parameter in list(inspect.signature(job).parameters.values())[2:]:
+        command = subparsers.add_parser(name, help=purpose, description=description, formatter_class=layout)
+        for parameter in list(parameters.values())[1:]:
             option, kind = "--" + parameter.name.replace("_", "-"), _OPTION_TYPES.get(parameter.annotation, {})
-            command.add_argument(option, default=parameter.default, help="default: %(default)s", **kind)
+            if parameter.default is parameter.empty:
+                command.add_argument(parameter.name)
+            else:
+                command.add_argument(option, default=parameter.default, help="default: %(default)s", **kind)
+        if "data_dir" in parameters:
+            _add_input_options(command)
         command.add_argument("--save", metavar="DIR", help="also store the whole result as the table DIR/JOB")
         command.add_argument("--show", metavar="ROWS", type=int, default=20, help="how many rows to print")
     return parser
@@ -40,8 +76,10 @@ def main(arguments: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("vigia").setLevel(logging.INFO)
     spark = build_session()
+    if "data_dir" in options:
+        options["data_dir"] = _inputs(spark, options)
     try:
-        result = jobs()[name](spark, **options)
+        result = commands()[name](spark, **options)
     except (QualityError, StatementRefused) as refusal:
         raise SystemExit(f"{name}: {refusal}") from None
     if save_in:

@@ -1,5 +1,6 @@
 """The volume of the whole operation, one day and one week ahead."""
 
+from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,6 +20,8 @@ MODELS = {
     "D+1": Candidate(Boosting(trees=100, depth=4, rate=0.03), FEATURES),
     "D+7": Candidate(Boosting(trees=100, depth=2, rate=0.05), FEATURES),
 }
+# The outlook runs over the full calendar, in which the weekday tells the days that are always empty.
+OUTLOOK_MODELS = {horizon: replace(model, features=(*FEATURES, "dia_semana")) for horizon, model in MODELS.items()}
 TABLES = {"D+1": "previsao_d1", "D+7": "previsao_d7"}
 
 
@@ -58,9 +61,9 @@ def daily_volume_forecast(spark: SparkSession, data_dir: str, out_dir: str | Non
 
 def project_daily_volume(incidents: DataFrame) -> DataFrame:
     """``daily_volume_outlook`` for any incidents; no rows if the series is too short to learn from."""
-    days = _model_inputs(checkpoint(daily_features(incidents).where("lag_7 IS NOT NULL")))
+    days = _model_inputs(checkpoint(daily_features(incidents, with_empty_days=True).where("lag_7 IS NOT NULL")))
     has_target, is_latest = F.isnotnull("real"), F.isnull("data_d1")
-    predicted = backtest(days.where(has_target | is_latest), [], MODELS, is_training=has_target)
+    predicted = backtest(days.where(has_target | is_latest), [], OUTLOOK_MODELS, is_training=has_target)
     dates = [F.col("data").alias("data_base"), F.date_add("data", "days_ahead").alias("data_alvo")]
     projected = predicted.select("horizonte", *dates, whole_forecast(), "media_7d")
     return projected.withColumn("vs_media_pct", percent_above("previsto", "media_7d"))
@@ -69,7 +72,7 @@ def project_daily_volume(incidents: DataFrame) -> DataFrame:
 def daily_volume_outlook(spark: SparkSession, data_dir: str) -> DataFrame:
     """Forecast the volume one day and seven days after the last exported day, to staff for what is coming.
 
-    The models of ``daily_volume_forecast`` are refitted on all days whose outcome is known. One row per horizon,
-    with the forecast and how far it lies above the mean of the last seven days.
+    The models of ``daily_volume_forecast`` are refitted on all calendar days whose outcome is known, empty ones
+    included. One row per horizon, with the forecast and how far it lies above the mean of the last seven days.
     """
     return project_daily_volume(read_incidents(spark, data_dir))

@@ -11,10 +11,6 @@ import pandas as pd
 
 from vigia.domain import SEED
 
-# How many places a tree may cut a feature at. A forest's trees are deep and averaged, so fewer serve it as well.
-BOOSTING_CUTS = 255
-FOREST_CUTS = 63
-
 # Robust boosting treats this share of the residuals as ordinary and limits the pull of the others.
 HUBER_QUANTILE = 0.9
 
@@ -50,9 +46,9 @@ class Model:
 class _TreeGrower:
     """Grows least-squares trees of one depth on fixed inputs, a whole level at a time, and collects them."""
 
-    def __init__(self, x: np.ndarray, depth: int, min_leaf: int, max_cuts: int):
+    def __init__(self, x: np.ndarray, depth: int, min_leaf: int):
         self.x, self.depth, self.min_leaf = x, depth, min_leaf
-        cuts = [self._cuts(column, max_cuts) for column in x.T]
+        cuts = [self._cuts(column) for column in x.T]
         self.cut_values = np.concatenate(cuts)
         self.cut_features = np.repeat(np.arange(len(cuts)), [len(own) for own in cuts])
         first_cuts = np.searchsorted(self.cut_features, np.arange(len(cuts)))
@@ -61,11 +57,10 @@ class _TreeGrower:
         self.gains = np.zeros(len(cuts))
 
     @staticmethod
-    def _cuts(column: np.ndarray, max_cuts: int) -> np.ndarray:
+    def _cuts(column: np.ndarray) -> np.ndarray:
         """Midpoints between neighbouring values, and last a cut that leaves all rows on the left."""
         values = np.unique(column)
-        midpoints = (values[:-1] + values[1:]) / 2
-        return np.append(midpoints[:: len(midpoints) // max_cuts + 1], np.inf)
+        return np.append((values[:-1] + values[1:]) / 2, np.inf)
 
     def grow(self, target: np.ndarray, weight: np.ndarray) -> np.ndarray:
         """Add one tree and return the leaf of every row."""
@@ -132,7 +127,7 @@ class Boosting:
     min_leaf: int = 1
 
     def fit(self, x: np.ndarray, y: np.ndarray) -> Model:
-        grower, width = _TreeGrower(x, self.depth, self.min_leaf, BOOSTING_CUTS), 2**self.depth
+        grower, width = _TreeGrower(x, self.depth, self.min_leaf), 2**self.depth
         start = np.median(y) if self.robust else y.mean()
         residual, leaves = y - start, []
         for _ in range(self.trees):
@@ -156,7 +151,7 @@ class Forest:
     min_leaf: int = 2
 
     def fit(self, x: np.ndarray, y: np.ndarray) -> Model:
-        grower, width, leaves = _TreeGrower(x, self.depth, self.min_leaf, FOREST_CUTS), 2**self.depth, []
+        grower, width, leaves = _TreeGrower(x, self.depth, self.min_leaf), 2**self.depth, []
         for draws in np.random.default_rng(SEED).multinomial(len(y), np.full(len(y), 1 / len(y)), self.trees):
             leaf = grower.grow(y - y.mean(), draws)
             leaves.append(np.bincount(leaf, draws * y, width) / np.bincount(leaf, draws, width).clip(1) / self.trees)

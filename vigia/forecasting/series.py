@@ -60,8 +60,9 @@ def _daily_counts(openings: DataFrame, *by: str) -> DataFrame:
     return openings.groupBy(*by, "data").agg(F.count("*").alias("qtd"), F.avg("tem_am").alias("tem_am"))
 
 
-def daily_features(incidents: DataFrame, start: date = SERIES_START) -> DataFrame:
-    """Every day with openings. Empty days are skipped, so ``data_d1`` and ``data_d7`` tell the targets' days."""
+def daily_features(incidents: DataFrame, start: date = SERIES_START, with_empty_days: bool = False) -> DataFrame:
+    """Every day with openings, or ``with_empty_days`` every day. ``data_d1`` and ``data_d7`` are the targets' days."""
+    counts = _daily_counts(_openings(incidents, start))
     in_order = Window.orderBy("data")
     past = {f"lag_{n}": F.lag("qtd", n).over(in_order) for n in (1, 2, 7, 14, 30)}
     past |= {f"media_{n}d": _moving(F.avg("qtd"), n) for n in (3, 7, 14, 30)}
@@ -73,7 +74,8 @@ def daily_features(incidents: DataFrame, start: date = SERIES_START) -> DataFram
     }
     future = {f"target_d{n}": F.lead("qtd", n).over(in_order) for n in HORIZONS.values()}
     future |= {f"data_d{n}": F.lead("data", n).over(in_order) for n in HORIZONS.values()}
-    return _daily_counts(_openings(incidents, start)).withColumns(past).withColumns(changes | _calendar() | future)
+    days = fill_days(counts) if with_empty_days else counts
+    return days.withColumns(past).withColumns(changes | _calendar() | future)
 
 
 def daily_series(incidents: DataFrame, start: date = SERIES_START) -> DataFrame:

@@ -1,7 +1,11 @@
 """Days, shifts and elapsed time. Timestamps are wall-clock times; no rule depends on a time zone."""
 
+from collections.abc import Collection
 from dataclasses import dataclass
 from datetime import date, timedelta
+from functools import reduce
+from itertools import pairwise
+from operator import or_
 from typing import Self
 
 from pyspark.sql import Column
@@ -10,6 +14,8 @@ from pyspark.sql import functions as F
 from vigia.domain import SHIFT_HOURS, SHIFTS
 from vigia.functions.expressions import ColumnOrName, as_column
 
+_MOST_PERIODS = 32
+
 
 @dataclass(frozen=True)
 class Period:
@@ -37,6 +43,16 @@ class Period:
         return F.sequence(F.lit(self.first), F.lit(self.last))
 
 
+def on_days(moment: str, days: Collection[date]) -> Column:
+    """``moment`` lies on one of ``days``. A few periods that leave out the widest gaps reach the Parquet scan."""
+    if not days:
+        return F.lit(False)
+    gaps = sorted((gap for gap in pairwise(sorted(days)) if (gap[1] - gap[0]).days > 1), key=lambda gap: gap[0] - gap[1])
+    borders = [min(days), *(day for gap in sorted(gaps[: _MOST_PERIODS - 1]) for day in gap), max(days)]
+    periods = (Period(first, last).holds(moment) for first, last in zip(borders[::2], borders[1::2]))
+    return reduce(or_, periods) & F.expr(f"date({moment}) IN ({', '.join(f'DATE {str(day)!r}' for day in days)})")
+
+
 def _first_of_month(day: date, months_later: int) -> date:
     year, month = divmod(12 * day.year + day.month - 1 + months_later, 12)
     return date(year, month + 1, 1)

@@ -3,15 +3,14 @@
 from dataclasses import dataclass
 from typing import Self
 
-from pyspark.ml.classification import NaiveBayes, NaiveBayesModel
-from pyspark.ml.feature import HashingTF
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from vigia.functions.incident import holdout
 from vigia.models.attributes import ATTRIBUTES, frequent_values, with_attributes
 from vigia.models.training import IS_TRAINING
-from vigia.session import materialize, on_all_cores
+from vigia.operators.joins import broadcast_if_small, join_popular
+from vigia.session import checkpoint, materialize, on_all_cores
 from vigia.sources.logs import read_regimes, read_themes
 from vigia.sources.store import Store
 from vigia.text.cleaning import read_titles
@@ -20,53 +19,76 @@ from vigia.warehouse.silver import read_silver
 THEME_MODEL = "modelos/atribuicao_tema"
 REGIME_MODEL = "modelos/atribuicao_regime"
 
-# A model holds one weight per label and per slot that tokens hash to.
-MAX_LABELS = 1000
-TOKEN_SLOTS = 1 << 15
+# The uses that every token is credited with under every label.
+_SMOOTHING = 0.01
 
 
-def _with_token_vector(rows: DataFrame, tokens: Column) -> DataFrame:
-    hashing = HashingTF(numFeatures=TOKEN_SLOTS, binary=True, inputCol="tokens", outputCol="features")
-    return hashing.transform(rows.withColumn("tokens", tokens))
+def _with_tokens(rows: DataFrame, tokens: Column) -> DataFrame:
+    """Add the distinct ``tokens``, and the hash that stands for that set of them in joins."""
+    listed = rows.withColumn("tokens", F.sort_array(F.array_distinct(tokens)))
+    return listed.withColumn("token_set", F.xxhash64("tokens"))
 
 
 @dataclass(frozen=True)
 class LabelClassifier:
     """Naive Bayes on an array of tokens: one pass to learn, and little troubled by wrong labels.
 
-    ``column`` names the label and ``kind`` its type. Without any training row there is no ``bayes``.
+    ``weights`` is a table, so any number of labels and tokens will do. For each ``token`` and ``label`` seen together
+    it has the ``gain`` of that token, and the label's ``prior`` and ``cost`` per known token, all as logarithms.
     """
 
     column: str
-    kind: str
-    labels: list
-    bayes: NaiveBayesModel | None
+    weights: DataFrame
 
     @classmethod
     def fit(cls, training: DataFrame, column: str, tokens: Column) -> Self:
-        labels = sorted(row[0] for row in training.select(column).distinct().head(MAX_LABELS + 1))
-        if len(labels) > MAX_LABELS:
-            raise ValueError(f"{column} has more than {MAX_LABELS} values, which no clustering here produces.")
-        indexed = training.withColumn("label", F.array_position(F.lit(labels), F.col(column)) - 1)
-        bayes = NaiveBayes(smoothing=0.01).fit(_with_token_vector(indexed, tokens)) if labels else None
-        return cls(column, dict(training.dtypes)[column], labels, bayes)
+        # A null token, added to every row, counts the rows of each label.
+        token = F.explode(F.array_append("tokens", F.lit(None).cast("string"))).alias("token")
+        pairs = _with_tokens(training, tokens).select(F.col(column).alias("label"), token)
+        counts = checkpoint(pairs.groupBy("label", "token").count())
+        smoothed = _SMOOTHING * counts.agg(F.count_distinct("token") + 1).scalar()
+        labels = counts.groupBy("label").agg(F.max("count").alias("rows"), F.sum("count").alias("uses"))
+        weights = counts.join(labels, "label").select(
+            "token",
+            "label",
+            F.log1p(F.col("count") / _SMOOTHING).alias("gain"),
+            F.log("rows").alias("prior"),
+            F.log((F.col("uses") - F.col("rows") + smoothed) / _SMOOTHING).alias("cost"),
+        )
+        return cls(column, checkpoint(weights))
 
     @classmethod
     def load(cls, store: Store, name: str) -> Self:
-        notes = store.notes(name)
-        bayes = NaiveBayesModel.load(f"{store.location(name)}/bayes") if notes["labels"] else None
-        return cls(notes["column"], notes["kind"], notes["labels"], bayes)
+        return cls(store.notes(name)["column"], store.spark.read.parquet(f"{store.path(name)}/pesos"))
 
     def save(self, store: Store, name: str, **notes) -> None:
-        store.save_model(name, {"bayes": self.bayes}, column=self.column, kind=self.kind, labels=self.labels, **notes)
+        store.save_model(name, {"pesos": self.weights}, column=self.column, **notes)
 
     def assign(self, rows: DataFrame, tokens: Column) -> DataFrame:
-        """Add the predicted label as ``<column>_previsto``."""
-        predicted, label = rows, F.lit(None)
-        if self.bayes is not None:
-            predicted = self.bayes.transform(_with_token_vector(rows, tokens))
-            label = F.lit(self.labels)[F.col("prediction").cast("int")]
-        return predicted.select(*rows.columns, label.cast(self.kind).alias(f"{self.column}_previsto"))
+        """Add ``<column>_previsto``: the best label that shares a token with the row, or else the most frequent.
+
+        Each distinct set of tokens is scored once.
+        """
+        listed = _with_tokens(rows, tokens)
+        # One row per known token, under the null label, counts them in the same pass.
+        counting = self.weights.select("token", F.lit(1.0).alias("gain")).distinct()
+        weights = broadcast_if_small(self.weights.unionByName(counting, allowMissingColumns=True))
+        known = F.sum(F.when(F.isnull("label"), F.col("gain"))).over(Window.partitionBy("token_set"))
+        best = (
+            listed.select("token_set", "tokens")
+            .distinct()
+            .select("token_set", F.explode("tokens").alias("token"))
+            .join(weights, "token")
+            .groupBy("token_set", "label", "prior", "cost")
+            .agg(F.sum("gain").alias("gain"))
+            .withColumn("loss", F.round(known * F.col("cost") - F.col("gain") - F.col("prior"), 9))
+            .where("label IS NOT NULL")
+            .groupBy("token_set")
+            .agg(F.min_by("label", F.struct("loss", "label")).alias("label"))
+        )
+        most_frequent = self.weights.agg(F.min_by("label", F.struct(-F.col("prior"), "label"))).scalar()
+        predicted = F.coalesce("label", most_frequent).alias(f"{self.column}_previsto")
+        return join_popular(listed, best, "token_set").select(*rows.columns, predicted)
 
 
 def _title_words() -> Column:
@@ -83,9 +105,10 @@ def _learn_and_assign(
     incidents: DataFrame, labels: DataFrame, column: str, tokens: Column
 ) -> tuple[LabelClassifier, DataFrame]:
     role = F.when(F.isnull(column), "sem_rotulo").otherwise(holdout())
-    labelled = materialize(incidents.join(labels, "numero", "left").withColumn("conjunto", role))
-    classifier = LabelClassifier.fit(labelled.where(IS_TRAINING), column, tokens)
-    return classifier, classifier.assign(labelled, tokens).select("numero", column, "conjunto", f"{column}_previsto")
+    described = incidents.select("numero", tokens.alias("inputs"))
+    labelled = materialize(described.join(labels, "numero", "left").withColumn("conjunto", role))
+    classifier = LabelClassifier.fit(labelled.where(IS_TRAINING), column, F.col("inputs"))
+    return classifier, classifier.assign(labelled, F.col("inputs")).drop("inputs")
 
 
 def theme_assignment(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -107,7 +107,7 @@ class AttributeSpace:
 
     @classmethod
     def load(cls, store: Store, name: str) -> Self:
-        return cls(store.notes(name)["kept"], store.spark.read.parquet(f"{store.location(name)}/eixos"))
+        return cls(store.notes(name)["kept"], store.spark.read.parquet(f"{store.path(name)}/eixos"))
 
     def save(self, store: Store, name: str, parts: dict | None = None, **notes) -> None:
         """Store the space, together with the further ``parts`` of a model that lives in it."""

@@ -31,6 +31,7 @@ from vigia.warehouse.silver import read_silver
 TEXT_INPUTS = ("produto", "categoria", "grupo_designado")
 
 MODEL_NAME = "modelos/duracao"
+FOREST_DEPTH = 7
 OFFICE_HOURS = (8, 17)
 TOLERANCES_MINUTES = (15, 30, 60, 120)
 
@@ -47,8 +48,8 @@ def _numeric_inputs() -> list[Column]:
     ]
 
 
-def forest() -> RandomForestRegressor:
-    return RandomForestRegressor(numTrees=200, maxDepth=7, minInstancesPerNode=5, seed=SEED)
+def forest(depth: int) -> RandomForestRegressor:
+    return RandomForestRegressor(numTrees=200, maxDepth=depth, minInstancesPerNode=5, seed=SEED)
 
 
 @dataclass(frozen=True)
@@ -85,7 +86,7 @@ class DurationModels:
 
     @classmethod
     def load(cls, store: Store) -> Self:
-        location, notes = store.location(MODEL_NAME), store.notes(MODEL_NAME)
+        location, notes = store.path(MODEL_NAME), store.notes(MODEL_NAME)
         codes = TargetCodes(TEXT_INPUTS, store.spark.read.parquet(f"{location}/codigos"))
         return cls(codes, notes["mean"], notes["names"], PipelineModel.load(f"{location}/regressores"))
 
@@ -125,12 +126,26 @@ def prediction_errors(tested: DataFrame) -> DataFrame:
     return error_measures(errors, extras=within).withColumn("erro_mediano_h", median / 3600)
 
 
-def predict_durations(silver: DataFrame, store: Store) -> DataFrame:
+def train_duration_model(silver: DataFrame, forest_depth: int = FOREST_DEPTH) -> DurationModels:
+    return DurationModels.fit(duration_examples(silver).where(IS_TRAINING), {"floresta": forest(forest_depth)})
+
+
+def _in_seconds(model: DurationModels, silver: DataFrame) -> DataFrame:
+    """Add ``duracao_prevista``; null if the model had nothing to learn from."""
+    seconds = F.when(F.lit(bool(model.regressors.stages)), F.greatest(F.expm1("floresta"), F.lit(0)))
+    return model.predict(silver).withColumn("duracao_prevista", seconds)
+
+
+def apply_duration_model(silver: DataFrame, store: Store) -> DataFrame:
+    """The rows that have an opening time, with the seconds that the stored model expects."""
+    return _in_seconds(DurationModels.load(store), silver.where("aberto IS NOT NULL"))
+
+
+def predict_durations(silver: DataFrame, store: Store, forest_depth: int = FOREST_DEPTH) -> DataFrame:
     """Train and store the forest, predict all incidents in seconds, and report and export the held-out ones."""
-    examples = duration_examples(silver)
-    model = DurationModels.fit(examples.where(IS_TRAINING), {"floresta": forest()})
-    predicted = model.predict(examples).selectExpr(
-        "numero", "duracao AS duracao_real", "conjunto", "greatest(expm1(floresta), 0) AS duracao_prevista"
+    model = train_duration_model(silver, forest_depth)
+    predicted = _in_seconds(model, duration_examples(silver)).selectExpr(
+        "numero", "duracao AS duracao_real", "conjunto", "duracao_prevista"
     )
     predictions, _ = side_by_side(
         store.spark, [lambda: store.save("previsoes/duracao", predicted), lambda: model.save(store)]
@@ -146,21 +161,23 @@ def predict_durations(silver: DataFrame, store: Store) -> DataFrame:
     return predictions
 
 
-def duration_model(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def duration_model(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, forest_depth: int = FOREST_DEPTH
+) -> DataFrame:
     """Predict how long each incident takes to resolve, so that a shift knows what it can still finish.
 
     A forest learns from four fifths of the incidents with a usable duration. Returns all of them with the real
     and predicted seconds and their side of the split. The model, the held-out predictions and their errors are
     stored.
     """
-    return predict_durations(read_silver(spark, data_dir), Store(spark, out_dir))
+    return predict_durations(read_silver(spark, data_dir), Store(spark, out_dir), forest_depth)
 
 
-def compare_duration_models(silver: DataFrame) -> DataFrame:
+def compare_duration_models(silver: DataFrame, forest_depth: int) -> DataFrame:
     """``duration_model_benchmark`` for any silver rows."""
     estimators = {
         "linear": LinearRegression(),
-        "floresta": forest(),
+        "floresta": forest(forest_depth),
         "boosting": GBTRegressor(maxIter=100, maxDepth=3, stepSize=0.05, seed=SEED),
     }
     names, examples = ["media", *estimators], duration_examples(silver)
@@ -175,10 +192,10 @@ def compare_duration_models(silver: DataFrame) -> DataFrame:
     return top(measured, len(names), ["mae", "modelo"])
 
 
-def duration_model_benchmark(spark: SparkSession, data_dir: str) -> DataFrame:
+def duration_model_benchmark(spark: SparkSession, data_dir: str, forest_depth: int = FOREST_DEPTH) -> DataFrame:
     """Benchmark the duration forest against a linear model, boosted trees and the plain training mean.
 
     All learn from the same incidents and are judged on the same held-out ones. One row per model with its errors
     on the logarithm of the duration, ranked by mean absolute error.
     """
-    return compare_duration_models(read_silver(spark, data_dir))
+    return compare_duration_models(read_silver(spark, data_dir), forest_depth)

@@ -12,15 +12,21 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vigia.domain import SEED
+from vigia.operators.clusters import ClusterShapes
 from vigia.session import side_by_side
 
-MAX_ITERATIONS = 300
-MAX_ATTEMPTS = 5
+# Guards against an endless run. Reaching one raises an error; no unfinished clustering is ever returned.
+MAX_ITERATIONS = 5000
+MAX_ATTEMPTS = 20
 
 # Every running fit caches its own copy of the points.
 _FITS_AT_ONCE = Semaphore(6)
 
 
+class ClusteringError(RuntimeError):
+    """K-means did not settle on the wanted number of clusters."""
+
+
 def with_sparse_vector(points: DataFrame, dimensions: int) -> DataFrame:
     """Add ``indices`` and ``valores`` as the MLlib vector ``features``.
 
@@ -56,6 +62,18 @@ def fit_kmeans(points: DataFrame, k: int, starts: int = 1, init: str = "k-means|
     for _ in range(MAX_ATTEMPTS):
         models = side_by_side(points.sparkSession, [partial(fit, next(seeds)) for _ in range(starts)])
         best = min(models, key=_cost)
+        if best.summary.numIter >= MAX_ITERATIONS:
+            raise ClusteringError(f"K-means did not converge in {MAX_ITERATIONS} iterations.")
         if _cost(best) < 1e-9 or np.count_nonzero(best.summary.clusterSizes) == k:
-            break
-    return best
+            return best
+    raise ClusteringError(f"Each of {MAX_ATTEMPTS} attempts left one of {k} clusters empty.")
+
+
+def refine_clusters(assigned: DataFrame, dimensions: int) -> ClusterShapes:
+    """K-means from a given ``cluster`` per point, which MLlib cannot start from, until the means stand still."""
+    shapes = ClusterShapes.of(assigned, dimensions)
+    for _ in range(MAX_ITERATIONS):
+        before, shapes = shapes, ClusterShapes.of(shapes.assign(assigned), dimensions)
+        if np.array_equal(before.sizes, shapes.sizes) and np.allclose(before.means, shapes.means, rtol=1e-10, atol=0):
+            return shapes
+    raise ClusteringError(f"K-means did not converge in {MAX_ITERATIONS} iterations.")

@@ -3,16 +3,18 @@
 from functools import partial
 
 import numpy as np
-from pyspark.ml.clustering import KMeansModel
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from vigia.functions.expressions import computed_once, lookup, or_zero
 from vigia.functions.incident import is_high_priority
 from vigia.models.attributes import ATTRIBUTES, AttributeSpace, frequent_values, with_attributes
-from vigia.models.kmeans import fit_kmeans, with_sparse_vector
+from vigia.models.kmeans import fit_kmeans, refine_clusters, with_sparse_vector
 from vigia.models.training import for_many_passes
 from vigia.operators.clusters import ClusterShapes
+from vigia.operators.eigenvalues import eigenvalues
+from vigia.operators.ranking import with_running_sums
 from vigia.session import checkpoint, on_all_cores, side_by_side, small_table
 from vigia.sources.store import Store
 from vigia.warehouse.silver import read_silver
@@ -24,19 +26,16 @@ MODEL_NAME = "modelos/regimes"
 TRIED_KS = range(2, 11)
 KEPT_VARIANCE = 0.9
 
-# The covariance matrix is decomposed on one machine, and grows with the square of the axes.
-MAX_PCA_DIMENSIONS = 10_000
-
 # Standardising puts rare values very far out, where distance-weighted seeding would spend its centres.
 _SEEDING = "random"
-
-# Even so, most starts end with all but one cluster tiny. The clustering that is published gets the most tries.
-PUBLISHED_STARTS = 10
-OTHER_STARTS = 4
+RANDOM_STARTS = 4
 
 
 def distinct_points(silver: DataFrame) -> tuple[AttributeSpace, DataFrame]:
-    """The space and each distinct point in it, with its incidents (``peso``) and high-priority ones (``altas``)."""
+    """The space and each distinct point in it, with its incidents (``peso``) and high-priority ones (``altas``).
+
+    ``cluster`` is a first guess at its kind of work: an alert, a manual ticket, or one of high priority.
+    """
     kept = frequent_values(silver)
     merged = checkpoint(
         with_attributes(silver.withColumn("alta", is_high_priority()), kept)
@@ -44,15 +43,20 @@ def distinct_points(silver: DataFrame) -> tuple[AttributeSpace, DataFrame]:
         .agg(F.count("*").alias("peso"), F.count_if("alta").alias("altas"))
     )
     space = AttributeSpace.fit(merged, kept)
-    return space, space.encode(merged).drop(*ATTRIBUTES)
+    guess = F.when(is_high_priority(), 2).when(F.col("aberto_por") == "Manual", 1).otherwise(0)
+    return space, space.encode(merged).withColumn("cluster", guess).drop(*ATTRIBUTES)
 
 
 def _ready_for_kmeans(points: DataFrame, space: AttributeSpace) -> DataFrame:
     return for_many_passes(with_sparse_vector(points, space.dimensions), ["indices", "valores"])
 
 
-def _fit(points: DataFrame, k: int) -> KMeansModel:
-    return fit_kmeans(points, k, PUBLISHED_STARTS if k == len(REGIME_NAMES) else OTHER_STARTS, _SEEDING)
+def _fit(points: DataFrame, k: int, dimensions: int) -> ClusterShapes:
+    """The three regimes start from the first guess, since most random starts end with a cluster of rare values."""
+    if k == len(REGIME_NAMES) and len((guessed := refine_clusters(points, dimensions)).sizes) == k:
+        return guessed
+    points = points.drop("cluster")
+    return ClusterShapes.of(fit_kmeans(points, k, RANDOM_STARTS, _SEEDING).transform(points), dimensions)
 
 
 def name_clusters(assigned: DataFrame) -> dict[int, str]:
@@ -64,30 +68,32 @@ def name_clusters(assigned: DataFrame) -> dict[int, str]:
     return {profile.cluster: name for profile, name in zip([largest, *others], REGIME_NAMES)}
 
 
-def _nearest_regime(silver: DataFrame, space: AttributeSpace, model: KMeansModel, names: dict[int, str]) -> DataFrame:
-    points = space.encode(with_attributes(silver, space.kept).select("numero", *ATTRIBUTES))
-    assigned = model.transform(with_sparse_vector(points, space.dimensions))
-    return assigned.withColumn("cluster_nome", lookup("cluster", names))
+def train_regime_clusters(silver: DataFrame, store: Store) -> None:
+    """Cluster and store the space, the means and their names. Without dated incidents the model has none."""
+    space, points = distinct_points(silver)
+    parts, names = {}, {}
+    if space.dimensions:
+        points = _ready_for_kmeans(points, space)
+        shapes = _fit(points, len(REGIME_NAMES), space.dimensions)
+        parts, names = {"centros": shapes.to_table(store.spark)}, name_clusters(shapes.assign(points))
+    space.save(store, MODEL_NAME, parts, names=list(names.items()))
 
 
-def _assign_regimes(silver: DataFrame, store: Store) -> DataFrame:
-    space, points = distinct_points(silver)
-    if not space.dimensions:
+def apply_regime_clusters(silver: DataFrame, store: Store) -> DataFrame:
+    """``numero``, ``cluster``, ``cluster_nome`` and ``distancia`` of dated silver rows, by the stored clustering."""
+    if not (names := dict(store.notes(MODEL_NAME)["names"])):
         return silver.selectExpr("numero", "0 AS cluster", "'' AS cluster_nome", "0D AS distancia").limit(0)
-    points = _ready_for_kmeans(points, space)
-    model = _fit(points, len(REGIME_NAMES))
-    assigned = model.transform(points)
-    shapes, names = side_by_side(
-        store.spark, [lambda: ClusterShapes.of(assigned, space.dimensions), lambda: name_clusters(assigned)]
-    )
-    space.save(store, MODEL_NAME, {"centros": model}, names=list(names.items()))
-    fitted = shapes.with_fit(_nearest_regime(on_all_cores(silver), space, model, names))
-    return fitted.select("numero", "cluster", "cluster_nome", "distancia")
+    space = AttributeSpace.load(store, MODEL_NAME)
+    shapes = ClusterShapes.from_table(store.spark.read.parquet(f"{store.path(MODEL_NAME)}/centros"))
+    points = space.encode(with_attributes(on_all_cores(silver), space.kept).select("numero", *ATTRIBUTES))
+    name = lookup("cluster", names).alias("cluster_nome")
+    return shapes.with_fit(shapes.assign(points)).select("numero", "cluster", name, "distancia")
 
 
 def cluster_regimes(silver: DataFrame, store: Store) -> DataFrame:
     """Cluster, store the model, export every incident's regime and report the sizes."""
-    assignments = store.save("previsoes/regimes", _assign_regimes(silver, store))
+    train_regime_clusters(silver, store)
+    assignments = store.save("previsoes/regimes", apply_regime_clusters(silver, store))
     sizes = assignments.groupBy("cluster", "cluster_nome").agg(F.count("*").alias("incidentes"))
     side_by_side(
         store.spark,
@@ -106,13 +112,6 @@ def regime_clustering(spark: SparkSession, data_dir: str, out_dir: str | None =
     return cluster_regimes(read_silver(spark, data_dir), Store(spark, out_dir))
 
 
-def apply_regime_clusters(silver: DataFrame, store: Store) -> DataFrame:
-    """``numero``, ``cluster`` and ``cluster_nome`` of later silver rows, by the stored clustering."""
-    space, names = AttributeSpace.load(store, MODEL_NAME), dict(store.notes(MODEL_NAME)["names"])
-    model = KMeansModel.load(f"{store.location(MODEL_NAME)}/centros")
-    return _nearest_regime(silver, space, model, names).select("numero", "cluster", "cluster_nome")
-
-
 def compare_cluster_counts(silver: DataFrame) -> DataFrame:
     """``regime_k_selection`` for any silver rows."""
     spark = silver.sparkSession
@@ -123,7 +122,7 @@ def compare_cluster_counts(silver: DataFrame) -> DataFrame:
     total_inertia = float(incidents * space.varying_axes.count())
 
     def measure(k: int) -> tuple:
-        assigned = _fit(points, k).transform(points)
+        assigned = _fit(points, k, space.dimensions).assign(points)
         shapes = ClusterShapes.of(assigned, space.dimensions)
         return k, incidents, total_inertia, shapes.inertia, shapes.separation(assigned)["silhueta"]
 
@@ -141,40 +140,42 @@ def regime_k_selection(spark: SparkSession, data_dir: str) -> DataFrame:
     return compare_cluster_counts(read_silver(spark, data_dir))
 
 
-def covariance_matrix(points: DataFrame, dimensions: int) -> np.ndarray:
-    """The population covariance of weighted sparse points, from one pass over the products of their few entries.
+def covariance_columns(points: DataFrame, space: AttributeSpace) -> DataFrame:
+    """The population covariance of weighted sparse points, one row per column ``j``.
 
-    An extra last axis that is 1 for every point makes the same sums yield the count and the means.
+    It takes one pass over the products of each point's few entries. Only one mean per axis goes through the driver.
     """
-    if dimensions > MAX_PCA_DIMENSIONS:
-        raise ValueError(f"{dimensions} axes are too many to decompose; fold more attributes in KEPT_VALUES.")
-    entries = F.arrays_zip(F.array_append("indices", dimensions), F.array_append("valores", 1.0))
-    sums = (
-        points.select("peso", computed_once(entries).alias("entries"))
+    centre = F.coalesce(F.try_divide("media", "desvio"), F.lit(0.0))
+    means = space.axes.select("indice", centre.alias("mean")).toArrow().sort_by("indice")["mean"].to_numpy()
+    incidents = points.agg(F.sum("peso")).first()[0]
+
+    def column(cells: pa.Table) -> pa.Table:
+        values = -means * means[cells["j"][0].as_py()]
+        values[cells["i"].to_numpy()] += cells["total"].to_numpy() / incidents
+        return pa.table({"j": cells["j"][:1], "values": [values]})
+
+    return (
+        points.select("peso", computed_once(F.arrays_zip("indices", "valores")).alias("entries"))
         .select("*", F.inline("entries").alias("i", "x"))
         .select("*", F.inline("entries").alias("j", "y"))
-        .where("i <= j")
         .groupBy("i", "j")
         .agg(F.expr("sum(peso * x * y)").alias("total"))
-        .toArrow()
+        .groupBy("j")
+        .applyInArrow(column, "j int, values array<double>")
     )
-    moments = np.zeros((dimensions + 1, dimensions + 1))
-    moments[sums["i"], sums["j"]] = moments[sums["j"], sums["i"]] = sums["total"]
-    moments /= moments[-1, -1]
-    return moments[:-1, :-1] - np.outer(moments[-1, :-1], moments[-1, :-1])
 
 
 def principal_variances(silver: DataFrame) -> DataFrame:
     """``regime_pca_variance`` for any silver rows."""
     space, points = distinct_points(silver)
-    components = []
-    if total_variance := space.varying_axes.count():
-        variances = np.linalg.eigvalsh(covariance_matrix(points, space.dimensions))[::-1]
-        shares = variances / total_variance
-        needed = np.searchsorted(shares.cumsum(), KEPT_VARIANCE + 1e-12, side="right") + 1
-        components = list(zip(range(1, needed + 1), variances, shares, shares.cumsum()))
-    schema = "componente int, variancia double, fracao double, acumulada double"
-    return small_table(silver.sparkSession, components, schema)
+    if not (total_variance := space.varying_axes.count()):
+        return small_table(silver.sparkSession, [], "componente int, variancia double, fracao double, acumulada double")
+    share = F.col("eigenvalue") / total_variance
+    variances = eigenvalues(covariance_columns(points, space), space.dimensions)
+    ranked = with_running_sums(variances, [F.desc("eigenvalue")], componente=F.lit(1), acumulada=share)
+    return ranked.where(F.col("acumulada") - share <= KEPT_VARIANCE + 1e-12).select(
+        F.col("componente").cast("int"), F.col("eigenvalue").alias("variancia"), share.alias("fracao"), "acumulada"
+    )
 
 
 def regime_pca_variance(spark: SparkSession, data_dir: str) -> DataFrame:

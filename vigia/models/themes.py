@@ -17,7 +17,7 @@ from vigia.session import checkpoint, materialize, on_all_cores, side_by_side, s
 from vigia.sources.store import Store
 from vigia.sources.tables import read_incidents
 from vigia.text.cleaning import read_titles
-from vigia.text.tfidf import REPRESENTATIONS, distinct_texts, documents, learn_vocabulary, vectorise
+from vigia.text.tfidf import REPRESENTATIONS, distinct_texts, distinct_titles, documents, learn_vocabulary, vectorise
 from vigia.text.theme_vectors import ThemeVectors
 
 TRIED_KS = (4, 8, 10, 12)
@@ -119,10 +119,11 @@ def _store_winner(cleaned: DataFrame, texts: DataFrame, winner: TitleClustering,
 def cluster_themes(incidents: DataFrame, store: Store) -> DataFrame:
     """Cluster the distinct texts, keep the best candidate with its descriptions, and label all incidents by it."""
     cleaned = materialize(documents(on_all_cores(incidents.select("numero", "descricao_resumida"))))
-    texts = distinct_texts(cleaned)
+    texts = distinct_texts(cleaned.withColumn("peso", F.lit(1)))
     candidates = {(candidate.config, candidate.k): candidate for candidate in try_clusterings(texts)}
     comparison = store.report("temas_candidatos", compare_clusterings(texts, list(candidates.values())))
     if not candidates:
+        store.save_notes(MODEL_NAME, config=None)
         return store.save("previsoes/temas", _assignments(cleaned.withColumn("tema", F.lit(0)), "", 0))
     winner = store.report("temas", comparison.where("escolhido")).first()
     return _store_winner(cleaned, texts, candidates[winner.config, winner.k], store)
@@ -140,7 +141,9 @@ def text_theme_clustering(spark: SparkSession, data_dir: str, out_dir: str | Non
 
 def apply_title_clusters(incidents: DataFrame, store: Store) -> DataFrame:
     """``numero`` and ``cluster`` of later incidents whose title has a meaningful word, by the stored clustering."""
-    location, representation = store.location(MODEL_NAME), REPRESENTATIONS[store.notes(MODEL_NAME)["config"]]
+    if not (config := store.notes(MODEL_NAME)["config"]):
+        return incidents.selectExpr("numero", "0 AS cluster").limit(0)
+    location, representation = store.path(MODEL_NAME), REPRESENTATIONS[config]
     vocabulary, model = store.spark.read.parquet(f"{location}/vocabulario"), KMeansModel.load(f"{location}/centros")
     vectors = vectorise(documents(incidents).withColumn("peso", F.lit(1)), representation, vocabulary)
     return model.transform(with_sparse_vector(vectors, vocabulary.count())).select("numero", "cluster")
@@ -152,5 +155,5 @@ def text_cluster_grid_selection(spark: SparkSession, data_dir: str) -> DataFrame
     One row per text representation (``config``) and number of clusters. The measures have different scales and
     often disagree, so candidates are ranked on each and the best mean rank wins.
     """
-    texts = distinct_texts(documents(read_titles(spark, data_dir)))
+    texts = distinct_texts(documents(distinct_titles(read_titles(spark, data_dir))))
     return compare_clusterings(texts, try_clusterings(texts))

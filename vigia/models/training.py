@@ -5,7 +5,7 @@ from math import ceil, log
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vigia.functions.incident import holdout, is_eligible, lottery
+from vigia.functions.incident import holdout, is_eligible, lottery, random_part
 from vigia.operators.ranking import with_position
 from vigia.session import checkpoint
 from vigia.warehouse.silver import read_silver
@@ -14,6 +14,7 @@ IS_TRAINING = "conjunto = 'treino'"
 IS_TEST = "conjunto = 'teste'"
 
 _ROWS_FOR_ONE_TASK = 2_000
+_LOTS = 1 << 30
 
 
 def for_many_passes(rows: DataFrame, key: list[str], most_rows_per_task: int = 1_000_000) -> DataFrame:
@@ -42,6 +43,12 @@ def with_class_weight(rows: DataFrame, label: str) -> DataFrame:
     return _with_class_sizes(rows, label).withColumn("peso", weight).drop("sizes")
 
 
+def drawn_per_class(rows: DataFrame, label: str, most: int) -> DataFrame:
+    """All training rows of each class of the 0/1 ``label``, or about ``most`` of them, drawn by hash without a shuffle."""
+    is_drawn = random_part("training", _LOTS) < most * _LOTS / F.col("sizes")[F.col(label)]
+    return _with_class_sizes(rows, label).where(is_drawn).drop("sizes")
+
+
 def with_undersample(rows: DataFrame, label: str) -> DataFrame:
     """Add ``subamostra``: all training rows of the smaller class and exactly as many drawn from the other."""
     drawn = with_position(rows.withColumn("lot", lottery("undersample")), ["lot", "numero"], ["conjunto", label])

@@ -1,8 +1,10 @@
-"""Exact measures of clusters of weighted sparse points.
+"""Exact measures of the few clusters that k-means makes of weighted sparse points.
 
 A point has the arrays ``indices`` and ``valores``, belongs to a ``cluster`` and stands for ``peso`` equal
 incidents. The mean squared distance from a point to a cluster's members is its squared distance to their mean
 plus their variance, so the silhouette of all incidents needs neither pairs of points nor a sample.
+
+The means are held densely, as the centres of the k-means model itself are.
 """
 
 from dataclasses import dataclass
@@ -10,11 +12,10 @@ from typing import Self
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-# The cluster means are sent to every executor, which bounds the clusters times the dimensions.
-MAX_MEAN_CELLS = 1 << 24
+from vigia.session import small_table
 
 SEPARATION_MEASURES = ("silhueta", "davies_bouldin", "calinski_harabasz")
 
@@ -40,12 +41,9 @@ class ClusterShapes:
             assigned.select("cluster", "peso", F.inline(entries).alias("axis", "x"))
             .groupBy("cluster", "axis")
             .agg(F.sum(weighted).alias("total"), F.sum(weighted * F.col("x")).alias("squares"))
-            .limit(MAX_MEAN_CELLS + 1)
             .toArrow()
         )
         clusters, row = np.unique(sums["cluster"], return_inverse=True)
-        if len(clusters) * (dimensions + 1) > MAX_MEAN_CELLS:
-            raise ValueError(f"The means of {len(clusters)} clusters in {dimensions} dimensions are too large.")
         totals, squares = np.zeros((2, len(clusters), dimensions + 1))
         totals[row, sums["axis"]], squares[row, sums["axis"]] = sums["total"], sums["squares"]
         sizes = totals[:, -1]
@@ -60,7 +58,7 @@ class ClusterShapes:
         return float(self.sizes @ self.variances)
 
     def with_fit(self, assigned: DataFrame) -> DataFrame:
-        """Add each point's ``distancia`` to the mean of its cluster and its ``silhueta``."""
+        """Add each point's ``distancia`` to the mean of its cluster, its ``silhueta`` and the ``nearest`` cluster."""
         shapes = assigned.sparkSession.sparkContext.broadcast((self.clusters, self.sizes, self.means, self.variances))
 
         def squared_distances(indices: pa.Array, values: pa.Array, means: np.ndarray) -> np.ndarray:
@@ -72,7 +70,7 @@ class ClusterShapes:
             squared = lengths - 2 * np.array([np.bincount(owner, x * mean[axis], points) for mean in means])
             return np.where(squared < _NOISE * lengths, 0, squared)
 
-        @F.arrow_udf("struct<distancia: double, silhueta: double>")
+        @F.arrow_udf("struct<distancia: double, silhueta: double, nearest: int>")
         def fit(cluster: pa.Array, indices: pa.Array, values: pa.Array) -> pa.Array:
             clusters, sizes, means, variances = shapes.value
             own, point = np.searchsorted(clusters, cluster), np.arange(len(cluster))
@@ -84,10 +82,24 @@ class ClusterShapes:
             scale = np.maximum(inside, outside)
             defined = (sizes[own] > 1) & (scale > 0) & np.isfinite(scale)
             silhouette = np.divide(outside - inside, scale, np.zeros(len(point)), where=defined)
-            return pa.StructArray.from_arrays([np.sqrt(squared[own, point]), silhouette], ["distancia", "silhueta"])
+            measures = [np.sqrt(squared[own, point]), silhouette, clusters[squared.argmin(axis=0)].astype(np.int32)]
+            return pa.StructArray.from_arrays(measures, ["distancia", "silhueta", "nearest"])
 
         return assigned.withColumn("fit", fit("cluster", "indices", "valores")).select(*assigned.columns, "fit.*")
 
+    def assign(self, points: DataFrame) -> DataFrame:
+        """Set each point's ``cluster`` to that of the nearest mean."""
+        placed = points.withColumn("cluster", F.lit(int(self.clusters[0])))
+        return self.with_fit(placed).withColumn("cluster", F.col("nearest")).select(placed.columns)
+
+    def to_table(self, spark: SparkSession) -> DataFrame:
+        columns = (values.tolist() for values in (self.clusters, self.sizes, self.means, self.variances))
+        return small_table(spark, list(zip(*columns)), "cluster int, size double, mean array<double>, variance double")
+
+    @classmethod
+    def from_table(cls, table: DataFrame) -> Self:
+        return cls(*map(np.array, zip(*sorted(table.collect()))))
+
     def separation(self, assigned: DataFrame) -> dict[str, float | None]:
         """The ``SEPARATION_MEASURES``; None where one is not defined.
 

@@ -13,6 +13,7 @@ from vigia.domain import RELAPSE_HOURS, REPEAT_HOURS, STORM_GAP_MINUTES
 from vigia.functions.calendar import interval, time_slot
 from vigia.functions.incident import ITEM_PLACEHOLDERS, names_something, opening_day
 from vigia.operators.ranking import earlier_rows, rows_so_far
+from vigia.session import checkpoint
 
 # The stretch of an asset's distinct opening times that one task sorts.
 _SORTED_MINUTES = 5
@@ -30,14 +31,14 @@ def with_next_opening(incidents: DataFrame) -> DataFrame:
     Of incidents opened at the same instant, all but the last are followed at that very instant. Only the last is
     looked up, by its ticket number, so even a burst at a single instant is spread over all tasks.
     """
-    instants = (
+    instants = checkpoint(
         incidents.groupBy("item", "aberto")
         .agg(F.max("numero").alias("_last"))
         .withColumn("_slot", time_slot("aberto", _SORTED_MINUTES))
     )
     # Each busy slot borrows the first opening of the next one, so slots can be sorted separately.
     borrowed = (
-        incidents.groupBy("item", time_slot("aberto", _SORTED_MINUTES).alias("_slot"))
+        instants.groupBy("item", "_slot")
         .agg(F.min("aberto").alias("aberto"))
         .withColumn("aberto", F.lead("aberto").over(Window.partitionBy("item").orderBy("_slot")))
         .where("aberto IS NOT NULL")

@@ -83,7 +83,7 @@ def daily_model_batch_run(spark: SparkSession, data_dir: str, out_dir: str | Non
     """Clean the incidents, train and apply all seven models, and publish silver and the predictions.
 
     All models read the same stored silver. Nothing reaches ``publicado`` unless every job succeeded, and a
-    rerun with the same ``out_dir`` repeats only what is unfinished. Returns one row per published table: the
+    stopped run with the same ``out_dir`` goes on where it was. Returns one row per published table: the
     incidents its job worked on (``entrada``), its stored rows and its repeated keys, which must be 0.
     """
     store = Store(spark, out_dir)
@@ -96,10 +96,10 @@ def daily_model_batch_run(spark: SparkSession, data_dir: str, out_dir: str | Non
         "daily_volume": forecast_daily_volume,
     }
     steps = [
-        {"silver": lambda: {"silver": load_silver(read_incidents(spark, data_dir), store).count()}},
-        {name: partial(_model_stage, job, store) for name, job in independent.items()},
-        {"regime_demand": partial(_model_stage, forecast_fresh_regimes, store)},
-        {"publish": partial(_publish_stage, store)},
+        {"silver": lambda own: {"silver": load_silver(read_incidents(spark, data_dir), own).count()}},
+        {name: partial(_model_stage, job) for name, job in independent.items()},
+        {"regime_demand": partial(_model_stage, forecast_fresh_regimes)},
+        {"publish": _publish_stage},
     ]
-    run_stages(store, table_path(data_dir, "incidents"), steps)
+    run_stages(store, "modelos", table_path(data_dir, "incidents"), steps)
     return reduce(DataFrame.union, (_summary(name, publication, store) for name, publication in PUBLISHED.items()))

@@ -12,34 +12,43 @@ from vigia.warehouse.quality import QualityError
 
 log = logging.getLogger(__name__)
 
-# A stage replaces its stored tables and returns their row counts.
-Stage = Callable[[], dict[str, int]]
+# A stage replaces its tables in the store it is given and returns their row counts.
+Stage = Callable[[Store], dict[str, int]]
 
 
-def run_stages(store: Store, source: str, steps: Sequence[Mapping[str, Stage]], retries: int = 0) -> dict[str, dict]:
-    """Run the stages not yet finished for the delivery at the path ``source``; return all row counts.
+def run_stages(
+    store: Store, run: str, source: str, steps: Sequence[Mapping[str, Stage]], retries: int = 0
+) -> dict[str, dict]:
+    """Run all stages on the delivery at the path ``source`` and return their row counts.
 
     Steps run in order, and the stages of one step side by side. The first stage that still fails after its
-    retries ends the run. A new delivery starts from the top.
+    retries ends the run. Only such an unfinished ``run`` is resumed, and only while the delivery and every table
+    that it wrote are as it left them.
     """
-    journal, delivery = store.versions("diario"), Folder(store.spark, source).fingerprint()
-    last = journal.latest()
-    finished = last["finished"] if last.get("delivery") == delivery else {}
+    journal, delivery = f"diario/{run}", Folder(store.spark, source).fingerprint()
+    last = store.notes(journal)
+    is_intact = all(store.version(name) == version for name, version in last.get("versions", {}).items())
+    is_unfinished = any(name not in last.get("finished", {}) for step in steps for name in step)
+    resumes = last.get("delivery") == delivery and is_unfinished and is_intact
+    finished, versions = (last["finished"], last["versions"]) if resumes else ({}, {})
     one_writer = Lock()
 
-    def run(name: str, stage: Stage) -> None:
-        counts = _attempt(name, stage, retries)
+    def run_stage(name: str, stage: Stage) -> None:
+        own = Store(store.spark, store.root)
+        counts = _attempt(name, partial(stage, own), retries)
         log.info("Stage %s finished: %s", name, counts)
         with one_writer:
             finished[name] = counts
-            journal.commit(journal.unused(), delivery=delivery, finished=finished)
+            versions.update(own.written)
+            store.save_notes(journal, delivery=delivery, finished=finished, versions=versions)
 
     for step in steps:
-        side_by_side(store.spark, [partial(run, name, stage) for name, stage in step.items() if name not in finished])
+        pending = [partial(run_stage, name, stage) for name, stage in step.items() if name not in finished]
+        side_by_side(store.spark, pending)
     return finished
 
 
-def _attempt(name: str, stage: Stage, retries: int) -> dict[str, int]:
+def _attempt(name: str, stage: Callable[[], dict[str, int]], retries: int) -> dict[str, int]:
     for _ in range(retries):
         try:
             return stage()

@@ -8,11 +8,11 @@ from pyspark.sql import functions as F
 from vigia.functions.expressions import or_zero
 from vigia.operators.joins import broadcast_if_small
 from vigia.plans.stages import run_stages
-from vigia.session import side_by_side
+from vigia.session import checkpoint, side_by_side
 from vigia.sources.store import Store
 from vigia.sources.tables import read_table, table_path
 from vigia.warehouse.bronze import load_bronze
-from vigia.warehouse.controls import check_count, with_audit_columns
+from vigia.warehouse.controls import LoadError, check_count, with_audit_columns
 from vigia.warehouse.gold import GOLD_TABLES, load_gold
 from vigia.warehouse.quality import enforce_quality, row_rules
 from vigia.warehouse.silver import SILVER_COLUMNS, to_silver
@@ -87,20 +87,31 @@ def control_totals(store: Store) -> DataFrame:
     return reduce(DataFrame.union, summaries)
 
 
+def reconcile(totals: DataFrame) -> None:
+    """Raise a ``LoadError`` unless bronze is quarantine plus silver, and every gold table accounts for silver."""
+    of = {row.tabela: row for row in totals.collect()}
+    check_count("silver", of["silver"].linhas, of["bronze"].linhas - of["quarentena"].linhas)
+    for name in GOLD_TABLES:
+        if (of[name].incidentes, of[name].violacoes) != (of["silver"].incidentes, of["silver"].violacoes):
+            raise LoadError(f"{name} does not account for the incidents and violations of silver.")
+
+
 def warehouse_daily_run(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Load the text export through bronze, silver and validation to the three gold tables.
 
     Rows that break a quality rule, lack a ticket number or were delivered again later go to ``quarentena``
     with their reasons. If stored silver still fails validation, the run stops and gold stays as it was. A
     failed stage is tried twice more, and a rerun with the same ``out_dir`` goes on from where it stopped.
-    Returns one row of control totals per stored table.
+    Returns one row of control totals per stored table, after checking that they agree.
     """
     store = Store(spark, out_dir)
     steps = [
-        {"bronze": partial(load_bronze, read_table(spark, data_dir, "incident_csv"), store)},
-        {"silver": partial(silver_stage, store)},
-        {"validation": partial(validation_stage, store)},
-        {"gold": partial(gold_stage, store)},
+        {"bronze": partial(load_bronze, read_table(spark, data_dir, "incident_csv"))},
+        {"silver": silver_stage},
+        {"validation": validation_stage},
+        {"gold": gold_stage},
     ]
-    run_stages(store, table_path(data_dir, "incident_csv"), steps, RETRIES)
-    return control_totals(store)
+    run_stages(store, "armazem", table_path(data_dir, "incident_csv"), steps, RETRIES)
+    totals = checkpoint(control_totals(store))
+    reconcile(totals)
+    return totals

@@ -53,6 +53,11 @@ OVERVIEW = """
 VIOLATIONS_BY_PRODUCT = "SELECT produto, kpi_violado FROM incidentes"
 CHART_BARS = 15
 
+VIEWS = ("incidentes", "previsao_sla", "previsao_duracao", "temas", "regimes", "previsao_volume", "colunas")
+
+# Sources whose rows a query makes up itself.
+_OWN_SOURCES = ("OneRowRelation", "LocalRelation", "ResolvedInlineTable", "Range", "CTERelationRef", "UnionLoopRef")
+
 # Parts of a plan by which a query could run a shell command or any Java method.
 _SIDE_EFFECTS = ("logical.ScriptTransformation", "expressions.CallMethodViaReflection", "expressions.TryReflect")
 
@@ -80,16 +85,28 @@ def register_views(spark: SparkSession, data_dir: str, with_labels: bool = True)
     return views
 
 
+def _reads_only_views(plan) -> bool:
+    """Whether each source of an analysed plan, in subqueries too, is one of ``VIEWS`` or made by the query itself."""
+    if plan.nodeName() == "View":
+        return plan.isTempView() and plan.desc().identifier().table() in VIEWS
+    parts = plan.children().concat(plan.subqueries())
+    reads_nothing_itself = plan.children().nonEmpty() or plan.nodeName() in _OWN_SOURCES
+    return reads_nothing_itself and all(_reads_only_views(parts.apply(index)) for index in range(parts.size()))
+
+
 def run_read_only(spark: SparkSession, statement: str) -> DataFrame:
-    """Run one query. Spark's own grammar for queries decides, so a word like 'update' in a text is fine."""
+    """Run one query over the views. Spark's own grammar decides, so a word like 'update' in a text is fine."""
     try:
         spark._jsparkSession.sessionState().sqlParser().parseQuery(statement.strip().rstrip(";"))
     except ParseException as error:
         raise StatementRefused(f"Only a single query can be run. {error}") from None
     answer = spark.sql(statement)
-    plan = answer._jdf.queryExecution().analyzed().toJSON()
-    if any(f'{name}"' in plan for name in _SIDE_EFFECTS):
+    plan = answer._jdf.queryExecution().analyzed()
+    described = plan.toJSON()
+    if any(f'{name}"' in described for name in _SIDE_EFFECTS):
         raise StatementRefused("A query may not call scripts or Java methods.")
+    if not _reads_only_views(plan):
+        raise StatementRefused(f"A query may only read the views {', '.join(VIEWS)}.")
     return answer
 
 
@@ -110,7 +127,7 @@ def adhoc_sql_questions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def adhoc_sql_console(spark: SparkSession, data_dir: str, statement: str = OVERVIEW) -> DataFrame:
-    """Run an analyst's SQL over silver and the current predictions, refusing anything that writes.
+    """Run an analyst's SQL over silver and the current predictions, refusing anything that writes or reads elsewhere.
 
     ``SELECT * FROM colunas`` lists the views and their columns. Without a statement, the answer is an overview of
     volume, violations, risk and predicted duration per regime and theme.
@@ -122,9 +139,8 @@ def adhoc_sql_console(spark: SparkSession, data_dir: str, statement: str = OVERV
 def largest_bars(answer: DataFrame) -> DataFrame:
     """``adhoc_sql_chart`` for any table."""
     is_number = [isinstance(field.dataType, NumericType) for field in answer.schema]
-    if all(is_number):
-        raise ValueError("A chart needs a column of labels, but the answer holds only numbers.")
-    label = answer[is_number.index(False)].cast("string")
+    label_at = 0 if all(is_number) else is_number.index(False)
+    label, is_number[label_at] = answer[label_at].cast("string"), False
     height = F.sum(answer[is_number.index(True)]) if any(is_number) else F.count("*")
     bars = answer.where(label.isNotNull()).groupBy(label.alias("rotulo")).agg(height.cast("double").alias("valor"))
     return top(bars, CHART_BARS, [F.desc("valor"), "rotulo"])
@@ -133,7 +149,7 @@ def largest_bars(answer: DataFrame) -> DataFrame:
 def adhoc_sql_chart(spark: SparkSession, data_dir: str, statement: str = VIOLATIONS_BY_PRODUCT) -> DataFrame:
     """Reduce the answer to an analyst's SQL, however long, to the fifteen largest bars of a chart.
 
-    The answer's first column that is not a number gives the labels. Its first numeric column is summed per label,
-    and without one the rows are counted.
+    The answer's first column that is not a number gives the labels, or its very first if all are numbers. The first
+    other numeric column is summed per label, and without one the rows are counted.
     """
     return largest_bars(adhoc_sql_console(spark, data_dir, statement))

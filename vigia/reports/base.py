@@ -7,10 +7,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vigia.domain import MAX_RESOLUTION_HOURS
-from vigia.functions.calendar import seconds_between
+from vigia.functions.calendar import Period, seconds_between
 from vigia.functions.expressions import built_once, first_match
 from vigia.functions.incident import is_closed, opening_shift, short_deadline_hours, short_priority
-from vigia.warehouse.silver import read_silver
+from vigia.sources.tables import Inputs, read_incidents
+from vigia.warehouse.silver import read_silver, to_silver
 
 # Seconds per unit of ``duracao`` that an export may use, and the fewest rows from which one is inferred.
 DURATION_UNITS = (1, 60, 3600)
@@ -63,15 +64,31 @@ def _derived_columns() -> dict[str, Column]:
     return {"limite_h": short_deadline_hours(), "turno": opening_shift(), "segundos": seconds, "horas": seconds / 3600}
 
 
-def with_dashboard_columns(silver: DataFrame) -> DataFrame:
+def with_dashboard_columns(silver: DataFrame, unit: Column) -> DataFrame:
     """Add ``prio``, ``limite_h``, ``turno``, ``fator``, and the time to resolve in ``segundos`` and ``horas``."""
-    inferred = {"prio": short_priority(), "fator": duration_unit(silver).scalar()}
-    return silver.withColumns(inferred).withColumns(_derived_columns())
+    return silver.withColumns({"prio": short_priority(), "fator": unit}).withColumns(_derived_columns())
+
+
+def _inferred_unit(spark: SparkSession, data_dir: str) -> Column:
+    """The unit belongs to the export, so no slicer has a say in it."""
+    return duration_unit(read_silver(spark, Inputs.of(data_dir).selecting(None))).scalar()
 
 
 def read_base(spark: SparkSession, data_dir: str) -> DataFrame:
     """Silver with the dashboard columns. The unit is only inferred for readers of the time to resolve."""
-    return with_dashboard_columns(read_silver(spark, data_dir))
+    return with_dashboard_columns(read_silver(spark, data_dir), _inferred_unit(spark, data_dir))
+
+
+def read_resolutions(spark: SparkSession, data_dir: str, period: Period) -> DataFrame:
+    """The rows of ``read_base`` that are resolutions of ``period``.
+
+    The period is tested on the raw columns, so that it reaches the scan. The whole table is read for the unit only
+    if one of these incidents lacks its opening time.
+    """
+    ended = period.holds("resolvido") | (F.isnull("resolvido") & period.holds("encerrado"))
+    recent = read_incidents(spark, data_dir).where(ended)
+    unit = F.lit(1) if recent.where("aberto IS NULL").isEmpty() else _inferred_unit(spark, data_dir)
+    return with_dashboard_columns(to_silver(recent), unit).where(is_resolution())
 
 
 def dashboard_incident_base(spark: SparkSession, data_dir: str) -> DataFrame:

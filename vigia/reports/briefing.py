@@ -11,6 +11,7 @@ from vigia.functions.incident import is_eligible, opening_day
 from vigia.operators.grids import collect_in_order
 from vigia.operators.ranking import top
 from vigia.reports.forecast_accuracy import against_earlier_days, with_actuals
+from vigia.reports.slicers import with_slicers
 from vigia.sources.logs import read_forecasts
 from vigia.warehouse.silver import read_silver
 
@@ -59,6 +60,7 @@ def briefing(silver: DataFrame, forecasts: DataFrame, day: date) -> DataFrame:
     )
 
 
+@with_slicers
 def operation_briefing(spark: SparkSession, data_dir: str, day: date = REFERENCE_DAY) -> DataFrame:
     """Sum up the whole operation in one row, as the heading of a report or the context for an assistant.
 

@@ -10,6 +10,7 @@ from vigia.functions.incident import is_self_closed, opening_day
 from vigia.operators.grids import fill_cells, fill_days
 from vigia.operators.ranking import earlier_rows, rows_so_far
 from vigia.reports.base import read_base, with_short_priority
+from vigia.reports.slicers import with_slicers
 from vigia.sources.logs import read_forecasts, read_risk_scores
 from vigia.sources.tables import read_incidents
 from vigia.warehouse.silver import read_silver
@@ -24,33 +25,34 @@ def next_day_totals(forecasts: DataFrame) -> DataFrame:
     return forecasts.where("tipo = 'total' AND horizonte = 'D+1'").selectExpr("data_alvo AS data", "previsto")
 
 
-def day_cards(incidents: DataFrame, scores: DataFrame, forecasts: DataFrame) -> DataFrame:
-    """Incidents are reduced to a day and two flags before the join, and only high scores take part in it."""
-    opened = with_short_priority(incidents.where("aberto IS NOT NULL")).select(
-        "numero", opening_day(), F.col("prio").isin("P1", "P2").alias("critical"), is_self_closed().alias("automatic")
-    )
+def day_counts(incidents: DataFrame, scores: DataFrame, **conditions: Column) -> DataFrame:
+    """The counts of the cards per opening day, and of the incidents that meet further ``conditions``.
+
+    Incidents are reduced to a day and a few flags before the join, and only high scores take part in it.
+    """
+    flags = {"criticos": F.col("prio").isin("P1", "P2"), "automaticos": is_self_closed()} | conditions
+    opened = with_short_priority(incidents.where("aberto IS NOT NULL")).select("numero", opening_day(), *named(flags))
     score = F.col("probabilidade")
-    counts = [
-        F.count("*").alias("abertos"),
-        F.count_if("critical").alias("criticos"),
-        F.count_if("automatic").alias("automaticos"),
-        F.count_if(~F.col("automatic")).alias("humanos"),
-        F.count(score).alias("quase_violacoes"),
-        F.count_if(score > CRITICAL_RISK).alias("risco_critico"),
-    ]
+    counts = {
+        "abertos": F.count("*"),
+        **{name: F.count_if(name) for name in flags},
+        "humanos": F.count_if(~F.col("automaticos")),
+        "quase_violacoes": F.count(score),
+        "risco_critico": F.count_if(score > CRITICAL_RISK),
+    }
+    return opened.join(scores.where(score > NEAR_VIOLATION), "numero", "left").groupBy("data").agg(*named(counts))
+
+
+def with_comparisons(counts: DataFrame, forecasts: DataFrame) -> DataFrame:
+    """Set ``day_counts`` against the next-day forecast and the mean of all earlier days."""
     comparisons = {
         "vs_previsto_pct": percent_above("abertos", "previsto"),
         "media_historica": F.avg("abertos").over(earlier_rows([], "data")),
     }
-    return (
-        opened.join(scores.where(score > NEAR_VIOLATION), "numero", "left")
-        .groupBy("data")
-        .agg(*counts)
-        .join(next_day_totals(forecasts), "data", "left")
-        .withColumns(comparisons)
-    )
+    return counts.join(next_day_totals(forecasts), "data", "left").withColumns(comparisons)
 
 
+@with_slicers
 def operations_day_cards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each day's headline figures, to tell at a glance whether it was an ordinary one.
 
@@ -59,7 +61,7 @@ def operations_day_cards(spark: SparkSession, data_dir: str) -> DataFrame:
     the mean of all earlier days.
     """
     scores, forecasts = read_risk_scores(spark, data_dir), read_forecasts(spark, data_dir)
-    return day_cards(read_incidents(spark, data_dir), scores, forecasts)
+    return with_comparisons(day_counts(read_incidents(spark, data_dir), scores), forecasts)
 
 
 def daily_pareto(silver: DataFrame) -> DataFrame:
@@ -78,6 +80,7 @@ def daily_pareto(silver: DataFrame) -> DataFrame:
     )
 
 
+@with_slicers
 def product_pareto(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show for every day which few products make up 80% of its incidents.
 
@@ -118,6 +121,7 @@ def hourly_flow(silver: DataFrame) -> DataFrame:
     )
 
 
+@with_slicers
 def hourly_flow_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trace each day's queue hour by hour, to see when the team fell behind.
 
@@ -161,6 +165,7 @@ def backlog_by_day(base: DataFrame) -> DataFrame:
     )
 
 
+@with_slicers
 def open_backlog_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """Follow the backlog from day to day, to see whether work piles up across days and how much of it is late.
 
@@ -183,6 +188,7 @@ def priorities_by_shift(incidents: DataFrame) -> DataFrame:
     return matrix.select("data", shift_name("ordem").alias("turno"), "ordem", *cells)
 
 
+@with_slicers
 def shift_priority_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count each day's incidents by shift and priority, to see when the urgent work arrives.
 

@@ -10,6 +10,7 @@ from vigia.functions.strings import show_brazilian_number
 from vigia.operators.ranking import earlier_rows, leader, top, with_position
 from vigia.reports.base import read_base
 from vigia.reports.daily_operations import NEAR_VIOLATION
+from vigia.reports.slicers import with_slicers
 from vigia.sources.logs import read_forecasts, read_predicted_durations, read_risk_scores
 from vigia.sources.tables import read_incidents
 
@@ -67,6 +68,7 @@ def handover_list(base: DataFrame, scores: DataFrame, durations: DataFrame) -> D
     return with_position(listed, [F.desc("prazo_pct"), F.desc("risco_pct"), "numero"], SHIFT)
 
 
+@with_slicers
 def shift_handover_list(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the incidents open at the end of every shift, in the order in which the next shift should take them.
 
@@ -87,6 +89,7 @@ def open_by_team(base: DataFrame) -> DataFrame:
     return top(teams, LISTED_TEAMS, [F.desc("abertos"), "equipe"], SHIFT).select(*SHIFT, "equipe", "posicao", *counts)
 
 
+@with_slicers
 def handover_by_team(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show for every shift the ten teams that hand over the most open incidents.
 
@@ -161,6 +164,7 @@ def shift_summaries(base: DataFrame, scores: DataFrame, forecasts: DataFrame) ->
     )
 
 
+@with_slicers
 def shift_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the hand-over summary of every shift, in figures and as Portuguese text (``resumo``).
 
@@ -196,6 +200,7 @@ def team_deviations(incidents: DataFrame) -> DataFrame:
     )
 
 
+@with_slicers
 def team_shift_deviation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flag, for every shift, the busiest teams that got more incidents than is normal for them.
 

@@ -19,6 +19,7 @@ from vigia.reports.themes import (
     weekly_growth,
     with_theme_names,
 )
+from vigia.reports.slicers import with_slicers
 from vigia.session import checkpoint
 from vigia.sources.logs import read_themed_incidents, read_themes
 from vigia.sources.store import Store
@@ -83,6 +84,7 @@ def backlog(silver: DataFrame, themes: DataFrame, names: DataFrame, period: Peri
     )
 
 
+@with_slicers
 def problem_backlog(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, day: date = REFERENCE_DAY
 ) -> DataFrame:
@@ -91,8 +93,9 @@ def problem_backlog(
     Each rule of ``BACKLOG_RULES`` that a theme meets adds its points to ``score`` and its action to ``acoes``;
     the figures behind them stand in the same row. The list is also exported as CSV, highest score first.
     """
-    themes, names = read_themes(spark, data_dir), read_table(spark, data_dir, "theme_names")
-    problems = checkpoint(backlog(read_silver(spark, data_dir), themes, names, Period.ending(day, RECENT_DAYS)))
+    silver, period = read_silver(spark, data_dir), Period.ending(day, RECENT_DAYS)
+    themes = read_themes(spark, data_dir, silver.where(period.holds("aberto")))
+    problems = checkpoint(backlog(silver, themes, read_table(spark, data_dir, "theme_names"), period))
     as_text = problems.withColumn("acoes", F.array_join("acoes", " · "))
     Store(spark, out_dir).export("backlog_csv", as_text.orderBy(F.desc("score"), "tema"))
     return problems
@@ -117,6 +120,7 @@ def removable_volume(themed: DataFrame, names: DataFrame) -> DataFrame:
     )
 
 
+@with_slicers
 def addressable_volume(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate how much of the volume could be removed by adding capacity and by grouping duplicate tickets.
 

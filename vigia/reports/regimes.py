@@ -13,6 +13,7 @@ from vigia.operators.grids import by_dimension, collect_in_order, fill_cells
 from vigia.operators.quantiles import exact_quantiles
 from vigia.operators.ranking import all_rows, top
 from vigia.reports.base import read_base
+from vigia.reports.slicers import with_slicers
 from vigia.session import checkpoint
 from vigia.sources.logs import read_regimes
 from vigia.sources.tables import read_incidents
@@ -49,6 +50,7 @@ def profiles(base: DataFrame, regimes: DataFrame) -> DataFrame:
     return volume.join(hours, "regime", "left").join(leading, "regime")
 
 
+@with_slicers
 def regime_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Describe each published regime, to tell automatic noise from work that needs people.
 
@@ -85,11 +87,13 @@ def workload(labelled: DataFrame, period: Period) -> DataFrame:
     return grid.withColumn("fora_do_ruido", for_people)
 
 
+@with_slicers
 def regime_workload(spark: SparkSession, data_dir: str, day: date = REFERENCE_DAY, days: int = 30) -> DataFrame:
     """Show when and where each regime arrived recently, to staff for the work and not for the noise.
 
     Three views (``visao``): each of the ``days`` up to ``day``, the hours of that day, and the ten busiest teams.
     One row per view, label and regime, zeros included. ``fora_do_ruido`` sums the regimes that are not noise.
     """
-    labelled = read_incidents(spark, data_dir).join(read_regimes(spark, data_dir), "numero")
-    return workload(labelled, Period.ending(day, days))
+    period = Period.ending(day, days)
+    recent = read_incidents(spark, data_dir).where(period.holds("aberto"))
+    return workload(recent.join(read_regimes(spark, data_dir, recent), "numero"), period)

@@ -20,6 +20,7 @@ from vigia.operators.metrics import alert_measures
 from vigia.operators.quantiles import exact_quantiles
 from vigia.operators.ranking import all_rows, with_position, with_running_sums
 from vigia.reports.base import read_base
+from vigia.reports.slicers import with_slicers
 from vigia.session import checkpoint
 from vigia.sources.logs import read_risk_scores
 from vigia.sources.tables import read_table
@@ -83,6 +84,7 @@ def score_histogram(scores: DataFrame) -> DataFrame:
     )
 
 
+@with_slicers
 def risk_score_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how the current scores are spread, to notice a drifting model before any outcome is known.
 
@@ -99,6 +101,7 @@ def work_queue(base: DataFrame, scores: DataFrame) -> DataFrame:
     return queue.select("numero", "posicao", *named(risk), *details)
 
 
+@with_slicers
 def risk_work_queue(spark: SparkSession, data_dir: str) -> DataFrame:
     """List all scored tickets in the order in which they should be worked on, riskiest first.
 
@@ -127,6 +130,7 @@ def exposure(base: DataFrame, scores: DataFrame) -> DataFrame:
     return with_position(per_value, most_exposed_first, ["dimensao"])
 
 
+@with_slicers
 def risk_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank teams, products, categories and priorities by predicted risk, beside their real violations.
 
@@ -156,6 +160,7 @@ def volume_risk_quadrants(silver: DataFrame, scores: DataFrame) -> DataFrame:
     return products.withColumn("quadrante", first_match(actions, "Manter"))
 
 
+@with_slicers
 def product_risk_quadrants(spark: SparkSession, data_dir: str) -> DataFrame:
     """Place every scored product by volume and mean risk, to decide what kind of attention it needs.
 
@@ -171,6 +176,7 @@ def read_scored_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     return outcomes.join(read_risk_scores(spark, data_dir), "numero")
 
 
+@with_slicers
 def risk_score_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Judge the published scores against the real violations, to choose an alert threshold.
 
@@ -192,6 +198,7 @@ def calibration(outcomes: DataFrame) -> DataFrame:
     )
 
 
+@with_slicers
 def risk_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how often incidents in each score range really missed their deadline.
 
@@ -222,6 +229,7 @@ def gain_curve(outcomes: DataFrame, points: int = CURVE_POINTS) -> DataFrame:
     )
 
 
+@with_slicers
 def risk_gain_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show what share of violations is caught by reviewing the riskiest incidents first.
 

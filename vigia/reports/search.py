@@ -1,6 +1,6 @@
 """Find incidents by period, slicers and free text."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from datetime import date
 from functools import reduce
 from operator import or_
@@ -12,6 +12,7 @@ from vigia.domain import REFERENCE_DAY
 from vigia.functions.calendar import Period
 from vigia.functions.strings import contains_any_case
 from vigia.reports.base import read_base
+from vigia.reports.slicers import is_selected
 from vigia.sources.store import Store
 
 SEARCHED_COLUMNS = ("produto", "categoria", "item_configuracao", "descricao_resumida")
@@ -28,14 +29,6 @@ LISTED_COLUMNS = (
 )
 
 
-def apply_slicers(rows: DataFrame, slicers: Mapping[str, Sequence[str]]) -> DataFrame:
-    """Keep rows that have one of the listed values in every sliced column. An empty list filters nothing."""
-    for name, values in slicers.items():
-        if values:
-            rows = rows.where(F.col(name).isin(*values))
-    return rows
-
-
 def search_text(rows: DataFrame, text: str) -> DataFrame:
     """Keep rows in which ``text`` occurs literally, in any case. The empty text filters nothing."""
     if not text:
@@ -61,6 +54,6 @@ def incident_search_export(
     """
     store = Store(spark, out_dir)
     recent = read_base(spark, data_dir).where(Period.ending(day, days).holds("aberto"))
-    sliced = apply_slicers(recent, {"prio": priorities, "turno": shifts, "grupo_designado": teams})
+    sliced = recent.where(is_selected(priorities, shifts, teams))
     store.export("busca_csv", search_text(sliced, text).select(*LISTED_COLUMNS))
     return store.read_export("busca_csv")

@@ -21,8 +21,9 @@ from vigia.functions.incident import is_closed, is_eligible, is_self_closed, ope
 from vigia.operators.grids import fill_cells, fill_days
 from vigia.operators.quantiles import Rollup, exact_quantiles
 from vigia.operators.ranking import rows_so_far, top
-from vigia.reports.base import is_resolution, is_timed, read_base
+from vigia.reports.base import is_resolution, is_timed, read_base, read_resolutions
 from vigia.reports.daily_operations import next_day_totals
+from vigia.reports.slicers import with_slicers
 from vigia.session import checkpoint
 from vigia.sources.logs import read_forecasts, read_risk_scores
 from vigia.sources.tables import read_incidents
@@ -98,6 +99,7 @@ def resolution_times(base: DataFrame) -> DataFrame:
     return totals.join(percentiles, _PERIOD).select(*_PERIOD, "n", *named(hours), "descartados")
 
 
+@with_slicers
 def mttr_by_priority(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report the time to resolve for every day and trailing week, by priority, against the 48-hour target.
 
@@ -143,6 +145,7 @@ def monthly_scorecard(silver: DataFrame) -> DataFrame:
     )
 
 
+@with_slicers
 def monthly_ola_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Summarise each month for managers: volume, human share, deadline compliance and the change since the last.
 
@@ -169,6 +172,7 @@ def budget_burn(silver: DataFrame) -> DataFrame:
     return fill_days(daily).withColumns({"burn": burn, "cor": traffic_light(burn, 1, 2)}).withColumns(trailing)
 
 
+@with_slicers
 def error_budget_burn(spark: SparkSession, data_dir: str) -> DataFrame:
     """Track how fast each day burns the error budget, to act before the month's target is lost.
 
@@ -207,12 +211,8 @@ def deadline_verdict_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return verdict_agreement(read_incidents(spark, data_dir))
 
 
-def _resolved_in(base: DataFrame, period: Period) -> DataFrame:
-    return base.where(period.holds("resolvido") & is_resolution())
-
-
-def deadline_shares(base: DataFrame, period: Period) -> DataFrame:
-    """``deadline_bands`` for rows of ``with_dashboard_columns``."""
+def deadline_shares(resolutions: DataFrame) -> DataFrame:
+    """``deadline_bands`` for rows of ``read_resolutions``."""
     hours, limit = F.col("horas"), F.col("limite_h")
     shares = {
         "n": F.count(limit),
@@ -220,34 +220,36 @@ def deadline_shares(base: DataFrame, period: Period) -> DataFrame:
         "pct_ate_2x": percent_where((hours > limit) & (hours <= 2 * limit)),
         "pct_acima_2x": percent_where(hours > 2 * limit),
     }
-    return _resolved_in(base, period).groupBy("prio").agg(*named(shares)).where("n > 0")
+    return resolutions.groupBy("prio").agg(*named(shares)).where("n > 0")
 
 
+@with_slicers
 def deadline_bands(spark: SparkSession, data_dir: str, day: date = REFERENCE_DAY, days: int = 30) -> DataFrame:
     """Show per priority whether deadlines are missed narrowly or by far.
 
     Over the resolutions of the ``days`` up to ``day``: the shares that met the deadline, took up to twice as
     long, and took longer still.
     """
-    return deadline_shares(read_base(spark, data_dir), Period.ending(day, days))
+    return deadline_shares(read_resolutions(spark, data_dir, Period.ending(day, days)))
 
 
-def costliest_categories(base: DataFrame, period: Period) -> DataFrame:
-    """``category_effort`` for rows of ``with_dashboard_columns``."""
+def costliest_categories(resolutions: DataFrame) -> DataFrame:
+    """``category_effort`` for rows of ``read_resolutions``."""
     # Seconds add up exactly where hours would not, so equal efforts really tie.
     sums = [F.round(F.sum("segundos"), 6).alias("seconds"), F.count("*").alias("incidentes")]
-    categories = _resolved_in(base, period).groupBy("categoria").agg(*sums)
+    categories = resolutions.groupBy("categoria").agg(*sums)
     ranked = top(categories, COSTLIEST_CATEGORIES, [F.desc("seconds"), "categoria"])
     return ranked.selectExpr("categoria", "posicao", "seconds / 3600 AS horas", "incidentes")
 
 
+@with_slicers
 def category_effort(spark: SparkSession, data_dir: str, day: date = REFERENCE_DAY, days: int = 30) -> DataFrame:
     """Find the ten categories that recently consumed the most resolution hours.
 
     These are where a fix saves most time, and they are often not those with the most incidents. Covers the
     resolutions of the ``days`` up to ``day``.
     """
-    return costliest_categories(read_base(spark, data_dir), Period.ending(day, days))
+    return costliest_categories(read_resolutions(spark, data_dir, Period.ending(day, days)))
 
 
 def _health_axes() -> dict[str, Column]:
@@ -288,6 +290,7 @@ def health_scores(base: DataFrame, scores: DataFrame, forecasts: DataFrame, day:
     )
 
 
+@with_slicers
 def health_index(spark: SparkSession, data_dir: str, day: date = REFERENCE_DAY) -> DataFrame:
     """Score the operation from 0 to 100 on five axes, for one day against all history before it.
 

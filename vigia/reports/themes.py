@@ -16,6 +16,7 @@ from vigia.operators.grids import by_dimension, collect_map
 from vigia.operators.quantiles import exact_quantiles
 from vigia.operators.ranking import all_rows, leader
 from vigia.reports.base import read_base
+from vigia.reports.slicers import with_slicers
 from vigia.session import checkpoint
 from vigia.sources.logs import read_regimes, read_themed_incidents, read_themes
 from vigia.sources.tables import read_table
@@ -81,6 +82,7 @@ def profiles(base: DataFrame, themes: DataFrame, names: DataFrame) -> DataFrame:
     )
 
 
+@with_slicers
 def theme_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Profile each theme by volume, criticality, effort and violations, to decide which deserves a project.
 
@@ -131,6 +133,7 @@ def mix(themed: DataFrame, regimes: DataFrame) -> DataFrame:
     )
 
 
+@with_slicers
 def theme_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Break each theme down by priority, team, regime and hour of day.
 
@@ -153,6 +156,7 @@ def team_concentration(themed: DataFrame) -> DataFrame:
     )
 
 
+@with_slicers
 def theme_team_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how much each theme depends on a single team, to find a natural owner or a bottleneck.
 
@@ -204,10 +208,13 @@ def trends(themed: DataFrame, period: Period) -> DataFrame:
     )
 
 
+@with_slicers
 def theme_trend(spark: SparkSession, data_dir: str, day: date = REFERENCE_DAY) -> DataFrame:
     """Spot themes that run above normal on one day, or that grew in the week up to it.
 
     One row per theme of the last thirty days. ``no_dia`` is rated against the theme's mean over the earlier days
     on which any theme had an incident. Growth compares the daily rate of the last week with the three before.
     """
-    return trends(read_themed_incidents(spark, data_dir), Period.ending(day, RECENT_DAYS))
+    period = Period.ending(day, RECENT_DAYS)
+    recent = read_incidents(spark, data_dir).where(period.holds("aberto"))
+    return trends(recent.join(read_themes(spark, data_dir, recent), "numero"), period)

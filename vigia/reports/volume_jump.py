@@ -27,26 +27,31 @@ LISTED_TITLES = 10
 MIN_LEVEL_FACTOR = 1.5
 MIN_LEVEL_DEVIATIONS = 5
 
+# Anything shorter, such as a last weekend, is not yet a level.
+MIN_LEVEL_DAYS = 3
+
 
 def level_shifts(incidents: DataFrame, days: int) -> DataFrame:
     """``volume_level_shifts`` for any incidents. The windows run over daily counts."""
     daily = fill_days(incidents.where("aberto IS NOT NULL").groupBy(opening_day()).count())
     calendar = Window.orderBy("data")
-    sums = {
-        "before": F.sum("count").over(calendar.rowsBetween(-days, -1)),
-        "after": F.sum("count").over(calendar.rowsBetween(0, days - 1)),
-        "known_days": F.count("*").over(calendar.rowsBetween(-days, days - 1)),
-    }
-    before, after = F.col("before"), F.col("after")
-    sharpest_nearby = F.min_by("data", F.struct(-F.abs(after - before), "data")).over(calendar.rowsBetween(-days, days))
-    is_large = F.greatest(before, after) >= MIN_LEVEL_FACTOR * F.least(before, after)
-    is_no_chance = (after - before) ** 2 > MIN_LEVEL_DEVIATIONS**2 * (after + before)
-    levels = {"media_antes": before / days, "media_depois": after / days, "variacao_pct": percent_above(after, before)}
+    sides = {"before": calendar.rowsBetween(-days, -1), "after": calendar.rowsBetween(0, days - 1)}
+    sums = {name: F.sum("count").over(side) for name, side in sides.items()}
+    sums |= {f"days_{name}": F.count("*").over(side) for name, side in sides.items()}
+    before, after, days_before, days_after = (F.col(name).cast("double") for name in sums)
+    # The squared difference of the two means, scaled by how many days stand behind each.
+    contrast = (after * days_before - before * days_after) ** 2 / (days_before * days_after * (days_before + days_after))
+    sharpest_nearby = F.min_by("data", F.struct(-contrast, "data")).over(calendar.rowsBetween(-days, days))
+    old, new = before / days_before, after / days_after
+    is_large = F.greatest(old, new) >= MIN_LEVEL_FACTOR * F.least(old, new)
+    is_no_chance = contrast > MIN_LEVEL_DEVIATIONS**2 * (before + after) / (days_before + days_after)
+    has_lasted = F.least(days_before, days_after) >= min(days, MIN_LEVEL_DAYS)
+    levels = {"media_antes": old, "media_depois": new, "variacao_pct": percent_above(new, old)}
     return (
         daily.withColumns(sums)
-        .where(F.col("known_days") == 2 * days)
+        .where(days_before > 0)
         .withColumn("sharpest", sharpest_nearby)
-        .where((F.col("data") == F.col("sharpest")) & is_large & is_no_chance)
+        .where((F.col("data") == F.col("sharpest")) & is_large & is_no_chance & has_lasted)
         .select("data", *named(levels))
     )
 
@@ -54,9 +59,9 @@ def level_shifts(incidents: DataFrame, days: int) -> DataFrame:
 def volume_level_shifts(spark: SparkSession, data_dir: str, days: int = 28) -> DataFrame:
     """Find the days on which volume moved to a new level, as the starting point for explaining a jump.
 
-    Every day is tried as the border between the ``days`` before it and the ``days`` from it on. One row per day
-    at which the difference is the sharpest nearby, at least a factor of 1.5 and too large to be chance, with the
-    daily mean on both sides.
+    Every day is tried as the border between the ``days`` before it and the ``days`` from it on, or as many as the
+    calendar has. One row per day at which the difference is the sharpest nearby, at least a factor of 1.5, too large
+    to be chance and seen for three days on each side, with the daily mean on both sides.
     """
     return level_shifts(read_incidents(spark, data_dir), days)
 

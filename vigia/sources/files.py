@@ -1,12 +1,13 @@
-"""Listings and small JSON notes on whatever file system Spark can reach."""
+"""Listings, moves and small JSON notes on whatever file system Spark can reach."""
 
+import hashlib
 import json
 import uuid
 
 from pyspark.sql import SparkSession
 
-# The paths that this process made up itself. Nothing else is ever deleted.
-_OWN_PATHS: set[str] = set()
+# The names that this process made up itself. Nothing else is ever deleted.
+_OWN_NAMES: set[str] = set()
 
 
 class Folder:
@@ -24,6 +25,9 @@ class Folder:
     def has(self, name: str) -> bool:
         return self._system.exists(self._child(name))
 
+    def is_file(self) -> bool:
+        return self._system.getFileStatus(self._root).isFile()
+
     def names(self, subfolder: str = ".") -> list[str]:
         """The sorted entries of the folder; none if it does not exist."""
         if not self.has(subfolder):
@@ -31,24 +35,33 @@ class Folder:
         entries = self._system.listStatus(self._child(subfolder))
         return sorted(entry.getPath().getName() for entry in entries)
 
+    def fingerprint(self) -> str:
+        """A text that changes when any file below, at whatever depth, is added, removed or written again."""
+        files, digest = self._system.listFiles(self._root, True), 0
+        while files.hasNext():
+            file = files.next()
+            described = f"{file.getPath().toString()} {file.getLen()} {file.getModificationTime()}"
+            digest ^= int.from_bytes(hashlib.sha256(described.encode()).digest()[:16])
+        return f"{digest:032x}"
+
     def new_name(self, prefix: str) -> str:
         """The name of an entry that does not exist yet, and that this process may later ``discard``."""
         name = f"{prefix}-{uuid.uuid4().hex}"
-        _OWN_PATHS.add(self._child(name).toString())
+        _OWN_NAMES.add(name)
         return name
 
     def discard(self, name: str) -> None:
         """Delete an entry if this process named it with ``new_name``; any other is left alone."""
-        path = self._child(name)
-        if path.toString() in _OWN_PATHS:
-            self._system.delete(path, True)
-            _OWN_PATHS.remove(path.toString())
+        if name in _OWN_NAMES:
+            self._system.delete(self._child(name), True)
+            _OWN_NAMES.remove(name)
 
-    def fingerprint(self) -> str:
-        """A text that changes when the content is delivered anew."""
-        status = self._system.getFileStatus(self._root)
-        size = self._system.getContentSummary(self._root).getLength()
-        return f"{status.getPath().toString()} {size} {status.getModificationTime()}"
+    def move(self, name: str, new_name: str) -> None:
+        """Rename an entry to a name that is free."""
+        target = self._child(new_name)
+        self._system.mkdirs(target.getParent())
+        if self._system.exists(target) or not self._system.rename(self._child(name), target):
+            raise OSError(f"Could not move {name} to {target.toString()}.")
 
     def read_json(self, name: str) -> dict:
         stream = self._system.open(self._child(name))
@@ -59,11 +72,10 @@ class Folder:
 
     def write_json(self, name: str, content: dict) -> None:
         """Write a new file that readers see either whole or not at all."""
-        draft = self._child(f"{name}.{uuid.uuid4().hex}")
-        stream = self._system.create(draft, False)
+        draft = f"{name}.{uuid.uuid4().hex}"
+        stream = self._system.create(self._child(draft), False)
         try:
             stream.write(json.dumps(content).encode())
         finally:
             stream.close()
-        if not self._system.rename(draft, self._child(name)):
-            raise OSError(f"Could not write {self._child(name).toString()}.")
+        self.move(draft, name)

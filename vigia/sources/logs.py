@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from vigia.functions.expressions import first_match, is_finite
 from vigia.functions.strings import fold
-from vigia.sources.tables import read_incidents, read_table
+from vigia.sources.tables import of_tickets, read_incidents, read_table
 
 # Each per-incident log and the column that holds its prediction.
 PREDICTION_LOGS = {
@@ -27,22 +27,23 @@ SHIFT_FRAGMENTS = {
 FORECAST_SERIES = ["tipo", "serie", "horizonte"]
 
 
-def current_values(log: DataFrame, value: str, *extras: Column) -> DataFrame:
-    """The last ``value`` written per ticket number, even if null, beside the aggregates ``extras``."""
-    return (
-        log.where("numero IS NOT NULL")
-        .groupBy(F.trim("numero").alias("numero"))
-        .agg(F.max_by(value, "seq").alias(value), *extras)
-    )
+def current_values(log: DataFrame, value: str, *extras: Column, tickets: DataFrame | None = None) -> DataFrame:
+    """The last ``value`` written per ticket number, even if null, beside the aggregates ``extras``.
+
+    Given a few ``tickets``, the rest of the log is dropped before it is aggregated.
+    """
+    named = log.where("numero IS NOT NULL")
+    trimmed = named.withColumn("numero", F.trim("numero")) if tickets is None else of_tickets(named, tickets)
+    return trimmed.groupBy("numero").agg(F.max_by(value, "seq").alias(value), *extras)
 
 
-def read_current(spark: SparkSession, data_dir: str, log: str) -> DataFrame:
-    return current_values(read_table(spark, data_dir, log), PREDICTION_LOGS[log])
+def read_current(spark: SparkSession, data_dir: str, log: str, tickets: DataFrame | None = None) -> DataFrame:
+    return current_values(read_table(spark, data_dir, log), PREDICTION_LOGS[log], tickets=tickets)
 
 
-def read_risk_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+def read_risk_scores(spark: SparkSession, data_dir: str, tickets: DataFrame | None = None) -> DataFrame:
     """``numero`` and ``probabilidade`` where the current score is a probability; no older one stands in."""
-    return read_current(spark, data_dir, "risk_log").where("probabilidade BETWEEN 0 AND 1")
+    return read_current(spark, data_dir, "risk_log", tickets).where("probabilidade BETWEEN 0 AND 1")
 
 
 def read_predicted_durations(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -50,9 +51,9 @@ def read_predicted_durations(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_current(spark, data_dir, "duration_log").where(is_finite("duracao_prevista"))
 
 
-def read_themes(spark: SparkSession, data_dir: str) -> DataFrame:
+def read_themes(spark: SparkSession, data_dir: str, tickets: DataFrame | None = None) -> DataFrame:
     """``numero`` and ``tema`` of the tickets that currently have a theme."""
-    return read_current(spark, data_dir, "theme_labels").where("tema IS NOT NULL")
+    return read_current(spark, data_dir, "theme_labels", tickets).where("tema IS NOT NULL")
 
 
 def read_themed_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -60,9 +61,9 @@ def read_themed_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_incidents(spark, data_dir).join(read_themes(spark, data_dir), "numero")
 
 
-def read_regimes(spark: SparkSession, data_dir: str) -> DataFrame:
+def read_regimes(spark: SparkSession, data_dir: str, tickets: DataFrame | None = None) -> DataFrame:
     """``numero`` and ``regime`` of the tickets that currently have a regime."""
-    return read_current(spark, data_dir, "regime_labels").where("regime IS NOT NULL")
+    return read_current(spark, data_dir, "regime_labels", tickets).where("regime IS NOT NULL")
 
 
 def current_forecasts(log: DataFrame) -> DataFrame:

@@ -1,34 +1,25 @@
-"""Stored output: Parquet tables, CSV exports and models that change in one step or not at all.
+"""Stored output: Parquet tables, CSV exports and models, each a plain folder at a fixed path.
 
-Nothing is overwritten or deleted. Each write goes to a new folder ``v00000001``, ``v00000002``, ...
-and counts once a ``_commit.json`` in it lists the folders that now make up the table. A job that
-stops halfway therefore leaves the earlier table readable, and a job may read the table it replaces.
-A table has one writer at a time.
+A write goes to a staging folder that is then renamed into place. A job that stops halfway therefore leaves the
+earlier content readable, and a job may read the table it replaces. The replaced folder is deleted if this process
+wrote it; otherwise it is left in ``_staging``, which may be emptied while no job runs. One writer at a time.
 """
 
 import uuid
-from collections import Counter
-from collections.abc import Collection
-from dataclasses import dataclass
+from collections.abc import Callable
 from typing import Self
 
 from pyspark.ml.util import MLWritable
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from vigia.session import new_work_dir, small_table
+from vigia.session import new_work_dir
 from vigia.sources.files import Folder
 
-_COMMIT = "_commit.json"
-_PARTITION = "particao"
-
-# A write to more partitions than this first brings each partition's rows to a few tasks.
-_FEW_PARTITIONS = 4
-_WRITERS_PER_PARTITION = 16
-
-# Every append adds a part to the partitions it touches. From this many on they are worth merging.
-PARTS_TO_COMPACT = 50
+# Parquet and CSV readers skip names that start with an underscore.
+_FACTS = "_facts.json"
+_STAGING = "_staging"
+_OUTGOING = "_outgoing"
 
 # RFC 4180 quoting with text kept as it is. Null is an empty field and the empty text is "".
 CSV_FORMAT = {
@@ -41,166 +32,14 @@ CSV_FORMAT = {
 }
 
 
-class Versions:
-    """The numbered folders under one path."""
-
-    def __init__(self, spark: SparkSession, path: str):
-        self.path = path
-        self.folder = Folder(spark, path)
-
-    def _names(self) -> list[str]:
-        return [name for name in self.folder.names() if name[0] == "v" and name[1:].isdigit()]
-
-    def unused(self) -> str:
-        """The name for the next write, past any that a stopped job left unfinished."""
-        return f"v{max((int(name[1:]) for name in self._names()), default=0) + 1:08d}"
-
-    def commit(self, version: str, **facts) -> None:
-        self.folder.write_json(f"{version}/{_COMMIT}", {"version": version, **facts})
-
-    def latest(self) -> dict:
-        """The facts of the last commit; empty before the first."""
-        for name in reversed(self._names()):
-            if self.folder.has(f"{name}/{_COMMIT}"):
-                return self.folder.read_json(f"{name}/{_COMMIT}")
-        return {}
-
-    def current(self) -> dict:
-        """The facts of the last commit, which must exist."""
-        if facts := self.latest():
-            return facts
-        raise FileNotFoundError(f"Nothing has been stored in {self.path}.")
-
-
-@dataclass(frozen=True)
-class Partitioning:
-    """How a table is cut into partitions that can be rewritten one by one.
-
-    ``expression`` gives a non-null date or number with at most some thousand values. Each partition
-    has its own folder unless ``packed``: then a write puts all of its partitions into the same files, and
-    readers skip the rows of those replaced since. That suits calendars, of which mostly the end changes.
-    """
-
-    expression: str
-    packed: bool = False
-
-    def name(self) -> Column:
-        """The partition of each row."""
-        return F.expr(self.expression).cast("string")
-
-    def touched_by(self, rows: DataFrame) -> set[str]:
-        return {row[0] for row in rows.select(self.name()).distinct().collect()}
-
-
-def _gathered(rows: DataFrame) -> DataFrame:
-    """Bring each partition's rows to a few tasks, or every task would leave a small file in every folder.
-
-    Adaptive execution merges what is small and splits what is still too large.
-    """
-    writer = F.pmod(F.xxhash64(rows.columns[0]), F.lit(_WRITERS_PER_PARTITION))
-    return rows.withColumn("_writer", writer).hint("rebalance", _PARTITION, "_writer").drop("_writer")
-
-
-def _partition_of(part: str) -> str:
-    return part.partition("=")[2]
-
-
-def _version_of(part: str) -> str:
-    return part.partition("/")[0]
-
-
-class Table:
-    """A Parquet table. ``notes`` given to a write are committed together with its rows."""
-
-    def __init__(self, spark: SparkSession, path: str, partitioning: Partitioning | None = None):
-        self.spark = spark
-        self.path = path
-        self.partitioning = partitioning
-        self._versions = Versions(spark, path)
-
-    def exists(self) -> bool:
-        return bool(self._versions.latest())
-
-    def version(self) -> str:
-        return self._versions.current()["version"]
-
-    def notes(self) -> dict:
-        return self._versions.latest().get("notes", {})
-
-    def parts(self) -> list[str]:
-        """The pieces of the table as it stands, such as ``v00000002/particao=7``."""
-        return self._versions.latest().get("parts", [])
-
-    def partitions(self) -> set[str]:
-        return {_partition_of(part) for part in self.parts()}
-
-    def read(self, partitions: Collection[str] | None = None, after: str = "") -> DataFrame:
-        """The whole table, or only some ``partitions``, or only what was written ``after`` a version."""
-        commit = self._versions.current()
-        schema = StructType.fromJson(commit["schema"])
-        parts = [
-            part
-            for part in commit["parts"]
-            if _version_of(part) > after and (partitions is None or _partition_of(part) in partitions)
-        ]
-        if not parts:
-            nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in schema]
-            return self.spark.range(0).select(*nulls).limit(0)
-        if commit["packed"]:
-            tagged = self._scan({_version_of(part) for part in parts}, schema.add(_PARTITION, "string"))
-            current = small_table(self.spark, [(part,) for part in parts], f"{_PARTITION} string")
-            return tagged.join(F.broadcast(current), _PARTITION, "left_semi").drop(_PARTITION)
-        return self._scan(parts, schema)
-
-    def replace(self, rows: DataFrame, **notes) -> None:
-        self._write(rows, None, [], notes)
-
-    def append(self, rows: DataFrame, partitions: Collection[str] | None = None, **notes) -> None:
-        """Add ``rows``. Naming the ``partitions`` in which they lie saves a pass over them."""
-        self._write(rows, partitions, self.parts(), notes)
-
-    def replace_partitions(self, rows: DataFrame, partitions: Collection[str], **notes) -> None:
-        """Put ``rows`` in place of ``partitions``; one that gets no rows disappears."""
-        self._write(rows, partitions, [part for part in self.parts() if _partition_of(part) not in partitions], notes)
-
-    def compact(self) -> None:
-        """Rewrite each partition that has grown to many parts as a single one. No row changes."""
-        parts = Counter(map(_partition_of, self.parts()))
-        if crowded := {partition for partition, count in parts.items() if count >= PARTS_TO_COMPACT}:
-            self.replace_partitions(self.read(crowded), crowded, **self.notes())
-
-    def _scan(self, folders: Collection[str], schema: StructType) -> DataFrame:
-        return self.spark.read.schema(schema).parquet(*(f"{self.path}/{name}" for name in folders))
-
-    def _write(self, rows: DataFrame, partitions: Collection[str] | None, kept: list[str], notes: dict) -> None:
-        version = self._versions.unused()
-        parts = kept + self._write_files(rows, partitions, version)
-        packed = self.partitioning is not None and self.partitioning.packed
-        self._versions.commit(version, schema=rows.schema.jsonValue(), parts=parts, packed=packed, notes=notes)
-
-    def _write_files(self, rows: DataFrame, partitions: Collection[str] | None, version: str) -> list[str]:
-        target = f"{self.path}/{version}"
-        if self.partitioning is None:
-            rows.write.parquet(target)
-            return [version]
-        if self.partitioning.packed:
-            part = F.concat(F.lit(f"{version}/{_PARTITION}="), self.partitioning.name())
-            rows.withColumn(_PARTITION, part).write.parquet(target)
-            written = self._scan([version], StructType().add(_PARTITION, "string")).distinct()
-            return sorted(row[0] for row in written.collect())
-        touched = self.partitioning.touched_by(rows) if partitions is None else partitions
-        tagged = rows.withColumn(_PARTITION, self.partitioning.name())
-        (_gathered(tagged) if len(touched) > _FEW_PARTITIONS else tagged).write.partitionBy(_PARTITION).parquet(target)
-        names = self._versions.folder.names(version)
-        return [f"{version}/{name}" for name in names if name.startswith(_PARTITION)]
-
-
 class Store:
     """A folder of named tables, exports and models; without ``root``, a new one in the shared folder."""
 
     def __init__(self, spark: SparkSession, root: str | None = None):
         self.spark = spark
         self.root = root or new_work_dir(spark)
+        self.folder = Folder(spark, self.root)
+        self.written: dict[str, str] = {}
 
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
@@ -208,23 +47,59 @@ class Store:
     def child(self, name: str) -> Self:
         return type(self)(self.spark, self.path(name))
 
-    def versions(self, name: str) -> Versions:
-        return Versions(self.spark, self.path(name))
+    def _facts(self, name: str) -> dict:
+        """What was recorded with ``name``, after undoing a swap that stopped between its two renames."""
+        if not self.folder.has(name) and self.folder.has(f"{_OUTGOING}/{name}"):
+            self.folder.move(f"{_OUTGOING}/{name}", name)
+        return self.folder.read_json(f"{name}/{_FACTS}") if self.folder.has(f"{name}/{_FACTS}") else {}
 
-    def location(self, name: str) -> str:
-        """The folder with the current files of an export, a model or an unpartitioned table."""
-        return f"{self.path(name)}/{self.versions(name).current()['version']}"
+    def exists(self, name: str) -> bool:
+        return bool(self._facts(name))
 
-    def table(self, name: str, partitioning: Partitioning | None = None) -> Table:
-        return Table(self.spark, self.path(name), partitioning)
+    def version(self, name: str) -> str | None:
+        """A text that differs for every write of ``name``. ``written`` holds those of this object's writes."""
+        return self._facts(name).get("version")
+
+    def notes(self, name: str) -> dict:
+        """The notes stored together with ``name``; empty before the first write."""
+        return self._facts(name).get("notes", {})
+
+    def schema(self, name: str) -> StructType:
+        if facts := self._facts(name):
+            return StructType.fromJson(facts["schema"])
+        raise FileNotFoundError(f"Nothing has been stored in {self.path(name)}.")
+
+    def retire(self, name: str) -> None:
+        """Take a stored folder out of use, by moving it back to where it was staged."""
+        if staged := self.version(name):
+            self.folder.move(name, staged)
+            self.folder.discard(staged)
+
+    def _replace(self, name: str, write: Callable[[str], None], **facts) -> None:
+        staged, outgoing, replaces = self.folder.new_name(f"{_STAGING}/write"), f"{_OUTGOING}/{name}", self.exists(name)
+        if not replaces and self.folder.has(name):
+            raise FileExistsError(f"{self.path(name)} holds something that was not stored by this library.")
+        try:
+            write(self.path(staged))
+        except Exception:
+            self.folder.discard(staged)
+            raise
+        self.folder.write_json(f"{staged}/{_FACTS}", {"version": staged, **facts})
+        if replaces:
+            self.retire(outgoing)
+            self.folder.move(name, outgoing)
+        self.folder.move(staged, name)
+        self.written[name] = staged
+        if replaces:
+            self.retire(outgoing)
 
     def read(self, name: str) -> DataFrame:
-        return self.table(name).read()
+        return self.spark.read.schema(self.schema(name)).parquet(self.path(name))
 
     def save(self, name: str, rows: DataFrame, **notes) -> DataFrame:
-        """Create or replace a table and return its stored rows."""
-        self.table(name).replace(rows, **notes)
-        return self.read(name)
+        """Create or replace a table, together with ``notes``, and return its stored rows."""
+        self._replace(name, rows.write.parquet, schema=rows.schema.jsonValue(), notes=notes)
+        return self.spark.read.schema(rows.schema).parquet(self.path(name))
 
     def report(self, name: str, measures: DataFrame) -> DataFrame:
         """Keep a job's measures as a table in the folder ``metricas``."""
@@ -232,28 +107,24 @@ class Store:
 
     def export(self, name: str, rows: DataFrame) -> None:
         """Create or replace a UTF-8 CSV export. Sorted rows stay sorted across the numbered files."""
-        versions = self.versions(name)
-        version = versions.unused()
-        rows.write.options(**CSV_FORMAT).csv(f"{versions.path}/{version}")
-        versions.commit(version, schema=rows.schema.jsonValue())
+        self._replace(name, rows.write.options(**CSV_FORMAT).csv, schema=rows.schema.jsonValue())
 
     def read_export(self, name: str) -> DataFrame:
-        schema = StructType.fromJson(self.versions(name).current()["schema"])
         # With the default null marker, the empty text, a quoted "" would be read as null too.
         reader = self.spark.read.options(**CSV_FORMAT, multiLine=True, nullValue=uuid.uuid4().hex)
-        return reader.schema(schema).csv(self.location(name), mode="FAILFAST")
+        return reader.schema(self.schema(name)).csv(self.path(name), mode="FAILFAST")
 
     def save_model(self, name: str, parts: dict[str, MLWritable | DataFrame | None], **notes) -> None:
-        """Store the ``parts`` of one model under one commit, so that they are only seen together."""
-        versions = self.versions(name)
-        version = versions.unused()
-        for label, part in parts.items():
-            target = f"{versions.path}/{version}/{label}"
-            if isinstance(part, DataFrame):
-                part.write.parquet(target)
-            elif part is not None:
-                part.save(target)
-        versions.commit(version, notes=notes)
+        """Store the ``parts`` of one model in one folder, so that they are only seen together."""
 
-    def notes(self, name: str) -> dict:
-        return self.versions(name).current()["notes"]
+        def write(target: str) -> None:
+            for label, part in parts.items():
+                if isinstance(part, DataFrame):
+                    part.write.parquet(f"{target}/{label}")
+                elif part is not None:
+                    part.save(f"{target}/{label}")
+
+        self._replace(name, write, notes=notes)
+
+    def save_notes(self, name: str, **notes) -> None:
+        self.save_model(name, {}, **notes)

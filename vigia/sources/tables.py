@@ -1,6 +1,8 @@
 """The input tables and their declared schemas."""
 
-from pyspark.sql import DataFrame, SparkSession
+from typing import Self
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 # The fields of an incident as the ticket system exports them, in order.
@@ -59,9 +61,45 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir}/{name}.parquet"
 
 
+class Inputs(str):
+    """The path of a folder of tables, of which some are ``replaced`` or only a ``selection`` of incidents is seen.
+
+    Any report takes one as its ``data_dir``. That is how reports read what the library itself has stored.
+    """
+
+    replaced: dict[str, DataFrame]
+    selection: Column | None
+
+    def __new__(cls, folder: str, replaced: dict[str, DataFrame], selection: Column | None) -> Self:
+        inputs = super().__new__(cls, folder)
+        inputs.replaced, inputs.selection = replaced, selection
+        return inputs
+
+    @classmethod
+    def of(cls, data_dir: str) -> Self:
+        return data_dir if isinstance(data_dir, cls) else cls(data_dir, {}, None)
+
+    def replacing(self, **tables: DataFrame) -> Self:
+        return type(self)(self, self.replaced | tables, self.selection)
+
+    def selecting(self, selection: Column | None) -> Self:
+        return type(self)(self, self.replaced, selection)
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read ``<data_dir>/<name>.parquet``, a file or a folder, with its declared schema."""
-    return spark.read.schema(ddl(SCHEMAS[name])).parquet(table_path(data_dir, name))
+    """Read ``<data_dir>/<name>.parquet``, a file or a folder, with its declared schema; or what ``Inputs`` say."""
+    inputs = Inputs.of(data_dir)
+    rows = inputs.replaced.get(name) or spark.read.schema(ddl(SCHEMAS[name])).parquet(table_path(data_dir, name))
+    if inputs.selection is None or "numero" not in rows.columns:
+        return rows
+    if "aberto" in rows.columns:
+        return rows.where(inputs.selection)
+    return of_tickets(rows, read_incidents(spark, inputs))
+
+
+def of_tickets(log: DataFrame, incidents: DataFrame) -> DataFrame:
+    """The rows of a log, whose ticket numbers may be padded, that belong to ``incidents``."""
+    return log.withColumn("numero", F.trim("numero")).join(incidents.select("numero"), "numero", "left_semi")
 
 
 def read_catalog_table(spark: SparkSession, table: str, name: str) -> DataFrame:

@@ -2,7 +2,7 @@
 
 Changes arrive up to days late and may come twice, and every one of them has to count. A watermark would
 drop them, and without one Spark's state store would grow for ever. The jobs therefore keep their state in
-partitioned tables, of which each batch reads and rewrites only the part that it touches.
+tables, of which each batch reads only the keys near its own and writes only the rows that it changes.
 """
 
 import uuid
@@ -40,24 +40,21 @@ def follow_feed(
 
 
 def _files_per_batch(files: int) -> int:
-    return min(ceil(files / CATCH_UP_BATCHES), MAX_FILES_PER_BATCH)
+    return min(ceil(max(files, 1) / CATCH_UP_BATCHES), MAX_FILES_PER_BATCH)
 
 
 def _landing(spark: SparkSession, data_dir: str, store: Store) -> tuple[str, int]:
     """Where to stream the feed table from, and how many files make a batch.
 
-    A folder of deliveries is streamed in place. A batch takes whole files, so one or two are first cut up.
+    A folder of deliveries is streamed in place. A batch takes whole files, so a lone file is first cut up.
     """
     path, feed = table_path(data_dir, "incident_feed"), read_table(spark, data_dir, "incident_feed")
-    if (files := len(feed.inputFiles())) >= CATCH_UP_BATCHES:
-        return path, _files_per_batch(files)
-    deliveries, source = store.versions("entregas"), Folder(spark, path).fingerprint()
-    if deliveries.latest().get("source") != source:
-        version, rows_per_file = deliveries.unused(), ceil(feed.count() / CATCH_UP_BATCHES)
-        feed.write.option("maxRecordsPerFile", rows_per_file).parquet(f"{deliveries.path}/{version}")
-        deliveries.commit(version, source=source)
-    pieces = spark.read.schema(feed.schema).parquet(store.location("entregas")).inputFiles()
-    return f"{deliveries.path}/v*", _files_per_batch(len(pieces))
+    if not (source := Folder(spark, path)).is_file():
+        return path, _files_per_batch(len(feed.inputFiles()))
+    if not store.exists(delivery := f"entregas/{source.fingerprint()}"):
+        pieces = max(CATCH_UP_BATCHES, feed.select().rdd.getNumPartitions())
+        store.save(delivery, feed.repartitionByRange(pieces, "extraido_em", "seq"))
+    return store.path(delivery), _files_per_batch(len(store.read(delivery).inputFiles()))
 
 
 def catch_up(spark: SparkSession, data_dir: str, store: Store, update: Update) -> None:

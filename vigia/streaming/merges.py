@@ -1,46 +1,53 @@
-"""Ways to apply a batch to a stored table such that a repeated or late batch does no harm."""
+"""Ways to apply a batch to a stored table such that a repeated or late batch does no harm and writes nothing."""
 
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from vigia.operators.ranking import newest
-from vigia.sources.store import Partitioning, Table
+from vigia.session import checkpoint
+from vigia.sources.changes import ChangingTable, near_tickets, within_reach
 
-# Change numbers only rise, so new changes and their repeats lie in the last few ranges.
-CHANGE_RANGES = Partitioning("pmod(seq div 10000000, 4096)")
+# Turns a table and rows that are new to it into the rows that replace some of its own.
+Fold = Callable[[ChangingTable, DataFrame], DataFrame]
 
-# Turns a table and rows that are new to it into new content for some of its partitions.
-Fold = Callable[[Table, DataFrame], tuple[DataFrame, set[str]]]
 
+def append_if_any(table: ChangingTable, rows: DataFrame) -> None:
+    """An empty batch is stored only as the first, which gives the table its columns."""
+    if not table.last_batch() or not (rows := checkpoint(rows)).isEmpty():
+        table.append(rows)
 
-def upsert_newest(table: Table, versions: DataFrame) -> set[str]:
-    """Keep the version with the greatest ``seq`` per ``numero``; return the partitions that were rewritten."""
-    touched = table.partitioning.touched_by(versions)
-    if table.exists():
-        versions = versions.unionByName(table.read(touched))
-    table.replace_partitions(newest(versions, "numero"), touched)
-    return touched
 
+def newer_versions(table: ChangingTable, versions: DataFrame) -> DataFrame:
+    """Per ``numero`` the version with the greatest ``seq``, unless the table has that one or a newer."""
+    if not table.last_batch():
+        return newest(versions, "numero")
+    stored = table.read(near_tickets(versions)).selectExpr("numero", "seq AS stored_seq")
+    compared = newest(versions, "numero").join(stored, "numero", "left")
+    return compared.where("stored_seq IS NULL OR seq > stored_seq").select(versions.columns)
 
-def append_unseen(table: Table, rows: DataFrame, key: list[str]) -> None:
-    """Append one row per ``key`` that the table does not hold yet. Rows with an equal key must be copies."""
-    unseen, touched = rows.distinct(), table.partitioning.touched_by(rows)
-    if table.exists():
-        unseen = unseen.join(table.read(touched), key, "left_anti")
-    table.append(unseen.select(rows.columns), touched)
-    table.compact()
 
+def upsert_newest(table: ChangingTable, versions: DataFrame) -> None:
+    """Keep the version with the greatest ``seq`` per ``numero``."""
+    append_if_any(table, newer_versions(table, versions))
 
-def fold_unseen(rows: DataFrame, seen: Table, target: Table, fold: Fold) -> None:
+
+def unseen_rows(table: ChangingTable, rows: DataFrame) -> DataFrame:
+    """One of ``rows`` per key that the table does not hold yet. Rows with an equal key must be copies."""
+    if not table.last_batch():
+        return rows.distinct()
+    nearby = near_tickets(rows) if "numero" in table.key else within_reach(rows, table.key[0])
+    return rows.distinct().join(table.read(nearby), list(table.key), "left_anti").select(rows.columns)
+
+
+def fold_unseen(rows: DataFrame, seen: ChangingTable, target: ChangingTable, fold: Fold) -> None:
     """Fold each distinct row into ``target`` exactly once, in however many batches it comes.
 
-    New rows are first appended to ``seen``, stamped with the version they follow. How far ``seen`` has been
-    folded is committed together with the new content of ``target``, so a stop between the two loses nothing.
+    New rows are first appended to ``seen``. The batch that they make in ``target`` gets the same number, which tells
+    how far ``seen`` has been folded, so a stop between the two loses nothing.
     """
-    stamped = rows.withColumn("apos_versao", F.lit(seen.version() if seen.exists() else ""))
-    append_unseen(seen, stamped, rows.columns)
-    folded = target.notes().get("folded_up_to", "")
-    content, partitions = fold(target, seen.read(after=folded).where(F.col("apos_versao") >= folded))
-    target.replace_partitions(content, partitions, folded_up_to=seen.version())
+    append_if_any(seen, unseen_rows(seen, rows))
+    if (folded := target.last_batch()) < seen.last_batch():
+        target.append(fold(target, seen.changed_since(folded)), seen.last_batch())
+    seen.tidy()
+    target.tidy()

@@ -9,11 +9,11 @@ from vigia.functions.calendar import seconds_between
 from vigia.functions.expressions import percent
 from vigia.functions.incident import deadline_hours, deadline_state
 from vigia.models.risk import MODEL_NAME, RiskModel, is_scorable, train_risk_model
-from vigia.session import checkpoint, side_by_side
+from vigia.session import side_by_side
+from vigia.sources.changes import ChangingTable
 from vigia.sources.store import Store
 from vigia.streaming.feed import catch_up
-from vigia.streaming.merges import CHANGE_RANGES, append_unseen, upsert_newest
-from vigia.warehouse.incremental import TICKET_RANGES
+from vigia.streaming.merges import append_if_any, unseen_rows, upsert_newest
 from vigia.warehouse.silver import read_silver, to_silver
 
 IS_OPEN = "resolvido IS NULL AND encerrado IS NULL"
@@ -21,6 +21,14 @@ IS_OPEN = "resolvido IS NULL AND encerrado IS NULL"
 _TICKET = ["numero", "prioridade", "grupo_designado", "aberto"]
 
 
+def _versions(store: Store) -> ChangingTable:
+    return ChangingTable(store, "versoes", ["numero"])
+
+
+def _scores(store: Store) -> ChangingTable:
+    return ChangingTable(store, "pontuacoes", ["seq"])
+
+
 def _clock_after(changes: DataFrame, before: str | None) -> str | None:
     latest = F.greatest(F.max("atualizado_em"), F.lit(before).cast("timestamp_ntz"))
     return changes.agg(latest.cast("string")).first()[0]
@@ -34,14 +42,16 @@ def _rated_at(tickets: DataFrame, now: str | None) -> DataFrame:
 
 def update_open_list(changes: DataFrame, store: Store) -> None:
     """Closed tickets are remembered in ``versoes``, so a late version cannot reopen one."""
-    versions, listed = store.table("versoes", TICKET_RANGES), store.table("abertos")
-    touched = upsert_newest(versions, changes.select("seq", *_TICKET, F.expr(IS_OPEN).alias("em_aberto")))
-    tickets = versions.read(touched).where("em_aberto").select(_TICKET)
-    if listed.exists():
-        untouched = listed.read().where(~TICKET_RANGES.name().isin(touched))
-        tickets = tickets.union(untouched.select(_TICKET))
-    now = _clock_after(changes, listed.notes().get("now"))
-    listed.replace(_rated_at(tickets, now), now=now)
+    versions, listed = _versions(store), store.notes("abertos")
+    upsert_newest(versions, changes.select("seq", *_TICKET, F.expr(IS_OPEN).alias("em_aberto")))
+    state = {"now": _clock_after(changes, listed.get("now")), "lote": versions.last_batch()}
+    if state != listed:
+        changed = versions.changed_since(listed.get("lote", 0))
+        tickets = changed.where("em_aberto").select(_TICKET)
+        if listed:
+            tickets = tickets.union(store.read("abertos").join(changed, "numero", "left_anti").select(_TICKET))
+        store.save("abertos", _rated_at(tickets, state["now"]), **state)
+    versions.tidy()
 
 
 def read_open_list(store: Store) -> DataFrame:
@@ -63,23 +73,21 @@ def stream_open_deadlines(spark: SparkSession, data_dir: str, out_dir: str | Non
 
 def update_risk_scores(model: RiskModel, changes: DataFrame, store: Store) -> None:
     """Score the open versions of a batch, and note every ticket's newest change, open or not."""
-    versions = to_silver(changes.where(is_scorable()).where(IS_OPEN), "seq", "atualizado_em")
-    scored = model.score(versions).select(
+    scores, versions = _scores(store), _versions(store)
+    unscored = unseen_rows(scores, changes.where(is_scorable()).where(IS_OPEN))
+    scored = model.score(to_silver(unscored, "seq", "atualizado_em")).select(
         "seq", "numero", "atualizado_em", "probabilidade", "risco", F.current_timestamp().alias("pontuado_em")
     )
-    side_by_side(
-        store.spark,
-        [
-            lambda: append_unseen(store.table("pontuacoes", CHANGE_RANGES), checkpoint(scored), ["seq"]),
-            lambda: upsert_newest(store.table("versoes", TICKET_RANGES), changes.select("seq", "numero")),
-        ],
-    )
+    writes = [partial(append_if_any, scores, scored), partial(upsert_newest, versions, changes.select("seq", "numero"))]
+    side_by_side(store.spark, writes)
+    scores.tidy()
+    versions.tidy()
 
 
 def read_live_risk_scores(store: Store) -> DataFrame:
     """All scores; ``atual`` marks those of a ticket's newest version."""
-    newest = store.read("versoes").select("seq", F.lit(True).alias("atual"))
-    marked = store.read("pontuacoes").join(newest, "seq", "left").fillna({"atual": False})
+    newest = _versions(store).read().select("seq", F.lit(True).alias("atual"))
+    marked = _scores(store).read().join(newest, "seq", "left").fillna({"atual": False})
     return marked.select("seq", "numero", "atualizado_em", "atual", "probabilidade", "risco")
 
 
@@ -90,7 +98,7 @@ def stream_open_risk_rescore(spark: SparkSession, data_dir: str, out_dir: str |
     version. Scores come from the risk model stored in ``out_dir``, and one is trained first if there is none.
     """
     root = Store(spark, out_dir)
-    if not root.versions(MODEL_NAME).latest():
+    if not root.exists(MODEL_NAME):
         train_risk_model(read_silver(spark, data_dir)).save(root)
     store = root.child("fluxo_risco")
     catch_up(spark, data_dir, store, partial(update_risk_scores, RiskModel.load(root)))

@@ -4,18 +4,27 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vigia.functions.calendar import seconds_between
+from vigia.sources.changes import ChangingTable
 from vigia.sources.store import Store
 from vigia.streaming.feed import catch_up
-from vigia.streaming.merges import CHANGE_RANGES, append_unseen, upsert_newest
-from vigia.warehouse.incremental import TICKET_RANGES
+from vigia.streaming.merges import append_if_any, unseen_rows, upsert_newest
 from vigia.warehouse.silver import to_silver
 
 LATE_AFTER_SECONDS = 3600
 
 
+def current_tickets(store: Store) -> ChangingTable:
+    return ChangingTable(store, "silver", ["numero"])
+
+
+def history(store: Store) -> ChangingTable:
+    return ChangingTable(store, "historico", ["seq"])
+
+
 def update_silver(changes: DataFrame, store: Store) -> None:
     """Apply one batch of changes to the table ``silver``."""
-    upsert_newest(store.table("silver", TICKET_RANGES), to_silver(changes, "seq"))
+    upsert_newest(current_tickets(store), to_silver(changes, "seq"))
+    current_tickets(store).tidy()
 
 
 def stream_silver_upsert(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -26,14 +35,15 @@ def stream_silver_upsert(spark: SparkSession, data_dir: str, out_dir: str | None
     """
     store = Store(spark, out_dir).child("fluxo_silver")
     catch_up(spark, data_dir, store, update_silver)
-    return store.read("silver")
+    return current_tickets(store).read()
 
 
 def update_history(changes: DataFrame, store: Store) -> None:
     """Add the unseen versions of one batch to the table ``historico``."""
     delay = F.floor(seconds_between("atualizado_em", "extraido_em"))
     versions = changes.withColumns({"atraso_s": delay, "atrasado": delay > LATE_AFTER_SECONDS})
-    append_unseen(store.table("historico", CHANGE_RANGES), versions, ["seq"])
+    append_if_any(history(store), unseen_rows(history(store), versions))
+    history(store).tidy()
 
 
 def stream_feed_dedup(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -44,4 +54,4 @@ def stream_feed_dedup(spark: SparkSession, data_dir: str, out_dir: str | None =
     """
     store = Store(spark, out_dir).child("fluxo_historico")
     catch_up(spark, data_dir, store, update_history)
-    return store.read("historico").select("seq", "numero", "status", "atualizado_em", "atraso_s", "atrasado")
+    return history(store).read().select("seq", "numero", "status", "atualizado_em", "atraso_s", "atrasado")

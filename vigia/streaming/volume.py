@@ -9,41 +9,49 @@ from pyspark.sql import functions as F
 
 from vigia.domain import STORM_GAP_MINUTES
 from vigia.functions.calendar import interval, shift_code, shift_name, shift_start
+from vigia.functions.expressions import or_zero
 from vigia.operators.timelines import merge_storms, storm_pieces, with_item
 from vigia.session import checkpoint
-from vigia.sources.store import Partitioning, Store, Table
+from vigia.sources.changes import ChangingTable
+from vigia.sources.store import Store
 from vigia.streaming.feed import catch_up
-from vigia.streaming.merges import fold_unseen
-from vigia.warehouse.incremental import TICKET_RANGES
+from vigia.streaming.merges import Fold, fold_unseen
 
 WINDOW = "60 minutes"
 SLIDE = "15 minutes"
 
-STORM_WEEKS = Partitioning("unix_date(date(fim)) div 7", packed=True)
 
+def counts(store: Store) -> ChangingTable:
+    return ChangingTable(store, "contagens", ["inicio"])
 
-def _counted_openings(store: Store) -> Table:
-    return store.table("aberturas", TICKET_RANGES)
 
+def storms(store: Store) -> ChangingTable:
+    return ChangingTable(store, "tempestades", ["fim", "item"], removal="aberturas = 0")
 
-def _counted_into(counts: Table, periods: DataFrame, measure: str) -> tuple[DataFrame, set[str]]:
-    """Add 1 to ``measure`` for each row of ``periods``. The calendar bounds the table, so all is rewritten."""
-    increments = periods.withColumn(measure, F.lit(1))
-    if counts.exists():
-        increments = increments.unionByName(counts.read())
-    return increments.groupBy(periods.columns).agg(F.sum(measure).alias(measure)), counts.partitions()
 
+def _count_once(openings: DataFrame, target: ChangingTable, fold: Fold) -> None:
+    fold_unseen(openings, ChangingTable(target.store, "aberturas", openings.columns), target, fold)
 
-def _add_to_shifts(counts: Table, openings: DataFrame) -> tuple[DataFrame, set[str]]:
+
+def _counted_into(table: ChangingTable, periods: DataFrame, measure: str) -> DataFrame:
+    """The rows of ``table`` that ``periods`` touch, with 1 added to ``measure`` for each of those."""
+    added = periods.groupBy(periods.columns).agg(F.count("*").alias(measure))
+    if not table.last_batch():
+        return added
+    summed = added.join(table.read().selectExpr("inicio", f"{measure} AS stored"), "inicio", "left")
+    return summed.withColumn(measure, F.col(measure) + or_zero("stored")).drop("stored")
+
+
+def _add_to_shifts(table: ChangingTable, openings: DataFrame) -> DataFrame:
     shifts = openings.select("inicio", shift_name(shift_code("inicio")).alias("turno"))
-    return _counted_into(counts, shifts, "incidentes")
+    return _counted_into(table, shifts, "incidentes")
 
 
 def update_shift_counts(changes: DataFrame, store: Store) -> None:
     """Apply one batch of changes to the counts per shift."""
     start = shift_start(F.to_date("aberto"), shift_code("aberto"))
     openings = changes.where("aberto IS NOT NULL").select("numero", start.alias("inicio"))
-    fold_unseen(openings, _counted_openings(store), store.table("contagens"), _add_to_shifts)
+    _count_once(openings, counts(store), _add_to_shifts)
 
 
 def stream_shift_counts(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -54,18 +62,18 @@ def stream_shift_counts(spark: SparkSession, data_dir: str, out_dir: str | None
     """
     store = Store(spark, out_dir).child("fluxo_turnos")
     catch_up(spark, data_dir, store, update_shift_counts)
-    return store.read("contagens")
+    return counts(store).read()
 
 
-def _add_to_hours(counts: Table, openings: DataFrame) -> tuple[DataFrame, set[str]]:
+def _add_to_hours(table: ChangingTable, openings: DataFrame) -> DataFrame:
     hours = openings.select(F.window("aberto", WINDOW, SLIDE)).selectExpr("window.start AS inicio", "window.end AS fim")
-    return _counted_into(counts, hours, "aberturas")
+    return _counted_into(table, hours, "aberturas")
 
 
 def update_sliding_volume(changes: DataFrame, store: Store) -> None:
     """Apply one batch of changes to the counts per sliding hour."""
     openings = changes.where("aberto IS NOT NULL").select("numero", "aberto")
-    fold_unseen(openings, _counted_openings(store), store.table("contagens"), _add_to_hours)
+    _count_once(openings, counts(store), _add_to_hours)
 
 
 def stream_sliding_volume(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -76,22 +84,30 @@ def stream_sliding_volume(spark: SparkSession, data_dir: str, out_dir: str | Non
     """
     store = Store(spark, out_dir).child("fluxo_ultima_hora")
     catch_up(spark, data_dir, store, update_sliding_volume)
-    return store.read("contagens")
+    return counts(store).read()
 
 
-def _extended_storms(storms: Table, openings: DataFrame) -> tuple[DataFrame, set[str]]:
-    """Storms that ended more than the gap before the earliest new opening cannot change, and are not read."""
-    pieces = checkpoint(storm_pieces(openings))
-    reach = pieces.agg((F.min("inicio") - interval(minutes=STORM_GAP_MINUTES)).alias("fim"))
-    first_week = reach.selectExpr(STORM_WEEKS.expression).first()[0]
-    weeks = {week for week in storms.partitions() if first_week is not None and int(week) >= first_week}
-    return merge_storms(pieces.union(storms.read(weeks)) if weeks else pieces), weeks
+def _extended_storms(table: ChangingTable, openings: DataFrame) -> DataFrame:
+    """The storms that ``openings`` start or change, and a removal for each one that is now part of another.
+
+    Only the assets of these openings take part, with those storms that come within the gap of them.
+    """
+    if not table.last_batch():
+        return merge_storms(storm_pieces(openings))
+    pieces, gap = checkpoint(storm_pieces(openings)), interval(minutes=STORM_GAP_MINUTES)
+    reach = pieces.groupBy("item").agg((F.min("inicio") - gap).alias("since"), (F.max("fim") + gap).alias("until"))
+    earliest = F.lit(reach.agg(F.min("since").cast("string")).first()[0]).cast("timestamp_ntz")
+    recent = table.read(F.col("fim") >= earliest).join(reach, "item")
+    touched = checkpoint(recent.where("fim >= since AND inicio <= until").select(pieces.columns))
+    merged = checkpoint(merge_storms(pieces.union(touched)))
+    absorbed = touched.join(merged, list(table.key), "left_anti").withColumn("aberturas", F.lit(0))
+    return merged.join(touched, merged.columns, "left_anti").unionByName(absorbed)
 
 
 def update_storms(changes: DataFrame, store: Store) -> None:
     """Apply one batch of changes to the table of storms."""
     openings = with_item(changes).select("numero", "item", "aberto")
-    fold_unseen(openings, _counted_openings(store), store.table("tempestades", STORM_WEEKS), _extended_storms)
+    _count_once(openings, storms(store), _extended_storms)
 
 
 def stream_alert_storms(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -102,4 +118,4 @@ def stream_alert_storms(spark: SparkSession, data_dir: str, out_dir: str | None
     """
     store = Store(spark, out_dir).child("fluxo_tempestades")
     catch_up(spark, data_dir, store, update_storms)
-    return store.read("tempestades")
+    return storms(store).read()

@@ -55,10 +55,16 @@ def documents(incidents: DataFrame) -> DataFrame:
     return cleaned.select(*incidents.columns, F.array_join("words", " ").alias("texto"))
 
 
+def distinct_titles(incidents: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Merge the incidents of a group whose title is equal as written, so that each title is cleaned only once."""
+    merged = incidents.groupBy("descricao_resumida", *by).agg(F.count("*").alias("peso"), F.min("numero").alias("numero"))
+    return on_all_cores(checkpoint(merged))
+
+
 def distinct_texts(cleaned: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """Merge the ``documents`` of a group whose text is equal; ``descricao`` is the first one's title."""
+    """Merge the ``documents`` of a group whose text is equal, adding up ``peso``; ``descricao`` is the first's title."""
     merged = cleaned.groupBy("texto", *by).agg(
-        F.count("*").alias("peso"),
+        F.sum("peso").alias("peso"),
         F.min("numero").alias("numero"),
         F.min_by("descricao_resumida", "numero").alias("descricao"),
     )

@@ -3,23 +3,24 @@
 from dataclasses import dataclass
 from typing import Self
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from vigia.functions.expressions import or_zero, percent
-from vigia.operators.clusters import ClusterShapes
 from vigia.operators.grids import collect_in_order
 from vigia.operators.joins import broadcast_if_small
 from vigia.operators.ranking import all_rows, top
 from vigia.session import checkpoint
-from vigia.sources.logs import read_themes
-from vigia.text.cleaning import read_titles
-from vigia.text.tfidf import REPRESENTATIONS, distinct_texts, documents, learn_vocabulary, vectorise
+from vigia.sources.logs import read_themed_incidents
+from vigia.text.tfidf import REPRESENTATIONS, distinct_texts, distinct_titles, documents, learn_vocabulary, vectorise
 
 KEYWORDS = 15
 LABEL_KEYWORDS = 5
 SIMILARITY_TOLERANCE = 1e-9
 
+# Distances come from differences of sums, which leave this much noise where they should be 0.
+_NOISE = 1e-12
+
 
 def _entries(vectors: DataFrame) -> DataFrame:
     """One row per text and term; a text without terms keeps one row of nulls."""
@@ -83,11 +84,79 @@ class ThemeVectors:
         )
 
 
+def _distance(difference: Column) -> Column:
+    return F.when(difference > _NOISE, difference).otherwise(0.0)
+
+
+def _theme_fits(entries: DataFrame, centres: DataFrame) -> DataFrame:
+    """Per theme its ``size``, its centre's squared ``length``, and its texts' ``spread`` and summed ``silhouette``.
+
+    The mean cosine distance from a unit vector to a theme's texts is one minus its product with their centre. A
+    theme with which it shares no term is as far away as can be, so only shared terms need to be joined.
+    """
+    is_own, product, size = F.col("other") == F.col("tema"), F.col("product"), F.col("size")
+    texts = (
+        entries.join(broadcast_if_small(centres.selectExpr("tema AS other", "indice", "mean")), "indice")
+        .groupBy("tema", "numero", "peso", "other")
+        .agg(F.sum(F.col("valor") * F.col("mean")).alias("product"))
+        .groupBy("tema", "numero", "peso")
+        .agg(F.max(F.when(is_own, product)).alias("own"), or_zero(F.max(F.when(~is_own, product))).alias("rival"))
+    )
+    inside, outside = F.try_divide(_distance(1 - F.col("own")) * size, size - 1), _distance(1 - F.col("rival"))
+    silhouette = or_zero(F.try_divide(outside - inside, F.greatest(inside, outside)))
+    from_centre = F.sqrt(_distance(1 - 2 * F.col("own") + F.col("length")))
+    themes = centres.groupBy("tema", "size").agg(F.sum(F.col("mean") ** 2).alias("length"))
+    return checkpoint(
+        texts.join(broadcast_if_small(themes), "tema")
+        .groupBy("tema", "size", "length")
+        .agg(F.sum(F.col("peso") * from_centre / size).alias("spread"), F.sum(F.col("peso") * silhouette).alias("silhouette"))
+    )
+
+
+def _davies_bouldin(themes: DataFrame, centres: DataFrame) -> Column:
+    """The index compares every two centres. An axis on which all are 0 lets those meet that share no term."""
+    axes = centres.select("tema", "indice", "mean").union(themes.selectExpr("tema", "-1", "0D"))
+    pairs = (
+        axes.join(broadcast_if_small(axes.toDF("other", "indice", "other_mean")), "indice")
+        .groupBy("tema", "other")
+        .agg(F.sum(F.col("mean") * F.col("other_mean")).alias("product"))
+        .join(themes, "tema")
+        .join(themes.selectExpr("tema AS other", "length AS other_length", "spread AS other_spread"), "other")
+    )
+    apart = F.sqrt(_distance(F.expr("length + other_length - 2 * product")))
+    confusion = or_zero(F.try_divide(F.expr("spread + other_spread"), apart))
+    return pairs.groupBy("tema").agg(F.max(confusion).alias("worst")).agg(F.avg("worst")).scalar()
+
+
+def theme_separation(vectors: DataFrame) -> DataFrame:
+    """``theme_cluster_quality`` for any TF-IDF vectors. The centres stay a table, so the themes may be many."""
+    directed = checkpoint(vectors).where("size(indices) > 0")
+    entries, sizes = _entries(directed), directed.groupBy("tema").agg(F.sum("peso").alias("size"))
+    totals = entries.groupBy("tema", "indice").agg(F.sum(F.col("peso") * F.col("valor")).alias("total"))
+    centres = checkpoint(totals.join(sizes, "tema").withColumn("mean", F.col("total") / F.col("size")))
+    themes = _theme_fits(entries, centres)
+    overall = centres.groupBy("indice").agg(F.sum("total").alias("total")).agg(F.sum(F.col("total") ** 2)).scalar()
+    summed = themes.agg(
+        or_zero(F.sum("size")).alias("documentos"),
+        F.count("*").alias("temas"),
+        F.sum("silhouette").alias("silhouette"),
+        F.sum(F.col("size") * _distance(1 - F.col("length"))).alias("within"),
+    )
+    n, k, within = map(F.col, ["documentos", "temas", "within"])
+    between = n * _distance(1 - (within + overall / n) / n)
+    measures = {
+        "silhueta": F.col("silhouette") / n,
+        "davies_bouldin": _davies_bouldin(themes, centres),
+        "calinski_harabasz": F.try_divide(between * (n - k), within * (k - 1)),
+    }
+    return summed.select(n, k, *(F.when(k > 1, measure).alias(name) for name, measure in measures.items()))
+
+
 def _published_themes(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame, DataFrame]:
     """The distinct texts of the themed incidents, their vectors of words and word pairs, and the vocabulary."""
     representation = REPRESENTATIONS["word_1_2"]
-    themed = read_titles(spark, data_dir).join(read_themes(spark, data_dir), "numero")
-    texts = distinct_texts(documents(themed), ["tema"])
+    themed = read_themed_incidents(spark, data_dir)
+    texts = distinct_texts(documents(distinct_titles(themed, ["tema"])), ["tema"])
     vocabulary = learn_vocabulary(texts, representation)
     return texts, vectorise(texts, representation, vocabulary, ["tema"]), vocabulary
 
@@ -117,9 +186,5 @@ def theme_cluster_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     One row over all titles with a known term: the cosine silhouette and the Calinski-Harabasz index, for which
     more is better, and the Davies-Bouldin index, for which less is. They are null with fewer than two themes.
     """
-    _, vectors, vocabulary = _published_themes(spark, data_dir)
-    assigned = checkpoint(vectors.withColumnRenamed("tema", "cluster")).where("size(indices) > 0")
-    shapes = ClusterShapes.of(assigned, vocabulary.count())
-    measures = [F.lit(value).cast("double").alias(name) for name, value in shapes.separation(assigned).items()]
-    sizes = [or_zero(F.sum("peso")).alias("documentos"), F.count_distinct("cluster").alias("temas")]
-    return assigned.agg(*sizes, *measures)
+    _, vectors, _ = _published_themes(spark, data_dir)
+    return theme_separation(vectors)

@@ -4,6 +4,8 @@ Spark's CSV reader repairs wrong quoting without telling, so records are split b
 way each unreadable record can be set aside with its reason.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,7 +13,7 @@ from vigia.functions.expressions import built_once, computed_once
 from vigia.functions.strings import matches
 from vigia.session import side_by_side
 from vigia.sources.store import Store
-from vigia.sources.tables import INCIDENT_FIELDS, ddl, read_table
+from vigia.sources.tables import INCIDENT_FIELDS, read_table
 from vigia.warehouse.controls import AUDIT_COLUMNS, check_count, with_audit_columns
 
 # One field as in RFC 4180. Possessive quantifiers keep the match linear on long pasted texts.
@@ -65,10 +67,10 @@ def _split_records(records: DataFrame) -> DataFrame:
     return records.where(_IS_NO_HEADER).withColumn("campos", computed_once(_fields())).withColumn("motivo", reason)
 
 
-def parse_records(records: DataFrame) -> DataFrame:
-    """``seq`` and the typed fields of every readable record."""
+def parse_records(records: DataFrame, origin: Sequence[str]) -> DataFrame:
+    """The columns ``origin``, which tell where it came from, and the typed fields of every readable record."""
     readable = _split_records(records).where("motivo IS NULL")
-    return readable.select("seq", *_fields_by_name()).withColumns(_typed_values())
+    return readable.select(*origin, *_fields_by_name()).withColumns(_typed_values())
 
 
 def rejected_records(records: DataFrame) -> DataFrame:
@@ -76,19 +78,12 @@ def rejected_records(records: DataFrame) -> DataFrame:
     return _split_records(records).where("motivo IS NOT NULL").drop("campos")
 
 
-def read_export_files(spark: SparkSession, path: str) -> DataFrame:
-    """Typed incidents straight from export files, by position. A malformed record fails the read."""
-    as_text = ddl(dict.fromkeys(INCIDENT_FIELDS, "string"))
-    reader = spark.read.options(sep=";", escape='"', header=True, multiLine=True, mode="FAILFAST")
-    return reader.schema(as_text).csv(path).withColumns(_typed_values())
-
-
-def load_bronze(records: DataFrame, store: Store) -> dict[str, int]:
+def load_bronze(records: DataFrame, store: Store, origin: Sequence[str] = ("seq",)) -> dict[str, int]:
     """Replace the tables ``bronze`` and ``rejeitados``, check that no record is lost, and count both."""
     loaded, rejected, delivered = side_by_side(
         store.spark,
         [
-            lambda: store.save("bronze", with_audit_columns(parse_records(records))).count(),
+            lambda: store.save("bronze", with_audit_columns(parse_records(records, origin))).count(),
             lambda: store.save("rejeitados", rejected_records(records)).count(),
             records.where(_IS_NO_HEADER).count,
         ],

@@ -7,49 +7,41 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vigia.functions.calendar import Period
+from vigia.functions.calendar import on_days
 from vigia.operators.ranking import newest
 from vigia.session import materialize, side_by_side, small_table
-from vigia.sources.store import Partitioning, Store, Table
+from vigia.sources.changes import ChangingTable, near_tickets
+from vigia.sources.store import Store
 from vigia.sources.tables import INCIDENT_FIELDS, read_incidents, read_table
 from vigia.warehouse.gold import kpi_by_team
 from vigia.warehouse.silver import to_silver
 
 log = logging.getLogger(__name__)
 
-# Tickets are numbered in sequence and mostly change while young, so an extraction touches few ranges of
-# ten million numbers. Unlike an opening day, a number never changes. Other numbers share a few buckets.
-TICKET_RANGES = Partitioning(
-    "pmod(coalesce(try_cast(substr(numero, 4) AS BIGINT) div 10000000, pmod(hash(numero), 16)), 4096)"
-)
-GOLD_DAYS = Partitioning("data_referencia", packed=True)
 
-
-def pending_changes(table: Table, feed: DataFrame) -> DataFrame:
-    """The feed's newest versions that ``table`` lacks, with their ``acao`` and the opening they replace."""
-    stored = table.read(TICKET_RANGES.touched_by(feed))
+def pending_changes(table: ChangingTable, feed: DataFrame) -> DataFrame:
+    """The feed's newest versions that ``table`` lacks, with the opening they replace and their ``acao``."""
+    stored = table.read(near_tickets(feed))
     known = stored.selectExpr("numero", "dt_carga AS carga_anterior", "aberto AS aberto_anterior")
     action = F.when(F.isnull("carga_anterior"), "inserido").otherwise("atualizado")
     return materialize(
         newest(feed, "numero")
         .join(known, "numero", "left")
         .where("carga_anterior IS NULL OR atualizado_em > carga_anterior")
-        .select(*INCIDENT_FIELDS, F.col("atualizado_em").alias("dt_carga"), action.alias("acao"), "aberto_anterior")
+        .select(*INCIDENT_FIELDS, F.col("atualizado_em").alias("dt_carga"), "aberto_anterior", action.alias("acao"))
     )
 
 
-def apply_changes(table: Table, changes: DataFrame) -> None:
-    """Rewrite the ticket ranges that ``changes`` touch."""
-    if ranges := TICKET_RANGES.touched_by(changes):
-        unchanged = table.read(ranges).join(changes, "numero", "left_anti")
-        table.replace_partitions(unchanged.union(changes.select(unchanged.columns)), ranges)
+def apply_changes(table: ChangingTable, changes: DataFrame) -> None:
+    if not changes.isEmpty():
+        table.append(changes.drop("acao"))
 
 
-def _stored_incidents(store: Store, export: DataFrame) -> Table:
+def _stored_incidents(store: Store, export: DataFrame) -> ChangingTable:
     """The incident table, started from the full export on first use."""
-    table = store.table("incidentes_atuais", TICKET_RANGES)
-    if not table.exists():
-        table.replace(export)
+    table = ChangingTable(store, "incidentes_atuais", ["numero"])
+    if not table.last_batch():
+        table.append(export.withColumn("aberto_anterior", F.lit(None).cast("timestamp_ntz")))
     return table
 
 
@@ -61,47 +53,50 @@ def incident_feed_upsert(spark: SparkSession, data_dir: str, out_dir: str | None
     this merge inserted, updated or kept each row.
     """
     table = _stored_incidents(Store(spark, out_dir), read_incidents(spark, data_dir))
-    changes = pending_changes(table, read_table(spark, data_dir, "incident_feed"))
-    apply_changes(table, changes)
-    merged = table.read()
-    done = {"inserido": 0, "atualizado": 0} | dict(changes.groupBy("acao").count().collect())
-    log.info("Feed merged: %s", done | {"mantido": merged.count() - sum(done.values())})
-    return merged.join(changes.select("numero", "acao"), "numero", "left").fillna({"acao": "mantido"})
+    table.tidy()
+    before, changes = table.read(), pending_changes(table, read_table(spark, data_dir, "incident_feed"))
+    _, actions, stored = side_by_side(
+        spark, [lambda: apply_changes(table, changes), changes.groupBy("acao").count().collect, before.count]
+    )
+    done = {"inserido": 0, "atualizado": 0} | dict(actions)
+    log.info("Feed merged: %s", done | {"mantido": stored - done["atualizado"]})
+    kept = before.join(changes, "numero", "left_anti").withColumn("acao", F.lit("mantido"))
+    return kept.union(changes).drop("aberto_anterior")
 
 
-def _touched_days(changes: DataFrame) -> set[str]:
-    """The opening days that gain, lose or change an incident."""
-    days = F.array(F.to_date("aberto"), F.to_date("aberto_anterior"))
-    return GOLD_DAYS.touched_by(changes.select(F.explode(days).alias("data_referencia")).dropna())
+def touched_days(changes: DataFrame) -> list[date]:
+    """The opening days that gain, lose or change an incident. The calendar bounds their number."""
+    days = F.explode(F.array(F.to_date("aberto"), F.to_date("aberto_anterior")))
+    return [row[0] for row in changes.select(days).dropna().distinct().collect()]
 
 
-def _opened_on(incidents: DataFrame, days: Collection[str]) -> DataFrame:
-    dates = sorted(map(date.fromisoformat, days))
-    wanted = small_table(incidents.sparkSession, [(day,) for day in dates], "day date")
-    within_reach = incidents.where(Period(dates[0], dates[-1]).holds("aberto"))
-    return within_reach.join(F.broadcast(wanted), F.to_date("aberto") == F.col("day"), "left_semi")
+def _recomputed(incidents: DataFrame, days: Collection[date]) -> DataFrame:
+    """The gold rows of ``days``, with a row of nulls for a day that has none left."""
+    rows = kpi_by_team(to_silver(incidents.where(on_days("aberto", days))))
+    calendar = small_table(incidents.sparkSession, [(day,) for day in days], "data_referencia date")
+    return calendar.join(rows, "data_referencia", "left").select(rows.columns)
 
 
 def refresh_gold(store: Store, export: DataFrame, feed: DataFrame) -> DataFrame:
     """Merge ``feed`` into the stored incidents and recompute only the days of gold that it touches.
 
-    The days are noted before the merge and cleared after gold is written. A refresh that stops in
-    between finds no changes when restarted, but still knows which days it owes.
+    A batch of gold has the number of the batch of incidents that it follows. A refresh that stops between the two
+    finds no changes when restarted, but still knows which days it owes.
     """
     incidents = _stored_incidents(store, export)
-    gold, owed = store.table("kpi_por_equipe_atual", GOLD_DAYS), store.versions("dias_pendentes")
+    gold = ChangingTable(store, "kpi_por_equipe_atual", ["data_referencia"], removal="total_incidentes IS NULL")
 
     def start_gold() -> None:
-        if not gold.exists():
-            gold.replace(kpi_by_team(to_silver(incidents.read())))
+        if not gold.last_batch():
+            gold.append(kpi_by_team(to_silver(incidents.read())), incidents.last_batch())
 
     changes, _ = side_by_side(store.spark, [lambda: pending_changes(incidents, feed), start_gold])
-    days = _touched_days(changes) | set(owed.latest().get("days", []))
-    owed.commit(owed.unused(), days=sorted(days))
     apply_changes(incidents, changes)
-    if days:
-        gold.replace_partitions(kpi_by_team(to_silver(_opened_on(incidents.read(), days))), days)
-        owed.commit(owed.unused(), days=[])
+    if gold.last_batch() < incidents.last_batch():
+        days = touched_days(incidents.changed_since(gold.last_batch()))
+        gold.append(_recomputed(incidents.read(), days), incidents.last_batch())
+    incidents.tidy()
+    gold.tidy()
     return gold.read()
 
 

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vigia.functions.expressions import or_zero
-from vigia.functions.strings import ascii_form
+from vigia.functions.strings import ascii_form, equals_any_case
 from vigia.session import side_by_side
 from vigia.sources.logs import PREDICTION_LOGS, current_values
 from vigia.sources.store import Store
@@ -59,6 +59,21 @@ def _words(name: str) -> list[str]:
     return re.findall("[a-z0-9]+", ascii_form(name).lower())
 
 
+def letters_of(name: str) -> str:
+    """A column name without its case, accents and punctuation."""
+    return "".join(_words(name))
+
+
+def column_named(name: str) -> Column:
+    return F.col("`" + name.replace("`", "``") + "`")
+
+
+def as_verdict(value: Column) -> Column:
+    """'SIM' or 'NAO' for a verdict given as text, number or boolean; null stays null."""
+    is_violation = equals_any_case(F.trim(value.cast("string")), ["1", "1.0", "TRUE", "SIM"])
+    return F.when(is_violation, "SIM").when(value.isNotNull(), "NAO")
+
+
 def plain_names(names: Iterable[str]) -> list[str]:
     """Column names that any warehouse accepts. One already taken gets ``_2``, ``_3`` and so on."""
     taken: list[str] = []
@@ -74,19 +89,21 @@ def with_display_names(published: DataFrame) -> DataFrame:
     """Restore display names whatever their case, accents or punctuation, and add missing required columns.
 
     The verdict and its flag have the same letters and are told apart by type. Without the text, the
-    verdict is derived from the flag. Unknown columns keep their names.
+    verdict is derived from the flag, which may itself come as text. Unknown columns keep their names.
     """
-    by_letters = {"".join(_words(name)): name for name in DISPLAY_NAMES}
+    by_letters = {letters_of(name): name for name in DISPLAY_NAMES}
     restored: dict[str, Column] = {}
     for name, kind in published.dtypes:
-        letters = "".join(_words(name))
-        if letters in ("kpiviolado", "kpiviolado2"):
+        if letters_of(name) in ("kpiviolado", "kpiviolado2"):
             display = VERDICT if kind == "string" else "kpi_violado"
         else:
-            display = by_letters.get(letters, name)
-        restored[name if display in restored else display] = F.col("`" + name.replace("`", "``") + "`")
+            display = by_letters.get(letters_of(name), name)
+        restored[name if display in restored else display] = column_named(name)
     if "kpi_violado" in restored:
         restored.setdefault(VERDICT, F.when(restored["kpi_violado"].cast("double") == 1, "SIM").otherwise("NAO"))
+    elif VERDICT in restored:
+        spells_a_flag = equals_any_case(F.trim(restored[VERDICT]), ["0", "0.0", "1", "1.0", "FALSE", "TRUE"])
+        restored[VERDICT] = F.when(spells_a_flag, as_verdict(restored[VERDICT])).otherwise(restored[VERDICT])
     for name, kind in REQUIRED_DISPLAY_COLUMNS.items():
         restored.setdefault(name, F.lit(None).cast(kind))
     return published.select(*(column.alias(name) for name, column in restored.items()))

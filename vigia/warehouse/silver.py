@@ -16,7 +16,7 @@ from vigia.functions.incident import deadline_hours, is_self_closed
 from vigia.functions.strings import equals_any_case
 from vigia.session import side_by_side
 from vigia.sources.store import Store
-from vigia.sources.tables import INCIDENT_FIELDS, read_incidents
+from vigia.sources.tables import INCIDENT_FIELDS, Inputs, read_incidents, read_table
 from vigia.warehouse.controls import AUDIT_COLUMNS, check_count, with_audit_columns
 
 # Each flag and the raw column whose presence it records.
@@ -90,8 +90,19 @@ def to_silver(raw: DataFrame, *keep: str) -> DataFrame:
     return raw.select(*keep, *_silver_columns())
 
 
+def stored_silver(silver: DataFrame) -> dict[str, DataFrame]:
+    """The input tables that stored ``silver`` stands in for. Its flags give the raw incidents their gaps back."""
+    flags = PRESENCE_FLAGS | {"tem_cf": "codigo_fechamento"}
+    gaps = {name: F.when(F.col(flag) == 1, F.col(name)) for flag, name in flags.items()}
+    gaps |= {"kpi_violado": F.when(~F.col("entrou_kpi").eqNullSafe("NAO"), F.col("kpi_violado_texto"))}
+    raw = silver.withColumns(gaps).select(*INCIDENT_FIELDS, F.lit(None).cast("timestamp_ntz").alias("dt_carga"))
+    return {"silver": silver.select(SILVER_COLUMNS), "incidents": raw}
+
+
 def read_silver(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Silver as a view over the raw table."""
+    """Silver as a view over the raw table, unless the inputs bring a stored one."""
+    if "silver" in Inputs.of(data_dir).replaced:
+        return read_table(spark, data_dir, "silver")
     return to_silver(read_incidents(spark, data_dir))
 
 
