@@ -81,7 +81,7 @@ def with_shards(
     lane_groups: int = LANE_GROUPS,
     importance: Sequence[float] = IMPORTANCE,
 ) -> DataFrame:
-    """Every whole ``row`` of ``documents`` (doc_id, text) with its ``size``, ``tokens`` and ``shard``.
+    """Every whole ``row`` of ``documents`` (doc_id, text) with its ``size``, ``tokens``, ``text_crc32`` and ``shard``.
 
     ``size`` is the text's UTF-8 bytes plus 16. ``tokens`` counts words between white space unless a column of real
     counts is given. Equal texts share a shard, except that a group of more bytes than a whole shard is cut into
@@ -93,7 +93,9 @@ def with_shards(
     text = or_empty("text")
     rows = documents.select(
         F.struct("*").alias("row"),
+        "doc_id",
         F.xxhash64(text).alias("piece"),
+        F.crc32(text.cast("binary")).alias("text_crc32"),
         (F.octet_length(text).cast("bigint") + ROW_OVERHEAD_BYTES).alias("size"),
         or_zero(F.regexp_count(text, F.lit(r"\S+")) if tokens is None else tokens).cast("bigint").alias("tokens"),
     )
@@ -101,12 +103,11 @@ def with_shards(
     capacity = pieces.agg(or_zero(F.sum("size"))).first()[0] / shards
     if overflowing := pieces.where((F.col("size") > capacity) & (F.col("rows") > 1)).collect():
         cuts = lookup("piece", {group.piece: ceil(_OUTSIZE_PER_SHARD * group.size / capacity) for group in overflowing})
-        part = F.xxhash64("piece", F.pmod(F.xxhash64("row.doc_id"), cuts))
+        part = F.xxhash64("piece", F.pmod(F.xxhash64("doc_id"), cuts))
         rows = rows.withColumn("piece", F.when(cuts.isNull(), F.col("piece")).otherwise(part))
         pieces = _summed(rows)
     placed = _place(pieces, shards, lane_groups, importance)
-    rows = rows.withColumn("doc_id", F.col("row.doc_id"))
-    return join_popular(rows, placed, "piece", spread="doc_id").select("row", "size", "tokens", "shard")
+    return join_popular(rows, placed, "piece", spread="doc_id").drop("piece")
 
 
 def _slot_order() -> list[Column]:
@@ -114,13 +115,9 @@ def _slot_order() -> list[Column]:
     return [F.xxhash64("doc_id"), F.col("doc_id"), F.col("text_crc32"), F.col("size")]
 
 
-def _identified(sharded: DataFrame) -> DataFrame:
-    return sharded.select("*", "row.doc_id", F.crc32(or_empty("row.text").cast("binary")).alias("text_crc32"))
-
-
 def shard_manifest(sharded: DataFrame) -> DataFrame:
     """For the rows of ``with_shards``: ``doc_id``, ``size``, ``text_crc32``, ``shard`` and a ``slot`` from 0."""
-    listed = _identified(sharded).select("doc_id", "size", "text_crc32", "shard")
+    listed = sharded.select("doc_id", "size", "text_crc32", "shard")
     numbered = with_position(checkpoint(listed), _slot_order(), by=["shard"])
     return numbered.select(*listed.columns, (F.col("posicao") - 1).alias("slot"))
 
@@ -130,5 +127,5 @@ def write_shards(sharded: DataFrame, path: str) -> None:
 
     Many tasks share a large shard. Its files, by name, hold the rows in the order of their slots.
     """
-    ordered = _identified(sharded).orderBy("shard", *_slot_order())
+    ordered = sharded.orderBy("shard", *_slot_order())
     ordered.select("row", "shard").write.partitionBy("shard").parquet(path)
