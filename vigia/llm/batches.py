@@ -10,7 +10,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-SLICE_SIZE = 1 << 21
+SLICE_SIZE = 1 << 22
 
 # Every byte lower-cased, or zero where it is no part of a word.
 _WORD_BYTES = bytes(byte if byte > 0x7F or chr(byte).isalnum() else 0 for byte in range(256)).lower()

@@ -1,97 +1,162 @@
 """Encode and decode text columns with a byte-level BPE tokenizer file, by the streaming transducers.
 
-The file's own normaliser and splitter, run by the ``tokenizers`` library, cut each new word into pieces, so that
-the rules of Unicode are exactly the file's. Merging and decoding are done here. There is no shuffle.
+A task cuts its texts into words, and streams the pieces of the distinct words through the merge transducer. Latin
+words are normalised and split here. All others go through the file's own rules in the ``tokenizers`` library, whose
+edition of Unicode differs from Python's. There is no shuffle.
 """
 
 import json
 import os
 import re
-from array import array
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from functools import lru_cache
-from itertools import chain, islice
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+import regex
 from pyspark.sql import Column
 from tokenizers import Tokenizer
 
 from vigia.functions.expressions import ColumnOrName
-from vigia.llm.batches import lists, records, sliced_udf
-from vigia.llm.transducers import MergeTransducer, TextDecoder
+from vigia.llm.batches import as_bytes, records, sliced_udf
+from vigia.llm.transducers import BREAK, MergeTransducer, TextDecoder
 
-_CACHED_WORDS = 1 << 17
+_SYMBOLS_PER_BLOCK = 1 << 19
 _IDS_PER_STEP = 4096
 
-# A word with the white space before it. No piece, and no normal form, reaches across the end of such a word.
-# Python alone counts U+001C to U+001F as white space.
-_SPACED_WORD = re.compile(r"[^\S\x1c-\x1f]*+[\S\x1c-\x1f]+|\s+")
+# How byte-level tokenizers split text unless their file says otherwise.
+_DEFAULT_SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+
+# The normalisers that are supported, and the words in which they can change nothing but the case.
+_LOWERCASE = {"type": "Lowercase"}
+_NORMALISERS = [{"type": "NFC"}, {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "}, _LOWERCASE]
+_LATIN_WORD = r"^ ?[\x{21}-\x{7E}\x{A1}-\x{24F}]+$"
 
 # Byte-level vocabularies spell these bytes as themselves, and all others as the characters from U+0100 on.
 _VISIBLE = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
 _HIDDEN = dict(enumerate((byte for byte in range(256) if byte not in _VISIBLE), start=0x100))
 
 
-class Encoder:
-    """Streams the token ids of texts. Its memory is two caches of fixed size and the transducer's window."""
+def _raw_bytes(spelling: str) -> bytes:
+    return spelling.translate(_HIDDEN).encode("latin-1")
 
-    def __init__(self, definition: dict):
-        model = definition["model"]
-        self._ids, self._word_end = model["vocab"], model.get("end_of_word_suffix") or ""
-        pairs = (merge.split(" ") if isinstance(merge, str) else merge for merge in model["merges"])
-        self.transducer = MergeTransducer([(self._ids[a], self._ids[b], self._ids[a + b]) for a, b in pairs])
-        self._special = {token["content"]: token["id"] for token in definition["added_tokens"]}
-        longest_first = sorted(self._special, key=len, reverse=True)
-        self._at_special = re.compile(f"({'|'.join(map(re.escape, longest_first)) or '(?!)'})")
-        rules_only = definition | {"added_tokens": [], "model": {"type": "BPE", "vocab": {}, "merges": []}}
-        rules = Tokenizer.from_str(json.dumps(rules_only))
-        self._normalise = rules.normalizer.normalize_str if rules.normalizer else str
-        self._split = rules.pre_tokenizer.pre_tokenize_str
-        self._word_ids = lru_cache(_CACHED_WORDS)(self._encode_word)
-        self._piece_ids = lru_cache(_CACHED_WORDS)(self._encode_piece)
 
-    def _encode_piece(self, piece: str) -> tuple[int, ...]:
-        symbols = chain(islice(piece, len(piece) - 1), [piece[-1] + self._word_end])
-        return tuple(self.transducer.tokens(map(self._ids.__getitem__, symbols)))
+def _steps(rule: dict | None, sequence: str) -> list[dict]:
+    return rule.get(sequence, [rule]) if rule else []
+
+
+def _joined(lists: pa.ListArray, bounds: np.ndarray | pa.Array) -> pa.ListArray:
+    """The ``lists`` from each bound up to the next, as one."""
+    return pa.ListArray.from_arrays(lists.offsets.take(bounds), lists.values)
+
 
-    def _encode_word(self, word: str) -> tuple[int, ...]:
-        pieces = [self._piece_ids(piece) for piece, _ in self._split(self._normalise(word))]
-        return pieces[0] if len(pieces) == 1 else tuple(chain.from_iterable(pieces))
+def _spaced_words(parts: list[bytes]) -> tuple[pa.Array, np.ndarray]:
+    """All ``parts`` cut into words with the white space before them, and the first word of each part.
+
+    A cut comes before a space or line feed that follows a visible character, as far as two bytes can tell. No piece
+    and no normal form reaches across such a place.
+    """
+    data, starts = np.frombuffer(b"".join(parts), np.uint8), np.cumsum([0, *map(len, parts)])
+    spaces = np.flatnonzero((data[2:] == ord(" ")) | (data[2:] == ord("\n"))) + 2
+    last, before_last = data[spaces - 1], data[spaces - 2]
+    # White space beyond ASCII has one of these bytes second to last.
+    visible = (last > 0x20) & ((last < 0x7F) | ~np.isin(before_last, [0x80, 0x81, 0x9A, 0xC2]))
+    is_cut = np.zeros(len(data) + 1, bool)
+    is_cut[spaces[visible]] = is_cut[starts] = True
+    cuts = np.flatnonzero(is_cut).astype(np.int32)
+    return pa.StringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(data)), cuts.searchsorted(starts)
 
-    def _encode_plain(self, text: str) -> Iterator[int]:
-        return chain.from_iterable(map(self._word_ids, map(re.Match.group, _SPACED_WORD.finditer(text))))
 
-    def encode(self, text: str) -> Iterator[int]:
-        """The ids of ``text``, in which the string of a special token stands for that token."""
-        parts = enumerate(self._at_special.split(text))
-        return chain.from_iterable([self._special[part]] if at % 2 else self._encode_plain(part) for at, part in parts)
+class Encoder:
+    """Turns texts into token ids. It keeps nothing from one call to the next."""
 
+    def __init__(self, definition: dict):
+        model = definition["model"]
+        ids, word_end = model["vocab"], model.get("end_of_word_suffix") or ""
+        pairs = (merge.split(" ") if isinstance(merge, str) else merge for merge in model["merges"])
+        self.transducer = MergeTransducer([(ids[left], ids[right], ids[left + right]) for left, right in pairs])
+        alphabet = sorted(map(chr, [*_VISIBLE, *_HIDDEN]), key=_raw_bytes)
+        self._inner, self._last = (np.array([ids[byte + end] for byte in alphabet], np.int32) for end in ("", word_end))
+        self._special = {token["content"].encode(): token["id"] for token in definition["added_tokens"]}
+        longest_first = sorted(self._special, key=len, reverse=True)
+        self._at_special = re.compile(b"(%b)" % (b"|".join(map(re.escape, longest_first)) or b"(?!)"))
 
-def _encode_all(texts: pa.Array, encoder: Encoder) -> pa.Array:
-    ids, ends = array("i"), [0]
-    for text in texts.fill_null("").to_pylist():
-        ids.extend(encoder.encode(text))
-        ends.append(len(ids))
-    return lists(np.asarray(ids), np.diff(ends))
+        rules_only = definition | {"added_tokens": [], "model": {"type": "BPE", "vocab": {}, "merges": []}}
+        self._rules = Tokenizer.from_str(json.dumps(rules_only))
+        self._fold = str.lower if _LOWERCASE in _steps(definition["normalizer"], "normalizers") else str
+        splitter = _steps(definition["pre_tokenizer"], "pretokenizers")[0]
+        self._split = regex.compile(splitter["pattern"]["Regex"] if "pattern" in splitter else _DEFAULT_SPLIT).findall
+
+    def _by_the_file(self, word: str) -> list[bytes]:
+        normal = self._rules.normalizer.normalize_str(word) if self._rules.normalizer else word
+        return [_raw_bytes(piece) for piece, _ in self._rules.pre_tokenizer.pre_tokenize_str(normal)]
+
+    def _pieces(self, words: pa.Array) -> pa.ListArray:
+        kinds = zip(words.to_numpy(False), pc.match_substring_regex(words, _LATIN_WORD).to_numpy(False).tolist())
+        pieces = [self._split(self._fold(word)) if latin else self._by_the_file(word) for word, latin in kinds]
+        return pa.array(pieces, pa.list_(pa.binary()))
+
+    def _symbols(self, pieces: pa.Array) -> Iterator[np.ndarray]:
+        """The bytes of all ``pieces`` as blocks of symbols, with a ``BREAK`` after each piece."""
+        data = np.frombuffer(b"".join(pieces.to_numpy(False)), np.uint8)
+        ends = np.cumsum(pc.binary_length(pieces).to_numpy())
+        for start in range(0, len(data), _SYMBOLS_PER_BLOCK):
+            block = data[start : start + _SYMBOLS_PER_BLOCK]
+            breaks = ends[(ends > start) & (ends <= start + len(block))] - start
+            symbols = self._inner[block]
+            symbols[breaks - 1] = self._last[block[breaks - 1]]
+            yield np.insert(symbols, breaks, BREAK)
+
+    def _encode_plain(self, parts: list[bytes]) -> pa.ListArray:
+        words, first_words = _spaced_words(parts)
+        words = words.dictionary_encode()
+        pieces_of_words = self._pieces(words.dictionary)
+        pieces = pieces_of_words.values.dictionary_encode()
+        tokens = np.concatenate(list(self.transducer.tokens(self._symbols(pieces.dictionary))))
+        breaks = np.flatnonzero(tokens == BREAK)
+        of_pieces = pa.ListArray.from_arrays(np.append(0, breaks - np.arange(len(breaks))), tokens[tokens != BREAK])
+        of_words = _joined(of_pieces.take(pieces.indices), pieces_of_words.offsets)
+        return _joined(of_words.take(words.indices), first_words)
+
+    def encode(self, texts: pa.Array) -> pa.ListArray:
+        """The ids of each text, in which the string of a special token stands for that token."""
+        split = [self._at_special.split(text) for text in as_bytes(texts)]
+        plain = self._encode_plain([part for parts in split for part in parts[::2]])
+        special = pa.array([[self._special[part]] for parts in split for part in parts[1::2]], plain.type)
+        is_special = [at % 2 for parts in split for at in range(len(parts))]
+        in_order = pa.concat_arrays([plain, special]).take(np.argsort(np.argsort(is_special, kind="stable")))
+        return _joined(in_order, np.cumsum([0, *map(len, split)]))
 
 
 def _decode_all(id_lists: pa.Array, decoder: TextDecoder) -> pa.Array:
     ends = np.cumsum(id_lists.value_lengths().fill_null(0).to_numpy())
     texts = []
     for ids in np.split(id_lists.flatten().fill_null(-1).to_numpy(), ends)[:-1]:
-        steps = [decoder.feed(ids[at : at + _IDS_PER_STEP].tolist()) for at in range(0, len(ids), _IDS_PER_STEP)]
+        steps = [decoder.feed(ids[at : at + _IDS_PER_STEP]) for at in range(0, len(ids), _IDS_PER_STEP)]
         texts.append("".join([*steps, decoder.finish()]).encode())
     return pa.array(texts, pa.string())
 
 
 def _round_trip(texts: pa.Array, encoder: Encoder, decoder: TextDecoder) -> pa.Array:
-    ids = _encode_all(texts, encoder)
+    ids = encoder.encode(texts)
     return records(token_ids=ids, decoded=_decode_all(ids, decoder))
 
 
+def _is_supported(definition: dict) -> bool:
+    model, splitters = definition["model"], _steps(definition["pre_tokenizer"], "pretokenizers")
+    splitting = [(step["type"], step.get("invert", step.get("use_regex"))) for step in splitters]
+    return (
+        model["type"] == "BPE"
+        and not any(model.get(option) for option in ("dropout", "continuing_subword_prefix", "ignore_merges"))
+        and all(step in _NORMALISERS for step in _steps(definition["normalizer"], "normalizers"))
+        and splitting in ([("ByteLevel", True)], [("Split", True), ("ByteLevel", False)])
+        and not splitters[-1]["add_prefix_space"]
+        and all(step["type"] == "ByteLevel" for step in _steps(definition["decoder"], "decoders"))
+    )
+
+
 @dataclass(frozen=True)
 class BpeTokenizer:
     """The JSON of a byte-level BPE tokenizer. It travels with the tasks, so only the driver needs the file.
@@ -105,11 +170,7 @@ class BpeTokenizer:
     def load(cls, name: str, folder: str | None = None) -> "BpeTokenizer":
         """The file ``name`` in ``folder``, by default the one that the variable ``TOKENIZER_DIR`` names."""
         source = Path(folder or os.environ["TOKENIZER_DIR"], name).read_text(encoding="utf-8")
-        definition = json.loads(source)
-        model, decoder = definition["model"], definition["decoder"] or {"type": "ByteLevel"}
-        byte_level = "ByteLevel" in json.dumps(definition["pre_tokenizer"]) and decoder["type"] == "ByteLevel"
-        variant = any(model.get(option) for option in ("dropout", "continuing_subword_prefix", "ignore_merges"))
-        if model["type"] != "BPE" or not byte_level or variant or definition["pre_tokenizer"].get("add_prefix_space"):
+        if not _is_supported(json.loads(source)):
             raise ValueError(f"{name} is not a plain byte-level BPE tokenizer.")
         return cls(source)
 
@@ -130,12 +191,12 @@ class BpeTokenizer:
         special = {token["id"]: token["content"].encode() for token in definition["added_tokens"]}
         if not (readable or definition["decoder"]):
             return TextDecoder({at: token.encode() for token, at in vocabulary.items()} | special, b" ")
-        spelled = {at: token.replace(word_end, " ").translate(_HIDDEN) for token, at in vocabulary.items()}
-        return TextDecoder({at: token.encode("latin-1") for at, token in spelled.items()} | special, b"")
+        raw = {at: _raw_bytes(token.replace(word_end, " ")) for token, at in vocabulary.items()}
+        return TextDecoder(raw | special, b"")
 
     def encode(self, text: ColumnOrName) -> Column:
         """The token ids of ``text``, with nothing added, cut or padded."""
-        return sliced_udf("array<int>", _encode_all, self.encoder)(text)
+        return sliced_udf("array<int>", lambda texts, encoder: encoder.encode(texts), self.encoder)(text)
 
     def decode(self, token_ids: ColumnOrName, readable: bool = False) -> Column:
         """The text of ``token_ids``, special tokens included. Null and unknown ids are skipped."""

@@ -2,61 +2,84 @@
 
 import codecs
 from collections import defaultdict
-from collections.abc import Iterable, Iterator, Sequence
-from itertools import islice, pairwise, repeat
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+
+import numpy as np
+import pandas as pd
+import pyarrow as pa
+
+# The symbol that ends a piece of text. No merge takes it, so none reaches across it, and it is passed on as a token.
+BREAK = -1
+
+_GONE = -2
+_NEVER = np.iinfo(np.int16).max
 
 
 class MergeTransducer:
-    """Applies a merge list to a stream of symbols while holding only a bounded window of them.
+    """Applies a merge list to a stream of symbols, holding back only a bounded tail from one block to the next.
 
     ``merges`` are (left, right, merged) token ids, most urgent first. Each must make a new token out of single
     symbols or earlier merges, as training a tokenizer does.
 
-    Input that is still unread can only undo a token through a chain of ever later merges, each reaching one token
-    further left. ``reach`` follows those chains: the farthest from its start that a symbol can be and still decide
-    whether a token stands there. The longest reach is the ``lookahead`` after which a token is final.
+    Unread input can only undo a token through a chain of ever later merges, each reaching one token further left.
+    ``reach`` follows those chains: how far from a token's start a symbol can be and still decide whether the token
+    stands there. The longest reach is the ``lookahead``, after which a token is final.
+
+    Merges that neither compete for a token nor feed each other commute. Each gets the first ``round`` after all
+    that must precede it, and a whole round is applied to a block at once.
     """
 
     def __init__(self, merges: Sequence[Sequence[int]]):
-        self._ranks = {(left, right): rank for rank, (left, right, _) in enumerate(merges)}
-        self._merged = [merged for _, _, merged in merges]
-        self._lengths, reach = defaultdict(lambda: 1), defaultdict(int)
+        length, rounds = defaultdict(lambda: 1), []
+        reach, free_as_left, free_as_right = defaultdict(int), defaultdict(int), defaultdict(int)
         for left, right, merged in merges:
-            if merged in self._lengths:
+            if merged in length:
                 raise ValueError(f"Token {merged} is made by a merge after it was already made or used.")
-            self._lengths[merged] = self._lengths[left] + self._lengths[right]
-            reach[left] = reach[merged] = max(reach[left], self._lengths[left] + reach[right])
+            length[merged] = length[left] + length[right]
+            reach[left] = reach[merged] = max(reach[left], length[left] + reach[right])
+            rounds.append(max(free_as_left[left], free_as_right[right]))
+            free_as_left[merged] = free_as_right[merged] = after = rounds[-1] + 1
+            free_as_left[right], free_as_right[left] = max(free_as_left[right], after), max(free_as_right[left], after)
         self.lookahead = max(reach.values(), default=0)
+        left, right, self._merged = np.array(merges, np.int64).reshape(-1, 3).T
+        self._pairs, self._rounds = pd.Index(self._pair(left, right)), np.array([*rounds, _NEVER], np.int16)
+
+    @staticmethod
+    def _pair(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        return left * np.int64(2_147_483_659) + right
+
+    def _merge(self, symbols: np.ndarray) -> np.ndarray:
+        """``symbols`` with every token at the place of its first symbol, and ``_GONE`` at its others."""
+        tokens = np.concatenate([[BREAK], symbols, [BREAK]], dtype=np.int32)
+        before, after = np.arange(-1, len(tokens) - 1, dtype=np.int32), np.arange(1, len(tokens) + 1, dtype=np.int32)
+        ranks = self._pairs.get_indexer(self._pair(tokens[:-1], tokens[1:]))
+        rounds = self._rounds[ranks]
+        while (current := rounds.min()) < _NEVER:
+            at = np.flatnonzero(rounds == current)
+            if (overlapping := np.append(False, after[at[:-1]] == at[1:])).any():
+                # In a run of one token, every second pair merges, counted from the left.
+                place = np.arange(len(at))
+                at = at[(place - np.maximum.accumulate(place * ~overlapping)) % 2 == 0]
+            taken = after[at]
+            tokens[at], tokens[taken], rounds[taken] = self._merged[ranks[at]], _GONE, _NEVER
+            after[at] = beyond = after[taken]
+            before[beyond] = at
+            changed = np.concatenate([at, before[at]])
+            ranks[changed] = fresh = self._pairs.get_indexer(self._pair(tokens[changed], tokens[after[changed]]))
+            rounds[changed] = self._rounds[fresh]
+        return tokens[1:-1]
 
-    def _merge(self, symbols: list[int]) -> list[int]:
-        tokens, rank_of, never = symbols.copy(), self._ranks.get, len(self._merged)
-        ranks = list(map(rank_of, pairwise(tokens), repeat(never)))
-        while ranks and (best := min(ranks)) < never:
-            at = ranks.index(best)
-            del ranks[at], tokens[at]
-            tokens[at] = merged = self._merged[best]
-            if at:
-                ranks[at - 1] = rank_of((tokens[at - 1], merged), never)
-            if at < len(ranks):
-                ranks[at] = rank_of((merged, tokens[at + 1]), never)
-        return tokens
-
-    def tokens(self, symbols: Iterable[int]) -> Iterator[int]:
-        """The tokens of ``symbols``, emitted once the lookahead behind them is read.
-
-        No token is longer than the lookahead plus one, so every full window gives at least one.
-        """
-        unread, size = iter(symbols), 2 * self.lookahead + 1
-        window = list(islice(unread, size))
-        while len(window) == size:
-            final = 0
-            for token in self._merge(window):
-                if final + self._lengths[token] > size - self.lookahead:
-                    break
-                final += self._lengths[token]
-                yield token
-            window = [*window[final:], *islice(unread, final)]
-        yield from self._merge(window)
+    def tokens(self, blocks: Iterable[np.ndarray]) -> Iterator[np.ndarray]:
+        """After each block of symbols, the tokens that have become final; at the end, the rest."""
+        held = np.empty(0, np.int32)
+        for block in blocks:
+            held = np.concatenate([held, block])
+            merged = self._merge(held)
+            starts = np.flatnonzero(np.append(merged, BREAK)[: max(len(held) - self.lookahead, 0) + 1] != _GONE)
+            yield merged[starts[:-1]]
+            held = held[starts[-1] :]
+        merged = self._merge(held)
+        yield merged[merged != _GONE]
 
 
 class TextDecoder:
@@ -66,16 +89,19 @@ class TextDecoder:
     yet that the next must be separated from. Bytes that form no character become U+FFFD.
     """
 
-    def __init__(self, token_bytes: dict[int, bytes], separator: bytes):
-        self._token_bytes, self._separator = token_bytes, separator
+    def __init__(self, token_bytes: Mapping[int, bytes], separator: bytes):
+        spellings = [separator + token_bytes[at] if at in token_bytes else b"" for at in range(max(token_bytes) + 1)]
+        self._spellings, self._separator = pa.array(spellings, pa.binary()), separator
         self._unfinished, self._started = b"", False
 
-    def feed(self, ids: Iterable[int]) -> str:
+    def feed(self, ids: Sequence[int]) -> str:
         """The text that these tokens complete. Unknown ids are skipped."""
-        fresh = self._separator.join(filter(None, map(self._token_bytes.get, ids)))
-        if not fresh:
+        ids = np.asarray(ids, np.int64)
+        spelled = self._spellings.take(ids[(ids >= 0) & (ids < len(self._spellings))])
+        if not spelled.total_values_length:
             return ""
-        data = self._unfinished + self._separator * self._started + fresh
+        fresh = spelled.buffers()[2][0 if self._started else len(self._separator) : spelled.total_values_length]
+        data = self._unfinished + fresh.to_pybytes()
         text, used = codecs.utf_8_decode(data, "replace", False)
         self._unfinished, self._started = data[used:], True
         return text
