@@ -18,17 +18,20 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from vigia.llm.bpe import BpeTokenizer, Encoder
+from vigia.llm.batches import lists, records
+from vigia.llm.bpe import BpeTokenizer
 from vigia.llm.chat_template import MARKERS, parsed_turns, rendered_turn, unescape
 from vigia.llm.corpus import or_empty
 from vigia.operators.joins import join_popular
 from vigia.operators.ranking import rows_so_far
+from vigia.session import checkpoint
 
 MAX_TOKENS = 32_768
 LEARNED_ROLES = ("assistant",)
 
 _BYTES_PER_TOKEN = 3
-_ROWS_PER_STEP = 256
+_PARTS = ("head", "body", "tail")
+_ROWS_PER_STEP = 1024
 _TOKENS_PER_BATCH = 1 << 18
 _TREE_SCHEMA = (
     "tree_id string, token_ids array<int>, position_ids array<int>, loss_mask array<boolean>,"
@@ -46,24 +49,23 @@ class _Tree:
             name: [] for name in ("token_ids", "position_ids", "loss_mask", "nodes", "conversations")
         }
 
-    def add(self, conversation: dict, encoder: Encoder, max_tokens: int) -> bool:
+    def add(self, conversation: dict, max_tokens: int) -> bool:
         """Add the turns that are not yet on the path, unless they would overfill a tree that has others."""
         turns = conversation["turns"]
         shared = sum(takewhile(bool, (turn == known for turn, (known, _) in zip(turns, self._path))))
-        fresh = [[list(encoder.encode(turn[part])) for part in ("head", "body", "tail")] for turn in turns[shared:]]
-        needed = sum(len(ids) for parts in fresh for ids in parts)
+        needed = sum(len(turn[part]) for turn in turns[shared:] for part in _PARTS)
         if self._path and needed and len(self.row["token_ids"]) + needed > max_tokens:
             return False
         del self._path[shared:]
-        for turn, parts in zip(turns[shared:], fresh):
-            self._append(turn, *parts)
+        for turn in turns[shared:]:
+            self._append(turn)
         for _, node in self._path:
             self.row["nodes"][node]["conversations"] += 1
         self.row["conversations"].append({"conv_id": conversation["conv_id"], "last_node": self._path[-1][1]})
         return True
 
-    def _append(self, turn: dict, head: list[int], body: list[int], tail: list[int]) -> None:
-        nodes, ancestors = self.row["nodes"], []
+    def _append(self, turn: dict) -> None:
+        (head, body, tail), nodes, ancestors = map(turn.get, _PARTS), self.row["nodes"], []
         if self._path:
             parent = nodes[self._path[-1][1]]
             ancestors = [*parent["ancestors"], (parent["start"], parent["end"])]
@@ -78,45 +80,63 @@ class _Tree:
         nodes.append({"start": start, "end": start + size, "conversations": 0, "ancestors": ancestors})
 
 
-def _grow_trees(conversations: Iterable[dict], tokenizer: BpeTokenizer, max_tokens: int) -> Iterator[dict]:
+def _encoded(batches: Iterable[pa.RecordBatch], tokenizer: BpeTokenizer) -> Iterator[dict]:
+    """The conversations one by one, with every part of their turns as token ids."""
     encoder = None
+    for step in (batch[at : at + _ROWS_PER_STEP] for batch in batches for at in range(0, len(batch), _ROWS_PER_STEP)):
+        encoder, turns = encoder or tokenizer.encoder(), step["turns"].flatten()
+        turns = records(**{part: encoder.encode(turns.field(part)) for part in _PARTS}, learned=turns.field("learned"))
+        grouped = lists(turns, step["turns"].value_lengths().to_numpy())
+        yield from (row.as_py() for row in records(group=step["group"], conv_id=step["conv_id"], turns=grouped))
+
+
+def _grow_trees(conversations: Iterable[dict], max_tokens: int) -> Iterator[dict]:
     for group, members in groupby(conversations, itemgetter("group")):
-        encoder, number, tree = encoder or tokenizer.encoder(), 0, _Tree(f"{group}-0")
+        number, tree = 0, _Tree(f"{group}-0")
         for conversation in members:
-            while not tree.add(conversation, encoder, max_tokens):
+            while not tree.add(conversation, max_tokens):
                 yield tree.row
                 number += 1
                 tree = _Tree(f"{group}-{number}")
         yield tree.row
 
 
+def _conversation_key() -> Column:
+    """Never null, so that the join on it needs no new shuffle."""
+    return F.struct("conv_id").alias("conversation")
+
+
 def _assembled(turns: DataFrame, learned_roles: Collection[str]) -> DataFrame:
-    """One row per ``conv_id`` with its rendered ``turns`` in order."""
+    """One row per ``conversation`` with its rendered ``turns`` in order."""
     ordered = F.struct(F.isnull("turn"), "turn", or_empty("role").alias("role"), or_empty("text").alias("text"))
 
     def rendered(turn: Column) -> Column:
         return rendered_turn(turn.role, turn.text).withField("learned", turn.role.isin(*learned_roles))
 
-    return turns.groupBy("conv_id").agg(F.transform(F.sort_array(F.collect_list(ordered)), rendered).alias("turns"))
+    in_order = F.transform(F.sort_array(F.collect_list(ordered)), rendered)
+    return turns.groupBy(_conversation_key()).agg(in_order.alias("turns"))
 
 
-def _groups(conversations: DataFrame, group_bytes: int) -> DataFrame:
-    """The ``group`` of every ``conv_id``: its first turn, or a bucket below the longest prefix with too much text.
+def _groups(turns: DataFrame, group_bytes: int) -> DataFrame:
+    """The ``group`` of every ``conversation``: its first turn, or a bucket below its longest prefix with too much text.
 
-    Buckets go by the next turn, so a branch that is small enough always stays whole.
+    Buckets go by the next turn, so a branch that is small enough stays whole. Only hashes and sizes are shuffled.
     """
-    sizes = F.transform("turns", lambda turn: F.octet_length(F.concat(turn.head, turn.body)).cast("bigint"))
-    steps = conversations.select(
-        "conv_id",
-        F.aggregate(sizes, F.lit(0).cast("bigint"), lambda total, size: total + size).alias("size"),
-        F.transform("turns", lambda turn, depth: F.xxhash64(depth, turn)).alias("steps"),
-    ).select("conv_id", "size", F.posexplode_outer("steps").alias("depth", "step"))
-    branch = F.coalesce(F.lead("step").over(Window.partitionBy("conv_id").orderBy("depth")), F.xxhash64("conv_id"))
-    steps = steps.withColumns({"prefix": F.bit_xor("step").over(rows_so_far(["conv_id"], "depth")), "branch": branch})
+    role, text, whole = or_empty("role"), or_empty("text"), Window.partitionBy("conversation")
+    size = F.octet_length(F.concat(role, text)) + 2 * _BYTES_PER_TOKEN
+    hashed = turns.select(_conversation_key(), "turn", F.xxhash64(role, text).alias("step"), size.alias("size"))
+    in_order = whole.orderBy(F.asc_nulls_last("turn"), "step")
+    placed = {
+        "depth": F.row_number().over(in_order),
+        "branch": F.coalesce(F.lead("step").over(in_order), F.xxhash64("conversation")),
+        "size": F.sum("size").over(whole),
+    }
+    prefix = F.bit_xor(F.xxhash64("depth", "step")).over(rows_so_far(["conversation"], "depth"))
+    steps = checkpoint(hashed.withColumns(placed).withColumn("prefix", prefix))
     crowded = steps.groupBy("prefix").agg(F.ceil(F.sum("size") / group_bytes).alias("buckets")).where("buckets > 1")
     group = F.hex(F.xxhash64("prefix", F.pmod("branch", "buckets")))
-    marked = join_popular(steps, crowded, "prefix", spread="conv_id").where("depth = 0 OR buckets IS NOT NULL")
-    return marked.groupBy("conv_id").agg(F.max_by(group, "depth").alias("group"))
+    marked = join_popular(steps, crowded, "prefix", spread="conversation").where("depth = 1 OR buckets IS NOT NULL")
+    return marked.groupBy("conversation").agg(F.max_by(group, "depth").alias("group"))
 
 
 def conversation_trees(
@@ -139,9 +159,8 @@ def conversation_trees(
     tokenizer, schema = tokenizer.with_special_tokens(MARKERS), to_arrow_schema(StructType.fromDDL(_TREE_SCHEMA))
 
     def grow(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        steps = (batch[at : at + _ROWS_PER_STEP] for batch in batches for at in range(0, len(batch), _ROWS_PER_STEP))
         trees, tokens = [], 0
-        for tree in _grow_trees((row for step in steps for row in step.to_pylist()), tokenizer, max_tokens):
+        for tree in _grow_trees(_encoded(batches, tokenizer), max_tokens):
             trees.append(tree)
             tokens += len(tree["token_ids"])
             if tokens >= _TOKENS_PER_BATCH:
@@ -149,10 +168,9 @@ def conversation_trees(
                 trees, tokens = [], 0
         yield pa.RecordBatch.from_pylist(trees, schema)
 
-    conversations = _assembled(turns, learned_roles)
-    groups = _groups(conversations, max_tokens * _BYTES_PER_TOKEN).withColumnRenamed("conv_id", "member")
-    grouped = conversations.join(groups, F.col("conv_id").eqNullSafe(F.col("member"))).drop("member")
-    return grouped.repartition("group").sortWithinPartitions("group", "turns", "conv_id").mapInArrow(grow, _TREE_SCHEMA)
+    grouped = _assembled(turns, learned_roles).join(_groups(turns, max_tokens * _BYTES_PER_TOKEN), "conversation")
+    dealt = grouped.select("group", "conversation.conv_id", "turns").repartition("group")
+    return dealt.sortWithinPartitions("group", "turns", "conv_id").mapInArrow(grow, _TREE_SCHEMA)
 
 
 def read_back(trees: DataFrame, tokenizer: BpeTokenizer) -> DataFrame:
