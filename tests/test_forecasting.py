@@ -90,7 +90,8 @@ def test_the_outlook_learns_from_all_days_and_looks_past_the_last(spark, tables)
 
 def test_the_outlook_counts_empty_days(spark, tables):
     days = [at("2025-01-06 10:00") + timedelta(days=day) for day in range(7 * 20)]
-    folder = tables(incidents=[{"aberto": day} for day in days for _ in range([50, 10, 10, 10, 10, 0, 0][day.weekday()])])
+    week = [50, 10, 10, 10, 10, 0, 0]
+    folder = tables(incidents=[{"aberto": day} for day in days for _ in range(week[day.weekday()])])
     saturday, friday = daily.daily_volume_outlook(spark, folder).orderBy("horizonte").collect()
     assert (saturday.data_alvo.weekday(), friday.data_alvo.weekday()) == (5, 4)
     assert (saturday.previsto, friday.previsto) == approx((0, 10), abs=1)

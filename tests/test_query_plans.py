@@ -41,7 +41,8 @@ def test_a_recent_period_reaches_the_scan(spark, small_dir, name):
 def test_a_period_of_resolutions_reaches_the_only_scan(spark, tables, name):
     plan = plan_of(jobs()[name](spark, tables(incidents=[{"aberto": at("2025-12-01"), "encerrado": at("2025-12-02")}])))
     (pushed,) = re.findall(r"PushedFilters: .*", plan)
-    assert all(f"{test}({end}," in pushed for test in ("GreaterThanOrEqual", "LessThan") for end in ("resolvido", "encerrado"))
+    for end in ("resolvido", "encerrado"):
+        assert f"GreaterThanOrEqual({end}" in pushed and f"LessThan({end}" in pushed
 
 
 @pytest.mark.parametrize(

@@ -133,7 +133,8 @@ def test_cards_fall_back_to_all_history_only_on_an_empty_day(spark, tables):
 def test_moves_are_counted_across_gaps_repeats_and_stretches(spark, tables, monkeypatch):
     monkeypatch.setattr("vigia.reports.reassignments.CHANGES_PER_STRETCH", 2)
     closed = {"status": "Encerrado", "aberto": OPENED, "encerrado": OPENED + timedelta(hours=9)}
-    moving = [closed | {"seq": seq, "numero": "x", "grupo_designado": team} for seq, team in enumerate([*"AA", None, *"BA"])]
+    teams = ["A", "A", None, "B", "A"]
+    moving = [closed | {"seq": seq, "numero": "x", "grupo_designado": team} for seq, team in enumerate(teams)]
     direct = closed | {"seq": 9, "resolvido": OPENED + timedelta(hours=1)}
     costs = ticket_reassignments(spark, tables(incident_feed=[*moving[::-1], moving[3], direct]))
     assert sorted(costs.collect()) == [(0, 1, 50, 1, 1, 1, None), (2, 1, 50, 1, 9, 9, 4)]

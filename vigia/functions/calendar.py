@@ -47,10 +47,11 @@ def on_days(moment: str, days: Collection[date]) -> Column:
     """``moment`` lies on one of ``days``. A few periods that leave out the widest gaps reach the Parquet scan."""
     if not days:
         return F.lit(False)
-    gaps = sorted((gap for gap in pairwise(sorted(days)) if (gap[1] - gap[0]).days > 1), key=lambda gap: gap[0] - gap[1])
-    borders = [min(days), *(day for gap in sorted(gaps[: _MOST_PERIODS - 1]) for day in gap), max(days)]
+    gaps = sorted((early - late, early, late) for early, late in pairwise(sorted(days)) if (late - early).days > 1)
+    borders = sorted([min(days), max(days), *(day for gap in gaps[: _MOST_PERIODS - 1] for day in gap[1:])])
     periods = (Period(first, last).holds(moment) for first, last in zip(borders[::2], borders[1::2]))
-    return reduce(or_, periods) & F.expr(f"date({moment}) IN ({', '.join(f'DATE {str(day)!r}' for day in days)})")
+    listed = ", ".join(f"DATE '{day}'" for day in days)
+    return reduce(or_, periods) & F.expr(f"date({moment}) IN ({listed})")
 
 
 def _first_of_month(day: date, months_later: int) -> date:

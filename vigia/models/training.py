@@ -44,7 +44,7 @@ def with_class_weight(rows: DataFrame, label: str) -> DataFrame:
 
 
 def drawn_per_class(rows: DataFrame, label: str, most: int) -> DataFrame:
-    """All training rows of each class of the 0/1 ``label``, or about ``most`` of them, drawn by hash without a shuffle."""
+    """All training rows of each class of the 0/1 ``label``, or about ``most`` of them, drawn by hash."""
     is_drawn = random_part("training", _LOTS) < most * _LOTS / F.col("sizes")[F.col(label)]
     return _with_class_sizes(rows, label).where(is_drawn).drop("sizes")
 

@@ -17,6 +17,8 @@ from vigia.session import checkpoint
 
 CELLS_PER_TASK = 1 << 22
 
+_ROTATED = "j int, values array<double>, eigenvalue double, overlap double"
+
 # Columns count as orthogonal when no product exceeds this share of the largest squared length.
 _TOLERANCE = 1e-10
 
@@ -43,7 +45,7 @@ def eigenvalues(columns: DataFrame, size: int) -> DataFrame:
     block = F.floor(F.col("j") / ceil(size / blocks))
     for turn in count():
         pairs = columns.select("j", "values", _meeting(block, blocks, turn).alias("meeting")).groupBy("meeting")
-        columns = checkpoint(pairs.applyInArrow(rotated, "j int, values array<double>, eigenvalue double, overlap double"))
+        columns = checkpoint(pairs.applyInArrow(rotated, _ROTATED))
         overlap, largest = columns.agg(F.max("overlap"), F.max("eigenvalue")).first()
         settled_turns = settled_turns + 1 if overlap <= _TOLERANCE * largest**2 else 1
         if settled_turns >= blocks - 1:

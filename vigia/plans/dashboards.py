@@ -35,7 +35,8 @@ _PUBLISHED_LOGS = {
 
 def _published_forecasts(published: Store) -> DataFrame:
     """The five forecast tables, each row dated by the day that it predicts."""
-    parts = [published.read("previsao_turno").selectExpr("data AS data_alvo", "'D+1' AS horizonte", "turno", "previsto")]
+    shifts = published.read("previsao_turno")
+    parts = [shifts.selectExpr("data AS data_alvo", "'D+1' AS horizonte", "turno", "previsto")]
     for days in HORIZONS.values():
         target = f"if(origem = 'projecao', data, date_add(data, {days})) AS data_alvo"
         parts += [
@@ -51,7 +52,7 @@ def published_inputs(store: Store) -> Inputs:
     The batch numbers its themes anew, so they have no names.
     """
     published = store.child("publicado")
-    logs = {log: published.read(name).selectExpr("numero", *columns) for log, (name, *columns) in _PUBLISHED_LOGS.items()}
+    logs = {log: published.read(name).selectExpr("numero", *taken) for log, (name, *taken) in _PUBLISHED_LOGS.items()}
     logs["forecast_log"] = _published_forecasts(published)
     one_load = {"seq": F.xxhash64("*"), "dt_carga": F.lit("1970-01-01").cast("timestamp_ntz")}
     return Inputs.of(published.root).replacing(

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from vigia.functions.calendar import seconds_between
-from vigia.functions.expressions import or_zero, percent, whole_quotient
+from vigia.functions.expressions import percent, whole_quotient
 from vigia.operators.quantiles import exact_quantiles
 from vigia.operators.ranking import all_rows, newest
 from vigia.reports.base import is_resolution
@@ -18,14 +18,16 @@ CHANGES_PER_STRETCH = 100_000
 def moves_per_ticket(feed: DataFrame) -> DataFrame:
     """``numero`` and ``trocas``. Moves are counted within stretches of changes, and then between the stretches."""
     team, stretch = F.col("grupo_designado"), whole_quotient("seq", CHANGES_PER_STRETCH).alias("stretch")
-    within, between = Window.partitionBy("numero", "stretch").orderBy("seq"), Window.partitionBy("numero").orderBy("stretch")
+    within = Window.partitionBy("numero", "stretch").orderBy("seq")
+    between = Window.partitionBy("numero").orderBy("stretch")
+    ends = [F.min_by(team, "seq").alias("first"), F.max_by(team, "seq").alias("last")]
     return (
         feed.where(team.isNotNull())
         .select("numero", stretch, "seq", team)
         .distinct()
         .withColumn("moved", team != F.lag(team).over(within))
         .groupBy("numero", "stretch")
-        .agg(F.count_if("moved").alias("moves"), F.min_by(team, "seq").alias("first"), F.max_by(team, "seq").alias("last"))
+        .agg(F.count_if("moved").alias("moves"), *ends)
         .withColumn("moved", F.col("first") != F.lag("last").over(between))
         .groupBy("numero")
         .agg((F.sum("moves") + F.count_if("moved")).alias("trocas"))
@@ -37,7 +39,7 @@ def reassignment_costs(feed: DataFrame) -> DataFrame:
     ended = feed.withColumn("resolvido", F.coalesce("resolvido", "encerrado"))
     timed = ended.withColumn("horas", seconds_between("aberto", "resolvido") / 3600)
     times = newest(timed.select("numero", "seq", F.when(is_resolution(), F.col("horas")).alias("horas")), "numero")
-    tickets = checkpoint(times.join(moves_per_ticket(feed), "numero", "left").select(or_zero("trocas").alias("trocas"), "horas"))
+    tickets = checkpoint(times.join(moves_per_ticket(feed), "numero", "left").drop("numero").fillna({"trocas": 0}))
     groups = tickets.groupBy("trocas").agg(
         F.count("*").alias("incidentes"),
         percent(F.count("*"), F.sum(F.count("*")).over(all_rows())).alias("pct"),

@@ -6,7 +6,6 @@ from functools import reduce
 from operator import or_
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from vigia.domain import REFERENCE_DAY
 from vigia.functions.calendar import Period

@@ -14,9 +14,9 @@ _SLICERS = ("priorities", "shifts", "teams")
 
 
 def is_selected(priorities: Sequence[str] = (), shifts: Sequence[str] = (), teams: Sequence[str] = ()) -> Column:
-    """The incident has one of the short ``priorities``, opening ``shifts`` and ``teams``. An empty list is no filter."""
-    selected = F.lit(True)
-    for column, values in ((short_priority(), priorities), (opening_shift(), shifts), (F.col("grupo_designado"), teams)):
+    """The incident has one of the short ``priorities``, ``shifts`` and ``teams``. An empty list is no filter."""
+    selected, team = F.lit(True), F.col("grupo_designado")
+    for column, values in ((short_priority(), priorities), (opening_shift(), shifts), (team, teams)):
         if values:
             selected &= column.isin(*values)
     return selected

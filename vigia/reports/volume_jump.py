@@ -39,12 +39,13 @@ def level_shifts(incidents: DataFrame, days: int) -> DataFrame:
     sums = {name: F.sum("count").over(side) for name, side in sides.items()}
     sums |= {f"days_{name}": F.count("*").over(side) for name, side in sides.items()}
     before, after, days_before, days_after = (F.col(name).cast("double") for name in sums)
+    both = days_before + days_after
     # The squared difference of the two means, scaled by how many days stand behind each.
-    contrast = (after * days_before - before * days_after) ** 2 / (days_before * days_after * (days_before + days_after))
+    contrast = (after * days_before - before * days_after) ** 2 / (days_before * days_after * both)
     sharpest_nearby = F.min_by("data", F.struct(-contrast, "data")).over(calendar.rowsBetween(-days, days))
     old, new = before / days_before, after / days_after
     is_large = F.greatest(old, new) >= MIN_LEVEL_FACTOR * F.least(old, new)
-    is_no_chance = contrast > MIN_LEVEL_DEVIATIONS**2 * (before + after) / (days_before + days_after)
+    is_no_chance = contrast > MIN_LEVEL_DEVIATIONS**2 * (before + after) / both
     has_lasted = F.least(days_before, days_after) >= min(days, MIN_LEVEL_DAYS)
     levels = {"media_antes": old, "media_depois": new, "variacao_pct": percent_above(new, old)}
     return (

@@ -58,7 +58,8 @@ def _times_gram_matrix(vectors: DataFrame, axes: np.ndarray) -> np.ndarray:
         yield pa.record_batch({"block": range(len(blocks)), "cells": blocks})
 
     def add_up(parts: pa.Table) -> pa.Table:
-        return pa.table({"block": parts["block"][:1], "cells": [np.sort(np.stack(parts["cells"].to_numpy()), 0).sum(0)]})
+        in_order = np.sort(np.stack(parts["cells"].to_numpy()), axis=0)
+        return pa.table({"block": parts["block"][:1], "cells": [in_order.sum(axis=0)]})
 
     schema = "block bigint, cells array<double>"
     blocks = vectors.mapInArrow(multiply, schema).groupBy("block").applyInArrow(add_up, schema).toArrow()

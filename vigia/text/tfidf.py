@@ -57,12 +57,12 @@ def documents(incidents: DataFrame) -> DataFrame:
 
 def distinct_titles(incidents: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Merge the incidents of a group whose title is equal as written, so that each title is cleaned only once."""
-    merged = incidents.groupBy("descricao_resumida", *by).agg(F.count("*").alias("peso"), F.min("numero").alias("numero"))
-    return on_all_cores(checkpoint(merged))
+    equal = incidents.groupBy("descricao_resumida", *by)
+    return on_all_cores(checkpoint(equal.agg(F.count("*").alias("peso"), F.min("numero").alias("numero"))))
 
 
 def distinct_texts(cleaned: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """Merge the ``documents`` of a group whose text is equal, adding up ``peso``; ``descricao`` is the first's title."""
+    """Merge the ``documents`` of a group whose text is equal, adding up ``peso``, under the first one's title."""
     merged = cleaned.groupBy("texto", *by).agg(
         F.sum("peso").alias("peso"),
         F.min("numero").alias("numero"),

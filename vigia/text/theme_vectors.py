@@ -94,7 +94,7 @@ def _theme_fits(entries: DataFrame, centres: DataFrame) -> DataFrame:
     The mean cosine distance from a unit vector to a theme's texts is one minus its product with their centre. A
     theme with which it shares no term is as far away as can be, so only shared terms need to be joined.
     """
-    is_own, product, size = F.col("other") == F.col("tema"), F.col("product"), F.col("size")
+    is_own, (product, size, weight) = F.col("other") == F.col("tema"), map(F.col, ["product", "size", "peso"])
     texts = (
         entries.join(broadcast_if_small(centres.selectExpr("tema AS other", "indice", "mean")), "indice")
         .groupBy("tema", "numero", "peso", "other")
@@ -109,7 +109,7 @@ def _theme_fits(entries: DataFrame, centres: DataFrame) -> DataFrame:
     return checkpoint(
         texts.join(broadcast_if_small(themes), "tema")
         .groupBy("tema", "size", "length")
-        .agg(F.sum(F.col("peso") * from_centre / size).alias("spread"), F.sum(F.col("peso") * silhouette).alias("silhouette"))
+        .agg(F.sum(weight * from_centre / size).alias("spread"), F.sum(weight * silhouette).alias("silhouette"))
     )
 
 
