@@ -37,7 +37,7 @@ def test_the_automata_find_what_comparing_every_term_does(terms, data):
         for term in terms
         for at, cut in data.draw(st.lists(st.tuples(st.integers(1, 10), st.integers(0, 2)), max_size=3))
     ]
-    for word, found, edits in zip(mutated, *FuzzyTrie.of(terms).closest(mutated)):
+    for word, found, edits in zip(mutated, *FuzzyTrie(terms).closest(mutated)):
         distances = [(edit_distance(word[1:], term[1:]), at) for at, term in enumerate(terms) if term[0] == word[0]]
         in_reach = [(distance, at) for distance, at in distances if distance <= allowed_edits(terms[at])]
         assert (edits, found) == min(in_reach, default=(0, -1))

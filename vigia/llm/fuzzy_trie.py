@@ -1,11 +1,11 @@
 """Levenshtein automata of many words, intersected with one trie of terms.
 
-A state of a word's automaton is how many of its letters are read and how many edits that took. Walking it together
-with the trie visits only those prefixes of terms that are still within reach. All words advance at once.
+A state of a word's automaton is the prefix read so far and the edits that took. Walking it together with the trie
+visits only those prefixes of terms that are still within reach. Words that begin alike share their states, and all
+states advance at once.
 """
 
 from collections.abc import Sequence
-from dataclasses import dataclass
 
 import numpy as np
 
@@ -15,80 +15,97 @@ from vigia.llm.batches import ranges
 _LOOKALIKES = str.maketrans("013457", "oieast")
 _CODE_POINTS = 0x110000
 
+# The terms times the words that are intersected in one go, which bounds the states held.
+_PAIRS_PER_WALK = 1 << 25
+
+# No term is longer, so a word of twice this length is out of reach without being read.
+LONGEST_TERM = 60
+
 
 def allowed_edits(term: str) -> int:
     """Short terms have too many innocent neighbours to allow for misspellings."""
     return 0 if len(term) < 5 else 1 if len(term) < 9 else 2
 
 
-@dataclass(frozen=True)
-class FuzzyTrie:
-    """Nodes are numbered level by level, so ``edges[i]``, a parent and a letter in one number, leads to node i + 1.
+class _Trie:
+    """The prefixes of some strings, numbered level by level from the empty one. ``ends`` is each string's own node.
 
-    ``term`` is the index of the term that ends at a node, or -1, and ``term_edits`` what that term allows.
-    ``budget`` is the most that any term at or below the node allows.
+    ``edges[node]`` holds the node's parent and last letter in one number, and rises with the node.
     """
 
-    edges: np.ndarray
-    term: np.ndarray
-    term_edits: np.ndarray
-    budget: np.ndarray
-
-    @classmethod
-    def of(cls, terms: Sequence[str]) -> "FuzzyTrie":
-        index = {term.translate(_LOOKALIKES): at for at, term in reversed(list(enumerate(terms)))}
-        budget = {"": 0}
-        for term in sorted(index, key=len):
-            budget |= dict.fromkeys((term[:end] for end in range(1, len(term) + 1)), allowed_edits(term))
-        prefixes = sorted(budget, key=lambda prefix: (len(prefix), prefix))
-        node = {prefix: at for at, prefix in enumerate(prefixes)}
-        return cls(
-            np.array([node[prefix[:-1]] * _CODE_POINTS + ord(prefix[-1]) for prefix in prefixes[1:]], np.int64),
-            np.array([index.get(prefix, -1) for prefix in prefixes]),
-            np.array([allowed_edits(prefix) for prefix in prefixes]),
-            np.array([budget[prefix] for prefix in prefixes]),
-        )
-
-    def _child(self, nodes: np.ndarray, letters: np.ndarray) -> np.ndarray:
+    def __init__(self, strings: Sequence[str]):
+        lengths = np.fromiter(map(len, strings), np.int64, len(strings))
+        letters = np.frombuffer("".join(strings).encode("utf-32-le"), "<i4").copy()
+        for digit, letter in _LOOKALIKES.items():
+            letters[letters == digit] = letter
+        starts, levels, self.ends = np.cumsum(lengths) - lengths, [np.array([-1])], np.zeros(len(strings), np.int64)
+        unread, depth = np.flatnonzero(lengths <= 2 * LONGEST_TERM), 0
+        while (unread := unread[lengths[unread] > depth]).size:
+            steps = self.ends[unread] * _CODE_POINTS + letters[starts[unread] + depth]
+            edges, reached = np.unique(steps, return_inverse=True)
+            self.ends[unread] = sum(map(len, levels)) + reached
+            levels.append(edges)
+            depth += 1
+        self.edges = np.concatenate(levels)
+        self.parent, self.letter = np.divmod(self.edges, _CODE_POINTS)
+        self._fan = np.bincount(self.parent[1:], minlength=len(self.edges))
+        self._first_child = 1 + np.cumsum(self._fan) - self._fan
+
+    def child(self, nodes: np.ndarray, letters: np.ndarray) -> np.ndarray:
         """The node below each of ``nodes`` by its letter, or -1."""
         wanted = nodes * _CODE_POINTS + letters
         at = np.searchsorted(self.edges, wanted)
-        return np.where(self.edges.take(at, mode="clip") == wanted, at + 1, -1)
-
-    def _edited(self, states: np.ndarray, letters: np.ndarray, first_child: np.ndarray) -> list[np.ndarray]:
-        """The states one edit further: a letter left out, replaced, added, or swapped with the next."""
-        word, at, node, edits = states
-        fan = first_child[node + 1] - first_child[node]
-        left_out = np.repeat([word, at, node, edits + 1], fan, axis=1)
-        left_out[2] = ranges(first_child[node], fan)
-        replaced = left_out[:, letters[left_out[1]] > 0] + [[0], [1], [0], [0]]
-        word, at, node, edits = states[:, letters[at] > 0]
-        swapped = self._child(self._child(node, letters[at + 1]), letters[at])
-        return [left_out, replaced, [word, at + 1, node, edits + 1], [word, at + 2, swapped, edits + 1]]
+        return np.where((self.edges.take(at, mode="clip") == wanted) & (nodes >= 0), at, -1)
+
+    def children(self, nodes: np.ndarray, *carried: np.ndarray) -> tuple[np.ndarray, ...]:
+        """All children of ``nodes``, and for each child the ``carried`` values of its parent."""
+        fan = self._fan[nodes]
+        return ranges(self._first_child[nodes], fan), *(values.repeat(fan) for values in carried)
+
+
+class FuzzyTrie:
+    """The trie of ``terms``. A node's ``_budget`` is the most edits that any term at or below it allows."""
+
+    def __init__(self, terms: Sequence[str]):
+        self._terms, self._allowed = _Trie(terms), np.array([*map(allowed_edits, terms), -1])
+        self._term_at, self._budget = np.full((2, len(self._terms.edges)), -1)
+        nodes, first = np.unique(self._terms.ends, return_index=True)
+        self._term_at[nodes] = first
+        while nodes.any():
+            np.maximum.at(self._budget, nodes, self._allowed[first])
+            nodes = self._terms.parent[nodes].clip(0)
+        self._term_at[0] = self._budget[0] = -1
+
+    def _moves(self, words: _Trie, node: np.ndarray, read: np.ndarray, edits: np.ndarray) -> np.ndarray:
+        """The states one step further: a letter matched, or one left out, replaced, added or swapped with the next."""
+        terms, may_edit = self._terms, edits < self._budget[node]
+        below, same, spent = terms.children(node, read, edits)
+        moves = [(below, words.child(same, terms.letter[below]), spent)]
+        node, read, edits = node[may_edit], read[may_edit], edits[may_edit] + 1
+        below, same, spent = terms.children(node, read, edits)
+        moves.append((below, same, spent))
+        replaced, added = words.children(same, below, spent), words.children(read, node, edits)
+        moves += [(reached, further, total) for further, reached, total in (replaced, added)]
+        second, first, same, spent = terms.children(below, below, same, spent)
+        moves.append((second, words.child(words.child(same, terms.letter[second]), terms.letter[first]), spent))
+        states = np.hstack(moves)
+        return states.compress((states[1] >= 0) & (states[2] <= self._budget[states[0]]), axis=1)
+
+    def _walk(self, words: _Trie) -> np.ndarray:
+        """For each word, its edits and its term in one number that is smaller for a better match."""
+        best, states = np.full(len(words.edges), np.iinfo(np.int64).max), np.zeros((3, 1), np.int64)
+        while (states := self._moves(words, *states)).size:
+            node, read, edits = states.compress(states[2] <= self._allowed[self._term_at[states[0]]], axis=1)
+            np.minimum.at(best, read, edits * len(self._allowed) + self._term_at[node])
+        return best[words.ends]
 
     def closest(self, words: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
         """For each word, the index of the closest term in reach, or -1, and the edits between them.
 
         The first letter must be right. Of equally close terms, the earliest is taken.
         """
-        terms, distances = np.full(len(words), -1), np.zeros(len(words), np.int64)
-        if not words or not len(self.edges):
-            return terms, distances
-        letters = np.frombuffer("\0".join([*words, ""]).encode("utf-32-le"), "<u4").astype(np.int64)
-        for digit, letter in _LOOKALIKES.items():
-            letters[letters == digit] = letter
-        first_child = np.searchsorted(self.edges, np.arange(len(self.term) + 1) * _CODE_POINTS) + 1
-        states = np.zeros((4, len(words)), np.int64)
-        states[0], states[1, 1:] = np.arange(len(words)), np.flatnonzero(letters == 0)[:-1] + 1
-        accepted = []
-        while states.size:
-            word, at, node, edits = states
-            accepted.append(states[:, (letters[at] == 0) & (self.term[node] >= 0) & (edits <= self.term_edits[node])])
-            matched = [word, at + 1, self._child(node, letters[at]), edits]
-            states = np.hstack([matched, *self._edited(states[:, edits < self.budget[node]], letters, first_child)])
-            states = states[:, states[2] >= 0]
-        word, _, node, edits = np.hstack(accepted)
-        order = np.lexsort((self.term[node], edits, word))
-        best = order[np.unique(word[order], return_index=True)[1]]
-        terms[word[best]], distances[word[best]] = self.term[node[best]], edits[best]
-        return terms, distances
+        step = _PAIRS_PER_WALK // len(self._allowed)
+        best = np.concatenate([self._walk(_Trie(words[at : at + step])) for at in range(0, len(words) + 1, step)])
+        found = best < np.iinfo(np.int64).max
+        edits, terms = np.divmod(best, len(self._allowed))
+        return np.where(found, terms, -1), edits * found

@@ -19,7 +19,7 @@ from vigia.functions.expressions import ColumnOrName, or_zero
 from vigia.llm.batches import Words, records, sliced_udf
 from vigia.llm.bit_filter import likely_to_join
 from vigia.llm.corpus import words_of
-from vigia.llm.fuzzy_trie import FuzzyTrie
+from vigia.llm.fuzzy_trie import LONGEST_TERM, FuzzyTrie
 from vigia.session import materialize
 
 THRESHOLD = 0.7
@@ -103,7 +103,7 @@ def lexicon_hits(text: ColumnOrName, lexicon: Lexicon) -> Column:
         "struct<n_words: bigint, total: double, burst: double,"
         " hits: array<struct<position: bigint, word: string, edits: bigint, quoted: boolean, strength: double>>>"
     )
-    trie = FuzzyTrie.of(list(lexicon.terms))
+    trie = FuzzyTrie(list(lexicon.terms))
     return sliced_udf(returns, lambda texts: _find_hits(texts, lexicon, trie))(text)
 
 
@@ -144,12 +144,13 @@ def learn_lexicon(labelled: DataFrame, seeds: Sequence[str] = SEED_TERMS, max_te
     weight = credited / (credited + F.col("clean") + 1)
     strongest = (
         counts.where(is_seed | (evidence >= _MIN_EVIDENCE) & (weight >= max(_MIN_WEIGHT, chance)))
+        .where(F.length("word") <= LONGEST_TERM)
         .orderBy(is_seed.desc(), evidence.desc(), "word")
         .limit(max_terms)
     )
     terms = dict.fromkeys(seeds, _SEED_USES / (_SEED_USES + 1)) | dict(strongest.select("word", weight).collect())
 
-    trie = FuzzyTrie.of(list(terms))
+    trie = FuzzyTrie(list(terms))
     is_near_miss = sliced_udf("boolean", lambda words: pa.array(trie.closest(words.to_pylist())[1] > 0))
     ordinary = counts.where(F.col("clean") > 1).where(is_near_miss("word")).orderBy(F.desc("clean"), "word")
     return Lexicon(terms, frozenset(row.word for row in ordinary.limit(MAX_ORDINARY_WORDS).collect()))
