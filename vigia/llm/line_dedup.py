@@ -33,7 +33,8 @@ def hashed_lines(documents: DataFrame, min_length: int = MIN_LENGTH) -> DataFram
     """
     lines = F.posexplode(F.split(ascii_lower(or_empty("text")), "\n")).alias("position", "line")
     key = F.btrim("line", F.lit(_WHITE_SPACE))
-    counted = documents.select(document_key(), lines).where(F.length(key) >= min_length)
+    # The key gets a step of its own, or Spark would hash the whole text again for every line.
+    counted = documents.select(document_key(), "text").select("document", lines).where(F.length(key) >= min_length)
     return counted.select("document", "position", F.unhex(F.md5(key)).alias("line_hash"))
 
 
