@@ -159,7 +159,7 @@ def _is_supported(definition: dict) -> bool:
 
 @dataclass(frozen=True)
 class BpeTokenizer:
-    """The JSON of a byte-level BPE tokenizer. It travels with the tasks, so only the driver needs the file.
+    """The JSON of a byte-level BPE tokenizer. It travels with the tasks, so executors do not need the file.
 
     All three column functions work row by row on whole values of any length, and take null as empty.
     """

@@ -25,24 +25,24 @@ class MergeTransducer:
     ``reach`` follows those chains: how far from a token's start a symbol can be and still decide whether the token
     stands there. The longest reach is the ``lookahead``, after which a token is final.
 
-    Merges that neither compete for a token nor feed each other commute. Each gets the first ``round`` after all
-    that must precede it, and a whole round is applied to a block at once.
+    Merges that neither compete for a token nor feed each other commute. Each gets the first ``wave`` after all
+    that must precede it, and a whole wave is applied to a block at once.
     """
 
     def __init__(self, merges: Sequence[Sequence[int]]):
-        length, rounds = defaultdict(lambda: 1), []
+        length, waves = defaultdict(lambda: 1), []
         reach, free_as_left, free_as_right = defaultdict(int), defaultdict(int), defaultdict(int)
         for left, right, merged in merges:
             if merged in length:
                 raise ValueError(f"Token {merged} is made by a merge after it was already made or used.")
             length[merged] = length[left] + length[right]
             reach[left] = reach[merged] = max(reach[left], length[left] + reach[right])
-            rounds.append(max(free_as_left[left], free_as_right[right]))
-            free_as_left[merged] = free_as_right[merged] = after = rounds[-1] + 1
+            waves.append(max(free_as_left[left], free_as_right[right]))
+            free_as_left[merged] = free_as_right[merged] = after = waves[-1] + 1
             free_as_left[right], free_as_right[left] = max(free_as_left[right], after), max(free_as_right[left], after)
         self.lookahead = max(reach.values(), default=0)
         left, right, self._merged = np.array(merges, np.int64).reshape(-1, 3).T
-        self._pairs, self._rounds = pd.Index(self._pair(left, right)), np.array([*rounds, _NEVER], np.int16)
+        self._pairs, self._waves = pd.Index(self._pair(left, right)), np.array([*waves, _NEVER], np.int16)
 
     @staticmethod
     def _pair(left: np.ndarray, right: np.ndarray) -> np.ndarray:
@@ -53,20 +53,20 @@ class MergeTransducer:
         tokens = np.concatenate([[BREAK], symbols, [BREAK]], dtype=np.int32)
         before, after = np.arange(-1, len(tokens) - 1, dtype=np.int32), np.arange(1, len(tokens) + 1, dtype=np.int32)
         ranks = self._pairs.get_indexer(self._pair(tokens[:-1], tokens[1:]))
-        rounds = self._rounds[ranks]
-        while (current := rounds.min()) < _NEVER:
-            at = np.flatnonzero(rounds == current)
+        waves = self._waves[ranks]
+        while (current := waves.min()) < _NEVER:
+            at = np.flatnonzero(waves == current)
             if (overlapping := np.append(False, after[at[:-1]] == at[1:])).any():
                 # In a run of one token, every second pair merges, counted from the left.
                 place = np.arange(len(at))
                 at = at[(place - np.maximum.accumulate(place * ~overlapping)) % 2 == 0]
             taken = after[at]
-            tokens[at], tokens[taken], rounds[taken] = self._merged[ranks[at]], _GONE, _NEVER
+            tokens[at], tokens[taken], waves[taken] = self._merged[ranks[at]], _GONE, _NEVER
             after[at] = beyond = after[taken]
             before[beyond] = at
             changed = np.concatenate([at, before[at]])
             ranks[changed] = fresh = self._pairs.get_indexer(self._pair(tokens[changed], tokens[after[changed]]))
-            rounds[changed] = self._rounds[fresh]
+            waves[changed] = self._waves[fresh]
         return tokens[1:-1]
 
     def tokens(self, blocks: Iterable[np.ndarray]) -> Iterator[np.ndarray]:
