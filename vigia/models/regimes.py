@@ -142,7 +142,7 @@ def regime_k_selection(spark: SparkSession, data_dir: str) -> DataFrame:
 def covariance_columns(points: DataFrame, space: AttributeSpace) -> DataFrame:
     """The population covariance of weighted sparse points, one row per column ``j``.
 
-    It takes one pass over the products of each point's few entries. Only one mean per axis goes through the driver.
+    It takes one pass over the products of each point's few entries. Only one mean per axis is collected.
     """
     centre = F.coalesce(F.try_divide("media", "desvio"), F.lit(0.0))
     means = space.axes.select("indice", centre.alias("mean")).toArrow().sort_by("indice")["mean"].to_numpy()

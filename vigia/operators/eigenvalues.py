@@ -1,7 +1,7 @@
 """All eigenvalues of a symmetric positive semidefinite matrix that no single machine need hold.
 
 One-sided block Jacobi: the columns lie in blocks, and a task rotates the columns of two blocks until they are
-orthogonal. Blocks meet in a round robin until no meeting changes anything. The column lengths are then the
+orthogonal. All blocks meet in turn until no meeting changes anything. The column lengths are then the
 eigenvalues. A small matrix is a single pair of blocks, and done in one step.
 """
 
