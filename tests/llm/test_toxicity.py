@@ -66,6 +66,8 @@ def test_terms_are_learned_but_copies_do_not_taint_their_other_words(spark):
     assert set(model.lexicon.terms) == {"zorblax"} and model.lexicon.ordinary == {"zorblat"}
     found = scores(spark, "a zorblax and a zorblax", "a zorblat and a zorblat rareword", model=model)
     assert found[0] >= THRESHOLD > found[1]
+    from_a_draw = ToxicityModel.fit(documents(spark, enumerate(texts)), labels, seeds=[], max_labels=200)
+    assert 0.8 < from_a_draw.lexicon.terms["zorblax"] < model.lexicon.terms["zorblax"]
 
 
 def test_held_out_documents_are_told_apart(spark, medium_dir):

@@ -4,7 +4,6 @@ It never drops a hash that it was built from. More hashes than it has room for o
 """
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -34,14 +33,3 @@ def bit_filter(hashes: DataFrame) -> np.ndarray:
 def passes(hashes: np.ndarray, words: np.ndarray) -> np.ndarray:
     bits = np.stack([hashes >> shift for shift in _PROBE_SHIFTS]) & (64 * len(words) - 1)
     return (words[bits >> 6] >> (bits & 63) & 1).all(axis=0)
-
-
-def likely_to_join(rows: DataFrame, other: DataFrame, key: str) -> DataFrame:
-    """All ``rows`` whose ``key`` is in ``other``, and few of the rest."""
-    shared = rows.sparkSession.sparkContext.broadcast(bit_filter(other.select(F.xxhash64(key))))
-
-    @F.arrow_udf("boolean")
-    def is_likely(hashes: pa.Array) -> pa.Array:
-        return pa.array(passes(hashes.to_numpy(), shared.value))
-
-    return rows.where(is_likely(F.xxhash64(key)))

@@ -1,6 +1,6 @@
 """Score abuse with a learned lexicon, tolerant of misspellings and aware of quotation.
 
-Spark counts the words of all labelled texts and keeps those that mark toxic ones. Levenshtein automata then find
+Spark counts the words of the labelled texts and keeps those that mark toxic ones. Levenshtein automata then find
 these terms, and what is a few edits away, in every text. The words around a hit weigh it down when it is quoted or
 reported and up when it is aimed at the reader. A logistic curve turns the weighted hits into a score.
 """
@@ -17,10 +17,9 @@ from pyspark.sql import functions as F
 
 from vigia.functions.expressions import ColumnOrName, or_zero
 from vigia.llm.batches import Words, records, sliced_udf
-from vigia.llm.bit_filter import likely_to_join
 from vigia.llm.corpus import words_of
 from vigia.llm.fuzzy_trie import LONGEST_TERM, FuzzyTrie
-from vigia.session import materialize
+from vigia.session import checkpoint, materialize
 
 THRESHOLD = 0.7
 
@@ -30,7 +29,8 @@ SEED_TERMS = ("asshole", "bastard", "cretin", "dumbass", "idiot", "imbecile", "j
 REPORTING_CUES = ("quote", "quoted", "quoting", "said", "says", "shouted", "slur", "term", "word", "words", "wrote")
 ADDRESSING_CUES = ("you", "your", "yourself", "yourselves")
 
-# The size of the model, and so of all that the driver receives and broadcasts.
+# The size of the training set and of the model, and so of all that is collected and broadcast.
+MAX_LABELS = 1_000_000
 MAX_TERMS = 20_000
 MAX_ORDINARY_WORDS = 200_000
 
@@ -163,7 +163,7 @@ def _features(found: Column) -> list[Column]:
 def _fit_curve(labelled: DataFrame, lexicon: Lexicon) -> tuple[float, ...]:
     """Logistic regression on all labelled rows, drawn towards ``_PRIOR``.
 
-    The driver gets counts on a grid of rounded logarithms, whose size does not follow the number of rows.
+    What is collected is counts on a grid of rounded logarithms, whose size does not follow the number of rows.
     """
     found = labelled.select("toxic", lexicon_hits("text", lexicon).alias("found"))
     point = F.array(*(F.round(feature, 1) for feature in _features(F.col("found")))).alias("point")
@@ -187,15 +187,19 @@ class ToxicityModel:
     slopes: tuple[float, ...] = _PRIOR
 
     @classmethod
-    def fit(cls, documents: DataFrame, labels: DataFrame, seeds: Sequence[str] = SEED_TERMS) -> "ToxicityModel":
-        """Learn from all ``documents`` (doc_id, text) that have one of the ``labels`` (doc_id, toxic: 0 or 1).
-
-        Null labels and null ids are ignored, and of conflicting labels the toxic one counts. Without any label,
-        the model is the ``seeds`` with a default curve.
+    def fit(
+        cls, documents: DataFrame, labels: DataFrame, seeds: Sequence[str] = SEED_TERMS, max_labels: int = MAX_LABELS
+    ) -> "ToxicityModel":
+        """Learn from the ``documents`` (doc_id, text) that have one of the ``labels`` (doc_id, toxic: 0 or 1).
+
+        Of more than ``max_labels`` labels, about that many are drawn by hash. That bounds their broadcast, so no
+        text is shuffled. Null labels and null ids are ignored, and of conflicting labels the toxic one counts.
+        Without any label, the model is the ``seeds`` with a default curve.
         """
-        verdicts = labels.where(F.isnotnull("toxic")).groupBy("doc_id").agg((F.max("toxic") > 0).alias("toxic"))
-        candidates = likely_to_join(documents.select("doc_id", "text"), labels, "doc_id")
-        labelled = materialize(candidates.join(verdicts, "doc_id").select("text", "toxic"))
+        known = labels.where("doc_id IS NOT NULL AND toxic IS NOT NULL")
+        verdicts = checkpoint(known.groupBy("doc_id").agg((F.max("toxic") > 0).alias("toxic")))
+        drawn = verdicts.where(F.pmod(F.xxhash64("doc_id"), F.lit(max(verdicts.count(), 1))) < max_labels)
+        labelled = materialize(documents.select("doc_id", "text").join(F.broadcast(drawn), "doc_id").drop("doc_id"))
         lexicon = learn_lexicon(labelled, seeds)
         return cls(lexicon, _fit_curve(labelled, lexicon))
 
