@@ -48,6 +48,11 @@ def test_blocks_carry_their_neighbours_words_and_link_density():
     assert (paragraph["previous_words"], paragraph["previous_link_density"], paragraph["next_words"]) == (2, 1.0, 0)
 
 
+def test_an_icon_neither_shows_nor_splits_its_paragraph():
+    (block,) = text_blocks("<p>before <svg><path/><text>icon</text></svg> after</p>")
+    assert block["text"] == "before after"
+
+
 @settings(deadline=None, max_examples=300)
 @given(st.lists(st.sampled_from([*"<>/!-[]&#; \"=x", "p", "li", "<a href", "<script>", "<![", "&#x", "</", "<td>"])))
 def test_no_markup_breaks_the_parser(fragments):

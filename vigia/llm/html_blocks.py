@@ -86,7 +86,7 @@ class _BlockParser(HTMLParser):
         self._stack, self._open, self._pieces = [_Element()], Counter(), []
 
     def handle_starttag(self, tag: str, attributes: list[tuple[str, str | None]]) -> None:
-        if tag not in _INLINE:
+        if self._breaks_text(tag):
             self._end_block()
             self._close("p")
         if tag in _SIBLINGS and self._open[tag]:
@@ -100,7 +100,7 @@ class _BlockParser(HTMLParser):
             self._open[tag] += 1
 
     def handle_endtag(self, tag: str) -> None:
-        if tag not in _INLINE:
+        if self._breaks_text(tag):
             self._end_block()
         self._close(tag)
 
@@ -119,6 +119,10 @@ class _BlockParser(HTMLParser):
         super().close()
         self._end_block()
 
+    def _breaks_text(self, tag: str) -> bool:
+        """What lies inside an icon, a button or the like does not end the paragraph around it."""
+        return tag not in _INLINE and not (self._stack[-1].unseen and any(map(self._open.get, _UNSEEN)))
+
     def _close(self, tag: str) -> None:
         """End the innermost open ``tag`` and all that was left open inside it."""
         still_open = self._open[tag] - 1
