@@ -157,8 +157,11 @@ def test_fourteen_hundred_themes_are_told_apart(spark, tables):
 def test_a_bounded_draw_weighs_both_classes_alike_and_still_scores_every_row(spark, medium_dir, monkeypatch):
     monkeypatch.setattr("vigia.models.risk.boosted_trees", lambda: GBTClassifier(maxIter=10, maxDepth=3, seed=1))
     examples = risk_examples(read_silver(spark, medium_dir))
-    drawn = with_class_weight(drawn_per_class(examples.where("conjunto = 'treino'"), "real", 200), "real").toPandas()
-    assert drawn.real.value_counts().between(150, 250).all() and drawn.groupby("real").peso.sum().std() < 1e-9
+    training = examples.where("conjunto = 'treino'")
+    drawn = with_class_weight(drawn_per_class(training, "real", 200), "real").toPandas()
+    sizes = {label: min(count, 200) for label, count in training.groupBy("real").count().collect()}
+    assert drawn.real.value_counts().to_dict() == approx(sizes, rel=0.2) and len(drawn) < training.count() / 2
+    assert drawn.groupby("real").peso.sum().std() < 1e-9
     scores, again = (ola_risk_model(spark, medium_dir, rows_per_class=200).orderBy("numero").toPandas() for _ in "12")
     test = scores[scores.conjunto == "teste"]
     assert len(scores) == examples.count() and scores.equals(again) and auc(test.real, test.probabilidade) >= 0.65

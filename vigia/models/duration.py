@@ -131,14 +131,13 @@ def train_duration_model(silver: DataFrame, forest_depth: int = FOREST_DEPTH) ->
 
 
 def _in_seconds(model: DurationModels, silver: DataFrame) -> DataFrame:
-    """Add ``duracao_prevista``; null if the model had nothing to learn from."""
-    seconds = F.when(F.lit(bool(model.regressors.stages)), F.greatest(F.expm1("floresta"), F.lit(0)))
-    return model.predict(silver).withColumn("duracao_prevista", seconds)
+    return model.predict(silver).withColumn("duracao_prevista", F.greatest(F.expm1("floresta"), F.lit(0)))
 
 
 def apply_duration_model(silver: DataFrame, store: Store) -> DataFrame:
-    """The rows that have an opening time, with the seconds that the stored model expects."""
-    return _in_seconds(DurationModels.load(store), silver.where("aberto IS NOT NULL"))
+    """The rows that have an opening time, with the seconds that the stored model expects if it has learned."""
+    model = DurationModels.load(store)
+    return _in_seconds(model, silver.where(F.isnotnull("aberto") & bool(model.regressors.stages)))
 
 
 def predict_durations(silver: DataFrame, store: Store, forest_depth: int = FOREST_DEPTH) -> DataFrame:

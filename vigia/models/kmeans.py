@@ -19,6 +19,8 @@ from vigia.session import side_by_side
 MAX_ITERATIONS = 5000
 MAX_ATTEMPTS = 20
 
+_SPREAD_OUT = "k-means||"
+
 # Every running fit caches its own copy of the points.
 _FITS_AT_ONCE = Semaphore(6)
 
@@ -46,10 +48,10 @@ def _cost(model: KMeansModel) -> float:
     return float(f"{model.summary.trainingCost:.9g}")
 
 
-def fit_kmeans(points: DataFrame, k: int, starts: int = 1, init: str = "k-means||") -> KMeansModel:
+def fit_kmeans(points: DataFrame, k: int, starts: int = 1, init: str = _SPREAD_OUT) -> KMeansModel:
     """The tightest of several starts, each run to convergence; its predictions are called ``cluster``.
 
-    Starts that leave a cluster empty are redone, unless every point already lies on a centre.
+    Starts that leave a cluster empty are redone from spread-out centres, unless every point already lies on a centre.
     """
 
     def fit(seed: int) -> KMeansModel:
@@ -66,6 +68,7 @@ def fit_kmeans(points: DataFrame, k: int, starts: int = 1, init: str = "k-means|
             raise ClusteringError(f"K-means did not converge in {MAX_ITERATIONS} iterations.")
         if _cost(best) < 1e-9 or np.count_nonzero(best.summary.clusterSizes) == k:
             return best
+        init = _SPREAD_OUT
     raise ClusteringError(f"Each of {MAX_ATTEMPTS} attempts left one of {k} clusters empty.")
 
 
