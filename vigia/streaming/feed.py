@@ -40,7 +40,7 @@ def follow_feed(
 
 
 def _files_per_batch(files: int) -> int:
-    return min(ceil(max(files, 1) / CATCH_UP_BATCHES), MAX_FILES_PER_BATCH)
+    return min(ceil(files / CATCH_UP_BATCHES), MAX_FILES_PER_BATCH)
 
 
 def _landing(spark: SparkSession, data_dir: str, store: Store) -> tuple[str, int]:
@@ -60,4 +60,8 @@ def _landing(spark: SparkSession, data_dir: str, store: Store) -> tuple[str, int
 def catch_up(spark: SparkSession, data_dir: str, store: Store, update: Update) -> None:
     """Stream all of the feed table that ``store`` has not seen yet, and wait until that is done."""
     landing_dir, files_per_batch = _landing(spark, data_dir, store)
-    follow_feed(landing_dir, store, update, files_per_batch).awaitTermination()
+    if files_per_batch:
+        follow_feed(landing_dir, store, update, files_per_batch).awaitTermination()
+    else:
+        # Nothing has been delivered yet. An empty batch gives the tables their columns.
+        update(read_table(spark, data_dir, "incident_feed"), store)
