@@ -67,7 +67,7 @@ def _split_records(records: DataFrame) -> DataFrame:
     return records.where(_IS_NO_HEADER).withColumn("campos", computed_once(_fields())).withColumn("motivo", reason)
 
 
-def parse_records(records: DataFrame, origin: Sequence[str]) -> DataFrame:
+def parse_records(records: DataFrame, origin: Sequence[str] = ("seq",)) -> DataFrame:
     """The columns ``origin``, which tell where it came from, and the typed fields of every readable record."""
     readable = _split_records(records).where("motivo IS NULL")
     return readable.select(*origin, *_fields_by_name()).withColumns(_typed_values())
