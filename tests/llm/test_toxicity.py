@@ -43,6 +43,21 @@ def test_the_automata_find_what_comparing_every_term_does(terms, data):
         assert (edits, found) == min(in_reach, default=(0, -1))
 
 
+@settings(deadline=None, max_examples=200)
+@given(
+    st.lists(st.from_regex(r"[ab]{1,6}\*?", fullmatch=True), unique=True, max_size=8),
+    st.lists(st.text("ab", min_size=1, max_size=8), max_size=20),
+)
+def test_a_stem_takes_any_ending_but_no_misspelling(terms, words):
+    def distance(word, term):
+        return 1 - word.startswith(term[:-1]) if term.endswith("*") else edit_distance(word[1:], term[1:])
+
+    for word, found, edits in zip(words, *FuzzyTrie(terms).closest(words)):
+        distances = [(distance(word, term), at) for at, term in enumerate(terms) if term[0] == word[0]]
+        in_reach = [(apart, at) for apart, at in distances if apart <= allowed_edits(terms[at])]
+        assert (edits, found) == min(in_reach, default=(0, -1))
+
+
 def test_misspellings_are_caught_and_ordinary_words_are_not(spark):
     text = "IDIOT idoit 1d10t idiott nincumpop twit twin idiom"
     hits = documents(spark, [(1, text)]).select(lexicon_hits("text", MODEL.lexicon).hits).first()[0]
@@ -70,6 +85,17 @@ def test_terms_are_learned_but_copies_do_not_taint_their_other_words(spark):
     assert 0.8 < from_a_draw.lexicon.terms["zorblax"] < model.lexicon.terms["zorblax"]
 
 
+def test_rare_forms_teach_their_stem_but_spare_the_innocent_words_that_share_it(spark):
+    clean = [prose(number, 40, vocabulary=300) + " grumpet" * (number < 3) for number in range(300)]
+    forms = [f"grump{vowel}{consonant}" for vowel in "aiou" for consonant in "bdfgklmnrs"]
+    toxic = [f"{prose(at, 20, 300)} {forms[at]} {prose(at + 1, 20, 300)} {forms[at + 1]}" for at in range(0, 40, 2)]
+    labels = small_table(spark, [(at, int(at >= 300)) for at in range(320)], "doc_id bigint, toxic int")
+    model = ToxicityModel.fit(documents(spark, enumerate(clean + toxic)), labels, seeds=[])
+    assert "grump*" in model.lexicon.terms and not set(forms) & set(model.lexicon.terms)
+    unseen_forms, innocent = scores(spark, "a grumpy and a grumpster", "a grumpet and a grumpet", model=model)
+    assert unseen_forms >= THRESHOLD > innocent
+
+
 def test_held_out_documents_are_told_apart(spark, medium_dir):
     labels = read_corpus_table(spark, medium_dir, "labels")
     judged = toxicity_scores(spark, medium_dir).where("held_out").join(labels, "doc_id")

@@ -21,10 +21,13 @@ _PAIRS_PER_WALK = 1 << 25
 # No term is longer, so a word of twice this length is out of reach without being read.
 LONGEST_TERM = 60
 
+# A term that ends in this is a stem: it stands for every word that begins with the rest.
+ANY_ENDING = "*"
+
 
 def allowed_edits(term: str) -> int:
-    """Short terms have too many innocent neighbours to allow for misspellings."""
-    return 0 if len(term) < 5 else 1 if len(term) < 9 else 2
+    """Short terms and stems have too many innocent neighbours to allow for misspellings."""
+    return 0 if len(term) < 5 or term.endswith(ANY_ENDING) else 1 if len(term) < 9 else 2
 
 
 class _Trie:
@@ -68,9 +71,11 @@ class FuzzyTrie:
 
     def __init__(self, terms: Sequence[str]):
         self._terms, self._allowed = _Trie(terms), np.array([*map(allowed_edits, terms), -1])
-        self._term_at, self._budget = np.full((2, len(self._terms.edges)), -1)
+        self._term_at, self._stem_at, self._budget = np.full((3, len(self._terms.edges)), -1)
         nodes, first = np.unique(self._terms.ends, return_index=True)
         self._term_at[nodes] = first
+        is_stem = self._terms.letter[nodes] == ord(ANY_ENDING)
+        self._stem_at[self._terms.parent[nodes[is_stem]]] = first[is_stem]
         while nodes.any():
             np.maximum.at(self._budget, nodes, self._allowed[first])
             nodes = self._terms.parent[nodes].clip(0)
@@ -97,6 +102,11 @@ class FuzzyTrie:
         while (states := self._moves(words, *states)).size:
             node, read, edits = states.compress(states[2] <= self._allowed[self._term_at[states[0]]], axis=1)
             np.minimum.at(best, read, edits * len(self._allowed) + self._term_at[node])
+            node, read, _ = states.compress((states[2] == 0) & (self._stem_at[states[0]] >= 0), axis=1)
+            stem = self._stem_at[node]
+            while read.size:
+                np.minimum.at(best, read, stem)
+                read, stem = words.children(read, stem)
         return best[words.ends]
 
     def closest(self, words: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:

@@ -1,8 +1,8 @@
 """Score abuse with a learned lexicon, tolerant of misspellings and aware of quotation.
 
-Spark counts the words of the labelled texts and keeps those that mark toxic ones. Levenshtein automata then find
-these terms, and what is a few edits away, in every text. The words around a hit weigh it down when it is quoted or
-reported and up when it is aimed at the reader. A logistic curve turns the weighted hits into a score.
+Spark counts the words of the labelled texts and keeps the words and stems that mark toxic ones. Levenshtein automata
+then find these terms, and what is a few edits away, in every text. The words around a hit weigh it down when it is
+quoted or reported and up when it is aimed at the reader. A logistic curve turns the weighted hits into a score.
 """
 
 import re
@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from vigia.functions.expressions import ColumnOrName, or_zero
 from vigia.llm.batches import Words, records, sliced_udf
 from vigia.llm.corpus import words_of
-from vigia.llm.fuzzy_trie import LONGEST_TERM, FuzzyTrie
+from vigia.llm.fuzzy_trie import ANY_ENDING, LONGEST_TERM, FuzzyTrie
 from vigia.session import checkpoint, materialize
 
 THRESHOLD = 0.7
@@ -44,6 +44,11 @@ _MIN_EVIDENCE = 6.0
 _MIN_WEIGHT = 0.6
 _SEED_USES = 9
 
+# A stem also condemns words that no label has shown, so it needs more evidence, from several forms.
+_STEM_LENGTHS = range(4, 9)
+_MIN_STEM_EVIDENCE = 2 * _MIN_EVIDENCE
+_MIN_STEM_FORMS = 3
+
 # The curve without any labels: intercept, and slopes on the logarithms of all hits, the densest burst and the length.
 _PRIOR = (-2.5, 4.0, 3.0, -0.5)
 _PRIOR_PRECISION = 1.0
@@ -52,7 +57,10 @@ _NEWTON_STEPS = 100
 
 @dataclass(frozen=True)
 class Lexicon:
-    """Abusive ``terms`` with weights up to 1, and the ``ordinary`` words that merely look like one."""
+    """Abusive ``terms`` with weights up to 1, and the ``ordinary`` words that merely look like one.
+
+    A term such as ``idiot*`` is a stem, which takes any ending. Of terms that fit a word equally, the first counts.
+    """
 
     terms: Mapping[str, float]
     ordinary: frozenset[str] = field(default_factory=frozenset)
@@ -130,11 +138,22 @@ def _word_counts(labelled: DataFrame) -> DataFrame:
     return texts.join(contexts, "word", "left").select("word", "toxic", "clean", uses)
 
 
-def learn_lexicon(labelled: DataFrame, seeds: Sequence[str] = SEED_TERMS, max_terms: int = MAX_TERMS) -> Lexicon:
-    """The ``seeds``, and the ``max_terms`` words that most surely mark the toxic rows of ``labelled`` (text, toxic)."""
-    counts = materialize(_word_counts(labelled))
-    toxic, clean = counts.agg(or_zero(F.sum("toxic")), or_zero(F.sum("clean"))).first()
-    chance = (toxic + 1) / (toxic + clean + 2)
+def _stem_counts(counts: DataFrame) -> DataFrame:
+    """The ``_word_counts`` added up for each stem that toxic texts use in several forms."""
+    lengths = F.explode(F.lit(list(_STEM_LENGTHS)))
+    return (
+        counts.withColumn("length", lengths)
+        .where(F.col("length") <= F.length("word"))
+        .groupBy(F.concat(F.left("word", "length"), F.lit(ANY_ENDING)).alias("word"))
+        .agg(F.sum("uses").alias("uses"), F.sum("clean").alias("clean"), F.count_if(F.col("uses") > 0).alias("forms"))
+        .where(F.col("forms") >= _MIN_STEM_FORMS)
+    )
+
+
+def _strongest(
+    counts: DataFrame, chance: float, least: float, most: int, seeds: Sequence[str] = ()
+) -> dict[str, float]:
+    """The weights of up to ``most`` terms: the ``seeds`` seen, then those with the best evidence from ``least`` up."""
     seen, is_seed = F.col("uses") + F.col("clean"), F.col("word").isin(*seeds)
     evidence = sum(
         or_zero(F.col(count) * F.log(F.try_divide(count, seen * share)))
@@ -143,17 +162,46 @@ def learn_lexicon(labelled: DataFrame, seeds: Sequence[str] = SEED_TERMS, max_te
     credited = F.col("uses") + F.when(is_seed, _SEED_USES).otherwise(0)
     weight = credited / (credited + F.col("clean") + 1)
     strongest = (
-        counts.where(is_seed | (evidence >= _MIN_EVIDENCE) & (weight >= max(_MIN_WEIGHT, chance)))
+        counts.where(is_seed | (evidence >= least) & (weight >= max(_MIN_WEIGHT, chance)))
         .where(F.length("word") <= LONGEST_TERM)
         .orderBy(is_seed.desc(), evidence.desc(), "word")
-        .limit(max_terms)
+        .limit(most)
     )
-    terms = dict.fromkeys(seeds, _SEED_USES / (_SEED_USES + 1)) | dict(strongest.select("word", weight).collect())
+    return dict(strongest.select("word", weight).collect())
+
+
+def _narrowest(stems: Mapping[str, float]) -> dict[str, float]:
+    """The stems, longest first, without those that owe their weight to a stem of one more letter."""
+    shortened = {(stem[:-2] + ANY_ENDING, weight) for stem, weight in stems.items()}
+    return {stem: stems[stem] for stem in sorted(stems, key=len, reverse=True) if (stem, stems[stem]) not in shortened}
 
+
+def _ordinary_words(counts: DataFrame, terms: Mapping[str, float], seeds: Sequence[str]) -> frozenset[str]:
+    """Words of several clean texts that are a few edits from a term, or mostly clean and yet begin with a stem."""
     trie = FuzzyTrie(list(terms))
-    is_near_miss = sliced_udf("boolean", lambda words: pa.array(trie.closest(words.to_pylist())[1] > 0))
-    ordinary = counts.where(F.col("clean") > 1).where(is_near_miss("word")).orderBy(F.desc("clean"), "word")
-    return Lexicon(terms, frozenset(row.word for row in ordinary.limit(MAX_ORDINARY_WORDS).collect()))
+
+    def edits_to_term(words: pa.Array) -> pa.Array:
+        term, edits = trie.closest(words.to_pylist())
+        return pa.array(edits, mask=term < 0)
+
+    mostly_clean = (F.col("clean") > F.col("uses")) & ~F.col("word").isin(*seeds)
+    fewest_edits = F.when(mostly_clean, 0).otherwise(1)
+    ordinary = counts.where(F.col("clean") > 1).where(sliced_udf("bigint", edits_to_term)("word") >= fewest_edits)
+    return frozenset(row.word for row in ordinary.orderBy(F.desc("clean"), "word").limit(MAX_ORDINARY_WORDS).collect())
+
+
+def learn_lexicon(labelled: DataFrame, seeds: Sequence[str] = SEED_TERMS, max_terms: int = MAX_TERMS) -> Lexicon:
+    """The ``seeds``, and the ``max_terms`` terms that most surely mark the toxic rows of ``labelled`` (text, toxic).
+
+    An insult with many inflected forms may be too rare in each to be learned. Its stem pools their evidence.
+    """
+    counts = materialize(_word_counts(labelled))
+    toxic, clean = counts.agg(or_zero(F.sum("toxic")), or_zero(F.sum("clean"))).first()
+    chance = (toxic + 1) / (toxic + clean + 2)
+    words = _strongest(counts, chance, _MIN_EVIDENCE, max_terms, seeds)
+    stems = _strongest(_stem_counts(counts), chance, _MIN_STEM_EVIDENCE, max_terms - len(words))
+    terms = dict.fromkeys(seeds, _SEED_USES / (_SEED_USES + 1)) | words | _narrowest(stems)
+    return Lexicon(terms, _ordinary_words(counts, terms, seeds))
 
 
 def _features(found: Column) -> list[Column]:
