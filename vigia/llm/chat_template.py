@@ -4,6 +4,8 @@ Inside a text, a backslash is doubled and every marker gets a backslash after it
 """
 
 import re
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -24,13 +26,19 @@ def _any_of(*markers: str) -> str:
     return "|".join(map(re.escape, markers))
 
 
+def _replaced(text: ColumnOrName, pattern: str, replacement: str, starts: str) -> Column:
+    """Replace a ``pattern`` that begins with one of the characters ``starts``. Most texts have none and skip it."""
+    may_match = reduce(or_, (F.contains(text, F.lit(start)) for start in sorted(set(starts))))
+    return F.coalesce(F.when(may_match, F.regexp_replace(text, pattern, replacement)), text)
+
+
 def escape(text: ColumnOrName) -> Column:
     first_characters = "|".join(f"{re.escape(marker[0])}(?={re.escape(marker[1:])})" for marker in MARKERS)
-    return F.regexp_replace(text, rf"\\|{first_characters}", r"$0\\")
+    return _replaced(text, rf"\\|{first_characters}", r"$0\\", "\\" + "".join(marker[0] for marker in MARKERS))
 
 
 def unescape(text: ColumnOrName) -> Column:
-    return F.regexp_replace(text, r"(?s)\\(.)", "$1")
+    return _replaced(text, r"(?s)\\(.)", "$1", "\\")
 
 
 def rendered_turn(role: ColumnOrName, text: ColumnOrName) -> Column:
@@ -43,13 +51,13 @@ def rendered_turn(role: ColumnOrName, text: ColumnOrName) -> Column:
 
 def parsed_turns(formatted: ColumnOrName) -> Column:
     """The ``role`` and ``text`` of every turn of a formatted conversation."""
-    named_role = f"{re.escape(_ROLE_START)}(.*?){re.escape(_ROLE_END)}"
-    turn = f"(?s)({_any_of(*_OPENERS.values())}|{named_role})(.*?)(?:{_any_of(*_CLOSERS.values(), _TURN_END)})"
-    groups = enumerate(("head", "name", "body"), start=1)
-    parts = F.arrays_zip(*(F.regexp_extract_all(formatted, F.lit(turn), group).alias(name) for group, name in groups))
+    head = f"^(?:{_any_of(*_OPENERS.values())}|{re.escape(_ROLE_START)}((?s:.*?)){re.escape(_ROLE_END)})"
 
     def parsed(part: Column) -> Column:
-        usual = lookup(part["head"], {opener: role for role, opener in _OPENERS.items()})
-        return F.struct(F.coalesce(usual, unescape(part["name"])).alias("role"), unescape(part["body"]).alias("text"))
+        opening = F.regexp_extract(part, head, 0)
+        usual = lookup(opening, {opener: role for role, opener in _OPENERS.items()})
+        role = F.coalesce(usual, unescape(F.regexp_extract(part, head, 1)))
+        return F.struct(role.alias("role"), F.substr(part, F.length(opening) + 1).alias("text"))
 
-    return F.transform(parts, parsed)
+    parts = F.array_remove(F.split(formatted, _any_of(*_CLOSERS.values(), _TURN_END)), "")
+    return F.transform(F.transform(parts, parsed), lambda turn: turn.withField("text", unescape(turn.text)))

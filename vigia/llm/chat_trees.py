@@ -9,20 +9,22 @@ groups of bounded size, and it is repeated once per tree.
 """
 
 from collections.abc import Collection, Iterable, Iterator
-from itertools import groupby, takewhile
-from operator import itemgetter
+from itertools import groupby, islice, takewhile
+from operator import attrgetter, eq
+from typing import NamedTuple
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from vigia.llm.batches import lists, records
-from vigia.llm.bpe import BpeTokenizer
+from vigia.llm.batches import ranges
+from vigia.llm.bpe import BpeTokenizer, Encoder
 from vigia.llm.chat_template import MARKERS, parsed_turns, rendered_turn, unescape
 from vigia.llm.corpus import or_empty
-from vigia.operators.joins import join_popular
+from vigia.operators.joins import broadcast_if_small, join_popular
 from vigia.operators.ranking import rows_so_far
 from vigia.session import checkpoint
 
@@ -40,81 +42,128 @@ _TREE_SCHEMA = (
 )
 
 
+class _Turn(NamedTuple):
+    """The ``size`` token ``ids`` of a turn, packed. The loss covers the ``learned`` tokens after its ``head``."""
+
+    ids: bytes
+    size: int
+    head: int
+    learned: int
+
+
+class _Conversation(NamedTuple):
+    group: str
+    conv_id: int | None
+    turns: list[_Turn]
+
+
 class _Tree:
-    """A tree that grows depth-first. ``_path`` is the turns of the conversation added last, with their nodes."""
+    """A tree that grows depth-first. ``_path`` is the nodes of the conversation added last."""
 
     def __init__(self, tree_id: str):
-        self._path: list[tuple[dict, int]] = []
-        self.row = {"tree_id": tree_id} | {
-            name: [] for name in ("token_ids", "position_ids", "loss_mask", "nodes", "conversations")
-        }
+        self._tree_id, self._size = tree_id, 0
+        self._path: list[int] = []
+        self._turns: list[_Turn] = []
+        self._nodes: list[dict] = []
+        self._members: list[tuple[int | None, int]] = []
 
-    def add(self, conversation: dict, max_tokens: int) -> bool:
+    def add(self, conversation: _Conversation, max_tokens: int) -> bool:
         """Add the turns that are not yet on the path, unless they would overfill a tree that has others."""
-        turns = conversation["turns"]
-        shared = sum(takewhile(bool, (turn == known for turn, (known, _) in zip(turns, self._path))))
-        needed = sum(len(turn[part]) for turn in turns[shared:] for part in _PARTS)
-        if self._path and needed and len(self.row["token_ids"]) + needed > max_tokens:
+        turns = conversation.turns
+        shared = sum(takewhile(bool, map(eq, turns, (self._turns[node] for node in self._path))))
+        needed = sum(turn.size for turn in turns[shared:])
+        if self._path and needed and self._size + needed > max_tokens:
             return False
         del self._path[shared:]
         for turn in turns[shared:]:
             self._append(turn)
-        for _, node in self._path:
-            self.row["nodes"][node]["conversations"] += 1
-        self.row["conversations"].append({"conv_id": conversation["conv_id"], "last_node": self._path[-1][1]})
+        for node in self._path:
+            self._nodes[node]["conversations"] += 1
+        self._members.append((conversation.conv_id, self._path[-1]))
         return True
 
-    def _append(self, turn: dict) -> None:
-        (head, body, tail), nodes, ancestors = map(turn.get, _PARTS), self.row["nodes"], []
+    def _append(self, turn: _Turn) -> None:
+        ancestors = []
         if self._path:
-            parent = nodes[self._path[-1][1]]
+            parent = self._nodes[self._path[-1]]
             ancestors = [*parent["ancestors"], (parent["start"], parent["end"])]
             if len(ancestors) > 1 and ancestors[-2][1] == parent["start"]:
                 ancestors[-2:] = [(ancestors[-2][0], parent["end"])]
-        start, size = len(self.row["token_ids"]), len(head) + len(body) + len(tail)
-        position = sum(end - begin for begin, end in ancestors)
-        self.row["token_ids"] += head + body + tail
-        self.row["position_ids"] += range(position, position + size)
-        self.row["loss_mask"] += [False] * len(head) + [turn["learned"]] * len(body) + [False] * len(tail)
-        self._path.append((turn, len(nodes)))
-        nodes.append({"start": start, "end": start + size, "conversations": 0, "ancestors": ancestors})
+        start, self._size = self._size, self._size + turn.size
+        self._path.append(len(self._nodes))
+        self._turns.append(turn)
+        self._nodes.append({"start": start, "end": self._size, "conversations": 0, "ancestors": ancestors})
+
+    def row(self) -> dict:
+        ids, *counts = zip(*self._turns)
+        sizes, heads, learned = np.array(counts)
+        positions = np.array([sum(end - start for start, end in node["ancestors"]) for node in self._nodes])
+        loss_mask = np.zeros(self._size, bool)
+        loss_mask[ranges(np.cumsum(sizes) - sizes + heads, learned)] = True
+        return {
+            "tree_id": self._tree_id,
+            "token_ids": np.frombuffer(b"".join(ids), np.int32),
+            "position_ids": ranges(positions, sizes).astype(np.int32),
+            "loss_mask": loss_mask,
+            "nodes": self._nodes,
+            "conversations": self._members,
+        }
+
+
+def _encoded_turns(turns: pa.StructArray, encoder: Encoder) -> Iterator[_Turn]:
+    turn_by_turn = np.arange(len(_PARTS) * len(turns)).reshape(len(_PARTS), -1).T.ravel()
+    parts = encoder.encode(pa.concat_arrays([turns.field(part) for part in _PARTS]).take(turn_by_turn))
+    ids, lengths = parts.flatten().to_numpy(), parts.value_lengths().to_numpy().reshape(-1, len(_PARTS))
+    learned = lengths[:, 1] * turns.field("learned").to_numpy(zero_copy_only=False)
+    sizes = lengths.sum(axis=1)
+    for end, size, head, body in np.column_stack([np.cumsum(sizes), sizes, lengths[:, 0], learned]).tolist():
+        yield _Turn(ids[end - size : end].tobytes(), size, head, body)
 
 
-def _encoded(batches: Iterable[pa.RecordBatch], tokenizer: BpeTokenizer) -> Iterator[dict]:
-    """The conversations one by one, with every part of their turns as token ids."""
+def _encoded(batches: Iterable[pa.RecordBatch], tokenizer: BpeTokenizer) -> Iterator[_Conversation]:
+    """The conversations one by one, with their turns as token ids."""
     encoder = None
     for step in (batch[at : at + _ROWS_PER_STEP] for batch in batches for at in range(0, len(batch), _ROWS_PER_STEP)):
-        encoder, turns = encoder or tokenizer.encoder(), step["turns"].flatten()
-        turns = records(**{part: encoder.encode(turns.field(part)) for part in _PARTS}, learned=turns.field("learned"))
-        grouped = lists(turns, step["turns"].value_lengths().to_numpy())
-        yield from (row.as_py() for row in records(group=step["group"], conv_id=step["conv_id"], turns=grouped))
+        encoder = encoder or tokenizer.encoder()
+        turns = _encoded_turns(step["turns"].flatten(), encoder)
+        columns = step["group"], step["conv_id"], step["turns"].value_lengths()
+        for group, conv_id, length in zip(*(column.to_pylist() for column in columns)):
+            yield _Conversation(group, conv_id, list(islice(turns, length)))
 
 
-def _grow_trees(conversations: Iterable[dict], max_tokens: int) -> Iterator[dict]:
-    for group, members in groupby(conversations, itemgetter("group")):
+def _grow_trees(conversations: Iterable[_Conversation], max_tokens: int) -> Iterator[dict]:
+    for group, members in groupby(conversations, attrgetter("group")):
         number, tree = 0, _Tree(f"{group}-0")
         for conversation in members:
             while not tree.add(conversation, max_tokens):
-                yield tree.row
+                yield tree.row()
                 number += 1
                 tree = _Tree(f"{group}-{number}")
-        yield tree.row
+        yield tree.row()
 
 
 def _conversation_key() -> Column:
-    """Never null, so that the join on it needs no new shuffle."""
+    """Never null, so that rows without ``conv_id`` join too."""
     return F.struct("conv_id").alias("conversation")
 
 
-def _assembled(turns: DataFrame, learned_roles: Collection[str]) -> DataFrame:
-    """One row per ``conversation`` with its rendered ``turns`` in order."""
+def _assembled(turns: DataFrame, groups: DataFrame, learned_roles: Collection[str]) -> DataFrame:
+    """One row per conversation with its rendered ``turns`` in order, partitioned by ``group``.
+
+    The turns of a conversation meet in its group, so the texts are shuffled once if ``groups`` fits a broadcast.
+    """
     ordered = F.struct(F.isnull("turn"), "turn", or_empty("role").alias("role"), or_empty("text").alias("text"))
 
     def rendered(turn: Column) -> Column:
         return rendered_turn(turn.role, turn.text).withField("learned", turn.role.isin(*learned_roles))
 
-    in_order = F.transform(F.sort_array(F.collect_list(ordered)), rendered)
-    return turns.groupBy(_conversation_key()).agg(in_order.alias("turns"))
+    return (
+        turns.select(_conversation_key(), ordered.alias("ordered"))
+        .join(broadcast_if_small(groups), "conversation")
+        .repartition("group")
+        .groupBy("group", F.col("conversation.conv_id").alias("conv_id"))
+        .agg(F.transform(F.sort_array(F.collect_list("ordered")), rendered).alias("turns"))
+    )
 
 
 def _groups(turns: DataFrame, group_bytes: int) -> DataFrame:
@@ -168,8 +217,7 @@ def conversation_trees(
                 trees, tokens = [], 0
         yield pa.RecordBatch.from_pylist(trees, schema)
 
-    grouped = _assembled(turns, learned_roles).join(_groups(turns, max_tokens * _BYTES_PER_TOKEN), "conversation")
-    dealt = grouped.select("group", "conversation.conv_id", "turns").repartition("group")
+    dealt = _assembled(turns, _groups(turns, max_tokens * _BYTES_PER_TOKEN), learned_roles)
     return dealt.sortWithinPartitions("group", "turns", "conv_id").mapInArrow(grow, _TREE_SCHEMA)
 
 
