@@ -104,11 +104,17 @@ def test_a_burst_at_one_instant_is_spread_over_tasks(spark):
     assert largest_partition_share(followed.checkpoint()) < 0.2
 
 
-@pytest.mark.parametrize(("length", "is_broadcast"), [(1, True), (1000, False)])
-def test_a_side_is_broadcast_by_its_bytes(spark, monkeypatch, capsys, length, is_broadcast):
+@pytest.mark.parametrize(
+    ("length", "session_limit", "is_broadcast"),
+    [(1, "20k", True), (1000, "20k", False), (100, "20k", True), (100, "1k", False), (1, "-1", False)],
+)
+def test_a_side_is_broadcast_by_its_bytes(spark, monkeypatch, capsys, length, session_limit, is_broadcast):
     monkeypatch.setattr("vigia.operators.joins.BROADCAST_LIMIT_BYTES", 5000)
-    facts = spark.range(10).withColumn("text", F.lit("x" * length))
-    spark.range(100).join(broadcast_if_small(facts), "id").explain()
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", session_limit)
+    measured = broadcast_if_small(spark.range(10).withColumn("text", F.lit("x" * length)))
+    # With Spark's own estimate switched off, only the measurement can lead to a broadcast.
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    spark.range(100).join(measured, "id").explain()
     assert ("BroadcastHashJoin" in capsys.readouterr().out) == is_broadcast
 
 
