@@ -12,7 +12,7 @@ from dataclasses import dataclass, field
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from vigia.functions.expressions import ColumnOrName, or_zero
@@ -150,10 +150,8 @@ def _stem_counts(counts: DataFrame) -> DataFrame:
     )
 
 
-def _strongest(
-    counts: DataFrame, chance: float, least: float, most: int, seeds: Sequence[str] = ()
-) -> dict[str, float]:
-    """The weights of up to ``most`` terms: the ``seeds`` seen, then those with the best evidence from ``least`` up."""
+def _strongest(counts: DataFrame, chance: float, least: float, most: int, seeds: Sequence[str] = ()) -> list[Row]:
+    """Up to ``most`` terms with a ``weight``: the ``seeds`` seen, then the best evidenced from ``least`` up."""
     seen, is_seed = F.col("uses") + F.col("clean"), F.col("word").isin(*seeds)
     evidence = sum(
         or_zero(F.col(count) * F.log(F.try_divide(count, seen * share)))
@@ -167,13 +165,14 @@ def _strongest(
         .orderBy(is_seed.desc(), evidence.desc(), "word")
         .limit(most)
     )
-    return dict(strongest.select("word", weight).collect())
+    return strongest.select("word", "uses", "clean", weight.alias("weight")).collect()
 
 
-def _narrowest(stems: Mapping[str, float]) -> dict[str, float]:
-    """The stems, longest first, without those that owe their weight to a stem of one more letter."""
-    shortened = {(stem[:-2] + ANY_ENDING, weight) for stem, weight in stems.items()}
-    return {stem: stems[stem] for stem in sorted(stems, key=len, reverse=True) if (stem, stems[stem]) not in shortened}
+def _narrowest(stems: Sequence[Row]) -> list[Row]:
+    """The stems, longest first, without those that owe all their counts to a stem of one more letter."""
+    shortened = {(stem.word[:-2] + ANY_ENDING, stem.uses, stem.clean) for stem in stems}
+    kept = [stem for stem in stems if (stem.word, stem.uses, stem.clean) not in shortened]
+    return sorted(kept, key=lambda stem: -len(stem.word))
 
 
 def _ordinary_words(counts: DataFrame, terms: Mapping[str, float], seeds: Sequence[str]) -> frozenset[str]:
@@ -200,7 +199,8 @@ def learn_lexicon(labelled: DataFrame, seeds: Sequence[str] = SEED_TERMS, max_te
     chance = (toxic + 1) / (toxic + clean + 2)
     words = _strongest(counts, chance, _MIN_EVIDENCE, max_terms, seeds)
     stems = _strongest(_stem_counts(counts), chance, _MIN_STEM_EVIDENCE, max_terms - len(words))
-    terms = dict.fromkeys(seeds, _SEED_USES / (_SEED_USES + 1)) | words | _narrowest(stems)
+    learned = {term.word: term.weight for term in words + _narrowest(stems)}
+    terms = dict.fromkeys(seeds, _SEED_USES / (_SEED_USES + 1)) | learned
     return Lexicon(terms, _ordinary_words(counts, terms, seeds))
 
 
