@@ -9,7 +9,7 @@ from pytest import approx
 
 from tests.brute_force import auc, is_about_a_fifth, stated
 from tests.support import assert_same_rows, at, column, rows_of, sql_rows
-from vigia.models.assignment import assign_regimes, assign_themes, regime_assignment, theme_assignment
+from vigia.models.assignment import LabelClassifier, assign_regimes, assign_themes, regime_assignment, theme_assignment
 from vigia.models.duration import DurationModels, duration_model, duration_model_benchmark
 from vigia.models.encoding import SHRINKAGE, TargetCodes, fold
 from vigia.models.risk import RiskModel, ola_classifier_comparison, ola_risk_model, risk_examples
@@ -147,6 +147,16 @@ def test_themes_are_learned_and_given_to_later_incidents(spark, medium_dir, stor
     assert themes[0] == themes[1] == themes[2] != themes[3] == themes[4] and None not in themes
 
 
+def test_labels_are_not_scored_before_they_are_read(spark):
+    rows = [("1", ["fila", "fila"], 1), ("2", ["rede"], 2), ("3", ["rede", "lenta"], 2)]
+    labelled = spark.createDataFrame(rows, "numero string, words array<string>, tema int")
+    classifier = LabelClassifier.fit(labelled, "tema", F.col("words"))
+    assert column(classifier.assign(labelled, F.col("words")), "tema_previsto") == [1, 2, 2]
+    unread = classifier.assign(labelled, F.expr("if(tema > 1, words, raise_error('was scored'))"))
+    with pytest.raises(Exception, match="was scored"):
+        unread.collect()
+
+
 def test_fourteen_hundred_themes_are_told_apart(spark, tables):
     words = ["".join(letters) for letters in islice(product(ascii_lowercase, repeat=3), 1400)] * 8
     incidents = [{"descricao_resumida": f"falha {word}"} for word in words]
