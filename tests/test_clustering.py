@@ -65,6 +65,14 @@ def test_regimes_converge_and_are_named_by_profile(spark, data_dir, store):
     assert_same_rows(rows_of(apply_regime_clusters(read_silver(spark, data_dir), store)), rows_of(found))
 
 
+def test_regimes_from_the_first_guess_need_no_sorted_copy_of_the_points(spark, small_dir, monkeypatch):
+    monkeypatch.setattr("vigia.models.regimes.for_many_passes", lambda *_: pytest.fail("The points were sorted."))
+    regimes = regime_clustering(spark, small_dir).toPandas().set_index("numero")
+    points = standardised(small_dir).loc[regimes.index].to_numpy()
+    to_own, to_nearest = distances_to_means(points, regimes.cluster.to_numpy())
+    assert np.allclose(regimes.distancia, to_own) and np.allclose(to_own, to_nearest)
+
+
 def test_no_regime_is_a_handful_of_rare_values(spark, medium_dir):
     assert regime_clustering(spark, medium_dir).toPandas().cluster.value_counts(normalize=True).min() > 0.05
 
