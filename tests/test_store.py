@@ -99,6 +99,15 @@ def test_a_sorted_export_is_plain_csv_in_order(spark, store, many_partitions):
     assert len(files) > 1 and exported == list(reversed(range(50)))
 
 
+def test_a_large_partition_is_exported_in_order_as_files_that_tasks_can_share(spark, store):
+    store.export("numbers", spark.range(250_000, numPartitions=1))
+    files = sorted(Path(store.path("numbers")).glob("*.csv"))
+    exported = [[int(row["id"]) for row in csv.DictReader(file.read_text().splitlines())] for file in files]
+    assert max(map(len, exported)) <= 100_000 and sum(exported, []) == list(range(250_000))
+    per_task = column(store.read_export("numbers").groupBy(F.spark_partition_id()).count(), "count", "count")
+    assert len(per_task) > 1 and sum(per_task) == 250_000
+
+
 def test_output_defaults_to_the_shared_folder(spark):
     assert Store(spark).root.startswith(shared_dir(spark))
 
