@@ -1,4 +1,6 @@
+import re
 from datetime import date, timedelta
+from functools import partial
 from itertools import count
 
 import pytest
@@ -10,6 +12,7 @@ from tests.support import (
     assert_same_rows,
     at,
     column,
+    plan_of,
     rows_of,
     rows_written_since,
     sql_rows,
@@ -169,3 +172,74 @@ def test_the_live_dashboard_moves_tickets_and_feeds_other_reports(spark, tables,
     live = dashboard.live_inputs(store, folder)
     assert column(adhoc_sql_console(spark, live, "SELECT * FROM incidentes"), "status") == ["exported", "moved"]
     assert column(operations_day_cards(spark, live), "abertos", "data") == [1, 1]
+
+
+def test_the_live_dashboard_reads_silver_once_per_recount_and_the_risk_log_once(spark, awkward_dir, monkeypatch):
+    save, read_scores, recounts, log_reads = Store.save, dashboard.read_risk_scores, [], []
+
+    def note_recount(target, name, rows, **notes):
+        if name == "dias":
+            recounts.append(plan_of(rows))
+        return save(target, name, rows, **notes)
+
+    def note_log_read(*arguments):
+        log_reads.append(arguments)
+        return read_scores(*arguments)
+
+    monkeypatch.setattr(Store, "save", note_recount)
+    monkeypatch.setattr(dashboard, "read_risk_scores", note_log_read)
+    dashboard.live_dashboard_refresh(spark, awkward_dir)
+    assert [plan.count("/silver]") for plan in recounts] == [1, 1, 1]
+    assert len(log_reads) == 1 and not any("risk_log.parquet" in plan for plan in recounts)
+
+
+def test_only_exported_rows_that_may_count_take_their_fields_into_the_join(spark, tables, store, monkeypatch):
+    exported = [{"status": "exported", "dt_carga": LOADED + timedelta(microseconds=step)} for step in (-1, 0, 1, 1)]
+    changes = [{"status": "changed", "atualizado_em": LOADED + timedelta(microseconds=step)} for step in (0, 0, 0, 2)]
+    folder, append, plans = tables(incidents=exported, incident_feed=changes), dashboard.append_if_any, []
+
+    def note_plan(table, rows):
+        plans.append(plan_of(rows))
+        append(table, rows)
+
+    monkeypatch.setattr(dashboard, "append_if_any", note_plan)
+    dashboard.live_dashboard_refresh(spark, folder, store.root)
+    live = adhoc_sql_console(spark, dashboard.live_inputs(store, folder), "SELECT * FROM incidentes")
+    assert column(live, "status") == ["changed", "exported", "exported", "changed"]
+    assert plans and all(re.search(r"WHEN \(dt_carga#\d+ >= [^)]+\) THEN struct", plan) for plan in plans)
+
+
+def test_scores_logged_between_two_batches_reach_the_live_dashboard(spark, tables, monkeypatch):
+    scores, update = [{"probabilidade": 0.8}], dashboard.update_dashboard
+    folder = tables(incident_feed=[{"aberto": at(f"2025-12-0{day}")} for day in (1, 2, 3)], risk_log=scores)
+
+    def update_and_rescore(*arguments, **options):
+        update(*arguments, **options)
+        rescored = [{"numero": ticket(1), "probabilidade": 0.1}, {"numero": ticket(2), "probabilidade": 0.9}]
+        write_table(f"{folder}/risk_log.parquet", "risk_log", scores + rescored)
+
+    monkeypatch.setattr(dashboard, "update_dashboard", update_and_rescore)
+    assert column(dashboard.live_dashboard_refresh(spark, folder), "quase_violacoes", "data") == [0, 1, 0]
+
+
+def test_the_live_dashboard_takes_repeated_null_and_empty_rows(spark, tables, store, tmp_path):
+    # Broken rows made up for the test.
+    first, second, third = ({"aberto": at(f"2025-12-0{day}"), "atualizado_em": at("2026-01-02")} for day in (1, 2, 3))
+    exported = [first | {"numero": number} for number in (ticket(1), ticket(1), ticket(2), ticket(3), None)]
+    logged = [(f" {ticket(1)} ", 0.8), (ticket(2), 0.9), (ticket(2), None), (None, 0.9), ("", 0.75)]
+    folder = tables(incidents=exported, risk_log=[{"numero": number, "probabilidade": p} for number, p in logged])
+    dashboard.live_dashboard_refresh(spark, folder, store.root)
+
+    batches = [
+        [second | {"seq": 1, "numero": ticket(1)}] * 2,
+        [],
+        [third | {"numero": ticket(2), "atualizado_em": None}],
+        [third | {"numero": None}, third | {"numero": ""}, third | {"numero": ticket(3), "aberto": None}],
+    ]
+    landing, update = tmp_path / "landing", partial(dashboard.update_dashboard, folder)
+    landing.mkdir()
+    for number, changes in enumerate(batches):
+        write_table(landing / f"{number}.parquet", "incident_feed", changes)
+    follow_feed(str(landing), store.child("painel_ao_vivo"), update, files_per_batch=1).awaitTermination()
+    days = dashboard.live_dashboard_refresh(spark, folder, store.root)
+    assert days.orderBy("data").select("abertos", "quase_violacoes").collect() == [(1, 0), (4, 4), (3, 0)]

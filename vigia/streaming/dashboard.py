@@ -1,13 +1,15 @@
 """Silver and the daily figures, kept current between two full exports."""
 
-from functools import partial
+from collections.abc import Callable
+from functools import lru_cache, partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from vigia.functions.calendar import on_days
 from vigia.operators.ranking import newest
-from vigia.reports.daily_operations import day_counts, with_comparisons
+from vigia.reports.daily_operations import NEAR_VIOLATION, day_counts, with_comparisons
+from vigia.session import checkpoint
 from vigia.sources.changes import ChangingTable, near_tickets
 from vigia.sources.files import Folder
 from vigia.sources.logs import read_forecasts, read_risk_scores
@@ -20,6 +22,9 @@ from vigia.warehouse.silver import stored_silver, to_silver
 
 _FOLDER = "painel_ao_vivo"
 
+# Gives the risk scores that the daily figures count, for a fingerprint of their log.
+HighScores = Callable[[str], DataFrame]
+
 
 def _live_silver(store: Store) -> ChangingTable:
     return ChangingTable(store, "silver", ["numero"])
@@ -29,10 +34,15 @@ def _live_rows(silver: ChangingTable, export: DataFrame, changes: DataFrame) ->
     """The new silver row of every ticket whose newest change is in this batch.
 
     If that change is no later than the export, the exported row counts again, even after an older change was applied.
+    A row loaded before the batch's earliest change never does, so it takes only its number into the join.
     """
-    nearby, fields = near_tickets(changes), F.struct(*INCIDENT_FIELDS)
+    batch, fields = Observation(), F.struct(*INCIDENT_FIELDS)
+    nearby = near_tickets(changes.observe(batch, F.min("atualizado_em").cast("string").alias("earliest")))
+    may_count = F.col("dt_carga") >= F.lit(batch.get["earliest"]).cast("timestamp_ntz")
     stored = silver.read(nearby).selectExpr("numero", "seq AS stored_seq", "aberto AS aberto_anterior")
-    exported = export.where(nearby).select("numero", "dt_carga", fields.alias("exported"))
+    exported = export.where(nearby).select(
+        "numero", F.when(may_count, F.col("dt_carga")).alias("dt_carga"), F.when(may_count, fields).alias("exported")
+    )
     live = F.when(F.col("atualizado_em") <= F.col("dt_carga"), F.col("exported")).otherwise(fields)
     chosen = (
         newest(changes, "numero")
@@ -44,7 +54,17 @@ def _live_rows(silver: ChangingTable, export: DataFrame, changes: DataFrame) ->
     return to_silver(chosen.select("seq", "aberto_anterior", "live.*"), "seq", "aberto_anterior")
 
 
-def _refresh_days(data_dir: str, store: Store) -> None:
+def _high_scores(spark: SparkSession, data_dir: str) -> HighScores:
+    """The near violations for the batches of one run, which read the risk log again only if it has changed."""
+
+    @lru_cache(maxsize=1)
+    def of_log(fingerprint: str) -> DataFrame:
+        return checkpoint(read_risk_scores(spark, data_dir).where(F.col("probabilidade") > NEAR_VIOLATION))
+
+    return of_log
+
+
+def _refresh_days(data_dir: str, store: Store, high_scores: HighScores) -> None:
     """Count again the days that silver has changed since, or all days if a log of predictions has changed."""
     spark, silver, counted = store.spark, _live_silver(store), store.notes("dias")
     logs = [Folder(spark, table_path(data_dir, name)).fingerprint() for name in ("risk_log", "forecast_log")]
@@ -55,18 +75,18 @@ def _refresh_days(data_dir: str, store: Store) -> None:
     if counted.get("logs") == logs:
         days = touched_days(silver.changed_since(counted["lote"]))
         incidents = incidents.where(on_days("aberto", days))
-    scores = read_risk_scores(spark, data_dir, None if days is None else incidents)
+    scores = high_scores(logs[0])
     counts = day_counts(incidents, scores, pendentes=F.isnull("resolvido"), violacoes=F.col("kpi_violado") == 1)
     if days is not None:
         counts = counts.union(store.read("dias").where(~on_days("data", days)).select(counts.columns))
     store.save("dias", with_comparisons(counts, read_forecasts(spark, data_dir)), **state)
 
 
-def update_dashboard(data_dir: str, changes: DataFrame, store: Store) -> None:
-    """Apply one batch of changes to silver and to the daily figures."""
+def update_dashboard(data_dir: str, changes: DataFrame, store: Store, high_scores: HighScores | None = None) -> None:
+    """Apply one batch of changes to silver and to the daily figures. Batches may share their ``high_scores``."""
     silver = _live_silver(store)
     append_if_any(silver, _live_rows(silver, read_incidents(store.spark, data_dir), changes))
-    _refresh_days(data_dir, store)
+    _refresh_days(data_dir, store, high_scores or _high_scores(store.spark, data_dir))
     silver.tidy()
 
 
@@ -86,7 +106,8 @@ def live_dashboard_refresh(spark: SparkSession, data_dir: str, out_dir: str | No
     if not _live_silver(store).last_batch():
         unchanged = {"seq": F.lit(None).cast("bigint"), "aberto_anterior": F.lit(None).cast("timestamp_ntz")}
         _live_silver(store).append(to_silver(read_incidents(spark, data_dir).withColumns(unchanged), *unchanged))
-    catch_up(spark, data_dir, store, partial(update_dashboard, data_dir))
-    _refresh_days(data_dir, store)
+    high_scores = _high_scores(spark, data_dir)
+    catch_up(spark, data_dir, store, partial(update_dashboard, data_dir, high_scores=high_scores))
+    _refresh_days(data_dir, store, high_scores)
     cards = ["abertos", "criticos", "humanos", "quase_violacoes", "previsto", "media_historica"]
     return store.read("dias").select("data", *cards, "pendentes", "violacoes")
