@@ -8,6 +8,7 @@ from vigia.sources.tables import INCIDENT_FIELDS, read_catalog_table, read_incid
 from vigia.warehouse import incremental
 from vigia.warehouse.bronze import bronze_csv_load
 from vigia.warehouse.catalog_intake import conformed_incidents, load_catalog_table
+from vigia.warehouse.controls import LoadError
 from vigia.warehouse.export_files import load_export_folder
 from vigia.warehouse.publishing import (
     DISPLAY_NAMES,
@@ -18,7 +19,7 @@ from vigia.warehouse.publishing import (
     with_display_names,
 )
 from vigia.warehouse.quality import QualityError, enforce_quality
-from vigia.warehouse.silver import read_silver, silver_incidents, stored_silver, to_silver
+from vigia.warehouse.silver import derived_columns_two_sinks, read_silver, silver_incidents, stored_silver, to_silver
 
 GOOD = {
     "prioridade": "2 - Alta",
@@ -199,3 +200,38 @@ def test_a_refresh_stopped_after_the_merge_still_rewrites_its_days(spark, tables
     rewritten = spark.read.parquet(store.path("gold_incremental/kpi_por_equipe_atual_alteracoes"))
     assert column(rewritten, "total_incidentes", "data_referencia") == [None, 1]
     assert column(rewritten, "data_referencia", "data_referencia") == [date(2025, 12, 1), date(2025, 12, 3)]
+
+
+def test_two_sinks_read_the_incidents_and_the_export_once(spark, tables, store, monkeypatch):
+    export, sources = Store.export, []
+
+    def note_sources(target, name, rows):
+        sources.extend(rows.inputFiles())
+        export(target, name, rows)
+
+    monkeypatch.setattr(Store, "export", note_sources)
+    read_back = derived_columns_two_sinks(spark, tables(incidents=[GOOD] * 3), store.root)
+    assert sorted(sources) == sorted(store.read("incidentes_derivados").inputFiles())
+    assert read_back.count() == 3 and not any(file.endswith(".csv") for file in read_back.inputFiles())
+
+
+# Titles made up for the test.
+@pytest.mark.parametrize("titles", [[], [None, "", ' "a";b,\r\nç 🔥 ']], ids=["empty", "odd"])
+def test_two_sinks_hold_the_same_null_repeated_and_odd_rows(spark, tables, store, titles):
+    incidents = [{"numero": number, "descricao_resumida": title} for title in titles for number in (None, "a", "a")]
+    read_back = derived_columns_two_sinks(spark, tables(incidents=incidents), store.root)
+    table = store.read("incidentes_derivados")
+    assert_same_rows(rows_of(read_back.select("numero", "descricao_resumida")), incidents)
+    assert_same_rows(rows_of(read_back), rows_of(table.select(read_back.columns)))
+    assert_same_rows(rows_of(store.read_export("incidentes_derivados_csv")), rows_of(table))
+
+
+def test_an_export_that_lacks_a_row_stops_the_load(spark, tables, monkeypatch):
+    export = Store.export
+
+    def lose_a_row(target, name, rows):
+        export(target, name, rows.where(rows.numero != ticket(2)))
+
+    monkeypatch.setattr(Store, "export", lose_a_row)
+    with pytest.raises(LoadError, match="2 rows instead of 3"):
+        derived_columns_two_sinks(spark, tables(incidents=[GOOD] * 3))

derived_columns_two_sinks: read the input and each output once

Symptom: The incidents were read and enriched once per output, and the CSV export was parsed twice.
Evidence: On 1.5 million incidents there were five full scans: two of the input, one to count the table, one to count the export and one to return its rows.
Fix: Write the export from the stored table, parse it once into the returned columns, kept as Parquet in the shared folder, and take both counts from those two reads.
Effect: at 1 GB of input CPU 608 -> 544 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 11.79 -> 6.89 GB, longest task 19 -> 17 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 2416 -> 2354 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 70.73 -> 41.40 GB, longest task 29 -> 26 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 1 GB of input CPU 574 -> 556 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 11.76 -> 6.83 GB, longest task 19 -> 16 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -7,14 +7,14 @@ All rules are row by row, so silver costs no shuffle, and filters and column lis
 still reach the scan of the raw table.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from vigia.domain import AUTO_CLOSED, SELF_CLOSED
 from vigia.functions.expressions import built_once, lookup
 from vigia.functions.incident import deadline_hours, is_self_closed
 from vigia.functions.strings import equals_any_case
-from vigia.session import side_by_side
+from vigia.session import materialize, side_by_side
 from vigia.sources.store import Store
 from vigia.sources.tables import INCIDENT_FIELDS, Inputs, read_incidents, read_table
 from vigia.warehouse.controls import AUDIT_COLUMNS, check_count, with_audit_columns
@@ -143,14 +143,11 @@ def derived_columns_two_sinks(spark: SparkSession, data_dir: str, out_dir: str |
     violations are the ticket system's own. Returns the main columns as they read back from the CSV.
     """
     store, enriched = Store(spark, out_dir), with_derived_columns(read_incidents(spark, data_dir))
-
-    def export() -> int:
-        store.export("incidentes_derivados_csv", enriched)
-        return store.read_export("incidentes_derivados_csv").count()
-
-    exported, stored = side_by_side(spark, [export, lambda: store.save("incidentes_derivados", enriched).count()])
-    check_count("incidentes_derivados_csv", exported, stored)
-    return store.read_export("incidentes_derivados_csv").select(
+    # Each output is read once, and counted while it is read.
+    in_table, in_export, count = Observation(), Observation(), F.count("*").alias("rows")
+    table = store.save("incidentes_derivados", enriched)
+    store.export("incidentes_derivados_csv", table.observe(in_table, count))
+    exported = store.read_export("incidentes_derivados_csv").select(
         "numero",
         "produto",
         "codigo_fechamento",
@@ -160,3 +157,8 @@ def derived_columns_two_sinks(spark: SparkSession, data_dir: str, out_dir: str |
         "ano_abertura",
         "mes_abertura",
     )
+    read_back, stored = side_by_side(
+        spark, [lambda: materialize(exported.observe(in_export, count)), lambda: in_table.get["rows"]]
+    )
+    check_count("incidentes_derivados_csv", in_export.get["rows"], stored)
+    return read_back
