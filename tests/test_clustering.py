@@ -1,3 +1,5 @@
+from collections import Counter
+
 import numpy as np
 import pandas as pd
 import pytest
@@ -13,7 +15,8 @@ from tests.brute_force import (
     tfidf,
 )
 from tests.support import assert_same_rows, at, column, rows_of
-from vigia.models.attributes import AttributeSpace, feature_scaling, with_attributes
+from vigia.models import attributes
+from vigia.models.attributes import AttributeSpace, feature_scaling, frequent_values, with_attributes
 from vigia.models.regimes import (
     apply_regime_clusters,
     cluster_regimes,
@@ -49,6 +52,45 @@ def test_stored_points_are_the_standardised_matrix(spark, awkward_dir, store, ta
     assert unseen == missing and len(known) == len(unseen) + 1
 
 
+def incidents_on(spark, assets, opened=OPENED["aberto"]):
+    schema = "aberto timestamp_ntz, item_configuracao string, categoria string, subcategoria string"
+    return spark.createDataFrame([(opened, asset, "rede", None) for asset in assets], schema)
+
+
+def test_rare_assets_are_left_out_before_values_are_counted(spark, monkeypatch):
+    top, counted = attributes.top, []
+
+    def note_counts(counts, *arguments):
+        counted.append(counts.count())
+        return top(counts, *arguments)
+
+    monkeypatch.setattr(attributes, "top", note_counts)
+    common, rare = [f"common{number:02d}" for number in range(100)], [f"rare{number}" for number in range(10_000)]
+    assert frequent_values(incidents_on(spark, common * 30 + rare))["item_configuracao"] == common
+    assert sum(counted) < len(rare) / 10
+
+
+@pytest.mark.parametrize(
+    "assets",
+    [[], [None], [None, "", " ", "a", "a", "A"], [None] * 50 + [f"IC{number % 5000}" for number in range(5090)]],
+    ids=["empty", "null", "few", "ties"],
+)
+def test_kept_assets_are_exactly_the_most_frequent_of_dated_incidents(spark, assets):
+    counts = Counter(asset for asset in assets if asset is not None)
+    leaders = sorted(counts, key=lambda asset: (-counts[asset], asset))[:100]
+    kept = frequent_values(incidents_on(spark, assets).union(incidents_on(spark, ["undated"] * 9, opened=None)))
+    assert kept == {"item_configuracao": sorted(leaders), "categoria": ["rede"] if assets else [], "subcategoria": []}
+
+
+@pytest.mark.parametrize("incidents", [1, 3], ids=["tied", "ahead"])
+def test_a_bucket_full_of_rare_assets_hides_no_leader(spark, monkeypatch, incidents):
+    monkeypatch.setitem(attributes.KEPT_VALUES, "item_configuracao", 1)
+    names = spark.range(100_000).selectExpr("'rare' || id AS name")
+    crowd = column(names.where("pmod(hash(name), 4096) = 0"), "name", "name")
+    assert len(crowd) > 10
+    assert frequent_values(incidents_on(spark, crowd + ["leader"] * incidents))["item_configuracao"] == ["leader"]
+
+
 def test_regimes_converge_and_are_named_by_profile(spark, data_dir, store):
     found = regime_clustering(spark, data_dir, store.root)
     regimes = found.toPandas().set_index("numero")
